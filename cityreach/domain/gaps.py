@@ -1,0 +1,38 @@
+"""Contiguous areas of buildings that lack something."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cityreach.operators.clustering import adjacent_cells
+from cityreach.operators.components import connected_components
+from cityreach.sources.scratch import materialize
+
+_CELL = ["city_id", "cell_x", "cell_y"]
+
+
+def contiguous_areas(buildings: DataFrame, cell_size: float = 250.0) -> DataFrame:
+    """Join the grid cells that hold these buildings into areas wherever they share a side or a corner.
+
+    An area is named by its smallest building id and has the number, footprint and mean position of its buildings.
+    """
+    cells = materialize(
+        buildings.groupBy("city_id", *(F.expr(f"floor(bldg_{v} / {cell_size}D) AS cell_{v}") for v in "xy")).agg(
+            F.min("building_id").alias("node"),
+            F.count("*").alias("buildings"),
+            *(F.sum(name).alias(name) for name in ("building_area", "bldg_x", "bldg_y")),
+        )
+    )
+    touching = adjacent_cells(cells.select(*_CELL, "node"), _CELL, steps=1)
+    components = connected_components(touching.selectExpr(*_CELL, "a.node AS a", "b.node AS b"), _CELL)
+    return (
+        cells.join(components, "node", "left")
+        .groupBy("city_id", F.coalesce("component", "node"))
+        .agg(
+            F.min("node").alias("area_id"),
+            F.count("*").alias("cell_count"),
+            F.sum("buildings").alias("building_count"),
+            F.sum("building_area").alias("footprint_area"),
+            *(F.expr(f"sum(bldg_{v}) / sum(buildings) AS center_{v}") for v in "xy"),
+        )
+        .select("area_id", "city_id", "cell_count", "building_count", "footprint_area", "center_x", "center_y")
+    )
