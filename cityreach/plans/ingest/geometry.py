@@ -67,7 +67,11 @@ def clip_features_to_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("feature_id", "inline(flatten(flatten(geometry))) AS (x, y)")
         .distinct()
     )
-    boundaries = read_input(spark, data_dir, "cities").where(is_usable("boundary")).selectExpr("city_id", "boundary AS shapes")
+    boundaries = (
+        read_input(spark, data_dir, "cities")
+        .where(is_usable("boundary"))
+        .selectExpr("city_id", "CAST(boundary AS array<array<array<struct<x: double, y: double>>>>) AS shapes")
+    )
     inside = points_in_polygons(vertices, boundaries, Grid(cell_size=0.01, keys=(), max_cell_points=50_000))
     return (
         inside.selectExpr(*FEATURE_KEY, "true AS inside")
