@@ -4,15 +4,17 @@ Distances are straight lines in metres within one city, and limits are inclusive
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityreach.domain.features import MODES
+from cityreach.functions.years import whole_year
 from cityreach.operators.grid import Grid
 from cityreach.operators.proximity import Layer, summarize_nearby
 from cityreach.operators.skew import lookup_table
+from cityreach.session import side_by_side
 
 # How far the nearest stop and green space are looked for, and how close they have to be to count as nearby.
 STOP_REACH = 5000
@@ -22,16 +24,33 @@ GREEN_NEARBY = 500
 # How far people are willing to walk to a stop.
 WALKING_RANGE = 600
 
-NEAR_TRANSIT = "nearby_modes > 0"
-NEAR_GREEN = "nearby_green_area > 0"
+LOCATED_BUILDING = ["building_id", "city_id", "bldg_x", "bldg_y"]
 ACCESS_COLUMNS = ["nearest_distance", "nearby_modes", "nearest_green_distance", "nearby_green_area"]
 
+_IS_SERVED = "nearest_distance IS NOT NULL OR has_stops IS NOT TRUE"
+_IS_NEAR_GREEN = "nearest_green_distance IS NOT NULL OR has_green_spaces IS NOT TRUE"
+
+
+def has_transit_nearby() -> Column:
+    """True for a building result with a stop within ``STOP_NEARBY``."""
+    return F.col("nearby_modes") > 0
+
+
+def has_green_nearby() -> Column:
+    """True for a building result with some green area within ``GREEN_NEARBY``."""
+    return F.col("nearby_green_area") > 0
+
 
 def building_points(buildings: DataFrame, *columns: str) -> DataFrame:
     """Buildings as the points of a spatial join, with their id, city and the given further columns."""
     return buildings.selectExpr("building_id", "city_id", "bldg_x AS x", "bldg_y AS y", *columns)
 
 
+def stop_points(stops: DataFrame) -> DataFrame:
+    """Stops as the points of a spatial join."""
+    return stops.withColumnsRenamed({"stop_x": "x", "stop_y": "y"})
+
+
 def stop_sites(stops: DataFrame) -> DataFrame:
     """Stops as the sites of a spatial join."""
     return stops.withColumnsRenamed({"stop_x": "site_x", "stop_y": "site_y"})
@@ -56,18 +75,17 @@ def measure_access(
     ``nearest_distance`` and ``nearest_green_distance`` are null if nothing is in reach. ``nearby_modes`` and
     ``nearby_green_area`` are 0 if nothing is nearby.
     """
-    layers, columns = {}, []
+    layers, answers = {}, []
     if stops is not None:
-        by_mode = {mode: f"IF(transport_mode = '{mode}', 1, NULL)" for mode in MODES}
-        layers["nearest"] = Layer(stop_sites(stops), stop_reach, min(STOP_NEARBY, stop_reach), by_mode)
-        modes = " + ".join(f"bigint({mode} IS NOT NULL)" for mode in MODES)
-        columns += ["nearest_distance", f"{modes} AS nearby_modes"]
+        mode_bit = F.coalesce(*(F.when(F.col("transport_mode") == mode, 1 << i) for i, mode in enumerate(MODES)))
+        layers["nearest"] = Layer(stop_sites(stops), stop_reach, STOP_NEARBY, {"modes": mode_bit}, combine=F.bit_or)
+        answers += ["nearest_distance", "coalesce(bit_count(modes), 0L) AS nearby_modes"]
     if green_spaces is not None:
-        area = {"nearby_green_area": "green_area"}
-        layers["nearest_green"] = Layer(green_sites(green_spaces), green_reach, min(GREEN_NEARBY, green_reach), area)
-        columns += ["nearest_green_distance", "coalesce(nearby_green_area, 0D) AS nearby_green_area"]
+        area = {"green_area": F.col("green_area")}
+        layers["nearest_green"] = Layer(green_sites(green_spaces), green_reach, GREEN_NEARBY, area)
+        answers += ["nearest_green_distance", "coalesce(green_area, 0D) AS nearby_green_area"]
     measured = summarize_nearby(buildings.withColumnsRenamed({"bldg_x": "x", "bldg_y": "y"}), layers, Grid(keys=keys))
-    return measured.withColumnsRenamed({"x": "bldg_x", "y": "bldg_y"}).selectExpr(*buildings.columns, *columns)
+    return measured.withColumnsRenamed({"x": "bldg_x", "y": "bldg_y"}).selectExpr(*buildings.columns, *answers)
 
 
 def served_buildings(
@@ -77,14 +95,14 @@ def served_buildings(
 
     These are the ones with a stop in reach, and all buildings of a city that has no stop at all.
     """
-    measured = measure_access(buildings, stops, stop_reach=reach, keys=keys)
-    return _with_sources(measured, keys, stops=stops).where(_SERVED).drop("has_stops")
+    measured = _measure_with_presence(buildings, {"stops": stops}, keys, stop_reach=reach)
+    return measured.where(_IS_SERVED).drop("has_stops")
 
 
 def buildings_near_green(buildings: DataFrame, green_spaces: DataFrame, reach: float = GREEN_REACH) -> DataFrame:
     """The buildings with a green space in reach, and all of a city without any, with the two green columns."""
-    measured = measure_access(buildings, green_spaces=green_spaces, green_reach=reach)
-    return _with_sources(measured, ["city_id"], green=green_spaces).where(_GREEN_MEASURED).drop("has_green")
+    measured = _measure_with_presence(buildings, {"green_spaces": green_spaces}, ["city_id"], green_reach=reach)
+    return measured.where(_IS_NEAR_GREEN).drop("has_green_spaces")
 
 
 def assess_buildings(buildings: DataFrame, stops: DataFrame, green_spaces: DataFrame) -> DataFrame:
@@ -92,34 +110,24 @@ def assess_buildings(buildings: DataFrame, stops: DataFrame, green_spaces: DataF
 
     Both green columns are null for a building that is out of reach of its city's green spaces.
     """
-    measured = measure_access(with_whole_years(buildings), stops, green_spaces)
+    sources = {"stops": stops, "green_spaces": green_spaces}
     return (
-        _with_sources(measured, ["city_id"], stops=stops, green=green_spaces)
-        .where(_SERVED)
-        .withColumn("nearby_green_area", F.expr(f"IF({_GREEN_MEASURED}, nearby_green_area, NULL)"))
-        .drop("has_stops", "has_green")
+        _measure_with_presence(buildings.withColumn("year_built", whole_year()), sources, ["city_id"])
+        .where(_IS_SERVED)
+        .withColumn("nearby_green_area", F.when(F.expr(_IS_NEAR_GREEN), F.col("nearby_green_area")))
+        .drop("has_stops", "has_green_spaces")
     )
 
 
-def with_whole_years(buildings: DataFrame) -> DataFrame:
-    """``year_built`` as an integer, with null in place of NaN."""
-    return buildings.withColumn("year_built", F.expr("int(nanvl(year_built, NULL))"))
-
-
-def with_buildings_around(places: DataFrame, buildings: DataFrame, radius: float) -> DataFrame:
-    """Places (``x``, ``y``) with ``buildings_around``, the number of their city's buildings within the radius."""
-    sites = buildings.selectExpr("city_id", "bldg_x AS site_x", "bldg_y AS site_y")
-    counted = summarize_nearby(places, {"buildings": Layer(sites, radius=radius, weights={"buildings_around": "1"})})
-    return counted.fillna(0, ["buildings_around"])
-
-
-_SERVED = "nearest_distance IS NOT NULL OR has_stops IS NOT TRUE"
-_GREEN_MEASURED = "nearest_green_distance IS NOT NULL OR has_green IS NOT TRUE"
-
-
-def _with_sources(buildings: DataFrame, keys: Sequence[str], **sources: DataFrame) -> DataFrame:
-    """Add ``has_<name>`` for each source: true if it has any row for the building's city."""
-    rows = reduce(DataFrame.union, (df.selectExpr(*keys, f"'{name}' AS source") for name, df in sources.items()))
-    present = rows.groupBy(*keys).agg(*(F.expr(f"bool_or(source = '{name}') AS has_{name}") for name in sources))
-    columns = [*buildings.columns, *(f"has_{name}" for name in sources)]
-    return buildings.join(lookup_table(present), list(keys), "left").selectExpr(*columns)
+def _measure_with_presence(
+    buildings: DataFrame, sources: dict[str, DataFrame], keys: Sequence[str], **reaches: float
+) -> DataFrame:
+    """``measure_access``, with ``has_<source>`` true where the source has any row for the building's city."""
+    rows = reduce(DataFrame.union, (df.select(*keys, F.lit(name).alias("source")) for name, df in sources.items()))
+    presence = rows.groupBy(*keys).agg(*(F.bool_or(F.col("source") == name).alias(f"has_{name}") for name in sources))
+    measured, presence = side_by_side(
+        buildings.sparkSession,
+        partial(measure_access, buildings, **sources, **reaches, keys=keys),
+        partial(lookup_table, presence),
+    )
+    return measured.join(presence, list(keys), "left").selectExpr(*measured.columns, *presence.columns[len(keys) :])

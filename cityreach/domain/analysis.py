@@ -1,17 +1,15 @@
-"""One analysis of a set of cities: its four flat tables and everything that follows from them."""
+"""The four flat tables of a set of cities, and the results and metrics that follow from them."""
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cityreach.domain.access import assess_buildings
-from cityreach.domain.features import buildings_of, green_spaces_of, measure_streets, place_features, stops_of
-from cityreach.domain.metrics import summarize_cities, summarize_run
-from cityreach.functions.years import AS_OF_YEAR
-from cityreach.operators.skew import lookup_table
+from cityreach.domain.features import buildings_of, green_spaces_of, stops_of
+from cityreach.domain.metrics import summarize_cities, summarize_run, totals_by_year
+from cityreach.session import side_by_side
 from cityreach.sources.inputs import read_input, read_inputs, read_optional_input
-from cityreach.sources.scratch import materialize
 
 OPTIONAL_TABLES = ("transport_stops", "green_spaces", "streets")
 FLAT_TABLES = ("buildings", *OPTIONAL_TABLES)
@@ -22,9 +20,9 @@ def read_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return assess_buildings(*read_inputs(spark, data_dir, "buildings", "transport_stops", "green_spaces"))
 
 
-@dataclass
-class Analysis:
-    """The flat tables, with the results and metrics worked out from them on first use."""
+@dataclass(frozen=True)
+class FlatTables:
+    """The inputs of one analysis."""
 
     buildings: DataFrame
     transport_stops: DataFrame
@@ -32,52 +30,29 @@ class Analysis:
     streets: DataFrame
 
     @classmethod
-    def from_flat_tables(cls, spark: SparkSession, data_dir: str, allow_missing: bool = False) -> "Analysis":
-        """Read the flat tables. With ``allow_missing``, an unreadable one other than the buildings counts as empty."""
+    def read(cls, spark: SparkSession, data_dir: str, allow_missing: bool = False) -> "FlatTables":
+        """Read the tables. With ``allow_missing``, an unreadable one other than the buildings counts as empty."""
         if not allow_missing:
             return cls(*read_inputs(spark, data_dir, *FLAT_TABLES))
         buildings = read_input(spark, data_dir, "buildings")
-        return cls(buildings, *(read_optional_input(spark, data_dir, name) for name in OPTIONAL_TABLES))
+        optional = (partial(read_optional_input, spark, data_dir, name) for name in OPTIONAL_TABLES)
+        return cls(buildings, *side_by_side(spark, *optional))
 
     @classmethod
-    def from_raw_tables(cls, features: DataFrame, edges: DataFrame, as_of_year: int = AS_OF_YEAR) -> "Analysis":
-        """Derive the flat tables from map features, in a single scan of them, and from street edges."""
-        placed = materialize(place_features(features, as_of_year=as_of_year))
+    def from_map(cls, placed: DataFrame, streets: DataFrame) -> "FlatTables":
+        """The tables that placed map features and measured streets give. A building's id is its feature's."""
         buildings = buildings_of(placed).withColumnRenamed("feature_id", "building_id")
-        return cls(buildings, stops_of(placed), green_spaces_of(placed), measure_streets(edges))
+        return cls(buildings, stops_of(placed), green_spaces_of(placed), streets)
 
-    def where(self, condition: Column) -> "Analysis":
-        """The analysis of the cities whose ``city_id`` meets a condition."""
-        return Analysis(*(getattr(self, name).where(condition) for name in FLAT_TABLES))
-
-    def limited_to(self, cities: DataFrame) -> "Analysis":
-        """The analysis of only these cities."""
-        return self._joined(cities, "left_semi")
-
-    def without(self, cities: DataFrame) -> "Analysis":
-        """The analysis of all other cities."""
-        return self._joined(cities, "left_anti")
-
-    @cached_property
     def results(self) -> DataFrame:
         """The building-level results."""
         return assess_buildings(self.buildings, self.transport_stops, self.green_spaces)
 
-    @cached_property
-    def metrics(self) -> DataFrame:
-        """The city-level metrics."""
-        return summarize_cities(self.results, self.green_spaces, self.streets)
+    def metrics(self, by_year: DataFrame | None = None) -> DataFrame:
+        """The city-level metrics, from the results' ``totals_by_year`` if the caller has them already."""
+        by_year = totals_by_year(self.results()) if by_year is None else by_year
+        return summarize_cities(by_year, self.green_spaces, self.streets)
 
-    def computed(self) -> "Analysis":
-        """Compute results and metrics now, for callers that use them more than once."""
-        self.results = materialize(self.results)
-        self.metrics = materialize(summarize_cities(self.results, self.green_spaces, self.streets))
-        return self
-
-    def summary(self, cities: DataFrame) -> DataFrame:
+    def summary(self, cities: DataFrame, metrics: DataFrame) -> DataFrame:
         """Status, counts and key metrics for each of the cities."""
-        return summarize_run(cities, self.buildings, self.transport_stops, self.green_spaces, self.metrics)
-
-    def _joined(self, cities: DataFrame, how: str) -> "Analysis":
-        ids = lookup_table(cities.select("city_id"))
-        return Analysis(*(getattr(self, name).join(ids, "city_id", how) for name in FLAT_TABLES))
+        return summarize_run(cities, self.buildings, self.transport_stops, self.green_spaces, metrics)

@@ -1,45 +1,27 @@
-"""The JSON that is published for each city. A missing or non-finite number is null, with its key present."""
+"""The JSON that is published for each city. A missing or non-finite number is null, with its key present.
+
+Files are named after a row's ``prefix`` column if it has one, and else after the city's id.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cityreach.domain.analysis import Analysis
-from cityreach.domain.metrics import age_histogram, mode_counts
+from cityreach.domain.analysis import FlatTables
+from cityreach.domain.metrics import age_histogram, mode_counts, totals_by_year
 from cityreach.functions.numbers import finite
-from cityreach.operators.skew import lookup_table
+from cityreach.sources.scratch import materialize
 from cityreach.sources.site import DOCUMENT_FIELDS, FEATURES_PER_FILE, document_files, geojson_files
 
+NESTED_FIGURES = ("transport_mode_distribution", "building_age_distribution")
+
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
-def output_prefix(place_name: str = "place_name") -> Column:
+def output_prefix(place_name: Column) -> Column:
     """The start of a city's file names: its place name up to the first comma, in lower case."""
     return F.lower(F.substring_index(place_name, ",", 1))
 
 
-def city_files(
-    analysis: Analysis, cities: DataFrame | None = None, features_per_file: int = FEATURES_PER_FILE
-) -> DataFrame:
-    """Both outputs of every analysed city. With ``cities``, the files are named after the places."""
-    prefixes = None if cities is None else lookup_table(cities.select("city_id", output_prefix().alias("prefix")))
-    return building_files(analysis.results, prefixes, features_per_file).union(metrics_files(analysis, prefixes))
-
-
-def building_files(
-    results: DataFrame, prefixes: DataFrame | None = None, features_per_file: int = FEATURES_PER_FILE
-) -> DataFrame:
-    """GeoJSON files with one Point Feature for each building result, positioned in projected metres."""
-    feature = F.struct(
-        F.expr("'Feature' AS type"),
-        F.expr("named_struct('type', 'Point', 'coordinates', array(bldg_x, bldg_y)) AS geometry"),
-        F.struct(F.expr("string(building_id) AS id"), *feature_properties()).alias("properties"),
-    )
-    features = _with_prefix(results, prefixes).select(
-        "city_id", "prefix", F.col("building_id").alias("id"), F.to_json(feature, _KEEP_NULLS).alias("feature")
-    )
-    return geojson_files(features, features_per_file)
-
-
 def feature_properties() -> list[Column]:
     """The figures of a building result under the names that maps know them by."""
     return [
@@ -52,24 +34,42 @@ def feature_properties() -> list[Column]:
     ]
 
 
-def metrics_files(analysis: Analysis, prefixes: DataFrame | None = None) -> DataFrame:
-    """One document for each analysed city: its metrics, its stops per mode and its age histogram."""
-    modes = mode_counts(analysis.transport_stops).groupBy("city_id").agg(
-        F.expr("map_from_entries(sort_array(collect_list(struct(transport_mode, stop_count)))) AS modes")
+def building_files(results: DataFrame, features_per_file: int = FEATURES_PER_FILE) -> DataFrame:
+    """GeoJSON files with one Point Feature for each building result, positioned in projected metres."""
+    feature = F.struct(
+        F.lit("Feature").alias("type"),
+        F.struct(F.lit("Point").alias("type"), F.array("bldg_x", "bldg_y").alias("coordinates")).alias("geometry"),
+        F.struct(F.col("building_id").cast("string").alias("id"), *feature_properties()).alias("properties"),
     )
-    ages = age_histogram(analysis.results).groupBy("city_id").agg(
-        F.expr("sort_array(collect_list(struct(age_period, count, double(percentage) AS percentage))) AS ages")
+    return geojson_files(_with_prefix(results), "building_id", F.to_json(feature, _KEEP_NULLS), features_per_file)
+
+
+def city_figures(tables: FlatTables, results: DataFrame) -> DataFrame:
+    """All that a metrics document holds, one row per analysed city: the metrics and the ``NESTED_FIGURES``."""
+    by_year = materialize(totals_by_year(results))
+    mode = F.struct("transport_mode", "stop_count")
+    modes = mode_counts(tables.transport_stops).groupBy("city_id").agg(_sorted_list(mode).alias("modes"))
+    period = F.struct("age_period", "count", F.col("percentage").cast("double").alias("percentage"))
+    periods = age_histogram(by_year).groupBy("city_id").agg(_sorted_list(period).alias("periods"))
+    return (
+        tables.metrics(by_year)
+        .join(modes, "city_id", "left")
+        .join(periods, "city_id", "left")
+        .withColumn("transport_mode_distribution", F.coalesce(F.map_from_entries("modes"), F.create_map()))
+        .withColumn("building_age_distribution", F.coalesce("periods", F.array()))
+        .drop("modes", "periods")
     )
-    nested = {
-        "transport_mode_distribution": F.expr("coalesce(modes, map())"),
-        "building_age_distribution": F.expr("coalesce(ages, array())"),
-    }
-    document = F.struct(*((nested[key] if key in nested else finite(key)).alias(key) for key in DOCUMENT_FIELDS))
-    figures = analysis.metrics.join(modes, "city_id", "left").join(ages, "city_id", "left")
-    return document_files(_with_prefix(figures, prefixes).withColumn("document", F.to_json(document, _KEEP_NULLS)))
-
-
-def _with_prefix(rows: DataFrame, prefixes: DataFrame | None) -> DataFrame:
-    if prefixes is None:
-        return rows.selectExpr("*", "string(city_id) AS prefix")
-    return rows.join(prefixes, "city_id")
+
+
+def metrics_files(figures: DataFrame) -> DataFrame:
+    """One document for each row of ``city_figures``."""
+    values = (F.col(key) if key in NESTED_FIGURES else finite(key).alias(key) for key in DOCUMENT_FIELDS)
+    return document_files(_with_prefix(figures), F.to_json(F.struct(*values), _KEEP_NULLS))
+
+
+def _sorted_list(element: Column) -> Column:
+    return F.sort_array(F.collect_list(element))
+
+
+def _with_prefix(rows: DataFrame) -> DataFrame:
+    return rows if "prefix" in rows.columns else rows.withColumn("prefix", F.col("city_id").cast("string"))

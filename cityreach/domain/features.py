@@ -1,32 +1,42 @@
 """From raw map features and street edges to the flat tables that the analysis works on."""
 
+from functools import cache
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cityreach.functions.geometry import area_and_centroid, has_bad_vertex, is_usable, line_length
+from cityreach.functions.geometry import has_bad_vertex, is_usable, line_length
 from cityreach.functions.numbers import plain_number
 from cityreach.functions.projection import project_line, project_shapes
-from cityreach.functions.tags import present_tags, resolve_tags
+from cityreach.functions.tags import resolve_tags
 from cityreach.functions.years import AS_OF_YEAR, construction_year
+from cityreach.operators.shapes import measure_shapes
 from cityreach.operators.skew import use_all_cores
 
 FEATURE_KEY = ["city_id", "feature_id"]
 
-# For each layer, the rules that put a feature in it: the tag to look at and its accepted values (None for any).
-LAYER_RULES = {
-    "building": {"building": ("building", None)},
-    "stop": {
-        "bus": ("highway", ("bus_stop",)),
-        "train": ("railway", ("station",)),
-        "tram": ("railway", ("tram_stop",)),
-        "subway": ("railway", ("subway_entrance",)),
-    },
-    "green": {
-        "landuse": ("landuse", ("park", "forest", "recreation_ground", "meadow")),
-        "leisure": ("leisure", ("park", "garden")),
-    },
+
+class Rule(NamedTuple):
+    """A feature is in the layer if its tag ``key`` has one of the ``values``, or any value if none is listed."""
+
+    layer: str
+    key: str
+    values: tuple[str, ...] = ()
+
+
+# The tag rules by name. A stop's rule is its transport mode.
+RULES = {
+    "building": Rule("building", "building"),
+    "bus": Rule("stop", "highway", ("bus_stop",)),
+    "train": Rule("stop", "railway", ("station",)),
+    "tram": Rule("stop", "railway", ("tram_stop",)),
+    "subway": Rule("stop", "railway", ("subway_entrance",)),
+    "landuse": Rule("green", "landuse", ("park", "forest", "recreation_ground", "meadow")),
+    "leisure": Rule("green", "leisure", ("park", "garden")),
 }
-MODES = tuple(LAYER_RULES["stop"])
+LAYERS = ("building", "stop", "green")
+MODES = tuple(name for name, rule in RULES.items() if rule.layer == "stop")
 DEFAULT_STREET_WIDTH = 5.0
 
 
@@ -38,40 +48,42 @@ def with_tags(features: DataFrame) -> DataFrame:
 
 
 def tag_rows(features: DataFrame) -> DataFrame:
-    """One row per feature and tag, with the tag's ``origin``: "map" or "text"."""
-    origin = F.expr("IF(tags IS NULL, 'text', 'map')")
-    tags = F.explode(present_tags()).alias("tag_key", "tag_value")
-    return with_tags(features.withColumn("origin", origin)).select(*FEATURE_KEY, tags, "origin").distinct()
+    """One row per feature and tag that has a value, with its ``origin``, "map" or "text". Repeats remain."""
+    origin = F.when(F.col("tags").isNull(), "text").otherwise("map")
+    return (
+        with_tags(features.withColumn("origin", origin))
+        .select(*FEATURE_KEY, F.explode("tags").alias("tag_key", "tag_value"), "origin")
+        .where("tag_value IS NOT NULL")
+    )
 
 
+@cache
 def rules_met(*layers: str) -> Column:
-    """The names of the rules that ``tags`` meet, among those of the given layers or else of all."""
-    tests = []
-    for layer in layers or LAYER_RULES:
-        for rule, (key, values) in LAYER_RULES[layer].items():
-            accepted = f"IN ({', '.join(map(repr, values))})" if values else "IS NOT NULL"
-            tests.append(f"IF(tags['{key}'] {accepted}, '{rule}', NULL)")
-    return F.expr(f"array_compact(array({', '.join(tests)}))")
-
-
-def usable_shapes(features: DataFrame) -> DataFrame:
-    """The features with usable geometry, which is projected to metres as ``shapes``. Repeated rows remain."""
-    return use_all_cores(features, *FEATURE_KEY).where(is_usable()).withColumn("shapes", project_shapes("geometry"))
+    """The names of the rules of the given layers that ``tags`` meet."""
+    names = []
+    for name, rule in RULES.items():
+        if rule.layer in layers:
+            value = F.col("tags")[rule.key]
+            names.append(F.when(value.isin(*rule.values) if rule.values else value.isNotNull(), name).otherwise(""))
+    return F.array_remove(F.array(*names), "")
 
 
 def layer_shapes(features: DataFrame, *layers: str) -> DataFrame:
-    """The ``usable_shapes`` that belong to one of the layers, with their ``rules``, ``area``, ``x`` and ``y``."""
-    members = with_tags(usable_shapes(features)).withColumn("rules", rules_met(*layers)).where("size(rules) > 0")
-    return members.select("*", F.inline(F.array(area_and_centroid("shapes"))))
+    """The usable features of the layers with their ``tags``, ``rules`` and projected ``shapes``. Repeats remain."""
+    return (
+        with_tags(use_all_cores(features, *FEATURE_KEY))
+        .withColumn("rules", rules_met(*layers))
+        # As one condition, this looks at the vertices of only those features that are in a layer.
+        .where(F.when(F.size("rules") == 0, False).otherwise(is_usable()))
+        .withColumn("shapes", project_shapes())
+    )
 
 
 def place_features(features: DataFrame, *layers: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
-    """Each usable feature of the layers once, as its ``rules``, ``area``, centroid ``x``, ``y`` and ``year_built``.
-
-    Repeated rows are dropped last, so only these few numbers are shuffled, and never tags or geometry.
-    """
-    year = construction_year(as_of_year=as_of_year).alias("year_built")
-    return layer_shapes(features, *layers).select(*FEATURE_KEY, "rules", "area", "x", "y", year).distinct()
+    """Each usable feature of the layers once, as its ``rules``, ``year_built``, ``area`` and centroid ``x``, ``y``."""
+    year = construction_year(as_of_year) if "building" in layers else F.lit(None).cast("int")
+    shapes = layer_shapes(features, *layers).withColumn("year_built", year)
+    return measure_shapes(shapes.select(*FEATURE_KEY, "rules", "year_built", "geom_type", "shapes")).drop("length")
 
 
 def buildings_of(placed: DataFrame) -> DataFrame:
@@ -94,13 +106,14 @@ def measure_streets(edges: DataFrame) -> DataFrame:
 
     Line and length are null for an edge without geometry or with a bad vertex.
     """
-    return edges.withColumns(
-        {"line": F.when(~has_bad_vertex("geometry"), project_line("geometry")), "stated_width": plain_number("width")}
-    ).withColumns(
-        {"street_length": line_length("line"), "street_width": F.coalesce("stated_width", F.lit(DEFAULT_STREET_WIDTH))}
+    return (
+        edges.withColumn("line", F.when(~has_bad_vertex("geometry"), project_line("geometry")))
+        .withColumn("stated_width", plain_number("width"))
+        .withColumn("street_length", line_length("line"))
+        .withColumn("street_width", F.coalesce("stated_width", F.lit(DEFAULT_STREET_WIDTH)))
     )
 
 
-def _layer_of(placed: DataFrame, layer: str, **names: str) -> DataFrame:
-    members = placed.withColumn("rule", F.explode("rules")).where(F.col("rule").isin(*LAYER_RULES[layer]))
-    return members.drop("rules").withColumnsRenamed(names)
+def _layer_of(placed: DataFrame, layer: str, **new_names: str) -> DataFrame:
+    in_layer = F.col("rule").isin([name for name, rule in RULES.items() if rule.layer == layer])
+    return placed.withColumn("rule", F.explode("rules")).where(in_layer).drop("rules").withColumnsRenamed(new_names)

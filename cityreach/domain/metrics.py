@@ -1,9 +1,11 @@
-"""City-level figures. Buildings are summed up per city and year first, so no step sees more than a few rows a city."""
+"""City-level figures. Buildings are summed up per city and year first, so no later step sees many rows of a city."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cityreach.domain.access import NEAR_GREEN, NEAR_TRANSIT
+from cityreach.domain.access import has_green_nearby, has_transit_nearby
 from cityreach.functions.numbers import ratio
 from cityreach.functions.years import age_period, known_year
 
@@ -15,121 +17,129 @@ KEY_METRICS = [
 ]
 
 
-def summarize_cities(results: DataFrame, green_spaces: DataFrame, streets: DataFrame) -> DataFrame:
-    """The thirteen metrics of every city that has building results.
+def totals_by_year(results: DataFrame) -> DataFrame:
+    """The building results summed per city and ``year_built``. Metrics and age histogram both follow from these."""
+    return results.groupBy("city_id", "year_built").agg(
+        F.count("*").alias("buildings"),
+        F.sum("building_area").alias("footprint"),
+        F.sum("nearest_distance").alias("distance"),
+        F.count("nearest_distance").alias("distances"),
+        F.count_if(has_transit_nearby()).alias("near_transit"),
+        F.count_if(has_green_nearby()).alias("near_green"),
+        F.min("bldg_x").alias("min_x"),
+        F.max("bldg_x").alias("max_x"),
+        F.min("bldg_y").alias("min_y"),
+        F.max("bldg_y").alias("max_y"),
+    )
+
+
+def summarize_cities(by_year: DataFrame, green_spaces: DataFrame, streets: DataFrame) -> DataFrame:
+    """The thirteen metrics of every city in the ``totals_by_year``.
 
     The green ratio is taken over the bounding box of the buildings. The median year is exact, and the lower of the
     middle two for an even count.
     """
-    by_year = results.groupBy("city_id", known_year().alias("year")).agg(
-        *map(
-            F.expr,
-            [
-                "count(*) AS buildings",
-                "sum(building_area) AS footprint",
-                "sum(nearest_distance) AS distance",
-                "count(nearest_distance) AS distances",
-                f"count_if({NEAR_TRANSIT}) AS near_transit",
-                f"count_if({NEAR_GREEN}) AS near_green",
-                *(f"{pick}(bldg_{axis}) AS {pick}_{axis}" for pick in ("min", "max") for axis in "xy"),
-            ],
-        )
-    )
-    dated = "IF(year IS NULL, 0, buildings)"
-    past_middle = f"2 * sum({dated}) OVER (PARTITION BY city_id ORDER BY year) >= sum({dated}) OVER (PARTITION BY city_id)"
-    by_city = (
-        by_year.selectExpr("*", f"{dated} AS dated", f"{past_middle} AS past_middle")
+    city = Window.partitionBy("city_id")
+    buildings = (
+        by_year.withColumn("year", known_year())
+        .withColumn("dated", F.expr("IF(year IS NULL, 0, buildings)"))
+        .withColumn("past_middle", 2 * F.sum("dated").over(city.orderBy("year")) >= F.sum("dated").over(city))
         .groupBy("city_id")
         .agg(
-            *map(
-                F.expr,
-                [
-                    "sum(buildings) AS total_buildings",
-                    "sum(footprint) AS footprint",
-                    "sum(footprint) / sum(buildings) AS avg_building_area",
-                    "try_divide(sum(distance), sum(distances)) AS avg_transport_distance",
-                    "100D * sum(near_transit) / sum(buildings) AS transit_accessibility_pct",
-                    "100D * sum(near_green) / sum(buildings) AS green_accessibility_pct",
-                    "(max(max_x) - min(min_x)) * (max(max_y) - min(min_y)) AS city_area",
-                    "100D * sum(dated) / sum(buildings) AS buildings_with_year_data_pct",
-                    "try_divide(sum(year * dated), sum(dated)) AS avg_building_year",
-                    "double(min(IF(past_middle, year, NULL))) AS median_building_year",
-                    "double(min(year)) AS oldest_building_year",
-                    "double(max(year)) AS newest_building_year",
-                ],
-            )
+            F.expr("sum(buildings) AS total_buildings"),
+            F.expr("sum(footprint) AS footprint"),
+            F.expr("sum(footprint) / sum(buildings) AS avg_building_area"),
+            F.expr("try_divide(sum(distance), sum(distances)) AS avg_transport_distance"),
+            F.expr("100D * sum(near_transit) / sum(buildings) AS transit_accessibility_pct"),
+            F.expr("100D * sum(near_green) / sum(buildings) AS green_accessibility_pct"),
+            F.expr("(max(max_x) - min(min_x)) * (max(max_y) - min(min_y)) AS city_area"),
+            F.expr("100D * sum(dated) / sum(buildings) AS buildings_with_year_data_pct"),
+            F.expr("try_divide(sum(year * dated), sum(dated)) AS avg_building_year"),
+            F.expr("double(min(IF(past_middle, year, NULL))) AS median_building_year"),
+            F.expr("double(min(year)) AS oldest_building_year"),
+            F.expr("double(max(year)) AS newest_building_year"),
         )
     )
-    green = green_spaces.groupBy("city_id").agg(F.expr("sum(green_area) AS green_area"))
-    paved = streets.groupBy("city_id").agg(F.expr("sum(street_length * street_width) AS street_area"))
-    return (
-        by_city.join(green, "city_id", "left")
-        .join(paved, "city_id", "left")
-        .select(
-            "city_id",
-            "total_buildings",
-            "avg_building_area",
-            "avg_transport_distance",
-            "transit_accessibility_pct",
-            F.expr("coalesce(green_area, 0D) AS total_green_area"),
-            ratio("green_area", "city_area").alias("green_space_ratio"),
-            "green_accessibility_pct",
-            ratio("footprint", "street_area").alias("building_to_street_ratio"),
-            "buildings_with_year_data_pct",
-            "avg_building_year",
-            "median_building_year",
-            "oldest_building_year",
-            "newest_building_year",
-        )
+    land = (
+        green_spaces.selectExpr("city_id", "green_area", "0D AS street_area")
+        .union(streets.selectExpr("city_id", "0D", "street_length * street_width"))
+        .groupBy("city_id")
+        .agg(F.sum("green_area").alias("green_area"), F.sum("street_area").alias("street_area"))
+    )
+    return buildings.join(land, "city_id", "left").select(
+        "city_id",
+        "total_buildings",
+        "avg_building_area",
+        "avg_transport_distance",
+        "transit_accessibility_pct",
+        F.coalesce("green_area", F.lit(0.0)).alias("total_green_area"),
+        ratio("green_area", "city_area").alias("green_space_ratio"),
+        "green_accessibility_pct",
+        ratio("footprint", "street_area").alias("building_to_street_ratio"),
+        "buildings_with_year_data_pct",
+        "avg_building_year",
+        "median_building_year",
+        "oldest_building_year",
+        "newest_building_year",
     )
 
 
-def age_histogram(buildings: DataFrame) -> DataFrame:
-    """Each city's buildings per age period, with their ``percentage`` and the periods' alphabetical ``sort_order``.
+def age_histogram(by_year: DataFrame) -> DataFrame:
+    """From the ``buildings`` per city and ``year_built``: their ``count`` and ``percentage`` per age period.
 
-    A city whose years are all null or NaN has no histogram.
+    ``sort_order`` numbers a city's periods alphabetically. A city whose years are all null has no histogram.
     """
-    city = "PARTITION BY city_id"
+    city = Window.partitionBy("city_id")
     return (
-        buildings.groupBy("city_id", age_period().alias("age_period"))
-        .agg(F.expr("count(*) AS count"), F.expr("count(nanvl(year_built, NULL)) AS stated"))
-        .selectExpr(
+        by_year.groupBy("city_id", age_period().alias("age_period"))
+        .agg(F.sum("buildings").alias("count"), F.count("year_built").alias("years"))
+        .select(
             "city_id",
             "age_period",
             "count",
-            f"float(100D * count / sum(count) OVER ({city})) AS percentage",
-            f"row_number() OVER ({city} ORDER BY age_period) AS sort_order",
-            f"sum(stated) OVER ({city}) AS stated",
+            (100.0 * F.col("count") / F.sum("count").over(city)).cast("float").alias("percentage"),
+            F.row_number().over(city.orderBy("age_period")).alias("sort_order"),
+            F.sum("years").over(city).alias("years"),
         )
-        .where("stated > 0")
-        .drop("stated")
+        .where("years > 0")
+        .drop("years")
     )
 
 
 def mode_counts(stops: DataFrame) -> DataFrame:
     """Each city's stops per mode, whether or not a building is near them, and their share of its stops."""
+    all_stops = F.sum("stop_count").over(Window.partitionBy("city_id"))
     return (
         stops.groupBy("city_id", "transport_mode")
         .agg(F.count("*").alias("stop_count"))
-        .selectExpr("*", "100D * stop_count / sum(stop_count) OVER (PARTITION BY city_id) AS share_pct")
+        .withColumn("share_pct", 100.0 * F.col("stop_count") / all_stops)
     )
 
 
+def rows_by_city(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every city that is in any of the tables, with its number of rows in each under the table's name."""
+    rows = reduce(DataFrame.union, (df.select("city_id", F.lit(name).alias("source")) for name, df in tables.items()))
+    return rows.groupBy("city_id").agg(*(F.count_if(F.col("source") == name).alias(name) for name in tables))
+
+
 def summarize_run(
     cities: DataFrame, buildings: DataFrame, stops: DataFrame, green_spaces: DataFrame, metrics: DataFrame
 ) -> DataFrame:
     """For every requested city: whether it was analysed, how many rows went in, and its ``KEY_METRICS``."""
-    counted = {"input_buildings": buildings, "stop_count": stops, "green_count": green_spaces}
-    summary = cities.select("city_id", "place_name").join(metrics, "city_id", "left")
-    for name, table in counted.items():
-        summary = summary.join(table.groupBy("city_id").agg(F.count("*").alias(name)), "city_id", "left")
-    return summary.fillna(0, [*counted, "total_buildings"]).selectExpr(
-        "city_id",
-        "place_name",
-        "IF(total_buildings > 0, 'complete', 'no_buildings') AS status",
-        "input_buildings",
-        "total_buildings AS analyzed_buildings",
-        "stop_count",
-        "green_count",
-        *KEY_METRICS,
+    inputs = {"input_buildings": buildings, "stop_count": stops, "green_count": green_spaces}
+    return (
+        cities.select("city_id", "place_name")
+        .join(rows_by_city(inputs), "city_id", "left")
+        .join(metrics, "city_id", "left")
+        .fillna(0, [*inputs, "total_buildings"])
+        .selectExpr(
+            "city_id",
+            "place_name",
+            "IF(total_buildings > 0, 'complete', 'no_buildings') AS status",
+            "input_buildings",
+            "total_buildings AS analyzed_buildings",
+            "stop_count",
+            "green_count",
+            *KEY_METRICS,
+        )
     )

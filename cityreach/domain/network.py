@@ -7,18 +7,21 @@ from pyspark.sql import functions as F
 
 from cityreach.domain.features import measure_streets
 from cityreach.functions.projection import project_point
+from cityreach.operators.grid import Grid
 from cityreach.operators.proximity import with_nearest_site
-from cityreach.operators.routing import routes_within
-from cityreach.session import side_by_side
 from cityreach.sources.inputs import read_inputs
 from cityreach.sources.scratch import materialize
 
 # How far a building or stop may be from the street that serves it.
 STREET_REACH = 1000
+# Streets lie closer together than stops, so they are searched on a finer grid.
+STREET_GRID = Grid(cell_size=160.0)
 
 
 @dataclass(frozen=True)
 class StreetNetwork:
+    """A city's junctions and the links between them."""
+
     # All junctions, linked or not: node_id, city_id, x, y.
     nodes: DataFrame
     # Every link in both directions: city_id, tail, head, length, and the tail's x and y.
@@ -26,42 +29,28 @@ class StreetNetwork:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "StreetNetwork":
-        return cls.from_tables(*read_inputs(spark, data_dir, "street_nodes", "street_edges"))
-
-    @classmethod
-    def from_tables(cls, nodes: DataFrame, edges: DataFrame) -> "StreetNetwork":
         """Link two different nodes of a city by the shortest of that city's edges between them that has a length.
 
         People on foot may go either way along any road, so direction and road class play no part.
         """
-        x, y = project_point("lon", "lat")
-        nodes = nodes.select("node_id", "city_id", x.alias("x"), y.alias("y"))
+        nodes, edges = read_inputs(spark, data_dir, "street_nodes", "street_edges")
+        nodes = nodes.select("node_id", "city_id", *project_point("lon", "lat"))
+        ends = ("from_node", "to_node")
         links = (
             measure_streets(edges.where("from_node != to_node"))
-            .groupBy("city_id", F.expr("least(from_node, to_node) AS a"), F.expr("greatest(from_node, to_node) AS b"))
-            .agg(F.expr("min(nullif(street_length, 0D)) AS length"))
+            .groupBy("city_id", F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+            .agg(F.min(F.nullifzero("street_length")).alias("length"))
             .where("length IS NOT NULL")
         )
         arcs = (
             links.selectExpr("city_id", "stack(2, a, b, b, a) AS (tail, head)", "length")
-            .join(nodes.withColumnRenamed("node_id", "head"), ["city_id", "head"], "left_semi")
-            .join(nodes.withColumnRenamed("node_id", "tail"), ["city_id", "tail"])
+            .join(nodes.withColumnRenamed("node_id", "head"), ["head", "city_id"], "left_semi")
+            .join(nodes.withColumnRenamed("node_id", "tail"), ["tail", "city_id"])
         )
         return cls(nodes, materialize(arcs))
 
     def attach(self, places: DataFrame) -> DataFrame:
         """Places (``x``, ``y``) with their nearest linked ``node`` and the straight ``leg`` to it, or nulls."""
         linked = self.arcs.selectExpr("city_id", "tail AS node", "x AS site_x", "y AS site_y")
-        return with_nearest_site(places, linked, "node", STREET_REACH).withColumnRenamed("distance", "leg")
-
-    def shortest_walks(self, origins: DataFrame, destinations: DataFrame, limit: float) -> DataFrame:
-        """The attached origins with the ``walk_distance`` to the nearest destination, null beyond ``limit``."""
-
-        def from_destinations() -> DataFrame:
-            seeds = self.attach(destinations).selectExpr("0L AS source", "node", "leg AS distance")
-            return routes_within(self.arcs, seeds, limit).select("node", "distance")
-
-        attached, onward = side_by_side(self.arcs.sparkSession, lambda: self.attach(origins), from_destinations)
-        return attached.join(onward, "node", "left").selectExpr(
-            *attached.columns, f"IF(leg + distance <= {limit}D, leg + distance, NULL) AS walk_distance"
-        )
+        attached = with_nearest_site(places, linked, "node", STREET_REACH, grid=STREET_GRID)
+        return attached.withColumnRenamed("distance", "leg")

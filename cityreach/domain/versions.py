@@ -5,59 +5,72 @@ highest version wins. Among equal versions the snapshot beats edits, and then th
 order depends on nothing but the rows, so arrival order, repeats and batch borders cannot change a result.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityreach.domain.features import FEATURE_KEY, rules_met, with_tags
-from cityreach.functions.geometry import area_and_centroid, is_usable
+from cityreach.functions.geometry import is_usable
 from cityreach.functions.projection import project_shapes
 from cityreach.operators.ranking import first_row
+from cityreach.operators.shapes import measure_shapes
 from cityreach.operators.skew import use_all_cores
 
-IS_LIVE = "edit_kind != 'delete'"
-PRECEDENCE = ["version DESC", "edit_id DESC NULLS FIRST"]
-_COLUMNS = [*FEATURE_KEY, "version", "edit_id", "edit_kind", "edited_at", "tags", "geom_type", "geometry"]
+_IDENTITY = [*FEATURE_KEY, "version", "edit_id", "edit_kind", "edited_at"]
+CONTENT = ["tags", "geom_type", "geometry"]
+
+
+def is_live() -> Column:
+    """True for every version but a delete."""
+    return F.col("edit_kind") != "delete"
+
+
+def precedence() -> list[Column]:
+    """The order of a feature's versions, with the winner first."""
+    return [F.desc("version"), F.desc_nulls_first("edit_id")]
 
 
 def snapshot_versions(features: DataFrame) -> DataFrame:
     """Map features as version rows of the kind "snapshot". Repeated rows remain."""
-    return (
-        with_tags(use_all_cores(features, *FEATURE_KEY))
-        .selectExpr("*", "bigint(NULL) AS edit_id", "'snapshot' AS edit_kind", "CAST(NULL AS timestamp_ltz) AS edited_at")
-        .selectExpr(*_COLUMNS)
-    )
+    unedited = {
+        "edit_id": F.lit(None).cast("bigint"),
+        "edit_kind": F.lit("snapshot"),
+        "edited_at": F.lit(None).cast("timestamp_ltz"),
+    }
+    return with_tags(use_all_cores(features, *FEATURE_KEY)).withColumns(unedited).select(*_IDENTITY, *CONTENT)
 
 
 def edit_versions(edits: DataFrame) -> DataFrame:
     """Edits as version rows. Repeated rows remain."""
-    return edits.selectExpr(*_COLUMNS)
+    return edits.select(*_IDENTITY, *CONTENT)
 
 
 def place_versions(versions: DataFrame, *layers: str) -> DataFrame:
-    """Replace tags and geometry by the ``rules`` met in the layers, the ``area`` and the centroid ``x``, ``y``.
+    """Each version row once, with the ``rules`` it meets in the layers, its ``area`` and its centroid ``x``, ``y``.
 
     A delete or unusable geometry meets no rule. Such a row stays, because it still supersedes older versions.
     """
-    rules = F.when(F.expr(IS_LIVE) & is_usable(), rules_met(*layers)).otherwise(F.array())
-    return (
-        versions.withColumn("rules", rules)
-        .withColumn("shapes", F.when(F.size("rules") > 0, project_shapes("geometry")))
-        .select("*", F.inline(F.array(area_and_centroid("shapes"))))
-        .drop("tags", "geom_type", "geometry", "shapes")
+    rules = rules_met(*layers)
+    counts = is_live() & (F.size(rules) > 0) & is_usable()
+    shapes = versions.withColumn("counts", counts).select(
+        *_IDENTITY,
+        F.when(F.col("counts"), rules).otherwise(F.array()).alias("rules"),
+        "geom_type",
+        F.when(F.col("counts"), project_shapes()).alias("shapes"),
     )
+    return measure_shapes(shapes).drop("length")
 
 
 def winners(versions: DataFrame, *per: str) -> DataFrame:
     """The winning row of each feature, or of each feature and value of ``per``. It may be a delete."""
-    return first_row(versions, [*FEATURE_KEY, *per], PRECEDENCE)
+    return first_row(versions, [*reversed(FEATURE_KEY), *per], precedence())
 
 
 def superseding(stored: DataFrame, arrived: DataFrame, *old_columns: str) -> DataFrame:
     """The winners among ``arrived`` that beat their feature's one ``stored`` row, with its ``old_<column>``s."""
-    old = [f"{name} AS old_{name}" for name in ("version", "edit_id", *old_columns)]
+    old = (F.col(name).alias(f"old_{name}") for name in ("version", "edit_id", *old_columns))
     return (
         winners(arrived)
-        .join(stored.selectExpr(*FEATURE_KEY, *old), FEATURE_KEY, "left")
+        .join(stored.select(*FEATURE_KEY, *old), FEATURE_KEY, "left")
         .where("old_version IS NULL OR version > old_version OR version = old_version AND edit_id > old_edit_id")
         .drop("old_version", "old_edit_id")
     )

@@ -3,10 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SECONDS_PER_DAY = 86_400
+
 
 def utc_date(instant: str) -> Column:
     """The date on which an instant falls in UTC."""
-    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))")
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
 def utc_month(instant: str) -> Column:

@@ -1,154 +1,80 @@
-"""Checks and planar measures of geometry held as nested arrays: shapes, their rings, and the rings' vertices.
+"""Checks of geometry held as nested arrays (shapes, their rings, the rings' vertices), and planar basics."""
 
-The checks take ``(lon, lat)`` vertices. All other functions take usable geometry of ``(x, y)`` vertices.
-"""
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 USABLE = "usable"
-# Rings that cancel out leave a residue of up to this share of the area they sweep, which is not a real area.
-_AREA_NOISE = 1e-12
+# The geometry types whose rings are closed and enclose an area.
+POLYGON_TYPES = ("Polygon", "MultiPolygon")
+LINE_TYPE = "LineString"
 
 
-def is_polygon_sql(geom_type: str = "geom_type") -> str:
-    """True for the geometry types whose rings are closed and enclose an area."""
-    return f"{geom_type} IN ('Polygon', 'MultiPolygon')"
+def is_polygon(geom_type: str = "geom_type") -> Column:
+    """True for the ``POLYGON_TYPES``."""
+    return F.col(geom_type).isin(*POLYGON_TYPES)
 
 
-def has_bad_vertex(vertices: str) -> Column:
-    """True if a vertex or coordinate is null or NaN, or lies off the globe or on a pole."""
-    return F.expr(_bad_vertex_sql(vertices))
+def has_bad_vertex(vertices: Column | str) -> Column:
+    """True if a ``(lon, lat)`` vertex or coordinate is null or NaN, or lies off the globe or on a pole."""
+    return F.exists(vertices, lambda v: ~((F.abs(v.lon) <= 180) & (F.abs(v.lat) < 90)).eqNullSafe(True))
 
 
-def geometry_status(shapes: str = "geometry") -> Column:
+@cache
+def geometry_status(geometry: str = "geometry") -> Column:
     """Why geometry cannot be placed on the map: "missing", "empty" or "bad_vertex"; else "usable"."""
-    return F.expr(f"""
-        CASE WHEN {shapes} IS NULL THEN 'missing'
-             WHEN size({shapes}) = 0 OR exists({shapes}, shape ->
-                  shape IS NULL OR size(shape) = 0 OR exists(shape, ring -> ring IS NULL OR size(ring) = 0)) THEN 'empty'
-             WHEN exists({shapes}, shape -> exists(shape, ring -> {_bad_vertex_sql("ring")})) THEN 'bad_vertex'
-             ELSE '{USABLE}' END""")
+    shapes = F.col(geometry)
+    has_empty_part = F.exists(shapes, lambda shape: _is_empty(shape) | F.exists(shape, _is_empty))
+    return (
+        F.when(shapes.isNull(), "missing")
+        .when(_is_empty(shapes) | has_empty_part, "empty")
+        .when(F.exists(shapes, lambda shape: F.exists(shape, has_bad_vertex)), "bad_vertex")
+        .otherwise(USABLE)
+    )
 
 
-def is_usable(shapes: str = "geometry") -> Column:
+def is_usable(geometry: str = "geometry") -> Column:
     """True for geometry that can be projected and measured."""
-    return geometry_status(shapes) == USABLE
+    return geometry_status(geometry) == USABLE
 
 
-def line_length(vertices: str) -> Column:
-    """The summed length of the segments between consecutive vertices."""
-    return F.expr(_sum_sql(_segments_sql(vertices, "false"), _SEGMENT_LENGTH))
+def vertex_count(geometry: str = "geometry") -> Column:
+    """The number of vertices that are not null, also of geometry that is not usable."""
+    rings = F.array_compact(F.flatten(F.array_compact(geometry)))
+    return F.coalesce(F.array_size(F.array_compact(F.flatten(rings))), F.lit(0))
 
 
-def outline_length(shapes: str, geom_type: str = "geom_type") -> Column:
-    """The length of a line, the perimeter of all of a polygon's rings, and 0 for anything else."""
-    return F.expr(_sum_sql(_outline_sql(shapes, geom_type), _SEGMENT_LENGTH))
+@cache
+def line_length(line: str) -> Column:
+    """The summed length of the segments between consecutive ``(x, y)`` vertices."""
+    steps = F.zip_with(line, F.slice(line, 2, F.size(line)), lambda a, b: F.hypot(b.x - a.x, b.y - a.y))
+    return F.aggregate(steps, F.lit(0.0), lambda total, step: total + F.coalesce(step, F.lit(0.0)))
 
 
-def area_and_centroid(shapes: str, geom_type: str = "geom_type") -> Column:
-    """``struct(area, x, y)``. Shapes add up and holes subtract, whichever way their rings run.
+def norm(dx: Column, dy: Column) -> Column:
+    """The length of a vector. Unlike ``hypot``, this is correctly rounded, so equal distances tie exactly."""
+    return F.sqrt(dx * dx + dy * dy)
 
-    Without an area, the centroid is that of the outline, and without a length the mean of the vertices.
-    """
-    return F.expr(f"""coalesce(
-        IF({is_polygon_sql(geom_type)}, {_surface_centroid_sql(shapes)}, NULL),
-        {_mean_sql(_outline_sql(shapes, geom_type), _SEGMENT_LENGTH, "(e.ax + e.bx) / 2", "(e.ay + e.by) / 2")},
-        {_mean_sql(f"flatten(flatten({shapes}))", "1D", "e.x", "e.y")})""")
 
+@cache
+def distance(x: str, y: str, other_x: str, other_y: str) -> Column:
+    """The straight distance between two planar positions."""
+    return norm(F.col(x) - F.col(other_x), F.col(y) - F.col(other_y))
 
-def line_segments(vertices: str) -> Column:
-    """One segment ``(ax, ay, bx, by)`` per vertex, ending in it. The first has no length."""
-    return F.expr(_segments_sql(vertices, "false"))
 
+@cache
+def cell_of(coordinate: str, size: float) -> Column:
+    """The column or row of the grid cell that holds a coordinate, also a negative one."""
+    return F.floor(F.col(coordinate) / size)
 
-def outline_segments(shapes: str, geom_type: str = "geom_type") -> Column:
-    """The segments of a line or of a polygon's closed rings; for other types, the vertices as empty segments."""
-    return F.expr(_outline_sql(shapes, geom_type))
 
+@cache
+def cells_near(coordinate: str, margin: float, size: float) -> Column:
+    """Generator: the columns or rows of all grid cells that come within ``margin`` of a coordinate."""
+    position = F.col(coordinate)
+    return F.explode(F.sequence(F.floor((position - margin) / size), F.floor((position + margin) / size)))
 
-def ring_edges(shape: str) -> Column:
-    """For each ring of one shape, the segments that go all the way around it."""
-    return F.expr(f"transform({shape}, ring -> {_segments_sql('ring', 'true')})")
 
-
-def covers_point_sql(rings: str, x: str, y: str) -> str:
-    """True if a point is inside or on the first of ``ring_edges`` and strictly inside none of the others.
-
-    Inside means that a ray towards growing x crosses the ring an odd number of times, so edges that lie wholly
-    above, below or to the left of the point may have been left out.
-    """
-    side = f"((e.bx - e.ax) * ({y} - e.ay) - (e.by - e.ay) * ({x} - e.ax))"
-    crossed = f"(e.ay > {y}) != (e.by > {y}) AND ({side} > 0) = (e.by > e.ay)"
-    touched = f"""{side} = 0 AND {x} >= least(e.ax, e.bx) AND {x} <= greatest(e.ax, e.bx)
-                             AND {y} >= least(e.ay, e.by) AND {y} <= greatest(e.ay, e.by)"""
-    return f"""NOT array_contains(
-        transform({rings}, (ring, ring_no) ->
-            (size(filter(ring, e -> {crossed})) % 2 = 1) = (ring_no = 0) OR exists(ring, e -> {touched})),
-        false)"""
-
-
-_SEGMENT_LENGTH = "sqrt((e.bx - e.ax) * (e.bx - e.ax) + (e.by - e.ay) * (e.by - e.ay))"
-
-
-def _bad_vertex_sql(vertices: str) -> str:
-    return f"exists({vertices}, v -> (abs(v.lon) <= 180 AND abs(v.lat) < 90) IS NOT TRUE)"
-
-
-def _segments_sql(vertices: str, closed: str, joined: str = "true") -> str:
-    start = f"{vertices}[CASE WHEN i > 0 AND {joined} THEN i - 1 WHEN {closed} THEN size({vertices}) - 1 ELSE i END]"
-    return f"transform({vertices}, (v, i) -> named_struct('ax', {start}.x, 'ay', {start}.y, 'bx', v.x, 'by', v.y))"
-
-
-def _outline_sql(shapes: str, geom_type: str) -> str:
-    closed = is_polygon_sql(geom_type)
-    segments = _segments_sql("ring", closed, joined=f"({closed} OR {geom_type} = 'LineString')")
-    return f"flatten(transform(flatten({shapes}), ring -> {segments}))"
-
-
-def _sum_sql(elements: str, term: str) -> str:
-    return f"aggregate({elements}, 0D, (total, e) -> total + {term})"
-
-
-def _mean_sql(elements: str, weight: str, x: str, y: str) -> str:
-    """The weighted mean position of the elements ``e`` with area 0, or null if they have no weight."""
-    return f"""aggregate(
-        {elements},
-        named_struct('weight', 0D, 'x', 0D, 'y', 0D),
-        (total, e) -> named_struct(
-            'weight', total.weight + {weight}, 'x', total.x + {weight} * {x}, 'y', total.y + {weight} * {y}),
-        total -> IF(total.weight > 0,
-            named_struct('area', 0D, 'x', total.x / total.weight, 'y', total.y / total.weight), NULL))"""
-
-
-def _surface_centroid_sql(shapes: str) -> str:
-    """Shoelace area and centroid, or null without an area.
-
-    Each ring is a fan of triangles around its first vertex. That closes open rings, and keeps the products small
-    enough not to lose millimetres to coordinates in the millions.
-    """
-    origin = f"{shapes}[0][0][0]"
-    triangle = "((fan.last.x * v.y - v.x * fan.last.y) / 2)"
-    sign = "(sign(fan.area) * IF(ring_no = 0, 1, -1))"
-    ring_moments = f"""aggregate(
-        transform(ring, v -> named_struct('x', v.x - ring[0].x, 'y', v.y - ring[0].y)),
-        named_struct('last', named_struct('x', 0D, 'y', 0D), 'area', 0D, 'swept', 0D, 'x', 0D, 'y', 0D),
-        (fan, v) -> named_struct(
-            'last', v,
-            'area', fan.area + {triangle},
-            'swept', fan.swept + abs(fan.last.x * v.y),
-            'x', fan.x + {triangle} * (fan.last.x + v.x),
-            'y', fan.y + {triangle} * (fan.last.y + v.y)),
-        fan -> named_struct(
-            'area', {sign} * fan.area,
-            'swept', fan.swept,
-            'x', {sign} * (fan.x / 3 + fan.area * (ring[0].x - {origin}.x)),
-            'y', {sign} * (fan.y / 3 + fan.area * (ring[0].y - {origin}.y))))"""
-    return f"""aggregate(
-        flatten(transform({shapes}, shape -> transform(shape, (ring, ring_no) -> {ring_moments}))),
-        named_struct('area', 0D, 'swept', 0D, 'x', 0D, 'y', 0D),
-        (total, part) -> named_struct(
-            'area', total.area + part.area, 'swept', total.swept + part.swept,
-            'x', total.x + part.x, 'y', total.y + part.y),
-        total -> IF(total.area > {_AREA_NOISE}D * total.swept, named_struct(
-            'area', total.area, 'x', {origin}.x + total.x / total.area, 'y', {origin}.y + total.y / total.area), NULL))"""
+def _is_empty(elements: Column) -> Column:
+    return elements.isNull() | (F.size(elements) == 0)

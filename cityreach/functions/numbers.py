@@ -1,5 +1,7 @@
 """Numbers from free text, and arithmetic that never yields NaN or infinity."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,19 +10,20 @@ _PLAIN_NUMBER = r"\A(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)\z"
 
 def plain_number(text: str) -> Column:
     """The number in a text of nothing but digits and at most one point; null for units, signs, lists or blanks."""
-    return F.expr(f"IF({text} RLIKE r'{_PLAIN_NUMBER}', try_cast({text} AS double), NULL)")
+    return F.when(F.col(text).rlike(_PLAIN_NUMBER), F.col(text).try_cast("double"))
 
 
-def finite(value: str) -> Column:
+def finite(value: Column | str) -> Column:
     """The value, or null in place of NaN and infinity, which JSON cannot hold."""
-    return F.expr(f"IF(abs({value}) < double('inf'), {value}, NULL)")
+    value = F.col(value) if isinstance(value, str) else value
+    return F.when(F.abs(value) < math.inf, value)
 
 
 def ratio(dividend: str, divisor: str) -> Column:
     """A quotient that is 0 where either side is missing or the divisor is 0."""
-    return F.coalesce(finite(f"try_divide({dividend}, {divisor})"), F.lit(0.0))
+    return F.coalesce(finite(F.try_divide(dividend, divisor)), F.lit(0.0))
 
 
-def percentage_where(condition: str) -> Column:
+def percentage_where(condition: Column) -> Column:
     """Aggregate: the share of a group's rows, from 0 to 100, that meet a condition. Null does not meet it."""
-    return F.expr(f"100D * count_if({condition}) / count(*)")
+    return 100.0 * F.count_if(condition) / F.count("*")

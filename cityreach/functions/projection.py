@@ -4,6 +4,7 @@ The conic formulas follow Snyder, "Map Projections: A Working Manual" (1987), ch
 """
 
 import math
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,73 +47,68 @@ _LATITUDE_SERIES = (
 )
 
 
+@cache
 def project_point(lon: str, lat: str) -> tuple[Column, Column]:
-    """Easting and northing in metres of a position in degrees."""
-    radius, angle = _radius_sql(lat), _angle_sql(lon)
-    return F.expr(_easting_sql(radius, angle)), F.expr(_northing_sql(radius, angle))
+    """Easting ``x`` and northing ``y``, in metres, of a position in degrees."""
+    return _cartesian(_radius(F.col(lat)), _angle(F.col(lon)))
 
 
+@cache
 def project_line(vertices: str) -> Column:
     """A list of ``(lon, lat)`` vertices as ``(x, y)`` vertices."""
-    return F.expr(_line_sql(vertices))
+    return _project_vertices(F.col(vertices))
 
 
-def project_shapes(shapes: str) -> Column:
+@cache
+def project_shapes(geometry: str = "geometry") -> Column:
     """Shapes of rings of ``(lon, lat)`` vertices, with every vertex as ``(x, y)``."""
-    return F.expr(f"transform({shapes}, shape -> transform(shape, ring -> {_line_sql('ring')}))")
+    return F.transform(geometry, lambda shape: F.transform(shape, _project_vertices))
 
 
-def longitude(x: str, y: str) -> Column:
-    """Longitude in degrees of a projected position."""
-    return F.expr(f"{ORIGIN_LON}D + degrees(atan2({x} - {FALSE_EASTING}D, {_POLE_Y}D - {y})) / {_CONE}D")
-
-
-def latitude(x: str, y: str) -> Column:
-    """Latitude in degrees of a projected position."""
-    conformal = f"(pi() / 2 - 2 * atan(pow({_pole_distance_sql(x, y)} / {_EQUATOR_RADIUS}D, {1 / _CONE}D)))"
-    terms = (f"{factor}D * sin({2 * order} * {conformal})" for order, factor in enumerate(_LATITUDE_SERIES, 1))
-    return F.expr(f"degrees({conformal} + {' + '.join(terms)})")
+@cache
+def unproject_point(x: str, y: str) -> tuple[Column, Column]:
+    """``lon`` and ``lat``, in degrees, of a projected position."""
+    east, south = F.col(x) - FALSE_EASTING, _POLE_Y - F.col(y)
+    lon = ORIGIN_LON + F.degrees(F.atan2(east, south)) / _CONE
+    conformal = math.pi / 2 - 2 * F.atan(F.pow(F.hypot(east, south) / _EQUATOR_RADIUS, 1 / _CONE))
+    correction = sum(factor * F.sin(2 * order * conformal) for order, factor in enumerate(_LATITUDE_SERIES, 1))
+    return lon.alias("lon"), F.degrees(conformal + correction).alias("lat")
 
 
 def scale_factor(lat: str) -> Column:
     """Planar length over true length at a latitude; 1 on the standard parallels."""
-    true_radius = f"{SEMI_MAJOR_AXIS}D * cos(radians({lat})) / sqrt(1 - pow({_E}D * sin(radians({lat})), 2))"
-    return F.expr(f"try_divide({_CONE}D * {_radius_sql(lat)}, {true_radius})")
+    phi = F.radians(lat)
+    true_radius = SEMI_MAJOR_AXIS * F.cos(phi) / F.sqrt(1 - F.pow(_E * F.sin(phi), 2))
+    return F.try_divide(_CONE * _radius(F.col(lat)), true_radius)
 
 
-def web_pixel_sql(lon: str, lat: str, size: str) -> tuple[str, str]:
+def web_pixel(lon: Column, lat: Column, size: int) -> tuple[Column, Column]:
     """Column and row of a position on a web map (spherical Mercator) that is ``size`` pixels or tiles across.
 
     Positions beyond the map, such as the polar caps, fall on its edge.
     """
-    across = f"({lon} + 180) / 360"
-    down = f"(1 - ln(tan(pi() / 4 + radians(greatest({lat}, -89D)) / 2)) / pi()) / 2"
-    column, row = (f"least({size} - 1, greatest(0, floor({size} * {share})))" for share in (across, down))
-    return column, row
-
-
-def _line_sql(vertices: str) -> str:
-    polar = f"transform({vertices}, v -> named_struct('radius', {_radius_sql('v.lat')}, 'angle', {_angle_sql('v.lon')}))"
-    x, y = _easting_sql("p.radius", "p.angle"), _northing_sql("p.radius", "p.angle")
-    return f"transform({polar}, p -> named_struct('x', {x}, 'y', {y}))"
 
+    def pixel(share: Column) -> Column:
+        return F.least(F.lit(size - 1), F.greatest(F.lit(0), F.floor(size * share)))
 
-def _radius_sql(lat: str) -> str:
-    southing = f"ln(tan(radians(45 - {lat} / 2))) + {_E}D * atanh({_E}D * sin(radians({lat})))"
-    return f"({_EQUATOR_RADIUS}D * exp({_CONE}D * ({southing})))"
+    northing = F.ln(F.tan(math.pi / 4 + F.radians(F.greatest(lat, F.lit(-89.0))) / 2))
+    return pixel((lon + 180) / 360), pixel((1 - northing / math.pi) / 2)
 
 
-def _angle_sql(lon: str) -> str:
-    return f"({_CONE}D * radians({lon} - {ORIGIN_LON}D))"
+def _project_vertices(vertices: Column) -> Column:
+    # Lambdas share no subexpressions, so the costly radius is worked out in a step of its own.
+    polar = F.transform(vertices, lambda v: F.struct(_radius(v.lat).alias("radius"), _angle(v.lon).alias("angle")))
+    return F.transform(polar, lambda p: F.struct(*_cartesian(p.radius, p.angle)))
 
 
-def _easting_sql(radius: str, angle: str) -> str:
-    return f"{FALSE_EASTING}D + {radius} * sin({angle})"
+def _radius(lat: Column) -> Column:
+    southing = F.ln(F.tan(F.radians(45 - lat / 2))) + _E * F.atanh(_E * F.sin(F.radians(lat)))
+    return _EQUATOR_RADIUS * F.exp(_CONE * southing)
 
 
-def _northing_sql(radius: str, angle: str) -> str:
-    return f"{_POLE_Y}D - {radius} * cos({angle})"
+def _angle(lon: Column) -> Column:
+    return _CONE * F.radians(lon - ORIGIN_LON)
 
 
-def _pole_distance_sql(x: str, y: str) -> str:
-    return f"hypot({x} - {FALSE_EASTING}D, {_POLE_Y}D - {y})"
+def _cartesian(radius: Column, angle: Column) -> tuple[Column, Column]:
+    return (FALSE_EASTING + radius * F.sin(angle)).alias("x"), (_POLE_Y - radius * F.cos(angle)).alias("y")

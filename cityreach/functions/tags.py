@@ -1,5 +1,7 @@
 """Feature tags, delivered as a map or as the text of an object."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,21 +13,25 @@ _ENTRY = rf"{_BLANK}{_STRING}{_BLANK}:{_BLANK}(?:{_STRING}|null|true|false|[-+.0
 _FLAT_OBJECT = rf"\A{_BLANK}\{{(?:{_ENTRY}(?:{_BLANK},{_ENTRY})*+)?{_BLANK}\}}{_BLANK}\z"
 
 
+@cache
 def resolve_tags(tags: str = "tags", text: str = "tags_text") -> Column:
     """The tag map if there is one, else the tags that the text spells out, else null.
 
     The text is parsed as JSON and never executed. Of a repeated key, the last value counts.
     """
-    parsed = F.expr(f"""
-        transform(
-            array(map_entries(from_json({text}, 'map<string, string>'))),
-            entries -> map_from_entries(
-                filter(entries, (entry, i) -> NOT array_contains(slice(entries.key, i + 2, size(entries)), entry.key))
-            )
-        )[0]""")
-    return F.coalesce(F.col(tags), F.when(F.col(text).rlike(_FLAT_OBJECT), parsed))
+    entries = F.map_entries(F.from_json(text, "map<string, string>"))
+    # As the argument of a lambda, the text is parsed once rather than wherever its entries are used.
+    parsed = F.transform(F.array(entries), _last_of_each_key)[0]
+    return F.coalesce(tags, F.when(F.col(text).rlike(_FLAT_OBJECT), parsed))
 
 
 def present_tags(tags: str = "tags") -> Column:
     """The tags that have a value, as a map that is never null. A null value means that the key is absent."""
-    return F.expr(f"coalesce(map_filter({tags}, (key, value) -> value IS NOT NULL), map())")
+    return F.coalesce(F.map_filter(tags, lambda _, value: value.isNotNull()), F.create_map())
+
+
+def _last_of_each_key(entries: Column) -> Column:
+    def is_last(entry: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(entries.key, index + 2, F.size(entries)), entry.key)
+
+    return F.map_from_entries(F.filter(entries, is_last))

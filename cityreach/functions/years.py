@@ -1,5 +1,7 @@
 """Construction years and age periods."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,46 +29,46 @@ _WHOLE_INTEGER = r"\A\p{IsWhite_Space}*([+-]?[0-9]+)\p{IsWhite_Space}*\z"
 _YEAR_IN_TEXT = r"(?:\A|[^\p{L}\p{N}_])(1[0-9]{3}|20[0-9]{2})(?![\p{L}\p{N}_])"
 
 
-def year_in_text(text: str, as_of_year: int = AS_OF_YEAR) -> Column:
+def year_in_text(text: Column, as_of_year: int = AS_OF_YEAR) -> Column:
     """The year that a free-text date states, or null if it states none from 1000 to ``as_of_year``.
 
     Only one candidate is tried: "c. 1931" gives 1931, but "2099; 1931" and "1930s" give null.
     """
-    return F.expr(_year_sql(text, as_of_year))
+    candidate = (
+        F.when(text.rlike(_WHOLE_INTEGER), F.regexp_extract(text, _WHOLE_INTEGER, 1))
+        .when(text.rlike(_YEAR_IN_TEXT), F.regexp_extract(text, _YEAR_IN_TEXT, 1))
+        .try_cast("int")
+    )
+    return F.when(candidate.between(EARLIEST_YEAR, as_of_year), candidate)
 
 
-def tag_years(tags: str = "tags", as_of_year: int = AS_OF_YEAR) -> Column:
-    """The year, or null, that each of ``YEAR_TAGS`` gives."""
-    return F.expr(f"array({_tag_years_sql(tags, as_of_year)})")
+@cache
+def tag_year(key: str, as_of_year: int = AS_OF_YEAR) -> Column:
+    """The year, or null, that one of the ``tags`` gives."""
+    return year_in_text(F.col("tags")[key], as_of_year)
 
 
-def construction_year(tags: str = "tags", as_of_year: int = AS_OF_YEAR) -> Column:
+def construction_year(as_of_year: int = AS_OF_YEAR) -> Column:
     """The year from the first of ``YEAR_TAGS`` that gives one."""
-    return F.expr(f"coalesce({_tag_years_sql(tags, as_of_year)})")
+    return F.coalesce(*(tag_year(key, as_of_year) for key in YEAR_TAGS))
+
+
+@cache
+def whole_year(year: str = "year_built") -> Column:
+    """The year as an integer, with null in place of NaN. A year of 0 stays."""
+    return F.nanvl(year, F.lit(None)).cast("int")
 
 
+@cache
 def known_year(year: str = "year_built") -> Column:
-    """The year, or null where 0 or NaN stands for an unknown one."""
-    return F.expr(f"IF({_is_known_sql(year)}, {year}, NULL)")
+    """The year as an integer, or null where 0 or NaN stands for an unknown one."""
+    return F.when(whole_year(year) > 0, whole_year(year))
 
 
+@cache
 def age_period(year: str = "year_built") -> Column:
     """The name of the period that a construction year falls in."""
-    periods = " ".join(f"WHEN {year} < {end} THEN '{name}'" for name, end in AGE_PERIODS.items())
-    return F.expr(f"IF({_is_known_sql(year)}, CASE {periods} ELSE '{LATEST_PERIOD}' END, '{UNKNOWN_PERIOD}')")
-
-
-def _is_known_sql(year: str) -> str:
-    return f"{year} > 0 AND NOT isnan({year})"
-
-
-def _tag_years_sql(tags: str, as_of_year: int) -> str:
-    return ", ".join(_year_sql(f"{tags}['{key}']", as_of_year) for key in YEAR_TAGS)
-
-
-def _year_sql(text: str, as_of_year: int) -> str:
-    candidate = f"""try_cast(
-        IF({text} RLIKE r'{_WHOLE_INTEGER}',
-           regexp_extract({text}, r'{_WHOLE_INTEGER}'),
-           regexp_extract({text}, r'{_YEAR_IN_TEXT}')) AS int)"""
-    return f"get(filter(array({candidate}), found -> found >= {EARLIEST_YEAR} AND found <= {as_of_year:d}), 0)"
+    period = F.when(known_year(year).isNull(), UNKNOWN_PERIOD)
+    for name, end in AGE_PERIODS.items():
+        period = period.when(F.col(year) < end, name)
+    return period.otherwise(LATEST_PERIOD)

@@ -4,9 +4,9 @@ A group's mean is pulled towards the estimate of the wider group around it, the
 Labels are integers, so their sums are exact in any order and the same input always gives the same estimates.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityreach.operators.skew import lookup_table
@@ -16,33 +16,34 @@ FOLDS = 10
 PRIOR_WEIGHT = 2
 
 
-def shrunk_mean_sql(levels: Sequence[tuple[str, str]], fallback: float) -> str:
+def shrunk_mean(levels: Iterable[tuple[Column, Column]], fallback: float) -> Column:
     """The estimate from the ``(sum, count)`` of the labels in each nested group, widest first."""
-    estimate = f"{fallback}D"
+    estimate = F.lit(float(fallback))
     for total, count in levels:
-        estimate = f"(({total}) + {PRIOR_WEIGHT} * {estimate}) / (({count}) + {PRIOR_WEIGHT})"
+        estimate = (total + PRIOR_WEIGHT * estimate) / (count + PRIOR_WEIGHT)
     return estimate
 
 
 def with_held_out_means(
-    rows: DataFrame, labels: dict[str, str], traits: Sequence[str], unit: str, fallback: float = 0.0
+    rows: DataFrame, labels: dict[str, Column], traits: Sequence[str], unit: str, fallback: float = 0.0
 ) -> DataFrame:
-    """Add an estimate of each label (a name and its SQL, null where unknown) from the rows of other folds.
+    """Add an estimate of each named label from the rows of other folds. A row knows all its labels or none.
 
     Groups are formed by ever more of the ``traits``. Each trait must have a fixed, small number of values, which
     bounds the fitted table. Rows that agree in ``unit`` share a fold and so never inform each other.
     """
     rows = rows.withColumn("fold", F.pmod(F.xxhash64(unit), F.lit(FOLDS)))
-    sums = [F.expr(f"coalesce(sum({sql}), 0) AS sum_{name}") for name, sql in labels.items()]
-    table = rows.groupBy(*traits, "fold").agg(*sums, F.expr(f"count({next(iter(labels.values()))}) AS known"))
+    sums = [F.coalesce(F.sum(label), F.lit(0)).alias(f"sum_{name}") for name, label in labels.items()]
+    table = rows.groupBy(*traits, "fold").agg(*sums, F.count(next(iter(labels.values()))).alias("known"))
 
-    def other_folds(column: str, depth: int) -> str:
-        group = ", ".join(["fold IS NULL", *traits[:depth]])
-        return f"sum({column}) OVER (PARTITION BY {group}) - sum({column}) OVER (PARTITION BY {group}, fold)"
+    groups = [traits[:depth] for depth in range(len(traits) + 1)]
+    windows = [(Window.partitionBy(*group), Window.partitionBy(*group, "fold")) for group in groups]
 
-    def estimate(name: str) -> str:
-        levels = [(other_folds(f"sum_{name}", depth), other_folds("known", depth)) for depth in range(len(traits) + 1)]
-        return f"{shrunk_mean_sql(levels, fallback)} AS {name}"
+    def in_other_folds(column: str) -> list[Column]:
+        total = F.sum(column)
+        return [total.over(group) - total.over(own_fold) for group, own_fold in windows]
 
-    model = table.selectExpr(*traits, "fold", *map(estimate, labels))
+    known = in_other_folds("known")
+    estimates = [shrunk_mean(zip(in_other_folds(f"sum_{name}"), known), fallback).alias(name) for name in labels]
+    model = table.select(*traits, "fold", *estimates)
     return rows.join(lookup_table(model), [*traits, "fold"]).drop("fold")

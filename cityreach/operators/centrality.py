@@ -1,12 +1,11 @@
 """Exact betweenness and reach of every node, over the routes up to a limit."""
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cityreach.functions.geometry import cell_of
 from cityreach.operators.local_graph import LocalGraph
 from cityreach.operators.routing import routes_within
 from cityreach.operators.skew import split_groups, task_count
@@ -15,9 +14,10 @@ from cityreach.sources.scratch import materialize_with
 _SUMS = ["reach", "total_length", "betweenness"]
 # Routes that differ by less are equally short.
 _TIE = 1e-6
+_SOURCES_PER_TASK = 50_000
 
 
-def local_centrality(arcs: DataFrame, limit: float, sources_per_task: int = 5000) -> DataFrame:
+def local_centrality(arcs: DataFrame, limit: float, crew_size: int = 5000) -> DataFrame:
     """For each ``node`` with an arc: its ``reach``, the ``total_length`` of those routes, and its ``betweenness``.
 
     Nearby nodes form crews of bounded size. One distributed search finds the arcs within the limit of each crew,
@@ -26,23 +26,30 @@ def local_centrality(arcs: DataFrame, limit: float, sources_per_task: int = 5000
     """
     side = 4 * limit
     tile = ["city_id", "tile_x", "tile_y"]
-    nodes = arcs.selectExpr("tail AS node", "city_id", *(f"floor({v} / {side}D) AS tile_{v}" for v in "xy")).distinct()
+    nodes = (
+        arcs.withColumns({"tile_x": cell_of("x", side), "tile_y": cell_of("y", side)})
+        .selectExpr("tail AS node", *tile)
+        .distinct()
+    )
     crews, totals = materialize_with(
-        split_groups(nodes, tile, ["node"], sources_per_task).select(F.xxhash64(*tile, "part").alias("crew"), "node"),
-        nodes="count(*)",
+        split_groups(nodes, tile, "node", crew_size).select(F.xxhash64(*tile, "part").alias("crew"), "node"),
+        nodes=F.count("*"),
     )
     in_range = routes_within(arcs, crews.selectExpr("crew AS source", "node", "0D AS distance"), limit)
-    crew_arcs = arcs.select("tail", "head", "length").join(in_range.selectExpr("source AS crew", "node AS tail"), "tail")
+    crew_arcs = in_range.selectExpr("source AS crew", "node AS tail").join(arcs.drop("city_id", "x", "y"), "tail")
+
+    def crew_shares(members: pa.Table, usable_arcs: pa.Table) -> pa.Table:
+        return _crew_shares(members, usable_arcs, limit)
 
-    tasks = task_count(arcs.sparkSession, totals["nodes"], sources_per_task)
-    members, reachable = (df.repartition(tasks, "crew").groupBy("crew") for df in (crews, crew_arcs))
-    shares = members.cogroup(reachable).applyInArrow(
-        partial(_crew_shares, limit=limit), "node bigint, reach bigint, total_length double, betweenness double"
+    tasks = task_count(arcs.sparkSession, totals["nodes"], _SOURCES_PER_TASK)
+    crews, crew_arcs = (df.repartition(tasks, "crew").groupBy("crew") for df in (crews, crew_arcs))
+    shares = crews.cogroup(crew_arcs).applyInArrow(
+        crew_shares, "node bigint, reach bigint, total_length double, betweenness double"
     )
     return shares.groupBy("node").agg(*(F.sum(name).alias(name) for name in _SUMS))
 
 
-def _crew_shares(members: pa.Table, arcs: pa.Table, *, limit: float) -> pa.Table:
+def _crew_shares(members: pa.Table, arcs: pa.Table, limit: float) -> pa.Table:
     graph = LocalGraph(arcs)
     reach, total_length, betweenness = np.zeros(graph.size, np.int64), np.zeros(graph.size), np.zeros(graph.size)
     nodes = members["node"].to_numpy()
@@ -53,7 +60,8 @@ def _crew_shares(members: pa.Table, arcs: pa.Table, *, limit: float) -> pa.Table
         reach += np.bincount(source[away], minlength=graph.size)
         total_length += np.bincount(source, distance[labels], graph.size)
         # Every pair is seen from both its ends.
-        betweenness += np.bincount(labels % graph.size, _dependencies(graph, labels, distance) * away, graph.size) / 2
+        passing = _dependencies(graph, labels, distance) * away / 2
+        betweenness += np.bincount(labels % graph.size, passing, graph.size)
     return pa.table([graph.nodes, reach, total_length, betweenness], ["node", *_SUMS])
 
 

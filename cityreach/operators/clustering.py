@@ -1,128 +1,111 @@
-"""Clusters of points that hang together within a distance, found without listing the close pairs.
+"""Clusters of a city's points (``x``, ``y``) that hang together within a distance.
 
-Both methods rest on cells so small that any two points in one are within the distance (Gunawan, "A faster
-algorithm for DBSCAN", 2013). A crowd in a cell then costs no more than a single point.
+Both methods rest on patches, cells so small that any two points in one are within the distance (Gunawan, "A faster
+algorithm for DBSCAN", 2013). The patches become the nodes of a graph. Close pairs are listed only if one of their
+points lies in a sparse patch, so every point is in a bounded number of them, however large a crowd is.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cityreach.operators.components import connected_components
+from cityreach.functions.geometry import cell_of, cells_near
+from cityreach.operators.components import with_components
 from cityreach.operators.grid import Grid
-from cityreach.operators.proximity import Layer, nearest_sites, summarize_nearby
-from cityreach.operators.ranking import first_row, first_rows
+from cityreach.operators.proximity import Layer, sites_within, summarize_nearby
+from cityreach.operators.ranking import first_row
 from cityreach.operators.skew import broadcast_if_small, lookup_table
 from cityreach.sources.scratch import materialize, materialize_with
 
 _PATCH = ["city_id", "patch_x", "patch_y"]
 # The side of a patch as a share of the distance; just below 1 / sqrt(2).
 _PATCH_SIDE = 0.7
+# A patch with more points is crowded.
+_CROWD = 64
 
 
-def chain_clusters(points: DataFrame, point_id: str, distance: float) -> DataFrame:
-    """Add ``cluster_id``, the smallest id among the points of the city that steps of up to ``distance`` lead to."""
-    placed = _in_patches(points, distance)
-    outermost = (f"named_struct('x', {pick}_by(x, {v}), 'y', {pick}_by(y, {v}))" for pick in ("min", "max") for v in "xy")
-    patches = materialize(
-        placed.groupBy(*_PATCH).agg(
-            F.expr(f"min({point_id}) AS patch_id"),
-            F.expr("struct(min(x) AS x0, min(y) AS y0, max(x) AS x1, max(y) AS y1) AS box"),
-            F.expr(f"array({', '.join(outermost)}) AS outermost"),
-        )
-    )
-    components = connected_components(_linked_patches(placed, patches, distance), _PATCH)
-    names = components.groupBy("component").agg(F.min("node").alias("cluster_id"))
-    named = components.join(lookup_table(names), "component").withColumnRenamed("node", "patch_id")
-    clusters = patches.join(named, "patch_id", "left").selectExpr(*_PATCH, "coalesce(cluster_id, patch_id) AS cluster_id")
-    return placed.join(lookup_table(clusters), _PATCH).select(*points.columns, "cluster_id")
+def chain_clusters(points: DataFrame, distance: float, crowd: int = _CROWD) -> DataFrame:
+    """Add ``component``, a number shared by the points that steps of up to ``distance`` lead to from each other."""
+    placed, crowded_patches = _in_patches(points, distance, crowd)
+    links = _linked_patches(placed, distance, crowd, crowded_patches)
+    return with_components(placed, "patch", links, _PATCH).select(*points.columns, "component")
 
 
-def density_clusters(points: DataFrame, point_id: str, distance: float, min_points: int) -> DataFrame:
-    """DBSCAN within each city: every point's id and city with its ``role`` and ``cluster_id``.
+def density_clusters(
+    points: DataFrame, point_id: str, distance: float, min_points: int, crowd: int = _CROWD
+) -> DataFrame:
+    """DBSCAN: every point's id and city with its ``role`` and the ``component`` that numbers its cluster.
 
     A "core" has at least ``min_points`` points within ``distance``, itself included, and cores within the distance
     chain into clusters. A "border" point joins its nearest core in range, ties going to the smaller id. All others
     are "scattered" and have no cluster.
     """
-    points = points.select(point_id, "city_id", "x", "y")
-    in_thin_patches = (
-        first_rows(_in_patches(points, distance), _PATCH, [point_id], min_points)
-        .selectExpr("*", f"count(*) OVER (PARTITION BY {', '.join(_PATCH)}) AS mates")
-        .where(f"mates < {min_points:d}")
-        .select(*points.columns)
-    )
-    sites = points.toDF("neighbour", "city_id", "site_x", "site_y")
-    neighbours = nearest_sites(materialize(in_thin_patches), sites, "neighbour", distance, min_points, grid=Grid(2 * distance))
-    # Every point is its own neighbour, so each one that is no core appears here, with all that is near it.
-    loose = materialize(
-        neighbours.groupBy(point_id, "city_id")
-        .agg(F.expr("collect_list(struct(neighbour, distance)) AS near"))
-        .where(f"size(near) < {min_points:d}")
+    placed, crowded_patches = _in_patches(points, distance, crowd)
+    # The points of a patch that has enough of them are cores without counting.
+    doubtful = placed.where(F.col("patch_points") < min_points).selectExpr(
+        f"{point_id} AS site_id", "city_id", "x AS site_x", "y AS site_y"
     )
-
-    cores = chain_clusters(materialize(points.join(loose, point_id, "left_anti")), point_id, distance)
-    offers = loose.selectExpr(point_id, "city_id", "inline(near)").join(
-        cores.selectExpr(f"{point_id} AS neighbour", "cluster_id"), "neighbour", "left"
+    neighbours = sites_within(placed, doubtful, distance).groupBy(*doubtful.columns).count()
+    loose, totals = materialize_with(neighbours.where(F.col("count") < min_points), rows=F.count("*"))
+    loose_ids = broadcast_if_small(loose.select(F.col("site_id").alias(point_id)), totals["rows"])
+    cores = materialize(placed.join(loose_ids, point_id, "left_anti"))
+
+    borders = materialize(first_row(sites_within(cores, loose, distance), ["site_id"], ["distance", point_id]))
+    members = cores.selectExpr(point_id, "city_id", "'core' AS role", "patch").union(
+        borders.selectExpr("site_id", "city_id", "'border'", "patch")
     )
-    others = first_row(offers, [point_id], ["cluster_id IS NULL", "distance", "neighbour"])
-    return cores.selectExpr(point_id, "city_id", "'core' AS role", "cluster_id").union(
-        others.selectExpr(point_id, "city_id", "IF(cluster_id IS NULL, 'scattered', 'border')", "cluster_id")
+    scattered = loose.join(borders, "site_id", "left_anti").selectExpr("site_id", "city_id", "'scattered'", "NULL")
+    links = _linked_patches(cores, distance, crowd, crowded_patches)
+    return with_components(members, "patch", links, _PATCH).drop("patch").union(scattered)
+
+
+def touching_cells(cells: DataFrame) -> DataFrame:
+    """Add ``component``, a number shared by a city's cells (``cell_x``, ``cell_y``) that sides or corners connect."""
+    cell = ["city_id", "cell_x", "cell_y"]
+    cells = materialize(cells.withColumn("node", F.monotonically_increasing_id()))
+    # Half of the eight neighbours are enough, because the other half link back.
+    beside = cells.selectExpr("*", "stack(4, 0, 1, 1, -1, 1, 0, 1, 1) AS (dx, dy)").selectExpr(
+        "city_id", "cell_x + dx AS cell_x", "cell_y + dy AS cell_y", "node AS b"
     )
-
-
-def _in_patches(points: DataFrame, distance: float) -> DataFrame:
-    return points.selectExpr("*", *(f"floor({axis} / {distance * _PATCH_SIDE}D) AS patch_{axis}" for axis in "xy"))
-
-
-def adjacent_cells(cells: DataFrame, cell: list[str], steps: int) -> DataFrame:
-    """Each pair of a city's cells at most ``steps`` apart on both axes, once: the first's ``cell``, ``a`` and ``b``.
-
-    ``cell`` names the city, column and row; ``a`` and ``b`` are structs of the two cells' other columns.
-    """
-    city, column, row = cell
-    span = range(-steps, steps + 1)
-    offsets = ", ".join(f"struct({dx}, {dy})" for dx in span for dy in span if (dx, dy) > (0, 0))
-    details = f"struct({', '.join(name for name in cells.columns if name not in cell)})"
-    later = cells.selectExpr("*", f"inline(array({offsets})) AS (dx, dy)").selectExpr(
-        city, f"{column} - dx AS {column}", f"{row} - dy AS {row}", f"{details} AS b"
-    )
-    return cells.selectExpr(*cell, f"{details} AS a").join(later, cell)
-
-
-def _linked_patches(placed: DataFrame, patches: DataFrame, distance: float) -> DataFrame:
-    """The pairs (``a``, ``b``) of patches that have two points within the distance.
-
-    The patches' boxes rule most pairs out and their outermost points confirm most of the rest. Only the pairs left
-    open need a nearest-neighbour search between their points.
-    """
-
-    def close_sql(dx: str, dy: str) -> str:
-        return f"sqrt(({dx}) * ({dx}) + ({dy}) * ({dy})) <= {distance}D"
-
-    box_gaps = (f"greatest(0D, a.box.{v}0 - b.box.{v}1, b.box.{v}0 - a.box.{v}1)" for v in "xy")
-    confirmed = f"exists(a.outermost, p -> exists(b.outermost, q -> {close_sql('p.x - q.x', 'p.y - q.y')}))"
-    pairs, totals = materialize_with(
-        adjacent_cells(patches, _PATCH, steps=2)
-        .where(close_sql(*box_gaps))
-        .selectExpr(
-            *_PATCH, "a.patch_id AS a", "b.patch_id AS b", "a.box AS a_box", "b.box AS b_box", f"{confirmed} AS confirmed"
-        ),
-        open="count_if(NOT confirmed)",
-    )
-    links = pairs.where("confirmed").select("a", "b", *_PATCH)
-    if not totals["open"]:
-        return links
-
-    sides = pairs.where("NOT confirmed").selectExpr(
-        "city_id", "a", "b", "stack(2, true, a_box, b_box, false, b_box, a_box) AS (in_a, own, facing)"
+    links = cells.selectExpr(*cell, "node AS a").join(beside, cell)
+    return with_components(cells, "node", links, cell).drop("node")
+
+
+def _in_patches(points: DataFrame, distance: float, crowd: int) -> tuple[DataFrame, int]:
+    """The points with the number of their ``patch`` and its ``patch_points``, and how many patches are crowded."""
+    side = distance * _PATCH_SIDE
+    placed = points.withColumns({"patch_x": cell_of("x", side), "patch_y": cell_of("y", side)})
+    patches, totals = materialize_with(
+        placed.groupBy(*_PATCH)
+        .agg(F.count("*").alias("patch_points"))
+        .withColumn("patch", F.monotonically_increasing_id()),
+        rows=F.count("*"),
+        crowded=F.count_if(F.col("patch_points") > crowd),
     )
-    sides = _in_patches(sides.selectExpr("*", "own.x0 AS x", "own.y0 AS y"), distance).drop("x", "y", "own")
-    facing = materialize(
-        placed.join(broadcast_if_small(sides, 2 * totals["open"]), _PATCH)
-        .where(close_sql(*(f"greatest(0D, facing.{v}0 - {v}, {v} - facing.{v}1)" for v in "xy")))
-        .select("a", "b", "in_a", "x", "y", *_PATCH)
-        .distinct()
+    return materialize(placed.join(broadcast_if_small(patches, totals["rows"]), _PATCH[::-1])), totals["crowded"]
+
+
+def _linked_patches(placed: DataFrame, distance: float, crowd: int, crowded_patches: int) -> DataFrame:
+    """The pairs (``a``, ``b``) of patches that have two points within the distance, with the place of one."""
+    is_crowded = F.col("patch_points") > crowd
+    sparse = placed.where(~is_crowded).selectExpr("city_id", "x AS site_x", "y AS site_y", "patch AS b")
+    # Two sparse patches find each other, so one direction will do.
+    links = sites_within(placed, sparse, distance).where(is_crowded | (F.col("patch") < F.col("b")))
+    links = links.selectExpr("patch AS a", "b", *_PATCH)
+    if crowded_patches > 1:
+        links = links.unionByName(_linked_crowds(placed.where(is_crowded), distance))
+    return links.distinct()
+
+
+def _linked_crowds(crowds: DataFrame, distance: float) -> DataFrame:
+    """Link crowded patches by a search for each point's nearest neighbour in each other patch around it."""
+    side, margin = distance * _PATCH_SIDE, distance + 0.001
+    spots = materialize(crowds.select(*_PATCH, "patch", "x", "y").distinct())
+    patches = lookup_table(spots.selectExpr(*_PATCH, "patch AS b").distinct())
+    askers = (
+        spots.withColumns({"patch_x": cells_near("x", margin, side), "patch_y": cells_near("y", margin, side)})
+        .join(patches, _PATCH)
+        .where("patch < b")
     )
-    opposite = Layer(facing.where("NOT in_a").selectExpr("a", "b", "x AS site_x", "y AS site_y"), reach=distance)
-    searched = summarize_nearby(facing.where("in_a"), {"opposite": opposite}, Grid(4 * distance, keys=("a", "b")))
-    return links.union(searched.where("opposite_distance IS NOT NULL").select("a", "b", *_PATCH).distinct())
+    others = Layer(spots.selectExpr("patch AS b", "x AS site_x", "y AS site_y"), reach=distance)
+    searched = summarize_nearby(askers, {"other": others}, Grid(cell_size=side / 8, keys=["b"]))
+    return searched.where("other_distance IS NOT NULL").selectExpr("patch AS a", "b", *_PATCH)

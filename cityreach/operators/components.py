@@ -1,69 +1,73 @@
 """Connected components of graphs that lie on a map, where chains can be thousands of links long."""
 
+import math
 from collections.abc import Iterator, Sequence
-from functools import partial
 from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from cityreach.operators.skew import broadcast_if_small, task_count
+from cityreach.operators.skew import broadcast_if_small
 from cityreach.sources.scratch import materialize_with
 
 
-def connected_components(links: DataFrame, place: Sequence[str], links_per_task: int = 1_000_000) -> DataFrame:
-    """Each ``node`` at an end (``a``, ``b``) of a link, with its ``component``, named by any one of its nodes.
+def with_components(
+    members: DataFrame, node: str, links: DataFrame, place: Sequence[str], links_per_task: int = 250_000
+) -> DataFrame:
+    """Add ``component`` to rows that name a ``node``. It is any one of the nodes that links (``a``, ``b``) lead to.
 
-    The links are range-partitioned by the ``place`` columns, which splits a hot place evenly and keeps neighbours
-    together. Each task contracts what is connected within it. Only nodes that several tasks have seen leave links
+    The links are range-partitioned by their ``place`` columns, which splits a hot place evenly and keeps neighbours
+    together. Each task collapses what is connected within it. Only nodes that several tasks have seen leave links
     for the next pass, so the graph shrinks to the seams between tasks, and two or three passes do the work that
     label propagation needs one pass per link for. The places affect only the number of passes.
     """
-    links, totals = materialize_with(links.select("a", "b", *place), open="count(*)")
-    schema = links.selectExpr("a AS node", "a AS root", *place).schema
-    tasks = task_count(links.sparkSession, totals["open"], links_per_task)
-    by_root = "OVER (PARTITION BY node ORDER BY root)"
+    links, totals = materialize_with(links.select("a", "b", *place), open=F.count("*"))
+    sightings = Window.partitionBy("node").orderBy("root")
     passes = []
-    for salt in count():
-        roots = links.repartitionByRange(tasks, *place, "a", "b").mapInPandas(partial(_contract, salt=salt), schema)
-        roots, totals = materialize_with(
-            roots.selectExpr("*", f"first(root) {by_root} AS component", f"row_number() {by_root} = 1 AS is_first"),
-            nodes="count_if(is_first)",
-            open="count_if(root != component)",
-        )
-        passes.append((roots.where("is_first").select("node", "component"), totals["nodes"]))
+    for seed in count():
         if not totals["open"]:
             break
-        links = roots.where("root != component").selectExpr("component AS a", "root AS b", *place)
-        tasks = -(-totals["open"] // links_per_task)
-        if tasks > 1:
+        tasks = math.ceil(totals["open"] / links_per_task)
+        if passes and tasks > 1:
             links = links.dropDuplicates(["a", "b"])
+        roots, totals = materialize_with(
+            _collapse(links.repartitionByRange(tasks, *place, "a", "b"), place, seed).withColumns(
+                {"merged": F.first("root").over(sightings), "is_first": F.row_number().over(sightings) == 1}
+            ),
+            nodes=F.count_if("is_first"),
+            open=F.count_if(F.col("root") != F.col("merged")),
+        )
+        passes.append((roots.where("is_first").selectExpr("node AS component", "merged"), totals["nodes"]))
+        links = roots.where("root != merged").selectExpr("merged AS a", "root AS b", *place)
 
-    labels, size = passes.pop()
-    for members, members_size in reversed(passes):
-        merged = broadcast_if_small(labels.toDF("component", "merged"), size)
-        labels = members.join(merged, "component", "left").selectExpr("node", "coalesce(merged, component) AS component")
-        size = members_size
-    return labels
+    labelled = members.withColumn("component", F.col(node))
+    for merges, rows in passes:
+        labelled = labelled.join(broadcast_if_small(merges, rows), "component", "left")
+        labelled = labelled.withColumn("component", F.coalesce("merged", "component")).drop("merged")
+    return labelled.select(*members.columns, "component")
 
 
-def _contract(batches: Iterator[pd.DataFrame], salt: int) -> Iterator[pd.DataFrame]:
-    """Each node of a partition with the root of its piece there, and the root's place.
+def _collapse(links: DataFrame, place: Sequence[str], seed: int) -> DataFrame:
+    """Each ``node`` of each partition with the ``root`` of its piece there, and the root's place.
 
     The root is the node with the smallest hash, drawn anew in each pass, so no order of ids can stall the passes.
     """
-    parts = list(batches)
-    if not parts:
-        return
-    links = pd.concat(parts, ignore_index=True)
-    ends, nodes = pd.factorize(np.concatenate([links["a"], links["b"]]))
-    by_hash = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(salt)))
-    nodes, ends = nodes[by_hash], np.argsort(by_hash)[ends].reshape(2, -1)
-    root = _smallest_reachable(ends, len(nodes))
-    link_of = np.empty(len(nodes), dtype=np.int64)
-    link_of[ends] = np.arange(len(links))
-    yield links.drop(columns=["a", "b"]).iloc[link_of[root]].assign(node=nodes, root=nodes[root])
+
+    def collapse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if not (parts := list(batches)):
+            return
+        local = pd.concat(parts, ignore_index=True)
+        ends, nodes = pd.factorize(np.concatenate([local["a"], local["b"]]))
+        by_hash = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed)))
+        nodes, ends = nodes[by_hash], np.argsort(by_hash)[ends].reshape(2, -1)
+        root = _smallest_reachable(ends, len(nodes))
+        link_of = np.empty(len(nodes), dtype=np.int64)
+        link_of[ends] = np.arange(len(local))
+        yield local.drop(columns=["a", "b"]).iloc[link_of[root]].assign(node=nodes, root=nodes[root])
+
+    return links.mapInPandas(collapse, links.selectExpr("a AS node", "a AS root", *place).schema)
 
 
 def _smallest_reachable(ends: np.ndarray, size: int) -> np.ndarray:

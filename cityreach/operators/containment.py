@@ -3,36 +3,48 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cityreach.functions.geometry import covers_point_sql, ring_edges
-from cityreach.operators.grid import BOX, CELL, PARENT, Grid, grid_join
+from cityreach.operators.grid import Grid, Listing, grid_join
+from cityreach.operators.shapes import explode_rings, explode_segments
 
 
 def points_in_polygons(points: DataFrame, polygons: DataFrame, grid: Grid = Grid()) -> DataFrame:
-    """Pair points (``x``, ``y``) with the polygons (``shapes``) that hold them, once for each shape that does.
+    """Pair distinct points (``x``, ``y``) with the distinct polygons (``shapes``) that hold them, once per shape.
 
-    A shape holds what is inside or on its first ring and not strictly inside another. A cell keeps only the edges
-    that a ray from one of its points can meet, so a point is tested against a few edges even of a long border.
+    A shape holds what is inside or on its first ring and not strictly inside another. A point is inside a ring if
+    a ray from it towards growing x crosses the ring an odd number of times. Points are joined to just the edges
+    that their rays meet, so a point is tested against a few edges even of a long border.
     """
-    details = [name for name in polygons.columns if name != "shapes"]
-    shapes = (
-        polygons.selectExpr(*details, "explode(shapes) AS shape")
-        .withColumn("rings", ring_edges("shape"))
-        .selectExpr(
-            *details,
-            "rings",
-            *(f"array_min(shape[0].{axis}) AS box_{axis}0" for axis in "xy"),
-            *(f"array_max(shape[0].{axis}) AS box_{axis}1" for axis in "xy"),
-        )
+    polygon = [name for name in polygons.columns if name not in ("shapes", *grid.keys)]
+    rings = explode_rings(polygons).selectExpr("*", "'Polygon' AS geom_type", "array_min(ring.x) AS min_x")
+    # An edge's box spans the points whose rays can meet it, short of those that lie to the left of its whole ring.
+    edges = (
+        explode_segments(rings)
+        .drop("geom_type", "vertex_no")
+        .selectExpr("*", "greatest(ax, bx) AS max_x", "least(ay, by) AS min_y", "greatest(ay, by) AS max_y")
     )
+    matches = grid_join(points, edges, _boxes_in_cell, grid)
 
-    def narrow(cells: DataFrame, listed: DataFrame) -> DataFrame:
-        in_the_way = "greatest(e.ay, e.by) >= y0 AND least(e.ay, e.by) <= y1 AND greatest(e.ax, e.bx) >= x0"
-        return (
-            cells.join(listed, [*grid.keys, *PARENT])
-            .where("box_x0 <= x1 AND box_x1 >= x0 AND box_y0 <= y1 AND box_y1 >= y0")
-            .select(*CELL, *details, *BOX, F.expr(f"transform(rings, ring -> filter(ring, e -> {in_the_way})) AS rings"))
+    shape = [*matches.point_key, *polygon, "shape_no"]
+    return (
+        matches.pairs(F.expr("x BETWEEN min_x AND max_x AND y BETWEEN min_y AND max_y"))
+        .selectExpr("*", "(bx - ax) * (y - ay) - (by - ay) * (x - ax) AS side")
+        .groupBy(*shape, "ring_no")
+        .agg(
+            F.expr("count_if((ay > y) != (by > y) AND (side > 0) = (by > ay)) % 2 = 1 AS inside"),
+            F.expr("bool_or(side = 0 AND x >= least(ax, bx)) AS on_edge"),
         )
+        .where("IF(ring_no = 0, inside OR on_edge, inside AND NOT on_edge)")
+        .groupBy(*shape)
+        .agg(F.max("ring_no").alias("innermost"))
+        .where("innermost = 0")
+        .select(*points.columns, *polygon)
+    )
 
-    matches = grid_join(points, shapes, narrow, grid, box_weight="1 + size(flatten(rings))")
-    in_box = "x >= box_x0 AND x <= box_x1 AND y >= box_y0 AND y <= box_y1"
-    return matches.pairs(f"{in_box} AND {covers_point_sql('rings', 'x', 'y')}").drop(*CELL, *BOX, "rings")
+
+def _boxes_in_cell(cells: DataFrame, listing: Listing) -> DataFrame:
+    return (
+        listing.around(cells)
+        .where("cell_y BETWEEN floor(min_y / cell_width) AND floor(max_y / cell_width)")
+        .where("cell_x BETWEEN floor(min_x / cell_width) AND floor(max_x / cell_width)")
+        .select(*listing.filed.columns)
+    )

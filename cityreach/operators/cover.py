@@ -8,10 +8,10 @@ Positions along and across the lines are counted in line spacings, so line n lie
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cityreach.functions.geometry import ring_edges
+from cityreach.operators.shapes import explode_rings, explode_segments
 
 # Lines are cut into stretches, and spans start and end on ticks. This bounds the rows of one window.
 _STRETCH = 4096
@@ -26,16 +26,16 @@ _COS, _SIN = math.cos(0.4), math.sin(0.4)
 def disc_cover(discs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For the keys and each ``radius``, the ``covered_area`` of the discs around ``x``, ``y``, to within 1%."""
     group = [*keys, "radius"]
-    centres = (
+    along, height = F.col("x") / F.col("spacing"), F.col("y") / F.col("spacing")
+    lines = F.sequence(F.ceil(height - _LINES_PER_RADIUS), F.floor(height + _LINES_PER_RADIUS))
+    half_chord = F.sqrt(F.greatest(F.lit(0.0), _LINES_PER_RADIUS**2 - F.pow(F.col("line") - height, 2)))
+    spans = (
         discs.select(*group, "x", "y")
         .distinct()
-        .selectExpr("*", f"radius / {_LINES_PER_RADIUS} AS spacing")
-        .selectExpr(*group, "spacing", "x / spacing AS along", "y / spacing AS height")
+        .withColumn("spacing", F.col("radius") / _LINES_PER_RADIUS)
+        .withColumn("line", F.explode(lines))
+        .withColumns({"enter": along - half_chord, "leave": along + half_chord})
     )
-    half_chord = f"sqrt(greatest(0D, {_LINES_PER_RADIUS**2} - (line - height) * (line - height)))"
-    spans = centres.selectExpr(
-        "*", f"explode(sequence(ceil(height - {_LINES_PER_RADIUS}), floor(height + {_LINES_PER_RADIUS}))) AS line"
-    ).selectExpr(*group, "spacing", "line", f"along - {half_chord} AS enter", f"along + {half_chord} AS leave")
     return _united_area(spans, group)
 
 
@@ -45,53 +45,52 @@ def polygon_cover(polygons: DataFrame, keys: Sequence[str], polygon_id: str) ->
     ``spacing``, the same for all polygons of a group, is the distance between lines. Straight edges are measured
     exactly, and each vertex adds an error of about the spacing squared, as often too much as too little.
     """
-    line = [*keys, polygon_id, "shape_no", "line"]
-    turned = (
-        f"({end}x * {along_x}D + {end}y * {along_y}D) / spacing AS {end}_{name}"
-        for end in "ab"
-        for name, along_x, along_y in (("along", _COS, _SIN), ("height", -_SIN, _COS))
-    )
-    lowest, above = "ceil(least(a_height, b_height))", "ceil(greatest(a_height, b_height))"
-    owner = [*keys, polygon_id, "spacing", "shape_no", "ring_no"]
+    line = ["line", polygon_id, *keys, "shape_no"]
     crossings = (
-        polygons.selectExpr("*", "posexplode(shapes) AS (shape_no, shape)")
-        .select(*owner[:-1], F.posexplode(ring_edges("shape")).alias("ring_no", "edges"))
-        .selectExpr(*owner, "inline(edges)")
-        .selectExpr(*owner, *turned)
-        .where(f"{lowest} < {above}")
-        .selectExpr("*", f"explode(sequence({lowest}, {above} - 1)) AS line")
-        .selectExpr(*owner, "line", "a_along + (b_along - a_along) * (line - a_height) / (b_height - a_height) AS enter")
+        explode_segments(explode_rings(polygons).withColumn("geom_type", F.lit("Polygon")))
+        .select("*", *_in_line_units("ax", "ay", "a"), *_in_line_units("bx", "by", "b"))
+        .selectExpr("*", "ceil(least(a_height, b_height)) AS lowest", "ceil(greatest(a_height, b_height)) AS above")
+        .selectExpr("*", "explode(IF(lowest < above, sequence(lowest, above - 1), array())) AS line")
+        .selectExpr(
+            *line,
+            "spacing",
+            "ring_no",
+            "a_along + (b_along - a_along) * (line - a_height) / (b_height - a_height) AS enter",
+        )
     )
     # Crossings of one ring lead in and out by turns. The depth is 1 only inside the first ring and no other.
-    on_line = f"PARTITION BY {', '.join(line)}"
-    in_order = f"OVER ({on_line} ORDER BY enter, ring_no, turn)"
+    on_ring = Window.partitionBy(*line, "ring_no").orderBy("enter")
+    on_line = Window.partitionBy(*line).orderBy("enter", "ring_no", "turn")
+    step = F.expr("IF((turn % 2 = 1) = (ring_no = 0), 1, -1)")
     spans = (
         crossings.repartition(*line)
-        .selectExpr("*", f"row_number() OVER ({on_line}, ring_no ORDER BY enter) AS turn")
-        .selectExpr(
-            "*", f"sum(IF((turn % 2 = 1) = (ring_no = 0), 1, -1)) {in_order} AS depth", f"lead(enter) {in_order} AS leave"
-        )
+        .withColumn("turn", F.row_number().over(on_ring))
+        .withColumns({"depth": F.sum(step).over(on_line), "leave": F.lead("enter").over(on_line)})
         .where("depth = 1")
     )
     return _united_area(spans, keys)
 
 
+def _in_line_units(x: str, y: str, name: str) -> tuple[Column, Column]:
+    along = (F.col(x) * _COS + F.col(y) * _SIN) / F.col("spacing")
+    height = (F.col(y) * _COS - F.col(x) * _SIN) / F.col("spacing")
+    return along.alias(f"{name}_along"), height.alias(f"{name}_height")
+
+
 def _united_area(spans: DataFrame, group: Sequence[str]) -> DataFrame:
-    stretch = [*group, "spacing", "line", "stretch"]
-    pieces = (
-        spans.selectExpr("*", f"explode(sequence(floor(enter / {_STRETCH}), floor(leave / {_STRETCH}))) AS stretch")
-        .selectExpr(
-            *stretch,
-            f"int(rint(greatest(0D, enter - stretch * {_STRETCH}) * {_TICKS})) AS first_tick",
-            f"int(rint(least({_STRETCH}D, leave - stretch * {_STRETCH}) * {_TICKS})) AS last_tick",
-        )
-        .groupBy(*stretch, "first_tick")
-        .agg(F.max("last_tick").alias("last_tick"))
-    )
-    covered_so_far = f"""max(last_tick) OVER (PARTITION BY {", ".join(sorted(stretch, key=lambda name: name != "line"))}
-        ORDER BY first_tick ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    def tick(position: str) -> Column:
+        in_stretch = F.col(position) - F.col("stretch") * _STRETCH
+        return F.rint(F.least(F.greatest(in_stretch, F.lit(0)), F.lit(_STRETCH)) * _TICKS).cast("int")
+
+    stretch = ["line", "stretch", *group, "spacing"]
+    stretches = F.sequence(F.floor(F.col("enter") / _STRETCH), F.floor(F.col("leave") / _STRETCH))
+    earlier = Window.partitionBy(*stretch).orderBy("first_tick").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        pieces.selectExpr("*", f"greatest(0, last_tick - greatest(first_tick, {covered_so_far})) AS new_ticks")
+        spans.withColumn("stretch", F.explode(stretches))
+        .groupBy(*stretch, tick("enter").alias("first_tick"))
+        .agg(F.max(tick("leave")).alias("last_tick"))
+        .withColumn("covered_so_far", F.max("last_tick").over(earlier))
+        .selectExpr("*", "greatest(0, last_tick - greatest(first_tick, covered_so_far)) AS new_ticks")
         .groupBy(*group)
-        .agg(F.expr(f"sum(new_ticks) / {_TICKS} * pow(max(spacing), 2) AS covered_area"))
+        .agg((F.sum("new_ticks") / _TICKS * F.pow(F.max("spacing"), 2)).alias("covered_area"))
     )

@@ -4,67 +4,84 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cityreach.operators.skew import pair_blocks
+from cityreach.functions.geometry import cell_of, cells_near
+from cityreach.operators.skew import lookup_table, salt, task_count
+from cityreach.sources.scratch import materialize, materialize_with
 
-_PAIRS_PER_SLAB = 100_000
+_TILE = ["tile_x", "tile_y", "city_id"]
+_PAIRS_PER_TASK = 500_000_000
+_PAIRS_PER_SLAB = 30_000
 
 
 def distance_sums(
-    points: DataFrame,
-    sites: DataFrame,
-    radii: Sequence[int],
-    weights: dict[str, str],
-    keys: Sequence[str] = ("city_id",),
-    block_size: int = 5000,
+    points: DataFrame, sites: DataFrame, radii: Sequence[int], weights: dict[str, Column], block_size: int = 10_000
 ) -> DataFrame:
-    """Every distinct point with ``within_<radius>``, its number of sites within each of the radii.
+    """Every distinct point with ``within_<radius>``, the number of its city's sites within each of the radii.
 
-    For the largest radius it also gets ``total_distance`` and the sum of each weight (a name and its SQL). All
-    figures are doubles.
+    For the largest radius it also gets ``total_distance`` and the sum of each named weight. All figures are doubles.
 
     A point can have thousands of sites in range, too many to turn into rows. Spark brings the points of a tile
-    together with the sites around it, in blocks of bounded size, and each block is reduced as a matrix.
+    together with the sites around it, salts whichever side has more than ``block_size`` rows, and each block is
+    reduced as a matrix.
     """
     reach = max(radii)
-    side = reach / 2
-    tile = [*keys, "tile_x", "tile_y"]
-    tiled_points = points.selectExpr("*", *(f"floor({axis} / {side}D) AS tile_{axis}" for axis in "xy"))
-    gaps = (f"greatest(0D, abs(site_{axis} - (tile_{axis} + 0.5D) * {side}D) - {side / 2}D)" for axis in "xy")
-    tiled_sites = (
-        sites.groupBy(*keys, "site_x", "site_y")
-        .agg(F.expr("double(count(*)) AS copies"), *(F.expr(f"double(sum({sql})) AS {w}") for w, sql in weights.items()))
-        .selectExpr(
-            "*",
-            *(
-                f"explode(sequence(floor((site_{axis} - {reach + 1}) / {side}D),"
-                f" floor((site_{axis} + {reach + 1}) / {side}D))) AS tile_{axis}"
-                for axis in "xy"
-            ),
+    side, margin = reach / 2, reach + 0.001
+    spots = materialize(
+        sites.groupBy("city_id", "site_x", "site_y").agg(
+            F.count("*").alias("copies"), *(F.sum(column).alias(name) for name, column in weights.items())
         )
-        .where(f"hypot({', '.join(gaps)}) <= {reach + 1}")
     )
+    left = points.withColumns({"tile_x": cell_of("x", side), "tile_y": cell_of("y", side)})
+    right = spots.withColumns(
+        {"tile_x": cells_near("site_x", margin, side), "tile_y": cells_near("site_y", margin, side)}
+    )
+    tiles, totals = materialize_with(
+        left.selectExpr(*_TILE, "1 AS points", "0 AS sites")
+        .union(right.selectExpr(*_TILE, "0", "1"))
+        .groupBy(*_TILE)
+        .agg(F.sum("points").alias("points"), F.sum("sites").alias("sites")),
+        points=F.expr("coalesce(max(points), 0)"),
+        sites=F.expr("coalesce(max(sites), 0)"),
+        pairs=F.expr("coalesce(sum(points * (sites + 100D)), 0)"),
+    )
+
+    def hot_tiles(rows: str) -> DataFrame:
+        return lookup_table(tiles.select(*_TILE, F.ceil(F.col(rows) / block_size).alias("parts")).where("parts > 1"))
+
+    right = right.join(lookup_table(tiles.where("points > 0").select(*_TILE)), _TILE)
+    block = list(_TILE)
+    if totals["points"] > block_size:
+        left, right = salt(left, right, hot_tiles("points"), "point_part")
+        block.append("point_part")
+    if totals["sites"] > block_size:
+        right, left = salt(right, left, hot_tiles("sites"), "site_part")
+        block.append("site_part")
 
     point_columns, weight_names = points.columns, list(weights)
     sums = [*(f"within_{radius}" for radius in radii), "total_distance", *weight_names]
 
     def reduce_block(block_points: pa.Table, block_sites: pa.Table) -> pa.Table:
-        totals = _block_sums(block_points, block_sites, radii, weight_names)
-        return pa.table([*block_points.select(point_columns).columns, *totals], names=[*point_columns, *sums])
+        figures = _block_sums(block_points, block_sites, radii, weight_names)
+        return pa.table([*block_points.select(point_columns).columns, *figures], names=[*point_columns, *sums])
 
-    left, right = (df.groupBy(*tile, "left_part", "right_part") for df in pair_blocks(tiled_points, tiled_sites, tile, block_size))
-    schema = points.selectExpr("*", *(f"double(NULL) AS {name}" for name in sums)).schema
+    tasks = task_count(points.sparkSession, totals["pairs"], _PAIRS_PER_TASK)
+    left, right = (df.repartition(tasks, *block).groupBy(*block) for df in (left, right))
+    schema = points.withColumns({name: F.lit(None).cast("double") for name in sums}).schema
     blocks = left.cogroup(right).applyInArrow(reduce_block, schema)
-    return blocks.groupBy(*point_columns).agg(*(F.expr(f"sum({name}) AS {name}") for name in sums))
+    if "site_part" not in block:
+        return blocks
+    return blocks.groupBy(*point_columns).agg(*(F.sum(name).alias(name) for name in sums))
 
 
 def _block_sums(points: pa.Table, sites: pa.Table, radii: Sequence[int], weights: list[str]) -> np.ndarray:
     """One row per sum and one column per point, worked out in slabs that fit the processor's cache."""
-    x, y = (points[name].to_numpy() for name in "xy")
-    site_x, site_y, copies = (sites[name].to_numpy() for name in ("site_x", "site_y", "copies"))
-    site_weights = [sites[name].to_numpy() for name in weights]
+    x, y = points["x"].to_numpy(), points["y"].to_numpy()
+    site_x, site_y, copies, *site_weights = (
+        sites[name].to_numpy().astype(float) for name in ("site_x", "site_y", "copies", *weights)
+    )
     totals = np.zeros((len(radii) + 1 + len(weights), len(x)))
     step = max(1, _PAIRS_PER_SLAB // max(1, len(copies)))
     for start in range(0, len(x), step):

@@ -1,39 +1,35 @@
-"""The spatial join behind every distance and containment operator: points against boxes, by equi-joins alone.
+"""The spatial join behind the nearest-neighbour and containment operators: points against boxes, by equi-joins.
 
 The points, usually the far larger side, are counted into square cells. Each box is filed under the few grid
-squares of its own size that it touches. The boxes then trickle down from squares to ever smaller cells, and at
-each step the caller discards those that cannot matter to any point of a cell. Only the short lists that remain
-meet the points, so the points are shuffled once and never copied.
+squares of about its own size that it touches. A cell looks at the boxes of the squares around it and the caller
+discards those that cannot matter to any of its points. Only the short lists that remain meet the points, so the
+points are shuffled once and never copied.
 
-A crowded cell is cut into smaller ones, as often as it takes, and a crowd on a single spot is dealt out by hash.
-No join key therefore holds more than a fixed number of points.
+Crowds are handled in three ways. A crowded cell with a long list is cut into smaller cells, which inherit and
+shorten that list. A cell that still has very many points is salted. And where a square has very many boxes, the
+joins are left as plain shuffle joins, which adaptive execution can split on both sides.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cityreach.operators.skew import broadcast_if_small, task_count
+from cityreach.operators.skew import broadcast_if_small, lookup_table, salt, task_count
+from cityreach.session import side_by_side
 from cityreach.sources.scratch import materialize_with
 
-# Level 0 is the plain grid, and a square of level n is 2^n cells wide. Below level 0 lie the pieces of crowded
-# cells, where cell_x names the cell that was cut and cell_y the piece.
-CELL = ["cell_level", "cell_x", "cell_y"]
-PARENT = ["parent_level", "parent_x", "parent_y"]
-BOX = ["box_x0", "box_y0", "box_x1", "box_y1"]
+# Level 0 is the plain grid. A cell of level n is 2^n times as wide, so the pieces of cut cells have negative levels.
+CELL = ["cell_x", "cell_y", "level"]
+BOX = ["min_x", "min_y", "max_x", "max_y"]
 
-# narrow(cells, boxes) joins its arguments on the keys and PARENT. It returns the keys, CELL and the boxes' own
-# columns for the boxes that a cell still needs. The points of a cell span the rectangle x0, y0, x1, y1.
-Narrow = Callable[[DataFrame, DataFrame], DataFrame]
-
-_EXTENT = ["count(x) AS cell_points", "min(x) AS x0", "min(y) AS y0", "max(x) AS x1", "max(y) AS y1"]
-_ONE_SPOT = "(x0 = x1 AND y0 = y1)"
-_MAX_CUTS = 32
-_LEVELS_PER_STEP = 3
-_POINTS_PER_TASK = 1_000_000
+_SQUARE = ["square_x", "square_y", "square_level"]
+_FINEST_LEVEL, _COARSEST_LEVEL = -16, 62
+# A cut gives about 2^4 by 2^4 pieces.
+_LEVELS_PER_CUT = 4
+_ROWS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -43,171 +39,211 @@ class Grid:
     cell_size: float = 250.0
     # Points and boxes meet only if they agree in these columns.
     keys: Sequence[str] = ("city_id",)
-    # A cell with more points is cut up.
-    max_cell_points: int = 2048
-    # Points on one spot need hardly any boxes, so more of them may stay together.
-    max_spot_points: int = 100_000
-    # If a square has more boxes, the joins are left in a shape that adaptive execution can split on both sides.
-    max_square_boxes: int = 100_000
-    # Up to this many filed boxes are broadcast.
-    broadcast_boxes: int = 300_000
-    # Up to this many pairs of a cell and a box are tested directly, without steps in between.
-    direct_pairs: int = 200_000_000
+    # Cells with more points than this are cut up as long as one of them needs more boxes than that.
+    crowd: int = 4096
+    long_list: int = 256
+    # A cell with more points is salted.
+    max_cell_points: int = 50_000
+    # A square with more boxes is dense.
+    dense_list: int = 20_000
+    # Up to this many boxes are broadcast. Each is filed under at most four by four squares.
+    broadcast_boxes: int = 30_000
+
+    @property
+    def width(self) -> Column:
+        """The width of a cell on the row's ``level``."""
+        return F.expr(f"{self.cell_size}D * pow(2, level)")
+
+    def index(self, coordinate: str) -> Column:
+        """The column or row of the cell that holds a coordinate, on the row's ``level``."""
+        return F.floor(F.col(coordinate) / self.width)
+
+    def place(self, points: DataFrame, level: Column) -> DataFrame:
+        """Put points into their ``CELL`` on the given level."""
+        return points.withColumn("level", level).withColumns({"cell_x": self.index("x"), "cell_y": self.index("y")})
+
+    def with_centres(self, cells: DataFrame) -> DataFrame:
+        """Add ``cell_width``, ``centre_x`` and ``centre_y`` to rows that name a ``CELL``."""
+        return cells.withColumn("cell_width", self.width).selectExpr(
+            "*", "(cell_x + 0.5D) * cell_width AS centre_x", "(cell_y + 0.5D) * cell_width AS centre_y"
+        )
+
+
+@dataclass(frozen=True)
+class Listing:
+    """A counted number of ``boxes``, filed under squares of the given ``levels``."""
+
+    grid: Grid
+    filed: DataFrame
+    boxes: int
+    levels: list[int]
+
+    def around(self, cells: DataFrame, *also_on: str) -> DataFrame:
+        """Each cell, with its centre and width, joined to the boxes of the squares that it lies in."""
+        squares = (
+            self.grid.with_centres(cells)
+            .withColumn("square_level", F.explode(F.lit(sorted(self.levels) or [0])))
+            .where("square_level >= level")
+            .selectExpr(
+                "*",
+                "shiftright(cell_x, square_level - level) AS square_x",
+                "shiftright(cell_y, square_level - level) AS square_y",
+            )
+        )
+        filed = broadcast_if_small(self.filed, self.boxes, self.grid.broadcast_boxes)
+        return squares.join(filed.withColumnsRenamed(dict(zip(CELL, _SQUARE))), [*_SQUARE, *self.grid.keys, *also_on])
+
+    def longer_than(self, limit: int) -> bool:
+        """Whether any square lists more than ``limit`` boxes."""
+        if self.boxes <= limit:
+            return False
+        return self.filed.groupBy(*CELL, *self.grid.keys).count().agg(F.max("count")).first()[0] > limit
+
+    @cached_property
+    def is_dense(self) -> bool:
+        """Whether a list may be too long to leave to one task."""
+        return self.longer_than(self.grid.dense_list)
+
+
+# narrow(cells, listing) returns those rows of listing.around(cells) whose box a point of the cell may need. It
+# keeps the CELL and all columns of the boxes, and may add columns of its own.
+Narrow = Callable[[DataFrame, Listing], DataFrame]
 
 
 @dataclass(frozen=True)
 class Matches:
     """Points, and the boxes shortlisted for their cells."""
 
+    grid: Grid
+    point_columns: list[str]
     points: DataFrame
     shortlist: DataFrame
     on: list[str]
-    # The number of tasks that the cells are dealt to, or None if hot shortlists may have to be split.
+    # The number of tasks that the cells are dealt to, or None if long lists may have to be split.
     tasks: int | None
 
     @property
     def point_key(self) -> list[str]:
-        """Columns to group the pairs of one point by. With the cell among them, that takes no new shuffle."""
-        names = (name for name in self.points.columns if self.tasks or name not in CELL)
-        return sorted(names, key=lambda name: name != "x")
+        """Columns to group the pairs of one point by. With the cell among them, that takes no new shuffle.
 
-    def pairs(self, condition: str, keep_points: bool = False) -> DataFrame:
-        """Each point with those boxes on its cell's shortlist that meet a SQL condition.
+        A sort is quickest if its first column tells most rows apart, so ``x`` leads.
+        """
+        return list(dict.fromkeys(["x", *self.point_columns, *(self.on if self.tasks else [])]))
+
+    def pairs(self, condition: Column, keep_points: bool = False) -> DataFrame:
+        """Each point, with its cell's centre, joined to those boxes on the cell's shortlist that meet a condition.
 
         With ``keep_points``, every point without a pair, and possibly any other, has a row of null box columns.
         """
         if not self.tasks:
-            pairs = self.points.join(self.shortlist, self.on).where(condition)
-            return pairs.unionByName(self.points, allowMissingColumns=True) if keep_points else pairs
-        points, shortlist = (df.repartition(self.tasks, *self.on) for df in (self.points, self.shortlist))
+            points = self.grid.with_centres(self.points)
+            pairs = points.join(self.shortlist.hint("merge"), self.on).where(condition)
+            return pairs.unionByName(points, allowMissingColumns=True) if keep_points else pairs
+
+        points = self.grid.with_centres(self.points.repartition(self.tasks, *self.on))
         listed = {name: f"listed_{name}" for name in self.on}
-        same_cell = " AND ".join(f"{name} = {other}" for name, other in listed.items())
-        return points.join(
-            shortlist.withColumnsRenamed(listed).hint("merge"),
-            F.expr(f"{same_cell} AND ({condition})"),
-            "left" if keep_points else "inner",
-        ).drop(*listed.values())
+        shortlist = self.shortlist.repartition(self.tasks, *self.on).withColumnsRenamed(listed).hint("shuffle_hash")
+        same_cell = [F.col(name) == F.col(other) for name, other in listed.items()]
+        return points.join(shortlist, [*same_cell, condition], "left" if keep_points else "inner")
 
 
-def grid_join(points: DataFrame, boxes: DataFrame, narrow: Narrow, grid: Grid, box_weight: str = "1") -> Matches:
+def grid_join(points: DataFrame, boxes: DataFrame, narrow: Narrow, grid: Grid) -> Matches:
     """Shortlist ``boxes`` (with the ``BOX`` columns) for distinct ``points`` (with ``x`` and ``y``).
 
-    A box that holds a point is on that point's shortlist exactly once, unless ``narrow`` discards it. Both
-    inputs are read more than once, so materialize those that are costly to compute. If boxes carry arrays,
-    ``box_weight`` is SQL for how many plain boxes one of them counts as.
+    A box that holds a point is on that point's shortlist exactly once, unless ``narrow`` discards it. The points
+    are read more than once, so materialize them if they are costly to compute.
     """
-    keys = list(grid.keys)
-    # The level is not a literal, which the optimizer would take out of the join keys at the price of a shuffle.
-    points = points.selectExpr(
-        "*", "IF(x IS NULL, NULL, 0) AS cell_level", *(f"floor({v} / {grid.cell_size}D) AS cell_{v}" for v in "xy")
-    )
-    shortlist = _file_boxes(boxes, grid.cell_size)
-    census, totals = _take_census(points, shortlist, grid, box_weight)
-    tasks = task_count(points.sparkSession, totals["points"], _POINTS_PER_TASK)
-
-    def hand_down(cells: DataFrame, listed: DataFrame, rows: int) -> DataFrame:
-        cells = cells.select(*keys, *CELL, *PARENT, "x0", "y0", "x1", "y1")
-        listed = listed.withColumnsRenamed(dict(zip(CELL, PARENT)))
-        if rows <= grid.broadcast_boxes:
-            return narrow(cells.repartition(tasks, *keys, *CELL), F.broadcast(listed))
-        return narrow(cells, listed)
-
-    def store(listed: DataFrame) -> tuple[DataFrame, int]:
-        stored, size = materialize_with(listed, rows=f"coalesce(sum({box_weight}), 0)")
-        return stored, size["rows"]
-
-    cells, rows, levels = census.where("cell_points > 0"), totals["boxes"], sorted(totals["box_levels"]) or [0]
-    if totals["cells"] * totals["most_boxes"] > grid.direct_pairs:
-        for level in _levels_below(levels[0]):
-            shortlist, rows = store(hand_down(_with_parents(_squares(cells, keys, level), levels), shortlist, rows))
-            levels = [level]
-    shortlists = [hand_down(_with_parents(cells, levels), shortlist, rows)]
-
-    crowded = totals["crowded_cells"]
-    while crowded:
-        points, cells, crowded = _cut_crowded_cells(points, cells, crowded, grid)
-        shortlists[-1], rows = store(shortlists[-1])
-        shortlists.append(hand_down(cells, shortlists[-1], rows))
-
-    hot_squares = totals["most_boxes"] > grid.max_square_boxes
-    return Matches(points, reduce(DataFrame.unionByName, shortlists), keys + CELL, None if hot_squares else tasks)
-
-
-def _file_boxes(boxes: DataFrame, cell_size: float) -> DataFrame:
-    """One row per box and square that it touches, on the lowest level whose squares are as wide as the box."""
-    width = f"greatest(box_x1 - box_x0, box_y1 - box_y0) / {cell_size}D"
-    squares = (
-        f"explode(sequence(shiftright(floor(box_{axis}0 / {cell_size}D), cell_level),"
-        f" shiftright(floor(box_{axis}1 / {cell_size}D), cell_level))) AS cell_{axis}"
-        for axis in "xy"
-    )
-    level = f"int(least(62, ceil(log2(greatest({width}, 1D)) - 1e-6))) AS cell_level"
-    return boxes.selectExpr("*", level).selectExpr("*", *squares)
-
-
-def _take_census(points: DataFrame, filed_boxes: DataFrame, grid: Grid, box_weight: str) -> tuple[DataFrame, dict]:
-    """Count points per cell and boxes per square in one pass; the few totals decide the shape of the join."""
-    cell = [*grid.keys, *CELL]
-    census = (
-        points.selectExpr(*cell, "x", "y", "0 AS boxes")
-        .union(filed_boxes.selectExpr(*cell, "NULL", "NULL", box_weight))
-        .groupBy(*cell)
-        .agg(*map(F.expr, _EXTENT), F.expr("sum(boxes) AS square_boxes"))
-    )
-    return materialize_with(
-        census.selectExpr("*", "false AS dealt", "monotonically_increasing_id() AS cell_id"),
-        points="coalesce(sum(cell_points), 0)",
-        cells="count_if(cell_points > 0)",
-        crowded_cells=f"count_if({_crowded_sql(grid)})",
-        boxes="coalesce(sum(square_boxes), 0)",
-        most_boxes="coalesce(max(square_boxes), 0)",
-        box_levels="collect_set(IF(square_boxes > 0, cell_level, NULL))",
-    )
+    spark = points.sparkSession
+    placed = grid.place(points, F.lit(0))
+    census, listing = side_by_side(spark, lambda: _take_census(placed, grid), lambda: _file_boxes(boxes, grid))
+    tasks = None if listing.is_dense else task_count(spark, census.points + listing.boxes, _ROWS_PER_TASK)
+
+    placed, generations = _cut_crowded_cells(placed, census, listing, narrow)
+    # The optimizer would take a constant level out of the join keys, at the price of another shuffle.
+    unused = [] if len(generations) > 1 else ["level"]
+    on = [name for name in (*CELL, *grid.keys) if name not in unused]
+
+    shortlists = []
+    for census, listing in generations:
+        cells = census.cells.select(*CELL, *grid.keys)
+        if tasks and listing.boxes <= grid.broadcast_boxes:
+            # The lists are then made in the tasks that the points go to, and need no shuffle of their own.
+            cells = cells.repartition(tasks, *on)
+        shortlists.append(narrow(cells, listing).drop(*unused))
+    shortlist = reduce(DataFrame.unionByName, shortlists)
+
+    if census.most_points > grid.max_cell_points:
+        parts = F.ceil(F.col("points") / grid.max_cell_points).alias("parts")
+        placed, shortlist = salt(placed, shortlist, lookup_table(census.cells.select(*on, parts).where("parts > 1")))
+        on.append("part")
+    return Matches(grid, points.columns, placed, shortlist, on, tasks)
 
 
-def _crowded_sql(grid: Grid) -> str:
-    return f"NOT dealt AND cell_points > IF({_ONE_SPOT}, {grid.max_spot_points}, {grid.max_cell_points})"
+@dataclass(frozen=True)
+class _Census:
+    # Every occupied cell with its number of points and the larger side of their bounding box.
+    cells: DataFrame
+    points: int
+    most_points: int
+    # The crowded cells that are above the finest level.
+    cuttable: int
+
+
+def _take_census(points: DataFrame, grid: Grid) -> _Census:
+    cells, totals = materialize_with(
+        points.groupBy(*CELL, *grid.keys).agg(
+            F.expr("count(*) AS points"), F.expr("greatest(max(x) - min(x), max(y) - min(y)) AS extent")
+        ),
+        points=F.expr("coalesce(sum(points), 0)"),
+        most_points=F.expr("coalesce(max(points), 0)"),
+        cuttable=F.expr(f"count_if(points > {grid.crowd} AND level > {_FINEST_LEVEL})"),
+    )
+    return _Census(cells, **totals)
 
 
-def _levels_below(top: int) -> list[int]:
-    """Evenly spaced levels between ``top`` and the plain grid, from coarse to fine."""
-    steps = -(-top // _LEVELS_PER_STEP)
-    return [top * step // steps for step in range(steps - 1, 0, -1)]
+def _level_spanning(length: Column, grid: Grid, at_least: int) -> Column:
+    """The lowest level whose cells are as wide as a length."""
+    level = F.greatest(F.ceil(F.log2(length / grid.cell_size)), F.lit(at_least))
+    return F.least(level, F.lit(_COARSEST_LEVEL)).cast("int")
 
 
-def _squares(cells: DataFrame, keys: list[str], level: int) -> DataFrame:
-    square = [f"cell_level + {level} AS cell_level", *(f"shiftright({name}, {level}) AS {name}" for name in CELL[1:])]
-    return (
-        cells.selectExpr(*keys, *square, "x0", "y0", "x1", "y1")
-        .groupBy(*keys, *CELL)
-        .agg(*map(F.expr, ["min(x0) AS x0", "min(y0) AS y0", "max(x1) AS x1", "max(y1) AS y1"]))
-    )
+def _file_boxes(boxes: DataFrame, grid: Grid) -> Listing:
+    """File each box under the squares that it touches, on the level where those are at least half its width."""
+    level = _level_spanning(F.expr("greatest(max_x - min_x, max_y - min_y) / 2"), grid, at_least=0)
+    boxes, totals = _count_boxes(boxes.withColumn("level", level))
+    squares = {
+        "cell_x": F.explode(F.sequence(grid.index("min_x"), grid.index("max_x"))),
+        "cell_y": F.explode(F.sequence(grid.index("min_y"), grid.index("max_y"))),
+    }
+    return Listing(grid, boxes.withColumns(squares), **totals)
 
 
-def _with_parents(cells: DataFrame, levels: list[int]) -> DataFrame:
-    """Each cell with the square around it on each of the levels."""
-    return cells.selectExpr("*", f"explode(array({', '.join(map(str, levels))})) AS parent_level").selectExpr(
-        "*", *(f"shiftright(cell_{axis}, parent_level - cell_level) AS parent_{axis}" for axis in "xy")
-    )
+def _count_boxes(boxes: DataFrame) -> tuple[DataFrame, dict]:
+    return materialize_with(boxes, boxes=F.count("*"), levels=F.collect_set("level"))
 
 
-def _cut_crowded_cells(points: DataFrame, cells: DataFrame, count: int, grid: Grid) -> tuple[DataFrame, DataFrame, int]:
-    """Move the points of ``count`` crowded cells into pieces; return them, the pieces and how many are crowded."""
-    keys = list(grid.keys)
-    crowded = cells.where(_crowded_sql(grid)).withColumns({new: F.col(old) for old, new in zip(CELL, PARENT)})
+def _cut_crowded_cells(
+    points: DataFrame, census: _Census, listing: Listing, narrow: Narrow
+) -> tuple[DataFrame, list[tuple[_Census, Listing]]]:
+    """Cut crowded cells, and their crowded pieces in turn, until their lists are short.
 
-    cuts = f"least({_MAX_CUTS}, ceil(sqrt({_MAX_CUTS} * cell_points / {grid.max_cell_points})))"
-    column, row = (f"least({cuts} - 1, floor(({v} - {v}0) / greatest(x1 - x0, y1 - y0) * {cuts}))" for v in "xy")
-    share = f"pmod(xxhash64({', '.join(points.columns)}), ceil(2 * cell_points / {grid.max_spot_points}))"
-    piece = ["cell_level - 1", "cell_id", f"IF({_ONE_SPOT}, {share}, {column} * {_MAX_CUTS} + {row})"]
-    moved = points.join(broadcast_if_small(crowded, count), keys + CELL, "left").withColumns(
-        {name: F.expr(f"IF(cell_id IS NULL, {name}, {new})") for name, new in zip(CELL, piece)}
-    )
-    pieces = (
-        moved.where("cell_id IS NOT NULL")
-        .groupBy(*keys, *PARENT, *CELL, F.expr(f"{_ONE_SPOT} AS dealt"))
-        .agg(*map(F.expr, _EXTENT))
-        .selectExpr("*", "monotonically_increasing_id() AS cell_id")
-    )
-    pieces, totals = materialize_with(pieces, crowded=f"count_if({_crowded_sql(grid)})")
-    return moved.select(*points.columns), pieces, totals["crowded"]
+    Returns the points in their final cells, and each generation of those cells with the listing that it draws on.
+    Only the last generation can have crowded cells.
+    """
+    grid = listing.grid
+    cell = [*CELL, *grid.keys]
+    is_crowded = F.col("points") > grid.crowd
+    generations = []
+    while census.cuttable:
+        crowded = census.cells.where(is_crowded)
+        lists, totals = _count_boxes(narrow(crowded.select(*cell), listing).select(*listing.filed.columns))
+        inherited = Listing(grid, lists, **totals)
+        if not inherited.longer_than(grid.long_list):
+            break
+        generations.append((replace(census, cells=census.cells.where(~is_crowded)), listing))
+        piece_level = _level_spanning(F.col("extent") / 2**_LEVELS_PER_CUT, grid, at_least=_FINEST_LEVEL)
+        cuts = lookup_table(crowded.select(*cell, piece_level.alias("piece_level")))
+        moved = grid.place(points.join(cuts, cell, "left"), F.coalesce("piece_level", "level"))
+        census = _take_census(moved.where("piece_level IS NOT NULL"), grid)
+        points, listing = moved.drop("piece_level"), inherited
+    return points, [*generations, (census, listing)]

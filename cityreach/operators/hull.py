@@ -1,7 +1,6 @@
 """Convex hulls of very large groups of points."""
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -9,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _TASKS_PER_MERGE = 100
+_FIGURES = ("min_x", "max_x", "min_y", "max_y", "hull_area")
 
 
 def hull_extents(points: DataFrame, key: str) -> DataFrame:
@@ -17,20 +17,24 @@ def hull_extents(points: DataFrame, key: str) -> DataFrame:
     The hull of a union is the hull of its parts' corners. Every batch is cut down to its corners where it lies,
     and the corners are merged in two steps, so a task sees a few dozen points for each batch below it.
     """
-    rows = points.selectExpr(key, "x", "y", "1L AS points").sortWithinPartitions(key)
-    corners = (
-        rows.mapInPandas(partial(_batch_corners, key=key), rows.schema)
-        .withColumn("bundle", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
-        .groupBy(key, "bundle")
-        .applyInPandas(lambda group: _corners(group).drop(columns="bundle"), rows.schema)
-    )
-    figures = (f"double(NULL) AS {name}" for name in ("min_x", "max_x", "min_y", "max_y", "hull_area"))
-    return corners.groupBy(key).applyInPandas(partial(_measure, key=key), rows.selectExpr(key, "points", *figures).schema)
 
+    def batch_corners(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.concat(_corners(group) for _, group in batch.groupby(key))
+
+    def measure(group: pd.DataFrame) -> pd.DataFrame:
+        ring = _corners(group)
+        x, y = ring["x"].to_numpy(), ring["y"].to_numpy()
+        dx, dy = x - x[0], y - y[0]
+        area = abs(np.sum(dx[:-1] * dy[1:] - dx[1:] * dy[:-1])) / 2
+        return ring[[key, "points"]].head(1).assign(**dict(zip(_FIGURES, (x.min(), x.max(), y.min(), y.max(), area))))
 
-def _batch_corners(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        yield pd.concat(_corners(group) for _, group in batch.groupby(key))
+    rows = points.selectExpr(key, "x", "y", "1L AS points").sortWithinPartitions(key)
+    bundle = F.floor(F.spark_partition_id() / _TASKS_PER_MERGE)
+    corners = rows.mapInPandas(batch_corners, rows.schema).withColumn("bundle", bundle)
+    merged = corners.groupBy(key, "bundle").applyInPandas(_corners, corners.schema)
+    schema = rows.select(key, "points", *(F.lit(None).cast("double").alias(name) for name in _FIGURES)).schema
+    return merged.groupBy(key).applyInPandas(measure, schema)
 
 
 def _corners(group: pd.DataFrame) -> pd.DataFrame:
@@ -48,11 +52,3 @@ def _corners(group: pd.DataFrame) -> pd.DataFrame:
         else:
             ring.append(start)
     return group.iloc[ring].assign(points=[group["points"].sum()] + [0] * (len(ring) - 1))
-
-
-def _measure(group: pd.DataFrame, *, key: str) -> pd.DataFrame:
-    ring = _corners(group)
-    x, y = ring["x"].to_numpy(), ring["y"].to_numpy()
-    dx, dy = x - x[0], y - y[0]
-    area = abs(np.sum(dx[:-1] * dy[1:] - dx[1:] * dy[:-1])) / 2
-    return ring[[key, "points"]].head(1).assign(min_x=x.min(), max_x=x.max(), min_y=y.min(), max_y=y.max(), hull_area=area)

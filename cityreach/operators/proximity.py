@@ -1,28 +1,32 @@
-"""Exact nearest-neighbour and radius queries from points (``x``, ``y``) to sites (``site_x``, ``site_y``).
+"""Exact radius and nearest-neighbour queries from points (``x``, ``y``) to sites (``site_x``, ``site_y``).
 
 A site with ``run_x`` and ``run_y`` is the segment that starts there and runs that far. Limits are inclusive.
 
-The search for a cell starts from an anchor, the site closest to its centre. The positions that are closer to
-the anchor than to some other site form a convex set. So if the anchor beats that site at all four corners of
-the cell, it does so for every point in it, and the site is discarded (the filtering rule of Kanungo et al.,
-2002). A point then meets a handful of sites, however far the search reaches.
+The nearest-neighbour search rests on the triangle inequality. If some site is ``bound`` metres from the centre of
+a cell, a point ``d`` metres off that centre has one within ``bound + d``, and no site beyond that can be its
+nearest. A point so meets a handful of sites, however far the search reaches.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import cache, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cityreach.operators.grid import BOX, CELL, PARENT, Grid, grid_join
+from cityreach.functions.geometry import cell_of, cells_near, distance, norm
+from cityreach.operators.grid import BOX, CELL, Grid, Listing, grid_join
 from cityreach.operators.ranking import first_row, first_rows
+from cityreach.operators.skew import lookup_table
+from cityreach.sources.scratch import materialize_with
 
-_SPOT = ["site_x", "site_y"]
-_SHAPE = [*_SPOT, "run_x", "run_y"]
-_CORNERS = [("x0", "y0"), ("x0", "y1"), ("x1", "y0"), ("x1", "y1")]
-# Margin for floating-point error in the shortlists. The final test of each pair has none.
-_SLACK = 1e-6
+Aggregate = Callable[[Column | str], Column]
+
+_SHAPE = ["site_x", "site_y", "run_x", "run_y"]
+# Margin for floating-point error wherever candidates are picked. The final test of each pair has none.
+_SLACK = 0.001
+_WIDENING = 8
 
 
 @dataclass(frozen=True)
@@ -30,30 +34,52 @@ class Layer:
     """One kind of site, and what ``summarize_nearby`` is to find out about it."""
 
     sites: DataFrame
-    # The distance to the nearest site, if it is at most this far.
-    reach: float | None = None
-    # The sums of the weights, given as name and SQL, over the sites within this radius. Not for segments.
+    # The distance to the nearest site is wanted if it is at most this far.
+    reach: float
+    # The named weights of the sites within this radius, at most the reach, are combined into totals.
     radius: float = 0.0
-    weights: dict[str, str] = field(default_factory=dict)
+    weights: dict[str, Column] = field(default_factory=dict)
+    combine: Aggregate = F.sum
 
 
-def segment_sites(lines: DataFrame, segments: Column, *columns: str) -> DataFrame:
-    """One site for each of a row's ``segments`` (``ax``, ``ay``, ``bx``, ``by``), with the row's given columns.
+def segment_sites(segments: DataFrame, *columns: str) -> DataFrame:
+    """Segments (``ax``, ``ay`` to ``bx``, ``by``) as sites, with the given columns.
 
     All run towards growing x, so a segment and its reverse are the same site.
     """
-    forward = "ax < bx OR ax = bx AND ay <= by"
-    return lines.select(*columns, F.inline(segments)).selectExpr(
+    return segments.selectExpr("*", "ax < bx OR ax = bx AND ay <= by AS forward").selectExpr(
         *columns,
-        *(f"IF({forward}, a{axis}, b{axis}) AS site_{axis}" for axis in "xy"),
-        *(f"IF({forward}, b{axis} - a{axis}, a{axis} - b{axis}) AS run_{axis}" for axis in "xy"),
+        "IF(forward, ax, bx) AS site_x",
+        "IF(forward, ay, by) AS site_y",
+        "IF(forward, bx - ax, ax - bx) AS run_x",
+        "IF(forward, by - ay, ay - by) AS run_y",
+    )
+
+
+def sites_within(points: DataFrame, sites: DataFrame, radius: float, keys: Sequence[str] = ("city_id",)) -> DataFrame:
+    """Every pair of a point and a site that agree in the keys and are at most ``radius`` apart, with its ``distance``.
+
+    Sites are repeated for the few cells that they reach. The join is a plain equi-join on the cell, so adaptive
+    execution splits a hot cell on either side.
+    """
+    margin = radius + _SLACK
+    size = 2 * margin
+    placed = points.withColumns({"cell_x": cell_of("x", size), "cell_y": cell_of("y", size)})
+    reached = {"cell_x": cells_near("site_x", margin, size), "cell_y": cells_near("site_y", margin, size)}
+    return (
+        placed.join(sites.withColumns(reached), ["cell_x", "cell_y", *keys])
+        .drop("cell_x", "cell_y")
+        .withColumn("distance", distance("x", "y", "site_x", "site_y"))
+        .where(F.col("distance") <= radius)
     )
 
 
-def sites_within(points: DataFrame, sites: DataFrame, radius: float, grid: Grid = Grid()) -> DataFrame:
-    """Every pair of a point and a site at most ``radius`` apart, with its ``distance``."""
-    pairs, _ = _Search(sites, grid, margin=radius, radius=f"{radius}D").pairs(points)
-    return pairs.drop(*CELL)
+def with_points_around(sites: DataFrame, points: DataFrame, radius: float, name: str) -> DataFrame:
+    """Every site with ``name``, the number of its city's points within the radius. Each spot is counted once."""
+    spot = ["city_id", "site_x", "site_y"]
+    pairs = sites_within(points.select("city_id", "x", "y"), sites.select(*spot).distinct(), radius)
+    counts = pairs.groupBy(*spot).agg(F.count("*").alias(name))
+    return sites.join(lookup_table(counts), spot, "left").fillna(0, [name])
 
 
 def nearest_sites(
@@ -70,12 +96,14 @@ def nearest_sites(
     The rows have a ``distance``, a ``rank`` from 1 and the ``next_distance`` of the following rank, if any.
     With ``per``, sites that differ in those columns are ranked apart. A point without a site gives no row.
     """
-    sites = first_rows(sites, [*grid.keys, *per, *_SPOT], [site_id], k).drop("rank")
-    search = _Search(sites, grid, margin=reach, reach=f"{reach}D", anchors=k, site_id=site_id, per=per)
+    contenders = first_rows(sites, [*_shape_of(sites), *grid.keys, *per], [site_id], k).drop("rank")
+    search = _Search(_with_limits(contenders, reach), grid, k=k, site_id=site_id, per=per)
     pairs, point_key = search.pairs(points)
-    window = f"PARTITION BY {', '.join([*point_key, *per])} ORDER BY distance, {site_id}"
-    nearest = first_rows(pairs, [*point_key, *per], ["distance", site_id], k)
-    return nearest.selectExpr("*", f"lead(distance) OVER ({window}) AS next_distance").drop(*CELL)
+    group, order = [*point_key, *per], ["distance", site_id]
+    following = F.lead("distance").over(Window.partitionBy(*group).orderBy(*order))
+    return first_rows(pairs, group, order, k).select(
+        *points.columns, *_details_of(sites, grid), "distance", "rank", following.alias("next_distance")
+    )
 
 
 def with_nearest_site(
@@ -85,167 +113,174 @@ def with_nearest_site(
 
     Sites within ``tolerance`` of the smallest distance tie, and the smallest id wins.
     """
-    shape = [name for name in _SHAPE if name in sites.columns]
-    sites = first_row(sites, [*grid.keys, *shape], [site_id])
-    margin = reach + tolerance
-    search = _Search(sites, grid, margin=margin, reach=f"{margin}D", anchors=1, tolerance=tolerance)
+    contenders = first_row(sites, [*_shape_of(sites), *grid.keys], [site_id])
+    search = _Search(_with_limits(contenders, reach + tolerance), grid, tolerance=tolerance)
     pairs, point_key = search.pairs(points, keep_points=True)
-    tied = pairs.selectExpr("*", f"min(distance) OVER (PARTITION BY {', '.join(point_key)}) AS smallest").where(
-        f"smallest IS NULL OR distance <= smallest + {tolerance}D"
-    )
-    found = {name: name for name in sites.columns if name not in (*grid.keys, *shape)} | {"distance": "smallest"}
-    return first_row(tied, point_key, [site_id]).selectExpr(
-        *points.columns, *(f"IF(smallest <= {reach}D, {value}, NULL) AS {name}" for name, value in found.items())
-    )
+    if tolerance:
+        smallest = F.min("distance").over(Window.partitionBy(*point_key))
+        pairs = pairs.withColumn("distance", F.when(F.col("distance") <= smallest + tolerance, smallest))
+    nearest = first_row(pairs, point_key, [F.asc_nulls_last("distance"), site_id])
+    in_reach = F.col("distance") <= reach
+    found = [F.when(in_reach, F.col(name)).alias(name) for name in (*_details_of(sites, grid), "distance")]
+    return nearest.select(*points.columns, *found)
 
 
-def summarize_nearby(points: DataFrame, layers: dict[str, Layer], grid: Grid = Grid()) -> DataFrame:
-    """Every point with, for each layer, ``<name>_distance`` to its nearest site and the sums of its weights.
+def with_nearest_site_anywhere(points: DataFrame, sites: DataFrame, site_id: str, first_reach: float) -> DataFrame:
+    """``with_nearest_site`` without a limit: only the points of a city without sites get nulls.
 
-    The distance is null beyond the layer's reach, and a sum is null without a site in the radius. All layers are
-    answered in one pass over the points. Sites on one spot are merged on the way, and so are those that lie
-    within the radius of a whole cell, so dense sites next to dense points do not multiply.
+    Points without a site in ``first_reach`` search ever wider on ever coarser grids, so that no cell is compared
+    with all the sites of a large city.
     """
-    tables, aggregates = [], []
-    for number, (name, layer) in enumerate(layers.items()):
-        shape = [column for column in _SHAPE if column in layer.sites.columns]
-        weights = [f"{sql} AS {weight}" for weight, sql in layer.weights.items()]
-        tables.append(layer.sites.selectExpr(*grid.keys, *shape, f"{number} AS layer", *weights))
-        if layer.reach is not None:
-            in_reach = f"layer = {number} AND distance <= {layer.reach}D"
-            aggregates.append(f"min(IF({in_reach}, distance, NULL)) AS {name}_distance")
-        aggregates += [f"sum(IF(distance <= {layer.radius}D, {weight}, NULL)) AS {weight}" for weight in layer.weights]
-
-    reaches = [layer.reach or 0.0 for layer in layers.values()]
-    radii = [layer.radius for layer in layers.values()]
-    search = _Search(
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables),
-        grid,
-        margin=max(reaches + radii),
-        reach=_by_layer_sql(reaches),
-        radius=_by_layer_sql(radii),
-        anchors=int(any(reaches)),
-        per=["layer"],
-        weights=[weight for layer in layers.values() for weight in layer.weights],
-    )
-    pairs, point_key = search.pairs(points, keep_points=True)
-    return pairs.groupBy(*point_key).agg(*map(F.expr, aggregates)).drop(*CELL)
+    cities = lookup_table(sites.select("city_id").distinct())
+    found = [points.join(cities, "city_id", "left_anti")]
+    searching, reach = points.join(cities, "city_id", "left_semi"), first_reach
+    while True:
+        nearest, totals = materialize_with(
+            with_nearest_site(searching, sites, site_id, reach, grid=Grid(cell_size=reach / 12)),
+            unanswered=F.count_if(F.col("distance").isNull()),
+        )
+        found.append(nearest.where("distance IS NOT NULL"))
+        if not totals["unanswered"]:
+            return _union_all_columns(found)
+        searching, reach = nearest.where("distance IS NULL").select(*points.columns), reach * _WIDENING
 
 
-def _by_layer_sql(values: list[float]) -> str:
-    return f"array({', '.join(f'{value}D' for value in values)})[layer]"
+def summarize_nearby(points: DataFrame, layers: dict[str, Layer], grid: Grid = Grid()) -> DataFrame:
+    """Every point with, for each layer, ``<name>_distance`` to its nearest site and the totals of its weights.
 
+    The distance is null beyond the layer's reach, and a total is null without a site in the radius. All layers are
+    answered in one pass over the points, after the sites that share a spot have been merged.
+    """
+    tables, combine, answers = [], {}, []
+    for number, (name, layer) in enumerate(layers.items()):
+        weights = [column.alias(weight) for weight, column in layer.weights.items()]
+        sites = layer.sites.select(*grid.keys, *_shape_of(layer.sites), F.lit(number).alias("layer"), *weights)
+        tables.append(_with_limits(sites, layer.reach, layer.radius))
+        answers.append(F.min(F.when(F.col("layer") == number, F.col("distance"))).alias(f"{name}_distance"))
+        for weight in layer.weights:
+            combine[weight] = layer.combine
+            answers.append(layer.combine(F.when(F.expr("distance <= radius"), F.col(weight))).alias(weight))
 
-def _length_sql(dx: str, dy: str) -> str:
-    return f"sqrt(({dx}) * ({dx}) + ({dy}) * ({dy}))"
+    sites = _union_all_columns(tables)
+    spot = [name for name in sites.columns if name not in combine]
+    spots = sites.groupBy(*spot).agg(*_combined(combine)) if combine else sites.distinct()
+    pairs, point_key = _Search(spots, grid, per=["layer"], combine=combine).pairs(points, keep_points=True)
+    return pairs.groupBy(*point_key).agg(*answers).drop(*(set(point_key) - set(points.columns)))
 
 
 @dataclass(frozen=True)
 class _Search:
-    """Which sites a cell needs: all within the radius, and those within reach that may be among the nearest."""
+    """Which sites a point needs: all within their ``radius``, and those in ``reach`` that may be among the nearest."""
 
     sites: DataFrame
     grid: Grid
-    # The larger of radius and reach, which are SQL because they may differ from site to site.
-    margin: float
-    radius: str = "0D"
-    reach: str = "0D"
-    # For the k nearest, sites are dealt into k classes by a hash of site_id, and each class supplies an anchor.
-    anchors: int = 0
+    # More than one nearest site needs the column that tells sites apart.
+    k: int = 1
     site_id: str | None = None
+    # Sites that are this much farther than the nearest are needed too.
     tolerance: float = 0.0
     # Sites compete only if they agree in these columns.
     per: Sequence[str] = ()
-    # If given, sites have no identity and may be merged by summing these columns.
-    weights: Sequence[str] | None = None
+    # If given, sites have no identity and may be merged by combining these columns.
+    combine: dict[str, Aggregate] = field(default_factory=dict)
 
     def pairs(self, points: DataFrame, keep_points: bool = False) -> tuple[DataFrame, list[str]]:
         """The pairs that matter, with their ``distance``, and the columns that identify a pair's point."""
-        box = [
-            f"site_{axis} + {pick}({f'run_{axis}' if self._segments else '0D'}, 0D) + {side * (self.margin + _SLACK)}D"
-            f" AS box_{axis}{end}"
-            for axis in "xy"
-            for end, pick, side in ((0, "least", -1), (1, "greatest", 1))
-        ]
-        matches = grid_join(points, self.sites.selectExpr("*", *box), self._narrow, self.grid)
-        distance = self._distance_sql("x", "y")
-        limit = self.radius
-        if self.anchors:
-            limit = f"greatest({limit}, least({self.reach}, {self._ceiling_sql('x', 'y')}))"
-        pairs = matches.pairs(f"{distance} <= {limit}", keep_points)
-        return pairs.selectExpr("*", f"{distance} AS distance").drop(*self._anchor_columns), matches.point_key
-
-    def _narrow(self, cells: DataFrame, sites: DataFrame) -> DataFrame:
-        on = [*self.grid.keys, *PARENT]
-        sites = sites.drop(*BOX, *self._anchor_columns)
-        cells = cells.selectExpr(
-            "*",
-            "(x0 + x1) * 0.5D AS centre_x",
-            "(y0 + y1) * 0.5D AS centre_y",
-            f"{_length_sql('x1 - x0', 'y1 - y0')} * 0.5D + {_SLACK}D AS spread",
+        matches = grid_join(points, self._boxes(), self._narrow, self.grid)
+        to_site = self._distance_from("x", "y")
+        pairs = matches.pairs(_is_needed(to_site, distance("x", "y", "centre_x", "centre_y")), keep_points)
+        return pairs.withColumn("distance", to_site), matches.point_key
+
+    def _boxes(self) -> DataFrame:
+        """The sites with the boxes that they reach over."""
+        margin = F.col("reach") + _SLACK
+        x, y = F.col("site_x"), F.col("site_y")
+        end_x, end_y = (x + F.col("run_x"), y + F.col("run_y")) if self._has_segments else (x, y)
+        corners = (
+            F.least(x, end_x) - margin,
+            F.least(y, end_y) - margin,
+            F.greatest(x, end_x) + margin,
+            F.greatest(y, end_y) + margin,
         )
-        from_centre = self._distance_sql("centre_x", "centre_y")
-        contends = "false"
-        if self.anchors:
-            in_reach = f"{from_centre} <= {self.reach} + spread"
-            cells = self._with_anchors(cells.join(sites, on).where(in_reach), cells.columns)
-            on += self.per
-            wins_corner = " OR ".join(f"{self._distance_sql(x, y)} <= ceiling_{x}_{y}" for x, y in _CORNERS)
-            contends = f"{in_reach} AND ({wins_corner})"
-        needed = cells.join(sites, on).where(f"{from_centre} <= {self.radius} + spread OR {contends}")
-        kept = [*CELL, *self.sites.columns, *self._anchor_columns]
-        if self.weights is None:
-            return needed.selectExpr(*kept)
-        pooled = f"{from_centre} + spread <= {self.radius} AND NOT ({contends})" if self.weights else "false"
-        return self._merge(needed.selectExpr(*kept, f"{pooled} AS pooled")).selectExpr(*kept)
-
-    def _with_anchors(self, pairs: DataFrame, cell_columns: list[str]) -> DataFrame:
-        """Each cell with its anchors, and with the distance that a site has to beat at each corner."""
-        closest = self._closest_point_sql("centre_x", "centre_y")
-        anchors = []
-        for number in range(self.anchors):
-            order = self._distance_sql("centre_x", "centre_y")
-            if self.anchors > 1:
-                order = f"IF(pmod(xxhash64({self.site_id}), {self.anchors}) = {number}, {order}, NULL)"
-            anchors += [F.expr(f"min_by({v}, {order}) AS anchor{number}_{axis}") for axis, v in zip("xy", closest)]
-        ceilings = (f"{self._ceiling_sql(x, y)} AS ceiling_{x}_{y}" for x, y in _CORNERS)
-        return pairs.groupBy(*cell_columns, *self.per).agg(*anchors).selectExpr("*", *ceilings)
-
-    def _merge(self, shortlist: DataFrame) -> DataFrame:
-        """Merge a cell's equal sites, and its pooled ones: those that every point counts but none is nearest to.
-
-        Any one pooled site can stand in for all, because it too is counted by every point and nearest to none.
-        """
-        shape = [name for name in _SHAPE if name in self.sites.columns]
-        group = [*self.grid.keys, *CELL, *self.per, *(F.expr(f"IF(pooled, NULL, {name})") for name in shape)]
-        return shortlist.groupBy(*group).agg(
-            *(F.expr(f"first({name}) AS {name}") for name in (*shape, *self._anchor_columns)),
-            *(F.expr(f"sum({name}) AS {name}") for name in self.weights),
+        boxes = self.sites.withColumns(dict(zip(BOX, corners)))
+        return boxes.withColumn("lot", F.pmod(F.hash(self.site_id), F.lit(2 * self.k))) if self.k > 1 else boxes
+
+    def _narrow(self, cells: DataFrame, listing: Listing) -> DataFrame:
+        gap = self._distance_from("centre_x", "centre_y")
+        # No point of a cell is farther from its centre.
+        spread = F.col("cell_width") * math.sqrt(0.5) + _SLACK
+        bounds = (
+            listing.around(cells)
+            .withColumn("gap", gap)
+            .groupBy(*cells.columns, *self.per)
+            .agg((self._kth_gap() + (self.tolerance + _SLACK)).alias("bound"))
         )
+        needed = listing.around(bounds, *self.per).where(_is_needed(gap - spread, spread))
+        columns = [*listing.filed.columns, "bound"]
+        if self.combine and listing.is_dense:
+            counted_by_all = gap + spread <= F.col("radius")
+            nearest_to_none = gap > F.col("bound") + 2 * spread
+            return self._pool(needed, counted_by_all & nearest_to_none, columns)
+        return needed.select(*columns)
+
+    def _kth_gap(self) -> Column:
+        """Aggregate: a ``gap`` that at least ``k`` sites are within, found without sorting.
+
+        The sites are dealt into lots by a hash. The nearest sites of ``k`` lots are ``k`` different sites.
+        """
+        if self.k == 1:
+            return F.min("gap")
+        nearest = (F.min(F.when(F.col("lot") == lot, F.col("gap")).otherwise(math.inf)) for lot in range(2 * self.k))
+        return F.sort_array(F.array(*nearest))[self.k - 1]
+
+    def _pool(self, shortlist: DataFrame, is_pooled: Column, columns: list[str]) -> DataFrame:
+        """Merge each cell's pooled sites into one, so that dense sites next to dense points do not multiply.
+
+        Any one of them can stand in for all, because it too is counted by every point and nearest to none.
+        """
+        cell = [*CELL, *self.grid.keys, *self.per]
+        own_spot = (F.when(~is_pooled, F.col(name)) for name in _shape_of(self.sites))
+        stand_in = (F.first(name).alias(name) for name in columns if name not in (*cell, *self.combine))
+        return shortlist.groupBy(*cell, *own_spot).agg(*stand_in, *_combined(self.combine)).select(*columns)
 
     @property
-    def _segments(self) -> bool:
+    def _has_segments(self) -> bool:
         return "run_x" in self.sites.columns
 
-    @property
-    def _anchor_columns(self) -> list[str]:
-        return [f"anchor{number}_{axis}" for number in range(self.anchors) for axis in "xy"]
-
-    def _ceiling_sql(self, x: str, y: str) -> str:
-        """The distance from a position to the farthest anchor; no site beyond it can be among the nearest."""
-        distances = (
-            f"coalesce({_length_sql(f'{x} - anchor{number}_x', f'{y} - anchor{number}_y')}, double('inf'))"
-            for number in range(self.anchors)
-        )
-        return f"greatest(0D, {', '.join(distances)}) + {self.tolerance + _SLACK}D"
-
-    def _closest_point_sql(self, x: str, y: str) -> tuple[str, str]:
-        if not self._segments:
-            return "site_x", "site_y"
-        along = f"try_divide(({x} - site_x) * run_x + ({y} - site_y) * run_y, run_x * run_x + run_y * run_y)"
-        share = f"least(1D, greatest(0D, {along}))"
-        return f"(site_x + run_x * {share})", f"(site_y + run_y * {share})"
-
-    def _distance_sql(self, x: str, y: str) -> str:
-        near_x, near_y = self._closest_point_sql(x, y)
-        return _length_sql(f"{x} - {near_x}", f"{y} - {near_y}")
+    def _distance_from(self, x: str, y: str) -> Column:
+        return _distance_to_segment(x, y) if self._has_segments else distance(x, y, "site_x", "site_y")
+
+
+def _is_needed(to_site: Column, off_centre: Column) -> Column:
+    """Whether a site at this distance matters to a point that lies ``off_centre`` in its cell."""
+    may_be_nearest = to_site <= F.col("bound") + off_centre
+    return (may_be_nearest | (to_site <= F.col("radius"))) & (to_site <= F.col("reach"))
+
+
+@cache
+def _distance_to_segment(x: str, y: str) -> Column:
+    dx, dy = F.col(x) - F.col("site_x"), F.col(y) - F.col("site_y")
+    run_x, run_y = F.col("run_x"), F.col("run_y")
+    along = F.try_divide(dx * run_x + dy * run_y, run_x * run_x + run_y * run_y)
+    share = F.least(F.lit(1.0), F.greatest(F.lit(0.0), along))
+    return norm(dx - share * run_x, dy - share * run_y)
+
+
+def _with_limits(sites: DataFrame, reach: float, radius: float = 0.0) -> DataFrame:
+    return sites.withColumns({"reach": F.lit(float(reach)), "radius": F.lit(float(min(radius, reach)))})
+
+
+def _shape_of(sites: DataFrame) -> list[str]:
+    return [name for name in _SHAPE if name in sites.columns]
+
+
+def _details_of(sites: DataFrame, grid: Grid) -> list[str]:
+    return [name for name in sites.columns if name not in (*grid.keys, *_SHAPE)]
+
+
+def _combined(combine: dict[str, Aggregate]) -> list[Column]:
+    return [aggregate(name).alias(name) for name, aggregate in combine.items()]
+
+
+def _union_all_columns(tables: list[DataFrame]) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

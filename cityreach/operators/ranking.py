@@ -2,48 +2,53 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityreach.operators.skew import lookup_table
 from cityreach.sources.scratch import materialize
 
+Order = Sequence[Column | str]
 
-def first_rows(df: DataFrame, group: Sequence[str], order: Sequence[str], k: int) -> DataFrame:
-    """The first ``k`` rows of each group in the given SQL order, with their ``rank`` from 1.
+
+def first_rows(df: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFrame:
+    """The first ``k`` rows of each group, with their ``rank`` from 1.
 
     For ``k`` below 1000, Spark cuts each group down before the shuffle, so hot groups do no harm.
     """
-    return df.selectExpr("*", f"row_number() {_over(group, order)} AS rank").where(f"rank <= {k:d}")
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return df.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def first_row(df: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The first row of each group in the given SQL order."""
+def first_row(df: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+    """The first row of each group."""
     return first_rows(df, group, order, 1).drop("rank")
 
 
 def with_adjacent(
-    df: DataFrame, group: Sequence[str], position: str, value: str, name: str, descending: bool = False
+    df: DataFrame, group: Sequence[str], position: str, value: Column, name: str, descending: bool = False
 ) -> DataFrame:
-    """Add ``name``: the SQL ``value`` of the group's next row by ``position``, a 32-bit integer unique in it.
+    """Add ``name``: the ``value`` of the group's next row by ``position``, a 32-bit integer that is unique in it.
 
     This is ``lead`` in two steps, over the low and the high 16 bits, so no window holds more than 65,536 rows.
     """
-    direction = "DESC" if descending else "ASC"
-    block, order = [*group, "block"], [f"{position} {direction}"]
-    rows = df.selectExpr("*", f"shiftright({position}, 16) AS block", f"struct({value} AS value) AS own")
-    borders = (
-        first_row(rows.select(*block, position, "own"), block, order)
-        .selectExpr(*block, f"lead(own) {_over(group, [f'block {direction}'])} AS beyond")
+    onward = F.desc if descending else F.asc
+    block = [*group, "block"]
+    # The struct tells a null value from a missing row.
+    rows = df.withColumns({"block": F.shiftright(position, 16), "own": F.struct(value.alias("value"))})
+    next_block = (
+        first_row(rows.select(*block, position, "own"), block, [onward(position)])
+        .select(*block, F.lead("own").over(Window.partitionBy(*group).orderBy(onward("block"))).alias("beyond"))
         .where("beyond IS NOT NULL")
     )
-    return rows.join(borders, block, "left").selectExpr(
-        *df.columns, f"coalesce(lead(own) {_over(block, order)}, beyond).value AS {name}"
-    )
+    next_row = F.lead("own").over(Window.partitionBy(*block).orderBy(onward(position)))
+    return rows.join(next_block, block, "left").select(*df.columns, F.coalesce(next_row, "beyond").value.alias(name))
 
 
-def running_totals(df: DataFrame, value: str, weights: dict[str, str], scopes: dict[str, Sequence[str]]) -> DataFrame:
-    """One row per group and distinct value, with each weight (a name and its SQL) summed over the value's rows.
+def running_totals(
+    df: DataFrame, value: str, weights: dict[str, Column], scopes: dict[str, Sequence[str]]
+) -> DataFrame:
+    """One row per group and distinct value, with each of the named weights summed over the value's rows.
 
     A scope is a named list of grouping columns, empty for all rows. It adds ``<scope>_<weight>``, the total of the
     group, and ``<scope>_<weight>_below``, the total over its smaller values.
@@ -52,32 +57,27 @@ def running_totals(df: DataFrame, value: str, weights: dict[str, str], scopes: d
     totals of the slices before it, so no task sorts a whole group.
     """
     keys = list(dict.fromkeys(key for scope in scopes.values() for key in scope))
-    shared = [key for key in keys if all(key in scope for scope in scopes.values())]
+    shared_keys = [key for key in keys if all(key in scope for scope in scopes.values())]
     values = materialize(
         df.groupBy(*keys, value)
-        .agg(*(F.expr(f"sum({sql}) AS {weight}") for weight, sql in weights.items()))
-        .repartitionByRange(*shared, value)
+        .agg(*(F.sum(column).alias(weight) for weight, column in weights.items()))
+        .repartitionByRange(*shared_keys, value)
         .withColumn("slice", F.spark_partition_id())
     )
-    totals = values.repartition("slice", *shared)
+    totals = values.repartition("slice", *shared_keys)
     for name, scope in scopes.items():
         piece = [*scope, "slice"]
-        offsets = (
-            values.groupBy(*piece)
-            .agg(*(F.sum(weight).alias(weight) for weight in weights))
-            .selectExpr(
-                *piece,
-                *(f"sum({w}) {_over(scope)} AS {name}_{w}" for w in weights),
-                *(f"sum({w}) {_over(scope, ['slice'])} - {w} AS {name}_{w}_below" for w in weights),
-            )
-        )
-        below = {
-            f"{name}_{w}_below": F.expr(
-                f"{name}_{w}_below + sum({w}) {_over(piece, [value])} - sum({w}) {_over([*piece, value])}"
-            )
-            for w in weights
-        }
-        totals = totals.join(lookup_table(offsets), piece).withColumns(below)
+        group = Window.partitionBy(*scope)
+        up_to_value = Window.partitionBy(*piece).orderBy(value)
+        at_value = up_to_value.rangeBetween(Window.currentRow, Window.currentRow)
+        offsets, below = [], {}
+        for weight in weights:
+            total, smaller = F.sum(weight), f"{name}_{weight}_below"
+            offsets.append(total.over(group).alias(f"{name}_{weight}"))
+            offsets.append((total.over(group.orderBy("slice")) - F.col(weight)).alias(smaller))
+            below[smaller] = F.col(smaller) + total.over(up_to_value) - total.over(at_value)
+        slices = values.groupBy(*piece).agg(*(F.sum(weight).alias(weight) for weight in weights))
+        totals = totals.join(lookup_table(slices.select(*piece, *offsets)), piece).withColumns(below)
     return totals.drop("slice")
 
 
@@ -87,20 +87,15 @@ def sample_groups(df: DataFrame, group: Sequence[str], row_id: str, size: int, s
     The sample is the rows with the smallest hashes of ``row_id``, so row order does not matter. A histogram of the
     hashes' magnitudes first finds a cut that leaves about twice the sample, and only those rows are sorted.
     """
-    drawn = df.selectExpr("*", f"shiftrightunsigned(xxhash64({seed:d}, {row_id}), 1) AS ticket").selectExpr(
-        "*", "length(bin(ticket)) AS magnitude"
-    )
+    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), row_id), 1)
+    drawn = df.withColumn("ticket", ticket).withColumn("magnitude", F.floor(F.log2(F.col("ticket") + 1.0)))
+    smaller_tickets = F.sum("count").over(Window.partitionBy(*group).orderBy("magnitude")) - F.col("count")
     cuts = (
         drawn.groupBy(*group, "magnitude")
-        .agg(F.count("*").alias("tickets"))
-        .selectExpr("*", f"sum(tickets) {_over(group, ['magnitude'])} - tickets AS smaller")
+        .count()
+        .withColumn("needed", F.when(smaller_tickets < size, F.col("magnitude")))
         .groupBy(*group)
-        .agg(F.expr(f"max(IF(smaller < {size:d}, magnitude, NULL)) AS cut"), F.expr("sum(tickets) AS group_size"))
+        .agg(F.max("needed").alias("cut"), F.sum("count").alias("group_size"))
     )
     shortlist = drawn.join(lookup_table(cuts), list(group)).where("magnitude <= cut")
     return first_rows(shortlist, group, ["ticket", row_id], size).select(*df.columns, "group_size")
-
-
-def _over(group: Sequence[str], order: Sequence[str] = ()) -> str:
-    clauses = (f"{clause} BY {', '.join(terms)}" for clause, terms in (("PARTITION", group), ("ORDER", order)) if terms)
-    return f"OVER ({' '.join(clauses)})"

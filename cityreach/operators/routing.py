@@ -4,19 +4,18 @@ A network is a table of arcs: ``city_id``, ``tail``, ``head``, ``length`` and th
 Every link appears in both directions.
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cityreach.functions.geometry import cell_of, cells_near
 from cityreach.operators.local_graph import LocalGraph
-from cityreach.operators.skew import lookup_table
+from cityreach.operators.skew import broadcast_if_small
 from cityreach.sources.scratch import materialize_with
 
 _LABEL = ["source", "node", "distance"]
-_TILE = ["city_id", "tile_x", "tile_y"]
+_TILE = ["tile_x", "tile_y", "city_id"]
 
 
 def routes_within(
@@ -31,59 +30,61 @@ def routes_within(
     end within overlapping map tiles, so the passes count tile borders crossed instead of arcs. A tile with more
     than ``max_tile_arcs`` arcs is not put into a task but left to the join.
     """
-    overlap = min(limit, tile_size / 4)
-    tiled_arcs = arcs.selectExpr(
-        "city_id",
-        "tail",
-        "head",
-        "length",
-        *(
-            f"explode(sequence(floor(({axis} - {overlap}D) / {tile_size}D),"
-            f" floor(({axis} + {overlap}D) / {tile_size}D))) AS tile_{axis}"
-            for axis in "xy"
-        ),
-    )
-    overfull = lookup_table(tiled_arcs.groupBy(*_TILE).count().where(F.col("count") > max_tile_arcs))
-    tiled_arcs = tiled_arcs.join(overfull, _TILE, "left_anti")
-    homes = (
-        arcs.selectExpr("tail AS node", "city_id", *(f"floor({axis} / {tile_size}D) AS tile_{axis}" for axis in "xy"))
-        .distinct()
-        .join(overfull, _TILE, "left_anti")
-    )
+    tiled_arcs, homes = _tile_network(arcs, tile_size, min(limit, tile_size / 4), max_tile_arcs)
     steps = arcs.selectExpr("tail AS node", "head", "length")
+    in_limit = F.col("distance") <= limit
+
+    def explore(open_routes: pa.Table, tile_arcs: pa.Table) -> pa.Table:
+        return _explore_tile(open_routes.select(_LABEL), tile_arcs, limit)
 
-    known = seeds.where(F.col("distance") <= limit).selectExpr(*_LABEL, "false AS followed")
+    known = seeds.where(in_limit).selectExpr(*_LABEL, "false AS followed")
     while True:
         known, totals = materialize_with(
             known.groupBy("source", "node").agg(
                 F.expr("min(distance) AS distance"),
                 F.expr("min(distance) <=> min(IF(followed, distance, NULL)) AS followed"),
             ),
-            open="count_if(NOT followed)",
+            open=F.count_if(~F.col("followed")),
         )
         if not totals["open"]:
             return known.select(*_LABEL)
         frontier = known.where("NOT followed").select(*_LABEL)
         explored = (
             frontier.join(homes, "node")
-            .selectExpr(*_LABEL, *(f"{name} AS home_{name}" for name in _TILE))
             .groupBy(*(f"home_{name}" for name in _TILE))
             .cogroup(tiled_arcs.groupBy(*_TILE))
-            .applyInArrow(partial(_explore_tile, limit=limit), "source bigint, node bigint, distance double")
+            .applyInArrow(explore, "source bigint, node bigint, distance double")
         )
-        stepped = explored.union(frontier).join(steps, "node", "left").selectExpr(
-            "source", "stack(2, node, distance, true, head, distance + length, false) AS (node, distance, followed)"
+        stepped = (
+            explored.union(frontier)
+            .join(steps, "node", "left")
+            .selectExpr("source", "stack(2, node, distance, true, head, distance + length, false)")
+            .toDF(*known.columns)
         )
-        known = known.union(stepped.where(F.col("distance") <= limit))
+        known = known.union(stepped.where(in_limit))
+
+
+def _tile_network(arcs: DataFrame, size: float, overlap: float, max_arcs: int) -> tuple[DataFrame, DataFrame]:
+    """The arcs in all tiles that they are near, and each node with its home tile. Overfull tiles are left out."""
+    tiled_arcs = arcs.withColumns({"tile_x": cells_near("x", overlap, size), "tile_y": cells_near("y", overlap, size)})
+    homes = arcs.withColumns({"tile_x": cell_of("x", size), "tile_y": cell_of("y", size)})
+    overfull, totals = materialize_with(
+        tiled_arcs.groupBy(*_TILE).count().where(F.col("count") > max_arcs), tiles=F.count("*")
+    )
+    if totals["tiles"]:
+        overfull = broadcast_if_small(overfull, totals["tiles"])
+        tiled_arcs, homes = tiled_arcs.join(overfull, _TILE, "left_anti"), homes.join(overfull, _TILE, "left_anti")
+    homes = homes.select(F.col("tail").alias("node"), *(F.col(name).alias(f"home_{name}") for name in _TILE))
+    return tiled_arcs.select(*_TILE, "tail", "head", "length"), homes.distinct()
 
 
-def _explore_tile(seeds: pa.Table, arcs: pa.Table, *, limit: float) -> pa.Table:
-    seeds = seeds.select(_LABEL)
+def _explore_tile(seeds: pa.Table, arcs: pa.Table, limit: float) -> pa.Table:
     if not len(seeds):
         return seeds
     graph = LocalGraph(arcs)
     found = []
     for sources, distance in graph.search(*(column.to_numpy() for column in seeds.columns), limit):
         labels = np.flatnonzero(distance <= limit)
-        found.append(pa.table([sources[labels // graph.size], graph.nodes[labels % graph.size], distance[labels]], _LABEL))
+        source, node = np.divmod(labels, graph.size)
+        found.append(pa.table([sources[source], graph.nodes[node], distance[labels]], _LABEL))
     return pa.concat_tables(found)

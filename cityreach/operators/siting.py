@@ -1,16 +1,20 @@
 """Greedy maximum coverage: where a few new sites reach the most points."""
 
-from functools import partial
+from itertools import product
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cityreach.functions.geometry import cell_of, norm
 from cityreach.operators.ranking import first_rows
+from cityreach.operators.skew import lookup_table
 from cityreach.sources.scratch import materialize
 
 _SITE = ["site_x", "site_y"]
 _PICK_SCHEMA = "city_id bigint, pick_no int, site_x double, site_y double, newly_covered bigint"
+# From a point's own cell to each cell whose centre may cover it.
+_STEPS = list(product((-1, 0, 1), repeat=2))
 # The cell centres within two radii of a pick, itself included. Only their gains can change with it.
 _CANDIDATES_TOUCHED = 13
 
@@ -21,49 +25,59 @@ def greedy_sites(points: DataFrame, radius: float, picks: int) -> DataFrame:
     Candidates are the centres of the cells, one ``radius`` wide, that hold a point. Ties go to the smaller x, then
     the smaller y. Each pick has its ``newly_covered`` points and the city's ``still_uncovered`` ones.
 
-    Points that the same candidates cover are counted together. A pick lowers the gains of few candidates, so a
-    short list of the best ones always keeps an untouched member that beats all those left off. The picks are made
-    on that list alone and are still exact.
+    A pick lowers the gains of few candidates, so a short list of the best ones always keeps an untouched member
+    that beats all those left off. The picks are made on that list alone and are still exact.
     """
-    around = ", ".join(f"struct({dx}, {dy})" for dx in (-1, 0, 1) for dy in (-1, 0, 1))
-    neighbour = f"named_struct('site_x', home_x + step.col1 * {radius}D, 'site_y', home_y + step.col2 * {radius}D)"
-    covers = f"sqrt((x - c.site_x) * (x - c.site_x) + (y - c.site_y) * (y - c.site_y)) <= {radius}D"
-    demand = materialize(
-        points.selectExpr("*", *(f"(floor({v} / {radius}D) + 0.5D) * {radius}D AS home_{v}" for v in "xy"))
-        .groupBy(
-            "city_id",
-            "home_x",
-            "home_y",
-            F.expr(f"filter(transform(array({around}), step -> {neighbour}), c -> {covers}) AS covering"),
-        )
-        .agg(F.count("*").alias("points"))
-        .withColumn("bundle", F.monotonically_increasing_id())
-    )
-    offers = demand.selectExpr("*", "inline(covering)")
+    offers = _offers(points, radius)
     gains = (
         offers.groupBy("city_id", *_SITE)
-        .agg(F.expr("sum(points) AS gain"), F.expr("bool_or(site_x = home_x AND site_y = home_y) AS holds_point"))
+        .agg(F.sum("points").alias("gain"), F.bool_or("is_home").alias("holds_point"))
         .where("holds_point")
     )
-    shortlist = first_rows(gains, ["city_id"], ["gain DESC", *_SITE], (picks - 1) * _CANDIDATES_TOUCHED + 1)
-    chosen = (
-        offers.select("city_id", *_SITE, "bundle", "points")
-        .join(shortlist, ["city_id", *_SITE], "left_semi")
+    shortlist = first_rows(gains, ["city_id"], [F.desc("gain"), *_SITE], (picks - 1) * _CANDIDATES_TOUCHED + 1)
+
+    def pick(open_offers: pd.DataFrame) -> pd.DataFrame:
+        city, chosen = open_offers["city_id"].iloc[0], []
+        while len(open_offers) and len(chosen) < picks:
+            gain = open_offers.groupby(_SITE, sort=True)["points"].sum()
+            x, y = gain.idxmax()
+            chosen.append((city, len(chosen) + 1, x, y, gain.max()))
+            covered = open_offers.loc[(open_offers["site_x"] == x) & (open_offers["site_y"] == y), "bundle"]
+            open_offers = open_offers[~open_offers["bundle"].isin(covered)]
+        return pd.DataFrame(chosen, columns=["city_id", "pick_no", *_SITE, "newly_covered"])
+
+    picked = (
+        offers.join(lookup_table(shortlist), ["city_id", *_SITE], "left_semi")
         .groupBy("city_id")
-        .applyInPandas(partial(_pick, picks=picks), _PICK_SCHEMA)
-    )
-    totals = demand.groupBy("city_id").agg(F.sum("points").alias("total"))
-    return chosen.join(totals, "city_id").selectExpr(
-        *chosen.columns, "total - sum(newly_covered) OVER (PARTITION BY city_id ORDER BY pick_no) AS still_uncovered"
+        .applyInPandas(pick, _PICK_SCHEMA)
     )
+    totals = offers.where("is_home").groupBy("city_id").agg(F.sum("points").alias("total"))
+    covered_so_far = F.sum("newly_covered").over(Window.partitionBy("city_id").orderBy("pick_no"))
+    still_uncovered = (F.col("total") - covered_so_far).alias("still_uncovered")
+    return picked.join(totals, "city_id").select(*picked.columns, still_uncovered)
 
 
-def _pick(offers: pd.DataFrame, *, picks: int) -> pd.DataFrame:
-    city, chosen = offers["city_id"].iloc[0], []
-    while len(offers) and len(chosen) < picks:
-        gains = offers.groupby(_SITE, sort=True)["points"].sum()
-        x, y = gains.idxmax()
-        chosen.append((city, len(chosen) + 1, x, y, gains.max()))
-        covered = offers.loc[(offers["site_x"] == x) & (offers["site_y"] == y), "bundle"]
-        offers = offers[~offers["bundle"].isin(covered)]
-    return pd.DataFrame(chosen, columns=["city_id", "pick_no", *_SITE, "newly_covered"])
+def _offers(points: DataFrame, radius: float) -> DataFrame:
+    """Each cell centre with every ``bundle`` that it covers: the ``points`` of a cell that the same centres cover."""
+    x, y, home_x, home_y = map(F.col, ("x", "y", "home_x", "home_y"))
+    covered_from = [norm(x - (home_x + dx * radius), y - (home_y + dy * radius)) <= radius for dx, dy in _STEPS]
+    homes = {"home_x": (cell_of("x", radius) + 0.5) * radius, "home_y": (cell_of("y", radius) + 0.5) * radius}
+    bundles = materialize(
+        points.withColumns(homes)
+        .groupBy("city_id", *homes, F.array(*covered_from).alias("covered_from"))
+        .agg(F.count("*").alias("points"))
+        .withColumn("bundle", F.monotonically_increasing_id())
+    )
+    step = F.col("step")
+    return (
+        bundles.select("*", F.posexplode(F.lit([list(pair) for pair in _STEPS])).alias("step_no", "step"))
+        .where("covered_from[step_no]")
+        .select(
+            "city_id",
+            "bundle",
+            "points",
+            (home_x + step[0] * radius).alias("site_x"),
+            (home_y + step[1] * radius).alias("site_y"),
+            (F.col("step_no") == _STEPS.index((0, 0))).alias("is_home"),
+        )
+    )

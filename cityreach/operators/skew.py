@@ -1,8 +1,9 @@
 """Joins and groupings that hold up when one key has a large share of all rows."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityreach.sources.scratch import materialize_with
@@ -16,56 +17,48 @@ def lookup_table(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     It is counted as it is stored, and broadcast if it is small, so the members stay where they are. A larger
     one is read back for a plain shuffle join, in which adaptive execution splits the hot groups.
     """
-    stored, totals = materialize_with(df, rows="count(*)")
+    stored, totals = materialize_with(df, rows=F.count("*"))
     return broadcast_if_small(stored, totals["rows"], max_rows)
 
 
 def broadcast_if_small(df: DataFrame, rows: int, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a narrow table for broadcast if its counted ``rows`` allow it."""
-    return F.broadcast(df) if rows <= max_rows else df
+    """Mark a narrow table for a broadcast join if its counted ``rows`` allow it, and else for a shuffle join."""
+    return df.hint("broadcast" if rows <= max_rows else "merge")
 
 
 def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
-    """Tasks for work that is measured in rows, not bytes: enough to bound each, and to use every core."""
-    return max(spark.sparkContext.defaultParallelism, -(-rows // rows_per_task))
+    """Tasks for work that is measured in rows, not bytes: enough to bound each, and as many for every core."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(rows / rows_per_task / cores))
 
 
 def use_all_cores(scan: DataFrame, *key: str) -> DataFrame:
     """Spread a scan with fewer splits than cores ahead of costly per-row work. Larger inputs are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *key) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
-def split_groups(df: DataFrame, keys: Sequence[str], by: Sequence[str], size: int) -> DataFrame:
-    """Add ``part``, which deals each group into parts of about ``size`` rows or fewer by a hash of ``by``."""
-    large = df.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {size}) AS parts")).where("parts > 1")
-    return df.join(lookup_table(large), list(keys), "left").selectExpr(
-        *df.columns, f"pmod(xxhash64({', '.join(by)}), coalesce(parts, 1)) AS part"
-    )
+def split_groups(df: DataFrame, keys: Sequence[str], row_id: str, size: int) -> DataFrame:
+    """Add ``part``, which deals each group into parts of about ``size`` rows or fewer by a hash of ``row_id``."""
+    large = df.groupBy(*keys).agg(F.ceil(F.count("*") / size).alias("parts")).where("parts > 1")
+    return df.join(lookup_table(large), list(keys), "left").select(*df.columns, _one_of("parts", row_id).alias("part"))
 
 
-def pair_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str], size: int) -> tuple[DataFrame, DataFrame]:
-    """Add ``left_part`` and ``right_part`` to both sides of a cogroup, so that no group is much over ``size``.
+def salt(
+    dealt: DataFrame, repeated: DataFrame, hot_keys: DataFrame, name: str = "part"
+) -> tuple[DataFrame, DataFrame]:
+    """Add the further join column ``name`` to both sides of a join, which spreads its hot keys over several tasks.
 
-    Each side of a hot key is dealt into parts and repeated for every part of the other. Two rows with equal
-    keys thus meet in exactly one block.
+    ``hot_keys`` is a lookup table of the join columns and the number of ``parts`` for each key. A ``dealt`` row
+    goes to one part of its key and a ``repeated`` row to all of them, so every pair still meets exactly once.
     """
-    large = lookup_table(
-        left.selectExpr(*keys, "true AS is_left")
-        .union(right.selectExpr(*keys, "false"))
-        .groupBy(*keys)
-        .agg(
-            F.expr(f"ceil(count_if(is_left) / {size}) AS left_parts"),
-            F.expr(f"ceil(count_if(NOT is_left) / {size}) AS right_parts"),
-        )
-        .where("left_parts > 1 OR right_parts > 1")
+    keys = hot_keys.drop("parts").columns
+    every_part = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))
+    return (
+        dealt.join(hot_keys, keys, "left").select(*dealt.columns, _one_of("parts", *dealt.columns).alias(name)),
+        repeated.join(hot_keys, keys, "left").select(*repeated.columns, every_part.alias(name)),
     )
 
-    def deal(df: DataFrame, own: str, other: str) -> DataFrame:
-        return df.join(large, list(keys), "left").selectExpr(
-            *df.columns,
-            f"pmod(xxhash64({', '.join(df.columns)}), greatest({own}_parts, 1)) AS {own}_part",
-            f"explode(sequence(0L, greatest({other}_parts, 1) - 1)) AS {other}_part",
-        )
 
-    return deal(left, "left", "right"), deal(right, "right", "left")
+def _one_of(parts: str, *identity: str) -> Column:
+    return F.pmod(F.xxhash64(*identity), F.coalesce(parts, F.lit(1)))

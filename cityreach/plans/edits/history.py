@@ -1,11 +1,20 @@
 """The map as it was at earlier times."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cityreach.domain.access import NEAR_TRANSIT, served_buildings
+from cityreach.domain.access import has_transit_nearby, served_buildings
 from cityreach.domain.features import FEATURE_KEY, buildings_of, stops_of
-from cityreach.domain.versions import IS_LIVE, PRECEDENCE, edit_versions, history, place_versions, snapshot_versions, winners
+from cityreach.domain.versions import (
+    CONTENT,
+    edit_versions,
+    history,
+    is_live,
+    place_versions,
+    precedence,
+    snapshot_versions,
+    winners,
+)
 from cityreach.functions.dates import utc_month
 from cityreach.functions.numbers import percentage_where
 from cityreach.operators.ranking import with_adjacent
@@ -13,6 +22,9 @@ from cityreach.sources.inputs import read_inputs
 from cityreach.sources.scratch import materialize, materialize_with, output_folder
 from cityreach.sources.tables import store
 
+# Months are handled as the day numbers of their first days. The snapshot precedes them all.
+_BEFORE_ALL_MONTHS = -(2**31)
+
 
 def feature_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every version of every feature, with its tags and geometry, as the table ``feature_history``.
@@ -22,19 +34,17 @@ def feature_history(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     features, edits = read_inputs(spark, data_dir, "map_features", "feature_edits")
     versions = materialize(history(snapshot_versions(features), edit_versions(edits)))
-    spans = with_adjacent(versions, FEATURE_KEY, "version", "edited_at", "valid_to").selectExpr(
+    spans = with_adjacent(versions, ["feature_id", "city_id"], "version", F.col("edited_at"), "valid_to").select(
         *FEATURE_KEY,
         "version",
         "edit_id",
         "edit_kind",
-        "edited_at AS valid_from",
+        F.col("edited_at").alias("valid_from"),
         "valid_to",
-        f"valid_to IS NULL AND {IS_LIVE} AS is_live",
-        "tags",
-        "geom_type",
-        "geometry",
+        (F.col("valid_to").isNull() & is_live()).alias("is_live"),
+        *CONTENT,
     )
-    return store(spans, f"{output_folder(spark, output_dir)}/feature_history").drop("tags", "geom_type", "geometry")
+    return store(spans, f"{output_folder(spark, output_dir)}/feature_history").drop(*CONTENT)
 
 
 def monthly_transit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,33 +54,37 @@ def monthly_transit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     pass.
     """
     features, edits = read_inputs(spark, data_dir, "map_features", "feature_edits")
-    versions = place_versions(snapshot_versions(features).union(edit_versions(edits)), "building", "stop")
-    # Months are day numbers here, and the snapshot precedes them all.
-    since = F.coalesce(F.unix_date(utc_month("edited_at")), F.lit(-(2**31)))
-    monthly, calendar = materialize_with(
-        winners(versions.withColumn("since", since), "since"), months="collect_set(IF(edit_id IS NULL, NULL, since))"
-    )
-    better_versions = f"""PARTITION BY {", ".join(FEATURE_KEY)} ORDER BY {", ".join(PRECEDENCE)}
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
-    states = (
-        materialize(monthly.selectExpr("*", f"min(since) OVER ({better_versions}) AS superseded"))
-        .withColumn("month", F.explode(F.lit(sorted(calendar["months"])).cast("array<int>")))
-        .where("month >= since AND (superseded IS NULL OR month < superseded)")
-        .select(*FEATURE_KEY, F.date_from_unix_date("month").alias("month_start"), "rules", "x", "y")
-    )
-
-    keys = ["city_id", "month_start"]
-    stops = stops_of(states)
+    versions = snapshot_versions(features).union(edit_versions(edits))
+    states = _states_by_month(place_versions(versions, "building", "stop"))
+    stops, keys = stops_of(states), ["city_id", "month_start"]
     return (
         served_buildings(buildings_of(states), stops, keys=keys)
         .groupBy(*keys)
         .agg(
             F.count("*").alias("total_buildings"),
             F.avg("nearest_distance").alias("avg_transport_distance"),
-            percentage_where(NEAR_TRANSIT).alias("transit_accessibility_pct"),
-        )
-        .join(stops.groupBy(*keys).count(), keys, "left")
-        .selectExpr(
-            *keys, "total_buildings", "coalesce(count, 0) AS stop_count", "avg_transport_distance", "transit_accessibility_pct"
+            percentage_where(has_transit_nearby()).alias("transit_accessibility_pct"),
         )
+        .join(stops.groupBy(*keys).agg(F.count("*").alias("stop_count")), keys, "left")
+        .fillna(0, ["stop_count"])
+        .select(*keys, "total_buildings", "stop_count", "avg_transport_distance", "transit_accessibility_pct")
+    )
+
+
+def _states_by_month(placed: DataFrame) -> DataFrame:
+    """Each placed version once for every ``month_start`` at whose end it is its feature's winner."""
+    since = F.coalesce(F.unix_date(utc_month("edited_at")), F.lit(_BEFORE_ALL_MONTHS))
+    better_versions = (
+        Window.partitionBy("feature_id", "city_id").orderBy(*precedence()).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    # Only a month's winner can hold at its end, which leaves the window one row a month even of a hot feature.
+    monthly_winners = winners(placed.withColumn("since", since), "since")
+    spans, calendar = materialize_with(
+        monthly_winners.withColumn("until", F.min("since").over(better_versions)), months=F.collect_set("since")
+    )
+    months = sorted(set(calendar["months"]) - {_BEFORE_ALL_MONTHS})
+    return (
+        spans.withColumn("month", F.explode(F.lit(months).cast("array<int>")))
+        .where("month >= since AND (until IS NULL OR month < until)")
+        .select(*FEATURE_KEY, F.date_from_unix_date("month").alias("month_start"), "rules", "x", "y")
     )

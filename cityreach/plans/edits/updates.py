@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cityreach.domain.access import served_buildings
 from cityreach.domain.features import FEATURE_KEY, buildings_of, stops_of
-from cityreach.domain.versions import IS_LIVE, edit_versions, place_versions, snapshot_versions, superseding, winners
+from cityreach.domain.versions import edit_versions, is_live, place_versions, snapshot_versions, superseding, winners
+from cityreach.functions.geometry import vertex_count
 from cityreach.functions.tags import present_tags
 from cityreach.operators.skew import lookup_table
 from cityreach.sources.inputs import read_inputs
@@ -18,7 +19,9 @@ from cityreach.sources.tables import StoredTable
 _NOTICEABLE = 0.001
 
 
-def merge_feature_edits(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def merge_feature_edits(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Merge the edits into the table ``current_features``, in ``batches`` by time of arrival.
 
     The table starts as the map features. Deleted features stay in it as tombstones, so that a late older edit
@@ -30,19 +33,8 @@ def merge_feature_edits(spark: SparkSession, data_dir: str, output_dir: str | No
         table.replace(winners(snapshot_versions(features)))
     for batch in _by_arrival(edits, batches):
         apply_edits(table, batch)
-    vertices = "size(array_compact(flatten(array_compact(flatten(array_compact(geometry))))))"
-    return (
-        table.read()
-        .where(IS_LIVE)
-        .select(
-            *FEATURE_KEY,
-            "version",
-            "edit_id",
-            "geom_type",
-            F.size(present_tags()).alias("tag_count"),
-            F.expr(f"greatest({vertices}, 0) AS vertex_count"),
-        )
-    )
+    sizes = (F.size(present_tags()).alias("tag_count"), vertex_count().alias("vertex_count"))
+    return table.read().where(is_live()).select(*FEATURE_KEY, "version", "edit_id", "geom_type", *sizes)
 
 
 def apply_edits(table: StoredTable, edits: DataFrame) -> None:
@@ -55,14 +47,14 @@ def refresh_transport_access(spark: SparkSession, data_dir: str, output_dir: str
 
     A building is "added", "removed" or "changed", also if only the stops around it were edited. The first run
     stores the results of the unedited map. Features are kept in measured form in ``placed_features``, so a refresh
-    measures only the new edits and searches only their cities.
+    measures only the edits and searches only the cities in which one of them is new.
     """
     features, edits = read_inputs(spark, data_dir, "map_features", "feature_edits")
     output_dir = output_folder(spark, output_dir)
     placed = StoredTable(spark, f"{output_dir}/placed_features", FEATURE_KEY)
     access = StoredTable(spark, f"{output_dir}/transport_access", FEATURE_KEY)
     if not placed.exists():
-        placed.replace(place_versions(snapshot_versions(features), "building", "stop").distinct())
+        placed.replace(place_versions(snapshot_versions(features), "building", "stop"))
     before = placed.read()
     if not access.exists():
         access.replace(_access_of(before))
@@ -75,22 +67,11 @@ def refresh_transport_access(spark: SparkSession, data_dir: str, output_dir: str
     differences = materialize(
         old.join(new, FEATURE_KEY, "full").where("NOT (old_distance <=> new_distance AND old_modes <=> new_modes)")
     )
+    new_values = ("new_distance AS nearest_distance", "new_modes AS nearby_modes", "new_modes IS NULL AS removed")
+    access.merge(differences.selectExpr(*FEATURE_KEY, *new_values))
     # The edits are recorded last, so a run that stops between the two commits finds them again.
-    access.merge(
-        differences.selectExpr(
-            *FEATURE_KEY, "new_distance AS nearest_distance", "new_modes AS nearby_modes", "new_modes IS NULL AS removed"
-        )
-    )
     placed.merge(edited)
-
-    change_kind = f"""
-        CASE WHEN old_modes IS NULL THEN 'added'
-             WHEN new_modes IS NULL THEN 'removed'
-             WHEN old_modes != new_modes OR (abs(new_distance - old_distance) <= {_NOTICEABLE}D) IS NOT TRUE THEN 'changed'
-        END"""
-    return differences.selectExpr(
-        *FEATURE_KEY, f"{change_kind} AS change_kind", "old_distance", "new_distance", "old_modes", "new_modes"
-    ).where("change_kind IS NOT NULL")
+    return _noticeable_changes(differences)
 
 
 def _access_of(placed: DataFrame) -> DataFrame:
@@ -98,6 +79,14 @@ def _access_of(placed: DataFrame) -> DataFrame:
     return served_buildings(buildings, stops_of(placed)).drop("bldg_x", "bldg_y")
 
 
+def _noticeable_changes(differences: DataFrame) -> DataFrame:
+    sides = [F.col(name) for name in ("old_distance", "new_distance", "old_modes", "new_modes")]
+    old_distance, new_distance, old_modes, new_modes = sides
+    is_negligible = (old_modes == new_modes) & (F.abs(new_distance - old_distance) <= _NOTICEABLE)
+    kind = F.when(old_modes.isNull(), "added").when(new_modes.isNull(), "removed").otherwise("changed")
+    return differences.where(~is_negligible.eqNullSafe(True)).select(*FEATURE_KEY, kind.alias("change_kind"), *sides)
+
+
 def _by_arrival(edits: DataFrame, batches: int) -> list[DataFrame]:
     """The edits cut into equal spans of ``received_at``, earliest first."""
     arrival = F.unix_micros("received_at")

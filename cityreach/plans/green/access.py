@@ -1,21 +1,21 @@
 """Green space as each building sees it, measured to the spaces' centroids."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cityreach.domain.access import (
     GREEN_NEARBY,
     GREEN_REACH,
+    LOCATED_BUILDING,
     building_points,
     buildings_near_green,
     green_sites,
-    with_buildings_around,
 )
-from cityreach.operators.proximity import Layer, sites_within, summarize_nearby, with_nearest_site
+from cityreach.operators.proximity import Layer, sites_within, summarize_nearby, with_nearest_site, with_points_around
 from cityreach.session import side_by_side
 from cityreach.sources.inputs import read_inputs
-from cityreach.sources.scratch import materialize
 
 HECTARE = 10_000
 
@@ -26,20 +26,19 @@ def green_access(spark: SparkSession, data_dir: str, max_distance: float = GREEN
     A building without one within ``max_distance`` is left out, unless its city has no green space at all.
     """
     buildings, green = read_inputs(spark, data_dir, "buildings", "green_spaces")
-    located = buildings.select("building_id", "city_id", "bldg_x", "bldg_y")
-    return buildings_near_green(located, green, max_distance).drop("bldg_x", "bldg_y")
+    return buildings_near_green(buildings.select(*LOCATED_BUILDING), green, max_distance).drop("bldg_x", "bldg_y")
 
 
 def green_within_radius(spark: SparkSession, data_dir: str, radius: float = GREEN_REACH) -> DataFrame:
     """Every pair of a building and a green space at most ``radius`` metres apart; ``nearby`` within 500 m."""
     buildings, green = read_inputs(spark, data_dir, "buildings", "green_spaces")
-    return sites_within(building_points(buildings), green_sites(green), radius).selectExpr(
+    return sites_within(building_points(buildings), green_sites(green), radius).select(
         "building_id",
         "green_id",
         "city_id",
         "green_area",
-        "distance AS green_distance",
-        f"distance <= {GREEN_NEARBY} AS nearby",
+        F.col("distance").alias("green_distance"),
+        (F.col("distance") <= GREEN_NEARBY).alias("nearby"),
     )
 
 
@@ -48,23 +47,22 @@ def nearest_green_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
     buildings, green = read_inputs(spark, data_dir, "buildings", "green_spaces")
 
     def nearest(min_area: int) -> DataFrame:
-        sites = green_sites(green).where(f"green_area >= {min_area}")
-        return with_nearest_site(building_points(buildings), sites, "green_id", GREEN_REACH).selectExpr(
-            "building_id", f"{min_area} AS min_area", "city_id", "green_id", "green_area", "distance AS green_distance"
+        sites = green_sites(green).where(F.col("green_area") >= min_area)
+        return (
+            with_nearest_site(building_points(buildings), sites, "green_id", GREEN_REACH)
+            .withColumn("min_area", F.lit(min_area))
+            .selectExpr("building_id", "min_area", "city_id", "green_id", "green_area", "distance AS green_distance")
         )
 
-    return reduce(DataFrame.union, side_by_side(spark, *(partial(nearest, min_area) for min_area in (0, HECTARE))))
+    of_any_size, large = side_by_side(spark, partial(nearest, 0), partial(nearest, HECTARE))
+    return of_any_size.union(large)
 
 
 def green_share_per_building(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every building's share of green, when each space is divided equally among the buildings within 500 m of it."""
     buildings, green = read_inputs(spark, data_dir, "buildings", "green_spaces")
-    spaces = with_buildings_around(green.withColumnsRenamed({"green_x": "x", "green_y": "y"}), buildings, GREEN_NEARBY)
-    shares = materialize(
-        spaces.where("buildings_around > 0").selectExpr(
-            "city_id", "x AS site_x", "y AS site_y", "green_area / buildings_around AS share"
-        )
-    )
-    layer = Layer(shares, radius=GREEN_NEARBY, weights={"green_count": "1", "shared_green_area": "share"})
-    shared = summarize_nearby(building_points(buildings), {"green": layer})
-    return shared.select("building_id", "city_id", *layer.weights).fillna(0)
+    points = building_points(buildings)
+    spaces = with_points_around(green_sites(green), points, GREEN_NEARBY, "users").where("users > 0")
+    weights = {"green_count": F.lit(1), "shared_green_area": F.col("green_area") / F.col("users")}
+    shared = summarize_nearby(points, {"green": Layer(spaces, GREEN_NEARBY, GREEN_NEARBY, weights)})
+    return shared.select("building_id", "city_id", *weights).fillna(0)

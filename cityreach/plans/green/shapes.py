@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from cityreach.domain.access import GREEN_REACH
 from cityreach.domain.features import FEATURE_KEY, layer_shapes, place_features
-from cityreach.functions.geometry import is_polygon_sql, outline_segments
+from cityreach.functions.geometry import is_polygon
 from cityreach.operators.containment import points_in_polygons
 from cityreach.operators.cover import polygon_cover
 from cityreach.operators.proximity import Layer, segment_sites, summarize_nearby
+from cityreach.operators.shapes import explode_rings, explode_segments, measure_shapes
 from cityreach.operators.skew import lookup_table
 from cityreach.session import side_by_side
 from cityreach.sources.inputs import read_input
@@ -40,13 +41,13 @@ def green_cover_dissolved(spark: SparkSession, data_dir: str) -> DataFrame:
     The covered area is an estimate from scan lines, good to within 1% or 500 square metres.
     """
     spaces = _distinct_spaces(read_input(spark, data_dir, "map_features"))
+    spacing = F.greatest(F.lit(_LINE_SPACING), F.sqrt(F.max("area")) / _LINES_ACROSS_LARGEST)
     cities = lookup_table(
-        spaces.groupBy("city_id").agg(
-            F.expr("sum(area * listings) AS total_green_area"),
-            F.expr(f"greatest({_LINE_SPACING}D, sqrt(max(area)) / {_LINES_ACROSS_LARGEST}) AS spacing"),
-        )
+        measure_shapes(spaces)
+        .groupBy("city_id")
+        .agg(F.sum(F.col("area") * F.col("listings")).alias("total_green_area"), spacing.alias("spacing"))
     )
-    covered = polygon_cover(spaces.where(is_polygon_sql()).join(cities, "city_id"), ["city_id"], "feature_id")
+    covered = polygon_cover(spaces.where(is_polygon()).join(cities, "city_id"), ["city_id"], "feature_id")
     return cities.drop("spacing").join(covered, "city_id", "left").fillna(0, ["covered_area"])
 
 
@@ -56,20 +57,20 @@ def green_edge_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     The centroid of a forest can be kilometres from the houses that border it.
     """
     features = read_input(spark, data_dir, "map_features")
+    footprints = layer_shapes(features, "building").select(*FEATURE_KEY, "geom_type", "shapes")
     spaces, buildings = side_by_side(
         spark,
         lambda: _distinct_spaces(features),
-        lambda: materialize(layer_shapes(features, "building").select(*FEATURE_KEY, "x", "y").distinct()),
+        lambda: materialize(measure_shapes(footprints).select(*FEATURE_KEY, "x", "y")),
     )
-    edges = Layer(segment_sites(spaces, outline_segments("shapes"), "city_id"), GREEN_REACH)
-    measured, inside = side_by_side(
-        spark,
-        lambda: summarize_nearby(buildings, {"edge": edges}),
-        lambda: points_in_polygons(buildings, spaces.where(is_polygon_sql()).select("city_id", "shapes")),
+    edges = Layer(segment_sites(explode_segments(explode_rings(spaces)), "city_id"), GREEN_REACH)
+    polygons = spaces.where(is_polygon()).selectExpr("city_id", "feature_id AS green_id", "shapes")
+    outside, inside = side_by_side(
+        spark, lambda: summarize_nearby(buildings, {"edge": edges}), lambda: points_in_polygons(buildings, polygons)
     )
     return (
-        measured.select(*FEATURE_KEY, "edge_distance")
-        .union(inside.selectExpr(*FEATURE_KEY, "0D"))
+        outside.select(*FEATURE_KEY, "edge_distance")
+        .union(inside.select(*FEATURE_KEY, F.lit(0.0)))
         .groupBy(*FEATURE_KEY)
         .agg(F.min("edge_distance").alias("edge_distance"))
     )
@@ -79,8 +80,8 @@ def _distinct_spaces(features: DataFrame) -> DataFrame:
     """Each green geometry of a city once, with the number of ``listings`` that its features and rules give it."""
     return materialize(
         layer_shapes(features, "green")
-        .select(*FEATURE_KEY, "rules", "geom_type", "shapes", "area")
+        .select(*FEATURE_KEY, "rules", "geom_type", "shapes")
         .dropDuplicates(FEATURE_KEY)
-        .groupBy("city_id", "geom_type", "shapes", "area")
-        .agg(F.min("feature_id").alias("feature_id"), F.expr("sum(size(rules)) AS listings"))
+        .groupBy("city_id", "geom_type", "shapes")
+        .agg(F.min("feature_id").alias("feature_id"), F.sum(F.size("rules")).alias("listings"))
     )

@@ -1,16 +1,22 @@
 """Where map features lie, how large they are, and which of them cannot be trusted."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cityreach.domain.features import FEATURE_KEY, layer_shapes, usable_shapes
-from cityreach.functions.geometry import USABLE, area_and_centroid, geometry_status, is_usable, outline_length
-from cityreach.functions.projection import project_point
+from cityreach.domain.features import FEATURE_KEY, layer_shapes
+from cityreach.functions.geometry import USABLE, geometry_status, is_usable
+from cityreach.functions.projection import project_point, project_shapes
 from cityreach.operators.containment import points_in_polygons
 from cityreach.operators.grid import Grid
-from cityreach.sources.inputs import read_input
+from cityreach.operators.shapes import explode_rings, measure_shapes
+from cityreach.operators.skew import use_all_cores
+from cityreach.sources.inputs import read_input, read_inputs
 from cityreach.sources.scratch import materialize, output_folder
-from cityreach.sources.tables import store
+from cityreach.sources.tables import store_all
+
+# Cells of about a kilometre, in degrees, for boundaries; and of a few plots, in metres, for footprints.
+_BOUNDARY_GRID = Grid(cell_size=0.01, keys=(), crowd=50_000)
+_FOOTPRINT_GRID = Grid(cell_size=200.0)
 
 
 def validate_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -19,41 +25,36 @@ def validate_features(spark: SparkSession, data_dir: str, output_dir: str | None
     Returns every feature with its number of ``copies`` and its ``status``: "usable", or else why it cannot be
     placed on the map ("missing", "empty" or "bad_vertex").
     """
-    features = read_input(spark, data_dir, "map_features").withColumn("status", geometry_status())
-    output_dir = output_folder(spark, output_dir)
+    features = read_input(spark, data_dir, "map_features")
 
-    def store_once(rows: DataFrame, table: str, partition_by: list[str]) -> DataFrame:
+    def once(rows: DataFrame) -> DataFrame:
         details = (F.first(name).alias(name) for name in rows.columns if name not in FEATURE_KEY)
-        once = rows.groupBy(*FEATURE_KEY).agg(*details, F.count("*").alias("copies"))
-        return store(once, f"{output_dir}/{table}", partition_by).select(*FEATURE_KEY, "copies", "status")
+        return rows.groupBy("feature_id", "city_id").agg(*details, F.count("*").alias("copies"))
 
-    usable = store_once(features.where(F.col("status") == USABLE), "usable_features", ["city_id"])
-    return usable.union(store_once(features.where(F.col("status") != USABLE), "quarantined_features", ["status"]))
+    tables = {
+        "usable_features": once(features.where(is_usable())).withColumn("status", F.lit(USABLE)),
+        "quarantined_features": once(features.where(~is_usable())).withColumn("status", geometry_status()),
+    }
+    usable, quarantined = store_all(tables, output_folder(spark, output_dir)).values()
+    return usable.union(quarantined).select(*FEATURE_KEY, "copies", "status")
 
 
 def project_lambert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex of every usable feature in Lambert-93 metres, numbered from 0 by shape, ring and vertex."""
-    x, y = project_point("vertex.lon", "vertex.lat")
+    features = read_input(spark, data_dir, "map_features").where(is_usable())
+    once = features.groupBy("feature_id", "city_id").agg(F.first("geometry").alias("shapes"))
     return (
-        read_input(spark, data_dir, "map_features")
-        .where(is_usable())
-        .groupBy(*FEATURE_KEY)
-        .agg(F.first("geometry").alias("geometry"))
-        .selectExpr(*FEATURE_KEY, "posexplode(geometry) AS (shape_no, shape)")
-        .selectExpr("*", "posexplode(shape) AS (ring_no, ring)")
-        .selectExpr("*", "posexplode(ring) AS (vertex_no, vertex)")
-        .select(*FEATURE_KEY, "shape_no", "ring_no", "vertex_no", x.alias("x"), y.alias("y"))
+        explode_rings(once)
+        .select("*", F.posexplode("ring").alias("vertex_no", "vertex"))
+        .select(*FEATURE_KEY, "shape_no", "ring_no", "vertex_no", *project_point("vertex.lon", "vertex.lat"))
     )
 
 
 def feature_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planar area, length and centroid of every usable feature: points, lines and polygons with holes."""
-    return (
-        usable_shapes(read_input(spark, data_dir, "map_features"))
-        .select(*FEATURE_KEY, area_and_centroid("shapes").alias("shape"), outline_length("shapes").alias("length"))
-        .selectExpr(*FEATURE_KEY, "shape.area", "length", "shape.x AS centroid_x", "shape.y AS centroid_y")
-        .distinct()
-    )
+    features = use_all_cores(read_input(spark, data_dir, "map_features"), *FEATURE_KEY)
+    shapes = features.where(is_usable()).select(*FEATURE_KEY, "geom_type", project_shapes().alias("shapes"))
+    return measure_shapes(shapes).withColumnsRenamed({"x": "centroid_x", "y": "centroid_y"})
 
 
 def clip_features_to_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,25 +62,20 @@ def clip_features_to_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Degrees are treated as a plane. ``delivered`` tells whether the feature already came under that city.
     """
-    features = read_input(spark, data_dir, "map_features")
-    vertices = (
-        features.where(is_usable())
-        .selectExpr("feature_id", "inline(flatten(flatten(geometry))) AS (x, y)")
-        .distinct()
+    cities, features = read_inputs(spark, data_dir, "cities", "map_features")
+    vertices = materialize(
+        features.where(is_usable()).selectExpr("feature_id", "inline(flatten(flatten(geometry))) AS (x, y)").distinct()
     )
-    boundaries = (
-        read_input(spark, data_dir, "cities")
-        .where(is_usable("boundary"))
-        .selectExpr("city_id", "CAST(boundary AS array<array<array<struct<x: double, y: double>>>>) AS shapes")
-    )
-    inside = points_in_polygons(vertices, boundaries, Grid(cell_size=0.01, keys=(), max_cell_points=50_000))
+    planar = F.col("boundary").cast("array<array<array<struct<x: double, y: double>>>>")
+    boundaries = cities.where(is_usable("boundary")).select("city_id", planar.alias("shapes"))
+    held = points_in_polygons(vertices, boundaries, _BOUNDARY_GRID)
     return (
-        inside.selectExpr(*FEATURE_KEY, "true AS inside")
-        .union(features.selectExpr(*FEATURE_KEY, "false"))
+        held.selectExpr(*FEATURE_KEY, "true AS held", "false AS delivered")
+        .union(features.selectExpr(*FEATURE_KEY, "false", "true"))
         .groupBy(*FEATURE_KEY)
-        .agg(F.expr("bool_or(inside) AS inside"), F.expr("bool_or(NOT inside) AS delivered"))
-        .where("inside")
-        .drop("inside")
+        .agg(F.bool_or("held").alias("held"), F.bool_or("delivered").alias("delivered"))
+        .where("held")
+        .drop("held")
     )
 
 
@@ -88,18 +84,20 @@ def overlapping_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``mutual`` marks pairs that hold each other's centroid, as a building traced twice does.
     """
-    buildings = materialize(
+    footprints = materialize(
         layer_shapes(read_input(spark, data_dir, "map_features"), "building")
-        .select(*FEATURE_KEY, "area", "x", "y", "shapes")
-        .dropDuplicates(FEATURE_KEY)
+        .select(*FEATURE_KEY, "geom_type", "shapes")
+        .dropDuplicates(["feature_id", "city_id"])
+    )
+    centroids = materialize(measure_shapes(footprints).selectExpr(*FEATURE_KEY, "area AS building_area", "x", "y"))
+    hosts = footprints.join(centroids.where("building_area > 0"), FEATURE_KEY).selectExpr(
+        "city_id", "feature_id AS host_id", "building_area AS host_area", "shapes"
     )
-    centroids = buildings.selectExpr(*FEATURE_KEY, "area AS building_area", "x", "y")
-    hosts = buildings.where("area > 0").selectExpr("city_id", "feature_id AS host_id", "area AS host_area", "shapes")
-    either_way = "PARTITION BY city_id, least(feature_id, host_id), greatest(feature_id, host_id)"
+    either_way = Window.partitionBy(F.least("feature_id", "host_id"), F.greatest("feature_id", "host_id"), "city_id")
     return (
-        points_in_polygons(centroids, hosts, Grid(cell_size=100.0))
+        points_in_polygons(centroids, hosts, _FOOTPRINT_GRID)
         .where("feature_id != host_id")
         .select(*FEATURE_KEY, "host_id", "building_area", "host_area")
         .distinct()
-        .selectExpr("*", f"count(*) OVER ({either_way}) = 2 AS mutual")
+        .withColumn("mutual", F.count("*").over(either_way) == 2)
     )

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cityreach.domain.access import with_whole_years
 from cityreach.domain.analysis import FLAT_TABLES
 from cityreach.domain.features import (
-    FEATURE_KEY,
-    LAYER_RULES,
+    LAYERS,
+    RULES,
     buildings_of,
     green_spaces_of,
     measure_streets,
@@ -19,41 +18,37 @@ from cityreach.domain.features import (
     stops_of,
     with_tags,
 )
-from cityreach.functions.years import AS_OF_YEAR
-from cityreach.sources.inputs import read_input
+from cityreach.domain.metrics import rows_by_city
+from cityreach.functions.years import AS_OF_YEAR, whole_year
+from cityreach.sources.inputs import read_input, read_inputs
+from cityreach.sources.schemas import PREPARED_SCHEMAS
 from cityreach.sources.scratch import output_folder
 from cityreach.sources.tables import store, store_all
 
 
 def extract_city_layers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Split raw map data into the tables ``<layer>_layer``, with tags and geometry, by the tag rules.
+    """Split raw map data by the tag rules into the tables ``layers/<layer>``, with tags and geometry.
 
     Returns one row per feature and rule that it meets, with the matched ``tag_value``, and one per street edge.
     """
-    features = with_tags(read_input(spark, data_dir, "map_features"))
-    layers = {}
-    for layer, rules in LAYER_RULES.items():
-        values = " ".join(f"WHEN '{rule}' THEN tags['{key}']" for rule, (key, _) in rules.items())
-        layers[layer] = (
-            features.withColumn("rule", F.explode(rules_met(layer)))
-            .dropDuplicates([*FEATURE_KEY, "rule"])
-            .selectExpr("*", f"CASE rule {values} END AS tag_value")
-            .withColumnRenamed("feature_id", "source_id")
-        )
-    layers["street"] = (
-        read_input(spark, data_dir, "street_edges")
-        .selectExpr("*", "'street' AS rule", "highway AS tag_value")
-        .withColumnRenamed("edge_id", "source_id")
-    )
-    output_dir = output_folder(spark, output_dir)
-    stored = store_all({f"{output_dir}/{layer}_layer": rows for layer, rows in layers.items()})
-    return reduce(
-        DataFrame.union,
-        (
-            rows.selectExpr("city_id", "source_id", "rule", f"'{layer}' AS layer", "tag_value")
-            for layer, rows in zip(layers, stored)
-        ),
+    features, edges = read_inputs(spark, data_dir, "map_features", "street_edges")
+    tagged = with_tags(features).withColumnRenamed("feature_id", "source_id")
+    matched = F.coalesce(*(F.when(F.col("rule") == name, F.col("tags")[rule.key]) for name, rule in RULES.items()))
+    tables = {
+        layer: tagged.withColumn("rule", F.explode(rules_met(layer)))
+        .dropDuplicates(["source_id", "city_id", "rule"])
+        .withColumn("tag_value", matched)
+        for layer in LAYERS
+    }
+    streets = edges.withColumnRenamed("edge_id", "source_id")
+    tables["street"] = streets.withColumns({"rule": F.lit("street"), "tag_value": F.col("highway")})
+
+    stored = store_all(tables, f"{output_folder(spark, output_dir)}/layers")
+    members = (
+        rows.select("city_id", "source_id", "rule", F.lit(layer).alias("layer"), "tag_value")
+        for layer, rows in stored.items()
     )
+    return reduce(DataFrame.union, members)
 
 
 def prepare_buildings(
@@ -61,28 +56,25 @@ def prepare_buildings(
 ) -> DataFrame:
     """Store each building's centroid, footprint area and construction year as ``prepared_buildings``."""
     placed = place_features(read_input(spark, data_dir, "map_features"), "building", as_of_year=as_of_year)
-    schema = "city_id bigint, feature_id bigint, bldg_x double, bldg_y double, building_area double, year_built int"
-    return _store_flat(buildings_of(placed), schema, output_dir, "prepared_buildings")
+    return _store_prepared(buildings_of(placed), "prepared_buildings", output_dir)
 
 
 def prepare_stops(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each stop's position, once per mode that it serves, as ``prepared_stops``."""
     placed = place_features(read_input(spark, data_dir, "map_features"), "stop")
-    schema = "city_id bigint, feature_id bigint, transport_mode string, stop_x double, stop_y double"
-    return _store_flat(stops_of(placed), schema, output_dir, "prepared_stops")
+    return _store_prepared(stops_of(placed), "prepared_stops", output_dir)
 
 
 def prepare_green_spaces(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each green space's area and centroid, once per rule that it meets, as ``prepared_green_spaces``."""
     placed = place_features(read_input(spark, data_dir, "map_features"), "green")
-    schema = "city_id bigint, feature_id bigint, rule string, green_area double, green_x double, green_y double"
-    return _store_flat(green_spaces_of(placed), schema, output_dir, "prepared_green_spaces")
+    return _store_prepared(green_spaces_of(placed), "prepared_green_spaces", output_dir)
 
 
 def prepare_streets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each edge's length and width as ``prepared_streets``. An unreadable width counts as 5 m."""
-    schema = "edge_id bigint, city_id bigint, street_length double, street_width double"
-    return _store_flat(measure_streets(read_input(spark, data_dir, "street_edges")), schema, output_dir, "prepared_streets")
+    streets = measure_streets(read_input(spark, data_dir, "street_edges"))
+    return _store_prepared(streets, "prepared_streets", output_dir)
 
 
 def load_flat_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -90,30 +82,23 @@ def load_flat_tables(spark: SparkSession, data_dir: str, output_dir: str | None
 
     The report has a row for every table and every city that is ``listed`` in ``cities`` or has any rows.
     """
-    cities = read_input(spark, data_dir, "cities")
-    tables = {name: read_input(spark, data_dir, name) for name in FLAT_TABLES}
-    tables["buildings"] = with_whole_years(tables["buildings"])
-    output_dir = output_folder(spark, output_dir)
-    stored = dict(zip(tables, store_all({f"{output_dir}/{name}": rows for name, rows in tables.items()})))
-
-    rows = reduce(
-        DataFrame.union,
-        (
-            table.selectExpr("city_id", f"'{name}' AS source", f"{'year_built IS NULL' if name == 'buildings' else 'false'} AS no_year")
-            for name, table in {**stored, "cities": cities}.items()
-        ),
-    )
+    cities, buildings, *others = read_inputs(spark, data_dir, "cities", *FLAT_TABLES)
+    tables = dict(zip(FLAT_TABLES, [buildings.withColumn("year_built", whole_year()), *others]))
+    stored = store_all(tables, output_folder(spark, output_dir))
+    undated = stored["buildings"].where("year_built IS NULL")
     return (
-        rows.groupBy("city_id")
-        .agg(
-            *(F.expr(f"count_if(source = '{name}') AS {name}") for name in FLAT_TABLES),
-            F.expr("count_if(no_year) AS no_year"),
-            F.expr("bool_or(source = 'cities') AS listed"),
+        rows_by_city({**stored, "undated": undated, "listings": cities})
+        .unpivot(["city_id", "undated", "listings"], list(FLAT_TABLES), "table_name", "row_count")
+        .selectExpr(
+            "city_id",
+            "table_name",
+            "row_count",
+            "IF(table_name = 'buildings', undated, 0) AS null_years",
+            "listings > 0 AS listed",
         )
-        .unpivot(["city_id", "no_year", "listed"], list(FLAT_TABLES), "table_name", "row_count")
-        .selectExpr("city_id", "table_name", "row_count", "IF(table_name = 'buildings', no_year, 0) AS null_years", "listed")
     )
 
 
-def _store_flat(rows: DataFrame, schema: str, output_dir: str | None, table: str) -> DataFrame:
-    return store(rows.to(StructType.fromDDL(schema)), f"{output_folder(rows.sparkSession, output_dir)}/{table}")
+def _store_prepared(rows: DataFrame, table: str, output_dir: str | None) -> DataFrame:
+    declared = StructType.fromDDL(PREPARED_SCHEMAS[table])
+    return store(rows.to(declared), f"{output_folder(rows.sparkSession, output_dir)}/{table}")

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityreach.domain.features import FEATURE_KEY, tag_rows, with_tags
-from cityreach.functions.tags import present_tags
-from cityreach.functions.years import AS_OF_YEAR, YEAR_TAGS, tag_years, year_in_text
+from cityreach.functions.years import AS_OF_YEAR, YEAR_TAGS, tag_year, year_in_text
+from cityreach.operators.skew import lookup_table
 from cityreach.sources.inputs import read_input
 
 # 2^14 registers give a standard error of 0.8%.
@@ -14,7 +14,7 @@ _SKETCH_BITS = 14
 
 def normalize_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per feature and tag, whether the tags came as a map or as text. Null values count as absent."""
-    return tag_rows(read_input(spark, data_dir, "map_features"))
+    return tag_rows(read_input(spark, data_dir, "map_features")).distinct()
 
 
 def parse_year(spark: SparkSession, data_dir: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
@@ -24,24 +24,26 @@ def parse_year(spark: SparkSession, data_dir: str, as_of_year: int = AS_OF_YEAR)
         .where(F.col("tag_key").isin(*YEAR_TAGS))
         .groupBy(F.col("tag_value").alias("year_text"))
         .agg(F.count("*").alias("uses"))
-        .withColumn("parsed_year", year_in_text("year_text", as_of_year))
+        .withColumn("parsed_year", year_in_text(F.col("year_text"), as_of_year))
     )
 
 
 def year_from_tags(spark: SparkSession, data_dir: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """For each feature with year tags: how many it has, which one supplies its year, and whether they disagree."""
-    year_tags = " + ".join(f"int(tags['{key}'] IS NOT NULL)" for key in YEAR_TAGS)
-    sources = " ".join(f"WHEN years[{i}] IS NOT NULL THEN '{key}'" for i, key in enumerate(YEAR_TAGS))
+    year_tags = sum(F.col("tags")[key].isNotNull().cast("int") for key in YEAR_TAGS)
+    years = [F.col(key) for key in YEAR_TAGS]
+    source_tag = F.coalesce(*(F.when(year.isNotNull(), key) for key, year in zip(YEAR_TAGS, years)))
     return (
         with_tags(read_input(spark, data_dir, "map_features"))
-        .select(*FEATURE_KEY, F.expr(f"{year_tags} AS year_tags"), tag_years(as_of_year=as_of_year).alias("years"))
+        .withColumn("year_tags", year_tags)
         .where("year_tags > 0")
-        .selectExpr(
+        .withColumns({key: tag_year(key, as_of_year) for key in YEAR_TAGS})
+        .select(
             *FEATURE_KEY,
             "year_tags",
-            f"CASE {sources} END AS source_tag",
-            "get(array_compact(years), 0) AS year_built",
-            "size(array_distinct(array_compact(years))) > 1 AS conflicting",
+            source_tag.alias("source_tag"),
+            F.coalesce(*years).alias("year_built"),
+            (~F.least(*years).eqNullSafe(F.greatest(*years))).alias("conflicting"),
         )
         .distinct()
     )
@@ -52,23 +54,21 @@ def tag_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Values are shuffled as hashes and counted by HyperLogLog sketches, so long notes cost nothing.
     """
-    hashed = F.transform(F.map_entries(present_tags()), lambda tag: F.struct(tag.key.alias("tag_key"), F.xxhash64(tag.value).alias("value")))
-    features = (
-        with_tags(read_input(spark, data_dir, "map_features"))
-        .select(*FEATURE_KEY, F.sort_array(hashed).alias("tags"))
-        .distinct()
-    )
-    # A null tag on every feature counts the city's features in the same pass.
+    features = read_input(spark, data_dir, "map_features")
+    city_sizes = features.groupBy("city_id").agg(F.count_distinct("feature_id").alias("all_features"))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("value_hash", _SKETCH_BITS))
     return (
-        features.selectExpr("city_id", "inline(array_append(tags, NULL))")
+        tag_rows(features)
+        .select(*FEATURE_KEY, "tag_key", F.xxhash64("tag_value").alias("value_hash"))
+        .distinct()
         .groupBy("city_id", "tag_key")
-        .agg(F.count("*").alias("feature_count"), F.hll_sketch_estimate(F.hll_sketch_agg("value", _SKETCH_BITS)).alias("estimate"))
+        .agg(F.count("*").alias("feature_count"), estimate.alias("estimate"))
+        .join(lookup_table(city_sizes), "city_id")
         .selectExpr(
             "city_id",
             "tag_key",
             "feature_count",
-            "100D * feature_count / max(feature_count) OVER (PARTITION BY city_id) AS coverage_pct",
+            "100D * feature_count / all_features AS coverage_pct",
             "least(feature_count, greatest(1, estimate)) AS distinct_values",
         )
-        .where("tag_key IS NOT NULL")
     )

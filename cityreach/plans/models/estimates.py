@@ -2,13 +2,15 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cityreach.domain.features import DEFAULT_STREET_WIDTH, FEATURE_KEY, layer_shapes
+from cityreach.functions.geometry import cell_of
 from cityreach.functions.numbers import plain_number
 from cityreach.functions.years import AS_OF_YEAR, known_year
-from cityreach.operators.backoff import shrunk_mean_sql, with_held_out_means
+from cityreach.operators.backoff import shrunk_mean, with_held_out_means
+from cityreach.operators.shapes import measure_shapes
 from cityreach.operators.skew import lookup_table
 from cityreach.sources.inputs import read_input
 from cityreach.sources.scratch import materialize, output_folder
@@ -18,6 +20,7 @@ log = logging.getLogger(__name__)
 
 BUILDING_USES = ("house", "apartments", "garage", "shed", "commercial", "industrial", "school")
 
+_CELL = ["cell_x", "cell_y", "city_id"]
 # Nested cells around a building, in metres, widest first.
 _YEAR_CELLS = (2000, 1000, 500, 250, 125)
 # A medieval church says little about its neighbours, so older years are learned from as this one.
@@ -34,47 +37,30 @@ def predict_building_year(spark: SparkSession, data_dir: str, output_dir: str |
     Quarters are built at one time, so the estimate narrows from the city's other buildings down to those in the same
     125 m cell. Its error and that of the city median are logged and stored as ``year_errors``.
     """
-    cells = [f"cell_{size}" for size in _YEAR_CELLS]
-    buildings = (
-        read_input(spark, data_dir, "buildings")
-        .withColumn("known_year", known_year().cast("int"))
-        .selectExpr(
-            "building_id",
-            "city_id",
-            "known_year",
-            f"IF(known_year IS NULL, 0, least({AS_OF_YEAR}, greatest({_OLDEST_TYPICAL_YEAR}, known_year))) AS own_sum",
-            "int(known_year IS NOT NULL) AS own_count",
-            *(f"floor(bldg_{axis} / {_YEAR_CELLS[-1]}) AS cell_{axis}" for axis in "xy"),
-        )
+    smallest = _YEAR_CELLS[-1]
+    buildings = read_input(spark, data_dir, "buildings").select(
+        "building_id",
+        "city_id",
+        known_year().alias("known_year"),
+        F.coalesce(_clamp(known_year(), _OLDEST_TYPICAL_YEAR, AS_OF_YEAR), F.lit(0)).alias("own_sum"),
+        known_year().isNotNull().cast("int").alias("own_count"),
+        cell_of("bldg_x", smallest).alias("cell_x"),
+        cell_of("bldg_y", smallest).alias("cell_y"),
     )
-    finest = ["city_id", "cell_x", "cell_y"]
-    by_city = buildings.groupBy("city_id").agg(
-        F.sum("own_sum").alias("sum_city"), F.sum("own_count").alias("count_city"), F.median("known_year").alias("city_median")
+    cities = buildings.groupBy("city_id").agg(
+        F.sum("own_sum").alias("sum_city"),
+        F.sum("own_count").alias("count_city"),
+        F.median("known_year").alias("city_median"),
     )
-    by_cell = (
-        buildings.groupBy(*finest)
-        .agg(F.sum("own_sum").alias("sum"), F.sum("own_count").alias("count"))
-        .selectExpr(
-            "*",
-            *(
-                f"struct(floor(cell_x / {size // _YEAR_CELLS[-1]}), floor(cell_y / {size // _YEAR_CELLS[-1]})) AS {cell}"
-                for size, cell in zip(_YEAR_CELLS, cells)
-            ),
-        )
-        .selectExpr(
-            *finest,
-            *(
-                f"sum({total}) OVER (PARTITION BY city_id, {', '.join(cells[: depth + 1])}) AS {total}_{cell}"
-                for depth, cell in enumerate(cells)
-                for total in ("sum", "count")
-            ),
-        )
+    other_buildings = (
+        (F.col(f"sum_{level}") - F.col("own_sum"), F.col(f"count_{level}") - F.col("own_count"))
+        for level in ("city", *_YEAR_CELLS)
     )
-    others = [(f"sum_{level} - own_sum", f"count_{level} - own_count") for level in ("city", *cells)]
     predicted = materialize(
-        buildings.join(lookup_table(by_city), "city_id")
-        .join(lookup_table(by_cell), finest)
-        .selectExpr("building_id", "city_id", "known_year", f"{shrunk_mean_sql(others, _FALLBACK_YEAR)} AS predicted_year", "city_median")
+        buildings.join(lookup_table(cities), "city_id")
+        .join(lookup_table(_nested_cell_totals(buildings)), _CELL)
+        .withColumn("predicted_year", shrunk_mean(other_buildings, _FALLBACK_YEAR))
+        .select("building_id", "city_id", "known_year", "predicted_year", "city_median")
     )
     errors = predicted.selectExpr(
         "count(known_year) AS labels",
@@ -91,22 +77,23 @@ def predict_street_width(spark: SparkSession, data_dir: str, output_dir: str | N
     The edges of one mapped road repeat its width, so they are held out together. The error and that of the default
     width are logged and stored as ``width_errors``.
     """
-    edges = (
-        read_input(spark, data_dir, "street_edges")
-        .withColumn("stated_width", F.nullif(plain_number("width"), F.lit(0.0)))
-        # Both are free text, so they are hashed to a fixed number of classes.
-        .selectExpr("*", "pmod(xxhash64(highway), 1024) AS road_class", "pmod(xxhash64(lanes), 128) AS lane_class")
+    edges = read_input(spark, data_dir, "street_edges").withColumn("stated_width", F.nullifzero(plain_number("width")))
+    # Both traits are free text, so they are hashed to a fixed number of classes.
+    traits = {
+        "road_class": F.pmod(F.xxhash64("highway"), F.lit(1024)),
+        "lane_class": F.pmod(F.xxhash64("lanes"), F.lit(128)),
+    }
+    stated = F.col("stated_width")
+    label = F.floor(_LOG_STEPS * F.ln(_clamp(stated, *_PLAUSIBLE_WIDTHS) / DEFAULT_STREET_WIDTH))
+    predicted = (
+        with_held_out_means(edges.withColumns(traits), {"log_width": label}, list(traits), unit="way_id")
+        .withColumn("predicted_width", DEFAULT_STREET_WIDTH * F.exp(F.col("log_width") / _LOG_STEPS))
+        .select("edge_id", "city_id", "stated_width", "predicted_width")
     )
-    narrowest, widest = _PLAUSIBLE_WIDTHS
-    relative = f"least({widest}D, greatest({narrowest}D, stated_width)) / {DEFAULT_STREET_WIDTH}D"
-    label = {"log_width": f"IF(stated_width IS NULL, NULL, floor({_LOG_STEPS} * ln({relative})))"}
-    predicted = with_held_out_means(edges, label, ["road_class", "lane_class"], unit="way_id").selectExpr(
-        "edge_id", "city_id", "stated_width", f"{DEFAULT_STREET_WIDTH}D * exp(log_width / {_LOG_STEPS}) AS predicted_width"
-    )
-    errors = predicted.selectExpr(
-        "count(stated_width) AS labels",
-        "avg(abs(predicted_width - stated_width)) AS held_out_error",
-        f"avg(abs({DEFAULT_STREET_WIDTH}D - stated_width)) AS default_width_error",
+    errors = predicted.agg(
+        F.count(stated).alias("labels"),
+        F.avg(F.abs(stated - F.col("predicted_width"))).alias("held_out_error"),
+        F.avg(F.abs(stated - DEFAULT_STREET_WIDTH)).alias("default_width_error"),
     )
     _report(errors, output_dir, "width_errors")
     return predicted
@@ -119,27 +106,30 @@ def classify_building_use(spark: SparkSession, data_dir: str, output_dir: str |
     A feature's copies in other cities are held out with it. The accuracy and the share of the commonest use are
     logged and stored as ``use_accuracy``.
     """
-    buildings = materialize(
-        layer_shapes(read_input(spark, data_dir, "map_features"), "building")
-        .selectExpr(
-            *FEATURE_KEY,
-            f"IF(tags['building'] IN {BUILDING_USES}, tags['building'], NULL) AS stated_use",
-            "least(16, floor(log2(1 + area))) AS size_class",
-            "least(4, greatest(0, try_cast(tags['building:levels'] AS int))) AS floors",
-            "floor(3 * log2(1 + area)) % 3 AS size_step",
-            "coalesce(tags['addr:street'], tags['addr:housenumber']) IS NOT NULL AS has_address",
-        )
-        .distinct()
+    tags = F.col("tags")
+    footprints = layer_shapes(read_input(spark, data_dir, "map_features"), "building").select(
+        *FEATURE_KEY,
+        F.when(tags["building"].isin(*BUILDING_USES), tags["building"]).alias("stated_use"),
+        F.coalesce(_clamp(tags["building:levels"].try_cast("int"), 0, 4), F.lit(0)).alias("floors"),
+        F.coalesce(tags["addr:street"], tags["addr:housenumber"]).isNotNull().alias("has_address"),
+        "geom_type",
+        "shapes",
+    )
+    # A size class spans a doubling of the area, in three steps.
+    sizes = ("least(16, floor(log2(1 + area))) AS size_class", "floor(3 * log2(1 + area)) % 3 AS size_step")
+    buildings = materialize(measure_shapes(footprints).selectExpr("*", *sizes))
+
+    shares = {use: (F.col("stated_use") == use).cast("int") for use in BUILDING_USES}
+    largest_share = F.greatest(*BUILDING_USES)
+    likeliest = F.coalesce(*(F.when(F.col(use) == largest_share, use) for use in BUILDING_USES))
+    traits = ["size_class", "floors", "size_step", "has_address"]
+    predicted = with_held_out_means(buildings, shares, traits, unit="feature_id").select(
+        *FEATURE_KEY, "stated_use", likeliest.alias("predicted_use")
     )
-    shares = {use: f"int(stated_use = '{use}')" for use in BUILDING_USES}
-    likeliest = " ".join(f"WHEN {use} THEN '{use}'" for use in BUILDING_USES)
-    predicted = with_held_out_means(
-        buildings, shares, ["size_class", "floors", "size_step", "has_address"], unit="feature_id"
-    ).selectExpr(*FEATURE_KEY, "stated_use", f"CASE greatest({', '.join(BUILDING_USES)}) {likeliest} END AS predicted_use")
     accuracy = (
         predicted.where("stated_use IS NOT NULL")
         .groupBy("stated_use")
-        .agg(F.count("*").alias("labels"), F.expr("count_if(predicted_use = stated_use) AS hits"))
+        .agg(F.expr("count(*) AS labels"), F.expr("count_if(predicted_use = stated_use) AS hits"))
         .selectExpr(
             "coalesce(sum(labels), 0) AS labels",
             "sum(hits) / sum(labels) AS held_out_accuracy",
@@ -150,6 +140,24 @@ def classify_building_use(spark: SparkSession, data_dir: str, output_dir: str |
     return predicted
 
 
+def _nested_cell_totals(buildings: DataFrame) -> DataFrame:
+    """Each smallest cell with ``sum_<size>`` and ``count_<size>`` of the known years in the cells around it."""
+    cells = buildings.groupBy(*_CELL).agg(F.sum("own_sum").alias("sum"), F.sum("own_count").alias("count"))
+    enclosing, totals = [], []
+    for size in _YEAR_CELLS:
+        across = size // _YEAR_CELLS[-1]
+        cells = cells.withColumns({f"x_{size}": cell_of("cell_x", across), f"y_{size}": cell_of("cell_y", across)})
+        # With the wider cells among its keys, a window reuses their shuffle.
+        enclosing += [f"x_{size}", f"y_{size}"]
+        window = Window.partitionBy(*enclosing, "city_id")
+        totals += [F.sum(name).over(window).alias(f"{name}_{size}") for name in ("sum", "count")]
+    return cells.select(*_CELL, *totals)
+
+
+def _clamp(value: Column, lowest: float, highest: float) -> Column:
+    return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
+
+
 def _report(figures: DataFrame, output_dir: str | None, table: str) -> None:
     stored = store(figures, f"{output_folder(figures.sparkSession, output_dir)}/{table}", partition_by=())
     log.info("%s: %s", table, stored.first().asDict())

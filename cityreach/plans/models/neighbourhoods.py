@@ -1,5 +1,6 @@
 """Types of neighbourhood that recur across cities."""
 
+import math
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -7,15 +8,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityreach.domain.access import NEAR_GREEN, NEAR_TRANSIT
+from cityreach.domain.access import has_green_nearby, has_transit_nearby
 from cityreach.domain.analysis import read_results
+from cityreach.functions.geometry import cell_of
 from cityreach.functions.numbers import percentage_where
 from cityreach.session import side_by_side
-from cityreach.sources.scratch import materialize_with
+from cityreach.sources.scratch import materialize, materialize_with
 
 CELL_SIZE = 500
-# What is compared of two neighbourhoods: density, building size, transit access and green access.
-PROFILE = ("log1p(building_count)", "log1p(avg_building_area)", "transit_pct", "green_pct")
 
 _CELL = ["city_id", "cell_x", "cell_y"]
 _CELLS_PER_TASK = 100_000
@@ -23,25 +23,25 @@ _RESTARTS = 3
 
 
 def neighbourhood_types(spark: SparkSession, data_dir: str, types: int = 5) -> DataFrame:
-    """Every 500 m cell with served buildings, with its figures and its ``type_id`` from k-means on the ``PROFILE``.
+    """Every 500 m cell with served buildings, with its figures and its ``type_id`` from k-means.
 
-    Each part of the profile is standardised over all cells. The best of a few seeded fits is kept.
+    Cells are compared by density, building size, transit access and green access, each standardised over all
+    cells. The best of a few seeded fits is kept.
     """
-    cells = (
+    profile = [F.log1p("building_count"), F.log1p("avg_building_area"), F.col("transit_pct"), F.col("green_pct")]
+    cells, moments = materialize_with(
         read_results(spark, data_dir)
-        .groupBy("city_id", *(F.expr(f"floor(bldg_{axis} / {CELL_SIZE}) AS cell_{axis}") for axis in "xy"))
+        .withColumns({"cell_x": cell_of("bldg_x", CELL_SIZE), "cell_y": cell_of("bldg_y", CELL_SIZE)})
+        .groupBy(*_CELL)
         .agg(
             F.count("*").alias("building_count"),
             F.avg("building_area").alias("avg_building_area"),
-            percentage_where(NEAR_TRANSIT).alias("transit_pct"),
-            percentage_where(NEAR_GREEN).alias("green_pct"),
-        )
-    )
-    cells, moments = materialize_with(
-        cells,
-        count="count(*)",
-        means=f"array({', '.join(f'avg({part})' for part in PROFILE)})",
-        deviations=f"array({', '.join(f'stddev_pop({part})' for part in PROFILE)})",
+            percentage_where(has_transit_nearby()).alias("transit_pct"),
+            percentage_where(has_green_nearby()).alias("green_pct"),
+        ),
+        count=F.count("*"),
+        means=F.array(*map(F.avg, profile)),
+        deviations=F.array(*map(F.stddev_pop, profile)),
     )
     if not moments["count"]:
         return cells.withColumn("type_id", F.lit(0))
@@ -49,12 +49,16 @@ def neighbourhood_types(spark: SparkSession, data_dir: str, types: int = 5) -> D
     # Single precision hides the order in which sums were taken, and a fixed layout of the rows fixes the seeded
     # start, so the same input gives the same types on any cluster.
     standardised = (
-        f"float(({part} - {mean}D) / {deviation}D)" if deviation > 1e-9 else "0F"
-        for part, mean, deviation in zip(PROFILE, moments["means"], moments["deviations"])
+        ((part - mean) / deviation if deviation > 1e-9 else F.lit(0)).cast("float")
+        for part, mean, deviation in zip(profile, moments["means"], moments["deviations"])
+    )
+    tasks = math.ceil(moments["count"] / _CELLS_PER_TASK)
+    profiled = materialize(
+        cells.withColumn("features", array_to_vector(F.array(*standardised)))
+        .repartition(tasks, *_CELL)
+        .sortWithinPartitions(*_CELL)
     )
-    profiled = cells.withColumn("features", array_to_vector(F.expr(f"array({', '.join(standardised)})")))
-    tasks = max(2, -(-moments["count"] // _CELLS_PER_TASK))
-    training = profiled.repartition(tasks, *_CELL).sortWithinPartitions(*_CELL).select("features")
-    fits = (KMeans(k=types, seed=seed, maxIter=100, tol=0.01, predictionCol="type_id") for seed in range(_RESTARTS))
-    models = side_by_side(spark, *(partial(fit.fit, training) for fit in fits))
+    # Unlike the block solver, the row solver copes with fewer distinct profiles than types.
+    k_means = partial(KMeans, k=types, maxIter=100, tol=0.01, solver="row", predictionCol="type_id")
+    models = side_by_side(spark, *(partial(k_means(seed=seed).fit, profiled) for seed in range(_RESTARTS)))
     return min(models, key=lambda model: model.summary.trainingCost).transform(profiled).drop("features")

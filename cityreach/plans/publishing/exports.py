@@ -1,27 +1,30 @@
 """Publish the analysis of the flat tables, and read published folders back."""
 
 import logging
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cityreach.domain.analysis import Analysis, read_results
-from cityreach.domain.documents import building_files, city_files, metrics_files
+from cityreach.domain.analysis import FlatTables, read_results
+from cityreach.domain.documents import NESTED_FIGURES, building_files, city_figures, metrics_files
+from cityreach.operators.skew import lookup_table
 from cityreach.sources.inputs import read_input
 from cityreach.sources.scratch import materialize, output_folder
 from cityreach.sources.site import DOCUMENT_FIELDS, DOCUMENT_SUFFIX, FEATURES_PER_FILE, GEOJSON_SUFFIX, Site
 
 log = logging.getLogger(__name__)
 
-# The metrics that cities are compared on, each with the order that puts the leading city first.
-RANKED_METRICS = {
-    "avg_transport_distance": "ascending",
-    "transit_accessibility_pct": "descending",
-    "green_accessibility_pct": "descending",
-    "green_space_ratio": "descending",
-    "building_to_street_ratio": "descending",
-    "median_building_year": "ascending",
-}
+# The metrics that cities are compared on, and those of them in which the smallest value leads.
+RANKED_METRICS = [
+    "avg_transport_distance",
+    "transit_accessibility_pct",
+    "green_accessibility_pct",
+    "green_space_ratio",
+    "building_to_street_ratio",
+    "median_building_year",
+]
+SMALLEST_LEADS = ["avg_transport_distance", "median_building_year"]
 
 
 def export_building_geojson(
@@ -31,9 +34,9 @@ def export_building_geojson(
 
     A large city is spread over FeatureCollections of about ``features_per_file`` buildings.
     """
-    files = building_files(materialize(read_results(spark, data_dir)), features_per_file=features_per_file)
+    files = building_files(materialize(read_results(spark, data_dir)), features_per_file)
     site = Site(spark, output_folder(spark, output_dir))
-    site.publish(files, site.entries(GEOJSON_SUFFIX), site.next_run())
+    site.publish(files, GEOJSON_SUFFIX)
     return site.read_features().selectExpr(
         "properties.id",
         "city_id",
@@ -55,16 +58,18 @@ def export_city_metrics_json(spark: SparkSession, data_dir: str, output_dir: str
 
     Returns every number or null in the documents as read back, under its dotted ``path``.
     """
-    scalars = ", ".join(f"'{key}', double({key})" for key, kind in DOCUMENT_FIELDS.items() if "<" not in kind)
-    modes = "transform_keys(transport_mode_distribution, (mode, stops) -> 'transport_mode_distribution.' || mode)"
-    ages = (
-        f"""map_from_entries(transform(building_age_distribution,
-            age -> struct('building_age_distribution.' || age.age_period || '.{figure}', age.{figure})))"""
-        for figure in ("count", "percentage")
-    )
-    return _publish_documents(spark, data_dir, output_dir).selectExpr(
-        "city_id", f"explode(map_concat(map({scalars}), {modes}, {', '.join(ages)})) AS (path, value)"
+
+    def leaf(value: Column, *path: Column | str) -> Column:
+        return F.struct(F.concat_ws(".", *map(F.lit, path)).alias("path"), value.cast("double").alias("value"))
+
+    modes, periods = NESTED_FIGURES
+    leaves = F.concat(
+        F.array(*(leaf(F.col(key), key) for key in DOCUMENT_FIELDS if key not in NESTED_FIGURES)),
+        F.transform(F.map_entries(modes), lambda mode: leaf(mode.value, modes, mode.key)),
+        F.transform(periods, lambda period: leaf(period["count"], periods, period.age_period, "count")),
+        F.transform(periods, lambda period: leaf(period.percentage, periods, period.age_period, "percentage")),
     )
+    return _publish_documents(spark, data_dir, output_dir).select("city_id", F.inline(leaves))
 
 
 def city_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -74,18 +79,19 @@ def city_comparison(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def rank_cities(documents: DataFrame, cities: DataFrame) -> DataFrame:
     """One row per document and ranked metric. Values equal to six decimals share a rank, and nulls have none."""
-    ascending = ", ".join(f"'{metric}'" for metric, order in RANKED_METRICS.items() if order == "ascending")
-    best_first = f"round(value, 6) * IF(metric IN ({ascending}), 1, -1) NULLS LAST"
+    same_metric = Window.partitionBy("metric")
+    direction = F.when(F.col("metric").isin(SMALLEST_LEADS), 1).otherwise(-1)
+    leader_first = same_metric.orderBy((direction * F.round("value", 6)).asc_nulls_last())
     return (
-        documents.unpivot("city_id", list(RANKED_METRICS), "metric", "value")
+        documents.unpivot("city_id", RANKED_METRICS, "metric", "value")
         .join(cities.select("city_id", "place_name"), "city_id", "left")
-        .selectExpr(
+        .select(
             "city_id",
             "metric",
             "place_name",
             "value",
-            f"IF(value IS NULL, NULL, rank() OVER (PARTITION BY metric ORDER BY {best_first})) AS city_rank",
-            "int(count(value) OVER (PARTITION BY metric)) AS cities_ranked",
+            F.when(F.col("value").isNotNull(), F.rank().over(leader_first)).alias("city_rank"),
+            F.count("value").over(same_metric).cast("int").alias("cities_ranked"),
         )
     )
 
@@ -96,24 +102,32 @@ def publish_unfinished_cities(spark: SparkSession, data_dir: str, output_dir: st
     The cities are dealt into ``waves``, each recorded as finished on its own, so a stop costs at most one wave.
     Returns, for every published city, what its files hold and the run that finished it.
     """
+    tables = FlatTables.read(spark, data_dir)
     site = Site(spark, output_dir)
-    run = site.next_run()
-    unfinished = Analysis.from_flat_tables(spark, data_dir).without(site.finished_cities())
+    finished = lookup_table(site.finished_cities())
+    run = 1 + (finished.agg(F.max("finished_in_run")).first()[0] or 0)
+    unfinished = tables.buildings.join(finished, "city_id", "left_anti")
     for wave in range(waves):
-        analysis = unfinished.where(F.pmod(F.xxhash64("city_id"), F.lit(waves)) == wave).computed()
-        if not analysis.metrics.isEmpty():
-            site.publish(city_files(analysis), site.entries().join(analysis.metrics, "city_id", "left_semi"), run)
+        buildings = unfinished.where(F.pmod(F.xxhash64("city_id"), F.lit(waves)) == wave)
+        if not buildings.isEmpty():
+            results = materialize(replace(tables, buildings=buildings).results())
+            files = building_files(results).union(metrics_files(city_figures(tables, results)))
+            written = site.publish(files, GEOJSON_SUFFIX, DOCUMENT_SUFFIX, keep_other_cities=True)
+            site.mark_finished(written.select("city_id").distinct(), run)
             log.info("Run %d finished wave %d of %d", run, wave + 1, waves)
 
-    features = site.read_features().groupBy("city_id").agg(
-        F.count("*").alias("features"), F.count_distinct("properties.id").alias("distinct_ids")
+    features = (
+        site.read_features()
+        .groupBy("city_id")
+        .agg(F.count("*").alias("features"), F.count_distinct("properties.id").alias("distinct_ids"))
     )
-    documents = site.read_documents().select("city_id", "total_buildings", "avg_transport_distance", "green_accessibility_pct")
+    figures = ("total_buildings", "avg_transport_distance", "green_accessibility_pct")
+    documents = site.read_documents().select("city_id", *figures)
     return features.join(documents, "city_id").join(site.finished_cities(), "city_id")
 
 
 def _publish_documents(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
-    files = metrics_files(Analysis.from_flat_tables(spark, data_dir).computed())
+    tables = FlatTables.read(spark, data_dir)
     site = Site(spark, output_folder(spark, output_dir))
-    site.publish(materialize(files), site.entries(DOCUMENT_SUFFIX), site.next_run())
+    site.publish(metrics_files(city_figures(tables, tables.results())), DOCUMENT_SUFFIX)
     return site.read_documents()

@@ -1,17 +1,21 @@
 """The whole job: raw map features and street edges in, published GeoJSON and metrics documents out."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityreach.domain.access import ACCESS_COLUMNS
-from cityreach.domain.analysis import Analysis
-from cityreach.domain.documents import city_files, output_prefix
+from cityreach.domain.analysis import FlatTables
+from cityreach.domain.documents import NESTED_FIGURES, building_files, city_figures, metrics_files, output_prefix
+from cityreach.domain.features import LAYERS, measure_streets, place_features
 from cityreach.functions.years import AS_OF_YEAR
+from cityreach.operators.skew import lookup_table
+from cityreach.session import side_by_side
 from cityreach.sources.inputs import read_inputs, read_optional_input
-from cityreach.sources.scratch import output_folder
-from cityreach.sources.site import Site
+from cityreach.sources.scratch import materialize, output_folder
+from cityreach.sources.site import DOCUMENT_SUFFIX, GEOJSON_SUFFIX, Site
 from cityreach.sources.tables import store
 
 log = logging.getLogger(__name__)
@@ -27,11 +31,12 @@ def analyze_all_cities(
     A city without buildings is skipped. What happened to each city is logged and stored as ``_run_summary``.
     """
     cities, features = read_inputs(spark, data_dir, "cities", "map_features")
-    edges = read_optional_input(spark, data_dir, "street_edges")
-    analysis = Analysis.from_raw_tables(features, edges, as_of_year).limited_to(cities).computed()
+    cities = _with_prefixes(cities)
+    placed = place_features(features, *LAYERS, as_of_year=as_of_year)
+    tables = _flat_tables(placed, data_dir, lambda rows: rows.join(cities, "city_id", "left_semi"))
     site = Site(spark, output_folder(spark, output_dir))
-    _publish_and_report(analysis, cities, site, replaces=site.entries())
-    return cities.select("city_id", "place_name").join(analysis.metrics, "city_id")
+    figures = _publish(tables, materialize(tables.results()), cities, site, keep_other_cities=False)
+    return figures.drop("prefix", *NESTED_FIGURES)
 
 
 def analyze_one_city(
@@ -47,20 +52,21 @@ def analyze_one_city(
     an error is logged, nothing is written and there are no rows.
     """
     cities, features = read_inputs(spark, data_dir, "cities", "map_features")
-    cities = cities.where(F.col("place_name") == place_name)
+    cities = _with_prefixes(cities.where(F.col("place_name") == place_name))
     # As literals, the ids of the few towns of that name reach the scans as a filter.
-    in_city = F.col("city_id").isin([city.city_id for city in cities.select("city_id").collect()])
-    edges = read_optional_input(spark, data_dir, "street_edges", where=in_city)
-    analysis = Analysis.from_raw_tables(features.where(in_city), edges, as_of_year).computed()
-    if analysis.metrics.isEmpty():
+    in_city = F.col("city_id").isin([city.city_id for city in cities.collect()])
+    placed = place_features(features, *LAYERS, as_of_year=as_of_year)
+    tables = _flat_tables(placed, data_dir, lambda rows: rows.where(in_city))
+    results = materialize(tables.results())
+    if results.isEmpty():
         log.error("Nothing was written for %s: no such city, or it has no buildings", place_name)
     else:
         site = Site(spark, output_folder(spark, output_dir))
-        _publish_and_report(analysis, cities, site, replaces=site.entries().join(analysis.metrics, "city_id", "left_semi"))
-    return analysis.results.withColumn("place_name", F.lit(place_name)).select(
+        _publish(tables, results, cities, site, keep_other_cities=True)
+    return results.select(
         "city_id",
         F.col("building_id").alias("feature_id"),
-        output_prefix().alias("output_prefix"),
+        output_prefix(F.lit(place_name)).alias("output_prefix"),
         "bldg_x",
         "bldg_y",
         "building_area",
@@ -69,10 +75,41 @@ def analyze_one_city(
     )
 
 
-def _publish_and_report(analysis: Analysis, cities: DataFrame, site: Site, replaces: DataFrame) -> None:
-    site.publish(city_files(analysis, cities), replaces, site.next_run())
-    for city in store(analysis.summary(cities), f"{site.path}/_run_summary", partition_by=()).toLocalIterator():
+def _with_prefixes(cities: DataFrame) -> DataFrame:
+    return lookup_table(cities.select("city_id", "place_name", output_prefix(F.col("place_name")).alias("prefix")))
+
+
+def _flat_tables(placed: DataFrame, data_dir: str, requested: Callable[[DataFrame], DataFrame]) -> FlatTables:
+    """The flat tables of the ``requested`` rows, from a single scan of the features and one of the street edges."""
+
+    def flatten(edges: DataFrame) -> DataFrame:
+        return requested(measure_streets(edges).select("city_id", "street_length", "street_width"))
+
+    spark = placed.sparkSession
+    features, streets = side_by_side(
+        spark,
+        lambda: materialize(requested(placed)),
+        lambda: read_optional_input(spark, data_dir, "street_edges", flatten),
+    )
+    return FlatTables.from_map(features, streets)
+
+
+def _publish(
+    tables: FlatTables, results: DataFrame, cities: DataFrame, site: Site, keep_other_cities: bool
+) -> DataFrame:
+    """Write both outputs of the analysed cities, report on all requested ones, and return the published figures."""
+    figures, geojson = side_by_side(
+        results.sparkSession,
+        lambda: materialize(cities.join(city_figures(tables, results), "city_id")),
+        lambda: building_files(results.join(cities, "city_id")),
+    )
+    files = geojson.union(metrics_files(figures))
+    site.publish(files, GEOJSON_SUFFIX, DOCUMENT_SUFFIX, keep_other_cities=keep_other_cities)
+
+    summary = tables.summary(cities, figures.drop("place_name"))
+    for city in store(summary, f"{site.path}/_run_summary", partition_by=()).toLocalIterator():
         if city.status == "complete":
             log.info("Analysed %s", ", ".join(f"{name}={value}" for name, value in city.asDict().items()))
         else:
             log.warning("Skipped %s (city %d): it has no buildings to analyse", city.place_name, city.city_id)
+    return figures

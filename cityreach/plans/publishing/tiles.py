@@ -1,23 +1,28 @@
 """Vector tiles, so that a map loads only what is in view, however large the city."""
 
+from collections.abc import Callable
+
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityreach.domain.access import NEAR_GREEN, NEAR_TRANSIT, measure_access
+from cityreach.domain.access import has_green_nearby, has_transit_nearby, measure_access
 from cityreach.domain.documents import feature_properties
-from cityreach.domain.features import FEATURE_KEY, buildings_of, green_spaces_of, place_features, stops_of
-from cityreach.functions.geometry import is_polygon_sql, is_usable
+from cityreach.domain.features import FEATURE_KEY, LAYERS, buildings_of, green_spaces_of, place_features, stops_of
+from cityreach.functions.geometry import is_polygon, is_usable
 from cityreach.functions.numbers import percentage_where
-from cityreach.functions.projection import latitude, longitude, web_pixel_sql
+from cityreach.functions.projection import unproject_point, web_pixel
 from cityreach.operators.skew import split_groups, task_count
 from cityreach.sources.inputs import read_input
 from cityreach.sources.scratch import materialize, materialize_with, output_folder
-from cityreach.sources.site import TILE_SUFFIX, Site
+from cityreach.sources.site import TILE_SUFFIX, Site, city_path, part_ending
 from cityreach.sources.vector_tile import EXTENT, encode_tile
 
 _TILE = ["city_id", "zoom", "tile_x", "tile_y"]
-_TILE_SCHEMA = "city_id bigint, zoom int, tile_x bigint, tile_y bigint, part bigint, layer string, features bigint, buildings bigint, content binary"
+_TILE_SCHEMA = (
+    "city_id bigint, zoom int, tile_x bigint, tile_y bigint, part bigint, "
+    "layer string, features bigint, buildings bigint, content binary"
+)
 # An overview tile has at most 32 by 32 points.
 _BLOCK_PIXELS = EXTENT // 32
 # A footprint that spans more tiles is a mapping error, and is drawn as a point.
@@ -39,95 +44,112 @@ def building_vector_tiles(
     ``buildings`` of a city's tiles add up to its total. An overfull tile goes on in ``<y>.part-<n>.mvt``.
     """
     features = read_input(spark, data_dir, "map_features")
-    placed = materialize(place_features(features))
+    placed = materialize(place_features(features, *LAYERS))
+    pixel_x, pixel_y = web_pixel(F.col("lon"), F.col("lat"), EXTENT << max_zoom)
     buildings, totals = materialize_with(
-        measure_access(buildings_of(placed), stops_of(placed), green_spaces_of(placed)).withColumns(
-            {"lon": longitude("bldg_x", "bldg_y"), "lat": latitude("bldg_x", "bldg_y")}
-        ),
-        rows="count(*)",
+        measure_access(buildings_of(placed), stops_of(placed), green_spaces_of(placed))
+        .select("*", *unproject_point("bldg_x", "bldg_y"))
+        .withColumns({"pixel_x": pixel_x, "pixel_y": pixel_y}),
+        rows=F.count("*"),
     )
-    footprints = split_groups(materialize(_footprints(buildings, features, max_zoom)), _TILE, ["id"], features_per_tile)
     tasks = task_count(spark, totals["rows"], features_per_tile)
-    tiles = _encode(footprints, "buildings", tasks)
+    footprints = materialize(_footprints(buildings, features, max_zoom))
+    tiles = _encode(split_groups(footprints, _TILE, "id", features_per_tile), "buildings", tasks)
     if min_zoom < max_zoom:
-        tiles = tiles.union(_encode(_blocks(buildings, min_zoom, max_zoom - 1), "blocks", tasks))
+        tiles = tiles.union(_encode(_blocks(buildings, min_zoom, max_zoom), "blocks", tasks))
 
-    name = f"tile_y || IF(part = 0, '', '.part-' || part) || '{TILE_SUFFIX}'"
-    tiles = materialize(tiles.selectExpr("*", f"concat_ws('/', 'city_id=' || city_id, zoom, tile_x, {name}) AS path"))
-    site = Site(spark, output_folder(spark, output_dir))
-    site.publish(tiles.select("city_id", "path", "content"), site.entries(TILE_SUFFIX), site.next_run())
-    return tiles.withColumn("bytes", F.octet_length("content")).drop("content")
+    files = tiles.select(
+        "*",
+        city_path(F.concat_ws("/", "zoom", "tile_x", "tile_y"), part_ending(TILE_SUFFIX)),
+        F.octet_length("content").alias("bytes"),
+    )
+    return Site(spark, output_folder(spark, output_dir)).publish(files, TILE_SUFFIX)
 
 
 def _footprints(buildings: DataFrame, features: DataFrame, zoom: int) -> DataFrame:
     """Each building in every tile that it touches. It counts in the one that holds its centroid."""
-    pixels = str(EXTENT << zoom)
-    vertex = "array({}, {})".format(*web_pixel_sql("v.lon", "v.lat", pixels))
+
+    def on_map(vertex: Column) -> Column:
+        x, y = web_pixel(vertex.lon, vertex.lat, EXTENT << zoom)
+        return F.struct(x.alias("x"), y.alias("y"))
+
+    def tiles_spanned(axis: str) -> tuple[Column, Column]:
+        centre, outline = F.col(f"pixel_{axis}"), F.col("vertices")[axis]
+        return _tile_of(F.least(centre, F.array_min(outline))), _tile_of(F.greatest(centre, F.array_max(outline)))
+
     outlines = (
-        features.where(is_usable() & F.expr(is_polygon_sql()))
-        .selectExpr(*FEATURE_KEY, f"{_each_vertex_sql('geometry', vertex)} AS shapes")
+        features.where(is_polygon() & is_usable())
+        .select(*FEATURE_KEY, _each_vertex("geometry", on_map).alias("shapes"))
         .distinct()
     )
-    centre = "array({}, {})".format(*web_pixel_sql("lon", "lat", pixels))
-    reach = (
-        f"array_{pick}(transform(concat(array(centre), coalesce(flatten(flatten(shapes)), array())), v -> v[{i}])) DIV {EXTENT} AS {pick}_{axis}"
-        for i, axis in enumerate("xy")
-        for pick in ("min", "max")
-    )
-    fits = f"greatest(max_x - min_x, max_y - min_y) < {_MAX_TILES_ACROSS}"
-    touched = (
-        f"explode(IF({fits}, sequence(min_{axis}, max_{axis}), array(centre[{i}] DIV {EXTENT}))) AS tile_{axis}"
-        for i, axis in enumerate("xy")
-    )
-    in_tile = f"array({{0}}[0] - tile_x * {EXTENT}, {{0}}[1] - tile_y * {EXTENT})"
+    (west, east), (north, south) = tiles_spanned("x"), tiles_spanned("y")
+    is_plausible = F.greatest(east - west, south - north) < _MAX_TILES_ACROSS
+    is_home = (_tile_of(F.col("pixel_x")) == F.col("tile_x")) & (_tile_of(F.col("pixel_y")) == F.col("tile_y"))
     return (
         buildings.join(outlines, FEATURE_KEY, "left")
-        .selectExpr("*", f"{centre} AS centre", f"{zoom} AS zoom")
-        .selectExpr("*", *reach)
-        .selectExpr("*", *touched)
+        .withColumn("vertices", F.flatten(F.flatten("shapes")))
+        .withColumns({name: F.when(is_plausible, F.col(name)) for name in ("shapes", "vertices")})
+        .withColumns({"tile_x": F.explode(F.sequence(west, east)), "tile_y": F.explode(F.sequence(north, south))})
+        .withColumn("zoom", F.lit(zoom))
         .select(
             *_TILE,
             F.col("feature_id").alias("id"),
-            F.expr(f"bigint(centre[0] DIV {EXTENT} = tile_x AND centre[1] DIV {EXTENT} = tile_y) AS buildings"),
-            F.expr(f"{in_tile.format('centre')} AS centre"),
-            F.expr(f"IF({fits}, {_each_vertex_sql('shapes', in_tile.format('v'))}, NULL) AS shapes"),
-            F.struct(F.expr("string(feature_id) AS id"), *feature_properties()).alias("properties"),
+            is_home.cast("bigint").alias("buildings"),
+            _in_tile(F.col("pixel_x"), F.col("pixel_y")).alias("centre"),
+            _each_vertex("shapes", lambda vertex: _in_tile(vertex.x, vertex.y)).alias("shapes"),
+            F.struct(F.col("feature_id").cast("string").alias("id"), *feature_properties()).alias("properties"),
         )
     )
 
 
-def _blocks(buildings: DataFrame, min_zoom: int, max_zoom: int) -> DataFrame:
-    """The buildings summed into one point per small block of each tile."""
-    x, y = web_pixel_sql("lon", "lat", f"shiftleft({EXTENT}L, zoom)")
-    block = f"x % {EXTENT} DIV {_BLOCK_PIXELS} * {EXTENT} + y % {EXTENT} DIV {_BLOCK_PIXELS}"
+def _blocks(buildings: DataFrame, min_zoom: int, footprint_zoom: int) -> DataFrame:
+    """On each zoom below that of the footprints, the buildings summed into one point per small block of a tile."""
+    x, y = F.col("x"), F.col("y")
+    block = F.floor(x % EXTENT / _BLOCK_PIXELS) * EXTENT + F.floor(y % EXTENT / _BLOCK_PIXELS)
     return (
-        buildings.selectExpr("*", f"explode(sequence({min_zoom}, {max_zoom})) AS zoom")
-        .selectExpr("*", f"{x} AS x", f"{y} AS y")
-        .selectExpr("*", f"x DIV {EXTENT} AS tile_x", f"y DIV {EXTENT} AS tile_y", f"{block} AS id")
+        buildings.withColumn("zoom", F.explode(F.lit(list(range(min_zoom, footprint_zoom)))))
+        .withColumn("halvings", footprint_zoom - F.col("zoom"))
+        .selectExpr("*", "shiftright(pixel_x, halvings) AS x", "shiftright(pixel_y, halvings) AS y")
+        .withColumns({"tile_x": _tile_of(x), "tile_y": _tile_of(y), "id": block})
         .groupBy(*_TILE, "id")
         .agg(
             F.count("*").alias("buildings"),
-            F.expr(f"array(floor(avg(x % {EXTENT})), floor(avg(y % {EXTENT}))) AS centre"),
+            F.array(F.floor(F.avg(x % EXTENT)), F.floor(F.avg(y % EXTENT))).alias("centre"),
             F.struct(
                 F.count("*").alias("buildings"),
                 F.avg("nearest_distance").alias("transit_distance"),
-                percentage_where(NEAR_TRANSIT).alias("transit_pct"),
-                percentage_where(NEAR_GREEN).alias("green_pct"),
+                percentage_where(has_transit_nearby()).alias("transit_pct"),
+                percentage_where(has_green_nearby()).alias("green_pct"),
                 F.avg("year_built").alias("year_built"),
             ).alias("properties"),
         )
-        .selectExpr("*", "0L AS part", "CAST(NULL AS array<int>) AS shapes")
+        .withColumns({"part": F.lit(0).cast("bigint"), "shapes": F.lit(None).cast("array<int>")})
     )
 
 
-def _each_vertex_sql(shapes: str, vertex: str) -> str:
-    return f"transform({shapes}, shape -> transform(shape, ring -> transform(ring, v -> {vertex})))"
+def _tile_of(pixel: Column) -> Column:
+    return F.floor(pixel / EXTENT)
+
+
+def _in_tile(x: Column, y: Column) -> Column:
+    return F.array(x - F.col("tile_x") * EXTENT, y - F.col("tile_y") * EXTENT)
+
+
+def _each_vertex(shapes: str, change: Callable[[Column], Column]) -> Column:
+    return F.transform(shapes, lambda shape: F.transform(shape, lambda ring: F.transform(ring, change)))
 
 
 def _encode(rows: DataFrame, layer: str, tasks: int) -> DataFrame:
-    def encode(tile: pa.Table) -> pa.Table:
-        content = encode_tile(layer, tile.sort_by("id").select(["centre", "shapes", "properties"]).to_pylist())
-        figures = {"layer": layer, "features": len(tile), "buildings": tile["buildings"].to_numpy().sum(), "content": content}
-        return pa.table({name: tile[name][:1] for name in (*_TILE, "part")} | {k: [v] for k, v in figures.items()})
+    file = [*_TILE, "part"]
 
-    return rows.repartition(tasks, *_TILE, "part").groupBy(*_TILE, "part").applyInArrow(encode, _TILE_SCHEMA)
+    def encode(tile: pa.Table) -> pa.Table:
+        features = tile.sort_by("id").select(["centre", "shapes", "properties"]).to_pylist()
+        figures = {
+            "layer": [layer],
+            "features": [len(features)],
+            "buildings": [tile["buildings"].to_numpy().sum()],
+            "content": [encode_tile(layer, features)],
+        }
+        return pa.table({name: tile[name][:1] for name in file} | figures)
+
+    return rows.repartition(tasks, *file).groupBy(*file).applyInArrow(encode, _TILE_SCHEMA)

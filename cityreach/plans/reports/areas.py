@@ -1,12 +1,15 @@
 """Buildings by where they lie: in districts, map cells and built-up areas."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityreach.domain.access import NEAR_GREEN, NEAR_TRANSIT, building_points
+from cityreach.domain.access import building_points, has_green_nearby, has_transit_nearby
 from cityreach.domain.analysis import read_results
+from cityreach.functions.geometry import cell_of
 from cityreach.functions.numbers import percentage_where
-from cityreach.functions.projection import latitude, longitude, web_pixel_sql
+from cityreach.functions.projection import unproject_point, web_pixel
 from cityreach.functions.years import known_year
 from cityreach.operators.clustering import density_clusters
 from cityreach.operators.containment import points_in_polygons
@@ -15,8 +18,8 @@ from cityreach.sources.inputs import read_input
 from cityreach.sources.scratch import materialize, output_folder
 from cityreach.sources.tables import store
 
-# Each size is the first times a power of two, so the cells nest.
-PYRAMID_CELL_SIZES = (250, 1000, 4000, 16000)
+# Each size is a multiple of the first, so the cells nest.
+PYRAMID_CELL_SIZES = [250, 1000, 4000, 16000]
 
 
 def district_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,27 +28,24 @@ def district_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     Districts may overlap or leave gaps. One without a proper outline holds nothing.
     """
     districts = read_input(spark, data_dir, "districts")
-    is_finite = "(abs(v.x) < double('inf') AND abs(v.y) < double('inf')) IS TRUE"
-    outlines = districts.where(f"size(outline) >= 3 AND forall(outline, v -> {is_finite})").selectExpr(
-        "district_id", "city_id", "array(array(outline)) AS shapes"
-    )
-    results = materialize(
-        read_results(spark, data_dir).selectExpr(
-            "building_id", "city_id", "bldg_x AS x", "bldg_y AS y", "year_built", "nearest_distance", "nearby_modes", "nearby_green_area"
-        )
+    is_finite = F.forall("outline", lambda v: (F.abs(v.x) < math.inf) & (F.abs(v.y) < math.inf))
+    outlines = districts.where((F.size("outline") >= 3) & is_finite).select(
+        "district_id", "city_id", F.array(F.array("outline")).alias("shapes")
     )
-    figures = (
+    figures = ("year_built", "nearest_distance", "nearby_modes", "nearby_green_area")
+    results = materialize(building_points(read_results(spark, data_dir), *figures))
+    metrics = (
         points_in_polygons(results, outlines)
         .groupBy("district_id")
         .agg(
             F.count("*").alias("building_count"),
             F.avg("nearest_distance").alias("avg_transport_distance"),
-            percentage_where(NEAR_TRANSIT).alias("transit_accessibility_pct"),
-            percentage_where(NEAR_GREEN).alias("green_accessibility_pct"),
+            percentage_where(has_transit_nearby()).alias("transit_accessibility_pct"),
+            percentage_where(has_green_nearby()).alias("green_accessibility_pct"),
             F.avg(known_year()).alias("avg_building_year"),
         )
     )
-    return districts.drop("outline").join(figures, "district_id", "left").fillna(0, ["building_count"])
+    return districts.drop("outline").join(metrics, "district_id", "left").fillna(0, ["building_count"])
 
 
 def access_grid_pyramid(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -54,30 +54,34 @@ def access_grid_pyramid(spark: SparkSession, data_dir: str, output_dir: str | No
     Buildings are summed into the smallest cells only, and those into the larger ones.
     """
     smallest = PYRAMID_CELL_SIZES[0]
-    sums = {
-        "building_count": F.count("*"),
-        "footprint_area": F.sum("building_area"),
-        "distance": F.sum("nearest_distance"),
-        "distances": F.count("nearest_distance"),
-        "year": F.sum(known_year()),
-        "years": F.count(known_year()),
-        "near_transit": F.expr(f"count_if({NEAR_TRANSIT})"),
-        "near_green": F.expr(f"count_if({NEAR_GREEN})"),
-    }
-    levels = ", ".join(f"struct({size}, {(size // smallest).bit_length() - 1})" for size in PYRAMID_CELL_SIZES)
-    cells = (
+    smallest_cells = (
         read_results(spark, data_dir)
-        .groupBy("city_id", *(F.expr(f"floor(bldg_{axis} / {smallest}) AS small_{axis}") for axis in "xy"))
-        .agg(*(total.alias(name) for name, total in sums.items()))
-        .selectExpr("*", f"inline(array({levels})) AS (cell_size, doublings)")
-        .groupBy("city_id", "cell_size", *(F.expr(f"shiftright(small_{v}, doublings) AS cell_{v}") for v in "xy"))
+        .groupBy("city_id", cell_of("bldg_x", smallest).alias("cell_x"), cell_of("bldg_y", smallest).alias("cell_y"))
         .agg(
-            F.expr("sum(building_count) AS building_count"),
-            F.expr("sum(footprint_area) AS footprint_area"),
-            F.expr("try_divide(sum(distance), sum(distances)) AS avg_transport_distance"),
-            F.expr("try_divide(sum(year), sum(years)) AS avg_building_year"),
-            F.expr("sum(near_transit) AS near_transit"),
-            F.expr("sum(near_green) AS near_green"),
+            F.count("*").alias("buildings"),
+            F.sum("building_area").alias("footprint"),
+            F.sum("nearest_distance").alias("distance"),
+            F.count("nearest_distance").alias("distances"),
+            F.sum(known_year()).alias("year"),
+            F.count(known_year()).alias("years"),
+            F.count_if(has_transit_nearby()).alias("near_transit"),
+            F.count_if(has_green_nearby()).alias("near_green"),
+        )
+    )
+
+    def enclosing(index: str) -> Column:
+        return F.floor(F.col(index) / (F.col("cell_size") / smallest)).alias(index)
+
+    cells = (
+        smallest_cells.withColumn("cell_size", F.explode(F.lit(PYRAMID_CELL_SIZES)))
+        .groupBy("city_id", "cell_size", enclosing("cell_x"), enclosing("cell_y"))
+        .agg(
+            F.sum("buildings").alias("building_count"),
+            F.sum("footprint").alias("footprint_area"),
+            F.try_divide(F.sum("distance"), F.sum("distances")).alias("avg_transport_distance"),
+            F.try_divide(F.sum("year"), F.sum("years")).alias("avg_building_year"),
+            F.sum("near_transit").alias("near_transit"),
+            F.sum("near_green").alias("near_green"),
         )
     )
     return store(cells, f"{output_folder(spark, output_dir)}/access_grid", ["city_id", "cell_size"])
@@ -85,11 +89,11 @@ def access_grid_pyramid(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def building_lon_lat(spark: SparkSession, data_dir: str, zoom: int = 14) -> DataFrame:
     """Every building's position in degrees, and the web map tile that shows it at ``zoom``."""
-    tile_x, tile_y = web_pixel_sql("lon", "lat", str(2**zoom))
+    tile_x, tile_y = web_pixel(F.col("lon"), F.col("lat"), 2**zoom)
     return (
         read_input(spark, data_dir, "buildings")
-        .withColumns({"lon": longitude("bldg_x", "bldg_y"), "lat": latitude("bldg_x", "bldg_y")})
-        .selectExpr("building_id", "city_id", "lon", "lat", f"int({tile_x}) AS tile_x", f"int({tile_y}) AS tile_y")
+        .select("building_id", "city_id", *unproject_point("bldg_x", "bldg_y"))
+        .withColumns({"tile_x": tile_x.cast("int"), "tile_y": tile_y.cast("int")})
     )
 
 
@@ -101,6 +105,10 @@ def built_up_clusters(spark: SparkSession, data_dir: str, gap: float = 100.0, mi
     """
     points = building_points(read_input(spark, data_dir, "buildings"))
     roles = materialize(density_clusters(points, "building_id", gap, min_buildings))
-    members = roles.where("cluster_id IS NOT NULL")
-    sizes = lookup_table(members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size")))
-    return roles.where("cluster_id IS NULL").unionByName(members.join(sizes, "cluster_id"), allowMissingColumns=True)
+    members, scattered = roles.where("component IS NOT NULL"), roles.where("component IS NULL")
+    clusters = members.groupBy("component").agg(
+        F.min(F.when(F.col("role") == "core", F.col("building_id"))).alias("cluster_id"),
+        F.count("*").alias("cluster_size"),
+    )
+    named = members.join(lookup_table(clusters), "component")
+    return named.unionByName(scattered, allowMissingColumns=True).drop("component")

@@ -6,14 +6,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityreach.domain.access import served_buildings
-from cityreach.domain.analysis import OPTIONAL_TABLES, Analysis, read_results
+from cityreach.domain.access import LOCATED_BUILDING, building_points, served_buildings
+from cityreach.domain.analysis import OPTIONAL_TABLES, FlatTables, read_results
 from cityreach.domain.metrics import age_histogram
-from cityreach.functions.projection import latitude, scale_factor
-from cityreach.functions.years import known_year
+from cityreach.functions.projection import scale_factor, unproject_point
+from cityreach.functions.years import known_year, whole_year
 from cityreach.operators.hull import hull_extents
 from cityreach.session import side_by_side
-from cityreach.sources.inputs import read_input, read_inputs
+from cityreach.sources.inputs import read_input, read_inputs, stand_in
 from cityreach.sources.scratch import output_folder
 from cityreach.sources.tables import store
 
@@ -31,7 +31,7 @@ def city_metrics(spark: SparkSession, data_dir: str, allow_missing: bool = False
 
     With ``allow_missing``, an unreadable stop, green or street table is reported and counts as empty.
     """
-    return Analysis.from_flat_tables(spark, data_dir, allow_missing).metrics
+    return FlatTables.read(spark, data_dir, allow_missing).metrics()
 
 
 def analyze_with_missing_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,11 +40,12 @@ def analyze_with_missing_sources(spark: SparkSession, data_dir: str) -> DataFram
     ``missing_source`` names the table that counts as empty. One that really is unreadable is reported and counts
     as empty throughout, but unreadable buildings are an error.
     """
-    analysis = Analysis.from_flat_tables(spark, data_dir, allow_missing=True)
+    tables = FlatTables.read(spark, data_dir, allow_missing=True)
 
     def without(source: str) -> DataFrame:
-        return replace(analysis, **{source: getattr(analysis, source).limit(0)}).metrics.selectExpr(
-            f"'{source}' AS missing_source",
+        remaining = replace(tables, **{source: stand_in(spark, source, "it is taken to be lost")})
+        return remaining.metrics().select(
+            F.lit(source).alias("missing_source"),
             "city_id",
             "total_buildings",
             "avg_transport_distance",
@@ -60,37 +61,38 @@ def analyze_with_missing_sources(spark: SparkSession, data_dir: str) -> DataFram
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every listed city: whether it could be analysed, how many rows went in, and its four key metrics."""
-    return Analysis.from_flat_tables(spark, data_dir).summary(read_input(spark, data_dir, "cities"))
+    tables = FlatTables.read(spark, data_dir)
+    return tables.summary(read_input(spark, data_dir, "cities"), tables.metrics())
 
 
 def age_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's served buildings counted by construction period, with their shares."""
-    return age_histogram(_served(spark, data_dir, "year_built"))
+    by_year = _served(spark, data_dir, "year_built").groupBy("city_id", whole_year().alias("year_built"))
+    return age_histogram(by_year.agg(F.count("*").alias("buildings")))
 
 
 def median_year_approx(spark: SparkSession, data_dir: str, rank_error: float = 0.01) -> DataFrame:
     """Each city's median construction year from a quantile sketch, off by at most ``rank_error`` of its years."""
-    year = known_year().cast("int")
-    return (
-        _served(spark, data_dir, "year_built")
-        .groupBy("city_id")
-        .agg(F.count(year).alias("known_years"), F.percentile_approx(year, 0.5, int(1 / rank_error)).alias("median_year"))
-    )
+    median = F.percentile_approx(known_year(), 0.5, accuracy=int(1 / rank_error))
+    by_city = _served(spark, data_dir, "year_built").groupBy("city_id")
+    return by_city.agg(F.count(known_year()).alias("known_years"), median.alias("median_year"))
 
 
 def city_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The land that each city's served buildings span: the box that the green ratio uses, and their convex hull."""
-    box = "(max_x - min_x) * (max_y - min_y)"
-    points = _served(spark, data_dir).selectExpr("city_id", "bldg_x AS x", "bldg_y AS y")
-    return hull_extents(points, "city_id").selectExpr(
-        "city_id",
-        "points AS building_count",
-        "min_x",
-        "max_x",
-        "min_y",
-        "max_y",
-        f"{box} AS city_area",
-        f"least(hull_area, {box}) AS hull_area",
+    return (
+        hull_extents(building_points(_served(spark, data_dir)), "city_id")
+        .withColumn("city_area", F.expr("(max_x - min_x) * (max_y - min_y)"))
+        .selectExpr(
+            "city_id",
+            "points AS building_count",
+            "min_x",
+            "max_x",
+            "min_y",
+            "max_y",
+            "city_area",
+            "least(hull_area, city_area) AS hull_area",
+        )
     )
 
 
@@ -98,20 +100,20 @@ def projection_distortion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the one projection stretches each city: its scale factors, and mean figures on the map and ground."""
     return (
         _served(spark, data_dir, "building_area")
-        .withColumn("lat", latitude("bldg_x", "bldg_y"))
+        .select("*", *unproject_point("bldg_x", "bldg_y"))
         .withColumn("scale", scale_factor("lat"))
         .groupBy("city_id")
         .agg(
-            F.expr("min(scale) AS min_scale"),
-            F.expr("max(scale) AS max_scale"),
-            F.expr("avg(building_area) AS avg_building_area"),
-            F.expr("avg(try_divide(building_area, scale * scale)) AS ground_building_area"),
-            F.expr("avg(nearest_distance) AS avg_transport_distance"),
-            F.expr("avg(try_divide(nearest_distance, scale)) AS ground_transport_distance"),
+            F.min("scale").alias("min_scale"),
+            F.max("scale").alias("max_scale"),
+            F.avg("building_area").alias("avg_building_area"),
+            F.avg(F.try_divide("building_area", F.pow("scale", 2))).alias("ground_building_area"),
+            F.avg("nearest_distance").alias("avg_transport_distance"),
+            F.avg(F.try_divide("nearest_distance", "scale")).alias("ground_transport_distance"),
         )
     )
 
 
 def _served(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     buildings, stops = read_inputs(spark, data_dir, "buildings", "transport_stops")
-    return served_buildings(buildings.select("building_id", "city_id", "bldg_x", "bldg_y", *columns), stops)
+    return served_buildings(buildings.select(*LOCATED_BUILDING, *columns), stops)

@@ -1,9 +1,16 @@
 """How access is spread over the buildings of a city."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityreach.domain.access import GREEN_NEARBY, NEAR_GREEN, NEAR_TRANSIT, STOP_NEARBY, measure_access
+from cityreach.domain.access import (
+    GREEN_NEARBY,
+    LOCATED_BUILDING,
+    STOP_NEARBY,
+    has_green_nearby,
+    has_transit_nearby,
+    measure_access,
+)
 from cityreach.domain.analysis import read_results
 from cityreach.functions.numbers import percentage_where
 from cityreach.functions.years import age_period
@@ -11,7 +18,7 @@ from cityreach.operators.ranking import running_totals, sample_groups
 from cityreach.sources.inputs import read_inputs
 from cityreach.sources.scratch import materialize
 
-LEGEND_PERCENTILES = (20, 40, 60, 80, 95)
+LEGEND_PERCENTILES = [20, 40, 60, 80, 95]
 # A rank error of at most 0.1%.
 _SKETCH_ACCURACY = 1000
 
@@ -26,8 +33,8 @@ def access_by_age_period(spark: SparkSession, data_dir: str) -> DataFrame:
             F.avg("building_area").alias("avg_building_area"),
             F.avg("nearest_distance").alias("avg_transport_distance"),
             F.avg("nearest_green_distance").alias("avg_green_distance"),
-            percentage_where(NEAR_TRANSIT).alias("transit_accessibility_pct"),
-            percentage_where(NEAR_GREEN).alias("green_accessibility_pct"),
+            percentage_where(has_transit_nearby()).alias("transit_accessibility_pct"),
+            percentage_where(has_green_nearby()).alias("green_accessibility_pct"),
         )
     )
 
@@ -38,18 +45,25 @@ def access_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
     In the Gini sum over all pairs, a value is added once for each smaller one and subtracted once for each larger
     one, so ranks take the place of the pairs.
     """
-    values = read_results(spark, data_dir).fillna(0, ["nearby_green_area"])
+    results = read_results(spark, data_dir).fillna(0, ["nearby_green_area"])
+    values = _by_measure(results, "nearest_distance", "nearby_green_area")
     group = ["city_id", "measure"]
-    ranked = running_totals(
-        _by_measure(values, "nearest_distance", "nearby_green_area"), "value", {"copies": "1"}, {"city": group}
-    )
-    up_to_here = "(city_copies_below + copies)"
-    differences = f"sum(value * copies * (city_copies_below - (city_copies - {up_to_here})))"
+    ranked = running_totals(values, "value", {"copies": F.lit(1)}, {"city": group})
+
+    value, copies, smaller, buildings = map(F.col, ("value", "copies", "city_copies_below", "city_copies"))
+    larger = buildings - smaller - copies
+    gini = F.try_divide(F.sum(value * copies * (smaller - larger)), F.sum(copies) * F.sum(value * copies))
+
+    def percentile(p: int) -> Column:
+        return F.min(F.when(100 * (smaller + copies) >= p * buildings, value)).alias(f"p{p}")
+
     return ranked.groupBy(*group).agg(
-        F.expr("sum(copies) AS building_count"),
-        F.expr("sum(value * copies) / sum(copies) AS mean_value"),
-        *(F.expr(f"min(IF(100 * {up_to_here} >= {p} * city_copies, value, NULL)) AS p{p}") for p in (10, 50, 90)),
-        F.expr(f"greatest(0D, try_divide({differences}, sum(copies) * sum(value * copies))) AS gini"),
+        F.sum(copies).alias("building_count"),
+        (F.sum(value * copies) / F.sum(copies)).alias("mean_value"),
+        percentile(10),
+        percentile(50),
+        percentile(90),
+        F.greatest(gini, F.lit(0.0)).alias("gini"),
     )
 
 
@@ -61,7 +75,7 @@ def distance_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
         _by_measure(read_results(spark, data_dir), *measures)
         .groupBy("city_id", "measure")
         .agg(F.count("*").alias("value_count"), breaks.alias("breaks"))
-        .selectExpr("*", f"inline(arrays_zip(array{LEGEND_PERCENTILES}, breaks)) AS (percentile, estimate)")
+        .select("*", F.inline(F.arrays_zip(F.lit(LEGEND_PERCENTILES), "breaks")).alias("percentile", "estimate"))
         .select("city_id", "measure", "percentile", "value_count", "estimate")
     )
 
@@ -72,16 +86,15 @@ def sampled_access_estimate(spark: SparkSession, data_dir: str, sample_size: int
     The default sample has a standard error of at most 1.2 percentage points. The same seed draws the same buildings.
     """
     buildings, stops, green = read_inputs(spark, data_dir, "buildings", "transport_stops", "green_spaces")
-    located = buildings.select("building_id", "city_id", "bldg_x", "bldg_y")
-    sample = materialize(sample_groups(located, ["city_id"], "building_id", sample_size, seed))
+    sample = sample_groups(buildings.select(*LOCATED_BUILDING), ["city_id"], "building_id", sample_size, seed)
     return (
-        measure_access(sample, stops, green, stop_reach=STOP_NEARBY, green_reach=GREEN_NEARBY)
+        measure_access(materialize(sample), stops, green, stop_reach=STOP_NEARBY, green_reach=GREEN_NEARBY)
         .groupBy("city_id")
         .agg(
             F.max("group_size").alias("building_count"),
             F.count("*").alias("sample_size"),
-            percentage_where(NEAR_TRANSIT).alias("transit_pct"),
-            percentage_where(NEAR_GREEN).alias("green_pct"),
+            percentage_where(has_transit_nearby()).alias("transit_pct"),
+            percentage_where(has_green_nearby()).alias("green_pct"),
         )
     )
 

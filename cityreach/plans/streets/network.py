@@ -5,32 +5,35 @@ from pyspark.sql import functions as F
 
 from cityreach.domain.access import building_points
 from cityreach.domain.features import measure_streets
-from cityreach.domain.network import STREET_REACH, StreetNetwork
-from cityreach.functions.geometry import line_segments
+from cityreach.domain.network import STREET_GRID, STREET_REACH, StreetNetwork
+from cityreach.functions.geometry import LINE_TYPE, cell_of
 from cityreach.operators.centrality import local_centrality
-from cityreach.operators.components import connected_components
-from cityreach.operators.grid import Grid
+from cityreach.operators.components import with_components
 from cityreach.operators.proximity import segment_sites, with_nearest_site
 from cityreach.operators.ranking import first_row
+from cityreach.operators.shapes import explode_segments
 from cityreach.operators.skew import lookup_table
 from cityreach.sources.inputs import read_input, read_inputs
-from cityreach.sources.scratch import materialize
 
 # Edges whose distances differ by no more than this many metres are equally near.
 _EQUALLY_NEAR = 0.001
+# Links are ordered along strips of this width, so that a task gets a compact piece of the network.
+_STRIP_WIDTH = 50_000
 
 
 def street_area_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's street length and area by road class, and how much of the area rests on the default width."""
+    area = F.col("street_length") * F.col("street_width")
+    has_default_width = F.col("stated_width").isNull()
     return (
         measure_streets(read_input(spark, data_dir, "street_edges"))
-        .groupBy("city_id", F.expr("coalesce(highway, 'unknown') AS road_class"))
+        .groupBy("city_id", F.coalesce("highway", F.lit("unknown")).alias("road_class"))
         .agg(
-            F.expr("count(*) AS edge_count"),
-            F.expr("count_if(stated_width IS NULL) AS default_width_edges"),
-            F.expr("sum(street_length) AS total_length"),
-            F.expr("sum(street_length * street_width) AS street_area"),
-            F.expr("sum(IF(stated_width IS NULL, street_length * street_width, NULL)) AS default_width_area"),
+            F.count("*").alias("edge_count"),
+            F.count_if(has_default_width).alias("default_width_edges"),
+            F.sum("street_length").alias("total_length"),
+            F.sum(area).alias("street_area"),
+            F.sum(F.when(has_default_width, area)).alias("default_width_area"),
         )
         .fillna(0)
     )
@@ -42,12 +45,8 @@ def nearest_street(spark: SparkSession, data_dir: str) -> DataFrame:
     Of equally near edges, such as the two directions of a street, the one with the smallest id is named.
     """
     buildings, edges = read_inputs(spark, data_dir, "buildings", "street_edges")
-    segments = materialize(
-        segment_sites(measure_streets(edges), line_segments("line"), "city_id", "edge_id", "highway").where(
-            "run_x != 0 OR run_y != 0"
-        )
-    )
-    nearest = with_nearest_site(building_points(buildings), segments, "edge_id", STREET_REACH, _EQUALLY_NEAR, Grid(160.0))
+    sites = segment_sites(_street_segments(edges), "city_id", "edge_id", "highway")
+    nearest = with_nearest_site(building_points(buildings), sites, "edge_id", STREET_REACH, _EQUALLY_NEAR, STREET_GRID)
     return nearest.selectExpr("building_id", "city_id", "edge_id", "highway", "distance AS street_distance")
 
 
@@ -57,18 +56,23 @@ def street_components(spark: SparkSession, data_dir: str) -> DataFrame:
     A piece is named by its smallest node id, which also breaks a tie for the largest.
     """
     network = StreetNetwork.read(spark, data_dir)
-    links = network.arcs.where("tail < head").selectExpr("tail AS a", "head AS b", "city_id", "floor(x / 50000) AS strip", "y")
-    members = materialize(
-        network.nodes.selectExpr("node_id AS node", "city_id")
-        .join(connected_components(links, ["city_id", "strip", "y"]), "node", "left")
-        .selectExpr("node AS node_id", "city_id", "coalesce(component, node) AS component")
+    links = (
+        network.arcs.where("tail < head")
+        .withColumnsRenamed({"tail": "a", "head": "b"})
+        .withColumn("strip", cell_of("x", _STRIP_WIDTH))
     )
-    pieces = members.groupBy("city_id", "component").agg(
-        F.min("node_id").alias("component_id"), F.count("*").alias("component_size")
+    members = with_components(network.nodes.select("node_id", "city_id"), "node_id", links, ["city_id", "strip", "y"])
+    pieces = lookup_table(
+        members.groupBy("component", "city_id").agg(
+            F.min("node_id").alias("component_id"), F.count("*").alias("component_size")
+        )
+    )
+    largest = first_row(pieces, ["city_id"], [F.desc("component_size"), "component_id"])
+    return (
+        members.join(pieces, ["component", "city_id"])
+        .join(lookup_table(largest.selectExpr("city_id", "component AS largest")), "city_id")
+        .selectExpr("node_id", "city_id", "component_id", "component_size", "component = largest AS in_largest")
     )
-    largest = first_row(pieces, ["city_id"], ["component_size DESC", "component_id"])
-    pieces = pieces.join(largest.selectExpr("component", "true AS in_largest"), "component", "left").drop("city_id")
-    return members.join(lookup_table(pieces), "component").drop("component").fillna(False)
 
 
 def street_betweenness(spark: SparkSession, data_dir: str, limit: float = 1000.0) -> DataFrame:
@@ -85,3 +89,9 @@ def street_betweenness(spark: SparkSession, data_dir: str, limit: float = 1000.0
         "try_divide(total_length, reach) AS avg_route_length",
         "coalesce(betweenness, 0) AS betweenness",
     )
+
+
+def _street_segments(edges: DataFrame) -> DataFrame:
+    """The straight pieces of the edges that have a length."""
+    lines = measure_streets(edges).withColumns({"ring": F.col("line"), "geom_type": F.lit(LINE_TYPE)})
+    return explode_segments(lines).where("ax != bx OR ay != by")

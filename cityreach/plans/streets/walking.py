@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityreach.domain.access import STOP_REACH, WALKING_RANGE, building_points, measure_access, with_buildings_around
+from cityreach.domain.access import STOP_REACH, WALKING_RANGE, building_points, stop_points, stop_sites
 from cityreach.domain.network import StreetNetwork
+from cityreach.operators.proximity import Layer, summarize_nearby, with_points_around
 from cityreach.operators.ranking import running_totals
 from cityreach.operators.routing import routes_within
+from cityreach.operators.skew import lookup_table
 from cityreach.session import side_by_side
 from cityreach.sources.inputs import read_inputs
 from cityreach.sources.scratch import materialize
@@ -21,13 +23,23 @@ def walking_distance_to_stop(spark: SparkSession, data_dir: str, limit: float =
     """
     buildings, stops = read_inputs(spark, data_dir, "buildings", "transport_stops")
     network = StreetNetwork.read(spark, data_dir)
-    walks, straight = side_by_side(
-        spark,
-        lambda: network.shortest_walks(building_points(buildings), _stop_points(stops), limit),
-        lambda: measure_access(buildings.select("building_id", "city_id", "bldg_x", "bldg_y"), stops, stop_reach=limit),
-    )
-    return walks.join(straight.select("building_id", "nearest_distance"), "building_id").selectExpr(
-        "building_id", "city_id", "node AS node_id", "walk_distance", "nearest_distance AS straight_distance"
+
+    def from_nodes_to_stops() -> DataFrame:
+        seeds = network.attach(stop_points(stops)).selectExpr("0L AS source", "node", "leg AS distance")
+        return lookup_table(routes_within(network.arcs, seeds, limit).select("node", "distance"))
+
+    def from_buildings_to_nodes() -> DataFrame:
+        straight = summarize_nearby(building_points(buildings), {"straight": Layer(stop_sites(stops), limit)})
+        return network.attach(materialize(straight))
+
+    doors, onward = side_by_side(spark, from_buildings_to_nodes, from_nodes_to_stops)
+    walk = F.col("leg") + F.col("distance")
+    return doors.join(onward, "node", "left").select(
+        "building_id",
+        "city_id",
+        F.col("node").alias("node_id"),
+        F.when(walk <= limit, walk).alias("walk_distance"),
+        "straight_distance",
     )
 
 
@@ -38,43 +50,45 @@ def station_walksheds(spark: SparkSession, data_dir: str, limit: float = WALKING
     """
     buildings, stops = read_inputs(spark, data_dir, "buildings", "transport_stops")
     network = StreetNetwork.read(spark, data_dir)
-    stations = _stop_points(stops).where(F.col("transport_mode").isin(*STATION_MODES))
-    entrances, doors, circles = side_by_side(
+    points = building_points(buildings, "building_area")
+    stations = stops.where(F.col("transport_mode").isin(*STATION_MODES))
+    attached, doors, circles = side_by_side(
         spark,
-        lambda: materialize(network.attach(stations).withColumnsRenamed({"node": "source", "leg": "first_leg"})),
-        lambda: network.attach(building_points(buildings, "building_area")),
-        lambda: with_buildings_around(stations, buildings, limit),
+        lambda: materialize(network.attach(stop_points(stations))),
+        lambda: network.attach(points),
+        lambda: with_points_around(stop_sites(stations), points, limit, "buildings_in_circle"),
     )
+    entrances = attached.selectExpr("stop_id", "node AS source", "leg AS first_leg")
+    # Stations with the same node and leg have the same walkshed.
+    starts = entrances.where("source IS NOT NULL").select("source", "first_leg").distinct()
+    walksheds = entrances.join(_walksheds(network, starts, doors, limit), starts.columns)
+    figures = ("nodes_reached", "buildings_reached", "area_reached", "buildings_in_circle")
+    return circles.join(walksheds, "stop_id", "left").select("stop_id", "city_id", "transport_mode", *figures).fillna(0)
 
-    # Stations with the same node and leg have the same walkshed, and those with the same node the same routes.
-    start = ["source", "first_leg"]
-    starts = entrances.where("source IS NOT NULL").select(*start).distinct()
-    routes = routes_within(network.arcs, starts.selectExpr("source", "source AS node", "0D AS distance"), limit)
-    arrivals = starts.join(routes, "source").selectExpr(*start, "node", f"{limit}D - (first_leg + distance) AS leg")
-    arrivals = arrivals.where("leg >= 0")
 
-    # What is left of the limit on arrival at a node is looked up in a running total of the node's buildings by leg,
-    # so stations and buildings are never paired.
-    ladder = running_totals(
-        doors.where(F.col("leg") <= limit)
-        .selectExpr("node", "leg", "1 AS door", "building_area")
-        .union(arrivals.selectExpr("node", "leg", "0", "0D")),
-        "leg",
-        {"doors": "door", "area": "building_area"},
-        {"node": ["node"]},
+def _walksheds(network: StreetNetwork, starts: DataFrame, doors: DataFrame, limit: float) -> DataFrame:
+    """What each start reaches: a walk that is at the node ``source`` after its ``first_leg``.
+
+    What is left of the limit on arrival at a node is looked up in a running total of the node's buildings by leg,
+    so starts and buildings are never paired.
+    """
+    routes = routes_within(network.arcs, starts.selectExpr("source", "source AS node", "0D AS distance"), limit)
+    arrivals = (
+        starts.join(routes, "source")
+        .withColumn("leg", limit - (F.col("first_leg") + F.col("distance")))
+        .where("leg >= 0")
     )
-    reached = arrivals.join(ladder, ["node", "leg"]).groupBy(*start).agg(
-        F.expr("count(*) AS nodes_reached"),
-        F.expr("sum(node_doors_below + doors) AS buildings_reached"),
-        F.expr("sum(node_area_below + area) AS area_reached"),
+    reached_doors = doors.join(lookup_table(routes.select("node").distinct()), "node")
+    legs = reached_doors.selectExpr("node", "leg", "1 AS doors", "building_area AS area").union(
+        arrivals.selectExpr("node", "leg", "0", "0D")
     )
+    ladder = running_totals(legs, "leg", {"doors": F.col("doors"), "area": F.col("area")}, {"node": ["node"]})
     return (
-        entrances.join(reached, start, "left")
-        .join(circles.selectExpr("stop_id", "buildings_around AS buildings_in_circle"), "stop_id")
-        .select("stop_id", "city_id", "transport_mode", *reached.columns[len(start) :], "buildings_in_circle")
-        .fillna(0)
+        arrivals.join(ladder, ["node", "leg"])
+        .groupBy(*starts.columns)
+        .agg(
+            F.expr("count(*) AS nodes_reached"),
+            F.expr("sum(node_doors_below + doors) AS buildings_reached"),
+            F.expr("sum(node_area_below + area) AS area_reached"),
+        )
     )
-
-
-def _stop_points(stops: DataFrame) -> DataFrame:
-    return stops.withColumnsRenamed({"stop_x": "x", "stop_y": "y"})

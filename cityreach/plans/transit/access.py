@@ -3,10 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityreach.domain.access import STOP_NEARBY, STOP_REACH, WALKING_RANGE, building_points, served_buildings, stop_sites
+from cityreach.domain.access import (
+    LOCATED_BUILDING,
+    STOP_NEARBY,
+    STOP_REACH,
+    WALKING_RANGE,
+    building_points,
+    measure_access,
+    served_buildings,
+    stop_sites,
+)
 from cityreach.domain.features import MODES
 from cityreach.operators.distance_sums import distance_sums
-from cityreach.operators.proximity import Layer, nearest_sites, sites_within, summarize_nearby, with_nearest_site
+from cityreach.operators.proximity import (
+    Layer,
+    nearest_sites,
+    sites_within,
+    summarize_nearby,
+    with_nearest_site_anywhere,
+)
 from cityreach.operators.ranking import running_totals
 from cityreach.sources.inputs import read_inputs
 from cityreach.sources.scratch import materialize
@@ -18,8 +33,7 @@ def transport_access(spark: SparkSession, data_dir: str, max_distance: float = S
     A building without a stop within ``max_distance`` is left out, unless its city has no stops at all.
     """
     buildings, stops = read_inputs(spark, data_dir, "buildings", "transport_stops")
-    located = buildings.select("building_id", "city_id", "bldg_x", "bldg_y")
-    return served_buildings(located, stops, max_distance).drop("bldg_x", "bldg_y")
+    return served_buildings(buildings.select(*LOCATED_BUILDING), stops, max_distance).drop("bldg_x", "bldg_y")
 
 
 def stops_within_radius(spark: SparkSession, data_dir: str, radius: float = STOP_NEARBY) -> DataFrame:
@@ -33,13 +47,13 @@ def stop_reach_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every building: its stops within 100, 600 and 5000 m, and the modes and mean distance of the last."""
     buildings, stops = read_inputs(spark, data_dir, "buildings", "transport_stops")
     radii = (STOP_NEARBY, WALKING_RANGE, STOP_REACH)
-    by_mode = {mode: f"int(transport_mode = '{mode}')" for mode in MODES}
-    return distance_sums(building_points(buildings), stop_sites(stops), radii, by_mode).selectExpr(
+    by_mode = {mode: (F.col("transport_mode") == mode).cast("int") for mode in MODES}
+    return distance_sums(building_points(buildings), stop_sites(stops), radii, by_mode).select(
         "building_id",
         "city_id",
-        *(f"bigint(within_{radius}) AS stops_{radius}" for radius in radii),
-        f"{' + '.join(f'bigint({mode} > 0)' for mode in MODES)} AS modes_{STOP_REACH}",
-        f"try_divide(total_distance, within_{STOP_REACH}) AS avg_distance",
+        *(F.col(f"within_{radius}").cast("bigint").alias(f"stops_{radius}") for radius in radii),
+        sum((F.col(mode) > 0).cast("bigint") for mode in MODES).alias(f"modes_{STOP_REACH}"),
+        F.try_divide("total_distance", f"within_{STOP_REACH}").alias("avg_distance"),
     )
 
 
@@ -54,7 +68,7 @@ def nearest_stop_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every building's distance to the nearest stop of each mode, null beyond 5000 m."""
     buildings, stops = read_inputs(spark, data_dir, "buildings", "transport_stops")
     sites = stop_sites(stops)
-    layers = {mode: Layer(sites.where(f"transport_mode = '{mode}'"), STOP_REACH) for mode in MODES}
+    layers = {mode: Layer(sites.where(F.col("transport_mode") == mode), STOP_REACH) for mode in MODES}
     nearest = summarize_nearby(building_points(buildings), layers)
     return nearest.select("building_id", "city_id", *(f"{mode}_distance" for mode in MODES))
 
@@ -65,37 +79,31 @@ def unserved_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
     The ``reason`` is "too_far", or "no_stops" in a city that has none.
     """
     buildings, stops = read_inputs(spark, data_dir, "buildings", "transport_stops")
-    points, sites = building_points(buildings, "building_area"), stop_sites(stops).drop("transport_mode")
-    (widest_city,) = (
-        points.select("city_id", "x", "y")
-        .union(sites.select("city_id", "site_x", "site_y"))
-        .groupBy("city_id")
-        .agg(F.expr("hypot(max(x) - min(x), max(y) - min(y)) AS diagonal"))
-        .selectExpr("coalesce(max(diagonal), 0D) + 1")
-        .first()
-    )
-    return (
-        with_nearest_site(points, sites, "stop_id", widest_city)
-        .where(f"distance IS NULL OR distance > {STOP_REACH}")
-        .selectExpr(
-            "building_id",
-            "city_id",
-            "building_area",
-            "IF(distance IS NULL, 'no_stops', 'too_far') AS reason",
-            "stop_id",
-            "distance",
-        )
+    unserved = measure_access(buildings.drop("year_built"), stops).where("nearest_distance IS NULL")
+    points = materialize(building_points(unserved, "building_area"))
+    return with_nearest_site_anywhere(points, stop_sites(stops), "stop_id", first_reach=6 * STOP_REACH).selectExpr(
+        "building_id",
+        "city_id",
+        "building_area",
+        "IF(distance IS NULL, 'no_stops', 'too_far') AS reason",
+        "stop_id",
+        "distance",
     )
 
 
 def building_access_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each building's rank by distance to a stop, in its city and overall, and its quintile in the city.
+    """Each building's rank by distance to a stop within 5000 m, in its city and overall, and its city quintile.
 
     Equal distances share a rank, and the next rank skips.
     """
-    distances = materialize(transport_access(spark, data_dir).where("nearest_distance IS NOT NULL").drop("nearby_modes"))
-    ranks = running_totals(distances, "nearest_distance", {"buildings": "1"}, {"city": ["city_id"], "all": []})
-    return distances.join(ranks, ["city_id", "nearest_distance"]).selectExpr(
+    buildings, stops = read_inputs(spark, data_dir, "buildings", "transport_stops")
+    distances = materialize(
+        measure_access(buildings.select(*LOCATED_BUILDING), stops)
+        .where("nearest_distance IS NOT NULL")
+        .select("building_id", "city_id", "nearest_distance")
+    )
+    ranks = running_totals(distances, "nearest_distance", {"buildings": F.lit(1)}, {"city": ["city_id"], "all": []})
+    return distances.join(ranks, ["nearest_distance", "city_id"]).selectExpr(
         *distances.columns,
         "city_buildings_below + 1 AS city_rank",
         "all_buildings_below + 1 AS overall_rank",

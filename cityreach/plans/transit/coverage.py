@@ -3,46 +3,76 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityreach.domain.access import STOP_NEARBY, STOP_REACH, WALKING_RANGE, measure_access
-from cityreach.domain.gaps import contiguous_areas
+from cityreach.domain.access import STOP_NEARBY, STOP_REACH, WALKING_RANGE, building_points, measure_access, stop_points
+from cityreach.functions.geometry import cell_of
+from cityreach.operators.clustering import touching_cells
 from cityreach.operators.cover import disc_cover
 from cityreach.operators.siting import greedy_sites
 from cityreach.sources.inputs import read_input, read_inputs
 
-CURVE_RADII = (100, 200, 300, 400, 500, 600, 1000, STOP_REACH)
+CURVE_RADII = [100, 200, 300, 400, 500, 600, 1000, STOP_REACH]
+DESERT_CELL_SIZE = 250
 
 
 def transit_coverage_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each city and each of ``CURVE_RADII``, how many of all its buildings have a stop that close."""
     buildings, stops = read_inputs(spark, data_dir, "buildings", "transport_stops")
-    smallest_radius = " ".join(f"WHEN nearest_distance <= {radius} THEN {radius}" for radius in CURVE_RADII)
+    smallest_radius = F.coalesce(*(F.when(F.col("nearest_distance") <= radius, radius) for radius in CURVE_RADII))
     return (
         measure_access(buildings.drop("year_built"), stops)
-        .groupBy("city_id", F.expr(f"CASE {smallest_radius} END AS needed"))
+        .groupBy("city_id", smallest_radius.alias("needed"))
         .agg(F.count("*").alias("buildings"), F.sum("building_area").alias("area"))
-        .selectExpr("*", f"explode(array{CURVE_RADII}) AS radius")
+        .withColumn("radius", F.explode(F.lit(CURVE_RADII)))
         .groupBy("city_id", "radius")
         .agg(
             F.expr("sum(buildings) AS building_count"),
             F.expr("sum(IF(needed <= radius, buildings, 0)) AS covered"),
             F.expr("sum(IF(needed <= radius, area, 0)) AS covered_area"),
         )
-        .selectExpr("*", "100D * covered / building_count AS covered_pct")
+        .withColumn("covered_pct", 100.0 * F.col("covered") / F.col("building_count"))
     )
 
 
 def transit_cover_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The land within 100 m and within 600 m of any of a city's stops, in square metres, to within 1%."""
-    discs = read_input(spark, data_dir, "transport_stops").selectExpr(
-        "city_id", "stop_x AS x", "stop_y AS y", f"explode(array({STOP_NEARBY}, {WALKING_RANGE})) AS radius"
-    )
+    stops = stop_points(read_input(spark, data_dir, "transport_stops"))
+    discs = stops.withColumn("radius", F.explode(F.lit([STOP_NEARBY, WALKING_RANGE])))
     counts = discs.groupBy("city_id", "radius").agg(F.count("*").alias("stop_count"))
     return counts.join(disc_cover(discs, ["city_id"]), ["city_id", "radius"])
 
 
 def transit_deserts(spark: SparkSession, data_dir: str, limit: float = WALKING_RANGE) -> DataFrame:
-    """The contiguous areas, on a 250 m grid, whose buildings have no stop within ``limit`` metres."""
-    return contiguous_areas(_beyond_stops(spark, data_dir, limit)).withColumnRenamed("area_id", "desert_id")
+    """The contiguous areas whose buildings have no stop within ``limit`` metres.
+
+    The 250 m cells that hold such buildings are joined wherever they share a side or a corner. A desert is named by
+    the smallest id among those buildings, and has their number, footprint and mean position.
+    """
+    cells = (
+        _beyond_stops(spark, data_dir, limit)
+        .withColumns({"cell_x": cell_of("x", DESERT_CELL_SIZE), "cell_y": cell_of("y", DESERT_CELL_SIZE)})
+        .groupBy("cell_x", "cell_y", "city_id")
+        .agg(
+            F.min("building_id").alias("first_id"),
+            F.count("*").alias("buildings"),
+            F.sum("building_area").alias("footprint"),
+            F.sum("x").alias("sum_x"),
+            F.sum("y").alias("sum_y"),
+        )
+    )
+    return (
+        touching_cells(cells)
+        .groupBy("component")
+        .agg(
+            F.min("first_id").alias("desert_id"),
+            F.first("city_id").alias("city_id"),
+            F.count("*").alias("cell_count"),
+            F.sum("buildings").alias("building_count"),
+            F.sum("footprint").alias("footprint_area"),
+            (F.sum("sum_x") / F.sum("buildings")).alias("center_x"),
+            (F.sum("sum_y") / F.sum("buildings")).alias("center_y"),
+        )
+        .drop("component")
+    )
 
 
 def new_stop_sites(spark: SparkSession, data_dir: str, picks: int = 5) -> DataFrame:
@@ -50,10 +80,10 @@ def new_stop_sites(spark: SparkSession, data_dir: str, picks: int = 5) -> DataFr
 
     The candidates are the centres of the 100 m cells that hold a building without such a stop.
     """
-    uncovered = _beyond_stops(spark, data_dir, STOP_NEARBY).selectExpr("city_id", "bldg_x AS x", "bldg_y AS y")
-    return greedy_sites(uncovered, STOP_NEARBY, picks)
+    return greedy_sites(_beyond_stops(spark, data_dir, STOP_NEARBY), STOP_NEARBY, picks)
 
 
 def _beyond_stops(spark: SparkSession, data_dir: str, limit: float) -> DataFrame:
     buildings, stops = read_inputs(spark, data_dir, "buildings", "transport_stops")
-    return measure_access(buildings.drop("year_built"), stops, stop_reach=limit).where("nearest_distance IS NULL")
+    measured = measure_access(buildings.drop("year_built"), stops, stop_reach=limit)
+    return building_points(measured.where("nearest_distance IS NULL"), "building_area")

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityreach.domain.access import STOP_NEARBY, STOP_REACH, building_points, stop_sites
+from cityreach.domain.access import STOP_NEARBY, STOP_REACH, building_points, stop_points, stop_sites
 from cityreach.domain.metrics import mode_counts
 from cityreach.operators.clustering import chain_clusters
 from cityreach.operators.proximity import nearest_sites
@@ -49,18 +49,23 @@ def stop_closure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     buildings, stops = read_inputs(spark, data_dir, "buildings", "transport_stops")
     nearest_two = partial(nearest_sites, building_points(buildings), stop_sites(stops), "stop_id", k=2)
-    of_any_mode, by_mode = side_by_side(
+    of_any_mode, of_each_mode = side_by_side(
         spark, partial(nearest_two, STOP_REACH), partial(nearest_two, STOP_NEARBY, per=["transport_mode"])
     )
-    losses = of_any_mode.where("rank = 1").groupBy("stop_id").agg(
-        F.expr(f"count_if(distance <= {STOP_NEARBY} AND (next_distance <= {STOP_NEARBY}) IS NOT TRUE) AS lose_nearby"),
-        F.expr("count_if(next_distance IS NULL) AS stranded"),
-        F.expr("sum(next_distance - distance) AS added_distance"),
+    now, after_closure = F.col("distance"), F.col("next_distance")
+    losses = (
+        of_any_mode.where("rank = 1")
+        .groupBy("stop_id")
+        .agg(
+            (F.count_if(now <= STOP_NEARBY) - F.count_if(after_closure <= STOP_NEARBY)).alias("lose_nearby"),
+            F.count_if(after_closure.isNull()).alias("stranded"),
+            F.sum(after_closure - now).alias("added_distance"),
+        )
     )
-    mode_losses = by_mode.where("rank = 1 AND next_distance IS NULL").groupBy("stop_id").agg(F.count("*").alias("lose_mode"))
+    only_of_mode = of_each_mode.where("rank = 1 AND next_distance IS NULL")
     return (
         stops.join(losses, "stop_id", "left")
-        .join(mode_losses, "stop_id", "left")
+        .join(only_of_mode.groupBy("stop_id").agg(F.count("*").alias("lose_mode")), "stop_id", "left")
         .select("stop_id", "city_id", "lose_nearby", "lose_mode", "stranded", "added_distance")
         .fillna(0)
     )
@@ -71,12 +76,12 @@ def transit_hubs(spark: SparkSession, data_dir: str, gap: float = HUB_GAP) -> Da
 
     A hub is named by its smallest stop id. One with several modes is an interchange.
     """
-    stops = read_input(spark, data_dir, "transport_stops").withColumnsRenamed({"stop_x": "x", "stop_y": "y"})
-    members = chain_clusters(stops, "stop_id", gap).withColumnRenamed("cluster_id", "hub_id")
-    hubs = members.groupBy("hub_id").agg(
+    members = chain_clusters(stop_points(read_input(spark, data_dir, "transport_stops")), gap)
+    hubs = members.groupBy("component").agg(
+        F.min("stop_id").alias("hub_id"),
         F.count("*").alias("hub_stops"),
-        F.expr("array_join(sort_array(collect_set(transport_mode)), ',') AS hub_modes"),
+        F.array_join(F.sort_array(F.collect_set("transport_mode")), ",").alias("hub_modes"),
         F.avg("x").alias("hub_x"),
         F.avg("y").alias("hub_y"),
     )
-    return members.join(lookup_table(hubs), "hub_id").select("stop_id", "city_id", *hubs.columns)
+    return members.select("stop_id", "city_id", "component").join(lookup_table(hubs), "component").drop("component")

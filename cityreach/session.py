@@ -2,13 +2,11 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
-
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -16,10 +14,15 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterative jobs write a checkpoint per pass; let Spark drop its own once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every column operation takes longer than building the column.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The streams remember every edit they have seen, which must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -28,7 +31,7 @@ def session_builder() -> SparkSession.Builder:
     return SparkSession.builder.appName("cityreach").config(map=SETTINGS)
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Submit the Spark jobs of independent steps at the same time, and return the steps' results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]

@@ -2,7 +2,6 @@
 
 import posixpath
 from collections.abc import Iterator
-from functools import partial
 from uuid import uuid4
 
 import pyarrow as pa
@@ -11,34 +10,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityreach.sources.folders import Folder
+from cityreach.sources.scratch import materialize
 
 # Hadoop's names for file systems that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def write_files(files: DataFrame, folder: str) -> DataFrame:
-    """Write each row's ``content`` to its ``path`` below the folder, from the tasks that hold the rows.
+    """Write each row's ``content`` to its ``path`` below the folder, and return the rows without their content.
 
-    The files are written when the result, the rows without their content, is computed. A file takes its name only
-    once it is complete, so readers never see half of it and a retried task does no harm.
+    The tasks that hold the rows write them. A file takes its name only once it is complete, so readers never see
+    half of it and a retried task does no harm.
     """
     uri = Folder(files.sparkSession, folder).uri
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = _open_file_system(uri)
+        for batch in batches:
+            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+                _write_file(file_system, f"{root}/{path}", content.as_buffer())
+            yield batch.drop_columns("content")
+
     encoded = files.withColumn("content", F.col("content").cast("binary"))
-    return encoded.mapInArrow(partial(_write_batches, uri=uri), files.drop("content").schema)
+    return materialize(encoded.mapInArrow(write, files.drop("content").schema))
 
 
-def _write_batches(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+def _open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
     scheme, rest = uri.split(":", 1)
     if scheme == "file":
-        file_system, root = fs.LocalFileSystem(), rest
-    else:
-        file_system, root = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            target = f"{root}/{path}"
-            draft = f"{posixpath.dirname(target)}/.draft-{uuid4().hex}"
-            file_system.create_dir(posixpath.dirname(target))
-            with file_system.open_output_stream(draft) as stream:
-                stream.write(content.as_buffer())
-            file_system.move(draft, target)
-        yield batch.drop_columns("content")
+        return fs.LocalFileSystem(), rest
+    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+
+
+def _write_file(file_system: fs.FileSystem, path: str, content: pa.Buffer) -> None:
+    folder = posixpath.dirname(path)
+    draft = f"{folder}/.draft-{uuid4().hex}"
+    file_system.create_dir(folder)
+    with file_system.open_output_stream(draft) as stream:
+        stream.write(content)
+    file_system.move(draft, path)

@@ -1,13 +1,12 @@
 """Folder listings and small marker files, on any file system that Spark is set up for."""
 
-from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
 class Folder:
     """A path on one of Spark's Hadoop file systems."""
 
-    def __init__(self, spark: SparkSession | SparkContext, path: str):
+    def __init__(self, spark: SparkSession, path: str):
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -27,6 +26,7 @@ class Folder:
         return sorted(status.getPath().toString() for status in found)
 
     def read_text(self, name: str) -> str:
+        """The content of a small file in the folder."""
         stream = self._fs.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -44,12 +44,5 @@ class Folder:
         if not self._fs.rename(draft, self._child(name)):
             raise OSError(f"could not create {name} in {self.uri}")
 
-    def create_for_this_run(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
-        if self._fs.exists(self._path):
-            raise FileExistsError(self.uri)
-        self._fs.mkdirs(self._path)
-        self._fs.deleteOnExit(self._path)
-
     def _child(self, name: str):
         return self._path_class(self._path, name)

@@ -1,15 +1,18 @@
 """Read the input tables, ``<data_dir>/<name>.parquet``, under their declared schemas."""
 
 import logging
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cityreach.session import side_by_side
 from cityreach.sources.schemas import SCHEMAS
+from cityreach.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -21,20 +24,22 @@ class SourceError(Exception):
     """An input table is missing, damaged or does not have its declared columns."""
 
 
+def input_path(data_dir: str, name: str) -> str:
+    """Where an input table lies, as one Parquet file or as a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table, failing with ``SourceError`` unless it has every declared column and type.
 
     Without the check, Parquet would fill a missing column with nulls and the job would publish wrong figures.
     """
-    path = f"{data_dir}/{name}.parquet"
-    try:
+    path = input_path(data_dir, name)
+    with _blaming_files(path):
         stored = spark.read.parquet(path).schema
-    except (PySparkException, Py4JJavaError) as error:
-        _raise_if_files_are_bad(error, name, path)
-        raise
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
     if problems := _schema_problems(table.schema, stored):
-        raise SourceError(f"{name} at {path} does not match its schema: {'; '.join(problems)}")
+        raise SourceError(f"{path} does not match its schema: {'; '.join(problems)}")
     return table
 
 
@@ -43,25 +48,27 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return side_by_side(spark, *(partial(read_input, spark, data_dir, name) for name in names))
 
 
-def read_optional_input(spark: SparkSession, data_dir: str, name: str, where: Column | str = "true") -> DataFrame:
-    """Read an input that the analysis can do without; if it is unreadable, warn and give an empty table.
+def read_optional_input(
+    spark: SparkSession, data_dir: str, name: str, prepare: Callable[[DataFrame], DataFrame] = lambda table: table
+) -> DataFrame:
+    """Read and ``prepare`` an input that the analysis can do without. An unreadable one counts as empty.
 
-    The table is scanned once here, so that a damaged file shows before anything has been published.
+    The prepared rows are materialized here, so that a damaged file shows before anything has been published.
     """
     try:
-        table = read_input(spark, data_dir, name).where(where)
-        try:
-            table.write.format("noop").mode("append").save()
-        except (PySparkException, Py4JJavaError) as error:
-            _raise_if_files_are_bad(error, name, data_dir)
-            raise
+        with _blaming_files(input_path(data_dir, name)):
+            return materialize(prepare(read_input(spark, data_dir, name)))
     except SourceError as error:
-        log.warning("Going on with an empty %s table: %s", name, error)
-        return empty_table(spark, StructType.fromDDL(SCHEMAS[name]))
-    return table
+        return prepare(stand_in(spark, name, str(error)))
 
 
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+def stand_in(spark: SparkSession, name: str, reason: str) -> DataFrame:
+    """Warn that an input is not available, and give an empty table of its schema."""
+    log.warning("Going on with an empty %s table: %s", name, reason)
+    return empty_table(spark, SCHEMAS[name])
+
+
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
 
@@ -78,7 +85,12 @@ def _schema_problems(declared: StructType, stored: StructType) -> list[str]:
     return problems
 
 
-def _raise_if_files_are_bad(error: Exception, name: str, path: str) -> None:
-    for condition in _BAD_FILE_CONDITIONS:
-        if condition in str(error):
-            raise SourceError(f"{name} at {path} cannot be read ({condition})") from error
+@contextmanager
+def _blaming_files(path: str) -> Iterator[None]:
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        for condition in _BAD_FILE_CONDITIONS:
+            if condition in str(error):
+                raise SourceError(f"{path} cannot be read ({condition})") from error
+        raise

@@ -19,7 +19,9 @@ SCHEMAS = {
         f"street_name string, oneway boolean, lanes string, width string, geometry array<{VERTEX}>"
     ),
     "street_nodes": "node_id bigint, city_id bigint, lon double, lat double",
-    "districts": "district_id bigint, city_id bigint, district_name string, outline array<struct<x: double, y: double>>",
+    "districts": (
+        "district_id bigint, city_id bigint, district_name string, outline array<struct<x: double, y: double>>"
+    ),
     "buildings": (
         "building_id string, city_id bigint, bldg_x double, bldg_y double, building_area double, year_built double"
     ),
@@ -27,3 +29,15 @@ SCHEMAS = {
     "green_spaces": "green_id string, city_id bigint, green_area double, green_x double, green_y double",
     "streets": "street_id string, city_id bigint, street_length double, street_width double",
 }
+
+# The flat tables that are derived from the raw ones.
+PREPARED_SCHEMAS = {
+    "prepared_buildings": (
+        "city_id bigint, feature_id bigint, bldg_x double, bldg_y double, building_area double, year_built int"
+    ),
+    "prepared_stops": "city_id bigint, feature_id bigint, transport_mode string, stop_x double, stop_y double",
+    "prepared_green_spaces": (
+        "city_id bigint, feature_id bigint, rule string, green_area double, green_x double, green_y double"
+    ),
+    "prepared_streets": "edge_id bigint, city_id bigint, street_length double, street_width double",
+}

@@ -1,54 +1,39 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
-from functools import cache
 from typing import Any
+from urllib.parse import urlparse
 from uuid import uuid4
 
-from pyspark import SparkContext
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from cityreach.sources.folders import Folder
 
-
-def shared_root(spark: SparkSession) -> str:
-    """The folder that ``spark.checkpoint.dir`` names. Only a local session may fall back to a temporary one."""
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder below ``spark.checkpoint.dir``. Only a local session may do without that setting."""
     context = spark.sparkContext
-    if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
-        return configured.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cityreach-"))
+    configured, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured and urlparse(configured).path not in (in_use or ""):
+        context.setCheckpointDir(configured)
+    elif not in_use:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="cityreach-"))
     return context.getCheckpointDir()
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """``output_dir``, or a new shared folder if the caller named none."""
-    return output_dir or f"{shared_root(spark)}/output-{uuid4().hex}"
+    return output_dir or f"{shared_folder(spark)}/output-{uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and go on from the stored rows.
-
-    A Parquet table cuts the lineage as a checkpoint does. It also lets later steps prune columns and tells
-    the planner the true size.
-    """
-    spark = df.sparkSession
-    path = f"{_scratch_folder(spark.sparkContext, shared_root(spark))}/{uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    """Compute ``df`` once and go on from a reliable checkpoint of its rows."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
 
 
-def materialize_with(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize ``df`` and compute SQL aggregates over all its rows in the same pass."""
+def materialize_with(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize ``df`` and compute aggregates over all its rows in the same pass."""
     observation = Observation()
-    stored = materialize(df.observe(observation, *(F.expr(sql).alias(name) for name, sql in aggregates.items())))
+    stored = materialize(df.observe(observation, *(column.alias(name) for name, column in aggregates.items())))
     return stored, observation.get
-
-
-@cache
-def _scratch_folder(context: SparkContext, root: str) -> str:
-    folder = Folder(context, f"{root}/scratch-{uuid4().hex}")
-    folder.create_for_this_run()
-    return folder.uri

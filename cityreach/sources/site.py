@@ -2,19 +2,17 @@
 
     city_id=<id>/<prefix>.geojson               the buildings; a large city goes on in <prefix>.part-<n>.geojson
     city_id=<id>/<prefix>_city_metrics.json     the metrics
-    _ledger/                                    the files that runs have begun and finished
+    city_id=<id>/finished.json                  left by a resumable run once both are complete
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cityreach.functions.numbers import finite
 from cityreach.operators.skew import split_groups
 from cityreach.sources.files import write_files
 from cityreach.sources.folders import Folder
 from cityreach.sources.inputs import empty_table
-from cityreach.sources.tables import StoredTable
 
 GEOJSON_SUFFIX = ".geojson"
 DOCUMENT_SUFFIX = "_city_metrics.json"
@@ -46,38 +44,53 @@ DOCUMENT_FIELDS = {
     "building_age_distribution": "array<struct<age_period: string, count: bigint, percentage: double>>",
 }
 
-_COLLECTION = '{"type":"FeatureCollection","features":[%s]}'
-# What a file of an earlier run is overwritten with when the new output has no file of that name.
-_NOTHING = {GEOJSON_SUFFIX: _COLLECTION % "", DOCUMENT_SUFFIX: "[]", TILE_SUFFIX: ""}
+_FINISHED = "finished.json"
+_COLLECTION_START, _COLLECTION_END = '{"type":"FeatureCollection","features":[', "]}"
+# For each kind of file, a valid content that shows nothing.
+_BLANK = {GEOJSON_SUFFIX: _COLLECTION_START + _COLLECTION_END, DOCUMENT_SUFFIX: "[]", TILE_SUFFIX: ""}
 # Characters that would lead out of the city's folder, break a Hadoop path or hide the file from readers.
 _UNSAFE_IN_NAME = r"[/\\:\p{Cntrl}]|\A[._]|\A\z"
+# In a file's full path: its path within the site, and its city.
+_PATH_IN_SITE = r".*/(city_id=(-?[0-9]+)/.*)"
 
 
-def geojson_files(features: DataFrame, features_per_file: int = FEATURES_PER_FILE) -> DataFrame:
-    """Pack ``feature`` texts (with ``city_id``, ``prefix`` and ``id``) into FeatureCollections of bounded size."""
-    name = F.concat(F.expr("IF(part = 0, '', concat('.part-', part))"), F.lit(GEOJSON_SUFFIX))
-    start, end = _COLLECTION.split("%s")
+def city_path(*name: Column) -> Column:
+    """The path, within the site, of a file of the row's city."""
+    return F.concat(F.lit("city_id="), "city_id", F.lit("/"), *name).alias("path")
+
+
+def part_ending(suffix: str) -> Column:
+    """The end of the name of a file that may be one ``part`` of several, counted from 0."""
+    return F.when(F.col("part") == 0, suffix).otherwise(F.format_string(f".part-%d{suffix}", "part"))
+
+
+def geojson_files(rows: DataFrame, row_id: str, feature: Column, features_per_file: int) -> DataFrame:
+    """Pack the ``feature`` texts of rows with a ``city_id`` and ``prefix`` into FeatureCollections of bounded size.
+
+    The rows are shuffled to their files before they become text, which is several times as large.
+    """
+    features = F.array_join(F.sort_array(F.collect_list("feature")), ",")
     return (
-        split_groups(features, ["city_id"], ["id"], features_per_file)
+        split_groups(rows, ["city_id"], row_id, features_per_file)
         .repartition("city_id", "part")
+        .withColumn("feature", feature)
         .groupBy("city_id", "part", "prefix")
-        .agg(F.expr("array_join(sort_array(collect_list(feature)), ',') AS features"))
-        .select("city_id", _path(name), F.concat(F.lit(start), "features", F.lit(end)).alias("content"))
+        .agg(F.concat(F.lit(_COLLECTION_START), features, F.lit(_COLLECTION_END)).alias("content"))
+        .select("city_id", city_path(_safe_prefix(), part_ending(GEOJSON_SUFFIX)), "content")
     )
 
 
-def document_files(documents: DataFrame) -> DataFrame:
-    """One file for each ``document`` text (with ``city_id`` and ``prefix``)."""
-    return documents.select("city_id", _path(F.lit(DOCUMENT_SUFFIX)), F.col("document").alias("content"))
+def document_files(cities: DataFrame, document: Column) -> DataFrame:
+    """One file with the ``document`` text for each row with a ``city_id`` and ``prefix``."""
+    return cities.select("city_id", city_path(_safe_prefix(), F.lit(DOCUMENT_SUFFIX)), document.alias("content"))
 
 
-def _path(ending: Column) -> Column:
-    stem = F.regexp_replace("prefix", _UNSAFE_IN_NAME, "-")
-    return F.concat(F.lit("city_id="), "city_id", F.lit("/"), stem, ending).alias("path")
+def _safe_prefix() -> Column:
+    return F.regexp_replace("prefix", _UNSAFE_IN_NAME, "-")
 
 
-def _entries(files: DataFrame, run: int, finished: bool) -> DataFrame:
-    return files.select("city_id", "path", F.lit(run).alias("run"), F.lit(finished).alias("finished"))
+def _city_of(path: str) -> Column:
+    return F.regexp_extract(path, _PATH_IN_SITE, 2).try_cast("bigint").alias("city_id")
 
 
 class Site:
@@ -85,51 +98,48 @@ class Site:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
+        self._folder = Folder(spark, path)
         self.path = path
-        self._ledger = StoredTable(spark, f"{path}/_ledger", key=["path"], partition_by=())
 
-    def publish(self, files: DataFrame, replaces: DataFrame, run: int) -> None:
-        """Write ``files`` (``city_id``, ``path``, ``content``) in place of the ledger entries ``replaces``.
+    def publish(self, files: DataFrame, *suffixes: str, keep_other_cities: bool = False) -> DataFrame:
+        """Write ``files`` (``city_id``, ``path``, ``content``) in place of the earlier files with these suffixes.
 
-        The files are entered in the ledger before they are written and marked finished afterwards, so a later run
-        knows about every file, wherever this one stops. Replaced files without a successor are emptied, because
-        the library never removes what an earlier run wrote.
+        Earlier files without a successor are blanked, because the library never removes what another run wrote.
+        Returns the rows of the files without their content.
         """
-        if self._ledger.exists():
-            nothing = F.coalesce(*(F.when(F.col("path").endswith(end), text) for end, text in _NOTHING.items()))
-            files = files.union(replaces.join(files, "path", "left_anti").select("city_id", "path", nothing))
-        self.announce(files, run)
-        self._ledger.merge(_entries(write_files(files, self.path), run, finished=True))
-
-    def announce(self, files: DataFrame, run: int) -> None:
-        """Record that a run is about to write these files, which makes their cities unfinished."""
-        self._ledger.merge(_entries(files, run, finished=False))
-
-    def entries(self, suffix: str = "") -> DataFrame:
-        """The ledger: each file's ``city_id`` and ``path``, the last ``run`` to touch it, and whether it ``finished``."""
-        if self._ledger.exists():
-            return self._ledger.read().where(F.col("path").endswith(suffix))
-        return empty_table(self._spark, StructType.fromDDL("city_id bigint, path string, run int, finished boolean"))
-
-    def next_run(self) -> int:
-        """The number for a new run, counting from 1."""
-        return self.entries().selectExpr("coalesce(max(run), 0) + 1").first()[0] if self._ledger.exists() else 1
+        had_files = self._folder.exists()
+        written = write_files(files, self.path)
+        if had_files:
+            stale = self.files(*suffixes).join(written, "path", "left_anti")
+            if keep_other_cities:
+                stale = stale.join(written.select("city_id").distinct(), "city_id")
+            blank = F.coalesce(*(F.when(F.col("path").endswith(suffix), _BLANK[suffix]) for suffix in suffixes))
+            write_files(stale.select("path", blank.alias("content")), self.path)
+        return written
+
+    def files(self, *suffixes: str) -> DataFrame:
+        """The ``city_id``, ``path`` and ``length`` in bytes of every file with one of the suffixes."""
+        if not self._folder.exists():
+            return empty_table(self._spark, "city_id bigint, path string, length bigint")
+        listing = self._spark.read.format("binaryFile").load(
+            self.path, recursiveFileLookup=True, pathGlobFilter="*{" + ",".join(suffixes) + "}"
+        )
+        in_site = F.regexp_extract("path", _PATH_IN_SITE, 1).alias("path")
+        return listing.select(_city_of("path"), in_site, "length").where("city_id IS NOT NULL")
+
+    def mark_finished(self, cities: DataFrame, run: int) -> None:
+        """Record that a run has completed all outputs of these cities."""
+        marker = F.to_json(F.struct(F.lit(run).alias("finished_in_run")))
+        write_files(cities.select(city_path(F.lit(_FINISHED)), marker.alias("content")), self.path)
 
     def finished_cities(self) -> DataFrame:
-        """The cities whose buildings and document are both complete, each with its ``finished_in_run``."""
-        has_both = " AND ".join(f"bool_or(endswith(path, '{suffix}'))" for suffix in (GEOJSON_SUFFIX, DOCUMENT_SUFFIX))
-        return (
-            self.entries()
-            .groupBy("city_id")
-            .agg(F.expr("max(run) AS finished_in_run"), F.expr(f"bool_and(finished) AND {has_both} AS finished"))
-            .where("finished")
-            .drop("finished")
-        )
+        """The cities that are marked as finished, each with its ``finished_in_run``."""
+        return self._read("finished_in_run int", _FINISHED)
 
     def read_features(self) -> DataFrame:
         """One row per published Feature, with its ``city_id``. Anything but strict JSON is an error."""
-        collections = self._read(f"features array<struct<{FEATURE_SCHEMA}>>", GEOJSON_SUFFIX, allowNonNumericNumbers=False)
-        return collections.selectExpr("city_id", "inline(features)")
+        collections = self._read(f"features array<struct<{FEATURE_SCHEMA}>>", GEOJSON_SUFFIX)
+        return collections.select("city_id", F.inline("features"))
 
     def read_documents(self) -> DataFrame:
         """One row per metrics document, with its ``city_id``.
@@ -138,12 +148,19 @@ class Site:
         """
         schema = ", ".join(f"{name} {data_type}" for name, data_type in DOCUMENT_FIELDS.items())
         decimals = [name for name, data_type in DOCUMENT_FIELDS.items() if data_type == "double"]
-        documents = self._read(schema, DOCUMENT_SUFFIX, allowNonNumericNumbers=True)
+        documents = self._read(schema, DOCUMENT_SUFFIX, strict_numbers=False)
         return documents.withColumns({name: finite(name) for name in decimals})
 
-    def _read(self, schema: str, suffix: str, **options) -> DataFrame:
-        declared = StructType.fromDDL(f"{schema}, city_id bigint")
-        if not Folder(self._spark, self.path).exists():
-            return empty_table(self._spark, declared)
-        reader = self._spark.read.schema(declared)
-        return reader.json(self.path, pathGlobFilter=f"*{suffix}", multiLine=True, mode="FAILFAST", **options)
+    def _read(self, schema: str, suffix: str, strict_numbers: bool = True) -> DataFrame:
+        if not self._folder.exists():
+            return empty_table(self._spark, f"city_id bigint, {schema}")
+        objects = self._spark.read.json(
+            self.path,
+            schema,
+            recursiveFileLookup=True,
+            pathGlobFilter=f"*{suffix}",
+            multiLine=True,
+            mode="FAILFAST",
+            allowNonNumericNumbers=not strict_numbers,
+        )
+        return objects.select(_city_of("_metadata.file_path"), "*")

@@ -1,7 +1,8 @@
-"""Stored Parquet tables that change in whole commits, so a job can stop at any moment and run again.
+"""Output tables that a job can stop writing at any moment, and write again.
 
-Every write goes to a new ``commit=`` folder and counts only once its marker file exists. Nothing is rewritten
-or removed: a reader sees the last complete state, and clearing out old commits is left to a retention policy.
+Every write is a plain Parquet write to a new ``commit=`` folder, which counts only once its marker file exists.
+Nothing is rewritten or removed: a reader sees the last complete state, and clearing out older folders is left to
+the storage's retention policy.
 """
 
 import json
@@ -11,15 +12,15 @@ from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cityreach.operators.ranking import first_row
 from cityreach.session import side_by_side
 from cityreach.sources.folders import Folder
 
+# The marker holds the schema, so that a table without rows still has one.
 _MARKER = "_COMPLETE"
-# After this many merges the table is written out whole again, which keeps reading it cheap.
-_MAX_MERGES = 32
 
 
 class _Commit(NamedTuple):
@@ -37,39 +38,44 @@ class StoredTable:
     """A table at ``path``. Merging needs the ``key`` that identifies a row.
 
     A write may carry a ``label`` of letters, digits and dashes, such as the number of a micro-batch. It is skipped
-    if a commit with that label exists, so a repeated batch is applied once.
+    if a commit with that label exists, so a repeated batch is applied once. After ``max_merges`` merges the table
+    is written out whole again, which keeps reading it cheap.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), partition_by: Sequence[str] = ("city_id",)
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        partition_by: Sequence[str] = ("city_id",),
+        max_merges: int = 32,
     ):
         self._spark = spark
         self._path = path
         self._folder = Folder(spark, path)
         self._key = list(key)
         self._partition_by = list(partition_by)
+        self._max_merges = max_merges
 
     def exists(self) -> bool:
+        """Whether any write has been completed."""
         return bool(self._commits())
 
-    def has(self, label: str) -> bool:
-        return bool(label) and any(commit.label == label for commit in self._commits())
-
-    def replace(self, rows: DataFrame, label: str = "") -> "StoredTable":
+    def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table. A large partition is spread over several tasks and files."""
         if self._partition_by:
             rows = rows.hint("rebalance", *self._partition_by)
-        return self._commit(rows, "whole", label, self._partition_by)
+        self._commit(rows, "whole", label, self._partition_by)
 
-    def append(self, rows: DataFrame, label: str = "") -> "StoredTable":
+    def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows to a table that is never merged into."""
-        return self._commit(rows, "append", label)
+        self._commit(rows, "append", label)
 
-    def merge(self, rows: DataFrame, label: str = "") -> "StoredTable":
+    def merge(self, rows: DataFrame, label: str = "") -> None:
         """Insert or update ``rows`` by key, or delete those whose optional ``removed`` column is true."""
-        if sum(commit.kind == "merge" for commit in self._current_commits()) >= _MAX_MERGES:
+        if sum(commit.kind == "merge" for commit in self._current_commits()) >= self._max_merges:
             self.replace(self.read())
-        return self._commit(rows, "merge", label)
+        self._commit(rows, "merge", label)
 
     def read(self) -> DataFrame:
         """The table as it is now; later commits do not change the result."""
@@ -81,13 +87,15 @@ class StoredTable:
         columns = [field.name for field in fields]
         reader = self._spark.read.schema(StructType(fields).add("removed", "boolean").add("commit", "string"))
 
-        def scan(kind: str) -> list[DataFrame]:
-            paths = [f"{self._path}/{commit.folder}" for commit in commits if commit.kind == kind]
-            return [reader.option("basePath", self._path).parquet(*paths)] if paths else []
+        folders: dict[str, list[str]] = {}
+        for commit in commits:
+            folders.setdefault(commit.kind, []).append(f"{self._path}/{commit.folder}")
+        scans = {kind: reader.option("basePath", self._path).parquet(*paths) for kind, paths in folders.items()}
 
-        parts = scan("whole") + scan("append")
-        for changes in scan("merge"):
-            latest = first_row(changes, self._key, ["commit DESC"]).where("removed IS NOT TRUE")
+        changes = scans.pop("merge", None)
+        parts = list(scans.values())
+        if changes is not None:
+            latest = first_row(changes, self._key, [F.desc("commit")]).where("removed IS NOT TRUE")
             parts = [*(part.join(changes, self._key, "left_anti") for part in parts), latest]
         return reduce(DataFrame.union, (part.select(*columns) for part in parts))
 
@@ -95,14 +103,15 @@ class StoredTable:
         """The folder with the Parquet files of the last commit."""
         return f"{self._path}/{self._commits()[-1].folder}"
 
-    def _commit(self, rows: DataFrame, kind: str, label: str, partition_by: Sequence[str] = ()) -> "StoredTable":
+    def _commit(self, rows: DataFrame, kind: str, label: str, partition_by: Sequence[str] = ()) -> None:
         commits = self._commits()
-        if not (label and any(commit.label == label for commit in commits)):
-            commit = _Commit(f"{int(commits[-1].number) + 1 if commits else 0:010d}", kind, label, uuid4().hex[:12])
-            path = f"{self._path}/{commit.folder}"
-            rows.write.partitionBy(*partition_by).parquet(path)
-            Folder(self._spark, path).create_text(_MARKER, rows.schema.toNullable().json())
-        return self
+        if label and any(commit.label == label for commit in commits):
+            return
+        number = int(commits[-1].number) + 1 if commits else 0
+        commit = _Commit(f"{number:010d}", kind, label, attempt=uuid4().hex[:12])
+        path = f"{self._path}/{commit.folder}"
+        rows.write.partitionBy(*partition_by).parquet(path)
+        Folder(self._spark, path).create_text(_MARKER, rows.schema.toNullable().json())
 
     def _commits(self) -> list[_Commit]:
         folders = (marker.split("/")[-2] for marker in self._folder.find(f"commit=*/{_MARKER}"))
@@ -110,15 +119,19 @@ class StoredTable:
 
     def _current_commits(self) -> list[_Commit]:
         commits = self._commits()
-        return commits[max((i for i, commit in enumerate(commits) if commit.kind == "whole"), default=0) :]
+        last_whole = max((i for i, commit in enumerate(commits) if commit.kind == "whole"), default=0)
+        return commits[last_whole:]
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ("city_id",)) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return them as stored."""
-    return StoredTable(rows.sparkSession, path, partition_by=partition_by).replace(rows).read()
+    table = StoredTable(rows.sparkSession, path, partition_by=partition_by)
+    table.replace(rows)
+    return table.read()
 
 
-def store_all(tables: dict[str, DataFrame]) -> list[DataFrame]:
-    """``store`` several tables, given by path, side by side, so that small ones do not leave the cluster idle."""
+def store_all(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """``store`` several tables under their names, side by side so that small ones do not leave the cluster idle."""
     spark = next(iter(tables.values())).sparkSession
-    return side_by_side(spark, *(partial(store, rows, path) for path, rows in tables.items()))
+    writes = (partial(store, rows, f"{folder}/{name}") for name, rows in tables.items())
+    return dict(zip(tables, side_by_side(spark, *writes)))

@@ -6,6 +6,11 @@ from itertools import groupby
 
 EXTENT = 4096
 
+# The specification's protocol buffer field numbers, geometry types and drawing commands.
+_TILE_LAYER = 3
+_LAYER_NAME, _LAYER_FEATURE, _LAYER_KEY, _LAYER_VALUE, _LAYER_EXTENT, _LAYER_VERSION = 1, 2, 3, 4, 5, 15
+_FEATURE_TAGS, _FEATURE_TYPE, _FEATURE_GEOMETRY = 2, 3, 4
+_VALUE_STRING, _VALUE_DOUBLE, _VALUE_INTEGER = 1, 3, 6
 _POINT, _POLYGON = 1, 3
 _MOVE_TO, _LINE_TO, _CLOSE_PATH = 1, 2, 7
 
@@ -27,9 +32,20 @@ def encode_tile(layer: str, features: Iterable[dict]) -> bytes:
                 tags += [keys.setdefault(key, len(keys)), values.setdefault(_value(value), len(values))]
         rings = [ring for shape in feature["shapes"] or () for ring in _wound_rings(shape)]
         commands = _commands(rings or [[tuple(feature["centre"])]])
-        encoded.append(_text(2, _text(2, _varints(tags)) + _number(3, _POLYGON if rings else _POINT) + _text(4, _varints(commands))))
-    tables = [*(_text(3, key.encode()) for key in keys), *(_text(4, value) for value in values)]
-    return _text(3, b"".join([_number(15, 2), _text(1, layer.encode()), *encoded, *tables, _number(5, EXTENT)]))
+        encoded.append(
+            _text(_FEATURE_TAGS, _varints(tags))
+            + _number(_FEATURE_TYPE, _POLYGON if rings else _POINT)
+            + _text(_FEATURE_GEOMETRY, _varints(commands))
+        )
+    fields = [
+        _number(_LAYER_VERSION, 2),
+        _text(_LAYER_NAME, layer.encode()),
+        *(_text(_LAYER_FEATURE, feature) for feature in encoded),
+        *(_text(_LAYER_KEY, key.encode()) for key in keys),
+        *(_text(_LAYER_VALUE, value) for value in values),
+        _number(_LAYER_EXTENT, EXTENT),
+    ]
+    return _text(_TILE_LAYER, b"".join(fields))
 
 
 def _wound_rings(shape: list) -> list[list[Pixel]]:
@@ -58,8 +74,10 @@ def _commands(paths: list[list[Pixel]]) -> list[int]:
 
 def _value(value: str | int | float) -> bytes:
     if isinstance(value, str):
-        return _text(1, value.encode())
-    return _number(6, _zigzag(value)) if isinstance(value, int) else struct.pack("<Bd", 3 << 3 | 1, value)
+        return _text(_VALUE_STRING, value.encode())
+    if isinstance(value, int):
+        return _number(_VALUE_INTEGER, _zigzag(value))
+    return struct.pack("<Bd", _VALUE_DOUBLE << 3 | 1, value)
 
 
 def _zigzag(number: int) -> int:

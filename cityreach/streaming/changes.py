@@ -1,41 +1,44 @@
 """What single edits mean: the access of edited buildings, and stops that open, close or move."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityreach.domain.access import ACCESS_COLUMNS, measure_access
-from cityreach.domain.features import FEATURE_KEY, buildings_of
+from cityreach.domain.features import FEATURE_KEY, buildings_of, rules_met
 from cityreach.domain.versions import edit_versions, history, place_versions, snapshot_versions
+from cityreach.functions.geometry import distance
 from cityreach.operators.ranking import with_adjacent
 from cityreach.sources.inputs import empty_table, read_input, read_inputs
 from cityreach.sources.scratch import materialize, output_folder
 from cityreach.sources.tables import StoredTable
-from cityreach.streaming.feeds import catch_up, open_feed
+from cityreach.streaming.feeds import BATCHES, catch_up, open_feed
 
 # A stop that shifts by more metres than this has moved, rather than been mapped more exactly.
 MOVED_BEYOND = 100
 
 
-def stream_building_access(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def stream_building_access(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """The transit and green access of every edit that creates or changes a building, appended once as it arrives."""
     work_dir = f"{output_folder(spark, output_dir)}/building_access"
     stops, green = read_inputs(spark, data_dir, "transport_stops", "green_spaces")
     table = StoredTable(spark, f"{work_dir}/table")
 
-    def score(buildings: DataFrame) -> DataFrame:
-        return measure_access(buildings, stops, green).select("edit_id", *FEATURE_KEY, *ACCESS_COLUMNS)
+    def score(edits: DataFrame) -> DataFrame:
+        buildings = buildings_of(place_versions(edit_versions(edits), "building"))
+        located = materialize(buildings.select("edit_id", *FEATURE_KEY, "bldg_x", "bldg_y"))
+        return measure_access(located, stops, green).select("edit_id", *FEATURE_KEY, *ACCESS_COLUMNS)
 
-    edits = edit_versions(open_feed(spark, data_dir, "feature_edits", work_dir, batches))
-    buildings = (
-        buildings_of(place_versions(edits, "building"))
-        .select("edit_id", *FEATURE_KEY, "bldg_x", "bldg_y")
-        .dropDuplicates(["edit_id"])
-    )
-    catch_up(buildings, work_dir, lambda batch, label: table.append(score(materialize(batch)), label))
-    return table.read() if table.exists() else score(empty_table(spark, buildings.schema))
+    feed = open_feed(spark, "feature_edits", data_dir, work_dir, batches)
+    unseen = feed.where(F.size(rules_met("building")) > 0).dropDuplicates(["edit_id"])
+    catch_up(unseen, work_dir, lambda edits, label: table.append(score(edits), label))
+    return table.read() if table.exists() else score(empty_table(spark, feed.schema))
 
 
-def stream_stop_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def stream_stop_changes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """The edits in which a stop of some mode "opened", "closed" or "moved", compared with the version before.
 
     A version that arrives late changes what its successor is compared with. So every version is logged, and a batch
@@ -44,35 +47,38 @@ def stream_stop_changes(spark: SparkSession, data_dir: str, output_dir: str | No
     work_dir = f"{output_folder(spark, output_dir)}/stop_changes"
     versions = StoredTable(spark, f"{work_dir}/versions")
     reports = StoredTable(spark, f"{work_dir}/table", [*FEATURE_KEY, "version"])
-    snapshot = place_versions(snapshot_versions(read_input(spark, data_dir, "map_features")), "stop")
-    versions.append(snapshot.distinct(), label="snapshot")
+    snapshot = snapshot_versions(read_input(spark, data_dir, "map_features"))
+    versions.append(place_versions(snapshot, "stop"), label="snapshot")
 
     def update(edits: DataFrame, label: str) -> None:
-        log = versions.append(edits.distinct(), label).read()
-        touched_stops = log.where("size(rules) > 0").join(edits, FEATURE_KEY, "left_semi")
+        versions.append(place_versions(edit_versions(edits), "stop"), label)
+        log = versions.read()
+        touched_stops = log.where("size(rules) > 0").select(*FEATURE_KEY).intersect(edits.select(*FEATURE_KEY))
         reports.merge(_reports(materialize(log.join(touched_stops, FEATURE_KEY, "left_semi"))), label)
 
-    edits = open_feed(spark, data_dir, "feature_edits", work_dir, batches)
-    catch_up(place_versions(edit_versions(edits), "stop"), work_dir, update)
-    reported = reports.read() if reports.exists() else _reports(snapshot.limit(0))
+    catch_up(open_feed(spark, "feature_edits", data_dir, work_dir, batches), work_dir, update)
+    reported = reports.read() if reports.exists() else _reports(versions.read())
     return reported.select(*FEATURE_KEY, "version", F.inline("changes"), "edited_at")
 
 
 def _reports(log: DataFrame) -> DataFrame:
     """Each edited version in the log with its list of ``changes``; an empty list withdraws an earlier report."""
     versions = history(log.where("edit_id IS NULL"), log.where("edit_id IS NOT NULL"))
-    change_kind = f"""
-        CASE WHEN NOT array_contains(old_modes, mode) THEN 'opened'
-             WHEN NOT array_contains(rules, mode) THEN 'closed'
-             WHEN shift > {MOVED_BEYOND} THEN 'moved'
-        END"""
-    changes = f"""filter(
-        transform(array_union(rules, old_modes), mode -> named_struct(
-            'transport_mode', mode, 'change_kind', {change_kind}, 'moved_distance', IF({change_kind} = 'moved', shift, NULL))),
-        change -> change.change_kind IS NOT NULL)"""
+    old_modes = F.coalesce("old.rules", F.array())
+    shift = distance("x", "y", "old.x", "old.y")
+
+    def change_of(mode: Column) -> Column:
+        kind = (
+            F.when(~F.array_contains(old_modes, mode), "opened")
+            .when(~F.array_contains("rules", mode), "closed")
+            .when(shift > MOVED_BEYOND, "moved")
+        )
+        moved_distance = F.when(kind == "moved", shift)
+        return F.struct(mode.alias("transport_mode"), kind.alias("change_kind"), moved_distance.alias("moved_distance"))
+
+    changes = F.filter(F.transform(F.array_union("rules", old_modes), change_of), lambda c: c.change_kind.isNotNull())
     return (
-        with_adjacent(versions, FEATURE_KEY, "version", "struct(rules, x, y)", "old", descending=True)
+        with_adjacent(versions, FEATURE_KEY, "version", F.struct("rules", "x", "y"), "old", descending=True)
         .where("edit_id IS NOT NULL")
-        .selectExpr("*", "coalesce(old.rules, array()) AS old_modes", "hypot(x - old.x, y - old.y) AS shift")
-        .selectExpr(*FEATURE_KEY, "version", f"{changes} AS changes", "edited_at")
+        .select(*FEATURE_KEY, "version", changes.alias("changes"), "edited_at")
     )

@@ -1,67 +1,80 @@
 """Running figures per city."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cityreach.domain.features import FEATURE_KEY
+from cityreach.domain.features import FEATURE_KEY, LAYERS
 from cityreach.domain.versions import edit_versions, place_versions, snapshot_versions, superseding
 from cityreach.functions.dates import utc_date
 from cityreach.functions.years import age_period, known_year
 from cityreach.sources.inputs import read_input
 from cityreach.sources.scratch import materialize, output_folder
 from cityreach.sources.tables import StoredTable
-from cityreach.streaming.feeds import catch_up, keep_aggregate, open_feed
+from cityreach.streaming.feeds import BATCHES, catch_up, keep_aggregate, open_feed
 
 LATE_AFTER_SECONDS = 3600
 
+# Areas are added and taken away again as decimals, which leaves no residue behind.
+_EXACT_AREA = "decimal(38, 9)"
 
-def stream_age_distribution(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+
+def stream_age_distribution(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Each city's age histogram over all its buildings, updated as building rows arrive."""
     work_dir = f"{output_folder(spark, output_dir)}/age_histogram"
-    year = known_year().cast("int")
     histogram = (
-        open_feed(spark, data_dir, "buildings", work_dir, batches)
+        open_feed(spark, "buildings", data_dir, work_dir, batches)
         .groupBy("city_id", age_period().alias("age_period"))
         .agg(
             F.count("*").alias("building_count"),
             F.sum("building_area").alias("footprint_area"),
-            F.min(year).alias("oldest_year"),
-            F.max(year).alias("newest_year"),
+            F.min(known_year()).alias("oldest_year"),
+            F.max(known_year()).alias("newest_year"),
         )
     )
-    return keep_aggregate(histogram, work_dir, ["city_id", "age_period"]).selectExpr(
+    all_buildings = F.sum("building_count").over(Window.partitionBy("city_id"))
+    return keep_aggregate(histogram, work_dir, ["city_id", "age_period"]).select(
         "city_id",
         "age_period",
         "building_count",
         "footprint_area",
-        "100D * building_count / sum(building_count) OVER (PARTITION BY city_id) AS percentage",
+        (100.0 * F.col("building_count") / all_buildings).alias("percentage"),
         "oldest_year",
         "newest_year",
     )
 
 
-def stream_edit_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
-    """Each city's edits per UTC day and kind, and how many came over an hour late. A repeated delivery counts once.
+def stream_edit_activity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """Each city's edits per UTC day and kind, and how many came over an hour late.
 
-    Edits and their repeats can be months late, so there is no watermark: a late edit corrects its stored day.
+    A repeated delivery counts once. Edits and their repeats can be months late, so there is no watermark: a late
+    edit corrects its stored day.
     """
     work_dir = f"{output_folder(spark, output_dir)}/edit_activity"
-    kinds = {"creates": "create", "modifies": "modify", "deletes": "delete"}
+    kind = F.col("edit_kind")
+    delay_micros = F.unix_micros("received_at") - F.unix_micros("edited_at")
     days = (
-        open_feed(spark, data_dir, "feature_edits", work_dir, batches)
+        open_feed(spark, "feature_edits", data_dir, work_dir, batches)
         .select("edit_id", "city_id", "edit_kind", "edited_at", "received_at")
         .dropDuplicates(["edit_id"])
         .groupBy("city_id", utc_date("edited_at").alias("edit_day"))
         .agg(
             F.count("*").alias("edit_count"),
-            *(F.expr(f"count_if(edit_kind = '{kind}') AS {name}") for name, kind in kinds.items()),
-            F.expr(f"count_if(unix_micros(received_at) - unix_micros(edited_at) > {LATE_AFTER_SECONDS * 10**6}) AS late_edits"),
+            F.count_if(kind == "create").alias("creates"),
+            F.count_if(kind == "modify").alias("modifies"),
+            F.count_if(kind == "delete").alias("deletes"),
+            F.count_if(delay_micros > LATE_AFTER_SECONDS * 1_000_000).alias("late_edits"),
         )
     )
     return keep_aggregate(days, work_dir, ["city_id", "edit_day"])
 
 
-def stream_layer_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def stream_layer_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """The number and area of each city's live features per tag rule, starting from the map and following its edits.
 
     A batch takes the versions that it supersedes out of the figures and puts their successors in, so the figures
@@ -71,34 +84,34 @@ def stream_layer_counts(spark: SparkSession, data_dir: str, output_dir: str | No
     features = StoredTable(spark, f"{work_dir}/features", FEATURE_KEY, partition_by=())
     figures = StoredTable(spark, f"{work_dir}/table", partition_by=())
     snapshot = snapshot_versions(read_input(spark, data_dir, "map_features"))
-    features.replace(place_versions(snapshot).distinct(), label="snapshot")
-    figures.replace(_add_up(_contributions(features.read())), label="snapshot")
+    features.replace(place_versions(snapshot, *LAYERS), label="snapshot")
+    figures.replace(_add_up(_contributions(features.read(), "rules", "area", sign=1)), label="snapshot")
 
     def update(edits: DataFrame, label: str) -> None:
-        changes = materialize(superseding(features.read(), edits, "rules", "area"))
-        moves = _contributions(changes).union(_contributions(changes, "old_", sign=-1))
+        arrived = place_versions(edit_versions(edits), *LAYERS)
+        changes = materialize(superseding(features.read(), arrived, "rules", "area"))
+        added = _contributions(changes, "rules", "area", sign=1)
+        removed = _contributions(changes, "old_rules", "old_area", sign=-1)
         # Figures go first: as long as the features are unchanged, a repeated batch finds the same changes.
-        figures.replace(_add_up(figures.read().union(moves)), label)
+        figures.replace(_add_up(figures.read().union(added).union(removed)), label)
         features.merge(changes.drop("old_rules", "old_area"), label)
 
-    edits = open_feed(spark, data_dir, "feature_edits", work_dir, batches)
-    catch_up(place_versions(edit_versions(edits)), work_dir, update)
+    catch_up(open_feed(spark, "feature_edits", data_dir, work_dir, batches), work_dir, update)
     return figures.read().withColumn("total_area", F.col("total_area").cast("double"))
 
 
-# Areas are added and taken away again as decimals, which leaves no residue behind.
-_EXACT_AREA = "decimal(38, 9)"
-
-
-def _contributions(features: DataFrame, prefix: str = "", sign: int = 1) -> DataFrame:
-    return features.selectExpr(
+def _contributions(features: DataFrame, rules: str, area: str, sign: int) -> DataFrame:
+    return features.select(
         "city_id",
-        f"explode({prefix}rules) AS rule",
-        f"{sign}L AS feature_count",
-        f"CAST({sign} * {prefix}area AS {_EXACT_AREA}) AS total_area",
+        F.explode(rules).alias("rule"),
+        F.lit(sign).alias("feature_count"),
+        (sign * F.col(area)).cast(_EXACT_AREA).alias("total_area"),
     )
 
 
 def _add_up(contributions: DataFrame) -> DataFrame:
-    totals = (F.sum(name).alias(name) for name in ("feature_count", "total_area"))
-    return contributions.groupBy("city_id", "rule").agg(*totals).where("feature_count > 0")
+    return (
+        contributions.groupBy("city_id", "rule")
+        .agg(F.sum("feature_count").alias("feature_count"), F.sum("total_area").alias("total_area"))
+        .where("feature_count > 0")
+    )

@@ -1,31 +1,36 @@
 """Input tables as streams, and running a stream until it has caught up."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cityreach.sources.folders import Folder
-from cityreach.sources.inputs import empty_table, read_input
+from cityreach.sources.inputs import empty_table, input_path, read_input
 from cityreach.sources.tables import StoredTable
 
+# The number of micro-batches in which a backlog is worked off.
+BATCHES = 3
+
 _MAX_FILES_PER_BATCH = 10_000
 
 
-def open_feed(spark: SparkSession, data_dir: str, name: str, work_dir: str, batches: int) -> DataFrame:
+def open_feed(spark: SparkSession, name: str, data_dir: str, work_dir: str, batches: int) -> DataFrame:
     """Stream an input table so that what is there now comes in about ``batches`` micro-batches.
 
     A folder is streamed in place, and files added to it later are picked up by the next run. A table in a single
     file cannot be taken in portions, so its rows are first laid out unchanged as several files below ``work_dir``.
     """
     table = read_input(spark, data_dir, name)
-    path = f"{data_dir}/{name}.parquet"
+    path = input_path(data_dir, name)
     if Folder(spark, path).exists():
         files = len(table.inputFiles())
     else:
         files = batches * max(1, table.rdd.getNumPartitions())
         portions = StoredTable(spark, f"{work_dir}/_{name}_feed", partition_by=())
-        path = portions.replace(table.repartitionByRange(files, table.columns[0]), label="portions").latest_folder()
-    per_batch = min(_MAX_FILES_PER_BATCH, -(-files // batches))
+        portions.replace(table.repartition(files, table.columns[0]), label="portions")
+        path = portions.latest_folder()
+    per_batch = min(_MAX_FILES_PER_BATCH, math.ceil(files / batches))
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch).parquet(path)
 
 
