@@ -6,12 +6,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cityreach.functions.geometry import has_bad_vertex, is_usable, line_length
+from cityreach.functions.geometry import LINE_TYPE, has_bad_vertex, is_usable, line_length
 from cityreach.functions.numbers import plain_number
 from cityreach.functions.projection import project_line, project_shapes
 from cityreach.functions.tags import resolve_tags
 from cityreach.functions.years import AS_OF_YEAR, construction_year
-from cityreach.operators.shapes import measure_shapes
+from cityreach.operators.shapes import explode_segments, measure_shapes
 from cityreach.operators.skew import use_all_cores
 
 FEATURE_KEY = ["city_id", "feature_id"]
@@ -114,6 +114,12 @@ def measure_streets(edges: DataFrame) -> DataFrame:
     )
 
 
+def street_segments(edges: DataFrame) -> DataFrame:
+    """Each edge once for every straight piece of it that has a length, from ``ax``, ``ay`` to ``bx``, ``by``."""
+    lines = measure_streets(edges).withColumns({"ring": F.col("line"), "geom_type": F.lit(LINE_TYPE)})
+    return explode_segments(lines).where("ax != bx OR ay != by")
+
+
 def _layer_of(placed: DataFrame, layer: str, **new_names: str) -> DataFrame:
     in_layer = F.col("rule").isin([name for name, rule in RULES.items() if rule.layer == layer])
     return placed.withColumn("rule", F.explode("rules")).where(in_layer).drop("rules").withColumnsRenamed(new_names)

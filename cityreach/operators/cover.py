@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityreach.operators.shapes import explode_rings, explode_segments
+from cityreach.operators.skew import task_count
+from cityreach.sources.scratch import materialize_with
 
 # Lines are cut into stretches, and spans start and end on ticks. This bounds the rows of one window.
 _STRETCH = 4096
@@ -19,6 +21,7 @@ _TICKS = 64
 # Across the lines, a union of discs is everywhere at least two radii thick, and the lines miss less than one
 # spacing of that. With the ticks, the error stays below 1%.
 _LINES_PER_RADIUS = 52
+_DISCS_PER_TASK = 20_000
 # Lines run at an odd angle, so that they do not line up with plots that are aligned to the map.
 _COS, _SIN = math.cos(0.4), math.sin(0.4)
 
@@ -29,9 +32,9 @@ def disc_cover(discs: DataFrame, keys: Sequence[str]) -> DataFrame:
     along, height = F.col("x") / F.col("spacing"), F.col("y") / F.col("spacing")
     lines = F.sequence(F.ceil(height - _LINES_PER_RADIUS), F.floor(height + _LINES_PER_RADIUS))
     half_chord = F.sqrt(F.greatest(F.lit(0.0), _LINES_PER_RADIUS**2 - F.pow(F.col("line") - height, 2)))
+    centres, totals = materialize_with(discs.select(*group, "x", "y").distinct(), rows=F.count("*"))
     spans = (
-        discs.select(*group, "x", "y")
-        .distinct()
+        centres.repartition(task_count(discs.sparkSession, totals["rows"], _DISCS_PER_TASK))
         .withColumn("spacing", F.col("radius") / _LINES_PER_RADIUS)
         .withColumn("line", F.explode(lines))
         .withColumns({"enter": along - half_chord, "leave": along + half_chord})

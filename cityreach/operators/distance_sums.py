@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityreach.functions.geometry import cell_of, cells_near
-from cityreach.operators.skew import lookup_table, salt, task_count
+from cityreach.operators.search import SLACK
+from cityreach.operators.skew import hot_keys, lookup_table, salt, task_count
 from cityreach.sources.scratch import materialize, materialize_with
 
 _TILE = ["tile_x", "tile_y", "city_id"]
@@ -28,7 +29,7 @@ def distance_sums(
     reduced as a matrix.
     """
     reach = max(radii)
-    side, margin = reach / 2, reach + 0.001
+    side, margin = reach / 2, reach + SLACK
     spots = materialize(
         sites.groupBy("city_id", "site_x", "site_y").agg(
             F.count("*").alias("copies"), *(F.sum(column).alias(name) for name, column in weights.items())
@@ -48,16 +49,13 @@ def distance_sums(
         pairs=F.expr("coalesce(sum(points * (sites + 100D)), 0)"),
     )
 
-    def hot_tiles(rows: str) -> DataFrame:
-        return lookup_table(tiles.select(*_TILE, F.ceil(F.col(rows) / block_size).alias("parts")).where("parts > 1"))
-
     right = right.join(lookup_table(tiles.where("points > 0").select(*_TILE)), _TILE)
     block = list(_TILE)
     if totals["points"] > block_size:
-        left, right = salt(left, right, hot_tiles("points"), "point_part")
+        left, right = salt(left, right, hot_keys(tiles, _TILE, "points", block_size), "point_part")
         block.append("point_part")
     if totals["sites"] > block_size:
-        right, left = salt(right, left, hot_tiles("sites"), "site_part")
+        right, left = salt(right, left, hot_keys(tiles, _TILE, "sites", block_size), "site_part")
         block.append("site_part")
 
     point_columns, weight_names = points.columns, list(weights)

@@ -6,7 +6,7 @@ discards those that cannot matter to any of its points. Only the short lists tha
 points are shuffled once and never copied.
 
 Crowds are handled in three ways. A crowded cell with a long list is cut into smaller cells, which inherit and
-shorten that list. A cell that still has very many points is salted. And where a square has very many boxes, the
+shorten that list. A cell that stays crowded is salted. And where a square has very many boxes, the
 joins are left as plain shuffle joins, which adaptive execution can split on both sides.
 """
 
@@ -17,7 +17,7 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cityreach.operators.skew import broadcast_if_small, lookup_table, salt, task_count
+from cityreach.operators.skew import broadcast_if_small, hot_keys, lookup_table, salt, task_count
 from cityreach.session import side_by_side
 from cityreach.sources.scratch import materialize_with
 
@@ -39,11 +39,10 @@ class Grid:
     cell_size: float = 250.0
     # Points and boxes meet only if they agree in these columns.
     keys: Sequence[str] = ("city_id",)
-    # Cells with more points than this are cut up as long as one of them needs more boxes than that.
-    crowd: int = 4096
-    long_list: int = 256
-    # A cell with more points is salted.
-    max_cell_points: int = 50_000
+    # A cell with more points is crowded.
+    crowd: int = 8000
+    # Crowded cells are cut up as long as one of them needs more boxes than this.
+    long_list: int = 64
     # A square with more boxes is dense.
     dense_list: int = 20_000
     # Up to this many boxes are broadcast. Each is filed under at most four by four squares.
@@ -64,8 +63,8 @@ class Grid:
 
     def with_centres(self, cells: DataFrame) -> DataFrame:
         """Add ``cell_width``, ``centre_x`` and ``centre_y`` to rows that name a ``CELL``."""
-        return cells.withColumn("cell_width", self.width).selectExpr(
-            "*", "(cell_x + 0.5D) * cell_width AS centre_x", "(cell_y + 0.5D) * cell_width AS centre_y"
+        return cells.withColumn("cell_width", self.width).withColumns(
+            {"centre_x": F.expr("(cell_x + 0.5D) * cell_width"), "centre_y": F.expr("(cell_y + 0.5D) * cell_width")}
         )
 
 
@@ -114,7 +113,6 @@ Narrow = Callable[[DataFrame, Listing], DataFrame]
 class Matches:
     """Points, and the boxes shortlisted for their cells."""
 
-    grid: Grid
     point_columns: list[str]
     points: DataFrame
     shortlist: DataFrame
@@ -131,16 +129,15 @@ class Matches:
         return list(dict.fromkeys(["x", *self.point_columns, *(self.on if self.tasks else [])]))
 
     def pairs(self, condition: Column, keep_points: bool = False) -> DataFrame:
-        """Each point, with its cell's centre, joined to those boxes on the cell's shortlist that meet a condition.
+        """Each point joined to those boxes on its cell's shortlist that meet a condition.
 
         With ``keep_points``, every point without a pair, and possibly any other, has a row of null box columns.
         """
         if not self.tasks:
-            points = self.grid.with_centres(self.points)
-            pairs = points.join(self.shortlist.hint("merge"), self.on).where(condition)
-            return pairs.unionByName(points, allowMissingColumns=True) if keep_points else pairs
+            pairs = self.points.join(self.shortlist.hint("merge"), self.on).where(condition)
+            return pairs.unionByName(self.points, allowMissingColumns=True) if keep_points else pairs
 
-        points = self.grid.with_centres(self.points.repartition(self.tasks, *self.on))
+        points = self.points.repartition(self.tasks, *self.on)
         listed = {name: f"listed_{name}" for name in self.on}
         shortlist = self.shortlist.repartition(self.tasks, *self.on).withColumnsRenamed(listed).hint("shuffle_hash")
         same_cell = [F.col(name) == F.col(other) for name, other in listed.items()]
@@ -172,11 +169,10 @@ def grid_join(points: DataFrame, boxes: DataFrame, narrow: Narrow, grid: Grid) -
         shortlists.append(narrow(cells, listing).drop(*unused))
     shortlist = reduce(DataFrame.unionByName, shortlists)
 
-    if census.most_points > grid.max_cell_points:
-        parts = F.ceil(F.col("points") / grid.max_cell_points).alias("parts")
-        placed, shortlist = salt(placed, shortlist, lookup_table(census.cells.select(*on, parts).where("parts > 1")))
+    if census.most_points > grid.crowd:
+        placed, shortlist = salt(placed, shortlist, hot_keys(census.cells, on, "points", grid.crowd))
         on.append("part")
-    return Matches(grid, points.columns, placed, shortlist, on, tasks)
+    return Matches(points.columns, placed, shortlist, on, tasks)
 
 
 @dataclass(frozen=True)

@@ -1,32 +1,25 @@
 """Exact radius and nearest-neighbour queries from points (``x``, ``y``) to sites (``site_x``, ``site_y``).
 
-A site with ``run_x`` and ``run_y`` is the segment that starts there and runs that far. Limits are inclusive.
-
-The nearest-neighbour search rests on the triangle inequality. If some site is ``bound`` metres from the centre of
-a cell, a point ``d`` metres off that centre has one within ``bound + d``, and no site beyond that can be its
-nearest. A point so meets a handful of sites, however far the search reaches.
+Limits are inclusive. For the nearest-neighbour queries, the sites may also be ``segment_sites``.
 """
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import cache, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cityreach.functions.geometry import cell_of, cells_near, distance, norm
-from cityreach.operators.grid import BOX, CELL, Grid, Listing, grid_join
+from cityreach.functions.geometry import cell_of, cells_near, distance
+from cityreach.operators.grid import Grid
 from cityreach.operators.ranking import first_row, first_rows
-from cityreach.operators.skew import lookup_table
+from cityreach.operators.search import SLACK, Aggregate, Search, combined, shape_columns
+from cityreach.operators.skew import broadcast_if_small, lookup_table
 from cityreach.sources.scratch import materialize_with
 
-Aggregate = Callable[[Column | str], Column]
-
-_SHAPE = ["site_x", "site_y", "run_x", "run_y"]
-# Margin for floating-point error wherever candidates are picked. The final test of each pair has none.
-_SLACK = 0.001
+# A search without a limit widens by this factor, on cells that are this many times smaller than its reach.
 _WIDENING = 8
+_CELLS_PER_REACH = 12
 
 
 @dataclass(frozen=True)
@@ -42,32 +35,20 @@ class Layer:
     combine: Aggregate = F.sum
 
 
-def segment_sites(segments: DataFrame, *columns: str) -> DataFrame:
-    """Segments (``ax``, ``ay`` to ``bx``, ``by``) as sites, with the given columns.
-
-    All run towards growing x, so a segment and its reverse are the same site.
-    """
-    return segments.selectExpr("*", "ax < bx OR ax = bx AND ay <= by AS forward").selectExpr(
-        *columns,
-        "IF(forward, ax, bx) AS site_x",
-        "IF(forward, ay, by) AS site_y",
-        "IF(forward, bx - ax, ax - bx) AS run_x",
-        "IF(forward, by - ay, ay - by) AS run_y",
-    )
-
-
-def sites_within(points: DataFrame, sites: DataFrame, radius: float, keys: Sequence[str] = ("city_id",)) -> DataFrame:
-    """Every pair of a point and a site that agree in the keys and are at most ``radius`` apart, with its ``distance``.
+def sites_within(points: DataFrame, sites: DataFrame, radius: float, cell_size: float | None = None) -> DataFrame:
+    """Every pair of a point and a site of its city at most ``radius`` apart, with its ``distance``.
 
-    Sites are repeated for the few cells that they reach. The join is a plain equi-join on the cell, so adaptive
-    execution splits a hot cell on either side.
+    Sites are repeated for the cells that they reach, which are one radius wide unless the sites are so many that
+    wider ones pay. They are counted, and broadcast if they are few. Otherwise this is a plain shuffle join on the
+    cell, in which adaptive execution splits a hot cell on either side.
     """
-    margin = radius + _SLACK
-    size = 2 * margin
+    margin = radius + SLACK
+    size = cell_size or margin
     placed = points.withColumns({"cell_x": cell_of("x", size), "cell_y": cell_of("y", size)})
     reached = {"cell_x": cells_near("site_x", margin, size), "cell_y": cells_near("site_y", margin, size)}
+    copies = sites.count() * (2 * margin / size + 1) ** 2
     return (
-        placed.join(sites.withColumns(reached), ["cell_x", "cell_y", *keys])
+        placed.join(broadcast_if_small(sites.withColumns(reached), copies), ["cell_x", "cell_y", "city_id"])
         .drop("cell_x", "cell_y")
         .withColumn("distance", distance("x", "y", "site_x", "site_y"))
         .where(F.col("distance") <= radius)
@@ -96,8 +77,8 @@ def nearest_sites(
     The rows have a ``distance``, a ``rank`` from 1 and the ``next_distance`` of the following rank, if any.
     With ``per``, sites that differ in those columns are ranked apart. A point without a site gives no row.
     """
-    contenders = first_rows(sites, [*_shape_of(sites), *grid.keys, *per], [site_id], k).drop("rank")
-    search = _Search(_with_limits(contenders, reach), grid, k=k, site_id=site_id, per=per)
+    contenders = first_rows(sites, [*shape_columns(sites), *grid.keys, *per], [site_id], k).drop("rank")
+    search = Search(_with_limits(contenders, reach), grid, k=k, site_id=site_id, per=per)
     pairs, point_key = search.pairs(points)
     group, order = [*point_key, *per], ["distance", site_id]
     following = F.lead("distance").over(Window.partitionBy(*group).orderBy(*order))
@@ -113,8 +94,8 @@ def with_nearest_site(
 
     Sites within ``tolerance`` of the smallest distance tie, and the smallest id wins.
     """
-    contenders = first_row(sites, [*_shape_of(sites), *grid.keys], [site_id])
-    search = _Search(_with_limits(contenders, reach + tolerance), grid, tolerance=tolerance)
+    contenders = first_row(sites, [*shape_columns(sites), *grid.keys], [site_id])
+    search = Search(_with_limits(contenders, reach + tolerance), grid, tolerance=tolerance)
     pairs, point_key = search.pairs(points, keep_points=True)
     if tolerance:
         smallest = F.min("distance").over(Window.partitionBy(*point_key))
@@ -136,7 +117,7 @@ def with_nearest_site_anywhere(points: DataFrame, sites: DataFrame, site_id: str
     searching, reach = points.join(cities, "city_id", "left_semi"), first_reach
     while True:
         nearest, totals = materialize_with(
-            with_nearest_site(searching, sites, site_id, reach, grid=Grid(cell_size=reach / 12)),
+            with_nearest_site(searching, sites, site_id, reach, grid=Grid(cell_size=reach / _CELLS_PER_REACH)),
             unanswered=F.count_if(F.col("distance").isNull()),
         )
         found.append(nearest.where("distance IS NOT NULL"))
@@ -154,7 +135,7 @@ def summarize_nearby(points: DataFrame, layers: dict[str, Layer], grid: Grid = G
     tables, combine, answers = [], {}, []
     for number, (name, layer) in enumerate(layers.items()):
         weights = [column.alias(weight) for weight, column in layer.weights.items()]
-        sites = layer.sites.select(*grid.keys, *_shape_of(layer.sites), F.lit(number).alias("layer"), *weights)
+        sites = layer.sites.select(*grid.keys, *shape_columns(layer.sites), F.lit(number).alias("layer"), *weights)
         tables.append(_with_limits(sites, layer.reach, layer.radius))
         answers.append(F.min(F.when(F.col("layer") == number, F.col("distance"))).alias(f"{name}_distance"))
         for weight in layer.weights:
@@ -163,123 +144,17 @@ def summarize_nearby(points: DataFrame, layers: dict[str, Layer], grid: Grid = G
 
     sites = _union_all_columns(tables)
     spot = [name for name in sites.columns if name not in combine]
-    spots = sites.groupBy(*spot).agg(*_combined(combine)) if combine else sites.distinct()
-    pairs, point_key = _Search(spots, grid, per=["layer"], combine=combine).pairs(points, keep_points=True)
+    spots = sites.groupBy(*spot).agg(*combined(combine)) if combine else sites.distinct()
+    pairs, point_key = Search(spots, grid, per=["layer"], combine=combine).pairs(points, keep_points=True)
     return pairs.groupBy(*point_key).agg(*answers).drop(*(set(point_key) - set(points.columns)))
 
 
-@dataclass(frozen=True)
-class _Search:
-    """Which sites a point needs: all within their ``radius``, and those in ``reach`` that may be among the nearest."""
-
-    sites: DataFrame
-    grid: Grid
-    # More than one nearest site needs the column that tells sites apart.
-    k: int = 1
-    site_id: str | None = None
-    # Sites that are this much farther than the nearest are needed too.
-    tolerance: float = 0.0
-    # Sites compete only if they agree in these columns.
-    per: Sequence[str] = ()
-    # If given, sites have no identity and may be merged by combining these columns.
-    combine: dict[str, Aggregate] = field(default_factory=dict)
-
-    def pairs(self, points: DataFrame, keep_points: bool = False) -> tuple[DataFrame, list[str]]:
-        """The pairs that matter, with their ``distance``, and the columns that identify a pair's point."""
-        matches = grid_join(points, self._boxes(), self._narrow, self.grid)
-        to_site = self._distance_from("x", "y")
-        pairs = matches.pairs(_is_needed(to_site, distance("x", "y", "centre_x", "centre_y")), keep_points)
-        return pairs.withColumn("distance", to_site), matches.point_key
-
-    def _boxes(self) -> DataFrame:
-        """The sites with the boxes that they reach over."""
-        margin = F.col("reach") + _SLACK
-        x, y = F.col("site_x"), F.col("site_y")
-        end_x, end_y = (x + F.col("run_x"), y + F.col("run_y")) if self._has_segments else (x, y)
-        corners = (
-            F.least(x, end_x) - margin,
-            F.least(y, end_y) - margin,
-            F.greatest(x, end_x) + margin,
-            F.greatest(y, end_y) + margin,
-        )
-        boxes = self.sites.withColumns(dict(zip(BOX, corners)))
-        return boxes.withColumn("lot", F.pmod(F.hash(self.site_id), F.lit(2 * self.k))) if self.k > 1 else boxes
-
-    def _narrow(self, cells: DataFrame, listing: Listing) -> DataFrame:
-        gap = self._distance_from("centre_x", "centre_y")
-        # No point of a cell is farther from its centre.
-        spread = F.col("cell_width") * math.sqrt(0.5) + _SLACK
-        bounds = (
-            listing.around(cells)
-            .withColumn("gap", gap)
-            .groupBy(*cells.columns, *self.per)
-            .agg((self._kth_gap() + (self.tolerance + _SLACK)).alias("bound"))
-        )
-        needed = listing.around(bounds, *self.per).where(_is_needed(gap - spread, spread))
-        columns = [*listing.filed.columns, "bound"]
-        if self.combine and listing.is_dense:
-            counted_by_all = gap + spread <= F.col("radius")
-            nearest_to_none = gap > F.col("bound") + 2 * spread
-            return self._pool(needed, counted_by_all & nearest_to_none, columns)
-        return needed.select(*columns)
-
-    def _kth_gap(self) -> Column:
-        """Aggregate: a ``gap`` that at least ``k`` sites are within, found without sorting.
-
-        The sites are dealt into lots by a hash. The nearest sites of ``k`` lots are ``k`` different sites.
-        """
-        if self.k == 1:
-            return F.min("gap")
-        nearest = (F.min(F.when(F.col("lot") == lot, F.col("gap")).otherwise(math.inf)) for lot in range(2 * self.k))
-        return F.sort_array(F.array(*nearest))[self.k - 1]
-
-    def _pool(self, shortlist: DataFrame, is_pooled: Column, columns: list[str]) -> DataFrame:
-        """Merge each cell's pooled sites into one, so that dense sites next to dense points do not multiply.
-
-        Any one of them can stand in for all, because it too is counted by every point and nearest to none.
-        """
-        cell = [*CELL, *self.grid.keys, *self.per]
-        own_spot = (F.when(~is_pooled, F.col(name)) for name in _shape_of(self.sites))
-        stand_in = (F.first(name).alias(name) for name in columns if name not in (*cell, *self.combine))
-        return shortlist.groupBy(*cell, *own_spot).agg(*stand_in, *_combined(self.combine)).select(*columns)
-
-    @property
-    def _has_segments(self) -> bool:
-        return "run_x" in self.sites.columns
-
-    def _distance_from(self, x: str, y: str) -> Column:
-        return _distance_to_segment(x, y) if self._has_segments else distance(x, y, "site_x", "site_y")
-
-
-def _is_needed(to_site: Column, off_centre: Column) -> Column:
-    """Whether a site at this distance matters to a point that lies ``off_centre`` in its cell."""
-    may_be_nearest = to_site <= F.col("bound") + off_centre
-    return (may_be_nearest | (to_site <= F.col("radius"))) & (to_site <= F.col("reach"))
-
-
-@cache
-def _distance_to_segment(x: str, y: str) -> Column:
-    dx, dy = F.col(x) - F.col("site_x"), F.col(y) - F.col("site_y")
-    run_x, run_y = F.col("run_x"), F.col("run_y")
-    along = F.try_divide(dx * run_x + dy * run_y, run_x * run_x + run_y * run_y)
-    share = F.least(F.lit(1.0), F.greatest(F.lit(0.0), along))
-    return norm(dx - share * run_x, dy - share * run_y)
-
-
 def _with_limits(sites: DataFrame, reach: float, radius: float = 0.0) -> DataFrame:
     return sites.withColumns({"reach": F.lit(float(reach)), "radius": F.lit(float(min(radius, reach)))})
 
 
-def _shape_of(sites: DataFrame) -> list[str]:
-    return [name for name in _SHAPE if name in sites.columns]
-
-
 def _details_of(sites: DataFrame, grid: Grid) -> list[str]:
-    return [name for name in sites.columns if name not in (*grid.keys, *_SHAPE)]
-
-
-def _combined(combine: dict[str, Aggregate]) -> list[Column]:
-    return [aggregate(name).alias(name) for name, aggregate in combine.items()]
+    return [name for name in sites.columns if name not in (*grid.keys, *shape_columns(sites))]
 
 
 def _union_all_columns(tables: list[DataFrame]) -> DataFrame:

@@ -21,7 +21,7 @@ def lookup_table(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     return broadcast_if_small(stored, totals["rows"], max_rows)
 
 
-def broadcast_if_small(df: DataFrame, rows: int, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, rows: float, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a narrow table for a broadcast join if its counted ``rows`` allow it, and else for a shuffle join."""
     return df.hint("broadcast" if rows <= max_rows else "merge")
 
@@ -33,32 +33,35 @@ def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
 
 
 def use_all_cores(scan: DataFrame, *key: str) -> DataFrame:
-    """Spread a scan with fewer splits than cores ahead of costly per-row work. Larger inputs are not shuffled."""
+    """Spread a scan that would leave most cores idle ahead of costly per-row work. Larger ones are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, *key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def hot_keys(counts: DataFrame, keys: Sequence[str], rows: str, size: int) -> DataFrame:
+    """A lookup table of the keys whose ``rows`` exceed ``size``, with the number of ``parts`` that they need."""
+    return lookup_table(counts.where(F.col(rows) > size).select(*keys, F.ceil(F.col(rows) / size).alias("parts")))
+
+
 def split_groups(df: DataFrame, keys: Sequence[str], row_id: str, size: int) -> DataFrame:
     """Add ``part``, which deals each group into parts of about ``size`` rows or fewer by a hash of ``row_id``."""
-    large = df.groupBy(*keys).agg(F.ceil(F.count("*") / size).alias("parts")).where("parts > 1")
-    return df.join(lookup_table(large), list(keys), "left").select(*df.columns, _one_of("parts", row_id).alias("part"))
+    hot = hot_keys(df.groupBy(*keys).count(), keys, "count", size)
+    return df.join(hot, list(keys), "left").select(*df.columns, _one_part(row_id).alias("part"))
 
 
-def salt(
-    dealt: DataFrame, repeated: DataFrame, hot_keys: DataFrame, name: str = "part"
-) -> tuple[DataFrame, DataFrame]:
-    """Add the further join column ``name`` to both sides of a join, which spreads its hot keys over several tasks.
+def salt(dealt: DataFrame, repeated: DataFrame, hot: DataFrame, name: str = "part") -> tuple[DataFrame, DataFrame]:
+    """Add the further join column ``name`` to both sides of a join, which spreads its ``hot_keys`` over many tasks.
 
-    ``hot_keys`` is a lookup table of the join columns and the number of ``parts`` for each key. A ``dealt`` row
-    goes to one part of its key and a ``repeated`` row to all of them, so every pair still meets exactly once.
+    A ``dealt`` row goes to one part of its key and a ``repeated`` row to all of them, so every pair still meets
+    exactly once.
     """
-    keys = hot_keys.drop("parts").columns
+    keys = hot.drop("parts").columns
     every_part = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))
     return (
-        dealt.join(hot_keys, keys, "left").select(*dealt.columns, _one_of("parts", *dealt.columns).alias(name)),
-        repeated.join(hot_keys, keys, "left").select(*repeated.columns, every_part.alias(name)),
+        dealt.join(hot, keys, "left").select(*dealt.columns, _one_part(*dealt.columns).alias(name)),
+        repeated.join(hot, keys, "left").select(*repeated.columns, every_part.alias(name)),
     )
 
 
-def _one_of(parts: str, *identity: str) -> Column:
-    return F.pmod(F.xxhash64(*identity), F.coalesce(parts, F.lit(1)))
+def _one_part(*identity: str) -> Column:
+    return F.pmod(F.xxhash64(*identity), F.coalesce("parts", F.lit(1)))

@@ -1,10 +1,18 @@
 -- Each month's map of a city is analysed as if it were a city of its own.
 WITH months AS (
     SELECT DISTINCT date_trunc('month', make_timestamp(epoch_us(edited_at)))::DATE AS month_start FROM feature_edits
+), versions AS (
+    SELECT city_id, feature_id, version, NULL::BIGINT AS edit_id, 'snapshot' AS edit_kind,
+           NULL::TIMESTAMPTZ AS edited_at, tags, tags_text, geom_type, geometry
+    FROM map_features
+    UNION ALL
+    SELECT city_id, feature_id, version, edit_id, edit_kind, edited_at, tags, NULL, geom_type, geometry
+    FROM feature_edits
 ), states AS (
-    FROM ${feature_versions}, months
+    FROM versions, months
     WHERE edited_at IS NULL OR make_timestamp(epoch_us(edited_at)) < month_start + INTERVAL 1 MONTH
-    QUALIFY version = max(version) OVER (PARTITION BY month_start, city_id, feature_id) AND edit_kind != 'delete'
+    QUALIFY edit_kind != 'delete' AND row_number() OVER (
+        PARTITION BY month_start, city_id, feature_id ORDER BY version DESC, edit_id DESC NULLS FIRST) = 1
 )
 FROM (
     WITH map_features AS (SELECT * REPLACE (struct_pack(id := city_id, month_start) AS city_id) FROM states)

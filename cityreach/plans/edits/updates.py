@@ -5,11 +5,12 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityreach.domain.access import served_buildings
+from cityreach.domain.access import STOP_REACH, served_buildings
 from cityreach.domain.features import FEATURE_KEY, buildings_of, stops_of
 from cityreach.domain.versions import edit_versions, is_live, place_versions, snapshot_versions, superseding, winners
-from cityreach.functions.geometry import vertex_count
+from cityreach.functions.geometry import cell_of, cells_near, vertex_count
 from cityreach.functions.tags import present_tags
+from cityreach.operators.search import SLACK
 from cityreach.operators.skew import lookup_table
 from cityreach.sources.inputs import read_inputs
 from cityreach.sources.scratch import materialize, output_folder
@@ -47,7 +48,7 @@ def refresh_transport_access(spark: SparkSession, data_dir: str, output_dir: str
 
     A building is "added", "removed" or "changed", also if only the stops around it were edited. The first run
     stores the results of the unedited map. Features are kept in measured form in ``placed_features``, so a refresh
-    measures only the edits and searches only the cities in which one of them is new.
+    measures only the edits and searches only for the buildings that new edits can affect.
     """
     features, edits = read_inputs(spark, data_dir, "map_features", "feature_edits")
     output_dir = output_folder(spark, output_dir)
@@ -57,13 +58,18 @@ def refresh_transport_access(spark: SparkSession, data_dir: str, output_dir: str
         placed.replace(place_versions(snapshot_versions(features), "building", "stop"))
     before = placed.read()
     if not access.exists():
-        access.replace(_access_of(before))
+        access.replace(_access_of(buildings_of(before), stops_of(before)))
 
     edited = materialize(superseding(before, place_versions(edit_versions(edits), "building", "stop")))
-    cities = lookup_table(edited.select("city_id").distinct())
-    after = before.join(cities, "city_id", "left_semi").join(edited, FEATURE_KEY, "left_anti").unionByName(edited)
-    old = access.read().join(cities, "city_id", "left_semi").toDF(*FEATURE_KEY, "old_distance", "old_modes")
-    new = _access_of(materialize(after)).toDF(*FEATURE_KEY, "new_distance", "new_modes")
+    unedited = before.join(edited, FEATURE_KEY, "left_anti")
+    stops = materialize(stops_of(unedited.unionByName(edited)))
+    changed_stops = stops_of(before.join(edited, FEATURE_KEY, "left_semi").unionByName(edited))
+    neighbours = _within_reach_of(changed_stops, buildings_of(unedited), stops_of(unedited))
+    affected = materialize(neighbours.unionByName(buildings_of(edited)))
+
+    touched = affected.select(*FEATURE_KEY).union(edited.select(*FEATURE_KEY))
+    old = access.read().join(touched, FEATURE_KEY, "left_semi").toDF(*FEATURE_KEY, "old_distance", "old_modes")
+    new = _access_of(affected, stops).toDF(*FEATURE_KEY, "new_distance", "new_modes")
     differences = materialize(
         old.join(new, FEATURE_KEY, "full").where("NOT (old_distance <=> new_distance AND old_modes <=> new_modes)")
     )
@@ -74,9 +80,31 @@ def refresh_transport_access(spark: SparkSession, data_dir: str, output_dir: str
     return _noticeable_changes(differences)
 
 
-def _access_of(placed: DataFrame) -> DataFrame:
-    buildings = buildings_of(placed).select(*FEATURE_KEY, "bldg_x", "bldg_y")
-    return served_buildings(buildings, stops_of(placed)).drop("bldg_x", "bldg_y")
+def _access_of(buildings: DataFrame, stops: DataFrame) -> DataFrame:
+    return served_buildings(buildings.select(*FEATURE_KEY, "bldg_x", "bldg_y"), stops).drop("bldg_x", "bldg_y")
+
+
+def _within_reach_of(changed_stops: DataFrame, buildings: DataFrame, lasting_stops: DataFrame) -> DataFrame:
+    """The buildings in the map squares that the old or new position of a changed stop reaches.
+
+    A city without a lasting stop may have got its first or lost its last, which concerns all its buildings.
+    """
+    margin = STOP_REACH + SLACK
+    squares = changed_stops.select(
+        "city_id",
+        cells_near("stop_x", margin, STOP_REACH).alias("square_x"),
+        cells_near("stop_y", margin, STOP_REACH).alias("square_y"),
+    )
+    reached = lookup_table(squares.distinct().withColumn("is_reached", F.lit(True)))
+    whole_cities = reached.select("city_id").subtract(lasting_stops.select("city_id").distinct())
+    own_square = {"square_x": cell_of("bldg_x", STOP_REACH), "square_y": cell_of("bldg_y", STOP_REACH)}
+    return (
+        buildings.withColumns(own_square)
+        .join(reached, squares.columns, "left")
+        .join(lookup_table(whole_cities.withColumn("is_whole_city", F.lit(True))), "city_id", "left")
+        .where("is_reached OR is_whole_city")
+        .select(*buildings.columns)
+    )
 
 
 def _noticeable_changes(differences: DataFrame) -> DataFrame:

@@ -12,8 +12,12 @@ from cityreach.domain.access import (
     building_points,
     buildings_near_green,
     green_sites,
+    has_green_nearby,
+    measure_access,
 )
 from cityreach.operators.proximity import Layer, sites_within, summarize_nearby, with_nearest_site, with_points_around
+from cityreach.operators.siting import greedy_sites
+from cityreach.operators.skew import use_all_cores
 from cityreach.session import side_by_side
 from cityreach.sources.inputs import read_inputs
 
@@ -32,7 +36,7 @@ def green_access(spark: SparkSession, data_dir: str, max_distance: float = GREEN
 def green_within_radius(spark: SparkSession, data_dir: str, radius: float = GREEN_REACH) -> DataFrame:
     """Every pair of a building and a green space at most ``radius`` metres apart; ``nearby`` within 500 m."""
     buildings, green = read_inputs(spark, data_dir, "buildings", "green_spaces")
-    return sites_within(building_points(buildings), green_sites(green), radius).select(
+    return sites_within(use_all_cores(building_points(buildings)), green_sites(green), radius).select(
         "building_id",
         "green_id",
         "city_id",
@@ -66,3 +70,13 @@ def green_share_per_building(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = {"green_count": F.lit(1), "shared_green_area": F.col("green_area") / F.col("users")}
     shared = summarize_nearby(points, {"green": Layer(spaces, GREEN_NEARBY, GREEN_NEARBY, weights)})
     return shared.select("building_id", "city_id", *weights).fillna(0)
+
+
+def new_park_sites(spark: SparkSession, data_dir: str, picks: int = 5) -> DataFrame:
+    """For each city, ``picks`` new parks that in turn bring the most further buildings within 500 m of green.
+
+    The candidates are the centres of the 500 m cells that hold a building without any green area that close.
+    """
+    buildings, green = read_inputs(spark, data_dir, "buildings", "green_spaces")
+    measured = measure_access(buildings.select(*LOCATED_BUILDING), green_spaces=green, green_reach=GREEN_NEARBY)
+    return greedy_sites(building_points(measured.where(~has_green_nearby())), GREEN_NEARBY, picks)

@@ -8,7 +8,8 @@ from cityreach.domain.features import FEATURE_KEY, layer_shapes, place_features
 from cityreach.functions.geometry import is_polygon
 from cityreach.operators.containment import points_in_polygons
 from cityreach.operators.cover import polygon_cover
-from cityreach.operators.proximity import Layer, segment_sites, summarize_nearby
+from cityreach.operators.proximity import Layer, summarize_nearby
+from cityreach.operators.search import segment_sites
 from cityreach.operators.shapes import explode_rings, explode_segments, measure_shapes
 from cityreach.operators.skew import lookup_table
 from cityreach.session import side_by_side

@@ -1,5 +1,6 @@
 """Vector tiles, so that a map loads only what is in view, however large the city."""
 
+import json
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -143,7 +144,7 @@ def _encode(rows: DataFrame, layer: str, tasks: int) -> DataFrame:
     file = [*_TILE, "part"]
 
     def encode(tile: pa.Table) -> pa.Table:
-        features = tile.sort_by("id").select(["centre", "shapes", "properties"]).to_pylist()
+        features = [json.loads(text) for text in tile.sort_by("id")["feature"].to_pylist()]
         figures = {
             "layer": [layer],
             "features": [len(features)],
@@ -152,4 +153,7 @@ def _encode(rows: DataFrame, layer: str, tasks: int) -> DataFrame:
         }
         return pa.table({name: tile[name][:1] for name in file} | figures)
 
-    return rows.repartition(tasks, *file).groupBy(*file).applyInArrow(encode, _TILE_SCHEMA)
+    # Python unpacks nested lists several times faster from JSON than from Arrow.
+    feature = F.to_json(F.struct("centre", "shapes", "properties"))
+    texts = rows.select(*file, "id", "buildings", feature.alias("feature"))
+    return texts.repartition(tasks, *file).groupBy(*file).applyInArrow(encode, _TILE_SCHEMA)

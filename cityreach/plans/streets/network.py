@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityreach.domain.access import building_points
-from cityreach.domain.features import measure_streets
+from cityreach.domain.features import measure_streets, street_segments
 from cityreach.domain.network import STREET_GRID, STREET_REACH, StreetNetwork
-from cityreach.functions.geometry import LINE_TYPE, cell_of
+from cityreach.functions.geometry import cell_of
 from cityreach.operators.centrality import local_centrality
 from cityreach.operators.components import with_components
-from cityreach.operators.proximity import segment_sites, with_nearest_site
+from cityreach.operators.proximity import with_nearest_site
 from cityreach.operators.ranking import first_row
-from cityreach.operators.shapes import explode_segments
+from cityreach.operators.search import segment_sites
 from cityreach.operators.skew import lookup_table
 from cityreach.sources.inputs import read_input, read_inputs
 
@@ -45,7 +45,7 @@ def nearest_street(spark: SparkSession, data_dir: str) -> DataFrame:
     Of equally near edges, such as the two directions of a street, the one with the smallest id is named.
     """
     buildings, edges = read_inputs(spark, data_dir, "buildings", "street_edges")
-    sites = segment_sites(_street_segments(edges), "city_id", "edge_id", "highway")
+    sites = segment_sites(street_segments(edges), "city_id", "edge_id", "highway")
     nearest = with_nearest_site(building_points(buildings), sites, "edge_id", STREET_REACH, _EQUALLY_NEAR, STREET_GRID)
     return nearest.selectExpr("building_id", "city_id", "edge_id", "highway", "distance AS street_distance")
 
@@ -89,9 +89,3 @@ def street_betweenness(spark: SparkSession, data_dir: str, limit: float = 1000.0
         "try_divide(total_length, reach) AS avg_route_length",
         "coalesce(betweenness, 0) AS betweenness",
     )
-
-
-def _street_segments(edges: DataFrame) -> DataFrame:
-    """The straight pieces of the edges that have a length."""
-    lines = measure_streets(edges).withColumns({"ring": F.col("line"), "geom_type": F.lit(LINE_TYPE)})
-    return explode_segments(lines).where("ax != bx OR ay != by")

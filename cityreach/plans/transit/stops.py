@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityreach.domain.access import STOP_NEARBY, STOP_REACH, building_points, stop_points, stop_sites
+from cityreach.domain.features import place_features, stops_of
 from cityreach.domain.metrics import mode_counts
 from cityreach.operators.clustering import chain_clusters
-from cityreach.operators.proximity import nearest_sites
+from cityreach.operators.grid import Grid
+from cityreach.operators.proximity import Layer, nearest_sites, summarize_nearby
 from cityreach.operators.skew import lookup_table
 from cityreach.session import side_by_side
 from cityreach.sources.inputs import read_input, read_inputs
+from cityreach.sources.scratch import materialize
 
 HUB_GAP = 100
 
@@ -85,3 +88,29 @@ def transit_hubs(spark: SparkSession, data_dir: str, gap: float = HUB_GAP) -> Da
         F.avg("y").alias("hub_y"),
     )
     return members.select("stop_id", "city_id", "component").join(lookup_table(hubs), "component").drop("component")
+
+
+def stop_source_agreement(spark: SparkSession, data_dir: str, tolerance: float = STOP_NEARBY) -> DataFrame:
+    """How far the stops on the map and those in the stop table confirm each other, for each city and mode.
+
+    A stop is confirmed if the other source has one of its mode within ``tolerance`` metres. Where few are, results
+    from the raw map and from the flat tables should not be compared.
+    """
+    features, listed = read_inputs(spark, data_dir, "map_features", "transport_stops")
+    mapped = stops_of(place_features(features, "stop")).withColumn("stop_id", F.col("feature_id").cast("string"))
+    stops = materialize(
+        mapped.selectExpr(*listed.columns, "true AS is_mapped").union(listed.selectExpr("*", "false AS is_mapped"))
+    )
+    others = Layer(stop_sites(stops).withColumn("is_mapped", ~F.col("is_mapped")), tolerance)
+    grid = Grid(keys=("city_id", "transport_mode", "is_mapped"))
+    return (
+        summarize_nearby(stop_points(stops), {"other": others}, grid)
+        .groupBy("city_id", "transport_mode")
+        .agg(
+            F.expr("count_if(is_mapped) AS mapped_stops"),
+            F.expr("count_if(is_mapped AND other_distance IS NOT NULL) AS mapped_confirmed"),
+            F.expr("count_if(NOT is_mapped) AS listed_stops"),
+            F.expr("count_if(NOT is_mapped AND other_distance IS NOT NULL) AS listed_confirmed"),
+            F.expr("100D * count(other_distance) / count(*) AS agreement_pct"),
+        )
+    )

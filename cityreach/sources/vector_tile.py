@@ -30,7 +30,7 @@ def encode_tile(layer: str, features: Iterable[dict]) -> bytes:
         for key, value in feature["properties"].items():
             if value is not None:
                 tags += [keys.setdefault(key, len(keys)), values.setdefault(_value(value), len(values))]
-        rings = [ring for shape in feature["shapes"] or () for ring in _wound_rings(shape)]
+        rings = [ring for shape in feature.get("shapes", ()) for ring in _wound_rings(shape)]
         commands = _commands(rings or [[tuple(feature["centre"])]])
         encoded.append(
             _text(_FEATURE_TAGS, _varints(tags))

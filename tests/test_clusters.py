@@ -1,4 +1,4 @@
-"""Hubs, built-up areas, deserts, hulls and new stop sites against brute force."""
+"""Hubs, built-up areas, deserts, hulls and new sites against brute force."""
 
 import numpy as np
 import pandas as pd
@@ -6,6 +6,7 @@ import pytest
 
 from cityreach.operators.clustering import chain_clusters, density_clusters
 from cityreach.operators.components import with_components
+from cityreach.plans.green.access import new_park_sites
 from cityreach.plans.reports.areas import built_up_clusters
 from cityreach.plans.reports.cities import city_extent
 from cityreach.plans.transit.coverage import new_stop_sites, transit_deserts
@@ -88,18 +89,27 @@ def test_transit_deserts(spark, data_dir):
     assert_same_rows(transit_deserts(spark, data_dir), expected)
 
 
-def test_new_stop_sites(spark, data_dir):
-    expected = []
-    for city, buildings in beyond_stops(data_dir, 100):
+def greedy_picks(cities, radius):
+    for city, buildings in cities:
         places = positions(buildings, "bldg")
-        candidates = np.unique(100 * np.floor(places / 100) + 50, axis=0)
-        covers = distances(candidates, places) <= 100
+        candidates = np.unique(radius * (np.floor(places / radius) + 0.5), axis=0)
+        covers = distances(candidates, places) <= radius
         for pick in range(1, 6):
             if covers.any():
                 best = covers.sum(axis=1).argmax()
                 gain, covers = covers[best].sum(), covers[:, ~covers[best]]
-                expected.append((city, pick, *candidates[best], gain, covers.shape[1]))
-    assert_same_rows(new_stop_sites(spark, data_dir), expected)
+                yield city, pick, *candidates[best], gain, covers.shape[1]
+
+
+def test_new_stop_sites(spark, data_dir):
+    assert_same_rows(new_stop_sites(spark, data_dir), list(greedy_picks(beyond_stops(data_dir, 100), 100)))
+
+
+def test_new_park_sites(spark, data_dir):
+    buildings = read_table(data_dir, "buildings")
+    has_green = stated_result(data_dir, "green_access").query("nearby_green_area > 0").building_id
+    cities = buildings[~buildings.building_id.isin(has_green)].groupby("city_id")
+    assert_same_rows(new_park_sites(spark, data_dir), list(greedy_picks(cities, 500)))
 
 
 def hull_area(places):

@@ -21,8 +21,8 @@ from tests.support import assert_same_rows, distances
 GRIDS = {
     "broadcast": Grid(),
     "shuffled": Grid(cell_size=37.0, broadcast_boxes=0),
-    "cut and salted": Grid(crowd=20, long_list=2, max_cell_points=30),
-    "dense": Grid(crowd=60, long_list=8, max_cell_points=30, dense_list=3, broadcast_boxes=0),
+    "cut and salted": Grid(crowd=20, long_list=2),
+    "dense": Grid(crowd=60, long_list=8, dense_list=3, broadcast_boxes=0),
 }
 
 
@@ -140,7 +140,7 @@ def test_points_in_polygons(spark, points, grid):
 
 def test_a_crowd_on_one_spot_is_spread_over_tasks(spark, sites):
     crowd = spark.range(4000).selectExpr("id", "1L AS city_id", "5D AS x", "5D AS y").checkpoint()
-    found = summarize_nearby(crowd, {"site": Layer(sites, reach=5000)}, Grid(crowd=100, max_cell_points=100))
+    found = summarize_nearby(crowd, {"site": Layer(sites, reach=5000)}, Grid(crowd=100))
     tasks = found.groupBy(F.spark_partition_id()).agg(F.count("*").alias("points"), F.max("site_distance")).collect()
     assert max(task.points for task in tasks) < 2000
     assert {task[2] for task in tasks} == {distances([5, 5], SITES.query("city_id == 1")[["site_x", "site_y"]]).min()}

@@ -71,6 +71,17 @@ def test_a_refresh_equals_a_recomputation_and_touches_only_edited_cities(spark,
     assert_same_rows(table.read().select(*recomputed.columns), recomputed)
 
 
+def test_the_first_and_last_stop_of_a_city_concern_buildings_at_any_distance(spark, make_tables):
+    features = [(city, city, 1, HOUSE, None, *point(40_000, 0)) for city in (1, 2)]
+    features.append((9, 1, 1, BUS, None, *point(0, 0)))
+    edits = [
+        (1, 9, 1, 2, "delete", day(1), day(1), None, None, None),
+        (2, 9, 2, 1, "create", day(1), day(1), BUS, *point(0, 0)),
+    ]
+    changes = refresh_transport_access(spark, make_tables(map_features=features, feature_edits=edits))
+    assert_same_rows(changes.select("city_id", "change_kind"), [(1, "added"), (2, "removed")])
+
+
 @pytest.mark.parametrize(
     ("job", "feed", "failing_commit"),
     [
