@@ -1,6 +1,5 @@
 """From raw map features and street edges to the flat tables that the analysis works on."""
 
-from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from cityreach.functions.geometry import LINE_TYPE, has_bad_vertex, is_usable, line_length
 from cityreach.functions.numbers import plain_number
 from cityreach.functions.projection import project_line, project_shapes
+from cityreach.functions.reuse import built_once
 from cityreach.functions.tags import resolve_tags
 from cityreach.functions.years import AS_OF_YEAR, construction_year
 from cityreach.operators.shapes import explode_segments, measure_shapes
@@ -57,7 +57,7 @@ def tag_rows(features: DataFrame) -> DataFrame:
     )
 
 
-@cache
+@built_once
 def rules_met(*layers: str) -> Column:
     """The names of the rules of the given layers that ``tags`` meet."""
     names = []

@@ -1,4 +1 @@
-"""Column expressions, all of which run inside the JVM.
-
-Every column operation is a call into the JVM, so the larger expressions take column names and are built only once.
-"""
+"""Column expressions, all of which run inside the JVM."""

@@ -1,10 +1,10 @@
 """Checks of geometry held as nested arrays (shapes, their rings, the rings' vertices), and planar basics."""
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cityreach.functions.reuse import built_once
+
 USABLE = "usable"
 # The geometry types whose rings are closed and enclose an area.
 POLYGON_TYPES = ("Polygon", "MultiPolygon")
@@ -21,7 +21,7 @@ def has_bad_vertex(vertices: Column | str) -> Column:
     return F.exists(vertices, lambda v: ~((F.abs(v.lon) <= 180) & (F.abs(v.lat) < 90)).eqNullSafe(True))
 
 
-@cache
+@built_once
 def geometry_status(geometry: str = "geometry") -> Column:
     """Why geometry cannot be placed on the map: "missing", "empty" or "bad_vertex"; else "usable"."""
     shapes = F.col(geometry)
@@ -45,7 +45,7 @@ def vertex_count(geometry: str = "geometry") -> Column:
     return F.coalesce(F.array_size(F.array_compact(F.flatten(rings))), F.lit(0))
 
 
-@cache
+@built_once
 def line_length(line: str) -> Column:
     """The summed length of the segments between consecutive ``(x, y)`` vertices."""
     steps = F.zip_with(line, F.slice(line, 2, F.size(line)), lambda a, b: F.hypot(b.x - a.x, b.y - a.y))
@@ -57,19 +57,19 @@ def norm(dx: Column, dy: Column) -> Column:
     return F.sqrt(dx * dx + dy * dy)
 
 
-@cache
+@built_once
 def distance(x: str, y: str, other_x: str, other_y: str) -> Column:
     """The straight distance between two planar positions."""
     return norm(F.col(x) - F.col(other_x), F.col(y) - F.col(other_y))
 
 
-@cache
+@built_once
 def cell_of(coordinate: str, size: float) -> Column:
     """The column or row of the grid cell that holds a coordinate, also a negative one."""
     return F.floor(F.col(coordinate) / size)
 
 
-@cache
+@built_once
 def cells_near(coordinate: str, margin: float, size: float) -> Column:
     """Generator: the columns or rows of all grid cells that come within ``margin`` of a coordinate."""
     position = F.col(coordinate)

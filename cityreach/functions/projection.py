@@ -4,11 +4,12 @@ The conic formulas follow Snyder, "Map Projections: A Working Manual" (1987), ch
 """
 
 import math
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cityreach.functions.reuse import built_once
+
 # The definition of EPSG:2154: the GRS80 ellipsoid, two standard parallels, the origin and its false coordinates.
 SEMI_MAJOR_AXIS = 6378137.0
 FLATTENING = 1 / 298.257222101
@@ -47,25 +48,25 @@ _LATITUDE_SERIES = (
 )
 
 
-@cache
+@built_once
 def project_point(lon: str, lat: str) -> tuple[Column, Column]:
     """Easting ``x`` and northing ``y``, in metres, of a position in degrees."""
     return _cartesian(_radius(F.col(lat)), _angle(F.col(lon)))
 
 
-@cache
+@built_once
 def project_line(vertices: str) -> Column:
     """A list of ``(lon, lat)`` vertices as ``(x, y)`` vertices."""
     return _project_vertices(F.col(vertices))
 
 
-@cache
+@built_once
 def project_shapes(geometry: str = "geometry") -> Column:
     """Shapes of rings of ``(lon, lat)`` vertices, with every vertex as ``(x, y)``."""
     return F.transform(geometry, lambda shape: F.transform(shape, _project_vertices))
 
 
-@cache
+@built_once
 def unproject_point(x: str, y: str) -> tuple[Column, Column]:
     """``lon`` and ``lat``, in degrees, of a projected position."""
     east, south = F.col(x) - FALSE_EASTING, _POLE_Y - F.col(y)

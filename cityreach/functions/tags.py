@@ -1,10 +1,10 @@
 """Feature tags, delivered as a map or as the text of an object."""
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cityreach.functions.reuse import built_once
+
 # One flat JSON object and nothing else, with strings in either kind of quotes. Spark's JSON parser alone would
 # accept text that goes on after the object. The possessive quantifiers keep long values off the stack.
 _BLANK = r"[ \t\r\n]*+"
@@ -13,7 +13,7 @@ _ENTRY = rf"{_BLANK}{_STRING}{_BLANK}:{_BLANK}(?:{_STRING}|null|true|false|[-+.0
 _FLAT_OBJECT = rf"\A{_BLANK}\{{(?:{_ENTRY}(?:{_BLANK},{_ENTRY})*+)?{_BLANK}\}}{_BLANK}\z"
 
 
-@cache
+@built_once
 def resolve_tags(tags: str = "tags", text: str = "tags_text") -> Column:
     """The tag map if there is one, else the tags that the text spells out, else null.
 

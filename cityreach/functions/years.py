@@ -1,10 +1,10 @@
 """Construction years and age periods."""
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cityreach.functions.reuse import built_once
+
 # Tags that may state a construction year, most trusted first.
 YEAR_TAGS = ("start_date", "year_built", "year", "construction:date", "built")
 EARLIEST_YEAR = 1000
@@ -42,7 +42,7 @@ def year_in_text(text: Column, as_of_year: int = AS_OF_YEAR) -> Column:
     return F.when(candidate.between(EARLIEST_YEAR, as_of_year), candidate)
 
 
-@cache
+@built_once
 def tag_year(key: str, as_of_year: int = AS_OF_YEAR) -> Column:
     """The year, or null, that one of the ``tags`` gives."""
     return year_in_text(F.col("tags")[key], as_of_year)
@@ -53,19 +53,19 @@ def construction_year(as_of_year: int = AS_OF_YEAR) -> Column:
     return F.coalesce(*(tag_year(key, as_of_year) for key in YEAR_TAGS))
 
 
-@cache
+@built_once
 def whole_year(year: str = "year_built") -> Column:
     """The year as an integer, with null in place of NaN. A year of 0 stays."""
     return F.nanvl(year, F.lit(None)).cast("int")
 
 
-@cache
+@built_once
 def known_year(year: str = "year_built") -> Column:
     """The year as an integer, or null where 0 or NaN stands for an unknown one."""
     return F.when(whole_year(year) > 0, whole_year(year))
 
 
-@cache
+@built_once
 def age_period(year: str = "year_built") -> Column:
     """The name of the period that a construction year falls in."""
     period = F.when(known_year(year).isNull(), UNKNOWN_PERIOD)

@@ -5,19 +5,19 @@ squares of about its own size that it touches. A cell looks at the boxes of the
 discards those that cannot matter to any of its points. Only the short lists that remain meet the points, so the
 points are shuffled once and never copied.
 
-Crowds are handled in three ways. A crowded cell with a long list is cut into smaller cells, which inherit and
-shorten that list. A cell that stays crowded is salted. And where a square has very many boxes, the
-joins are left as plain shuffle joins, which adaptive execution can split on both sides.
+Crowds are handled in three ways. A cell whose points and list would make too many pairs is cut into smaller cells,
+which inherit and shorten that list. A cell with very many points is salted. So is a square with very many boxes,
+and the points then meet their lists in a plain shuffle join, which adaptive execution can split on both sides.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cityreach.operators.skew import broadcast_if_small, hot_keys, lookup_table, salt, task_count
+from cityreach.operators.skew import broadcast_if_small, hot_keys, salt, task_count
 from cityreach.session import side_by_side
 from cityreach.sources.scratch import materialize_with
 
@@ -25,10 +25,10 @@ from cityreach.sources.scratch import materialize_with
 CELL = ["cell_x", "cell_y", "level"]
 BOX = ["min_x", "min_y", "max_x", "max_y"]
 
-_SQUARE = ["square_x", "square_y", "square_level"]
+_AS_SQUARE = {"cell_x": "square_x", "cell_y": "square_y", "level": "square_level"}
 _FINEST_LEVEL, _COARSEST_LEVEL = -16, 62
-# A cut gives about 2^4 by 2^4 pieces.
-_LEVELS_PER_CUT = 4
+# A cut gives up to about this many pieces along each side.
+_PIECES_ACROSS = 32
 _ROWS_PER_TASK = 250_000
 
 
@@ -39,15 +39,21 @@ class Grid:
     cell_size: float = 250.0
     # Points and boxes meet only if they agree in these columns.
     keys: Sequence[str] = ("city_id",)
-    # A cell with more points is crowded.
+    # A cell is cut up if it would make more pairs, unless its list is so short that little is to be gained.
+    max_cell_pairs: int = 3_000_000
+    short_list: int = 32
+    # A cell with more points is salted.
     crowd: int = 8000
-    # Crowded cells are cut up as long as one of them needs more boxes than this.
-    long_list: int = 64
     # A square with more boxes is dense.
     dense_list: int = 20_000
     # Up to this many boxes are broadcast. Each is filed under at most four by four squares.
     broadcast_boxes: int = 30_000
 
+    @property
+    def cell_key(self) -> list[str]:
+        """The columns that identify a cell."""
+        return [*CELL, *self.keys]
+
     @property
     def width(self) -> Column:
         """The width of a cell on the row's ``level``."""
@@ -57,6 +63,11 @@ class Grid:
         """The column or row of the cell that holds a coordinate, on the row's ``level``."""
         return F.floor(F.col(coordinate) / self.width)
 
+    def level_spanning(self, length: Column, at_least: int) -> Column:
+        """The lowest level whose cells are as wide as a length."""
+        level = F.greatest(F.ceil(F.log2(length / self.cell_size)), F.lit(at_least))
+        return F.least(level, F.lit(_COARSEST_LEVEL)).cast("int")
+
     def place(self, points: DataFrame, level: Column) -> DataFrame:
         """Put points into their ``CELL`` on the given level."""
         return points.withColumn("level", level).withColumns({"cell_x": self.index("x"), "cell_y": self.index("y")})
@@ -76,6 +87,8 @@ class Listing:
     filed: DataFrame
     boxes: int
     levels: list[int]
+    # True for the lists that cut cells hand down to their pieces.
+    is_inherited: bool = False
 
     def around(self, cells: DataFrame, *also_on: str) -> DataFrame:
         """Each cell, with its centre and width, joined to the boxes of the squares that it lies in."""
@@ -89,20 +102,40 @@ class Listing:
                 "shiftright(cell_y, square_level - level) AS square_y",
             )
         )
-        filed = broadcast_if_small(self.filed, self.boxes, self.grid.broadcast_boxes)
-        return squares.join(filed.withColumnsRenamed(dict(zip(CELL, _SQUARE))), [*_SQUARE, *self.grid.keys, *also_on])
+        filed, on = self.filed.withColumnsRenamed(_AS_SQUARE), [*_AS_SQUARE.values(), *self.grid.keys, *also_on]
+        if self.is_broadcast or not self.is_dense:
+            return squares.join(broadcast_if_small(filed, self.boxes, self.grid.broadcast_boxes), on)
+        tasks = task_count(cells.sparkSession, self.boxes, _ROWS_PER_TASK)
+        filed, squares = (df.repartition(tasks, *on, "part") for df in salt(filed, squares, self._dense_squares))
+        return squares.join(filed.hint("merge"), [*on, "part"]).drop("part")
 
-    def longer_than(self, limit: int) -> bool:
-        """Whether any square lists more than ``limit`` boxes."""
-        if self.boxes <= limit:
-            return False
-        return self.filed.groupBy(*CELL, *self.grid.keys).count().agg(F.max("count")).first()[0] > limit
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether the boxes are few enough to send to every task."""
+        return self.boxes <= self.grid.broadcast_boxes
 
     @cached_property
+    def longest(self) -> int:
+        """The most boxes that one square lists."""
+        return self._lengths().agg(F.max("count")).first()[0]
+
+    def longer_than(self, limit: float) -> bool:
+        """Whether any square lists more than ``limit`` boxes. With few boxes, this takes no Spark job."""
+        return self.boxes > limit and self.longest > limit
+
+    @property
     def is_dense(self) -> bool:
         """Whether a list may be too long to leave to one task."""
         return self.longer_than(self.grid.dense_list)
 
+    @cached_property
+    def _dense_squares(self) -> DataFrame:
+        dense = hot_keys(self._lengths(), self.grid.cell_key, "count", self.grid.dense_list)
+        return dense.withColumnsRenamed(_AS_SQUARE)
+
+    def _lengths(self) -> DataFrame:
+        return self.filed.groupBy(*self.grid.cell_key).count()
+
 
 # narrow(cells, listing) returns those rows of listing.around(cells) whose box a point of the cell may need. It
 # keeps the CELL and all columns of the boxes, and may add columns of its own.
@@ -144,6 +177,15 @@ class Matches:
         return points.join(shortlist, [*same_cell, condition], "left" if keep_points else "inner")
 
 
+@dataclass(frozen=True)
+class _Census:
+    """Every occupied cell with its number of ``points`` and their ``extent``, and totals over all cells."""
+
+    cells: DataFrame
+    points: int
+    most_points: int
+
+
 def grid_join(points: DataFrame, boxes: DataFrame, narrow: Narrow, grid: Grid) -> Matches:
     """Shortlist ``boxes`` (with the ``BOX`` columns) for distinct ``points`` (with ``x`` and ``y``).
 
@@ -155,57 +197,40 @@ def grid_join(points: DataFrame, boxes: DataFrame, narrow: Narrow, grid: Grid) -
     census, listing = side_by_side(spark, lambda: _take_census(placed, grid), lambda: _file_boxes(boxes, grid))
     tasks = None if listing.is_dense else task_count(spark, census.points + listing.boxes, _ROWS_PER_TASK)
 
-    placed, generations = _cut_crowded_cells(placed, census, listing, narrow)
+    placed, generations = _cut_busy_cells(placed, census, listing, narrow)
     # The optimizer would take a constant level out of the join keys, at the price of another shuffle.
     unused = [] if len(generations) > 1 else ["level"]
-    on = [name for name in (*CELL, *grid.keys) if name not in unused]
+    on = [name for name in grid.cell_key if name not in unused]
 
-    shortlists = []
-    for census, listing in generations:
-        cells = census.cells.select(*CELL, *grid.keys)
-        if tasks and listing.boxes <= grid.broadcast_boxes:
+    def shortlist_of(cells: DataFrame, source: Listing) -> DataFrame:
+        cells = cells.select(*grid.cell_key)
+        if tasks and source.is_broadcast:
             # The lists are then made in the tasks that the points go to, and need no shuffle of their own.
             cells = cells.repartition(tasks, *on)
-        shortlists.append(narrow(cells, listing).drop(*unused))
-    shortlist = reduce(DataFrame.unionByName, shortlists)
+        return narrow(cells, source).drop(*unused)
 
-    if census.most_points > grid.crowd:
-        placed, shortlist = salt(placed, shortlist, hot_keys(census.cells, on, "points", grid.crowd))
-        on.append("part")
-    return Matches(points.columns, placed, shortlist, on, tasks)
-
-
-@dataclass(frozen=True)
-class _Census:
-    # Every occupied cell with its number of points and the larger side of their bounding box.
-    cells: DataFrame
-    points: int
-    most_points: int
-    # The crowded cells that are above the finest level.
-    cuttable: int
+    shortlist = reduce(DataFrame.unionByName, (shortlist_of(*generation) for generation in generations))
+    if census.most_points <= grid.crowd:
+        return Matches(points.columns, placed, shortlist, on, tasks)
+    all_cells = reduce(DataFrame.unionByName, (cells for cells, _ in generations))
+    placed, shortlist = salt(placed, shortlist, hot_keys(all_cells, on, "points", grid.crowd))
+    return Matches(points.columns, placed, shortlist, [*on, "part"], tasks)
 
 
 def _take_census(points: DataFrame, grid: Grid) -> _Census:
     cells, totals = materialize_with(
-        points.groupBy(*CELL, *grid.keys).agg(
+        points.groupBy(*grid.cell_key).agg(
             F.expr("count(*) AS points"), F.expr("greatest(max(x) - min(x), max(y) - min(y)) AS extent")
         ),
         points=F.expr("coalesce(sum(points), 0)"),
         most_points=F.expr("coalesce(max(points), 0)"),
-        cuttable=F.expr(f"count_if(points > {grid.crowd} AND level > {_FINEST_LEVEL})"),
     )
     return _Census(cells, **totals)
 
 
-def _level_spanning(length: Column, grid: Grid, at_least: int) -> Column:
-    """The lowest level whose cells are as wide as a length."""
-    level = F.greatest(F.ceil(F.log2(length / grid.cell_size)), F.lit(at_least))
-    return F.least(level, F.lit(_COARSEST_LEVEL)).cast("int")
-
-
 def _file_boxes(boxes: DataFrame, grid: Grid) -> Listing:
     """File each box under the squares that it touches, on the level where those are at least half its width."""
-    level = _level_spanning(F.expr("greatest(max_x - min_x, max_y - min_y) / 2"), grid, at_least=0)
+    level = grid.level_spanning(F.expr("greatest(max_x - min_x, max_y - min_y) / 2"), at_least=0)
     boxes, totals = _count_boxes(boxes.withColumn("level", level))
     squares = {
         "cell_x": F.explode(F.sequence(grid.index("min_x"), grid.index("max_x"))),
@@ -218,28 +243,30 @@ def _count_boxes(boxes: DataFrame) -> tuple[DataFrame, dict]:
     return materialize_with(boxes, boxes=F.count("*"), levels=F.collect_set("level"))
 
 
-def _cut_crowded_cells(
+def _cut_busy_cells(
     points: DataFrame, census: _Census, listing: Listing, narrow: Narrow
-) -> tuple[DataFrame, list[tuple[_Census, Listing]]]:
-    """Cut crowded cells, and their crowded pieces in turn, until their lists are short.
+) -> tuple[DataFrame, list[tuple[DataFrame, Listing]]]:
+    """Cut the cells that would make too many pairs, and their pieces in turn.
 
     Returns the points in their final cells, and each generation of those cells with the listing that it draws on.
-    Only the last generation can have crowded cells.
     """
-    grid = listing.grid
-    cell = [*CELL, *grid.keys]
-    is_crowded = F.col("points") > grid.crowd
+    grid, cell = listing.grid, listing.grid.cell_key
     generations = []
-    while census.cuttable:
-        crowded = census.cells.where(is_crowded)
-        lists, totals = _count_boxes(narrow(crowded.select(*cell), listing).select(*listing.filed.columns))
-        inherited = Listing(grid, lists, **totals)
-        if not inherited.longer_than(grid.long_list):
+    while census.points and listing.longer_than(grid.max_cell_pairs / census.most_points):
+        may_be_busy = F.col("points") > grid.max_cell_pairs / listing.longest
+        suspects = census.cells.where(may_be_busy & (F.col("level") > _FINEST_LEVEL))
+        lists, listed = _count_boxes(narrow(suspects.select(*cell), listing).select(*listing.filed.columns))
+
+        is_busy = F.col("count") > F.greatest(grid.max_cell_pairs / F.col("points"), F.lit(grid.short_list))
+        piece_level = grid.level_spanning(F.col("extent") / _PIECES_ACROSS, at_least=_FINEST_LEVEL)
+        busy = suspects.join(lists.groupBy(*cell).count(), cell).where(is_busy)
+        cuts, totals = materialize_with(busy.select(*cell, piece_level.alias("piece_level")), cells=F.count("*"))
+        if not totals["cells"]:
             break
-        generations.append((replace(census, cells=census.cells.where(~is_crowded)), listing))
-        piece_level = _level_spanning(F.col("extent") / 2**_LEVELS_PER_CUT, grid, at_least=_FINEST_LEVEL)
-        cuts = lookup_table(crowded.select(*cell, piece_level.alias("piece_level")))
+
+        cuts = broadcast_if_small(cuts, totals["cells"])
+        generations.append((census.cells.join(cuts, cell, "left_anti"), listing))
         moved = grid.place(points.join(cuts, cell, "left"), F.coalesce("piece_level", "level"))
         census = _take_census(moved.where("piece_level IS NOT NULL"), grid)
-        points, listing = moved.drop("piece_level"), inherited
-    return points, [*generations, (census, listing)]
+        points, listing = moved.drop("piece_level"), Listing(grid, lists, **listed, is_inherited=True)
+    return points, [*generations, (census.cells, listing)]

@@ -15,7 +15,7 @@ from cityreach.operators.grid import Grid
 from cityreach.operators.ranking import first_row, first_rows
 from cityreach.operators.search import SLACK, Aggregate, Search, combined, shape_columns
 from cityreach.operators.skew import broadcast_if_small, lookup_table
-from cityreach.sources.scratch import materialize_with
+from cityreach.sources.scratch import materialize, materialize_with
 
 # A search without a limit widens by this factor, on cells that are this many times smaller than its reach.
 _WIDENING = 8
@@ -55,12 +55,27 @@ def sites_within(points: DataFrame, sites: DataFrame, radius: float, cell_size:
     )
 
 
-def with_points_around(sites: DataFrame, points: DataFrame, radius: float, name: str) -> DataFrame:
-    """Every site with ``name``, the number of its city's points within the radius. Each spot is counted once."""
-    spot = ["city_id", "site_x", "site_y"]
-    pairs = sites_within(points.select("city_id", "x", "y"), sites.select(*spot).distinct(), radius)
-    counts = pairs.groupBy(*spot).agg(F.count("*").alias(name))
-    return sites.join(lookup_table(counts), spot, "left").fillna(0, [name])
+def with_points_around(sites: DataFrame, points: DataFrame, radius: float, name: str, grid: Grid = Grid()) -> DataFrame:
+    """Every site with ``name``, the number of its city's points within the radius.
+
+    Most points are counted pair by pair. Those of crowded cells swap roles with the sites, so that
+    ``summarize_nearby`` can count them in bulk.
+    """
+    spot, cell = ["city_id", "site_x", "site_y"], grid.cell_key
+    spots = materialize(sites.select(*spot).distinct())
+    points = grid.place(points.select("city_id", "x", "y"), F.lit(0))
+    crowded, totals = materialize_with(
+        points.groupBy(*cell).count().where(F.col("count") > grid.crowd), cells=F.count("*")
+    )
+    crowded = broadcast_if_small(crowded, totals["cells"])
+    counts = sites_within(points.join(crowded, cell, "left_anti"), spots, radius).select(*spot, F.lit(1).alias(name))
+    if totals["cells"]:
+        crowds = points.join(crowded, cell, "left_semi").select("city_id", "x", "y").toDF(*spot)
+        layers = {"crowd": Layer(crowds, radius, radius, {name: F.lit(1)})}
+        in_bulk = summarize_nearby(spots.toDF("city_id", "x", "y"), layers, grid)
+        counts = counts.union(in_bulk.select("city_id", "x", "y", name))
+    by_spot = counts.groupBy(*spot).agg(F.sum(name).alias(name))
+    return sites.join(lookup_table(by_spot), spot, "left").fillna(0, [name])
 
 
 def nearest_sites(

@@ -13,13 +13,14 @@ import math
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from functools import cache, reduce
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityreach.functions.geometry import distance
+from cityreach.functions.reuse import built_once
 from cityreach.operators.grid import BOX, CELL, Grid, Listing, grid_join
 
 Aggregate = Callable[[Column | str], Column]
@@ -110,7 +111,7 @@ class Search:
 
         needed = listing.around(framed, *self.per).where((gap <= F.col("radius") + spread) | contends)
         columns = list(dict.fromkeys([*listing.filed.columns, *anchored.columns]))
-        if self.combine and listing.is_dense:
+        if self.combine and (listing.is_dense or listing.is_inherited):
             return self._pool(needed, (gap + spread <= F.col("radius")) & (gap > F.col("horizon")), columns)
         return needed.select(*columns)
 
@@ -145,7 +146,7 @@ class Search:
         return _distance_to_segment(x, y) if self._has_segments else distance(x, y, "site_x", "site_y")
 
 
-@cache
+@built_once
 def _ceiling(x: str, y: str, k: int, tolerance: float) -> Column:
     """The distance from a position to the farthest anchor. No site beyond it can be among the nearest."""
     to_anchors = [distance(x, y, f"anchor{lot}_x", f"anchor{lot}_y") for lot in range(k)]
@@ -159,14 +160,14 @@ def _along_and_across(x: str, y: str) -> tuple[Column, Column]:
     return dx * heading_x + dy * heading_y, dx * heading_y - dy * heading_x
 
 
-@cache
+@built_once
 def _distance_to_segment(x: str, y: str) -> Column:
     along, across = _along_and_across(x, y)
     beyond_end = F.greatest(F.abs(along) - F.col("half_length"), F.lit(0.0))
     return F.sqrt(F.pow(across, 2) + F.pow(beyond_end, 2))
 
 
-@cache
+@built_once
 def _closest_on_segment(x: str, y: str) -> tuple[Column, Column]:
     along, _ = _along_and_across(x, y)
     offset = F.greatest(-F.col("half_length"), F.least(along, F.col("half_length")))

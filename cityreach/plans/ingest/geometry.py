@@ -15,7 +15,7 @@ from cityreach.sources.scratch import materialize, output_folder
 from cityreach.sources.tables import store_all
 
 # Cells of about a kilometre, in degrees, for boundaries; and of a few plots, in metres, for footprints.
-_BOUNDARY_GRID = Grid(cell_size=0.01, keys=(), crowd=50_000)
+_BOUNDARY_GRID = Grid(cell_size=0.01, keys=(), max_cell_pairs=100_000_000, crowd=50_000)
 _FOOTPRINT_GRID = Grid(cell_size=200.0)
 
 

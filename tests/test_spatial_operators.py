@@ -15,14 +15,16 @@ from cityreach.operators.proximity import (
     summarize_nearby,
     with_nearest_site,
     with_nearest_site_anywhere,
+    with_points_around,
 )
+from cityreach.operators.search import Search, segment_sites
 from tests.support import assert_same_rows, distances
 
 GRIDS = {
     "broadcast": Grid(),
     "shuffled": Grid(cell_size=37.0, broadcast_boxes=0),
-    "cut and salted": Grid(crowd=20, long_list=2),
-    "dense": Grid(crowd=60, long_list=8, dense_list=3, broadcast_boxes=0),
+    "cut and salted": Grid(max_cell_pairs=100, short_list=0, crowd=20),
+    "dense": Grid(max_cell_pairs=500, short_list=8, crowd=60, dense_list=3, broadcast_boxes=0),
 }
 
 
@@ -62,6 +64,12 @@ def test_sites_within(points, sites, radius):
     assert_same_rows(sites_within(points, sites, radius).select(*columns), PAIRS[PAIRS.distance <= radius][columns])
 
 
+def test_points_around_sites_in_and_out_of_crowds(points, sites):
+    counts = PAIRS.query("distance <= 205").groupby("site").size().rename("around")
+    found = with_points_around(sites, points, 205, "around", Grid(crowd=20))
+    assert_same_rows(found.select(*SITES.columns, "around"), SITES.join(counts, on="site").fillna(0))
+
+
 def test_summarize_nearby(points, sites, grid):
     layers = {
         "all": Layer(sites, reach=500, radius=250, weights={"total": F.col("site")}),
@@ -92,7 +100,9 @@ def test_nearest_segment_with_near_ties(spark, points, grid):
     pairs["distance"] = pairs.groupby("id").gap.transform("min")
     winners = pairs.query("gap <= distance + 0.3 and distance <= 111").groupby("id")[["site", "distance"]].min()
 
-    found = with_nearest_site(points, spark.createDataFrame(segments), "site", 111, tolerance=0.3, grid=grid)
+    ends = ("site_x AS ax", "site_y AS ay", "site_x + run_x AS bx", "site_y + run_y AS by")
+    sites = segment_sites(spark.createDataFrame(segments).selectExpr("site", "city_id", *ends), "site", "city_id")
+    found = with_nearest_site(points, sites, "site", 111, tolerance=0.3, grid=grid)
     assert_same_rows(found, POINTS.join(winners, on="id"))
 
 
@@ -144,3 +154,13 @@ def test_a_crowd_on_one_spot_is_spread_over_tasks(spark, sites):
     tasks = found.groupBy(F.spark_partition_id()).agg(F.count("*").alias("points"), F.max("site_distance")).collect()
     assert max(task.points for task in tasks) < 2000
     assert {task[2] for task in tasks} == {distances([5, 5], SITES.query("city_id == 1")[["site_x", "site_y"]]).min()}
+
+
+def test_a_crowd_of_points_among_a_crowd_of_sites_does_not_multiply(spark):
+    points = spark.range(5000).selectExpr("id", "1L AS city_id", "120 * rand(1) AS x", "120 * rand(2) AS y")
+    sites = spark.range(2000).selectExpr("1L AS city_id", "120 * rand(3) AS site_x", "120 * rand(4) AS site_y")
+    sites = sites.selectExpr("*", "5000D AS reach", "100D AS radius", "1L AS weight")
+    pairs, _ = Search(sites.checkpoint(), Grid(), combine={"weight": F.sum}).pairs(points.checkpoint())
+    listed, counted = pairs.agg(F.count("*"), F.sum("weight")).first()
+    assert counted > 5000 * 2000 * 0.8
+    assert listed < counted / 20
