@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cityreach.functions.geometry import cell_of, cells_near
 from cityreach.operators.components import with_components
 from cityreach.operators.grid import Grid
-from cityreach.operators.proximity import Layer, sites_within, summarize_nearby
+from cityreach.operators.proximity import Layer, close_pairs, summarize_nearby
 from cityreach.operators.ranking import first_row
 from cityreach.operators.search import SLACK
 from cityreach.operators.skew import broadcast_if_small, lookup_table
@@ -45,12 +45,12 @@ def density_clusters(
     doubtful = placed.where(F.col("patch_points") < min_points).selectExpr(
         f"{point_id} AS site_id", "city_id", "x AS site_x", "y AS site_y"
     )
-    neighbours = _close_pairs(placed, doubtful, distance).groupBy(*doubtful.columns).count()
+    neighbours = _neighbours(placed, doubtful, distance).groupBy(*doubtful.columns).count()
     loose, totals = materialize_with(neighbours.where(F.col("count") < min_points), rows=F.count("*"))
     loose_ids = broadcast_if_small(loose.select(F.col("site_id").alias(point_id)), totals["rows"])
     cores = materialize(placed.join(loose_ids, point_id, "left_anti"))
 
-    borders = materialize(first_row(_close_pairs(cores, loose, distance), ["site_id"], ["distance", point_id]))
+    borders = materialize(first_row(_neighbours(cores, loose, distance), ["site_id"], ["distance", point_id]))
     members = cores.selectExpr(point_id, "city_id", "'core' AS role", "patch").union(
         borders.selectExpr("site_id", "city_id", "'border'", "patch")
     )
@@ -71,9 +71,9 @@ def touching_cells(cells: DataFrame) -> DataFrame:
     return with_components(cells, "node", links, cell).drop("node")
 
 
-def _close_pairs(points: DataFrame, sparse_sites: DataFrame, distance: float) -> DataFrame:
+def _neighbours(points: DataFrame, sparse_sites: DataFrame, distance: float) -> DataFrame:
     # The sites can be as many as the points, and wide cells repeat them less often.
-    return sites_within(points, sparse_sites, distance, cell_size=2 * distance)
+    return close_pairs(points, sparse_sites, distance, cell_size=2 * distance)
 
 
 def _in_patches(points: DataFrame, distance: float, crowd: int) -> tuple[DataFrame, int]:
@@ -95,7 +95,7 @@ def _linked_patches(placed: DataFrame, distance: float, crowd: int, crowded_patc
     is_crowded = F.col("patch_points") > crowd
     sparse = placed.where(~is_crowded).selectExpr("city_id", "x AS site_x", "y AS site_y", "patch AS b")
     # Two sparse patches find each other, so one direction will do.
-    links = _close_pairs(placed, sparse, distance).where(is_crowded | (F.col("patch") < F.col("b")))
+    links = _neighbours(placed, sparse, distance).where(is_crowded | (F.col("patch") < F.col("b")))
     links = links.selectExpr("patch AS a", "b", *_PATCH)
     if crowded_patches > 1:
         links = links.unionByName(_linked_crowds(placed.where(is_crowded), distance))

@@ -172,7 +172,7 @@ class Matches:
 
         points = self.points.repartition(self.tasks, *self.on)
         listed = {name: f"listed_{name}" for name in self.on}
-        shortlist = self.shortlist.repartition(self.tasks, *self.on).withColumnsRenamed(listed).hint("shuffle_hash")
+        shortlist = self.shortlist.repartition(self.tasks, *self.on).withColumnsRenamed(listed).hint("merge")
         same_cell = [F.col(name) == F.col(other) for name, other in listed.items()]
         return points.join(shortlist, [*same_cell, condition], "left" if keep_points else "inner")
 

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityreach.functions.geometry import cell_of, cells_near, distance
-from cityreach.operators.grid import Grid
+from cityreach.operators.grid import Grid, Listing, grid_join
 from cityreach.operators.ranking import first_row, first_rows
-from cityreach.operators.search import SLACK, Aggregate, Search, combined, shape_columns
+from cityreach.operators.search import SLACK, Aggregate, Search, cell_spread, combined, shape_columns, with_boxes
 from cityreach.operators.skew import broadcast_if_small, lookup_table
 from cityreach.sources.scratch import materialize, materialize_with
 
@@ -35,12 +35,25 @@ class Layer:
     combine: Aggregate = F.sum
 
 
-def sites_within(points: DataFrame, sites: DataFrame, radius: float, cell_size: float | None = None) -> DataFrame:
-    """Every pair of a point and a site of its city at most ``radius`` apart, with its ``distance``.
+def sites_within(points: DataFrame, sites: DataFrame, radius: float, grid: Grid | None = None) -> DataFrame:
+    """Every pair of a point and a site at most ``radius`` apart, with its ``distance``."""
+    grid = grid or Grid(cell_size=max(Grid.cell_size, radius / 2))
+
+    def narrow(cells: DataFrame, listing: Listing) -> DataFrame:
+        in_range = distance("centre_x", "centre_y", "site_x", "site_y") <= radius + cell_spread()
+        return listing.around(cells).where(in_range).select(*listing.filed.columns)
+
+    to_site = distance("x", "y", "site_x", "site_y")
+    pairs = grid_join(points, with_boxes(sites, F.lit(radius)), narrow, grid).pairs(to_site <= radius)
+    return pairs.select(*points.columns, *_details_of(sites, grid), to_site.alias("distance"))
+
+
+def close_pairs(points: DataFrame, sites: DataFrame, radius: float, cell_size: float | None = None) -> DataFrame:
+    """A lighter ``sites_within`` for callers that know one side to have no crowds. The sites keep their position.
 
     Sites are repeated for the cells that they reach, which are one radius wide unless the sites are so many that
     wider ones pay. They are counted, and broadcast if they are few. Otherwise this is a plain shuffle join on the
-    cell, in which adaptive execution splits a hot cell on either side.
+    cell, in which adaptive execution splits the crowds of the other side.
     """
     margin = radius + SLACK
     size = cell_size or margin
@@ -68,7 +81,7 @@ def with_points_around(sites: DataFrame, points: DataFrame, radius: float, name:
         points.groupBy(*cell).count().where(F.col("count") > grid.crowd), cells=F.count("*")
     )
     crowded = broadcast_if_small(crowded, totals["cells"])
-    counts = sites_within(points.join(crowded, cell, "left_anti"), spots, radius).select(*spot, F.lit(1).alias(name))
+    counts = close_pairs(points.join(crowded, cell, "left_anti"), spots, radius).select(*spot, F.lit(1).alias(name))
     if totals["cells"]:
         crowds = points.join(crowded, cell, "left_semi").select("city_id", "x", "y").toDF(*spot)
         layers = {"crowd": Layer(crowds, radius, radius, {name: F.lit(1)})}

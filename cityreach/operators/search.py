@@ -56,6 +56,17 @@ def shape_columns(sites: DataFrame) -> list[str]:
     return [name for name in _SHAPE if name in sites.columns]
 
 
+def with_boxes(sites: DataFrame, reach: Column) -> DataFrame:
+    """The sites with the ``BOX`` that holds every position within ``reach`` of theirs."""
+    x, y, margin = F.col("site_x"), F.col("site_y"), reach + SLACK
+    return sites.withColumns(dict(zip(BOX, (x - margin, y - margin, x + margin, y + margin))))
+
+
+def cell_spread() -> Column:
+    """No point of a cell is farther from its centre."""
+    return F.col("cell_width") * math.sqrt(0.5) + SLACK
+
+
 def combined(combine: dict[str, Aggregate]) -> list[Column]:
     """Aggregates that merge each of the named columns in its own way."""
     return [aggregate(name).alias(name) for name, aggregate in combine.items()]
@@ -85,16 +96,11 @@ class Search:
         return matches.pairs(is_needed, keep_points).withColumn("distance", to_site), matches.point_key
 
     def _boxes(self) -> DataFrame:
-        """The sites with the boxes that they reach over."""
-        x, y = F.col("site_x"), F.col("site_y")
-        margin = F.col("reach") + SLACK + (F.col("half_length") if self._has_segments else 0)
-        columns = dict(zip(BOX, (x - margin, y - margin, x + margin, y + margin)))
-        if self.k > 1:
-            columns["lot"] = F.pmod(F.hash(self.site_id), F.lit(self.k))
-        return self.sites.withColumns(columns)
+        boxes = with_boxes(self.sites, F.col("reach") + (F.col("half_length") if self._has_segments else 0))
+        return boxes.withColumn("lot", F.pmod(F.hash(self.site_id), F.lit(self.k))) if self.k > 1 else boxes
 
     def _narrow(self, cells: DataFrame, listing: Listing) -> DataFrame:
-        gap, spread = self._distance_from("centre_x", "centre_y"), F.col("spread")
+        gap, spread = self._distance_from("centre_x", "centre_y"), cell_spread()
         anchored = listing.around(cells).withColumn("gap", gap).groupBy(*cells.columns, *self.per).agg(*self._anchors())
         framed = self.grid.with_centres(anchored).selectExpr(
             "*",
@@ -102,7 +108,6 @@ class Search:
             "centre_x + cell_width / 2 AS east",
             "centre_y - cell_width / 2 AS south",
             "centre_y + cell_width / 2 AS north",
-            f"cell_width * sqrt(0.5) + {SLACK} AS spread",
         )
         # By the triangle inequality, no site beyond the horizon can win a corner. This settles most pairs cheaply.
         framed = framed.withColumn("horizon", _ceiling("centre_x", "centre_y", self.k, self.tolerance) + 2 * spread)

@@ -11,9 +11,9 @@ from cityreach.domain.versions import edit_versions, is_live, place_versions, sn
 from cityreach.functions.geometry import cell_of, cells_near, vertex_count
 from cityreach.functions.tags import present_tags
 from cityreach.operators.search import SLACK
-from cityreach.operators.skew import lookup_table
+from cityreach.operators.skew import broadcast_if_small, lookup_table
 from cityreach.sources.inputs import read_inputs
-from cityreach.sources.scratch import materialize, output_folder
+from cityreach.sources.scratch import materialize, materialize_with, output_folder
 from cityreach.sources.tables import StoredTable
 
 # A smaller difference in distance, in metres, is not reported as a change.
@@ -40,7 +40,7 @@ def merge_feature_edits(
 
 def apply_edits(table: StoredTable, edits: DataFrame) -> None:
     """Commit the edits that beat what is stored. Only they are written, so applying a batch again changes nothing."""
-    table.merge(superseding(table.read(), edit_versions(edits)))
+    table.merge(superseding(table.read(matching=edits.select(*FEATURE_KEY)), edit_versions(edits)))
 
 
 def refresh_transport_access(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -60,15 +60,19 @@ def refresh_transport_access(spark: SparkSession, data_dir: str, output_dir: str
     if not access.exists():
         access.replace(_access_of(buildings_of(before), stops_of(before)))
 
-    edited = materialize(superseding(before, place_versions(edit_versions(edits), "building", "stop")))
-    unedited = before.join(edited, FEATURE_KEY, "left_anti")
+    arrived = place_versions(edit_versions(edits), "building", "stop")
+    edited, totals = materialize_with(
+        superseding(placed.read(matching=edits.select(*FEATURE_KEY)), arrived), rows=F.count("*")
+    )
+    edited_keys = broadcast_if_small(edited.select(*FEATURE_KEY), totals["rows"])
+    unedited = before.join(edited_keys, FEATURE_KEY, "left_anti")
     stops = materialize(stops_of(unedited.unionByName(edited)))
-    changed_stops = stops_of(before.join(edited, FEATURE_KEY, "left_semi").unionByName(edited))
+    changed_stops = stops_of(before.join(edited_keys, FEATURE_KEY, "left_semi").unionByName(edited))
     neighbours = _within_reach_of(changed_stops, buildings_of(unedited), stops_of(unedited))
     affected = materialize(neighbours.unionByName(buildings_of(edited)))
 
     touched = affected.select(*FEATURE_KEY).union(edited.select(*FEATURE_KEY))
-    old = access.read().join(touched, FEATURE_KEY, "left_semi").toDF(*FEATURE_KEY, "old_distance", "old_modes")
+    old = access.read(matching=touched).toDF(*FEATURE_KEY, "old_distance", "old_modes")
     new = _access_of(affected, stops).toDF(*FEATURE_KEY, "new_distance", "new_modes")
     differences = materialize(
         old.join(new, FEATURE_KEY, "full").where("NOT (old_distance <=> new_distance AND old_modes <=> new_modes)")
@@ -96,7 +100,7 @@ def _within_reach_of(changed_stops: DataFrame, buildings: DataFrame, lasting_sto
         cells_near("stop_y", margin, STOP_REACH).alias("square_y"),
     )
     reached = lookup_table(squares.distinct().withColumn("is_reached", F.lit(True)))
-    whole_cities = reached.select("city_id").subtract(lasting_stops.select("city_id").distinct())
+    whole_cities = changed_stops.select("city_id").distinct().subtract(lasting_stops.select("city_id").distinct())
     own_square = {"square_x": cell_of("bldg_x", STOP_REACH), "square_y": cell_of("bldg_y", STOP_REACH)}
     return (
         buildings.withColumns(own_square)

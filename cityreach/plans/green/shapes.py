@@ -11,7 +11,7 @@ from cityreach.operators.cover import polygon_cover
 from cityreach.operators.proximity import Layer, summarize_nearby
 from cityreach.operators.search import segment_sites
 from cityreach.operators.shapes import explode_rings, explode_segments, measure_shapes
-from cityreach.operators.skew import lookup_table
+from cityreach.operators.skew import lookup_table, use_all_cores
 from cityreach.session import side_by_side
 from cityreach.sources.inputs import read_input
 from cityreach.sources.scratch import materialize
@@ -43,12 +43,13 @@ def green_cover_dissolved(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     spaces = _distinct_spaces(read_input(spark, data_dir, "map_features"))
     spacing = F.greatest(F.lit(_LINE_SPACING), F.sqrt(F.max("area")) / _LINES_ACROSS_LARGEST)
-    cities = lookup_table(
+    cities = materialize(
         measure_shapes(spaces)
         .groupBy("city_id")
         .agg(F.sum(F.col("area") * F.col("listings")).alias("total_green_area"), spacing.alias("spacing"))
     )
-    covered = polygon_cover(spaces.where(is_polygon()).join(cities, "city_id"), ["city_id"], "feature_id")
+    polygons = use_all_cores(spaces).where(is_polygon()).join(lookup_table(cities), "city_id")
+    covered = polygon_cover(polygons, ["city_id"], "feature_id")
     return cities.drop("spacing").join(covered, "city_id", "left").fillna(0, ["covered_area"])
 
 

@@ -104,9 +104,9 @@ def publish_unfinished_cities(spark: SparkSession, data_dir: str, output_dir: st
     """
     tables = FlatTables.read(spark, data_dir)
     site = Site(spark, output_dir)
-    finished = lookup_table(site.finished_cities())
+    finished = site.finished_cities()
     run = 1 + (finished.agg(F.max("finished_in_run")).first()[0] or 0)
-    unfinished = tables.buildings.join(finished, "city_id", "left_anti")
+    unfinished = tables.buildings.join(lookup_table(finished), "city_id", "left_anti")
     for wave in range(waves):
         buildings = unfinished.where(F.pmod(F.xxhash64("city_id"), F.lit(waves)) == wave)
         if not buildings.isEmpty():

@@ -31,9 +31,9 @@ def analyze_all_cities(
     A city without buildings is skipped. What happened to each city is logged and stored as ``_run_summary``.
     """
     cities, features = read_inputs(spark, data_dir, "cities", "map_features")
-    cities = _with_prefixes(cities)
+    listed = lookup_table(cities.select("city_id"))
     placed = place_features(features, *LAYERS, as_of_year=as_of_year)
-    tables = _flat_tables(placed, data_dir, lambda rows: rows.join(cities, "city_id", "left_semi"))
+    tables = _flat_tables(placed, data_dir, lambda rows: rows.join(listed, "city_id", "left_semi"))
     site = Site(spark, output_folder(spark, output_dir))
     figures = _publish(tables, materialize(tables.results()), cities, site, keep_other_cities=False)
     return figures.drop("prefix", *NESTED_FIGURES)
@@ -52,9 +52,9 @@ def analyze_one_city(
     an error is logged, nothing is written and there are no rows.
     """
     cities, features = read_inputs(spark, data_dir, "cities", "map_features")
-    cities = _with_prefixes(cities.where(F.col("place_name") == place_name))
+    cities = cities.where(F.col("place_name") == place_name)
     # As literals, the ids of the few towns of that name reach the scans as a filter.
-    in_city = F.col("city_id").isin([city.city_id for city in cities.collect()])
+    in_city = F.col("city_id").isin([city.city_id for city in cities.select("city_id").collect()])
     placed = place_features(features, *LAYERS, as_of_year=as_of_year)
     tables = _flat_tables(placed, data_dir, lambda rows: rows.where(in_city))
     results = materialize(tables.results())
@@ -75,10 +75,6 @@ def analyze_one_city(
     )
 
 
-def _with_prefixes(cities: DataFrame) -> DataFrame:
-    return lookup_table(cities.select("city_id", "place_name", output_prefix(F.col("place_name")).alias("prefix")))
-
-
 def _flat_tables(placed: DataFrame, data_dir: str, requested: Callable[[DataFrame], DataFrame]) -> FlatTables:
     """The flat tables of the ``requested`` rows, from a single scan of the features and one of the street edges."""
 
@@ -98,10 +94,11 @@ def _publish(
     tables: FlatTables, results: DataFrame, cities: DataFrame, site: Site, keep_other_cities: bool
 ) -> DataFrame:
     """Write both outputs of the analysed cities, report on all requested ones, and return the published figures."""
+    names = lookup_table(cities.select("city_id", "place_name", output_prefix(F.col("place_name")).alias("prefix")))
     figures, geojson = side_by_side(
         results.sparkSession,
-        lambda: materialize(cities.join(city_figures(tables, results), "city_id")),
-        lambda: building_files(results.join(cities, "city_id")),
+        lambda: materialize(names.join(city_figures(tables, results), "city_id")),
+        lambda: building_files(results.join(names, "city_id")),
     )
     files = geojson.union(metrics_files(figures))
     site.publish(files, GEOJSON_SUFFIX, DOCUMENT_SUFFIX, keep_other_cities=keep_other_cities)

@@ -12,8 +12,9 @@ from cityreach.operators.components import with_components
 from cityreach.operators.proximity import with_nearest_site
 from cityreach.operators.ranking import first_row
 from cityreach.operators.search import segment_sites
-from cityreach.operators.skew import lookup_table
+from cityreach.operators.skew import broadcast_if_small, lookup_table
 from cityreach.sources.inputs import read_input, read_inputs
+from cityreach.sources.scratch import materialize_with
 
 # Edges whose distances differ by no more than this many metres are equally near.
 _EQUALLY_NEAR = 0.001
@@ -62,14 +63,15 @@ def street_components(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("strip", cell_of("x", _STRIP_WIDTH))
     )
     members = with_components(network.nodes.select("node_id", "city_id"), "node_id", links, ["city_id", "strip", "y"])
-    pieces = lookup_table(
+    pieces, totals = materialize_with(
         members.groupBy("component", "city_id").agg(
             F.min("node_id").alias("component_id"), F.count("*").alias("component_size")
-        )
+        ),
+        rows=F.count("*"),
     )
     largest = first_row(pieces, ["city_id"], [F.desc("component_size"), "component_id"])
     return (
-        members.join(pieces, ["component", "city_id"])
+        members.join(broadcast_if_small(pieces, totals["rows"]), ["component", "city_id"])
         .join(lookup_table(largest.selectExpr("city_id", "component AS largest")), "city_id")
         .selectExpr("node_id", "city_id", "component_id", "component_size", "component = largest AS in_largest")
     )

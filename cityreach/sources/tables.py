@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cityreach.operators.ranking import first_row
+from cityreach.operators.skew import lookup_table
 from cityreach.session import side_by_side
 from cityreach.sources.folders import Folder
 
@@ -77,8 +78,12 @@ class StoredTable:
             self.replace(self.read())
         self._commit(rows, "merge", label)
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later commits do not change the result."""
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The table as it is now; later commits do not change the result.
+
+        ``matching`` holds some key columns and selects the rows that have its values. It is applied right at the
+        scans, so a small batch never makes the whole table shuffle.
+        """
         commits = self._current_commits()
         if not commits:
             raise FileNotFoundError(f"no complete table at {self._path}")
@@ -91,6 +96,9 @@ class StoredTable:
         for commit in commits:
             folders.setdefault(commit.kind, []).append(f"{self._path}/{commit.folder}")
         scans = {kind: reader.option("basePath", self._path).parquet(*paths) for kind, paths in folders.items()}
+        if matching is not None:
+            keys = lookup_table(matching.distinct())
+            scans = {kind: scan.join(keys, keys.columns, "left_semi") for kind, scan in scans.items()}
 
         changes = scans.pop("merge", None)
         parts = list(scans.values())

@@ -52,9 +52,9 @@ def stream_stop_changes(
 
     def update(edits: DataFrame, label: str) -> None:
         versions.append(place_versions(edit_versions(edits), "stop"), label)
-        log = versions.read()
-        touched_stops = log.where("size(rules) > 0").select(*FEATURE_KEY).intersect(edits.select(*FEATURE_KEY))
-        reports.merge(_reports(materialize(log.join(touched_stops, FEATURE_KEY, "left_semi"))), label)
+        touched_stops = versions.read(matching=edits.select(*FEATURE_KEY)).where("size(rules) > 0")
+        log = materialize(versions.read(matching=touched_stops.select(*FEATURE_KEY)))
+        reports.merge(_reports(log), label)
 
     catch_up(open_feed(spark, "feature_edits", data_dir, work_dir, batches), work_dir, update)
     reported = reports.read() if reports.exists() else _reports(versions.read())

@@ -89,7 +89,8 @@ def stream_layer_counts(
 
     def update(edits: DataFrame, label: str) -> None:
         arrived = place_versions(edit_versions(edits), *LAYERS)
-        changes = materialize(superseding(features.read(), arrived, "rules", "area"))
+        stored = features.read(matching=edits.select(*FEATURE_KEY))
+        changes = materialize(superseding(stored, arrived, "rules", "area"))
         added = _contributions(changes, "rules", "area", sign=1)
         removed = _contributions(changes, "old_rules", "old_area", sign=-1)
         # Figures go first: as long as the features are unchanged, a repeated batch finds the same changes.

@@ -65,6 +65,8 @@ def test_merges_insert_update_and_delete_also_across_a_rewrite(spark, tmp_path):
     table.merge(rows(spark, (1, 1, "a2"), (2, 4, "d")))
     table.merge(rows(spark, (1, 1, "a3"), (1, 2, None)).withColumn("removed", F.col("text").isNull()))
     assert_same_rows(table.read(), [(1, 1, "a3"), (2, 3, "c"), (2, 4, "d")])
+    some_keys = spark.createDataFrame([(1,), (1,), (2,), (3,)], "id int")
+    assert_same_rows(table.read(matching=some_keys), [(1, 1, "a3"), (2, 3, "c")])
     table.merge(rows(spark, (1, 2, "back")))
     assert_same_rows(table.read(), [(1, 1, "a3"), (1, 2, "back"), (2, 3, "c"), (2, 4, "d")])
     assert_same_rows(before, [(1, 1, "a"), (1, 2, "b"), (2, 3, "c")])

@@ -10,6 +10,7 @@ from cityreach.operators.distance_sums import distance_sums
 from cityreach.operators.grid import Grid
 from cityreach.operators.proximity import (
     Layer,
+    close_pairs,
     nearest_sites,
     sites_within,
     summarize_nearby,
@@ -45,6 +46,7 @@ def scatter(seed, size, columns):
 POINTS = scatter(1, 150, ["id", "city_id", "x", "y"])
 POINTS.loc[:4, "city_id"] = 3
 SITES = scatter(2, 30, ["site", "city_id", "site_x", "site_y"])
+PAIR = ["id", "site", "distance"]
 PAIRS = POINTS.merge(SITES, on="city_id").eval("distance = sqrt((x - site_x) ** 2 + (y - site_y) ** 2)")
 
 
@@ -58,10 +60,14 @@ def sites(spark):
     return spark.createDataFrame(SITES).checkpoint()
 
 
+@pytest.mark.parametrize("join", [sites_within, close_pairs])
 @pytest.mark.parametrize("radius", [0, 125, 5000])
-def test_sites_within(points, sites, radius):
-    columns = ["id", "site", "distance"]
-    assert_same_rows(sites_within(points, sites, radius).select(*columns), PAIRS[PAIRS.distance <= radius][columns])
+def test_pairs_within_any_radius(points, sites, join, radius):
+    assert_same_rows(join(points, sites, radius).select(*PAIR), PAIRS[PAIRS.distance <= radius][PAIR])
+
+
+def test_sites_within(points, sites, grid):
+    assert_same_rows(sites_within(points, sites, 205, grid).select(*PAIR), PAIRS[PAIRS.distance <= 205][PAIR])
 
 
 def test_points_around_sites_in_and_out_of_crowds(points, sites):
