@@ -1,27 +1,52 @@
 """Every job that SQL can state returns exactly what its SQL states, and every job copes with empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
 import pytest
 
 from cityreach.catalog import all_jobs
 from cityreach.definitions import has_definition
-from tests.support import assert_same_rows, stated_result, write_tables
+from tests.support import assert_same_rows, frame, stated_result, write_tables
 
 JOBS = all_jobs()
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if has_definition(name)])
-def test_job_matches_its_sql(spark, data_dir, name):
-    expected = stated_result(data_dir, name)
-    assert len(expected) > 0
-    assert_same_rows(JOBS[name](spark, data_dir), expected)
+@contextmanager
+def started_jobs(request, run):
+    """Start the jobs of the selected tests that use a fixture. On small tables, one job leaves most cores idle."""
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in dict.fromkeys(test.callspec.params["name"] for test in tests)}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
+def tables(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, tables):
+    with started_jobs(request, lambda name: frame(JOBS[name](spark, tables))) as running:
+        yield running
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def results_of_nothing(request, spark, tmp_path_factory):
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"))
+    required = {"publish_unfinished_cities": [str(tmp_path_factory.mktemp("site"))]}
+    with started_jobs(request, lambda name: JOBS[name](spark, empty_dir, *required.get(name, [])).collect()) as running:
+        yield running
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if has_definition(name)])
+def test_job_matches_its_sql(tables, results, name):
+    expected = stated_result(tables, name)
+    assert len(expected) > 0
+    assert_same_rows(results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_no_rows(spark, empty_dir, tmp_path, name):
-    required = {"output_dir": str(tmp_path)} if name == "publish_unfinished_cities" else {}
-    assert JOBS[name](spark, empty_dir, **required).collect() == []
+def test_empty_tables_give_no_rows(results_of_nothing, name):
+    assert results_of_nothing[name].result() == []
