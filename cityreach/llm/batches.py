@@ -37,6 +37,18 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The stretches of numbers between the offsets as binary values, which Spark moves without looking inside."""
+    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int64)), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
+def unpack(packed: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and offsets that went into ``pack``."""
+    data, offsets = utf8_bytes(packed.combine_chunks())
+    return data.view(dtype), offsets // np.dtype(dtype).itemsize
+
+
 def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each index as often as its count says, and beside it the numbers from 0 up to that count."""
     index = np.repeat(np.arange(len(counts)), counts)

@@ -14,6 +14,7 @@ from cityreach.llm.licenses import scan_licenses
 from cityreach.llm.mixing import mix_to_targets
 from cityreach.llm.passages import remove_spans, repeated_spans
 from cityreach.llm.sharding import assign_shards
+from cityreach.llm.similarity.join import near_duplicates
 from cityreach.llm.topics import profile_documents
 from cityreach.operators.skew import use_all_cores
 
@@ -106,6 +107,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the smallest id that a chain of pairs with 75 % of their 5-word shingles in common reaches."""
+    groups = near_duplicates(read_table(spark, data_dir, "documents"))
+    return groups.select("doc.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
+
+
 def balanced_mix(spark: SparkSession, data_dir: str, token_fraction: float = 0.5) -> DataFrame:
     """Each document's chance in a sample that evens out sources, languages and topics, and whether it is drawn."""
     profiles = profile_documents(read_table(spark, data_dir, "documents"))
