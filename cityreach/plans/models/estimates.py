@@ -2,13 +2,13 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cityreach.domain.features import DEFAULT_STREET_WIDTH, FEATURE_KEY, layer_shapes
 from cityreach.functions.geometry import cell_of
-from cityreach.functions.numbers import plain_number
-from cityreach.functions.years import AS_OF_YEAR, known_year
+from cityreach.functions.numbers import finite, plain_number
+from cityreach.functions.years import AS_OF_YEAR, EARLIEST_YEAR, known_year
 from cityreach.operators.backoff import shrunk_mean, with_held_out_means
 from cityreach.operators.shapes import measure_shapes
 from cityreach.operators.skew import lookup_table
@@ -23,43 +23,36 @@ BUILDING_USES = ("house", "apartments", "garage", "shed", "commercial", "industr
 _CELL = ["cell_x", "cell_y", "city_id"]
 # Nested cells around a building, in metres, widest first.
 _YEAR_CELLS = (2000, 1000, 500, 250, 125)
-# A medieval church says little about its neighbours, so older years are learned from as this one.
-_OLDEST_TYPICAL_YEAR = 1800
 _FALLBACK_YEAR = 1950
-# Widths are learned as logarithms in these many steps per unit, and within these bounds in metres.
+# Widths are learned as logarithms, which damps absurd ones, in these many steps per unit.
 _LOG_STEPS = 1_000_000
-_PLAUSIBLE_WIDTHS = (0.5, 100.0)
 
 
 def predict_building_year(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every building's construction year as its surroundings suggest it, beside the known year if there is one.
 
-    Quarters are built at one time, so the estimate narrows from the city's other buildings down to those in the same
-    125 m cell. Its error and that of the city median are logged and stored as ``year_errors``.
+    Quarters are built at one time, so the estimate narrows from the median of the city's other buildings down to that
+    of the others in the same 125 m cell. A lone medieval church thus moves no estimate, but a medieval quarter does.
+    The error and that of the city median are logged and stored as ``year_errors``.
     """
     smallest = _YEAR_CELLS[-1]
     buildings = read_input(spark, data_dir, "buildings").select(
         "building_id",
         "city_id",
         known_year().alias("known_year"),
-        F.coalesce(_clamp(known_year(), _OLDEST_TYPICAL_YEAR, AS_OF_YEAR), F.lit(0)).alias("own_sum"),
-        known_year().isNotNull().cast("int").alias("own_count"),
         cell_of("bldg_x", smallest).alias("cell_x"),
         cell_of("bldg_y", smallest).alias("cell_y"),
     )
-    cities = buildings.groupBy("city_id").agg(
-        F.sum("own_sum").alias("sum_city"),
-        F.sum("own_count").alias("count_city"),
-        F.median("known_year").alias("city_median"),
-    )
-    other_buildings = (
-        (F.col(f"sum_{level}") - F.col("own_sum"), F.col(f"count_{level}") - F.col("own_count"))
-        for level in ("city", *_YEAR_CELLS)
-    )
+    years = materialize(buildings.groupBy(*_CELL, "known_year").agg(F.count("known_year").alias("count")))
+    cities = years.groupBy("city_id", "known_year").agg(F.sum("count").alias("count"))
+    cities = _with_middle_years(cities, Window.partitionBy("city_id"), "in_city")
+    others = (_median_without(F.col(f"in_{level}"), F.col("known_year")) for level in ("city", *_YEAR_CELLS))
+    estimate = shrunk_mean(((F.coalesce(median * count, F.lit(0)), count) for median, count in others), _FALLBACK_YEAR)
     predicted = materialize(
-        buildings.join(lookup_table(cities), "city_id")
-        .join(lookup_table(_nested_cell_totals(buildings)), _CELL)
-        .withColumn("predicted_year", shrunk_mean(other_buildings, _FALLBACK_YEAR))
+        buildings.join(lookup_table(cities.select("city_id", "in_city").distinct()), "city_id")
+        .join(lookup_table(_middle_years_of_nested_cells(years)), _CELL)
+        .withColumn("predicted_year", F.least(F.greatest(estimate, F.lit(EARLIEST_YEAR)), F.lit(AS_OF_YEAR)))
+        .withColumn("city_median", _median_without(F.col("in_city"), F.lit(None))[0])
         .select("building_id", "city_id", "known_year", "predicted_year", "city_median")
     )
     errors = predicted.selectExpr(
@@ -84,7 +77,7 @@ def predict_street_width(spark: SparkSession, data_dir: str, output_dir: str | N
         "lane_class": F.pmod(F.xxhash64("lanes"), F.lit(128)),
     }
     stated = F.col("stated_width")
-    label = F.floor(_LOG_STEPS * F.ln(_clamp(stated, *_PLAUSIBLE_WIDTHS) / DEFAULT_STREET_WIDTH))
+    label = F.floor(_LOG_STEPS * F.ln(finite(stated) / DEFAULT_STREET_WIDTH))
     predicted = (
         with_held_out_means(edges.withColumns(traits), {"log_width": label}, list(traits), unit="way_id")
         .withColumn("predicted_width", DEFAULT_STREET_WIDTH * F.exp(F.col("log_width") / _LOG_STEPS))
@@ -110,13 +103,13 @@ def classify_building_use(spark: SparkSession, data_dir: str, output_dir: str |
     footprints = layer_shapes(read_input(spark, data_dir, "map_features"), "building").select(
         *FEATURE_KEY,
         F.when(tags["building"].isin(*BUILDING_USES), tags["building"]).alias("stated_use"),
-        F.coalesce(_clamp(tags["building:levels"].try_cast("int"), 0, 4), F.lit(0)).alias("floors"),
+        F.floor(3 * F.log1p(F.greatest(tags["building:levels"].try_cast("int"), F.lit(0)))).alias("floors"),
         F.coalesce(tags["addr:street"], tags["addr:housenumber"]).isNotNull().alias("has_address"),
         "geom_type",
         "shapes",
     )
-    # A size class spans a doubling of the area, in three steps.
-    sizes = ("least(16, floor(log2(1 + area))) AS size_class", "floor(3 * log2(1 + area)) % 3 AS size_step")
+    # Floors and areas are classed by their logarithms, so there are few classes. One spans a doubling of the area.
+    sizes = ("floor(log2(1 + area)) AS size_class", "floor(3 * log2(1 + area)) % 3 AS size_step")
     buildings = materialize(measure_shapes(footprints).selectExpr("*", *sizes))
 
     shares = {use: (F.col("stated_use") == use).cast("int") for use in BUILDING_USES}
@@ -140,22 +133,36 @@ def classify_building_use(spark: SparkSession, data_dir: str, output_dir: str |
     return predicted
 
 
-def _nested_cell_totals(buildings: DataFrame) -> DataFrame:
-    """Each smallest cell with ``sum_<size>`` and ``count_<size>`` of the known years in the cells around it."""
-    cells = buildings.groupBy(*_CELL).agg(F.sum("own_sum").alias("sum"), F.sum("own_count").alias("count"))
-    enclosing, totals = [], []
+def _with_middle_years(histogram: DataFrame, group: WindowSpec, name: str) -> DataFrame:
+    """Add a struct of the number ``n`` of the group's known years and the three ``years`` from rank ``n // 2`` on."""
+    counts = {"n": F.sum("count").over(group), "up_to_year": F.sum("count").over(group.orderBy("known_year"))}
+    years = (F.min(F.expr(f"IF(up_to_year >= n DIV 2 + {step}, known_year, NULL)")).over(group) for step in range(3))
+    return histogram.withColumns(counts).withColumn(name, F.struct("n", F.array(*years).alias("years")))
+
+
+def _median_without(middle: Column, own: Column) -> tuple[Column, Column]:
+    """From the middle years, the median and the number of the years once the ``own`` one, if any, is taken out."""
+
+    def year_at(rank: Column) -> Column:
+        place = (rank - F.floor(middle.n / 2)).cast("int")
+        year = F.get(middle.years, place)
+        return F.when(year >= own, F.get(middle.years, place + 1)).otherwise(year)
+
+    count = middle.n - own.isNotNull().cast("int")
+    return (year_at(F.ceil(count / 2)) + year_at(F.floor(count / 2) + 1)) / 2, count
+
+
+def _middle_years_of_nested_cells(years: DataFrame) -> DataFrame:
+    """Each smallest cell with, as ``in_<size>``, the middle years of each of the cells around it."""
+    enclosing, middles = [], []
     for size in _YEAR_CELLS:
         across = size // _YEAR_CELLS[-1]
-        cells = cells.withColumns({f"x_{size}": cell_of("cell_x", across), f"y_{size}": cell_of("cell_y", across)})
+        years = years.withColumns({f"x_{size}": cell_of("cell_x", across), f"y_{size}": cell_of("cell_y", across)})
         # With the wider cells among its keys, a window reuses their shuffle.
         enclosing += [f"x_{size}", f"y_{size}"]
-        window = Window.partitionBy(*enclosing, "city_id")
-        totals += [F.sum(name).over(window).alias(f"{name}_{size}") for name in ("sum", "count")]
-    return cells.select(*_CELL, *totals)
-
-
-def _clamp(value: Column, lowest: float, highest: float) -> Column:
-    return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
+        years = _with_middle_years(years, Window.partitionBy(*enclosing, "city_id"), f"in_{size}")
+        middles.append(f"in_{size}")
+    return years.select(*_CELL, *middles).distinct()
 
 
 def _report(figures: DataFrame, output_dir: str | None, table: str) -> None:

@@ -24,6 +24,26 @@ def test_years_beat_the_city_median(spark, large_dir, tmp_path):
     assert_same_rows(report, [(found.known_year.count(), error, baseline)])
 
 
+def test_medieval_quarters_are_learned_and_a_lone_relic_misleads_nobody(spark, make_tables):
+    town = [(f"b{n}", 1, n % 6 * 3000.0 + n % 97, n % 89.0, 80.0, 1500.0 + n % 6 * 50) for n in range(3000)]
+    found = frame(predict_building_year(spark, make_tables(buildings=[*town, ("relic", 1, 1.0, 1.0, 80.0, 1010.0)])))
+    houses = found[found.building_id != "relic"]
+    assert (houses.predicted_year - houses.known_year).abs().max() < 0.01
+
+
+def test_the_median_of_the_others_is_exact(spark, make_tables):
+    years = {1: [1900.0], 2: [1900.0, 1960.0], 3: [1700.0, 1900.0, 1900.0], 4: [1000.0, 1800.0, 1830.0, 2000.0, None]}
+    buildings = [(f"{city}-{n}", city, 0.0, 0.0, 1.0, year) for city in years for n, year in enumerate(years[city])]
+    expected = []
+    for name, city, *_ in buildings:
+        others, estimate = [row[5] for row in buildings if row[1] == city and row[0] != name and row[5]], 1950
+        for _ in range(6 if others else 0):
+            estimate = (np.median(others) * len(others) + 2 * estimate) / (len(others) + 2)
+        expected.append((name, estimate))
+    found = predict_building_year(spark, make_tables(buildings=buildings))
+    assert_same_rows(found.select("building_id", "predicted_year"), expected)
+
+
 def test_a_building_does_not_see_its_own_year(spark, make_tables):
     others = odd_tables()["buildings"]
     runs = []
@@ -68,6 +88,26 @@ def test_uses_beat_the_commonest_one(spark, large_dir, tmp_path):
     assert_same_rows(StoredTable(spark, f"{tmp_path}/use_accuracy").read(), [(len(labelled), accuracy, baseline)])
 
 
+def test_medieval_quarters_are_learned_and_a_lone_relic_misleads_nobody(spark, make_tables):
+    town = [(f"b{n}", 1, n % 6 * 3000.0 + n % 97, n % 89.0, 80.0, 1500.0 + n % 6 * 50) for n in range(3000)]
+    found = frame(predict_building_year(spark, make_tables(buildings=[*town, ("relic", 1, 1.0, 1.0, 80.0, 1010.0)])))
+    houses = found[found.building_id != "relic"]
+    assert (houses.predicted_year - houses.known_year).abs().max() < 0.01
+
+
+def test_the_median_of_the_others_is_exact(spark, make_tables):
+    years = {1: [1900.0], 2: [1900.0, 1960.0], 3: [1700.0, 1900.0, 1900.0], 4: [1000.0, 1800.0, 1830.0, 2000.0, None]}
+    buildings = [(f"{city}-{n}", city, 0.0, 0.0, 1.0, year) for city in years for n, year in enumerate(years[city])]
+    expected = []
+    for name, city, *_ in buildings:
+        others, estimate = [row[5] for row in buildings if row[1] == city and row[0] != name and row[5]], 1950
+        for _ in range(6 if others else 0):
+            estimate = (np.median(others) * len(others) + 2 * estimate) / (len(others) + 2)
+        expected.append((name, estimate))
+    found = predict_building_year(spark, make_tables(buildings=buildings))
+    assert_same_rows(found.select("building_id", "predicted_year"), expected)
+
+
 def test_a_building_does_not_see_its_own_use_even_through_copies(spark, make_tables):
     predictions = []
     for use in ("school", "garage"):
