@@ -11,6 +11,8 @@ from cityreach.sources.scratch import materialize
 
 # The z-score that chance exceeds in one case out of twenty.
 SIGNIFICANT = 1.96
+# Cells that differ by fewer metres than this differ by rounding alone.
+_LEAST_DEVIATION = 0.001
 
 _CELL = ["city_id", "cell_x", "cell_y"]
 
@@ -20,6 +22,7 @@ def transit_hot_spots(spark: SparkSession, data_dir: str, cell_size: float = 250
 
     The ``z_score`` is the Gi* statistic (Ord and Getis, 1995) of the cells' mean distances to a stop, over the cell
     and the eight around it, against all cells of its city. One odd cell does not stand out; a whole quarter does.
+    Where all cells of a city are alike, there is no z-score and every cell is "ordinary".
     """
     buildings, stops = read_inputs(spark, data_dir, "buildings", "transport_stops")
     cells = materialize(
@@ -41,7 +44,8 @@ def transit_hot_spots(spark: SparkSession, data_dir: str, cell_size: float = 250
         .agg(F.count("*").alias("cells"), F.sum("avg_distance").alias("total"))
     )
     by_chance = F.expr("city_deviation * sqrt(try_divide(cells * (city_cells - cells), city_cells - 1))")
-    z_score = F.try_divide(F.expr("total - cells * city_mean"), by_chance)
+    excess = F.when(F.col("city_deviation") >= _LEAST_DEVIATION, F.expr("total - cells * city_mean"))
+    z_score = F.try_divide(excess, by_chance)
     standing = F.when(z_score >= SIGNIFICANT, "far").when(z_score <= -SIGNIFICANT, "near").otherwise("ordinary")
     return (
         cells.join(quarters, _CELL)

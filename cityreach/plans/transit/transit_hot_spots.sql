@@ -10,7 +10,7 @@ WITH cells AS (
     FROM cells AS own JOIN cells AS other USING (city_id)
 ), scored AS (
     SELECT city_id, cell_x, cell_y, building_count, avg_distance,
-           (sum(weight * value) - avg(value) * sum(weight)) / nullif(
+           CASE WHEN stddev_pop(value) >= 0.001 THEN sum(weight * value) - avg(value) * sum(weight) END / nullif(
                stddev_pop(value) * sqrt((count(*) * sum(weight) - sum(weight) ^ 2) / nullif(count(*) - 1, 0)), 0
            ) AS z_score
     FROM compared
