@@ -3,7 +3,6 @@
 import random
 
 import numpy as np
-import pytest
 
 from cityreach.llm.mixing import BALANCED, mix_to_targets
 from cityreach.llm.queries import balanced_mix
