@@ -106,14 +106,19 @@ def buildings_near_green(buildings: DataFrame, green_spaces: DataFrame, reach: f
 
 
 def assess_buildings(buildings: DataFrame, stops: DataFrame, green_spaces: DataFrame) -> DataFrame:
-    """The served buildings with all ``ACCESS_COLUMNS``, and ``year_built`` as an integer that is never NaN.
+    """The served buildings among ``assess_all_buildings``."""
+    return assess_all_buildings(buildings, stops, green_spaces).where("is_served").drop("is_served")
+
+
+def assess_all_buildings(buildings: DataFrame, stops: DataFrame, green_spaces: DataFrame) -> DataFrame:
+    """Every building with all ``ACCESS_COLUMNS``, whether it ``is_served``, and ``year_built`` as an integer or null.
 
     Both green columns are null for a building that is out of reach of its city's green spaces.
     """
     sources = {"stops": stops, "green_spaces": green_spaces}
     return (
         _measure_with_presence(buildings.withColumn("year_built", whole_year()), sources, ["city_id"])
-        .where(_IS_SERVED)
+        .withColumn("is_served", F.expr(_IS_SERVED))
         .withColumn("nearby_green_area", F.when(F.expr(_IS_NEAR_GREEN), F.col("nearby_green_area")))
         .drop("has_stops", "has_green_spaces")
     )

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cityreach.domain.access import assess_buildings
 from cityreach.domain.features import buildings_of, green_spaces_of, stops_of
@@ -20,6 +21,11 @@ def read_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return assess_buildings(*read_inputs(spark, data_dir, "buildings", "transport_stops", "green_spaces"))
 
 
+def streets_by_width(streets: DataFrame) -> DataFrame:
+    """A city's streets of each width as one long street, which is all that the metrics need of them."""
+    return streets.groupBy("city_id", "street_width").agg(F.sum("street_length").alias("street_length"))
+
+
 @dataclass(frozen=True)
 class FlatTables:
     """The inputs of one analysis."""
@@ -35,7 +41,8 @@ class FlatTables:
         if not allow_missing:
             return cls(*read_inputs(spark, data_dir, *FLAT_TABLES))
         buildings = read_input(spark, data_dir, "buildings")
-        optional = (partial(read_optional_input, spark, data_dir, name) for name in OPTIONAL_TABLES)
+        narrow = (lambda stops: stops.drop("stop_id"), lambda green: green.drop("green_id"), streets_by_width)
+        optional = (partial(read_optional_input, spark, data_dir, *table) for table in zip(OPTIONAL_TABLES, narrow))
         return cls(buildings, *side_by_side(spark, *optional))
 
     @classmethod

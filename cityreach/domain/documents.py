@@ -1,25 +1,24 @@
-"""The JSON that is published for each city. A missing or non-finite number is null, with its key present.
-
-Files are named after a row's ``prefix`` column if it has one, and else after the city's id.
-"""
+"""The JSON that is published for each city. A missing or non-finite number is null, with its key present."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityreach.domain.analysis import FlatTables
 from cityreach.domain.metrics import age_histogram, mode_counts, totals_by_year
+from cityreach.functions.names import output_prefix
 from cityreach.functions.numbers import finite
 from cityreach.sources.scratch import materialize
 from cityreach.sources.site import DOCUMENT_FIELDS, FEATURES_PER_FILE, document_files, geojson_files
 
 NESTED_FIGURES = ("transport_mode_distribution", "building_age_distribution")
+METRICS = [key for key in DOCUMENT_FIELDS if key not in NESTED_FIGURES]
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
-def output_prefix(place_name: Column) -> Column:
-    """The start of a city's file names: its place name up to the first comma, in lower case."""
-    return F.lower(F.substring_index(place_name, ",", 1))
+def city_names(cities: DataFrame) -> DataFrame:
+    """Each listed city with the ``place_name`` and ``output_prefix`` that it is published under."""
+    return cities.select("city_id", "place_name", output_prefix(F.col("place_name")).alias("output_prefix"))
 
 
 def feature_properties() -> list[Column]:
@@ -38,10 +37,11 @@ def building_files(results: DataFrame, features_per_file: int = FEATURES_PER_FIL
     """GeoJSON files with one Point Feature for each building result, positioned in projected metres."""
     feature = F.struct(
         F.lit("Feature").alias("type"),
-        F.struct(F.lit("Point").alias("type"), F.array("bldg_x", "bldg_y").alias("coordinates")).alias("geometry"),
+        F.struct(F.lit("Point").alias("type"), F.array("x", "y").alias("coordinates")).alias("geometry"),
         F.struct(F.col("building_id").cast("string").alias("id"), *feature_properties()).alias("properties"),
     )
-    return geojson_files(_with_prefix(results), "building_id", F.to_json(feature, _KEEP_NULLS), features_per_file)
+    points = results.withColumnsRenamed({"bldg_x": "x", "bldg_y": "y"})
+    return geojson_files(points, "building_id", F.to_json(feature, _KEEP_NULLS), features_per_file)
 
 
 def city_figures(tables: FlatTables, results: DataFrame) -> DataFrame:
@@ -64,12 +64,14 @@ def city_figures(tables: FlatTables, results: DataFrame) -> DataFrame:
 def metrics_files(figures: DataFrame) -> DataFrame:
     """One document for each row of ``city_figures``."""
     values = (F.col(key) if key in NESTED_FIGURES else finite(key).alias(key) for key in DOCUMENT_FIELDS)
-    return document_files(_with_prefix(figures), F.to_json(F.struct(*values), _KEEP_NULLS))
+    return document_files(figures, F.to_json(F.struct(*values), _KEEP_NULLS))
 
 
-def _sorted_list(element: Column) -> Column:
-    return F.sort_array(F.collect_list(element))
+def all_files(tables: FlatTables, features_per_file: int = FEATURES_PER_FILE) -> DataFrame:
+    """The GeoJSON files and the document of every city that keeps a building."""
+    results = materialize(tables.results())
+    return building_files(results, features_per_file).union(metrics_files(city_figures(tables, results)))
 
 
-def _with_prefix(rows: DataFrame) -> DataFrame:
-    return rows if "prefix" in rows.columns else rows.withColumn("prefix", F.col("city_id").cast("string"))
+def _sorted_list(element: Column) -> Column:
+    return F.sort_array(F.collect_list(element))

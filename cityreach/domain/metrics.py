@@ -17,9 +17,9 @@ KEY_METRICS = [
 ]
 
 
-def totals_by_year(results: DataFrame) -> DataFrame:
+def totals_by_year(results: DataFrame, *also_by: str) -> DataFrame:
     """The building results summed per city and ``year_built``. Metrics and age histogram both follow from these."""
-    return results.groupBy("city_id", "year_built").agg(
+    return results.groupBy("city_id", "year_built", *also_by).agg(
         F.count("*").alias("buildings"),
         F.sum("building_area").alias("footprint"),
         F.sum("nearest_distance").alias("distance"),

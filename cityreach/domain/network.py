@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityreach.domain.features import measure_streets
+from cityreach.functions.geometry import cell_of
 from cityreach.functions.projection import project_point
 from cityreach.operators.grid import Grid
 from cityreach.operators.proximity import with_nearest_site
@@ -16,6 +17,14 @@ from cityreach.sources.scratch import materialize
 STREET_REACH = 1000
 # Streets lie closer together than stops, so they are searched on a finer grid.
 STREET_GRID = Grid(cell_size=160.0)
+# In this order, any stretch of arcs is a compact piece of the network.
+STRIP_ORDER = ["city_id", "strip", "y"]
+_STRIP_WIDTH = 50_000
+
+
+def with_strips(arcs: DataFrame) -> DataFrame:
+    """Add the ``strip`` of the ``STRIP_ORDER``."""
+    return arcs.withColumn("strip", cell_of("x", _STRIP_WIDTH))
 
 
 @dataclass(frozen=True)

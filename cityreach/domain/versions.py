@@ -5,6 +5,8 @@ highest version wins. Among equal versions the snapshot beats edits, and then th
 order depends on nothing but the rows, so arrival order, repeats and batch borders cannot change a result.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +46,16 @@ def edit_versions(edits: DataFrame) -> DataFrame:
     return edits.select(*_IDENTITY, *CONTENT)
 
 
+def by_arrival(edits: DataFrame, batches: int) -> list[DataFrame]:
+    """The edits cut into equal spans of ``received_at``, earliest first."""
+    arrival = F.unix_micros("received_at")
+    first, last = edits.agg(F.min(arrival), F.max(arrival)).first()
+    if first is None:
+        return []
+    borders = [F.timestamp_micros(F.lit(first + (last + 1 - first) * i // batches)) for i in range(batches + 1)]
+    return [edits.where((edits.received_at >= start) & (edits.received_at < end)) for start, end in pairwise(borders)]
+
+
 def place_versions(versions: DataFrame, *layers: str) -> DataFrame:
     """Each version row once, with the ``rules`` it meets in the layers, its ``area`` and its centroid ``x``, ``y``.
 

@@ -63,6 +63,26 @@ def distance(x: str, y: str, other_x: str, other_y: str) -> Column:
     return norm(F.col(x) - F.col(other_x), F.col(y) - F.col(other_y))
 
 
+def segment_distance() -> Column:
+    """The distance from ``x``, ``y`` to the segment from ``ax``, ``ay`` to ``bx``, ``by``."""
+    dx, dy, px, py = map(F.expr, ("bx - ax", "by - ay", "x - ax", "y - ay"))
+    along = F.least(F.greatest(F.try_divide(px * dx + py * dy, dx * dx + dy * dy), F.lit(0.0)), F.lit(1.0))
+    return norm(px - along * dx, py - along * dy)
+
+
+def clip_ring(ring: Column, axis: str, limit: Column, side: int) -> Column:
+    """The part of a ring whose ``axis``, x or y, is above (``side`` 1) or below (-1) the limit (Sutherland-Hodgman)."""
+
+    def kept_of_edge(b: Column, number: Column) -> Column:
+        a = ring[F.pmod(number - 1, F.size(ring))]
+        a_is_in, b_is_in = (side * (vertex[axis] - limit) >= 0 for vertex in (a, b))
+        share = (limit - a[axis]) / (b[axis] - a[axis])
+        crossing = F.struct(*((a[name] + share * (b[name] - a[name])).alias(name) for name in "xy"))
+        return F.array(F.when(a_is_in != b_is_in, crossing), F.when(b_is_in, b))
+
+    return F.filter(F.flatten(F.transform(ring, kept_of_edge)), F.isnotnull)
+
+
 @built_once
 def cell_of(coordinate: str, size: float) -> Column:
     """The column or row of the grid cell that holds a coordinate, also a negative one."""

@@ -1,4 +1,4 @@
-"""Feature tags, delivered as a map or as the text of an object."""
+"""Feature tags, delivered as a map, as the text of an object or as columns."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +25,13 @@ def resolve_tags(tags: str = "tags", text: str = "tags_text") -> Column:
     return F.coalesce(tags, F.when(F.col(text).rlike(_FLAT_OBJECT), parsed))
 
 
+def tags_from_columns(*names: str) -> Column:
+    """The tag map of a source that has one column per key, such as ``addr:street``. Null and NaN mean no tag."""
+    values = (F.col(f"`{name.replace('`', '``')}`").cast("string") for name in names)
+    tags = F.map_from_arrays(F.lit(list(names)), F.array(*values))
+    return F.map_filter(tags, lambda _, value: value != "NaN")
+
+
 def present_tags(tags: str = "tags") -> Column:
     """The tags that have a value, as a map that is never null. A null value means that the key is absent."""
     return F.coalesce(F.map_filter(tags, lambda _, value: value.isNotNull()), F.create_map())

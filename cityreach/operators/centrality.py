@@ -5,63 +5,65 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cityreach.functions.geometry import cell_of
 from cityreach.operators.local_graph import LocalGraph
+from cityreach.operators.patches import cut_patches, with_patches
 from cityreach.operators.routing import routes_within
-from cityreach.operators.skew import split_groups, task_count
-from cityreach.sources.scratch import materialize_with
+from cityreach.operators.skew import task_count
+from cityreach.sources.scratch import materialize
 
 _SUMS = ["reach", "total_length", "betweenness"]
 # Routes that differ by less are equally short.
 _TIE = 1e-6
-_SOURCES_PER_TASK = 50_000
+_ARCS_PER_TASK = 150_000
 
 
-def local_centrality(arcs: DataFrame, limit: float, crew_size: int = 5000) -> DataFrame:
+def local_centrality(arcs: DataFrame, limit: float, crew_size: int = 2000, max_arcs: int = 250_000) -> DataFrame:
     """For each ``node`` with an arc: its ``reach``, the ``total_length`` of those routes, and its ``betweenness``.
 
-    Nearby nodes form crews of bounded size. One distributed search finds the arcs within the limit of each crew,
-    which are all that its routes can use. Each crew then runs Brandes' algorithm (2001) on those arcs, and the
-    crews' shares are added up.
+    Each crew of nearby nodes runs Brandes' algorithm (2001) on the arcs that its routes can use, and the crews'
+    shares are added up.
     """
-    side = 4 * limit
-    tile = ["city_id", "tile_x", "tile_y"]
-    nodes = (
-        arcs.withColumns({"tile_x": cell_of("x", side), "tile_y": cell_of("y", side)})
-        .selectExpr("tail AS node", *tile)
-        .distinct()
-    )
-    crews, totals = materialize_with(
-        split_groups(nodes, tile, "node", crew_size).select(F.xxhash64(*tile, "part").alias("crew"), "node"),
-        nodes=F.count("*"),
-    )
-    in_range = routes_within(arcs, crews.selectExpr("crew AS source", "node", "0D AS distance"), limit)
-    crew_arcs = in_range.selectExpr("source AS crew", "node AS tail").join(arcs.drop("city_id", "x", "y"), "tail")
 
     def crew_shares(members: pa.Table, usable_arcs: pa.Table) -> pa.Table:
         return _crew_shares(members, usable_arcs, limit)
 
-    tasks = task_count(arcs.sparkSession, totals["nodes"], _SOURCES_PER_TASK)
-    crews, crew_arcs = (df.repartition(tasks, "crew").groupBy("crew") for df in (crews, crew_arcs))
-    shares = crews.cogroup(crew_arcs).applyInArrow(
+    tasks = task_count(arcs.sparkSession, arcs.count(), _ARCS_PER_TASK)
+    crews, usable = form_crews(arcs, limit, crew_size, max_arcs)
+    crews, usable = (df.repartition(tasks, "crew").groupBy("crew") for df in (crews, usable))
+    shares = crews.cogroup(usable).applyInArrow(
         crew_shares, "node bigint, reach bigint, total_length double, betweenness double"
     )
     return shares.groupBy("node").agg(*(F.sum(name).alias(name) for name in _SUMS))
 
 
+def form_crews(arcs: DataFrame, limit: float, crew_size: int, max_arcs: int) -> tuple[DataFrame, DataFrame]:
+    """Each ``node`` with its ``crew``, and for each crew the arcs that start within ``limit`` of a member.
+
+    A crew starts as a patch of ``crew_size`` arcs. It is cut further while more than ``max_arcs`` are in its range,
+    down to a single node if need be.
+    """
+    patched = with_patches(arcs, crew_size)
+    while patched is not None:
+        crews = materialize(patched.selectExpr("patch AS crew", "tail AS node").distinct())
+        in_range = routes_within(arcs, crews.selectExpr("crew AS source", "node", "0D AS distance"), limit)
+        usable = materialize(
+            in_range.selectExpr("source AS crew", "node AS tail").join(arcs.select("tail", "head", "length"), "tail")
+        )
+        patched = cut_patches(patched, max_arcs, usable.groupBy("crew").count().toDF("patch", "load"))
+    return crews, usable
+
+
 def _crew_shares(members: pa.Table, arcs: pa.Table, limit: float) -> pa.Table:
     graph = LocalGraph(arcs)
     reach, total_length, betweenness = np.zeros(graph.size, np.int64), np.zeros(graph.size), np.zeros(graph.size)
     nodes = members["node"].to_numpy()
-    for sources, distance in graph.search(nodes, nodes, np.zeros(len(nodes)), limit):
-        labels = np.flatnonzero(distance <= limit)
+    for sources, labels, distance in graph.search(nodes, nodes, np.zeros(len(nodes)), limit):
         source = np.searchsorted(graph.nodes, sources)[labels // graph.size]
         away = distance[labels] > 0
-        reach += np.bincount(source[away], minlength=graph.size)
-        total_length += np.bincount(source, distance[labels], graph.size)
+        np.add.at(reach, source[away], 1)
+        np.add.at(total_length, source, distance[labels])
         # Every pair is seen from both its ends.
-        passing = _dependencies(graph, labels, distance) * away / 2
-        betweenness += np.bincount(labels % graph.size, passing, graph.size)
+        np.add.at(betweenness, labels % graph.size, _dependencies(graph, labels, distance) * away / 2)
     return pa.table([graph.nodes, reach, total_length, betweenness], ["node", *_SUMS])
 
 

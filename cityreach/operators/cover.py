@@ -7,12 +7,13 @@ Positions along and across the lines are counted in line spacings, so line n lie
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cityreach.operators.shapes import explode_rings, explode_segments
-from cityreach.operators.skew import task_count
+from cityreach.operators.shapes import explode_rings, explode_segments, measure_shapes
+from cityreach.operators.skew import lookup_table, task_count
 from cityreach.sources.scratch import materialize_with
 
 # Lines are cut into stretches, and spans start and end on ticks. This bounds the rows of one window.
@@ -42,18 +43,48 @@ def disc_cover(discs: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _united_area(spans, group)
 
 
-def polygon_cover(polygons: DataFrame, keys: Sequence[str], polygon_id: str) -> DataFrame:
+def polygon_cover(polygons: DataFrame, keys: Sequence[str], polygon_id: str, share: float, area: float) -> DataFrame:
     """For the keys, the ``covered_area`` of the polygons' ``shapes``: inside a first ring and outside its holes.
 
-    ``spacing``, the same for all polygons of a group, is the distance between lines. Straight edges are measured
-    exactly, and each vertex adds an error of about the spacing squared, as often too much as too little.
+    The error is at most this ``share`` of the true area or this ``area``, whichever is larger. A line stands for the
+    strip around it, and is wrong only between an edge and the strip's border. So the length of all outlines times half
+    the spacing bounds the error, however the edges run, and the spacing is chosen from that. It first assumes that
+    the polygons overlap little. A group whose area then turns out too small for its bound is measured again, finer.
     """
+
+    def allowed_error(true_area: Column) -> Column:
+        return F.greatest(share * true_area, F.lit(area))
+
+    sizes = measure_shapes(polygons.select(*keys, polygon_id, "geom_type", "shapes")).groupBy(*keys)
+    groups = sizes.agg(F.sum("length").alias("outlines"), allowed_error(F.sum("area") / 2).alias("error"))
+    spacing = F.col("error") / (F.col("outlines") * (1 + 1 / _TICKS) / 2)
+    allowed = allowed_error(F.col("covered_area") - F.col("error"))
+    is_settled = F.col("error") <= allowed
+    settled = []
+    while True:
+        groups = lookup_table(groups.where("outlines > 0").withColumn("spacing", spacing))
+        covered = _scan_polygons(polygons.join(groups, list(keys)), keys, polygon_id)
+        measured, totals = materialize_with(
+            groups.join(covered, list(keys), "left").fillna(0, ["covered_area"]), open=F.count_if(~is_settled)
+        )
+        settled.append(measured.where(is_settled).select(*keys, "covered_area"))
+        if not totals["open"]:
+            return reduce(DataFrame.union, settled)
+        finer = F.least(F.col("error") / 2, allowed_error(0.9 * F.col("covered_area")))
+        groups = measured.where(~is_settled).select(*keys, "outlines", finer.alias("error"))
+
+
+def _scan_polygons(polygons: DataFrame, keys: Sequence[str], polygon_id: str) -> DataFrame:
+    """The ``covered_area`` that lines ``spacing`` apart find for the keys."""
     line = ["line", polygon_id, *keys, "shape_no"]
     crossings = (
         explode_segments(explode_rings(polygons).withColumn("geom_type", F.lit("Polygon")))
         .select("*", *_in_line_units("ax", "ay", "a"), *_in_line_units("bx", "by", "b"))
         .selectExpr("*", "ceil(least(a_height, b_height)) AS lowest", "ceil(greatest(a_height, b_height)) AS above")
-        .selectExpr("*", "explode(IF(lowest < above, sequence(lowest, above - 1), array())) AS line")
+        .where("lowest < above")
+        # In two steps, so that no array grows with the length of an edge.
+        .selectExpr("*", f"explode(sequence(lowest, above - 1, {_STRETCH})) AS band")
+        .selectExpr("*", f"explode(sequence(band, least(band + {_STRETCH}, above) - 1)) AS line")
         .selectExpr(
             *line,
             "spacing",

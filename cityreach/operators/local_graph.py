@@ -21,28 +21,35 @@ class LocalGraph:
         self.size = len(self.nodes)
         tail, head = np.searchsorted(self.nodes, ends)
         self._first_arc = np.searchsorted(tail, np.arange(self.size + 1))
+        self.has_arcs = np.diff(self._first_arc) > 0
         self._shift = head - tail
         self._length = arcs["length"].to_numpy()
 
     def search(
         self, source: np.ndarray, node: np.ndarray, start: np.ndarray, limit: float
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """From seeds (a source that is at a node after ``start`` metres), find all distances up to ``limit``.
 
-        Yields batches of sources, each with the distance of every label, infinite where it is not reached.
+        Yields batches of sources, each with the labels that it reaches, in order, and the distances by label. All
+        batches use the same array of distances and touch only what they reach, so a source costs no more than that.
         """
-        sources, number = np.unique(source, return_inverse=True)
-        step = max(1, _LABELS_PER_BATCH // self.size)
+        order = np.argsort(source)
+        sources, number = np.unique(source[order], return_inverse=True)
+        node, start = np.searchsorted(self.nodes, node[order]), start[order]
+        step = max(1, min(len(sources), _LABELS_PER_BATCH // self.size))
+        distance = np.full(step * self.size, np.inf)
         for first in range(0, len(sources), step):
-            batch, seeds = sources[first : first + step], (number >= first) & (number < first + step)
-            distance = np.full(len(batch) * self.size, np.inf)
-            target = (number[seeds] - first) * self.size + np.searchsorted(self.nodes, node[seeds])
-            offered = start[seeds]
+            seeds = slice(*np.searchsorted(number, [first, first + step]))
+            target, offered = (number[seeds] - first) * self.size + node[seeds], start[seeds]
+            reached = [target[:0]]
             while (better := (offered < distance[target]) & (offered <= limit)).any():
                 np.minimum.at(distance, target[better], offered[better])
-                origin, target, length = self.steps(np.unique(target[better]))
+                reached.append(np.unique(target[better]))
+                origin, target, length = self.steps(reached[-1])
                 offered = distance[origin] + length
-            yield batch, distance
+            labels = np.unique(np.concatenate(reached))
+            yield sources[first : first + step], labels, distance
+            distance[labels] = np.inf
 
     def steps(self, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every way to go one arc on from the labels: the label left, the label reached and the arc's length."""

@@ -15,6 +15,7 @@ from cityreach.operators.grid import Grid, Listing, grid_join
 from cityreach.operators.ranking import first_row, first_rows
 from cityreach.operators.search import SLACK, Aggregate, Search, cell_spread, combined, shape_columns, with_boxes
 from cityreach.operators.skew import broadcast_if_small, lookup_table
+from cityreach.session import side_by_side
 from cityreach.sources.scratch import materialize, materialize_with
 
 # A search without a limit widens by this factor, on cells that are this many times smaller than its reach.
@@ -35,8 +36,11 @@ class Layer:
     combine: Aggregate = F.sum
 
 
-def sites_within(points: DataFrame, sites: DataFrame, radius: float, grid: Grid | None = None) -> DataFrame:
-    """Every pair of a point and a site at most ``radius`` apart, with its ``distance``."""
+def sites_within(points: DataFrame, sites: DataFrame, radius: float | Column, grid: Grid | None = None) -> DataFrame:
+    """Every pair of a point and a site at most ``radius`` apart, with its ``distance``.
+
+    If a ``grid`` is given, the radius may be a column of the sites.
+    """
     grid = grid or Grid(cell_size=max(Grid.cell_size, radius / 2))
 
     def narrow(cells: DataFrame, listing: Listing) -> DataFrame:
@@ -71,22 +75,35 @@ def close_pairs(points: DataFrame, sites: DataFrame, radius: float, cell_size: f
 def with_points_around(sites: DataFrame, points: DataFrame, radius: float, name: str, grid: Grid = Grid()) -> DataFrame:
     """Every site with ``name``, the number of its city's points within the radius.
 
-    Most points are counted pair by pair. Those of crowded cells swap roles with the sites, so that
-    ``summarize_nearby`` can count them in bulk.
+    Where neither side crowds its cell, points are counted pair by pair. Crowds of either side go through the grid
+    join with the roles swapped, which splits crowded sites and adds in bulk the points that lie wholly in range.
     """
     spot, cell = ["city_id", "site_x", "site_y"], grid.cell_key
-    spots = materialize(sites.select(*spot).distinct())
-    points = grid.place(points.select("city_id", "x", "y"), F.lit(0))
-    crowded, totals = materialize_with(
-        points.groupBy(*cell).count().where(F.col("count") > grid.crowd), cells=F.count("*")
+
+    def split_off_crowds(places: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        placed = grid.place(places, F.lit(0))
+        crowded, totals = materialize_with(
+            placed.groupBy(*cell).count().where(F.col("count") > grid.crowd), cells=F.count("*")
+        )
+        if not totals["cells"]:
+            return places, None
+        crowded = broadcast_if_small(crowded, totals["cells"])
+        return tuple(placed.join(crowded, cell, how).select(*places.columns) for how in ("left_anti", "left_semi"))
+
+    def in_bulk(centres: DataFrame, counted: DataFrame) -> DataFrame:
+        layers = {"crowd": Layer(counted.toDF(*spot), radius, radius, {name: F.lit(1)})}
+        return summarize_nearby(centres, layers, grid).select("city_id", "x", "y", name)
+
+    points = points.select("city_id", "x", "y")
+    spots = materialize(sites.select(*spot).distinct()).toDF(*points.columns)
+    (lone_points, crowded_points), (lone_spots, crowded_spots) = side_by_side(
+        sites.sparkSession, lambda: split_off_crowds(points), lambda: split_off_crowds(spots)
     )
-    crowded = broadcast_if_small(crowded, totals["cells"])
-    counts = close_pairs(points.join(crowded, cell, "left_anti"), spots, radius).select(*spot, F.lit(1).alias(name))
-    if totals["cells"]:
-        crowds = points.join(crowded, cell, "left_semi").select("city_id", "x", "y").toDF(*spot)
-        layers = {"crowd": Layer(crowds, radius, radius, {name: F.lit(1)})}
-        in_bulk = summarize_nearby(spots.toDF("city_id", "x", "y"), layers, grid)
-        counts = counts.union(in_bulk.select("city_id", "x", "y", name))
+    counts = close_pairs(lone_points, lone_spots.toDF(*spot), radius).select(*spot, F.lit(1).alias(name))
+    if crowded_points is not None:
+        counts = counts.union(in_bulk(lone_spots, crowded_points))
+    if crowded_spots is not None:
+        counts = counts.union(in_bulk(crowded_spots, points))
     by_spot = counts.groupBy(*spot).agg(F.sum(name).alias(name))
     return sites.join(lookup_table(by_spot), spot, "left").fillna(0, [name])
 

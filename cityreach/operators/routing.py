@@ -4,87 +4,71 @@ A network is a table of arcs: ``city_id``, ``tail``, ``head``, ``length`` and th
 Every link appears in both directions.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cityreach.functions.geometry import cell_of, cells_near
 from cityreach.operators.local_graph import LocalGraph
-from cityreach.operators.skew import broadcast_if_small
-from cityreach.sources.scratch import materialize_with
+from cityreach.operators.patches import with_patches
+from cityreach.operators.skew import broadcast_if_small, lookup_table
+from cityreach.sources.scratch import materialize, materialize_with
 
 _LABEL = ["source", "node", "distance"]
-_TILE = ["tile_x", "tile_y", "city_id"]
 
 
-def routes_within(
-    arcs: DataFrame, seeds: DataFrame, limit: float, tile_size: float = 8000.0, max_tile_arcs: int = 1_000_000
-) -> DataFrame:
+def routes_within(arcs: DataFrame, seeds: DataFrame, limit: float, task_rows: int = 250_000) -> DataFrame:
     """The shortest ``distance`` from each ``source`` to every ``node`` that it reaches within ``limit``.
 
-    A seed says that a source, a bigint, is at a node after some distance. A source may have many seeds.
+    A seed says that a source, a bigint, is at a linked node after some distance. A source may have many seeds.
 
-    Each pass takes one Bellman-Ford step as a join, and the search ends when that step improves nothing. This
-    alone makes the result exact, whatever the positions. Ahead of the step, the open routes are followed to their
-    end within overlapping map tiles, so the passes count tile borders crossed instead of arcs. A tile with more
-    than ``max_tile_arcs`` arcs is not put into a task but left to the join.
+    A task follows routes to their end within one patch of at most ``task_rows`` arcs, for about as many seeds.
+    Routes that leave a patch go on in the next pass, which visits only the patches that an improved route enters.
+    So the passes count patch borders, not arcs, and carry only the distances at those borders. Once these are
+    final, one more search from them gives all others.
     """
-    tiled_arcs, homes = _tile_network(arcs, tile_size, min(limit, tile_size / 4), max_tile_arcs)
-    steps = arcs.selectExpr("tail AS node", "head", "length")
-    in_limit = F.col("distance") <= limit
-
-    def explore(open_routes: pa.Table, tile_arcs: pa.Table) -> pa.Table:
-        return _explore_tile(open_routes.select(_LABEL), tile_arcs, limit)
-
-    known = seeds.where(in_limit).selectExpr(*_LABEL, "false AS followed")
+    arcs = with_patches(arcs, task_rows)
+    homes = materialize(arcs.selectExpr("tail AS node", "patch").distinct())
+    shortest = F.min("distance").alias("distance")
+    frontier = known = materialize(
+        seeds.where(F.col("distance") <= limit).groupBy("source", "node").agg(shortest).join(homes, "node")
+    )
     while True:
-        known, totals = materialize_with(
-            known.groupBy("source", "node").agg(
-                F.expr("min(distance) AS distance"),
-                F.expr("min(distance) <=> min(IF(followed, distance, NULL)) AS followed"),
-            ),
-            open=F.count_if(~F.col("followed")),
-        )
-        if not totals["open"]:
-            return known.select(*_LABEL)
-        frontier = known.where("NOT followed").select(*_LABEL)
-        explored = (
-            frontier.join(homes, "node")
-            .groupBy(*(f"home_{name}" for name in _TILE))
-            .cogroup(tiled_arcs.groupBy(*_TILE))
-            .applyInArrow(explore, "source bigint, node bigint, distance double")
+        offers = _search_patches(arcs, frontier, limit, task_rows, leaving=True).groupBy("source", "node").agg(shortest)
+        frontier, totals = materialize_with(
+            offers.join(known.selectExpr("source", "node", "distance AS before"), ["source", "node"], "left")
+            .where("before IS NULL OR distance < before")
+            .drop("before")
+            .join(homes, "node"),
+            rows=F.count("*"),
         )
-        stepped = (
-            explored.union(frontier)
-            .join(steps, "node", "left")
-            .selectExpr("source", "stack(2, node, distance, true, head, distance + length, false)")
-            .toDF(*known.columns)
-        )
-        known = known.union(stepped.where(in_limit))
+        if not totals["rows"]:
+            return materialize(_search_patches(arcs, known, limit, task_rows, leaving=False))
+        unchanged = known.join(broadcast_if_small(frontier, totals["rows"]), ["source", "node"], "left_anti")
+        known = materialize(unchanged.unionByName(frontier))
 
 
-def _tile_network(arcs: DataFrame, size: float, overlap: float, max_arcs: int) -> tuple[DataFrame, DataFrame]:
-    """The arcs in all tiles that they are near, and each node with its home tile. Overfull tiles are left out."""
-    tiled_arcs = arcs.withColumns({"tile_x": cells_near("x", overlap, size), "tile_y": cells_near("y", overlap, size)})
-    homes = arcs.withColumns({"tile_x": cell_of("x", size), "tile_y": cell_of("y", size)})
-    overfull, totals = materialize_with(
-        tiled_arcs.groupBy(*_TILE).count().where(F.col("count") > max_arcs), tiles=F.count("*")
-    )
-    if totals["tiles"]:
-        overfull = broadcast_if_small(overfull, totals["tiles"])
-        tiled_arcs, homes = tiled_arcs.join(overfull, _TILE, "left_anti"), homes.join(overfull, _TILE, "left_anti")
-    homes = homes.select(F.col("tail").alias("node"), *(F.col(name).alias(f"home_{name}") for name in _TILE))
-    return tiled_arcs.select(*_TILE, "tail", "head", "length"), homes.distinct()
+def _search_patches(arcs: DataFrame, seeds: DataFrame, limit: float, task_rows: int, leaving: bool) -> DataFrame:
+    """Follow the seeds through their patches, to the patch's own nodes or else to those by which routes leave it."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(list(batches))
+        graph, starts = LocalGraph(rows.filter(rows["tail"].is_valid())), rows.filter(rows["node"].is_valid())
+        for sources, labels, distance in graph.search(*(starts[name].to_numpy() for name in _LABEL), limit):
+            labels = labels[graph.has_arcs[labels % graph.size] != leaving]
+            source, node = np.divmod(labels, graph.size)
+            yield pa.record_batch([sources[source], graph.nodes[node], distance[labels]], _LABEL)
+
+    tasks = _search_tasks(arcs, seeds, task_rows).groupBy("patch", "part")
+    return tasks.applyInArrow(search, "source bigint, node bigint, distance double")
 
 
-def _explore_tile(seeds: pa.Table, arcs: pa.Table, limit: float) -> pa.Table:
-    if not len(seeds):
-        return seeds
-    graph = LocalGraph(arcs)
-    found = []
-    for sources, distance in graph.search(*(column.to_numpy() for column in seeds.columns), limit):
-        labels = np.flatnonzero(distance <= limit)
-        source, node = np.divmod(labels, graph.size)
-        found.append(pa.table([sources[source], graph.nodes[node], distance[labels]], _LABEL))
-    return pa.concat_tables(found)
+def _search_tasks(arcs: DataFrame, seeds: DataFrame, task_rows: int) -> DataFrame:
+    """The seeds of each ``patch``, dealt by source into ``part``s, and the arcs of the patch for each part."""
+    visited = lookup_table(seeds.groupBy("patch").agg(F.ceil(F.count("*") / task_rows).alias("parts")))
+    one_part, every_part = F.pmod(F.xxhash64("source"), "parts"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    seeds = seeds.join(visited, "patch").select("patch", one_part.alias("part"), *_LABEL)
+    arcs = arcs.join(visited, "patch").select("patch", every_part.alias("part"), "tail", "head", "length")
+    return seeds.unionByName(arcs, allowMissingColumns=True)

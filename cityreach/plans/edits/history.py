@@ -1,30 +1,15 @@
 """The map as it was at earlier times."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityreach.domain.access import has_transit_nearby, served_buildings
-from cityreach.domain.features import FEATURE_KEY, buildings_of, stops_of
-from cityreach.domain.versions import (
-    CONTENT,
-    edit_versions,
-    history,
-    is_live,
-    place_versions,
-    precedence,
-    snapshot_versions,
-    winners,
-)
-from cityreach.functions.dates import utc_month
-from cityreach.functions.numbers import percentage_where
+from cityreach.domain.features import FEATURE_KEY
+from cityreach.domain.versions import CONTENT, edit_versions, history, is_live, snapshot_versions
 from cityreach.operators.ranking import with_adjacent
 from cityreach.sources.inputs import read_inputs
-from cityreach.sources.scratch import materialize, materialize_with, output_folder
+from cityreach.sources.scratch import materialize, output_folder
 from cityreach.sources.tables import store
 
-# Months are handled as the day numbers of their first days. The snapshot precedes them all.
-_BEFORE_ALL_MONTHS = -(2**31)
-
 
 def feature_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every version of every feature, with its tags and geometry, as the table ``feature_history``.
@@ -45,46 +30,3 @@ def feature_history(spark: SparkSession, data_dir: str, output_dir: str | None =
         *CONTENT,
     )
     return store(spans, f"{output_folder(spark, output_dir)}/feature_history").drop(*CONTENT)
-
-
-def monthly_transit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's transit metrics on the map as it stood at the end of every UTC month that has an edit.
-
-    Each version is measured once and repeated for the months in which it holds, and all months are searched in one
-    pass.
-    """
-    features, edits = read_inputs(spark, data_dir, "map_features", "feature_edits")
-    versions = snapshot_versions(features).union(edit_versions(edits))
-    states = _states_by_month(place_versions(versions, "building", "stop"))
-    stops, keys = stops_of(states), ["city_id", "month_start"]
-    return (
-        served_buildings(buildings_of(states), stops, keys=keys)
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("total_buildings"),
-            F.avg("nearest_distance").alias("avg_transport_distance"),
-            percentage_where(has_transit_nearby()).alias("transit_accessibility_pct"),
-        )
-        .join(stops.groupBy(*keys).agg(F.count("*").alias("stop_count")), keys, "left")
-        .fillna(0, ["stop_count"])
-        .select(*keys, "total_buildings", "stop_count", "avg_transport_distance", "transit_accessibility_pct")
-    )
-
-
-def _states_by_month(placed: DataFrame) -> DataFrame:
-    """Each placed version once for every ``month_start`` at whose end it is its feature's winner."""
-    since = F.coalesce(F.unix_date(utc_month("edited_at")), F.lit(_BEFORE_ALL_MONTHS))
-    better_versions = (
-        Window.partitionBy("feature_id", "city_id").orderBy(*precedence()).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    # Only a month's winner can hold at its end, which leaves the window one row a month even of a hot feature.
-    monthly_winners = winners(placed.withColumn("since", since), "since")
-    spans, calendar = materialize_with(
-        monthly_winners.withColumn("until", F.min("since").over(better_versions)), months=F.collect_set("since")
-    )
-    months = sorted(set(calendar["months"]) - {_BEFORE_ALL_MONTHS})
-    return (
-        spans.withColumn("month", F.explode(F.lit(months).cast("array<int>")))
-        .where("month >= since AND (until IS NULL OR month < until)")
-        .select(*FEATURE_KEY, F.date_from_unix_date("month").alias("month_start"), "rules", "x", "y")
-    )

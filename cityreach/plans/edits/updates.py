@@ -1,13 +1,19 @@
 """Keep stored tables current from map edits, instead of loading whole cities again."""
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityreach.domain.access import STOP_REACH, served_buildings
 from cityreach.domain.features import FEATURE_KEY, buildings_of, stops_of
-from cityreach.domain.versions import edit_versions, is_live, place_versions, snapshot_versions, superseding, winners
+from cityreach.domain.versions import (
+    by_arrival,
+    edit_versions,
+    is_live,
+    place_versions,
+    snapshot_versions,
+    superseding,
+    winners,
+)
 from cityreach.functions.geometry import cell_of, cells_near, vertex_count
 from cityreach.functions.tags import present_tags
 from cityreach.operators.search import SLACK
@@ -32,7 +38,7 @@ def merge_feature_edits(
     table = StoredTable(spark, f"{output_folder(spark, output_dir)}/current_features", FEATURE_KEY)
     if not table.exists():
         table.replace(winners(snapshot_versions(features)))
-    for batch in _by_arrival(edits, batches):
+    for batch in by_arrival(edits, batches):
         apply_edits(table, batch)
     sizes = (F.size(present_tags()).alias("tag_count"), vertex_count().alias("vertex_count"))
     return table.read().where(is_live()).select(*FEATURE_KEY, "version", "edit_id", "geom_type", *sizes)
@@ -117,13 +123,3 @@ def _noticeable_changes(differences: DataFrame) -> DataFrame:
     is_negligible = (old_modes == new_modes) & (F.abs(new_distance - old_distance) <= _NOTICEABLE)
     kind = F.when(old_modes.isNull(), "added").when(new_modes.isNull(), "removed").otherwise("changed")
     return differences.where(~is_negligible.eqNullSafe(True)).select(*FEATURE_KEY, kind.alias("change_kind"), *sides)
-
-
-def _by_arrival(edits: DataFrame, batches: int) -> list[DataFrame]:
-    """The edits cut into equal spans of ``received_at``, earliest first."""
-    arrival = F.unix_micros("received_at")
-    first, last = edits.agg(F.min(arrival), F.max(arrival)).first()
-    if first is None:
-        return []
-    borders = [F.timestamp_micros(F.lit(first + (last + 1 - first) * i // batches)) for i in range(batches + 1)]
-    return [edits.where((edits.received_at >= start) & (edits.received_at < end)) for start, end in pairwise(borders)]

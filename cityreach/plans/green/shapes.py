@@ -4,21 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityreach.domain.access import GREEN_REACH
-from cityreach.domain.features import FEATURE_KEY, layer_shapes, place_features
+from cityreach.domain.features import FEATURE_KEY, place_features
+from cityreach.domain.greenery import building_centroids, distinct_spaces, with_edge_distance
 from cityreach.functions.geometry import is_polygon
-from cityreach.operators.containment import points_in_polygons
 from cityreach.operators.cover import polygon_cover
-from cityreach.operators.proximity import Layer, summarize_nearby
-from cityreach.operators.search import segment_sites
-from cityreach.operators.shapes import explode_rings, explode_segments, measure_shapes
-from cityreach.operators.skew import lookup_table, use_all_cores
+from cityreach.operators.shapes import measure_shapes
+from cityreach.operators.skew import use_all_cores
 from cityreach.session import side_by_side
 from cityreach.sources.inputs import read_input
-from cityreach.sources.scratch import materialize
-
-# Scan lines are this many metres apart, or farther where a vast space makes such detail immaterial.
-_LINE_SPACING = 2.0
-_LINES_ACROSS_LARGEST = 2000
 
 
 def green_double_counting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,16 +34,10 @@ def green_cover_dissolved(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The covered area is an estimate from scan lines, good to within 1% or 500 square metres.
     """
-    spaces = _distinct_spaces(read_input(spark, data_dir, "map_features"))
-    spacing = F.greatest(F.lit(_LINE_SPACING), F.sqrt(F.max("area")) / _LINES_ACROSS_LARGEST)
-    cities = materialize(
-        measure_shapes(spaces)
-        .groupBy("city_id")
-        .agg(F.sum(F.col("area") * F.col("listings")).alias("total_green_area"), spacing.alias("spacing"))
-    )
-    polygons = use_all_cores(spaces).where(is_polygon()).join(lookup_table(cities), "city_id")
-    covered = polygon_cover(polygons, ["city_id"], "feature_id")
-    return cities.drop("spacing").join(covered, "city_id", "left").fillna(0, ["covered_area"])
+    spaces = distinct_spaces(read_input(spark, data_dir, "map_features"))
+    listed = measure_shapes(spaces).groupBy("city_id").agg(F.expr("sum(area * listings) AS total_green_area"))
+    covered = polygon_cover(use_all_cores(spaces).where(is_polygon()), ["city_id"], "green_id", 0.01, 500.0)
+    return listed.join(covered, "city_id", "left").fillna(0, ["covered_area"])
 
 
 def green_edge_distance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,31 +46,5 @@ def green_edge_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     The centroid of a forest can be kilometres from the houses that border it.
     """
     features = read_input(spark, data_dir, "map_features")
-    footprints = layer_shapes(features, "building").select(*FEATURE_KEY, "geom_type", "shapes")
-    spaces, buildings = side_by_side(
-        spark,
-        lambda: _distinct_spaces(features),
-        lambda: materialize(measure_shapes(footprints).select(*FEATURE_KEY, "x", "y")),
-    )
-    edges = Layer(segment_sites(explode_segments(explode_rings(spaces)), "city_id"), GREEN_REACH)
-    polygons = spaces.where(is_polygon()).selectExpr("city_id", "feature_id AS green_id", "shapes")
-    outside, inside = side_by_side(
-        spark, lambda: summarize_nearby(buildings, {"edge": edges}), lambda: points_in_polygons(buildings, polygons)
-    )
-    return (
-        outside.select(*FEATURE_KEY, "edge_distance")
-        .union(inside.select(*FEATURE_KEY, F.lit(0.0)))
-        .groupBy(*FEATURE_KEY)
-        .agg(F.min("edge_distance").alias("edge_distance"))
-    )
-
-
-def _distinct_spaces(features: DataFrame) -> DataFrame:
-    """Each green geometry of a city once, with the number of ``listings`` that its features and rules give it."""
-    return materialize(
-        layer_shapes(features, "green")
-        .select(*FEATURE_KEY, "rules", "geom_type", "shapes")
-        .dropDuplicates(FEATURE_KEY)
-        .groupBy("city_id", "geom_type", "shapes")
-        .agg(F.min("feature_id").alias("feature_id"), F.sum(F.size("rules")).alias("listings"))
-    )
+    spaces, buildings = side_by_side(spark, lambda: distinct_spaces(features), lambda: building_centroids(features))
+    return with_edge_distance(buildings, spaces, GREEN_REACH).select(*FEATURE_KEY, "edge_distance")

@@ -9,7 +9,7 @@ from cityreach.functions.projection import project_point, project_shapes
 from cityreach.operators.containment import points_in_polygons
 from cityreach.operators.grid import Grid
 from cityreach.operators.shapes import explode_rings, measure_shapes
-from cityreach.operators.skew import use_all_cores
+from cityreach.operators.skew import hot_keys, salt, use_all_cores
 from cityreach.sources.inputs import read_input, read_inputs
 from cityreach.sources.scratch import materialize, output_folder
 from cityreach.sources.tables import store_all
@@ -17,6 +17,8 @@ from cityreach.sources.tables import store_all
 # Cells of about a kilometre, in degrees, for boundaries; and of a few plots, in metres, for footprints.
 _BOUNDARY_GRID = Grid(cell_size=0.01, keys=(), max_cell_pairs=100_000_000, crowd=50_000)
 _FOOTPRINT_GRID = Grid(cell_size=200.0)
+# Of buildings with the very same footprint, a task pairs this many with the others.
+_TRACES_PER_TASK = 1000
 
 
 def validate_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -82,22 +84,34 @@ def clip_features_to_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
 def overlapping_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buildings whose centroid lies in the footprint of another, the host, so that they inflate counts and areas.
 
-    ``mutual`` marks pairs that hold each other's centroid, as a building traced twice does.
+    ``mutual`` marks pairs that hold each other's centroid, as a building traced twice does. Each distinct footprint
+    is tested once, and the pairs of footprints become pairs of buildings only at the very end.
     """
     footprints = materialize(
         layer_shapes(read_input(spark, data_dir, "map_features"), "building")
-        .select(*FEATURE_KEY, "geom_type", "shapes")
-        .dropDuplicates(["feature_id", "city_id"])
+        .selectExpr("*", "unhex(md5(to_json(struct(city_id, geom_type, geometry)))) AS print")
+        .select(*FEATURE_KEY, "print", "geom_type", "shapes")
     )
-    centroids = materialize(measure_shapes(footprints).selectExpr(*FEATURE_KEY, "area AS building_area", "x", "y"))
-    hosts = footprints.join(centroids.where("building_area > 0"), FEATURE_KEY).selectExpr(
-        "city_id", "feature_id AS host_id", "building_area AS host_area", "shapes"
+    prints = materialize(footprints.drop("feature_id").distinct())
+    centroids = materialize(measure_shapes(prints).selectExpr("city_id", "print", "area AS building_area", "x", "y"))
+    hosts = prints.join(centroids.where("building_area > 0"), ["city_id", "print"]).selectExpr(
+        "city_id", "print AS host_print", "building_area AS host_area", "shapes"
     )
-    either_way = Window.partitionBy(F.least("feature_id", "host_id"), F.greatest("feature_id", "host_id"), "city_id")
-    return (
+    either_way = Window.partitionBy(F.least("print", "host_print"), F.greatest("print", "host_print"))
+    pairs = (
         points_in_polygons(centroids, hosts, _FOOTPRINT_GRID)
-        .where("feature_id != host_id")
-        .select(*FEATURE_KEY, "host_id", "building_area", "host_area")
+        .select("print", "host_print", "building_area", "host_area")
         .distinct()
-        .withColumn("mutual", F.count("*").over(either_way) == 2)
+        .withColumn("mutual", (F.count("*").over(either_way) == 2) | F.expr("print = host_print"))
+    )
+    members = footprints.select(*FEATURE_KEY, "print").distinct()
+    piles = hot_keys(members.groupBy("print").count(), ["print"], "count", _TRACES_PER_TASK)
+    guests, pairs = salt(members, pairs, piles)
+    guests = guests.join(pairs, ["print", "part"]).drop("print", "part")
+    hosts = members.selectExpr("feature_id AS host_id", "print AS host_print")
+    guests, hosts = salt(guests, hosts, piles.withColumnRenamed("print", "host_print"))
+    return (
+        guests.join(hosts, ["host_print", "part"])
+        .where("feature_id != host_id")
+        .select(*FEATURE_KEY, "host_id", "building_area", "host_area", "mutual")
     )

@@ -3,15 +3,23 @@
 import logging
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cityreach.domain.analysis import FlatTables, read_results
-from cityreach.domain.documents import NESTED_FIGURES, building_files, city_figures, metrics_files
+from cityreach.domain.documents import (
+    METRICS,
+    NESTED_FIGURES,
+    all_files,
+    building_files,
+    city_figures,
+    city_names,
+    metrics_files,
+)
 from cityreach.operators.skew import lookup_table
 from cityreach.sources.inputs import read_input
 from cityreach.sources.scratch import materialize, output_folder
-from cityreach.sources.site import DOCUMENT_FIELDS, DOCUMENT_SUFFIX, FEATURES_PER_FILE, GEOJSON_SUFFIX, Site
+from cityreach.sources.site import DOCUMENT_SUFFIX, FEATURES_PER_FILE, GEOJSON_SUFFIX, Site
 
 log = logging.getLogger(__name__)
 
@@ -64,7 +72,7 @@ def export_city_metrics_json(spark: SparkSession, data_dir: str, output_dir: str
 
     modes, periods = NESTED_FIGURES
     leaves = F.concat(
-        F.array(*(leaf(F.col(key), key) for key in DOCUMENT_FIELDS if key not in NESTED_FIGURES)),
+        F.array(*(leaf(F.col(key), key) for key in METRICS)),
         F.transform(F.map_entries(modes), lambda mode: leaf(mode.value, modes, mode.key)),
         F.transform(periods, lambda period: leaf(period["count"], periods, period.age_period, "count")),
         F.transform(periods, lambda period: leaf(period.percentage, periods, period.age_period, "percentage")),
@@ -78,10 +86,9 @@ def city_comparison(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def rank_cities(documents: DataFrame, cities: DataFrame) -> DataFrame:
-    """One row per document and ranked metric. Values equal to six decimals share a rank, and nulls have none."""
+    """One row per document and ranked metric, with the leading city first."""
     same_metric = Window.partitionBy("metric")
     direction = F.when(F.col("metric").isin(SMALLEST_LEADS), 1).otherwise(-1)
-    leader_first = same_metric.orderBy((direction * F.round("value", 6)).asc_nulls_last())
     return (
         documents.unpivot("city_id", RANKED_METRICS, "metric", "value")
         .join(cities.select("city_id", "place_name"), "city_id", "left")
@@ -90,40 +97,82 @@ def rank_cities(documents: DataFrame, cities: DataFrame) -> DataFrame:
             "metric",
             "place_name",
             "value",
-            F.when(F.col("value").isNotNull(), F.rank().over(leader_first)).alias("city_rank"),
+            rank_from_smallest(direction * F.col("value"), same_metric).alias("city_rank"),
             F.count("value").over(same_metric).cast("int").alias("cities_ranked"),
         )
     )
 
 
-def publish_unfinished_cities(spark: SparkSession, data_dir: str, output_dir: str, waves: int = 1) -> DataFrame:
+def rank_from_smallest(value: Column, among: WindowSpec) -> Column:
+    """Values equal to six decimals share a rank, and nulls have none."""
+    return F.when(value.isNotNull(), F.rank().over(among.orderBy(F.round(value, 6).asc_nulls_last())))
+
+
+def publish_city_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, features_per_file: int = FEATURES_PER_FILE
+) -> DataFrame:
+    """Publish both outputs of all cities under their names, with the index that a city picker loads first.
+
+    An unlisted city is named by its id. Returns each entry of the index with what its files are found to hold.
+    """
+    names = lookup_table(city_names(read_input(spark, data_dir, "cities")))
+    files = all_files(FlatTables.read(spark, data_dir), features_per_file).join(names, "city_id", "left")
+    files = files.withColumn("output_prefix", F.coalesce("output_prefix", F.col("city_id").cast("string")))
+    site = Site(spark, output_folder(spark, output_dir))
+    site.publish(files, GEOJSON_SUFFIX, DOCUMENT_SUFFIX)
+    return (
+        site.read_index()
+        .join(_published_contents(site), "city_id")
+        .selectExpr(
+            "city_id",
+            "place_name",
+            "output_prefix",
+            "menu_order",
+            "folder",
+            "size(geojson) AS geojson_files",
+            "features",
+            "distinct_ids",
+            "total_buildings",
+            "bbox[0] AS min_x",
+            "bbox[2] AS max_x",
+            "bbox[1] AS min_y",
+            "bbox[3] AS max_y",
+        )
+    )
+
+
+def publish_unfinished_cities(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Publish both outputs of every city that earlier runs have not finished, and leave the others untouched.
 
-    The cities are dealt into ``waves``, each recorded as finished on its own, so a stop costs at most one wave.
+    A city is recorded as finished as soon as its own files are complete, so a stop costs only the open ones.
     Returns, for every published city, what its files hold and the run that finished it.
     """
-    tables = FlatTables.read(spark, data_dir)
-    site = Site(spark, output_dir)
-    finished = site.finished_cities()
-    run = 1 + (finished.agg(F.max("finished_in_run")).first()[0] or 0)
-    unfinished = tables.buildings.join(lookup_table(finished), "city_id", "left_anti")
-    for wave in range(waves):
-        buildings = unfinished.where(F.pmod(F.xxhash64("city_id"), F.lit(waves)) == wave)
-        if not buildings.isEmpty():
-            results = materialize(replace(tables, buildings=buildings).results())
-            files = building_files(results).union(metrics_files(city_figures(tables, results)))
-            written = site.publish(files, GEOJSON_SUFFIX, DOCUMENT_SUFFIX, keep_other_cities=True)
-            site.mark_finished(written.select("city_id").distinct(), run)
-            log.info("Run %d finished wave %d of %d", run, wave + 1, waves)
-
-    features = (
+    return finish_site(Site(spark, output_dir), data_dir)
+
+
+def finish_site(site: Site, data_dir: str) -> DataFrame:
+    """``publish_unfinished_cities`` for a site that the caller has opened."""
+    tables = FlatTables.read(site.spark, data_dir)
+    finished = lookup_table(site.finished_cities().drop("entry"))
+    unfinished = tables.buildings.join(finished, "city_id", "left_anti")
+    if not unfinished.isEmpty():
+        run = 1 + (finished.agg(F.max("finished_in_run")).first()[0] or 0)
+        site.publish_and_mark(all_files(replace(tables, buildings=unfinished)), run)
+        log.info("Run %d finished all open cities", run)
+    site.list_finished_cities()
+    figures = ("features", "distinct_ids", "total_buildings", "avg_transport_distance", "green_accessibility_pct")
+    published = _published_contents(site).join(site.finished_cities(), "city_id")
+    return published.select("city_id", *figures, "finished_in_run")
+
+
+def _published_contents(site: Site) -> DataFrame:
+    """Each city's document, with the number of ``features`` and of ``distinct_ids`` in its GeoJSON."""
+    return (
         site.read_features()
         .groupBy("city_id")
         .agg(F.count("*").alias("features"), F.count_distinct("properties.id").alias("distinct_ids"))
+        .join(site.read_documents(), "city_id")
     )
-    figures = ("total_buildings", "avg_transport_distance", "green_accessibility_pct")
-    documents = site.read_documents().select("city_id", *figures)
-    return features.join(documents, "city_id").join(site.finished_cities(), "city_id")
 
 
 def _publish_documents(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:

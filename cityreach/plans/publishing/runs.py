@@ -1,22 +1,24 @@
 """The whole job: raw map features and street edges in, published GeoJSON and metrics documents out."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityreach.domain.access import ACCESS_COLUMNS
-from cityreach.domain.analysis import FlatTables
-from cityreach.domain.documents import NESTED_FIGURES, building_files, city_figures, metrics_files, output_prefix
-from cityreach.domain.features import LAYERS, measure_streets, place_features
+from cityreach.domain.analysis import FlatTables, streets_by_width
+from cityreach.domain.documents import METRICS, building_files, city_figures, city_names, metrics_files
+from cityreach.domain.features import FEATURE_KEY, LAYERS, measure_streets, place_features
+from cityreach.domain.versions import CONTENT, edit_versions, is_live, snapshot_versions, superseding, winners
+from cityreach.functions.names import output_prefix
 from cityreach.functions.years import AS_OF_YEAR
 from cityreach.operators.skew import lookup_table
 from cityreach.session import side_by_side
 from cityreach.sources.inputs import read_inputs, read_optional_input
-from cityreach.sources.scratch import materialize, output_folder
+from cityreach.sources.scratch import materialize, materialize_with, output_folder
 from cityreach.sources.site import DOCUMENT_SUFFIX, GEOJSON_SUFFIX, Site
-from cityreach.sources.tables import store
+from cityreach.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -31,12 +33,11 @@ def analyze_all_cities(
     A city without buildings is skipped. What happened to each city is logged and stored as ``_run_summary``.
     """
     cities, features = read_inputs(spark, data_dir, "cities", "map_features")
-    listed = lookup_table(cities.select("city_id"))
+    names = lookup_table(city_names(cities))
     placed = place_features(features, *LAYERS, as_of_year=as_of_year)
-    tables = _flat_tables(placed, data_dir, lambda rows: rows.join(listed, "city_id", "left_semi"))
+    tables = _flat_tables(placed, data_dir, lambda rows: rows.join(names, "city_id", "left_semi"))
     site = Site(spark, output_folder(spark, output_dir))
-    figures = _publish(tables, materialize(tables.results()), cities, site, keep_other_cities=False)
-    return figures.drop("prefix", *NESTED_FIGURES)
+    return _publish(tables, materialize(tables.results()), names, site).select("city_id", "place_name", *METRICS)
 
 
 def analyze_one_city(
@@ -52,17 +53,16 @@ def analyze_one_city(
     an error is logged, nothing is written and there are no rows.
     """
     cities, features = read_inputs(spark, data_dir, "cities", "map_features")
-    cities = cities.where(F.col("place_name") == place_name)
+    names = city_names(cities.where(F.col("place_name") == place_name))
     # As literals, the ids of the few towns of that name reach the scans as a filter.
-    in_city = F.col("city_id").isin([city.city_id for city in cities.select("city_id").collect()])
+    in_city = F.col("city_id").isin([city.city_id for city in names.collect()])
     placed = place_features(features, *LAYERS, as_of_year=as_of_year)
     tables = _flat_tables(placed, data_dir, lambda rows: rows.where(in_city))
-    results = materialize(tables.results())
-    if results.isEmpty():
-        log.error("Nothing was written for %s: no such city, or it has no buildings", place_name)
+    results, totals = materialize_with(tables.results(), rows=F.count("*"))
+    if totals["rows"]:
+        _publish(tables, results, names, Site(spark, output_folder(spark, output_dir)), replacing=())
     else:
-        site = Site(spark, output_folder(spark, output_dir))
-        _publish(tables, results, cities, site, keep_other_cities=True)
+        log.error("Nothing was written for %s: no such city, or it has no buildings", place_name)
     return results.select(
         "city_id",
         F.col("building_id").alias("feature_id"),
@@ -75,11 +75,66 @@ def analyze_one_city(
     )
 
 
+def republish_changed_cities(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of_year: int = AS_OF_YEAR
+) -> DataFrame:
+    """Publish all cities as they were before the edits, then ``update_published_cities``."""
+    output_dir = output_folder(spark, output_dir)
+    analyze_all_cities(spark, data_dir, output_dir, as_of_year)
+    return update_published_cities(spark, data_dir, output_dir, as_of_year)
+
+
+def update_published_cities(
+    spark: SparkSession, data_dir: str, output_dir: str, as_of_year: int = AS_OF_YEAR
+) -> DataFrame:
+    """Bring a published folder up to date with the edits, and return each city's metrics before and after.
+
+    A city's edition is a fingerprint of the edits that win in it, and only cities whose edition is not yet published
+    are analysed. Their ``action`` is "added", "rewritten" or "withdrawn"; all others are "untouched". The index
+    switches to the new files at once, so a stop leaves every city wholly old, and a repeat changes nothing.
+    """
+    cities, features, edits = read_inputs(spark, data_dir, "cities", "map_features", "feature_edits")
+    site = Site(spark, output_dir)
+    published = site.read_index().selectExpr("city_id", "edition AS published")
+    before = materialize(site.read_documents().unpivot("city_id", METRICS, "metric", "old_value"))
+    winning = materialize(superseding(winners(snapshot_versions(features).drop(*CONTENT)), edit_versions(edits)))
+    editions = winning.groupBy("city_id").agg(F.hex(F.bit_xor(F.xxhash64("edit_id"))).alias("edition"))
+    changed, found = materialize_with(
+        city_names(cities)
+        .join(editions, "city_id", "left")
+        .join(published, "city_id", "left")
+        .fillna("", ["edition", "published"])
+        .where("edition != published")
+        .drop("published"),
+        ids=F.collect_set("city_id"),
+    )
+    is_changed = F.col("city_id").isin(list(found["ids"]))
+    if found["ids"]:
+        unedited = features.join(lookup_table(winning.select(*FEATURE_KEY)), FEATURE_KEY, "left_anti")
+        merged = unedited.unionByName(winning.where(is_live()).select(*FEATURE_KEY, *CONTENT), allowMissingColumns=True)
+        placed = place_features(merged.where(is_changed), *LAYERS, as_of_year=as_of_year)
+        tables = _flat_tables(placed, data_dir, lambda rows: rows.where(is_changed))
+        _publish(tables, materialize(tables.results()), changed, site, replacing=set(found["ids"]))
+
+    after = materialize(site.read_documents().unpivot("city_id", METRICS, "metric", "new_value"))
+    action = (
+        F.when(F.isnull("was_listed"), "added")
+        .when(F.isnull("is_listed"), "withdrawn")
+        .when(is_changed, "rewritten")
+        .otherwise("untouched")
+    )
+    return (
+        before.withColumn("was_listed", F.lit(True))
+        .join(after.withColumn("is_listed", F.lit(True)), ["city_id", "metric"], "full")
+        .select("city_id", "metric", action.alias("action"), "old_value", "new_value")
+    )
+
+
 def _flat_tables(placed: DataFrame, data_dir: str, requested: Callable[[DataFrame], DataFrame]) -> FlatTables:
     """The flat tables of the ``requested`` rows, from a single scan of the features and one of the street edges."""
 
     def flatten(edges: DataFrame) -> DataFrame:
-        return requested(measure_streets(edges).select("city_id", "street_length", "street_width"))
+        return requested(streets_by_width(measure_streets(edges)))
 
     spark = placed.sparkSession
     features, streets = side_by_side(
@@ -91,22 +146,28 @@ def _flat_tables(placed: DataFrame, data_dir: str, requested: Callable[[DataFram
 
 
 def _publish(
-    tables: FlatTables, results: DataFrame, cities: DataFrame, site: Site, keep_other_cities: bool
+    tables: FlatTables, results: DataFrame, names: DataFrame, site: Site, replacing: Collection[int] | None = None
 ) -> DataFrame:
-    """Write both outputs of the analysed cities, report on all requested ones, and return the published figures."""
-    names = lookup_table(cities.select("city_id", "place_name", output_prefix(F.col("place_name")).alias("prefix")))
+    """Report on the named cities, write both outputs of the analysed ones, and return the published figures."""
+    spark = results.sparkSession
     figures, geojson = side_by_side(
-        results.sparkSession,
-        lambda: materialize(names.join(city_figures(tables, results), "city_id")),
-        lambda: building_files(results.join(names, "city_id")),
+        spark, lambda: materialize(city_figures(tables, results)), lambda: building_files(results)
     )
-    files = geojson.union(metrics_files(figures))
-    site.publish(files, GEOJSON_SUFFIX, DOCUMENT_SUFFIX, keep_other_cities=keep_other_cities)
+    summary = StoredTable(spark, f"{site.path}/_run_summary", partition_by=())
+    _report(tables.summary(names, figures), summary, keep_other_cities=replacing is not None)
+    files = geojson.union(metrics_files(figures)).join(names, "city_id")
+    site.publish(files, GEOJSON_SUFFIX, DOCUMENT_SUFFIX, replacing=replacing)
+    return figures.join(names, "city_id")
+
 
-    summary = tables.summary(cities, figures.drop("place_name"))
-    for city in store(summary, f"{site.path}/_run_summary", partition_by=()).toLocalIterator():
+def _report(summary: DataFrame, table: StoredTable, keep_other_cities: bool) -> None:
+    summary = materialize(summary)
+    for city in summary.collect():
         if city.status == "complete":
             log.info("Analysed %s", ", ".join(f"{name}={value}" for name, value in city.asDict().items()))
         else:
             log.warning("Skipped %s (city %d): it has no buildings to analyse", city.place_name, city.city_id)
-    return figures
+    if not (keep_other_cities and table.exists()):
+        table.replace(summary)
+    elif not summary.subtract(table.read()).isEmpty():
+        table.replace(table.read().join(summary, "city_id", "left_anti").unionByName(summary))

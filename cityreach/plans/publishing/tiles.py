@@ -1,33 +1,31 @@
 """Vector tiles, so that a map loads only what is in view, however large the city."""
 
-import json
 from collections.abc import Callable
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cityreach.domain.access import has_green_nearby, has_transit_nearby, measure_access
 from cityreach.domain.documents import feature_properties
 from cityreach.domain.features import FEATURE_KEY, LAYERS, buildings_of, green_spaces_of, place_features, stops_of
-from cityreach.functions.geometry import is_polygon, is_usable
+from cityreach.functions.geometry import clip_ring, is_polygon, is_usable
 from cityreach.functions.numbers import percentage_where
 from cityreach.functions.projection import unproject_point, web_pixel
-from cityreach.operators.skew import split_groups, task_count
+from cityreach.operators.skew import lookup_table, split_groups, use_all_cores
+from cityreach.session import side_by_side
 from cityreach.sources.inputs import read_input
-from cityreach.sources.scratch import materialize, materialize_with, output_folder
-from cityreach.sources.site import TILE_SUFFIX, Site, city_path, part_ending
-from cityreach.sources.vector_tile import EXTENT, encode_tile
+from cityreach.sources.scratch import materialize, output_folder
+from cityreach.sources.site import TILE_SUFFIX, Site
+from cityreach.sources.vector_tile import DRAWING, EXTENT, draw, encode_features, encode_tiles
 
 _TILE = ["city_id", "zoom", "tile_x", "tile_y"]
-_TILE_SCHEMA = (
-    "city_id bigint, zoom int, tile_x bigint, tile_y bigint, part bigint, "
-    "layer string, features bigint, buildings bigint, content binary"
-)
 # An overview tile has at most 32 by 32 points.
 _BLOCK_PIXELS = EXTENT // 32
-# A footprint that spans more tiles is a mapping error, and is drawn as a point.
-_MAX_TILES_ACROSS = 8
+# Footprints are clipped this far outside their tile, so that the cut edges are never drawn.
+_MARGIN_PIXELS = 64
+_SHAPES = "array<array<array<struct<x: bigint, y: bigint>>>>"
 
 
 def building_vector_tiles(
@@ -36,70 +34,75 @@ def building_vector_tiles(
     output_dir: str | None = None,
     min_zoom: int = 10,
     max_zoom: int = 14,
-    features_per_tile: int = 50_000,
+    features_per_task: int = 50_000,
 ) -> DataFrame:
-    """Publish all buildings with their access figures as ``city_id=<id>/<zoom>/<x>/<y>.mvt``; one row per file.
+    """Publish all buildings with their access figures as ``city_id=<id>/<zoom>/<x>/<y>.mvt``; one row per tile.
 
-    At ``max_zoom``, which map clients enlarge further, the layer "buildings" has the footprints. Below it the layer
-    "blocks" sums them into points, so a tile stays small and no building is left out: on every zoom, the
-    ``buildings`` of a city's tiles add up to its total. An overfull tile goes on in ``<y>.part-<n>.mvt``.
+    At ``max_zoom``, which map clients enlarge further, the layer "buildings" has the footprints, clipped to the tile.
+    Below it the layer "blocks" sums them into points, so a tile stays small and no building is left out: on every
+    zoom, the ``buildings`` of a city's tiles add up to its total. A crowded tile is encoded in parts and then joined.
     """
     features = read_input(spark, data_dir, "map_features")
     placed = materialize(place_features(features, *LAYERS))
     pixel_x, pixel_y = web_pixel(F.col("lon"), F.col("lat"), EXTENT << max_zoom)
-    buildings, totals = materialize_with(
+    buildings = materialize(
         measure_access(buildings_of(placed), stops_of(placed), green_spaces_of(placed))
         .select("*", *unproject_point("bldg_x", "bldg_y"))
-        .withColumns({"pixel_x": pixel_x, "pixel_y": pixel_y}),
-        rows=F.count("*"),
+        .withColumns({"pixel_x": pixel_x, "pixel_y": pixel_y})
     )
-    tasks = task_count(spark, totals["rows"], features_per_tile)
-    footprints = materialize(_footprints(buildings, features, max_zoom))
-    tiles = _encode(split_groups(footprints, _TILE, "id", features_per_tile), "buildings", tasks)
-    if min_zoom < max_zoom:
-        tiles = tiles.union(_encode(_blocks(buildings, min_zoom, max_zoom), "blocks", tasks))
-
-    files = tiles.select(
-        "*",
-        city_path(F.concat_ws("/", "zoom", "tile_x", "tile_y"), part_ending(TILE_SUFFIX)),
-        F.octet_length("content").alias("bytes"),
+    footprints, blocks = side_by_side(
+        spark,
+        lambda: _encode(_footprints(buildings, features, max_zoom), "buildings", features_per_task),
+        lambda: _encode(_blocks(buildings, min_zoom, max_zoom), "blocks", features_per_task),
     )
-    return Site(spark, output_folder(spark, output_dir)).publish(files, TILE_SUFFIX)
+    path = F.format_string(f"city_id=%d/%d/%d/%d{TILE_SUFFIX}", *_TILE)
+    tiles = footprints.union(blocks).withColumns({"path": path, "bytes": F.octet_length("content")})
+    return Site(spark, output_folder(spark, output_dir)).publish_tiles(tiles)
 
 
 def _footprints(buildings: DataFrame, features: DataFrame, zoom: int) -> DataFrame:
-    """Each building in every tile that it touches. It counts in the one that holds its centroid."""
+    """Each building's piece of every tile that it touches. It counts in the one that holds its centroid."""
 
     def on_map(vertex: Column) -> Column:
         x, y = web_pixel(vertex.lon, vertex.lat, EXTENT << zoom)
-        return F.struct(x.alias("x"), y.alias("y"))
+        return F.struct(x.cast("double").alias("x"), y.cast("double").alias("y"))
 
-    def tiles_spanned(axis: str) -> tuple[Column, Column]:
-        centre, outline = F.col(f"pixel_{axis}"), F.col("vertices")[axis]
-        return _tile_of(F.least(centre, F.array_min(outline))), _tile_of(F.greatest(centre, F.array_max(outline)))
+    def in_tile(vertex: Column) -> Column:
+        return F.struct(*(F.rint(vertex[axis] - F.col(f"tile_{axis}") * EXTENT).alias(axis) for axis in "xy"))
 
     outlines = (
-        features.where(is_polygon() & is_usable())
-        .select(*FEATURE_KEY, _each_vertex("geometry", on_map).alias("shapes"))
+        use_all_cores(features.select(*FEATURE_KEY, "geom_type", "geometry"), *FEATURE_KEY)
+        .where(is_polygon() & is_usable())
+        .select(*FEATURE_KEY, _each_ring("geometry", lambda ring: F.transform(ring, on_map)).alias("shapes"))
         .distinct()
     )
-    (west, east), (north, south) = tiles_spanned("x"), tiles_spanned("y")
-    is_plausible = F.greatest(east - west, south - north) < _MAX_TILES_ACROSS
-    is_home = (_tile_of(F.col("pixel_x")) == F.col("tile_x")) & (_tile_of(F.col("pixel_y")) == F.col("tile_y"))
+    whole = buildings.join(outlines, FEATURE_KEY, "left").withColumn("is_home", F.lit(True))
+    return _cut(_cut(whole, "x"), "y").select(
+        "city_id",
+        F.lit(zoom).alias("zoom"),
+        "tile_x",
+        "tile_y",
+        F.col("feature_id").alias("id"),
+        F.col("is_home").cast("bigint").alias("buildings"),
+        in_tile(F.expr("struct(pixel_x AS x, pixel_y AS y)")).alias("centre"),
+        _each_ring("shapes", lambda ring: F.transform(ring, in_tile)).alias("shapes"),
+        F.struct(F.col("feature_id").cast("string").alias("id"), *feature_properties()).alias("properties"),
+    )
+
+
+def _cut(pieces: DataFrame, axis: str) -> DataFrame:
+    """Cut ``shapes`` along one axis into the columns or rows of tiles that they, or their centroid, lie in."""
+    tile, centre = F.col(f"tile_{axis}"), F.when(F.col("is_home"), F.col(f"pixel_{axis}"))
+    outline = F.flatten(F.flatten("shapes"))[axis]
+    span = {"first": F.least(centre, F.array_min(outline)), "last": F.greatest(centre, F.array_max(outline))}
+    clipped = F.col("shapes")
+    for limit, side in ((tile * EXTENT - _MARGIN_PIXELS, 1), ((tile + 1) * EXTENT + _MARGIN_PIXELS, -1)):
+        clipped = _each_ring(clipped, partial(clip_ring, axis=axis, limit=limit, side=side))
     return (
-        buildings.join(outlines, FEATURE_KEY, "left")
-        .withColumn("vertices", F.flatten(F.flatten("shapes")))
-        .withColumns({name: F.when(is_plausible, F.col(name)) for name in ("shapes", "vertices")})
-        .withColumns({"tile_x": F.explode(F.sequence(west, east)), "tile_y": F.explode(F.sequence(north, south))})
-        .withColumn("zoom", F.lit(zoom))
-        .select(
-            *_TILE,
-            F.col("feature_id").alias("id"),
-            is_home.cast("bigint").alias("buildings"),
-            _in_tile(F.col("pixel_x"), F.col("pixel_y")).alias("centre"),
-            _each_vertex("shapes", lambda vertex: _in_tile(vertex.x, vertex.y)).alias("shapes"),
-            F.struct(F.col("feature_id").cast("string").alias("id"), *feature_properties()).alias("properties"),
-        )
+        pieces.withColumns({name: _tile_of(pixel) for name, pixel in span.items()})
+        .withColumn(f"tile_{axis}", F.explode(F.sequence("first", "last")))
+        .withColumn("shapes", F.when(F.col("first") == F.col("last"), F.col("shapes")).otherwise(clipped))
+        .withColumn("is_home", _tile_of(centre).eqNullSafe(tile))
     )
 
 
@@ -108,14 +111,14 @@ def _blocks(buildings: DataFrame, min_zoom: int, footprint_zoom: int) -> DataFra
     x, y = F.col("x"), F.col("y")
     block = F.floor(x % EXTENT / _BLOCK_PIXELS) * EXTENT + F.floor(y % EXTENT / _BLOCK_PIXELS)
     return (
-        buildings.withColumn("zoom", F.explode(F.lit(list(range(min_zoom, footprint_zoom)))))
+        buildings.withColumn("zoom", F.explode(F.lit(list(range(min_zoom, footprint_zoom))).cast("array<int>")))
         .withColumn("halvings", footprint_zoom - F.col("zoom"))
         .selectExpr("*", "shiftright(pixel_x, halvings) AS x", "shiftright(pixel_y, halvings) AS y")
         .withColumns({"tile_x": _tile_of(x), "tile_y": _tile_of(y), "id": block})
         .groupBy(*_TILE, "id")
         .agg(
             F.count("*").alias("buildings"),
-            F.array(F.floor(F.avg(x % EXTENT)), F.floor(F.avg(y % EXTENT))).alias("centre"),
+            F.struct(F.floor(F.avg(x % EXTENT)), F.floor(F.avg(y % EXTENT))).alias("centre"),
             F.struct(
                 F.count("*").alias("buildings"),
                 F.avg("nearest_distance").alias("transit_distance"),
@@ -124,7 +127,7 @@ def _blocks(buildings: DataFrame, min_zoom: int, footprint_zoom: int) -> DataFra
                 F.avg("year_built").alias("year_built"),
             ).alias("properties"),
         )
-        .withColumns({"part": F.lit(0).cast("bigint"), "shapes": F.lit(None).cast("array<int>")})
+        .withColumn("shapes", F.lit(None))
     )
 
 
@@ -132,28 +135,43 @@ def _tile_of(pixel: Column) -> Column:
     return F.floor(pixel / EXTENT)
 
 
-def _in_tile(x: Column, y: Column) -> Column:
-    return F.array(x - F.col("tile_x") * EXTENT, y - F.col("tile_y") * EXTENT)
+def _each_ring(shapes: Column | str, change: Callable[[Column], Column]) -> Column:
+    return F.transform(shapes, lambda shape: F.transform(shape, lambda ring: change(ring)))
 
 
-def _each_vertex(shapes: str, change: Callable[[Column], Column]) -> Column:
-    return F.transform(shapes, lambda shape: F.transform(shape, lambda ring: F.transform(ring, change)))
+def _encode(rows: DataFrame, layer: str, features_per_task: int) -> DataFrame:
+    """Each tile's ``content`` from its features, with their number and the number of ``buildings`` that they count."""
+    keys = rows.schema["properties"].dataType.names
 
+    def wrap(features: pa.Array) -> pa.Array:
+        return encode_tiles(layer, keys, features)
 
-def _encode(rows: DataFrame, layer: str, tasks: int) -> DataFrame:
-    file = [*_TILE, "part"]
+    shapes = F.coalesce(F.col("shapes").cast(_SHAPES), F.array())
+    drawing = F.arrow_udf(draw, DRAWING)(F.concat(shapes, F.array(F.array(F.array("centre"))).cast(_SHAPES)))
+    values = sum(F.isnotnull(F.col("properties")[key]).cast("int") for key in keys)
+    drawn = rows.select(*_TILE, "id", "buildings", "properties", drawing.alias("drawing"), values.alias("values"))
+    drawn = materialize(drawn).where("drawing.is_polygon OR buildings > 0")
+    drawn = split_groups(drawn, _TILE, "id", features_per_task)
+
+    # Features refer to their values by position in the tile: after those of earlier parts, then of earlier features.
+    part, total = [*_TILE, "part"], F.sum("values")
+    before_part = total.over(Window.partitionBy(*_TILE).orderBy("part")) - F.col("values")
+    parts = drawn.groupBy(*part).agg(total.alias("values")).select(*part, before_part.alias("before_part"))
+    earlier = F.col("before_part") + total.over(Window.partitionBy(*part).orderBy("id")) - F.col("values")
+    buildings = F.sum("buildings").alias("buildings")
+    return (
+        drawn.join(lookup_table(parts.where("before_part > 0")), part, "left")
+        .fillna(0, ["before_part"])
+        .withColumn("earlier", earlier)
+        .withColumn("bytes", F.arrow_udf(encode_features, "binary")("drawing", "properties", "earlier"))
+        .groupBy(*part)
+        .agg(F.count("*").alias("features"), buildings, _joined_by("id").alias("bytes"))
+        .groupBy(*_TILE)
+        .agg(F.sum("features").alias("features"), buildings, _joined_by("part").alias("bytes"))
+        .withColumns({"layer": F.lit(layer), "content": F.arrow_udf(wrap, "binary")("bytes")})
+        .select(*_TILE, "layer", "features", "buildings", "content")
+    )
 
-    def encode(tile: pa.Table) -> pa.Table:
-        features = [json.loads(text) for text in tile.sort_by("id")["feature"].to_pylist()]
-        figures = {
-            "layer": [layer],
-            "features": [len(features)],
-            "buildings": [tile["buildings"].to_numpy().sum()],
-            "content": [encode_tile(layer, features)],
-        }
-        return pa.table({name: tile[name][:1] for name in file} | figures)
 
-    # Python unpacks nested lists several times faster from JSON than from Arrow.
-    feature = F.to_json(F.struct("centre", "shapes", "properties"))
-    texts = rows.select(*file, "id", "buildings", feature.alias("feature"))
-    return texts.repartition(tasks, *file).groupBy(*file).applyInArrow(encode, _TILE_SCHEMA)
+def _joined_by(order: str) -> Column:
+    return F.expr(f"listagg(bytes) WITHIN GROUP (ORDER BY {order})")

@@ -1,20 +1,18 @@
 """The building results and the figures of whole cities."""
 
-from dataclasses import replace
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityreach.domain.access import LOCATED_BUILDING, building_points, served_buildings
-from cityreach.domain.analysis import OPTIONAL_TABLES, FlatTables, read_results
-from cityreach.domain.metrics import age_histogram
+from cityreach.domain.access import LOCATED_BUILDING, assess_all_buildings, building_points, served_buildings
+from cityreach.domain.analysis import FlatTables, read_results
+from cityreach.domain.metrics import age_histogram, summarize_cities, totals_by_year
 from cityreach.functions.projection import scale_factor, unproject_point
 from cityreach.functions.years import known_year, whole_year
 from cityreach.operators.hull import hull_extents
-from cityreach.session import side_by_side
-from cityreach.sources.inputs import read_input, read_inputs, stand_in
-from cityreach.sources.scratch import output_folder
+from cityreach.sources.inputs import read_input, read_inputs, warn_of_stand_in
+from cityreach.sources.scratch import materialize, output_folder
 from cityreach.sources.tables import store
 
 
@@ -41,10 +39,19 @@ def analyze_with_missing_sources(spark: SparkSession, data_dir: str) -> DataFram
     as empty throughout, but unreadable buildings are an error.
     """
     tables = FlatTables.read(spark, data_dir, allow_missing=True)
+    assessed = assess_all_buildings(tables.buildings, tables.transport_stops, tables.green_spaces)
+    by_year = materialize(totals_by_year(assessed, "is_served"))
+    served, green, streets = by_year.where("is_served"), tables.green_spaces, tables.streets
+    # The buildings are measured once. A lost source only takes its part out of their totals.
+    remaining = {
+        "transport_stops": (by_year.withColumns({"distances": F.lit(0), "near_transit": F.lit(0)}), green, streets),
+        "green_spaces": (served.withColumn("near_green", F.lit(0)), green.limit(0), streets),
+        "streets": (served, green, streets.limit(0)),
+    }
 
     def without(source: str) -> DataFrame:
-        remaining = replace(tables, **{source: stand_in(spark, source, "it is taken to be lost")})
-        return remaining.metrics().select(
+        warn_of_stand_in(source, "it is taken to be lost")
+        return summarize_cities(*remaining[source]).select(
             F.lit(source).alias("missing_source"),
             "city_id",
             "total_buildings",
@@ -56,7 +63,7 @@ def analyze_with_missing_sources(spark: SparkSession, data_dir: str) -> DataFram
             "building_to_street_ratio",
         )
 
-    return reduce(DataFrame.union, side_by_side(spark, *(partial(without, source) for source in OPTIONAL_TABLES)))
+    return reduce(DataFrame.union, map(without, remaining))
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:

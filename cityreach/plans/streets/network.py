@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from cityreach.domain.access import building_points
 from cityreach.domain.features import measure_streets, street_segments
-from cityreach.domain.network import STREET_GRID, STREET_REACH, StreetNetwork
-from cityreach.functions.geometry import cell_of
+from cityreach.domain.network import STREET_GRID, STREET_REACH, STRIP_ORDER, StreetNetwork, with_strips
 from cityreach.operators.centrality import local_centrality
 from cityreach.operators.components import with_components
 from cityreach.operators.proximity import with_nearest_site
@@ -18,8 +17,6 @@ from cityreach.sources.scratch import materialize_with
 
 # Edges whose distances differ by no more than this many metres are equally near.
 _EQUALLY_NEAR = 0.001
-# Links are ordered along strips of this width, so that a task gets a compact piece of the network.
-_STRIP_WIDTH = 50_000
 
 
 def street_area_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,12 +54,8 @@ def street_components(spark: SparkSession, data_dir: str) -> DataFrame:
     A piece is named by its smallest node id, which also breaks a tie for the largest.
     """
     network = StreetNetwork.read(spark, data_dir)
-    links = (
-        network.arcs.where("tail < head")
-        .withColumnsRenamed({"tail": "a", "head": "b"})
-        .withColumn("strip", cell_of("x", _STRIP_WIDTH))
-    )
-    members = with_components(network.nodes.select("node_id", "city_id"), "node_id", links, ["city_id", "strip", "y"])
+    links = with_strips(network.arcs.where("tail < head")).withColumnsRenamed({"tail": "a", "head": "b"})
+    members = with_components(network.nodes.select("node_id", "city_id"), "node_id", links, STRIP_ORDER)
     pieces, totals = materialize_with(
         members.groupBy("component", "city_id").agg(
             F.min("node_id").alias("component_id"), F.count("*").alias("component_size")

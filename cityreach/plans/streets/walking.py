@@ -3,17 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityreach.domain.access import STOP_REACH, WALKING_RANGE, building_points, stop_points, stop_sites
+from cityreach.domain.access import GREEN_REACH, STOP_REACH, WALKING_RANGE, building_points, stop_points, stop_sites
+from cityreach.domain.features import FEATURE_KEY
+from cityreach.domain.greenery import building_centroids, distinct_spaces, entrances, with_edge_distance
 from cityreach.domain.network import StreetNetwork
 from cityreach.operators.proximity import Layer, summarize_nearby, with_points_around
 from cityreach.operators.ranking import running_totals
 from cityreach.operators.routing import routes_within
 from cityreach.operators.skew import lookup_table
 from cityreach.session import side_by_side
-from cityreach.sources.inputs import read_inputs
+from cityreach.sources.inputs import read_input, read_inputs
 from cityreach.sources.scratch import materialize
 
 STATION_MODES = ("train", "subway")
+# A building no farther than this many metres from a green space stands in it.
+_IN_THE_GREEN = 0.001
 
 
 def walking_distance_to_stop(spark: SparkSession, data_dir: str, limit: float = STOP_REACH) -> DataFrame:
@@ -25,22 +29,39 @@ def walking_distance_to_stop(spark: SparkSession, data_dir: str, limit: float =
     network = StreetNetwork.read(spark, data_dir)
 
     def from_nodes_to_stops() -> DataFrame:
-        seeds = network.attach(stop_points(stops)).selectExpr("0L AS source", "node", "leg AS distance")
-        return lookup_table(routes_within(network.arcs, seeds, limit).select("node", "distance"))
+        return _to_nearest_goal(network, network.attach(stop_points(stops)).select("node", "leg"), limit)
 
     def from_buildings_to_nodes() -> DataFrame:
         straight = summarize_nearby(building_points(buildings), {"straight": Layer(stop_sites(stops), limit)})
         return network.attach(materialize(straight))
 
     doors, onward = side_by_side(spark, from_buildings_to_nodes, from_nodes_to_stops)
-    walk = F.col("leg") + F.col("distance")
-    return doors.join(onward, "node", "left").select(
-        "building_id",
-        "city_id",
-        F.col("node").alias("node_id"),
-        F.when(walk <= limit, walk).alias("walk_distance"),
-        "straight_distance",
+    walks = _with_walks(doors, onward, limit)
+    return walks.select("building_id", "city_id", "node_id", "walk_distance", "straight_distance")
+
+
+def walking_distance_to_green(
+    spark: SparkSession, data_dir: str, max_distance: float = GREEN_REACH, entrance_radius: float = 50.0
+) -> DataFrame:
+    """Every mapped building's shortest walk to the edge of a green space, beside the straight distance to one.
+
+    A space is entered from the nodes within ``entrance_radius`` of it, or else from its nearest node. The walk is
+    null beyond ``max_distance``, and 0 for a building that stands in the green.
+    """
+    features = read_input(spark, data_dir, "map_features")
+    network, spaces, buildings = side_by_side(
+        spark,
+        lambda: StreetNetwork.read(spark, data_dir),
+        lambda: distinct_spaces(features),
+        lambda: building_centroids(features),
     )
+    doors, onward = side_by_side(
+        spark,
+        lambda: network.attach(materialize(with_edge_distance(buildings, spaces, GREEN_REACH))),
+        lambda: _to_nearest_goal(network, entrances(network, spaces, entrance_radius), max_distance),
+    )
+    walk = F.when(F.col("edge_distance") <= _IN_THE_GREEN, 0.0).otherwise(F.col("walk_distance")).alias("walk_distance")
+    return _with_walks(doors, onward, max_distance).select(*FEATURE_KEY, "node_id", walk, "edge_distance")
 
 
 def station_walksheds(spark: SparkSession, data_dir: str, limit: float = WALKING_RANGE) -> DataFrame:
@@ -66,6 +87,21 @@ def station_walksheds(spark: SparkSession, data_dir: str, limit: float = WALKING
     return circles.join(walksheds, "stop_id", "left").select("stop_id", "city_id", "transport_mode", *figures).fillna(0)
 
 
+def _to_nearest_goal(network: StreetNetwork, last_legs: DataFrame, limit: float) -> DataFrame:
+    """From pairs of a node and its leg to a goal: each ``start`` node's shortest ``onward`` distance to any goal."""
+    seeds = last_legs.toDF("node", "distance").withColumn("source", F.lit(0).cast("bigint"))
+    return lookup_table(routes_within(network.arcs, seeds, limit).selectExpr("node AS start", "distance AS onward"))
+
+
+def _with_walks(doors: DataFrame, onward: DataFrame, limit: float) -> DataFrame:
+    """Attached buildings with their ``node_id`` and ``walk_distance``."""
+    # Those without a node get a stand-in key that matches nothing, or they would all be shuffled to one task.
+    is_start = (F.coalesce("node", F.xxhash64(*doors.columns)) == F.col("start")) & F.isnotnull("node")
+    walk = F.col("leg") + F.col("onward")
+    walks = doors.join(onward, is_start, "left").withColumn("walk_distance", F.when(walk <= limit, walk))
+    return walks.withColumnRenamed("node", "node_id")
+
+
 def _walksheds(network: StreetNetwork, starts: DataFrame, doors: DataFrame, limit: float) -> DataFrame:
     """What each start reaches: a walk that is at the node ``source`` after its ``first_leg``.
 

@@ -1,7 +1,8 @@
 """Spark sessions. The jobs run in any session; these settings are the ones they are tuned for."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -31,6 +32,23 @@ def session_builder() -> SparkSession.Builder:
     return SparkSession.builder.appName("cityreach").config(map=SETTINGS)
 
 
+@contextmanager
+def stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply the ``SETTINGS`` on state and skew for a moment. A stream that starts meanwhile keeps them for good."""
+    names = (name for name in SETTINGS if name.startswith(("spark.sql.streaming.", "spark.sql.adaptive.")))
+    before = {name: value for name in names if (value := spark.conf.get(name, None)) != SETTINGS[name]}
+    for name in before:
+        spark.conf.set(name, SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Submit the Spark jobs of independent steps at the same time, and return the steps' results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:

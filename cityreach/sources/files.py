@@ -1,7 +1,7 @@
 """A sink for files that need their own names, which Spark's writers cannot give them."""
 
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from uuid import uuid4
 
 import pyarrow as pa
@@ -16,36 +16,51 @@ from cityreach.sources.scratch import materialize
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def write_files(files: DataFrame, folder: str) -> DataFrame:
+class Target:
+    """A folder as Python code reaches it, on any machine."""
+
+    def __init__(self, uri: str):
+        scheme, rest = uri.split(":", 1)
+        if scheme == "file":
+            self._fs, self._root = fs.LocalFileSystem(), rest
+        else:
+            self._fs, self._root = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+
+    def create(self) -> None:
+        self._fs.create_dir(self._root)
+
+    def has(self, path: str = "") -> bool:
+        return self._fs.get_file_info(posixpath.join(self._root, path)).type != fs.FileType.NotFound
+
+    def write(self, path: str, content: pa.Buffer | bytes) -> None:
+        """A file takes its name only once it is complete, so readers never see half of it and a retry does no harm."""
+        folder = posixpath.dirname(f"{self._root}/{path}")
+        draft = f"{folder}/.draft-{uuid4().hex}"
+        self._fs.create_dir(folder)
+        with self._fs.open_output_stream(draft) as stream:
+            stream.write(content)
+        self._fs.move(draft, f"{self._root}/{path}")
+
+
+def write_files(files: DataFrame, folder: str, after_each: Callable[[Target, str], None] | None = None) -> DataFrame:
     """Write each row's ``content`` to its ``path`` below the folder, and return the rows without their content.
 
-    The tasks that hold the rows write them. A file takes its name only once it is complete, so readers never see
-    half of it and a retried task does no harm.
+    The tasks that hold the rows write them, and call ``after_each`` with every path that is complete. A task that
+    cannot see the folder fails, rather than leave its files on a disk of its own.
     """
     uri = Folder(files.sparkSession, folder).uri
+    Target(uri).create()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _open_file_system(uri)
+        target = Target(uri)
+        if not target.has():
+            raise FileNotFoundError(f"{uri} is not shared with the executors")
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                _write_file(file_system, f"{root}/{path}", content.as_buffer())
+                target.write(path, content.as_buffer())
+                if after_each:
+                    after_each(target, path)
             yield batch.drop_columns("content")
 
     encoded = files.withColumn("content", F.col("content").cast("binary"))
     return materialize(encoded.mapInArrow(write, files.drop("content").schema))
-
-
-def _open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    scheme, rest = uri.split(":", 1)
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
-
-
-def _write_file(file_system: fs.FileSystem, path: str, content: pa.Buffer) -> None:
-    folder = posixpath.dirname(path)
-    draft = f"{folder}/.draft-{uuid4().hex}"
-    file_system.create_dir(folder)
-    with file_system.open_output_stream(draft) as stream:
-        stream.write(content)
-    file_system.move(draft, path)

@@ -1,5 +1,7 @@
 """Folder listings and small marker files, on any file system that Spark is set up for."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +22,15 @@ class Folder:
         """False also if the path is a plain file."""
         return self._fs.isDirectory(self._path)
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds a file or folder of this name."""
+        return self._fs.exists(self._child(name))
+
+    def stamp(self, name: str) -> str:
+        """A file's length and time of last change, as a text that changes when the file does."""
+        status = self._fs.getFileStatus(self._child(name))
+        return f"{status.getLen()}-{status.getModificationTime()}"
+
     def find(self, pattern: str) -> list[str]:
         """Sorted paths inside the folder that match a glob pattern."""
         found = self._fs.globStatus(self._child(pattern)) or []
@@ -35,7 +46,7 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a new file that gets its name only once it is complete."""
-        draft = self._child(f"_draft{name}")
+        draft = self._child(f"_draft-{uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))

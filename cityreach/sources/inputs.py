@@ -59,13 +59,13 @@ def read_optional_input(
         with _blaming_files(input_path(data_dir, name)):
             return materialize(prepare(read_input(spark, data_dir, name)))
     except SourceError as error:
-        return prepare(stand_in(spark, name, str(error)))
+        warn_of_stand_in(name, str(error))
+        return prepare(empty_table(spark, SCHEMAS[name]))
 
 
-def stand_in(spark: SparkSession, name: str, reason: str) -> DataFrame:
-    """Warn that an input is not available, and give an empty table of its schema."""
+def warn_of_stand_in(name: str, reason: str) -> None:
+    """Report that an input counts as empty."""
     log.warning("Going on with an empty %s table: %s", name, reason)
-    return empty_table(spark, SCHEMAS[name])
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -1,18 +1,30 @@
 """The published folder: for each city, its buildings as GeoJSON and its metrics as one JSON document.
 
+    index.json                                  the cities in menu order, with their names, boxes and files
     city_id=<id>/<prefix>.geojson               the buildings; a large city goes on in <prefix>.part-<n>.geojson
     city_id=<id>/<prefix>_city_metrics.json     the metrics
     city_id=<id>/finished.json                  left by a resumable run once both are complete
+
+The index is replaced last and in one step, and only what it names counts as published. A city whose prefix or
+edition changes moves to a new folder, ``city_id=<id>.<tag>``, so its old files stay whole until then.
 """
 
+import json
+import posixpath
+from collections.abc import Callable, Collection, Iterable
+from dataclasses import asdict, dataclass, field, replace
+from uuid import uuid4
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cityreach.functions.names import escape_name
 from cityreach.functions.numbers import finite
-from cityreach.operators.skew import split_groups
-from cityreach.sources.files import write_files
+from cityreach.operators.skew import broadcast_if_small, split_groups
+from cityreach.sources.files import Target, write_files
 from cityreach.sources.folders import Folder
-from cityreach.sources.inputs import empty_table
+from cityreach.sources.inputs import SourceError, empty_table
 
 GEOJSON_SUFFIX = ".geojson"
 DOCUMENT_SUFFIX = "_city_metrics.json"
@@ -44,123 +56,229 @@ DOCUMENT_FIELDS = {
     "building_age_distribution": "array<struct<age_period: string, count: bigint, percentage: double>>",
 }
 
-_FINISHED = "finished.json"
+DOCUMENT_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in DOCUMENT_FIELDS.items())
+
+_INDEX, _FINISHED = "index.json", "finished.json"
+_ENTRY_SCHEMA = """
+    city_id bigint, place_name string, output_prefix string, folder string, edition string,
+    bbox array<double>, geojson array<string>, document string"""
 _COLLECTION_START, _COLLECTION_END = '{"type":"FeatureCollection","features":[', "]}"
-# For each kind of file, a valid content that shows nothing.
-_BLANK = {GEOJSON_SUFFIX: _COLLECTION_START + _COLLECTION_END, DOCUMENT_SUFFIX: "[]", TILE_SUFFIX: ""}
-# Characters that would lead out of the city's folder, break a Hadoop path or hide the file from readers.
-_UNSAFE_IN_NAME = r"[/\\:\p{Cntrl}]|\A[._]|\A\z"
 # In a file's full path: its path within the site, and its city.
-_PATH_IN_SITE = r".*/(city_id=(-?[0-9]+)/.*)"
+_PATH_IN_SITE = r".*/(city_id=(-?[0-9]+)[^/]*/.*)"
 
 
-def city_path(*name: Column) -> Column:
-    """The path, within the site, of a file of the row's city."""
-    return F.concat(F.lit("city_id="), "city_id", F.lit("/"), *name).alias("path")
+@dataclass
+class Entry:
+    """A city in the index. Paths start at the site's folder, and ``bbox`` is min x, min y, max x, max y."""
 
+    city_id: int
+    place_name: str | None
+    output_prefix: str
+    folder: str
+    # Names the state of the map that the files show; empty for the map without edits.
+    edition: str
+    bbox: list[float] | None = None
+    geojson: list[str] = field(default_factory=list)
+    document: str | None = None
 
-def part_ending(suffix: str) -> Column:
-    """The end of the name of a file that may be one ``part`` of several, counted from 0."""
-    return F.when(F.col("part") == 0, suffix).otherwise(F.format_string(f".part-%d{suffix}", "part"))
+
+# The fields of an entry that each kind of file fills, as they are without such files.
+_WITHOUT = {GEOJSON_SUFFIX: {"bbox": None, "geojson": []}, DOCUMENT_SUFFIX: {"document": None}}
 
 
 def geojson_files(rows: DataFrame, row_id: str, feature: Column, features_per_file: int) -> DataFrame:
-    """Pack the ``feature`` texts of rows with a ``city_id`` and ``prefix`` into FeatureCollections of bounded size.
+    """Pack the ``feature`` texts of rows with a ``city_id``, ``x`` and ``y`` into FeatureCollections of bounded size.
 
     The rows are shuffled to their files before they become text, which is several times as large.
     """
     features = F.array_join(F.sort_array(F.collect_list("feature")), ",")
+    ending = F.when(F.col("part") == 0, GEOJSON_SUFFIX).otherwise(F.format_string(f".part-%d{GEOJSON_SUFFIX}", "part"))
     return (
         split_groups(rows, ["city_id"], row_id, features_per_file)
         .repartition("city_id", "part")
         .withColumn("feature", feature)
-        .groupBy("city_id", "part", "prefix")
-        .agg(F.concat(F.lit(_COLLECTION_START), features, F.lit(_COLLECTION_END)).alias("content"))
-        .select("city_id", city_path(_safe_prefix(), part_ending(GEOJSON_SUFFIX)), "content")
+        .groupBy("city_id", "part")
+        .agg(
+            F.concat(F.lit(_COLLECTION_START), features, F.lit(_COLLECTION_END)).alias("content"),
+            F.array(F.min("x"), F.min("y"), F.max("x"), F.max("y")).alias("bbox"),
+        )
+        .select("city_id", ending.alias("ending"), "content", "bbox")
     )
 
 
 def document_files(cities: DataFrame, document: Column) -> DataFrame:
-    """One file with the ``document`` text for each row with a ``city_id`` and ``prefix``."""
-    return cities.select("city_id", city_path(_safe_prefix(), F.lit(DOCUMENT_SUFFIX)), document.alias("content"))
-
+    """One file with the ``document`` text for each row with a ``city_id``."""
+    no_box = F.lit(None).cast("array<double>").alias("bbox")
+    return cities.select("city_id", F.lit(DOCUMENT_SUFFIX).alias("ending"), document.alias("content"), no_box)
 
-def _safe_prefix() -> Column:
-    return F.regexp_replace("prefix", _UNSAFE_IN_NAME, "-")
 
-
-def _city_of(path: str) -> Column:
-    return F.regexp_extract(path, _PATH_IN_SITE, 2).try_cast("bigint").alias("city_id")
+def with_finite_metrics(documents: DataFrame) -> DataFrame:
+    """Documents with null in place of the NaN and Infinity that older writers left in them."""
+    decimals = (name for name, data_type in DOCUMENT_FIELDS.items() if data_type == "double")
+    return documents.withColumns({name: finite(name) for name in decimals})
 
 
 class Site:
-    """The published folder at ``path``. One run at a time may write to it."""
+    """The published folder at ``path``. One run at a time may write to it, through a ``sink`` like ``write_files``."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, path: str, sink: Callable[..., DataFrame] = write_files):
+        self.spark = spark
+        self._sink = sink
         self._folder = Folder(spark, path)
         self.path = path
 
-    def publish(self, files: DataFrame, *suffixes: str, keep_other_cities: bool = False) -> DataFrame:
-        """Write ``files`` (``city_id``, ``path``, ``content``) in place of the earlier files with these suffixes.
+    def entries(self) -> dict[int, Entry]:
+        """The published cities by id."""
+        listed = json.loads(self._folder.read_text(_INDEX))["cities"] if self._folder.has(_INDEX) else []
+        return {entry["city_id"]: Entry(**entry) for entry in listed}
+
+    def publish(self, files: DataFrame, *suffixes: str, replacing: Collection[int] | None = None) -> None:
+        """Write ``geojson_files`` or ``document_files`` and list them in place of earlier files with these suffixes.
 
-        Earlier files without a successor are blanked, because the library never removes what another run wrote.
-        Returns the rows of the files without their content.
+        Files are named by their rows' ``place_name``, ``output_prefix`` and ``edition`` if they have these columns,
+        else as the city's files are named already, else by its id. Cities that get no file lose their earlier ones:
+        all such cities, or only those in ``replacing``.
         """
+        earlier = self.entries()
+        written = _entries_of(self._sink(self._with_paths(files, len(earlier)), self.path))
+        blank = {name: value for suffix in suffixes for name, value in _WITHOUT[suffix].items()}
+        entries = {
+            city: replace(entry, **blank) if replacing is None or city in replacing else entry
+            for city, entry in earlier.items()
+        }
+        for entry in written:
+            if kept := entries.get(entry.city_id):
+                other_kinds = (name for kind in _WITHOUT.values() for name in kind if name not in blank)
+                entry = replace(entry, **{name: getattr(kept, name) for name in other_kinds})
+            entries[entry.city_id] = entry
+        self._replace_index(entries.values())
+
+    def publish_and_mark(self, files: DataFrame, run: int) -> None:
+        """Write both kinds of files, and mark each city as finished in this ``run`` the moment its last is complete."""
+        files = self._with_paths(files, len(self.entries()))
+        self._sink(files, self.path, self._mark_when_complete(_entries_of(files), run))
+
+    def finished_cities(self) -> DataFrame:
+        """The cities that are marked as finished, each with its ``finished_in_run`` and its index ``entry``."""
+        return self._read_all(f"finished_in_run int, entry struct<{_ENTRY_SCHEMA}>", _FINISHED)
+
+    def list_finished_cities(self) -> None:
+        """Enter the cities that are marked as finished into the index."""
+        marked = {city.city_id: Entry(**city.entry.asDict()) for city in self.finished_cities().collect()}
+        self._replace_index((self.entries() | marked).values())
+
+    def publish_tiles(self, tiles: DataFrame) -> DataFrame:
+        """``write_files`` for tiles. Earlier ones without a successor are emptied."""
         had_files = self._folder.exists()
-        written = write_files(files, self.path)
+        written = self._sink(tiles, self.path)
         if had_files:
-            stale = self.files(*suffixes).join(written, "path", "left_anti")
-            if keep_other_cities:
-                stale = stale.join(written.select("city_id").distinct(), "city_id")
-            blank = F.coalesce(*(F.when(F.col("path").endswith(suffix), _BLANK[suffix]) for suffix in suffixes))
-            write_files(stale.select("path", blank.alias("content")), self.path)
+            listing = self.spark.read.format("binaryFile").load(
+                self.path, recursiveFileLookup=True, pathGlobFilter=f"*{TILE_SUFFIX}"
+            )
+            present = listing.select(F.regexp_extract("path", _PATH_IN_SITE, 1).alias("path")).where("path != ''")
+            self._sink(present.join(written, "path", "left_anti").withColumn("content", F.lit("")), self.path)
         return written
 
-    def files(self, *suffixes: str) -> DataFrame:
-        """The ``city_id``, ``path`` and ``length`` in bytes of every file with one of the suffixes."""
-        if not self._folder.exists():
-            return empty_table(self._spark, "city_id bigint, path string, length bigint")
-        listing = self._spark.read.format("binaryFile").load(
-            self.path, recursiveFileLookup=True, pathGlobFilter="*{" + ",".join(suffixes) + "}"
-        )
-        in_site = F.regexp_extract("path", _PATH_IN_SITE, 1).alias("path")
-        return listing.select(_city_of("path"), in_site, "length").where("city_id IS NOT NULL")
-
-    def mark_finished(self, cities: DataFrame, run: int) -> None:
-        """Record that a run has completed all outputs of these cities."""
-        marker = F.to_json(F.struct(F.lit(run).alias("finished_in_run")))
-        write_files(cities.select(city_path(F.lit(_FINISHED)), marker.alias("content")), self.path)
-
-    def finished_cities(self) -> DataFrame:
-        """The cities that are marked as finished, each with its ``finished_in_run``."""
-        return self._read("finished_in_run int", _FINISHED)
+    def read_index(self) -> DataFrame:
+        """One row per entry of the index, with its ``menu_order`` from 1."""
+        index = self._read(f"cities array<struct<{_ENTRY_SCHEMA}>>", [_INDEX] if self._folder.has(_INDEX) else [])
+        return index.select(F.posexplode("cities")).selectExpr("col.*", "pos + 1 AS menu_order")
 
     def read_features(self) -> DataFrame:
         """One row per published Feature, with its ``city_id``. Anything but strict JSON is an error."""
-        collections = self._read(f"features array<struct<{FEATURE_SCHEMA}>>", GEOJSON_SUFFIX)
+        paths = [path for entry in self.entries().values() for path in entry.geojson]
+        collections = self._read(f"features array<struct<{FEATURE_SCHEMA}>>", paths, allowNonNumericNumbers=False)
         return collections.select("city_id", F.inline("features"))
 
     def read_documents(self) -> DataFrame:
-        """One row per metrics document, with its ``city_id``.
+        """One row per published metrics document, with its ``city_id``; in a folder without an index, all there are.
 
         Older documents may lack keys or hold bare NaN and Infinity; all of these are read as null.
         """
-        schema = ", ".join(f"{name} {data_type}" for name, data_type in DOCUMENT_FIELDS.items())
-        decimals = [name for name, data_type in DOCUMENT_FIELDS.items() if data_type == "double"]
-        documents = self._read(schema, DOCUMENT_SUFFIX, strict_numbers=False)
-        return documents.withColumns({name: finite(name) for name in decimals})
-
-    def _read(self, schema: str, suffix: str, strict_numbers: bool = True) -> DataFrame:
-        if not self._folder.exists():
-            return empty_table(self._spark, f"city_id bigint, {schema}")
-        objects = self._spark.read.json(
-            self.path,
-            schema,
-            recursiveFileLookup=True,
-            pathGlobFilter=f"*{suffix}",
-            multiLine=True,
-            mode="FAILFAST",
-            allowNonNumericNumbers=not strict_numbers,
+        if not self._folder.has(_INDEX):
+            return with_finite_metrics(self._read_all(DOCUMENT_SCHEMA, DOCUMENT_SUFFIX))
+        paths = [entry.document for entry in self.entries().values() if entry.document]
+        return with_finite_metrics(self._read(DOCUMENT_SCHEMA, paths))
+
+    def _with_paths(self, files: DataFrame, listed_cities: int) -> DataFrame:
+        names = ("place_name", "output_prefix", "edition")
+        if listed_cities:
+            earlier = self.read_index().select("city_id", F.struct("folder", *names).alias("earlier"))
+            files = files.join(broadcast_if_small(earlier, listed_cities), "city_id", "left")
+        else:
+            nothing = (F.lit(None).cast("string").alias(name) for name in ("folder", *names))
+            files = files.withColumn("earlier", F.struct(*nothing))
+        defaults = {
+            "place_name": F.col("earlier.place_name"),
+            "output_prefix": F.expr("coalesce(earlier.output_prefix, string(city_id))"),
+            "edition": F.lit(""),
+        }
+        home = F.concat(F.lit("city_id="), "city_id")
+        stays = F.expr("output_prefix = earlier.output_prefix AND edition IN ('', earlier.edition)")
+        folder = (
+            F.when(F.isnull("earlier.folder"), home)
+            .when(stays, F.col("earlier.folder"))
+            .otherwise(F.concat_ws(".", home, F.hex(F.xxhash64("earlier.folder", "output_prefix", "edition"))))
         )
-        return objects.select(_city_of("_metadata.file_path"), "*")
+        return (
+            files.withColumns({name: value for name, value in defaults.items() if name not in files.columns})
+            .withColumn("folder", folder)
+            .withColumn("path", F.concat("folder", F.lit("/"), escape_name(F.col("output_prefix")), "ending"))
+            .drop("earlier")
+        )
+
+    def _mark_when_complete(self, entries: list[Entry], run: int) -> Callable[[Target, str], None]:
+        """A city's files are written by several tasks. Each leaves a receipt, and whoever finds them all marks it."""
+        receipts = f"_receipts/{uuid4().hex}"
+        by_folder = self.spark.sparkContext.broadcast({entry.folder: asdict(entry) for entry in entries})
+
+        def mark(site: Target, path: str) -> None:
+            site.write(f"{receipts}/{path}.done", b"")
+            entry = by_folder.value[posixpath.dirname(path)]
+            if all(site.has(f"{receipts}/{other}.done") for other in (entry["document"], *entry["geojson"])):
+                site.write(f"{entry['folder']}/{_FINISHED}", _strict_json({"finished_in_run": run, "entry": entry}))
+
+        return mark
+
+    def _replace_index(self, entries: Iterable[Entry]) -> None:
+        """List the cities that have files. Superseded GeoJSON is then emptied, as the library removes nothing."""
+        earlier = list(self.entries().values())
+        listed = [entry for entry in entries if entry.geojson or entry.document]
+        listed.sort(key=lambda entry: (entry.output_prefix.encode(), entry.city_id))
+        if listed == earlier and self._folder.has(_INDEX):
+            return
+        Target(self._folder.uri).write(_INDEX, _strict_json({"cities": [asdict(entry) for entry in listed]}))
+        before, after = ({path for entry in index for path in entry.geojson} for index in (earlier, listed))
+        if stale := [(path, _COLLECTION_START + _COLLECTION_END) for path in before - after]:
+            self._sink(self.spark.createDataFrame(stale, "path string, content string"), self.path)
+
+    def _read_all(self, schema: str, suffix: str) -> DataFrame:
+        paths = [""] if self._folder.exists() else []
+        return self._read(schema, paths, recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
+
+    def _read(self, schema: str, paths: list[str], **options: str | bool) -> DataFrame:
+        if not paths:
+            return empty_table(self.spark, f"city_id bigint, {schema}")
+        try:
+            paths = [f"{self.path}/{path}" for path in paths]
+            objects = self.spark.read.json(paths, schema, multiLine=True, mode="FAILFAST", **options)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            raise SourceError(f"a published file is missing: {error.getMessageParameters()['path']}") from error
+        city = F.regexp_extract("_metadata.file_path", _PATH_IN_SITE, 2).try_cast("bigint")
+        return objects.select(city.alias("city_id"), "*")
+
+
+def _entries_of(files: DataFrame) -> list[Entry]:
+    is_document, box = F.col("ending") == DOCUMENT_SUFFIX, F.col("bbox")
+    cities = files.groupBy("city_id", "place_name", "output_prefix", "folder", "edition").agg(
+        F.when(F.count(box) > 0, F.array(F.min(box[0]), F.min(box[1]), F.max(box[2]), F.max(box[3]))),
+        F.sort_array(F.collect_list(F.when(~is_document, F.col("path")))),
+        F.max(F.when(is_document, F.col("path"))),
+    )
+    return [Entry(*city) for city in cities.collect()]
+
+
+def _strict_json(value: dict) -> bytes:
+    return json.dumps(value, ensure_ascii=False, allow_nan=False).encode()

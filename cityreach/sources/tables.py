@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cityreach.operators.ranking import first_row
-from cityreach.operators.skew import lookup_table
+from cityreach.operators.skew import broadcast_if_small
 from cityreach.session import side_by_side
 from cityreach.sources.folders import Folder
+from cityreach.sources.scratch import materialize_with
 
 # The marker holds the schema, so that a table without rows still has one.
 _MARKER = "_COMPLETE"
+# The label of a commit that stands for all appends or merges before it.
+_FOLDED = "_folded"
 
 
 class _Commit(NamedTuple):
@@ -36,11 +39,11 @@ class _Commit(NamedTuple):
 
 
 class StoredTable:
-    """A table at ``path``. Merging needs the ``key`` that identifies a row.
+    """A table at ``path``. Merging needs the ``key`` that identifies a row, and the files are sorted by it.
 
     A write may carry a ``label`` of letters, digits and dashes, such as the number of a micro-batch. It is skipped
-    if a commit with that label exists, so a repeated batch is applied once. After ``max_merges`` merges the table
-    is written out whole again, which keeps reading it cheap.
+    if a commit with that label exists, so a repeated batch is applied once. After ``max_merges`` merges or appends
+    these are folded into one. The rest of the table is written again only once they have outgrown it.
     """
 
     def __init__(
@@ -64,61 +67,89 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table. A large partition is spread over several tasks and files."""
-        if self._partition_by:
-            rows = rows.hint("rebalance", *self._partition_by)
-        self._commit(rows, "whole", label, self._partition_by)
+        self._commit(rows, "whole", label)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows to a table that is never merged into."""
+        self._fold("append")
         self._commit(rows, "append", label)
 
     def merge(self, rows: DataFrame, label: str = "") -> None:
         """Insert or update ``rows`` by key, or delete those whose optional ``removed`` column is true."""
-        if sum(commit.kind == "merge" for commit in self._current_commits()) >= self._max_merges:
-            self.replace(self.read())
+        self._fold("merge")
         self._commit(rows, "merge", label)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The table as it is now; later commits do not change the result.
 
-        ``matching`` holds some key columns and selects the rows that have its values. It is applied right at the
-        scans, so a small batch never makes the whole table shuffle.
+        ``matching`` holds some key columns and selects the rows that have its values. Only the partitions that it
+        names are opened, and in them only the stretch between its smallest and largest key.
         """
-        commits = self._current_commits()
-        if not commits:
-            raise FileNotFoundError(f"no complete table at {self._path}")
-        schema = StructType.fromJson(json.loads(self._folder.read_text(f"{commits[0].folder}/{_MARKER}")))
-        fields = [field for field in schema if field.name != "removed"]
-        columns = [field.name for field in fields]
-        reader = self._spark.read.schema(StructType(fields).add("removed", "boolean").add("commit", "string"))
-
-        folders: dict[str, list[str]] = {}
-        for commit in commits:
-            folders.setdefault(commit.kind, []).append(f"{self._path}/{commit.folder}")
-        scans = {kind: reader.option("basePath", self._path).parquet(*paths) for kind, paths in folders.items()}
+        scans = self._scans()
         if matching is not None:
-            keys = lookup_table(matching.distinct())
-            scans = {kind: scan.join(keys, keys.columns, "left_semi") for kind, scan in scans.items()}
-
+            scans = dict(zip(scans, self._narrowed(list(scans.values()), matching)))
         changes = scans.pop("merge", None)
         parts = list(scans.values())
         if changes is not None:
-            latest = first_row(changes, self._key, [F.desc("commit")]).where("removed IS NOT TRUE")
-            parts = [*(part.join(changes, self._key, "left_anti") for part in parts), latest]
-        return reduce(DataFrame.union, (part.select(*columns) for part in parts))
+            unchanged = (part.join(changes, self._key, "left_anti").select(*part.columns) for part in parts)
+            parts = [*unchanged, self._latest(changes).where("removed IS NOT TRUE")]
+        return reduce(DataFrame.union, parts).drop("removed", "commit")
 
     def latest_folder(self) -> str:
         """The folder with the Parquet files of the last commit."""
         return f"{self._path}/{self._commits()[-1].folder}"
 
-    def _commit(self, rows: DataFrame, kind: str, label: str, partition_by: Sequence[str] = ()) -> None:
+    def _scans(self) -> dict[str, DataFrame]:
+        """By kind of commit, the rows that still count, with ``removed`` and their ``commit``."""
+        commits = self._current_commits()
+        if not commits:
+            raise FileNotFoundError(f"no complete table at {self._path}")
+        stored = StructType.fromJson(json.loads(self._folder.read_text(f"{commits[0].folder}/{_MARKER}")))
+        schema = StructType([field for field in stored if field.name != "removed"])
+        schema = schema.add("removed", "boolean").add("commit", "string")
+        reader = self._spark.read.schema(schema).option("basePath", self._path)
+        folders: dict[str, list[str]] = {}
+        for commit in commits:
+            folders.setdefault(commit.kind, []).append(f"{self._path}/{commit.folder}")
+        return {kind: reader.parquet(*paths).select(*schema.names) for kind, paths in folders.items()}
+
+    def _narrowed(self, scans: list[DataFrame], matching: DataFrame) -> list[DataFrame]:
+        extents = {
+            name: F.collect_set(name) if name in self._partition_by else F.array(F.min(name), F.max(name))
+            for name in matching.columns
+        }
+        keys, seen = materialize_with(matching.distinct(), rows=F.count("*"), **extents)
+        for name in matching.columns:
+            test = F.col(name).isin if name in self._partition_by else F.col(name).between
+            scans = [scan.where(test(*seen[name])) for scan in scans]
+        keys = broadcast_if_small(keys, seen["rows"])
+        return [scan.join(keys, keys.columns, "left_semi").select(*scan.columns) for scan in scans]
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        return first_row(changes, self._key, [F.desc("commit")])
+
+    def _fold(self, kind: str) -> None:
+        if sum(commit.kind == kind for commit in self._current_commits()) < self._max_merges:
+            return
+        scans = self._scans()
+        if "whole" not in scans or scans[kind].count() > scans["whole"].count():
+            self.replace(self.read())
+        else:
+            changes = self._latest(scans[kind]) if kind == "merge" else scans[kind]
+            self._commit(changes.drop("commit"), kind, _FOLDED)
+
+    def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
         commits = self._commits()
-        if label and any(commit.label == label for commit in commits):
+        if label not in ("", _FOLDED) and any(commit.label == label for commit in commits):
             return
         number = int(commits[-1].number) + 1 if commits else 0
         commit = _Commit(f"{number:010d}", kind, label, attempt=uuid4().hex[:12])
         path = f"{self._path}/{commit.folder}"
-        rows.write.partitionBy(*partition_by).parquet(path)
+        if self._partition_by:
+            rows = rows.hint("rebalance", *self._partition_by)
+        if self._key:
+            rows = rows.sortWithinPartitions(*dict.fromkeys([*self._partition_by, *self._key]))
+        rows.write.partitionBy(*self._partition_by).parquet(path)
         Folder(self._spark, path).create_text(_MARKER, rows.schema.toNullable().json())
 
     def _commits(self) -> list[_Commit]:
@@ -126,9 +157,14 @@ class StoredTable:
         return [_Commit(*folder.removeprefix("commit=").split(".")) for folder in folders]
 
     def _current_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        last_whole = max((i for i, commit in enumerate(commits) if commit.kind == "whole"), default=0)
-        return commits[last_whole:]
+        current = []
+        for commit in self._commits():
+            if commit.kind == "whole":
+                current = []
+            elif commit.label == _FOLDED:
+                current = [earlier for earlier in current if earlier.kind != commit.kind]
+            current.append(commit)
+        return current
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ("city_id",)) -> DataFrame:

@@ -1,10 +1,17 @@
-"""The bytes of one vector tile with a single layer (Mapbox Vector Tile specification 2.1)."""
+"""Vector tiles with a single layer (Mapbox Vector Tile specification 2.1), encoded column by column.
 
-import struct
-from collections.abc import Iterable
-from itertools import groupby
+The fields of a layer may come in any order. So each feature is encoded by itself, followed by its own values, and a
+tile is those bytes joined and wrapped.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 EXTENT = 4096
+DRAWING = "struct<is_polygon: boolean, commands: binary>"
 
 # The specification's protocol buffer field numbers, geometry types and drawing commands.
 _TILE_LAYER = 3
@@ -14,89 +21,106 @@ _VALUE_STRING, _VALUE_DOUBLE, _VALUE_INTEGER = 1, 3, 6
 _POINT, _POLYGON = 1, 3
 _MOVE_TO, _LINE_TO, _CLOSE_PATH = 1, 2, 7
 
-Pixel = tuple[int, int]
-
 
-def encode_tile(layer: str, features: Iterable[dict]) -> bytes:
-    """Encode features that have ``properties``, a ``centre`` and, optionally, ``shapes``, all in tile pixels.
+def draw(features: pa.Array) -> pa.Array:
+    """The ``DRAWING`` of each list of shapes, in tile pixels, whose last shape is the feature's centre alone.
 
-    A feature whose shapes have no area at this zoom is drawn as a point at its centre, so none is lost.
+    Outlines run clockwise and holes the other way. A feature without an area is drawn as a point at its centre.
     """
-    keys: dict[str, int] = {}
-    values: dict[bytes, int] = {}
-    encoded = []
-    for feature in features:
-        tags = []
-        for key, value in feature["properties"].items():
-            if value is not None:
-                tags += [keys.setdefault(key, len(keys)), values.setdefault(_value(value), len(values))]
-        rings = [ring for shape in feature.get("shapes", ()) for ring in _wound_rings(shape)]
-        commands = _commands(rings or [[tuple(feature["centre"])]])
-        encoded.append(
-            _text(_FEATURE_TAGS, _varints(tags))
-            + _number(_FEATURE_TYPE, _POLYGON if rings else _POINT)
-            + _text(_FEATURE_GEOMETRY, _varints(commands))
-        )
-    fields = [
-        _number(_LAYER_VERSION, 2),
-        _text(_LAYER_NAME, layer.encode()),
-        *(_text(_LAYER_FEATURE, feature) for feature in encoded),
-        *(_text(_LAYER_KEY, key.encode()) for key in keys),
-        *(_text(_LAYER_VALUE, value) for value in values),
-        _number(_LAYER_EXTENT, EXTENT),
+    shapes, rings = features.flatten(), features.flatten().flatten()
+    feature_of, shape_of, ring_of = map(_parents, (features, shapes, rings))
+    at = np.stack([axis.to_numpy() for axis in rings.flatten().flatten()], axis=1)
+
+    sizes = np.bincount(ring_of, minlength=len(rings))
+    first = (np.cumsum(sizes) - sizes)[ring_of]
+    place = np.arange(len(at)) - first
+    before = at[first + (place - 1) % sizes[ring_of]]
+    area = np.bincount(ring_of, before[:, 0] * at[:, 1] - at[:, 0] * before[:, 1], len(rings))
+    turn = np.where(np.diff(shape_of, prepend=-1) > 0, 1, -1)
+    is_drawn = (area != 0) & (np.bincount(shape_of, turn * np.abs(area))[shape_of] > 0)
+    is_polygon = np.bincount(feature_of[shape_of], is_drawn, len(features)) > 0
+
+    owner = feature_of[shape_of[ring_of]]
+    is_dot = (np.diff(owner, append=len(features)) > 0) & ~is_polygon[owner]
+    order = first + np.where((area * turn < 0)[ring_of], sizes[ring_of] - 1 - place, place)
+    order = order[(is_dot | is_drawn[ring_of] & (at != before).any(axis=1))[order]]
+    commands = _commands(at[order], ring_of[order], owner[order])
+    return pa.StructArray.from_arrays([pa.array(is_polygon), commands], ["is_polygon", "commands"])
+
+
+def encode_features(drawings: pa.Array, properties: pa.Array, earlier_values: pa.Array) -> pa.Array:
+    """Each feature with the values of its properties that are not null, given how many precede them in the tile."""
+    columns = properties.flatten()
+    is_present = np.stack([column.is_valid().to_numpy(zero_copy_only=False) for column in columns], axis=1)
+    value = earlier_values.to_numpy()[:, None] + np.cumsum(is_present, axis=1) - 1
+    tags = np.stack([np.nonzero(is_present)[1], value[is_present]], axis=1).ravel()
+    is_polygon, commands = drawings.flatten()
+    feature = _joined(
+        _text(_FEATURE_TAGS, _varints(tags, 2 * is_present.sum(axis=1))),
+        _number(_FEATURE_TYPE, pc.if_else(is_polygon, _POLYGON, _POINT).to_numpy()),
+        _text(_FEATURE_GEOMETRY, commands),
+    )
+    values = (pc.if_else(column.is_valid(), _text(_LAYER_VALUE, _values(column)), b"") for column in columns)
+    return _joined(_text(_LAYER_FEATURE, feature), *values)
+
+
+def encode_tiles(layer: str, keys: Sequence[str], features: pa.Array) -> pa.Array:
+    """Whole tiles from their joined features, whose properties have these keys."""
+    head = [
+        *_number(_LAYER_VERSION, np.array([2])),
+        *_number(_LAYER_EXTENT, np.array([EXTENT])),
+        *_text(_LAYER_NAME, pa.array([layer], pa.binary())),
+        *_text(_LAYER_KEY, pa.array(keys, pa.binary())),
     ]
-    return _text(_TILE_LAYER, b"".join(fields))
+    return _text(_TILE_LAYER, _joined(*head, features))
+
+
+def _parents(lists: pa.Array) -> np.ndarray:
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
 
 
-def _wound_rings(shape: list) -> list[list[Pixel]]:
-    """The rings that have an area, without repeated vertices; the outline runs clockwise and holes the other way."""
-    rings = []
-    for number, vertices in enumerate(shape):
-        ring = [pixel for pixel, _ in groupby(map(tuple, [*vertices, vertices[0]]))]
-        area = sum(ax * by - bx * ay for (ax, ay), (bx, by) in zip(ring, ring[1:]))
-        if area:
-            rings.append(ring[:-1] if (area > 0) == (number == 0) else ring[:0:-1])
-        elif number == 0:
-            break
-    return rings
+def _commands(at: np.ndarray, path: np.ndarray, owner: np.ndarray) -> pa.Array:
+    """For each owner, the commands that visit its vertices path by path."""
+    opens, closes = np.diff(path, prepend=-1) != 0, np.diff(path, append=-1) != 0
+    is_second = np.roll(opens, 1) & ~opens
+    cursor = np.where((np.diff(owner, prepend=-1) == 0)[:, None], np.roll(at, 1, axis=0), 0)
+    lead = np.where(opens, _MOVE_TO | 1 << 3, _LINE_TO | (np.bincount(path)[path] - 1) << 3)
+    numbers = np.column_stack([lead, _zigzag(at - cursor), np.full(len(at), _CLOSE_PATH | 1 << 3)])
+    is_used = np.column_stack([opens | is_second, np.ones(at.shape, bool), closes & ~opens])
+    return _varints(numbers[is_used], np.bincount(owner, is_used.sum(axis=1)).astype(int))
 
 
-def _commands(paths: list[list[Pixel]]) -> list[int]:
-    commands, cursor = [], (0, 0)
-    for path in paths:
-        moves = [_zigzag(to - start) for a, b in zip([cursor, *path], path) for start, to in zip(a, b)]
-        commands += [_MOVE_TO | 1 << 3, *moves[:2]]
-        if len(path) > 1:
-            commands += [_LINE_TO | (len(path) - 1) << 3, *moves[2:], _CLOSE_PATH | 1 << 3]
-        cursor = path[-1]
-    return commands
+def _values(column: pa.Array) -> pa.Array:
+    if pa.types.is_integer(column.type):
+        return _number(_VALUE_INTEGER, _zigzag(column.fill_null(0).to_numpy().astype(np.int64)))
+    if pa.types.is_float64(column.type):
+        return _joined(bytes([_VALUE_DOUBLE << 3 | 1]), column.fill_null(0).view(pa.binary(8)).cast(pa.binary()))
+    return _text(_VALUE_STRING, column.fill_null("").cast(pa.binary()))
 
 
-def _value(value: str | int | float) -> bytes:
-    if isinstance(value, str):
-        return _text(_VALUE_STRING, value.encode())
-    if isinstance(value, int):
-        return _number(_VALUE_INTEGER, _zigzag(value))
-    return struct.pack("<Bd", _VALUE_DOUBLE << 3 | 1, value)
+def _zigzag(numbers: np.ndarray) -> np.ndarray:
+    return numbers << 1 ^ numbers >> 63
 
 
-def _zigzag(number: int) -> int:
-    return number << 1 ^ number >> 63
+def _number(field: int, numbers: np.ndarray) -> pa.Array:
+    return _joined(bytes([field << 3]), _varints(numbers))
 
 
-def _number(field: int, number: int) -> bytes:
-    return _varints([field << 3, number])
+def _text(field: int, payloads: pa.Array) -> pa.Array:
+    return _joined(bytes([field << 3 | 2]), _varints(pc.binary_length(payloads).to_numpy()), payloads)
 
 
-def _text(field: int, payload: bytes) -> bytes:
-    return _varints([field << 3 | 2, len(payload)]) + payload
+def _joined(*parts: pa.Array | pa.Scalar | bytes) -> pa.Array:
+    return pc.binary_join_element_wise(*parts, b"")
 
 
-def _varints(numbers: Iterable[int]) -> bytes:
-    packed = bytearray()
-    for number in numbers:
-        while number > 0x7F:
-            packed.append(number & 0x7F | 0x80)
-            number >>= 7
-        packed.append(number)
-    return bytes(packed)
+def _varints(numbers: np.ndarray, counts: np.ndarray | None = None) -> pa.Array:
+    """The numbers in groups of seven bits: one number per row, or as many in each row as ``counts`` says."""
+    rest = numbers.astype(np.uint64)[:, None] >> np.arange(0, 64, 7, dtype=np.uint64)
+    goes_on, is_used = rest > 0x7F, rest > 0
+    is_used[:, 0] = True
+    data = (rest.astype(np.uint8) & 0x7F | goes_on.astype(np.uint8) << 7)[is_used]
+    offsets = np.append(0, np.cumsum(is_used.sum(axis=1))).astype(np.int32)
+    if counts is not None:
+        offsets = offsets[np.append(0, np.cumsum(counts))]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])

@@ -1,5 +1,7 @@
 """What single edits mean: the access of edited buildings, and stops that open, close or move."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,8 +10,10 @@ from cityreach.domain.features import FEATURE_KEY, buildings_of, rules_met
 from cityreach.domain.versions import edit_versions, history, place_versions, snapshot_versions
 from cityreach.functions.geometry import distance
 from cityreach.operators.ranking import with_adjacent
+from cityreach.operators.skew import lookup_table
+from cityreach.session import side_by_side
 from cityreach.sources.inputs import empty_table, read_input, read_inputs
-from cityreach.sources.scratch import materialize, output_folder
+from cityreach.sources.scratch import materialize, materialize_with, output_folder
 from cityreach.sources.tables import StoredTable
 from cityreach.streaming.feeds import BATCHES, catch_up, open_feed
 
@@ -20,14 +24,22 @@ MOVED_BEYOND = 100
 def stream_building_access(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """The transit and green access of every edit that creates or changes a building, appended once as it arrives."""
+    """The transit and green access of every edit that creates or changes a building, appended once as it arrives.
+
+    A run files the stops and green spaces by city once, and a batch reads only those of its own cities.
+    """
     work_dir = f"{output_folder(spark, output_dir)}/building_access"
-    stops, green = read_inputs(spark, data_dir, "transport_stops", "green_spaces")
-    table = StoredTable(spark, f"{work_dir}/table")
+    sources = read_inputs(spark, data_dir, "transport_stops", "green_spaces")
+    table = StoredTable(spark, f"{work_dir}/table", partition_by=())
+    filed = [StoredTable(spark, output_folder(spark, None)) for _ in sources]
+    side_by_side(spark, *(partial(sites.replace, rows) for sites, rows in zip(filed, sources)))
 
     def score(edits: DataFrame) -> DataFrame:
         buildings = buildings_of(place_versions(edit_versions(edits), "building"))
-        located = materialize(buildings.select("edit_id", *FEATURE_KEY, "bldg_x", "bldg_y"))
+        located, seen = materialize_with(
+            buildings.select("edit_id", *FEATURE_KEY, "bldg_x", "bldg_y"), cities=F.collect_set("city_id")
+        )
+        stops, green = (sites.read().where(F.col("city_id").isin(*seen["cities"])) for sites in filed)
         return measure_access(located, stops, green).select("edit_id", *FEATURE_KEY, *ACCESS_COLUMNS)
 
     feed = open_feed(spark, "feature_edits", data_dir, work_dir, batches)
@@ -41,19 +53,21 @@ def stream_stop_changes(
 ) -> DataFrame:
     """The edits in which a stop of some mode "opened", "closed" or "moved", compared with the version before.
 
-    A version that arrives late changes what its successor is compared with. So every version is logged, and a batch
-    works out anew the reports of the stops that it touches.
+    A version that arrives late changes what its successor is compared with. So every version is logged, with no more
+    than its number and time unless it is a stop. A batch reads the log of the features that it touches, from the
+    partitions of its cities, and works out anew the reports of those that ever were stops.
     """
     work_dir = f"{output_folder(spark, output_dir)}/stop_changes"
-    versions = StoredTable(spark, f"{work_dir}/versions")
-    reports = StoredTable(spark, f"{work_dir}/table", [*FEATURE_KEY, "version"])
+    versions = StoredTable(spark, f"{work_dir}/versions", FEATURE_KEY)
+    reports = StoredTable(spark, f"{work_dir}/table", [*FEATURE_KEY, "version"], partition_by=())
     snapshot = snapshot_versions(read_input(spark, data_dir, "map_features"))
-    versions.append(place_versions(snapshot, "stop"), label="snapshot")
+    versions.replace(place_versions(snapshot, "stop"), label="snapshot")
 
     def update(edits: DataFrame, label: str) -> None:
         versions.append(place_versions(edit_versions(edits), "stop"), label)
-        touched_stops = versions.read(matching=edits.select(*FEATURE_KEY)).where("size(rules) > 0")
-        log = materialize(versions.read(matching=touched_stops.select(*FEATURE_KEY)))
+        touched = materialize(versions.read(matching=edits.select(*FEATURE_KEY)))
+        stops = touched.where("size(rules) > 0").select(*FEATURE_KEY).distinct()
+        log = touched.join(lookup_table(stops), FEATURE_KEY, "left_semi")
         reports.merge(_reports(log), label)
 
     catch_up(open_feed(spark, "feature_edits", data_dir, work_dir, batches), work_dir, update)

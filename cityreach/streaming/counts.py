@@ -81,7 +81,7 @@ def stream_layer_counts(
     are never recounted. The features' current versions are a stored table, because they are as many as the map has.
     """
     work_dir = f"{output_folder(spark, output_dir)}/layer_counts"
-    features = StoredTable(spark, f"{work_dir}/features", FEATURE_KEY, partition_by=())
+    features = StoredTable(spark, f"{work_dir}/features", FEATURE_KEY)
     figures = StoredTable(spark, f"{work_dir}/table", partition_by=())
     snapshot = snapshot_versions(read_input(spark, data_dir, "map_features"))
     features.replace(place_versions(snapshot, *LAYERS), label="snapshot")

@@ -1,12 +1,17 @@
 """Input tables as streams, and running a stream until it has caught up."""
 
 import math
+import posixpath
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cityreach.domain.versions import by_arrival
+from cityreach.session import stream_settings
 from cityreach.sources.folders import Folder
 from cityreach.sources.inputs import empty_table, input_path, read_input
+from cityreach.sources.scratch import materialize
 from cityreach.sources.tables import StoredTable
 
 # The number of micro-batches in which a backlog is worked off.
@@ -19,30 +24,31 @@ def open_feed(spark: SparkSession, name: str, data_dir: str, work_dir: str, batc
     """Stream an input table so that what is there now comes in about ``batches`` micro-batches.
 
     A folder is streamed in place, and files added to it later are picked up by the next run. A table in a single
-    file cannot be taken in portions, so its rows are first laid out unchanged as several files below ``work_dir``.
+    file cannot be taken in portions, so whenever it has changed, its new rows are laid out as files in ``work_dir``.
     """
     table = read_input(spark, data_dir, name)
     path = input_path(data_dir, name)
-    if Folder(spark, path).exists():
-        files = len(table.inputFiles())
-    else:
-        files = batches * max(1, table.rdd.getNumPartitions())
-        portions = StoredTable(spark, f"{work_dir}/_{name}_feed", partition_by=())
-        portions.replace(table.repartition(files, table.columns[0]), label="portions")
-        path = portions.latest_folder()
-    per_batch = min(_MAX_FILES_PER_BATCH, math.ceil(files / batches))
+    if not Folder(spark, path).exists():
+        marker = f"_seen-{Folder(spark, data_dir).stamp(posixpath.basename(path))}"
+        path = f"{work_dir}/_{name}_feed"
+        if not Folder(spark, path).has(marker):
+            _lay_out_new_rows(table, path, batches)
+            Folder(spark, path).create_text(marker, "")
+    files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
+    per_batch = min(_MAX_FILES_PER_BATCH, max(1, math.ceil(files / batches)))
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch).parquet(path)
 
 
 def catch_up(stream: DataFrame, work_dir: str, handle: Callable[[DataFrame, str], None], mode: str = "append") -> None:
     """Pass every outstanding micro-batch to ``handle``, with a label that is the same if the batch is repeated."""
-    query = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
-        .option("checkpointLocation", f"{work_dir}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+    with stream_settings(stream.sparkSession):
+        query = (
+            stream.writeStream.outputMode(mode)
+            .foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
+            .option("checkpointLocation", f"{work_dir}/_checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
     try:
         query.awaitTermination()
     finally:
@@ -55,6 +61,22 @@ def keep_aggregate(aggregate: DataFrame, work_dir: str, key: list[str]) -> DataF
     The groups carry whole totals, so merging a batch twice does no harm.
     """
     spark = aggregate.sparkSession
-    table = StoredTable(spark, f"{work_dir}/table", key)
+    table = StoredTable(spark, f"{work_dir}/table", key, partition_by=())
     catch_up(aggregate, work_dir, lambda changed, _: table.merge(changed), mode="update")
     return table.read() if table.exists() else empty_table(spark, aggregate.schema)
+
+
+def _lay_out_new_rows(table: DataFrame, path: str, portions: int) -> None:
+    """Append the rows whose id, the first column, is not at ``path`` yet; edits in their order of arrival.
+
+    Rows with the same id are copies, so a run that stops midway leaves nothing that the next would lose or repeat.
+    """
+    spark, row_id = table.sparkSession, table.columns[0]
+    if Folder(spark, path).exists():
+        table = materialize(table.join(spark.read.schema(table.schema).parquet(path), row_id, "left_anti"))
+    if "received_at" in table.columns:
+        parts = by_arrival(table, portions)
+    else:
+        parts = [table.where(F.pmod(F.xxhash64(row_id), F.lit(portions)) == number) for number in range(portions)]
+    for part in parts:
+        part.write.mode("append").parquet(path)

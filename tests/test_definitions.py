@@ -1,26 +1,14 @@
 """Every job that SQL can state returns exactly what its SQL states, and every job copes with empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-
 import pytest
 
 from cityreach.catalog import all_jobs
 from cityreach.definitions import has_definition
-from tests.support import assert_same_rows, frame, stated_result, write_tables
+from tests.support import assert_same_rows, frame, started_jobs, stated_result, write_tables
 
 JOBS = all_jobs()
 
 
-@contextmanager
-def started_jobs(request, run):
-    """Start the jobs of the selected tests that use a fixture. On small tables, one job leaves most cores idle."""
-    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
-    with ThreadPoolExecutor(4) as pool:
-        yield {name: pool.submit(run, name) for name in dict.fromkeys(test.callspec.params["name"] for test in tests)}
-        pool.shutdown(cancel_futures=True)
-
-
 @pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
 def tables(request):
     return request.getfixturevalue(request.param)
@@ -35,7 +23,8 @@ def results(request, spark, tables):
 @pytest.fixture(scope="module")
 def results_of_nothing(request, spark, tmp_path_factory):
     empty_dir = write_tables(tmp_path_factory.mktemp("empty"))
-    required = {"publish_unfinished_cities": [str(tmp_path_factory.mktemp("site"))]}
+    with_folder = ("publish_unfinished_cities", "update_published_cities", "import_archive")
+    required = {name: [str(tmp_path_factory.mktemp("folder"))] for name in with_folder}
     with started_jobs(request, lambda name: JOBS[name](spark, empty_dir, *required.get(name, [])).collect()) as running:
         yield running
 

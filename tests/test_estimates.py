@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cityreach.functions.projection import FLATTENING, SEMI_MAJOR_AXIS, project_point
+from cityreach.operators.cover import polygon_cover
 from cityreach.plans.green.shapes import green_cover_dissolved
 from cityreach.plans.ingest.tags import tag_profile_approx
 from cityreach.plans.reports.areas import building_lon_lat
@@ -156,3 +157,20 @@ def test_distortion_equals_that_of_a_short_step_east(spark, data_dir):
         means = (area, area / own.scale**2, distance, distance / own.scale)
         expected.append((city, own.scale.min(), own.scale.max(), *(values.mean() for values in means)))
     assert_same_rows(projection_distortion(spark, data_dir), expected)
+
+
+def test_cover_keeps_its_bound_on_strips_at_any_angle_gardens_beside_a_forest_and_piles(spark):
+    def rectangle(x, y, length, width, angle=0.0):
+        cos, sin = math.cos(angle), math.sin(angle)
+        corners = ((x, y), (x + length, y), (x + length, y + width), (x, y + width))
+        return [[[(7e5 + along * cos - across * sin, 66e5 + along * sin + across * cos) for along, across in corners]]]
+
+    angles = (0, 0.2, 0.399, 0.4, 0.4001, 0.9, math.pi / 2, 0.4 + math.pi / 2)
+    cases = [([rectangle(0, 0, *size, angle)], math.prod(size)) for size in ((2000, 5), (1000, 21)) for angle in angles]
+    cases.append(([rectangle(0, 8 * n, 3000, 3, 0.4) for n in range(40)], 360_000))
+    cases.append(([rectangle(-9000, 0, 8000, 8000), *(rectangle(30 * n, 0, 9, 9) for n in range(50))], 64_004_050))
+    cases.append(([rectangle(n, 0, 2000, 41, 0.4) for n in range(30)], 2029 * 41))
+    rows = [(city, n, "Polygon", shapes) for city, case in enumerate(cases) for n, shapes in enumerate(case[0])]
+    schema = "city_id int, id int, geom_type string, shapes array<array<array<struct<x: double, y: double>>>>"
+    found = dict(polygon_cover(spark.createDataFrame(rows, schema), ["city_id"], "id", 0.01, 500.0).collect())
+    assert found == pytest.approx({case: area for case, (_, area) in enumerate(cases)}, rel=0.01, abs=500)

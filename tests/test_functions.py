@@ -10,7 +10,7 @@ from cityreach.functions.dates import utc_date, utc_month
 from cityreach.functions.geometry import geometry_status, line_length, vertex_count
 from cityreach.functions.numbers import finite, plain_number, ratio
 from cityreach.functions.projection import project_point, scale_factor, unproject_point, web_pixel
-from cityreach.functions.tags import resolve_tags
+from cityreach.functions.tags import resolve_tags, tags_from_columns
 from cityreach.functions.years import age_period, construction_year, year_in_text
 from cityreach.operators.shapes import measure_shapes
 from cityreach.sources.schemas import SHAPES
@@ -151,3 +151,8 @@ def test_dates_ignore_the_session_time_zone(spark):
     instants = [datetime(2025, 1, 31, 23, 59, tzinfo=UTC), datetime(1969, 12, 31, 23, 59, 59, 500, tzinfo=UTC)]
     found = evaluate(session, F.array(utc_date("v"), utc_month("v")), "timestamp", instants)
     assert found == [[date(2025, 1, 31), date(2025, 1, 1)], [date(1969, 12, 31), date(1969, 12, 1)]]
+
+
+def test_tags_can_come_as_one_column_per_key(spark):
+    wide = spark.sql("SELECT 'yes' AS building, 1931 AS `built.year`, double('NaN') AS height, NULL AS `addr:street`")
+    assert wide.select(tags_from_columns(*wide.columns)).first()[0] == {"building": "yes", "built.year": "1931"}

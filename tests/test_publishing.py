@@ -2,19 +2,31 @@
 
 import json
 import logging
+import math
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from cityreach.cli import main
-from cityreach.plans.publishing.exports import export_building_geojson, publish_unfinished_cities, rank_cities
-from cityreach.plans.publishing.runs import analyze_all_cities, analyze_one_city
-from cityreach.sources.inputs import read_input
+from cityreach.functions.names import escape_name, unescape_name
+from cityreach.plans.publishing.archives import import_archive
+from cityreach.plans.publishing.exports import (
+    export_building_geojson,
+    export_city_metrics_json,
+    publish_city_index,
+    publish_unfinished_cities,
+    rank_cities,
+)
+from cityreach.plans.publishing.runs import analyze_all_cities, analyze_one_city, update_published_cities
+from cityreach.sources.inputs import SourceError, read_input
 from cityreach.sources.site import DOCUMENT_FIELDS, Site
 from cityreach.sources.tables import StoredTable
-from tests.odd_tables import odd_tables, polygon
+from tests.odd_tables import day, odd_tables, polygon
 from tests.support import assert_same_rows, frame, stated_result
 
+HOUSE = {"building": "yes"}
 PROPERTIES = [
     "id",
     "building_area",
@@ -38,7 +50,7 @@ def file_states(folder: Path) -> dict[str, int]:
 def test_all_cities_then_one(spark, odd_dir, make_tables, tmp_path, caplog):
     caplog.set_level(logging.INFO, "cityreach")
     metrics = frame(analyze_all_cities(spark, odd_dir, str(tmp_path))).set_index("city_id")
-    stems = {1: "city_id=1/varnhollow", 2: "city_id=2/åby-öst", 3: "city_id=3/varnhollow"}
+    stems = {1: "city_id=1/varnhollow", 2: "city_id=2/åby%2Föst", 3: "city_id=3/varnhollow"}
     before = file_states(tmp_path)
     assert set(before) == {stem + ending for stem in stems.values() for ending in (".geojson", "_city_metrics.json")}
     for city, stem in stems.items():
@@ -54,10 +66,121 @@ def test_all_cities_then_one(spark, odd_dir, make_tables, tmp_path, caplog):
     assert sorted(summary.city_id[summary.status == "no_buildings"]) == [4, 5, 6]
     assert "Skipped Empty, Estrany (city 5)" in caplog.text and "Analysed city_id=1" in caplog.text
 
-    one_house = [(1, 1, 1, {"building": "yes"}, None, *polygon(0, 0))]
+    one_house = [(1, 1, 1, HOUSE, None, *polygon(0, 0))]
     analyze_one_city(spark, make_tables(cities=odd_tables()["cities"], map_features=one_house), str(tmp_path))
     assert len(strict_json(tmp_path / f"{stems[1]}.geojson")["features"]) == 1
     assert {path.split("/")[0] for path, _ in file_states(tmp_path).items() ^ before.items()} == {"city_id=1"}
+    refreshed = frame(StoredTable(spark, f"{tmp_path}/_run_summary").read())
+    assert_same_rows(refreshed.query("city_id > 1"), summary.query("city_id > 1"))
+    assert refreshed.query("city_id == 1").analyzed_buildings.tolist() == [1]
+    assert Site(spark, str(tmp_path)).entries().keys() == stems.keys()
+
+    export_city_metrics_json(spark, make_tables(buildings=[("b", 2, 0.0, 0.0, 77.0, None)]), str(tmp_path))
+    assert all(list(strict_json(path)) == list(DOCUMENT_FIELDS) for path in tmp_path.glob("*/*_city_metrics.json"))
+    assert set(file_states(tmp_path)) == set(before)
+    assert_same_rows(Site(spark, str(tmp_path)).read_documents().select("city_id", "avg_building_area"), [(2, 77.0)])
+
+
+def test_the_index_leads_to_all_files_of_each_city(spark, make_tables, tmp_path):
+    cities = [(1, "Ås, North"), (2, "../Up*, North"), (3, "ÅS, South"), (5, ", Nameless"), (6, "No Houses")]
+    buildings = [(f"b{city}", city, 5.0, -7.0, 1.0, None) for city in (2, 3, 4, 5)]
+    buildings += [(f"a{number}", 1, float(number), -2.0 * number, 1.0, None) for number in range(60)]
+    data_dir = make_tables(cities=[(*city, None) for city in cities], buildings=buildings)
+    found = publish_city_index(spark, data_dir, str(tmp_path), features_per_file=20)
+    lone = (1, 1, 1, 1, 5.0, 5.0, -7.0, -7.0)
+    expected = [
+        (5, ", Nameless", "", 1, "city_id=5", *lone),
+        (2, "../Up*, North", "../up*", 2, "city_id=2", *lone),
+        (4, None, "4", 3, "city_id=4", *lone),
+        (1, "Ås, North", "ås", 4, "city_id=1", 3, 60, 60, 60, 0.0, 59.0, -118.0, 0.0),
+        (3, "ÅS, South", "ås", 5, "city_id=3", *lone),
+    ]
+    assert_same_rows(found, expected)
+    index = strict_json(tmp_path / "index.json")["cities"]
+    assert {path for city in index for path in (city["document"], *city["geojson"])} == set(file_states(tmp_path))
+
+    # This entry names a file that was never written, on purpose.
+    index[0]["geojson"].append("city_id=5/lost.geojson")
+    (tmp_path / "index.json").write_text(json.dumps({"cities": index}))
+    with pytest.raises(SourceError, match="missing.*lost.geojson"):
+        Site(spark, str(tmp_path)).read_features()
+
+
+def test_any_name_is_one_visible_path_segment_and_can_be_read_back(spark):
+    names = ["", "%", "..", "_a_b", "a/b\\c", "100% + more", "%2F", "x\n[1]", "Åby 😀"]
+    escaped = escape_name(F.col("value"))
+    found = spark.createDataFrame(names, "string").select(escaped, unescape_name(escaped)).collect()
+    assert [name for _, name in found] == names
+    assert all(segment[0] not in "._" and not set(segment) & set("/\\[\n") for segment, _ in found)
+
+
+def test_an_update_republishes_only_edited_cities_and_all_at_once(spark, make_tables, tmp_path, monkeypatch):
+    edits = [
+        (1, 11, 1, 1, "create", day(1), day(1), HOUSE, *polygon(50, 0)),
+        (2, 2, 2, 2, "delete", day(1), day(1), None, None, None),
+        (3, 3, 3, 1, "delete", day(1), day(1), None, None, None),
+        (4, 4, 4, 1, "create", day(1), day(1), HOUSE, *polygon(0, 0)),
+    ]
+    data_dir = make_tables(
+        cities=[(city, f"Town {city}", None) for city in (1, 2, 3, 4)],
+        map_features=[(city, city, 1, HOUSE, None, *polygon(0, 0)) for city in (1, 2, 3)],
+        feature_edits=edits * 2,
+    )
+    site = Site(spark, str(tmp_path))
+    analyze_all_cities(spark, data_dir, site.path)
+    before, entries = file_states(tmp_path), site.entries()
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Site, "_replace_index", stop)
+        update_published_cities(spark, data_dir, site.path)
+    assert site.entries() == entries and before.items() < file_states(tmp_path).items()
+
+    report = update_published_cities(spark, data_dir, site.path).where("metric = 'total_buildings'").drop("metric")
+    assert_same_rows(
+        report, [(1, "rewritten", 1, 2), (2, "withdrawn", 1, None), (3, "untouched", 1, 1), (4, "added", None, 1)]
+    )
+    assert_same_rows(site.read_features().select("city_id", "properties.id"), [(1, "1"), (1, "11"), (3, "3"), (4, "4")])
+    summary = StoredTable(spark, f"{tmp_path}/_run_summary").read().select("city_id", "analyzed_buildings")
+    assert_same_rows(summary, [(1, 2), (2, 0), (3, 1), (4, 1)])
+    assert site.entries()[3] == entries[3]
+    assert all(file_states(tmp_path)[path] == before[path] for path in (entries[3].document, *entries[3].geojson))
+
+    everything = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
+    assert set(frame(update_published_cities(spark, data_dir, site.path)).action) == {"untouched"}
+    assert {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")} == everything
+
+
+def test_an_older_archive_is_identified_repaired_and_ranked(spark, odd_dir, tmp_path, caplog):
+    def collection(*properties):
+        features = [{"geometry": {"coordinates": [1, 2]}, "properties": own} for own in properties]
+        return json.dumps({"features": features})
+
+    # The files are made up for this test, with the faults of older writers, and one is cut off on purpose.
+    files = {
+        "ÅBY%2FÖST/a.geojson": collection({"year_built": 1900.0, "green_distance": math.inf}, {"year_built": math.nan}),
+        "ÅBY%2FÖST/b.geojson": collection({"year_built": 1950, "green_distance": 3}, {"year_built": 0}),
+        "ÅBY%2FÖST/a_city_metrics.json": '{"avg_transport_distance": 90, "avg_building_year": NaN}',
+        "Varnhollow/varnhollow_city_metrics.json": '{"avg_transport_distance": 40.5}',
+        "New Town+/new town+.geojson": '{"features": [{"prop',
+        "New Town+/new town+_city_metrics.json": '{"avg_transport_distance": Infinity}',
+    }
+    archive = tmp_path / "archive"
+    for name, text in files.items():
+        (archive / name).parent.mkdir(parents=True, exist_ok=True)
+        (archive / name).write_text(text)
+    expected = [
+        ("ÅBY/ÖST", 1, 2, "Åby/Öst, North, Estrany", 4, 3, 1925.0, 1950.0, 90.0, 2),
+        ("Varnhollow", 2, None, None, 0, 0, None, None, 40.5, 1),
+        ("New Town+", 0, None, None, 0, 0, None, None, None, None),
+    ]
+    assert_same_rows(import_archive(spark, odd_dir, str(archive), str(tmp_path)), expected)
+    assert "Varnhollow matches 2 cities" in caplog.text and "+.geojson: it cannot be read" in caplog.text
+    assert {str(path.relative_to(archive)): path.read_text() for path in archive.glob("*/*")} == files
+    assert StoredTable(spark, f"{tmp_path}/imported_buildings").read().where("town = 'ÅBY/ÖST'").count() == 4
+    assert StoredTable(spark, f"{tmp_path}/imported_metrics").read().where("avg_building_year = 1925").count() == 1
 
 
 @pytest.mark.parametrize("place_name", ["varnhollow, estrany", "Empty, Estrany"])
@@ -103,21 +226,18 @@ def test_older_documents_are_ranked_too(spark, odd_dir, tmp_path):
     assert_same_rows(ranks.dropna(subset="value").select("city_id", "metric", "city_rank", "cities_ranked"), expected)
 
 
-def test_a_stopped_run_is_completed_without_redoing_finished_cities(spark, odd_dir, tmp_path, monkeypatch):
-    mark_finished, waves = Site.mark_finished, []
-
-    def stop_in_the_second_wave(site, cities, run):
-        waves.append({row.city_id for row in cities.collect()})
-        if len(waves) == 2:
-            raise InterruptedError
-        mark_finished(site, cities, run)
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Site, "mark_finished", stop_in_the_second_wave)
-        publish_unfinished_cities(spark, odd_dir, str(tmp_path), waves=2)
-    finished, unfinished = waves
+def test_a_stopped_run_is_completed_without_redoing_finished_cities(spark, odd_dir, tmp_path):
+    # A folder in the place of one city's document makes its write fail.
+    obstacle = tmp_path / "city_id=3/3_city_metrics.json"
+    obstacle.mkdir(parents=True)
+    with pytest.raises(PythonException):
+        publish_unfinished_cities(spark, odd_dir, str(tmp_path))
+    obstacle.rmdir()
+    finished = set(frame(Site(spark, str(tmp_path)).finished_cities()).city_id)
+    unfinished = set(stated_result(odd_dir, "city_metrics").city_id) - finished
+    assert finished and 3 in unfinished
     # This file is cut off on purpose.
-    next(tmp_path.glob(f"city_id={min(unfinished)}/*.geojson")).write_text('{"type":"FeatureCollection","fea')
+    (tmp_path / "city_id=3/3.geojson").write_text('{"type":"FeatureCollection","fea')
     after_stop = file_states(tmp_path)
 
     report = frame(publish_unfinished_cities(spark, odd_dir, str(tmp_path)))

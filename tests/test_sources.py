@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cityreach.plans.ingest.geometry import validate_features
 from cityreach.plans.ingest.layers import extract_city_layers, load_flat_tables
 from cityreach.plans.reports.cities import analyze_with_missing_sources, city_metrics
+from cityreach.sources.files import Target, write_files
 from cityreach.sources.inputs import SourceError, read_input
 from cityreach.sources.scratch import materialize, shared_folder
 from cityreach.sources.tables import StoredTable, store
@@ -72,6 +73,34 @@ def test_merges_insert_update_and_delete_also_across_a_rewrite(spark, tmp_path):
     assert_same_rows(before, [(1, 1, "a"), (1, 2, "b"), (2, 3, "c")])
 
 
+def test_a_batch_opens_only_the_partitions_of_its_cities(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), key=["city_id", "id"])
+    table.replace(rows(spark, (1, 1, "a"), (1, 2, "b"), (2, 1, "c")))
+    table.merge(rows(spark, (1, 1, "a2"), (2, 1, "c2")))
+    # The files of the other city are damaged on purpose, so that opening one would fail.
+    for path in tmp_path.glob("*/city_id=2/*.parquet"):
+        path.write_text("not Parquet")
+    assert_same_rows(table.read(matching=rows(spark, (1, 1, "")).drop("text")), [(1, 1, "a2")])
+
+
+@pytest.mark.parametrize("write", [StoredTable.merge, StoredTable.append])
+def test_small_changes_are_folded_without_rewriting_the_table(spark, tmp_path, write):
+    table = StoredTable(spark, str(tmp_path), key=["id"], max_merges=2)
+    expected = [(1, number, "row") for number in range(9)]
+    table.replace(rows(spark, *expected[:5]))
+    for row in expected[5:]:
+        write(table, rows(spark, row))
+    assert_same_rows(table.read(), expected)
+    assert len(list(tmp_path.glob("commit=*.whole.*"))) == 1
+    assert len(table.read().inputFiles()) == 3
+
+
+def test_a_task_that_cannot_see_the_output_folder_fails(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Target, "create", lambda target: None)
+    with pytest.raises(PySparkException, match="not shared with the executors"):
+        write_files(spark.sql("SELECT 'a' AS path, 'b' AS content"), f"{tmp_path}/elsewhere")
+
+
 def test_a_labelled_write_is_applied_once_and_a_failed_one_not_at_all(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.append(rows(spark, (1, 1, "a")), "batch-0")

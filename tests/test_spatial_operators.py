@@ -70,9 +70,10 @@ def test_sites_within(points, sites, grid):
     assert_same_rows(sites_within(points, sites, 205, grid).select(*PAIR), PAIRS[PAIRS.distance <= 205][PAIR])
 
 
-def test_points_around_sites_in_and_out_of_crowds(points, sites):
+@pytest.mark.parametrize("crowd", [1, 20])
+def test_points_around_sites_in_and_out_of_crowds(points, sites, crowd):
     counts = PAIRS.query("distance <= 205").groupby("site").size().rename("around")
-    found = with_points_around(sites, points, 205, "around", Grid(crowd=20))
+    found = with_points_around(sites, points, 205, "around", Grid(crowd=crowd))
     assert_same_rows(found.select(*SITES.columns, "around"), SITES.join(counts, on="site").fillna(0))
 
 

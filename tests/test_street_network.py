@@ -1,5 +1,6 @@
 """Connectivity, walks and centrality against all-pairs shortest routes."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -7,11 +8,14 @@ import pandas as pd
 import pytest
 
 from cityreach.functions.projection import project_point
-from cityreach.operators.centrality import local_centrality
+from cityreach.operators import routing
+from cityreach.operators.centrality import form_crews, local_centrality
 from cityreach.operators.routing import routes_within
+from cityreach.plans.streets.blocks import street_blocks
 from cityreach.plans.streets.network import street_betweenness, street_components
-from cityreach.plans.streets.walking import station_walksheds, walking_distance_to_stop
+from cityreach.plans.streets.walking import station_walksheds, walking_distance_to_green, walking_distance_to_stop
 from cityreach.sources.inputs import read_input
+from cityreach.sources.tables import StoredTable
 from tests.support import assert_same_rows, distances, frame, positions, read_table, stated_result
 
 
@@ -123,6 +127,77 @@ def test_station_walksheds(spark, data_dir, graphs):
     assert_same_rows(station_walksheds(spark, data_dir), expected)
 
 
+def to_outline(places, starts, ends):
+    """Each place's distance to the nearest of the edges, and whether they enclose it by the even-odd rule."""
+    along, offset = ends - starts, places[:, None] - starts
+    share = ((offset * along).sum(axis=2) / np.maximum((along**2).sum(axis=1), 1e-300)).clip(0, 1)
+    side = along[:, 0] * offset[..., 1] - along[:, 1] * offset[..., 0]
+    crosses = ((starts[:, 1] > places[:, 1:]) != (ends[:, 1] > places[:, 1:])) & ((side > 0) == (along[:, 1] > 0))
+    return np.linalg.norm(offset - share[..., None] * along, axis=2).min(axis=1), crosses.sum(axis=1) % 2 == 1
+
+
+def to_feature(places, edges):
+    """Each place's distance to a mapped feature, 0 inside it."""
+
+    def measure(own):
+        return to_outline(places, own[["x", "y"]].to_numpy(), own[["x2", "y2"]].to_numpy())
+
+    apart, _ = measure(edges)
+    for _, shape in edges[edges.closed].groupby("shape_no"):
+        outline, *holes = (measure(ring)[1] for _, ring in shape.groupby("ring_no"))
+        apart[outline & ~np.any(holes, axis=0)] = 0
+    return apart
+
+
+def test_walking_distance_to_green(spark, data_dir, graphs):
+    spaces = stated_result(data_dir, "prepare_green_spaces")[["city_id", "feature_id"]].drop_duplicates()
+    edges = stated_result(data_dir, "feature_segments").merge(spaces)
+    homes = stated_result(data_dir, "prepare_buildings").merge(stated_result(data_dir, "green_edge_distance"))
+    expected = []
+    for city, buildings in homes.groupby("city_id"):
+        graph = graphs.get(city) or Graph(np.empty(0), np.empty((0, 2)), np.empty((0, 0)))
+        last_legs = np.full(len(graph.ids), np.inf)
+        for _, space in edges[edges.city_id == city].groupby("feature_id"):
+            apart = np.where(np.isfinite(graph.links).any(axis=0), to_feature(graph.places, space), np.inf)
+            nearest = apart == apart.min(initial=1000)
+            is_entrance = apart <= 50 if (apart <= 50).any() else nearest & (nearest.cumsum() == 1)
+            last_legs[is_entrance] = np.minimum(last_legs, apart)[is_entrance]
+        to_green = graph.walks(last_legs)
+        for building, legs in zip(buildings.itertuples(), graph.attach(positions(buildings, "bldg"))):
+            walk = 0 if building.edge_distance <= 0.001 else (legs + to_green).min(initial=np.inf)
+            node = next(iter(graph.ids[np.isfinite(legs)]), None)
+            expected.append((city, building.feature_id, node, walk if walk <= 1000 else None, building.edge_distance))
+    assert_same_rows(walking_distance_to_green(spark, data_dir), expected)
+
+
+def test_street_blocks(spark, data_dir, graphs, tmp_path):
+    all_buildings = read_table(data_dir, "buildings")
+    expected, outlines = [], {}
+    for city, graph in graphs.items():
+        buildings = all_buildings[all_buildings.city_id == city]
+        unused = set(zip(*np.nonzero(np.isfinite(graph.links))))
+        while unused:
+            ring, link = [], min(unused)
+            while link in unused:
+                unused.remove(link)
+                ring.append(link[0])
+                angles = np.arctan2(*(graph.places - graph.places[link[1]]).T[::-1])
+                clockwise = sorted(np.flatnonzero(np.isfinite(graph.links[link[1]])), key=lambda way: -angles[way])
+                link = link[1], clockwise[(clockwise.index(link[0]) + 1) % len(clockwise)]
+            starts, ends = graph.places[ring], graph.places[np.roll(ring, -1)]
+            area = np.linalg.det(np.stack([starts, ends], axis=1) - starts[0]).sum() / 2
+            if area > 1:
+                apart, is_inside = to_outline(positions(buildings, "bldg"), starts, ends)
+                built, name = buildings.building_area[is_inside | (apart == 0)], tuple(graph.ids[ring[:2]])
+                perimeter = np.linalg.norm(ends - starts, axis=1).sum()
+                expected.append((*name, city, len(ring), perimeter, area, len(built), built.sum(), built.sum() / area))
+                outlines[name] = list(map(tuple, starts))
+    assert expected
+    assert_same_rows(street_blocks(spark, data_dir, str(tmp_path)), expected)
+    stored = StoredTable(spark, f"{tmp_path}/street_blocks").read().collect()
+    assert {(block.from_node, block.to_node): block.outline for block in stored} == outlines
+
+
 @pytest.fixture(scope="module")
 def lattice(spark):
     """Square blocks, where many routes are equally short, and one short link between two far corners."""
@@ -135,17 +210,50 @@ def lattice(spark):
     return Graph(np.arange(len(places)), places, links), spark.createDataFrame(arcs).checkpoint()
 
 
-@pytest.mark.parametrize("max_tile_arcs", [20, 1000])
-def test_routes_across_many_small_or_overfull_tiles(spark, lattice, max_tile_arcs):
+@pytest.mark.parametrize("task_rows", [1, 20])
+def test_routes_across_many_small_patches(spark, lattice, task_rows):
     graph, arcs = lattice
     seeds = [(1, 0, 0.0), (2, 17, 30.0), (2, 4, 250.0), (3, 9, 501.0)]
     routes = [(source, node, start + graph.routes[at, node]) for source, at, start in seeds for node in graph.ids]
     shortest = pd.DataFrame(routes, columns=["source", "node", "distance"]).groupby(["source", "node"]).min()
     expected = shortest.query("distance <= 500").reset_index()
     seeds = spark.createDataFrame(seeds, "source bigint, node bigint, distance double")
-    assert_same_rows(routes_within(arcs, seeds, 500, tile_size=200.0, max_tile_arcs=max_tile_arcs), expected)
+    assert_same_rows(routes_within(arcs, seeds, 500, task_rows), expected)
 
 
 def test_equally_short_routes_share_their_betweenness(lattice):
     graph, arcs = lattice
-    assert_same_rows(local_centrality(arcs, 400.0, crew_size=4), list(graph.centrality(400)))
+    assert_same_rows(local_centrality(arcs, 400.0, crew_size=40, max_arcs=110), list(graph.centrality(400)))
+
+
+@pytest.fixture(scope="module")
+def dense_core(spark):
+    """A grid of 60 by 60 nodes with links of 10 m. A third of it is squeezed into one square of 60 m."""
+    nodes = spark.range(3600).selectExpr("1L AS city_id", "id AS tail", "id DIV 60 AS i", "id % 60 AS j")
+    return (
+        nodes.selectExpr("*", "stack(4, i + 1, j, i - 1, j, i, j + 1, i, j - 1) AS (k, l)", "IF(i < 20, 1D, 200D) AS s")
+        .where("least(k, l) >= 0 AND greatest(k, l) < 60")
+        .selectExpr("city_id", "tail", "60 * k + l AS head", "10D AS length", "s * i AS x", "s * j AS y")
+        .checkpoint()
+    )
+
+
+def test_a_dense_core_takes_small_tasks_and_few_passes(spark, dense_core, monkeypatch):
+    largest, search_tasks = [], routing._search_tasks
+
+    def measured(*arguments):
+        tasks = search_tasks(*arguments)
+        largest.append(frame(tasks.groupBy("patch", "part").count())["count"].max())
+        return tasks
+
+    monkeypatch.setattr(routing, "_search_tasks", measured)
+    routes = frame(routes_within(dense_core, spark.sql("SELECT 0L source, 0L node, 0D distance"), 2000, task_rows=2000))
+    assert len(routes) == 3600 and (routes.distance == 10 * (routes.node // 60 + routes.node % 60)).all()
+    # The far corner is 118 arcs away, and the core has 4,700 arcs.
+    assert len(largest) <= 12 and max(largest) <= 2200
+
+
+def test_crews_are_cut_until_the_arcs_in_their_range_fit(dense_core):
+    crews, usable = form_crews(dense_core, 30.0, crew_size=20_000, max_arcs=3000)
+    assert crews.count() == 3600
+    assert frame(usable.groupBy("crew").count())["count"].max() <= 3000

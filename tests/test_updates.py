@@ -12,6 +12,7 @@ from cityreach.sources.schemas import SCHEMAS
 from cityreach.sources.tables import StoredTable
 from cityreach.streaming.changes import stream_building_access, stream_stop_changes
 from cityreach.streaming.counts import stream_age_distribution, stream_edit_activity, stream_layer_counts
+from cityreach.streaming.feeds import catch_up, open_feed
 from tests.odd_tables import day, odd_tables, point
 from tests.support import assert_same_rows, frame, stated_result, write_table
 
@@ -110,3 +111,40 @@ def test_a_stream_resumes_after_a_clean_end_and_after_a_crash(
     expected = stated_result(odd_dir, job.__name__)
     assert_same_rows(job(spark, data_dir, output_dir), expected)
     assert_same_rows(job(spark, data_dir, output_dir), expected)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [stream_age_distribution, stream_edit_activity, stream_building_access, stream_layer_counts, stream_stop_changes],
+)
+def test_a_stream_takes_up_the_new_rows_of_a_single_file(spark, odd_dir, make_tables, tmp_path, job):
+    tables, feed = odd_tables(), "buildings" if job is stream_age_distribution else "feature_edits"
+    data_dir = make_tables(**tables | {feed: tables[feed][::2]})
+    job(spark, data_dir, str(tmp_path), batches=1)
+    write_table(Path(data_dir, f"{feed}.parquet"), feed, tables[feed])
+    assert_same_rows(job(spark, data_dir, str(tmp_path), batches=1), stated_result(odd_dir, job.__name__))
+
+
+def test_batches_follow_the_arrival_and_keep_their_state_off_the_heap_in_any_session(spark, make_tables, tmp_path):
+    provider, on_heap = "spark.sql.streaming.stateStore.providerClass", "HDFSBackedStateStoreProvider"
+    session = spark.newSession()
+    session.conf.set(provider, f"org.apache.spark.sql.execution.streaming.state.{on_heap}")
+    edits = [(number, 1, 1, number, "delete", day(0), day(6 - number), None, None, None) for number in range(6)]
+    feed = open_feed(session, "feature_edits", make_tables(feature_edits=edits), str(tmp_path), batches=3)
+    seen = []
+    catch_up(feed.dropDuplicates(["edit_id"]), str(tmp_path), lambda batch, _: seen.append(set(frame(batch).edit_id)))
+    assert seen == [{5, 4}, {3, 2}, {1, 0}]
+    assert list(tmp_path.rglob("*.changelog")) and not list(tmp_path.rglob("*.delta"))
+    assert session.conf.get(provider).endswith(on_heap)
+
+
+def test_static_sites_are_filed_once_for_all_batches(spark, odd_dir, monkeypatch):
+    filed, replace = [], StoredTable.replace
+
+    def noted(table, rows):
+        filed.append(rows.columns[0])
+        replace(table, rows)
+
+    monkeypatch.setattr(StoredTable, "replace", noted)
+    stream_building_access(spark, odd_dir, batches=2)
+    assert sorted(filed) == ["green_id", "stop_id"]

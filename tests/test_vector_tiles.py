@@ -4,11 +4,12 @@ import math
 import struct
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from cityreach.plans.publishing.tiles import building_vector_tiles
-from cityreach.sources.vector_tile import encode_tile
-from tests.odd_tables import square
+from cityreach.sources.vector_tile import draw, encode_features, encode_tiles
+from tests.odd_tables import at, square
 from tests.support import frame, stated_result
 
 
@@ -77,26 +78,28 @@ def signed_area(ring: list[tuple[int, int]]) -> float:
 
 
 def test_rings_are_wound_as_the_format_demands_and_flat_shapes_become_points():
-    outline, hole = [[0, 0], [0, 9], [9, 9], [9, 0], [0, 0]], [[2, 2], [4, 2], [4, 2], [4, 4], [2, 4]]
-    figures = {"id": "é", "year": -3, "area": 0.1, "gone": None}
-    features = [
-        {"properties": figures, "centre": [4, 4], "shapes": [[outline, hole]]},
-        {"properties": {"id": "flat"}, "centre": [-5, 5000], "shapes": [[[[1, 1], [2, 2]]]]},
-    ]
-    name, ((properties, rings), (_, dot)) = read_tile(encode_tile("buildings", features))
+    outline, hole = [(0, 0), (0, 9), (9, 9), (9, 0), (0, 0)], [(2, 2), (4, 2), (4, 2), (4, 4), (2, 4)]
+    shapes = [[[outline, hole], [(4, 4)]], [[[(1, 1), (2, 2)]], [[]], [(-5, 5000)]]]
+    vertex = pa.struct({"x": pa.int64(), "y": pa.int64()})
+    drawings = draw(pa.array([[*own, [centre]] for *own, centre in shapes], pa.list_(pa.list_(pa.list_(vertex)))))
+    figures = pa.array([{"id": "é", "year": -3, "area": 0.1, "gone": None}, {"id": "flat", "gone": 1}])
+    features = b"".join(encode_features(drawings, figures, pa.array([0, 3])).to_pylist())
+    (tile,) = encode_tiles("buildings", figures.type.names, pa.array([features])).to_pylist()
+    name, ((properties, rings), (_, dot)) = read_tile(tile)
     assert (name, properties) == ("buildings", {"id": "é", "year": -3, "area": 0.1})
     assert [(len(ring), signed_area(ring)) for ring in rings] == [(4, 81), (4, -4)]
     assert dot == [[(-5, 5000)]]
 
 
 def test_every_building_is_on_every_zoom_with_its_figures(spark, odd_dir, tmp_path):
-    tiles = frame(building_vector_tiles(spark, odd_dir, str(tmp_path), features_per_tile=20))
+    tiles = frame(building_vector_tiles(spark, odd_dir, str(tmp_path), features_per_task=20))
     buildings = stated_result(odd_dir, "prepare_buildings")
-    assert tiles.part.max() > 0
+    assert tiles.features.max() > 20
 
     drawn, summed = {}, Counter()
     for tile in tiles.itertuples():
-        layer, features = read_tile((tmp_path / tile.path).read_bytes())
+        path = tmp_path / f"city_id={tile.city_id}/{tile.zoom}/{tile.tile_x}/{tile.tile_y}.mvt"
+        layer, features = read_tile(path.read_bytes())
         assert (layer, len(features)) == (tile.layer, tile.features)
         for properties, _ in features:
             if tile.zoom == 14:
@@ -114,16 +117,25 @@ def test_every_building_is_on_every_zoom_with_its_figures(spark, odd_dir, tmp_pa
         assert properties["transit_modes"] == result.nearby_modes
 
 
-def test_a_footprint_lies_in_the_same_place_in_every_tile_that_it_touches(spark, make_tables, tmp_path):
-    ring = square(0, 0, 2000)
-    data_dir = make_tables(map_features=[(1, 1, 1, {"building": "yes"}, None, "Polygon", [[ring]])])
-    size = 4096 * 2**14
-    corners = {
-        (int(size * (lon + 180) / 360), int(size * (1 - math.asinh(math.tan(math.radians(lat))) / math.pi) / 2))
-        for lon, lat in ring
-    }
-    tiles = building_vector_tiles(spark, data_dir, str(tmp_path), min_zoom=14).collect()
-    assert {(tile.tile_x, tile.tile_y) for tile in tiles} >= {(x // 4096, y // 4096) for x, y in corners}
+def test_large_footprints_are_clipped_to_every_tile_that_they_cover(spark, make_tables, tmp_path):
+    def pixels(ring):
+        size = 4096 * 2**18
+        return [
+            (int(size * (lon + 180) / 360), int(size * (1 - math.asinh(math.tan(math.radians(lat))) / math.pi) / 2))
+            for lon, lat in ring
+        ]
+
+    hall, yard = [[at(0, 0), at(900, 0), at(900, 60), at(0, 60)]], [square(0, 0, 600), square(50, 50, 500)]
+    features = [(n, n, 1, {"building": "yes"}, None, "Polygon", [rings]) for n, rings in enumerate((hall, yard))]
+    tiles = building_vector_tiles(spark, make_tables(map_features=features), str(tmp_path), 18, 18).collect()
+    areas, dots = Counter(), Counter()
     for tile in tiles:
-        _, [(_, [outline])] = read_tile((tmp_path / tile.path).read_bytes())
-        assert {(4096 * tile.tile_x + x, 4096 * tile.tile_y + y) for x, y in outline} == corners
+        _, [(_, rings)] = read_tile((tmp_path / tile.path).read_bytes())
+        assert all(-64 <= pixel <= 4160 for ring in rings for vertex in ring for pixel in vertex)
+        inside = [[tuple(min(max(pixel, 0), 4096) for pixel in vertex) for vertex in ring] for ring in rings]
+        areas[tile.city_id] += sum(map(signed_area, inside))
+        dots[tile.city_id] += len(rings[0]) == 1
+    (hall_area,), (outer, hole) = ([abs(signed_area(pixels(ring))) for ring in rings] for rings in (hall, yard))
+    assert areas == {0: hall_area, 1: outer - hole}
+    # The centroid of the ring of houses lies in its yard, where the building is counted and shown as a point.
+    assert (dots[0], dots[1], sum(tile.buildings for tile in tiles)) == (0, 1, 2)
