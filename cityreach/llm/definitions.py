@@ -49,7 +49,9 @@ WITH texts AS (
     FROM (SELECT doc_id AS id, false AS is_item, text FROM documents
           UNION ALL SELECT item_id, true, text FROM benchmark)
 ),
-tokens AS (SELECT id AS doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts WHERE NOT is_item),
+tokens AS (
+    SELECT id AS doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts WHERE NOT is_item
+),
 windows AS (
     SELECT row_number() OVER () AS window_id, id AS item_id, words[head:head + 12] AS words
     FROM (SELECT id, words, unnest(range(1, greatest(len(words) - 11, 2))) AS head FROM texts WHERE is_item)
@@ -64,7 +66,8 @@ rarest AS (
 ),
 wanted AS MATERIALIZED (
     SELECT *, origin + slot + shift AS place
-    FROM (SELECT doc_id, window_id, place - slot AS origin, unnest([-1, 0, 1]) AS shift FROM tokens JOIN rarest USING (word))
+    FROM (SELECT doc_id, window_id, place - slot AS origin, unnest([-1, 0, 1]) AS shift
+          FROM tokens JOIN rarest USING (word))
     JOIN slots USING (window_id)
 ),
 matches AS (
@@ -92,8 +95,8 @@ WITH RECURSIVE texts AS (
     FROM documents
 ),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))])
-        AS shingle
+    SELECT DISTINCT doc_id,
+           unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
     FROM texts WHERE len(words) > 0
 ),
 sizes AS (SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),

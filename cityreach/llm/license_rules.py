@@ -26,7 +26,8 @@ LEGAL_STEMS = (
     "gpl",
 )
 
-_UNDER = r"(?:under|subject to|governed by|license identifier|^license) (?:the terms (?:and conditions )?of )?(?:the |an? )?"
+_GRANTING = "(?:under|subject to|governed by|license identifier|^license)"
+_UNDER = f"{_GRANTING} (?:the terms (?:and conditions )?of )?(?:the |an? )?"
 _PUBLISHER = r"(?: as published by the free software foundation)?(?: either)?"
 _COMMONS = r"(?:cc|creative commons|https? creativecommons org licenses) (?:by|attribution)"
 _NONCOMMERCIAL, _SHARE_ALIKE, _NO_DERIVATIVES = "(?:nc|non ?commercial)", "(?:sa|share ?alike)", r"(?:nd|no ?deriv\w+)"

@@ -28,7 +28,7 @@ _NORMAL_FORM = (
 def scan_licenses(
     docs: DataFrame, sentences: Mapping[str, str] = SENTENCES, rules: Sequence[Rule] = RULES
 ) -> DataFrame:
-    """For each ``doc_id`` the ``sentence_ids`` of its ``text`` in order, the ``licenses`` they state and a ``category``.
+    """For each ``doc_id`` the ``sentence_ids`` of its ``text``, the ``licenses`` they state and a ``category``.
 
     Sentences without a legal word are passed over. One that speaks of a licence or of redistribution but is not
     known is ``unknown``, and breaks the sequence around it. The category is the most restrictive one among the

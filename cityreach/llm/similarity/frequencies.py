@@ -46,7 +46,9 @@ def _keys(tokens: np.ndarray, bucket_bits: int) -> np.ndarray:
     return tokens >> (32 - bucket_bits)
 
 
-def _parcels(block: np.ndarray, bucket: np.ndarray, keys: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> pa.Table:
+def _parcels(
+    block: np.ndarray, bucket: np.ndarray, keys: np.ndarray, counts: np.ndarray, offsets: np.ndarray
+) -> pa.Table:
     return pa.table(
         {
             "block": block.astype(np.int64),

@@ -10,7 +10,8 @@ are never shuffled. Instead a set visits a block in which it has candidates, in
 """
 
 import math
-from functools import partial
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from cityreach.llm.corpus import drop_documents, keep_documents, store_table
 from cityreach.llm.similarity.frequencies import PARCELS, count_in_block, count_in_bucket, look_up
 from cityreach.llm.similarity.shingles import shingle_sets
 from cityreach.llm.similarity.signatures import Similarity, prefix_signatures
-from cityreach.llm.similarity.verification import spanning_links
+from cityreach.llm.similarity.verification import Link, Meeting
 from cityreach.operators.components import with_components
 from cityreach.operators.skew import broadcast_if_small, hot_keys, lookup_table, salt
 from cityreach.sources.scratch import materialize, materialize_with
@@ -33,6 +34,7 @@ _SETS = (
 )
 # What a row weighs beyond its content, which bounds the number of tiny rows in a block.
 _ROW_BYTES = 400
+_LINKS_PER_BATCH = 100_000
 
 
 def near_duplicates(docs: DataFrame, rule: Similarity = Similarity(), block_bytes: int = 4 << 20) -> DataFrame:
@@ -41,16 +43,10 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity(), block_byte
     A text that is null or has no words has no shingles and is a group of its own. Null is the largest id.
     ``block_bytes`` bounds what a task holds at once, and does not affect the result.
     """
-    if rule.width < 1 or not 0 < rule.percent <= 100:
-        raise ValueError("width must be positive, and percent between 1 and 100")
-    sets = _signed_sets(docs, rule, block_bytes)
-    residents, _ = _into_blocks(sets.where("bytes > 0"), "anchor", "node", F.col("bytes"), 2 * block_bytes)
-    postings = residents.select("node", "block", "size", "bytes", F.inline("postings"))
-    meet = partial(_meet, rule=rule, block_bytes=2 * block_bytes)
-
+    sets, residents, postings = _index(docs, rule, block_bytes)
     cells = _cells_of_shared_signatures(postings)
     leaders = cells.where("block != leader_block").selectExpr("leader AS node", "block", "leader_bytes AS bytes")
-    links = meet(residents.withColumn("component", F.col("node")), leaders, among_residents=True)
+    links = _meet(residents, leaders, Meeting.spanning_links, rule, block_bytes, among_residents=True)
     pieces = lookup_table(with_components(residents.select("node"), "node", links, ["block"]))
 
     members = materialize(
@@ -60,12 +56,28 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity(), block_byte
         .withColumn("is_stray", F.col("component") != F.col("leading"))
         .drop("leader", "leading")
     )
-    involved = residents.join(lookup_table(members.select("node", "component").distinct()), "node")
-    links = meet(involved, _visits_of_strays(members), among_residents=False)
+    involved = residents.drop("component").join(lookup_table(members.select("node", "component").distinct()), "node")
+    strays = _visits(members, F.expr("is_stray AND target != block"))
+    links = _meet(involved, strays, Meeting.spanning_links, rule, block_bytes, among_residents=False)
     groups = with_components(pieces.toDF("node", "piece"), "piece", links, ["block"])
     return _with_first_document(sets, groups.select("node", "component"))
 
 
+def similar_pairs(
+    docs: DataFrame, rule: Similarity = Similarity(), block_bytes: int = 4 << 20
+) -> tuple[DataFrame, DataFrame]:
+    """Every link (``a``, ``b``, ``similarity``) between nodes, once, and for each row its ``doc`` and ``node``.
+
+    A node stands for equal texts, so exact copies are not expanded into pairs. Near copies are, which is quadratic
+    in a large group of them; ``near_duplicates`` finds the same groups without that cost.
+    """
+    sets, residents, postings = _index(docs, rule, block_bytes)
+    visits = _visits(postings.withColumn("component", F.col("node")), F.expr("target > block"))
+    links = _meet(residents, visits, Meeting.all_links, rule, block_bytes, among_residents=True)
+    members = sets.select("node", "text_hash", F.explode("doc_ids").alias("doc_id"))
+    return links.drop("block"), members.select(F.struct("doc_id", "text_hash").alias("doc"), "node")
+
+
 def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """One row of each group, unchanged: that with the smallest ``doc_id``, and only once if it is repeated."""
     surplus, totals = materialize_with(
@@ -78,6 +90,16 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
     return kept.union(keep_documents(docs, surplus.where("doc = first")).dropDuplicates(["doc_id", "text"]))
 
 
+def _index(docs: DataFrame, rule: Similarity, block_bytes: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All sets; those that can have a link, each in its ``block`` and as a ``component`` of its own; their postings."""
+    if rule.width < 1 or not 0 < rule.percent <= 100:
+        raise ValueError("width must be positive, and percent between 1 and 100")
+    sets = _signed_sets(docs, rule, block_bytes)
+    residents, _ = _into_blocks(sets.where("bytes > 0"), "anchor", "node", F.col("bytes"), block_bytes)
+    postings = residents.select("node", "block", "size", "bytes", F.inline("postings"))
+    return sets, residents.withColumn("component", F.col("node")), postings
+
+
 def _into_blocks(rows: DataFrame, key: str, row_id: str, size: Column, block_bytes: int) -> tuple[DataFrame, int]:
     """Add ``block``, and give the number of blocks. A key's rows stay together unless they would crowd a block."""
     part_bytes = block_bytes / 2
@@ -151,44 +173,55 @@ def _cells_of_shared_signatures(postings: DataFrame) -> DataFrame:
     return lookup_table(
         postings.groupBy("signature", "block")
         .agg(F.max(rank).alias("rank"), *(F.max_by(name, rank).alias(name) for name in own))
-        .withColumns({"best": F.max(F.struct("rank", *own, "block")).over(signature), "n": F.count("*").over(signature)})
-        .where("n > 1")
+        .withColumn("best", F.max(F.struct("rank", *own, "block")).over(signature))
+        .withColumn("blocks", F.count("*").over(signature))
+        .where("blocks > 1")
         .selectExpr("signature", "block", "best.node leader", "best.block leader_block", "best.bytes leader_bytes")
     )
 
 
-def _visits_of_strays(members: DataFrame) -> DataFrame:
-    """For each stray, the other blocks where a set of another component has its signature and may be within reach."""
+def _visits(members: DataFrame, is_wanted: Column) -> DataFrame:
+    """For postings, the wanted ``target`` blocks where a set of another component has the signature within reach."""
     cells = members.groupBy("signature", F.col("block").alias("target")).agg(
         F.when(F.min("component") == F.max("component"), F.min("component")).alias("sole_component"),
         F.min("size").alias("least_size"),
         F.max("reach").alias("most_reach"),
     )
     return (
-        members.where("is_stray")
-        .join(cells, "signature")
-        .where("block != target AND NOT component <=> sole_component AND least_size <= reach AND size <= most_reach")
+        members.join(cells, "signature")
+        .where(is_wanted)
+        .where("NOT component <=> sole_component AND least_size <= reach AND size <= most_reach")
         .selectExpr("node", "target AS block", "bytes")
     )
 
 
-def _meet(sets: DataFrame, visits: DataFrame, among_residents: bool, rule: Similarity, block_bytes: int) -> DataFrame:
-    """Links (``a``, ``b``) from each ``block``'s residents and visitors. Too many visitors come in several parts."""
+def _meet(
+    sets: DataFrame,
+    visits: DataFrame,
+    find: Callable[[Meeting], Iterator[Link]],
+    rule: Similarity,
+    block_bytes: int,
+    among_residents: bool,
+) -> DataFrame:
+    """The links among each ``block``'s residents and visitors. Too many visitors come in several parts."""
     visits = materialize(visits.distinct())
     crowded = hot_keys(visits.groupBy("block").agg(F.sum("bytes").alias("load")), ["block"], "load", block_bytes)
     sets = sets.select("node", "block", "component", "size", "tokens", "postings")
     visits, residents = salt(visits, sets, crowded)
     visitors = sets.drop("block").join(lookup_table(visits.drop("bytes")), "node")
 
-    def link(met: pa.Table) -> pa.Table:
-        links = spanning_links(met, rule, among_residents and met["part"][0].as_py() == 0)
-        return links.append_column("block", pa.repeat(met["block"][0], len(links)))
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = pa.Table.from_batches(list(batches))
+        links = find(Meeting(met, rule, among_residents and met["part"][0].as_py() == 0))
+        while found := list(islice(links, _LINKS_PER_BATCH)):
+            columns = [*map(pa.array, zip(*found)), pa.repeat(met["block"][0], len(found))]
+            yield pa.record_batch(columns, ["a", "b", "similarity", "block"])
 
     return (
         residents.withColumn("is_visitor", F.lit(False))
         .unionByName(visitors.withColumn("is_visitor", F.lit(True)))
         .groupBy("block", "part")
-        .applyInArrow(link, "a long, b long, block long")
+        .applyInArrow(link, "a long, b long, similarity double, block long")
     )
 
 

@@ -1,5 +1,6 @@
-"""Which of the sets in one task are connected, found without comparing all pairs of a group."""
+"""The exact comparison of the sets that meet in one task."""
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -8,56 +9,77 @@ import pyarrow as pa
 from cityreach.llm.batches import expand, run_starts, unpack
 from cityreach.llm.similarity.signatures import Similarity
 
+# Two sets by their names, and their Jaccard similarity.
+Link = tuple[int, int, float]
 
-def spanning_links(sets: pa.Table, rule: Similarity, among_residents: bool) -> pa.Table:
-    """Verified links (``a``, ``b``) between the sets' ``component``s, just enough to connect whatever is similar.
+
+class Meeting:
+    """Sets with an inverted index of their signatures. A set is known by the name in its ``component`` column.
 
     Visitors are compared with residents, and residents with each other if asked. Candidates share a signature and are
-    within each other's reach there. Every set first tries the leaders of its signatures, the sets with the greatest
-    reach for their size. It then scans a signature's whole list only if it is still apart from that leader: of two
-    sets that are not connected, at least one is. Pairs that are already connected are never compared.
+    within each other's reach there. A signature's list starts with its leader, the set that reaches farthest for its
+    size and so is likeliest to link to the others.
     """
-    tokens, token_offsets = unpack(sets["tokens"], np.uint64)
-    tokens = np.split(tokens, token_offsets[1:-1])
-    size, is_visitor, names = (sets[name].to_numpy() for name in ("size", "is_visitor", "component"))
-    component = names.copy()
-
-    postings = sets["postings"].combine_chunks()
-    offsets = postings.offsets.to_numpy() - postings.offsets[0].as_py()
-    signature, reach = (field.to_numpy() for field in postings.flatten().flatten())
-    owner = np.repeat(np.arange(len(sets)), np.diff(offsets))
-    index = np.lexsort((-reach / size[owner], signature))
-    is_head = run_starts(signature[index])
-    heads = np.flatnonzero(is_head)
-    lengths, list_of = np.diff(heads, append=len(index)), np.empty(len(index), np.int64)
-    list_of[index] = np.cumsum(is_head) - 1
-    leader = owner[index[heads]]
-
-    links, is_scanned = [], np.zeros(len(index), bool)
-    for whole_lists in (False, True):
-        for one, (start, end) in enumerate(pairwise(offsets.tolist())):
-            own = start + np.flatnonzero(component[leader[list_of[start:end]]] != component[one])
-            if not len(own):
-                continue
-            theirs = heads[list_of[own]]
-            if whole_lists:
-                is_scanned[own] = True
-                probe, step = expand(lengths[list_of[own]] - 1)
-                own, theirs = own[probe], theirs[probe] + step + 1
-            theirs = index[theirs]
-            others = owner[theirs]
-            is_candidate = (size[others] <= reach[own]) & (size[one] <= reach[theirs]) & ~is_scanned[theirs]
-            if is_visitor[one] or not among_residents:
-                is_candidate &= is_visitor[others] != is_visitor[one]
-            for other in np.unique(others[is_candidate]).tolist():
-                if component[other] == component[one]:
-                    continue
-                if size[other] <= rule.reach(_overlap(tokens[one], tokens[other]), size[one]):
-                    links.append((names[one], names[other]))
-                    component[component == component[one]] = component[other]
-    a, b = np.array(links, np.int64).reshape(-1, 2).T
-    return pa.table({"a": a, "b": b})
-
-
-def _overlap(one: np.ndarray, other: np.ndarray) -> int:
-    return np.count_nonzero(other.take(other.searchsorted(one), mode="clip") == one)
+
+    def __init__(self, sets: pa.Table, rule: Similarity, among_residents: bool):
+        self._rule, self._among_residents = rule, among_residents
+        self._name, self._size, self._is_visitor = (sets[n].to_numpy() for n in ("component", "size", "is_visitor"))
+        tokens, offsets = unpack(sets["tokens"], np.uint64)
+        self._tokens = np.split(tokens, offsets[1:-1])
+
+        postings = sets["postings"].combine_chunks()
+        signature, self._reach = (field.to_numpy() for field in postings.flatten().flatten())
+        self._offsets = postings.offsets.to_numpy() - postings.offsets[0].as_py()
+        self._owner = np.repeat(np.arange(len(sets)), np.diff(self._offsets))
+        self._index = np.lexsort((-self._reach / self._size[self._owner], signature))
+        # For each posting, where its signature's list starts in the index and how long it is.
+        heads = np.flatnonzero(run_starts(signature[self._index]))
+        own_list = np.searchsorted(signature[self._index[heads]], signature)
+        self._head, self._length = heads[own_list], np.diff(heads, append=len(signature))[own_list]
+        self._has_scanned = np.zeros(len(signature), bool)
+
+    def spanning_links(self) -> Iterator[Link]:
+        """Just enough links to connect whatever is similar. Sets that are already connected are never compared.
+
+        Every set first tries the leaders of its signatures. It then scans a whole list only if it is still apart from
+        that leader: of two sets that are not connected, at least one is.
+        """
+        component, leader = self._name.copy(), self._owner[self._index[self._head]]
+        for whole_lists in (False, True):
+            for one, (start, end) in enumerate(pairwise(self._offsets.tolist())):
+                postings = start + np.flatnonzero(component[leader[start:end]] != component[one])
+                for other in self._candidates(one, postings, whole_lists):
+                    if component[other] != component[one] and (link := self._verify(one, other)):
+                        component[component == component[one]] = component[other]
+                        yield link
+
+    def all_links(self) -> Iterator[Link]:
+        """Every similar pair, once."""
+        for one, (start, end) in enumerate(pairwise(self._offsets.tolist())):
+            for other in self._candidates(one, np.arange(start, end), whole_lists=True):
+                if link := self._verify(one, other):
+                    yield link
+
+    def _candidates(self, one: int, postings: np.ndarray, whole_lists: bool) -> list[int]:
+        """The leaders or members of the postings' lists that may link to the set and have not yet tried it."""
+        if not len(postings):
+            return []
+        step = 0
+        if whole_lists:
+            self._has_scanned[postings] = True
+            probe, step = expand(self._length[postings])
+            postings = postings[probe]
+        theirs = self._index[self._head[postings] + step]
+        others = self._owner[theirs]
+        may_link = (self._size[others] <= self._reach[postings]) & (self._size[one] <= self._reach[theirs])
+        if self._is_visitor[one] or not self._among_residents:
+            may_link &= self._is_visitor[others] != self._is_visitor[one]
+        return np.unique(others[may_link & ~self._has_scanned[theirs]]).tolist()
+
+    def _verify(self, one: int, other: int) -> Link | None:
+        ours, theirs = self._tokens[one], self._tokens[other]
+        overlap = np.count_nonzero(theirs.take(theirs.searchsorted(ours), mode="clip") == ours)
+        union = self._size[one] + self._size[other] - overlap
+        if 100 * overlap < self._rule.percent * union:
+            return None
+        return *sorted((self._name[one], self._name[other])), overlap / union

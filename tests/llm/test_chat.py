@@ -37,7 +37,8 @@ def test_round_trip_of_texts_full_of_control_strings(spark, template):
     found = format_chats(turns(spark, rows), template).select(
         "conv_id", parse_chat(formatted, template), trained_text(formatted, spans, template)
     )
-    expected = {conv: (chat, "".join(text for role, text in chat if role == "assistant")) for conv, chat in chats.items()}
+    said = {conv: "".join(text for role, text in chat if role == "assistant") for conv, chat in chats.items()}
+    expected = {conv: (chat, said[conv]) for conv, chat in chats.items()}
     assert {conv: (list(map(tuple, chat)), loss) for conv, chat, loss in found.collect()} == expected
 
 

@@ -13,6 +13,7 @@ SOURCE = " * 1. Redistributions of source code must retain this notice.\n"
 BINARY = " * 2. Redistributions in binary form must reproduce this notice.\n"
 NAMES = " * 3. No name may be used to endorse or promote products derived from this\n * software without permission.\n"
 MIT = "Permission is hereby granted, free of charge, to any person obtaining\na copy of it. "
+KEEP = "The above copyright notice and this permission notice shall be included in all copies."
 GNU = "You can redistribute it under the terms of the GNU {}General Public License as published by\n# the Free "
 LATER = "Software Foundation; either version {} of the License, or\n# (at your option) any later version."
 
@@ -25,7 +26,7 @@ CASES = [
     (GRANT + SOURCE + BINARY, ["BSD-2-Clause"], "permissive"),
     (GRANT + BINARY + SOURCE, [], "unknown"),
     (GRANT + SOURCE + "Redistribution for money is forbidden.\n" + BINARY, [], "unknown"),
-    (MIT + "The above copyright notice and this permission notice shall be included in all copies.", ["MIT"], "permissive"),
+    (MIT + KEEP, ["MIT"], "permissive"),
     (MIT + 'IT IS PROVIDED "AS IS", WITHOUT WARRANTY.', ["MIT-0"], "permissive"),
     ((GNU + LATER).format("", 2), ["GPL-2.0-or-later"], "copyleft"),
     ((GNU + LATER).format("Lesser ", 2.1), ["LGPL-2.1-or-later"], "copyleft"),
@@ -66,7 +67,7 @@ def test_rules_use_known_sentences_and_none_hides_a_later_one():
 
 
 def test_every_licence_line_of_the_corpus_is_recognised(spark, sample_dir):
-    lines = {"Apache-2.0": "Apache License", "CC-BY-NC-4.0": "CC BY-NC", "GPL-3.0-only": "GNU General", "MIT": "MIT Lic"}
+    lines = {"Apache-2.0": "Apache", "CC-BY-NC-4.0": "CC BY-NC", "GPL-3.0-only": "GNU General", "MIT": "MIT Lic"}
     found = document_licenses(spark, sample_dir).toPandas().merge(read_table(sample_dir, "documents"))
     expected = [[name for name, line in lines.items() if line in text] for text in found.text]
     assert list(map(list, found.licenses)) == expected and any(expected)

@@ -62,7 +62,8 @@ def test_topics_follow_the_most_cues(spark):
     # The address is made up for the test.
     texts = ["The Server's API, no warranty", "write to\tnobody@example.org ", "licence phone", "rapid", None]
     found = profile_documents(documents(spark, list(enumerate(texts)))).select("doc.doc_id", "topic", "n_tokens")
-    assert tuples(found) == [(0, "technical", 5), (1, "contact", 3), (2, "legal", 2), (3, "general", 1), (4, "general", 0)]
+    expected = [("technical", 5), ("contact", 3), ("legal", 2), ("general", 1), ("general", 0)]
+    assert [row[1:] for row in tuples(found)] == expected
 
 
 def test_odd_rows_and_empty_tables(spark):

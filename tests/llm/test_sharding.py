@@ -41,7 +41,8 @@ def test_rows_pass_only_full_shards_on_their_way_clockwise(spark):
 
 
 def test_one_more_shard_moves_few_rows(spark):
-    before, after = (dict(assign_shards(spark.range(9000), F.col("id"), n, slack=0.1).drop("slot").collect()) for n in (8, 9))
+    rows = spark.range(9000)
+    before, after = (dict(assign_shards(rows, F.col("id"), n, slack=0.1).drop("slot").collect()) for n in (8, 9))
     moved = [after[row] for row in before if before[row] != after[row]]
     assert len(moved) < 0.15 * 9000 and moved.count(8) > 0.85 * len(moved)
 

@@ -11,10 +11,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cityreach.llm.queries import near_duplicate_groups
-from cityreach.llm.similarity import verification
-from cityreach.llm.similarity.join import drop_near_duplicates, near_duplicates
+from cityreach.llm.similarity.join import drop_near_duplicates, near_duplicates, similar_pairs
 from cityreach.llm.similarity.shingles import shingle_sets
 from cityreach.llm.similarity.signatures import Similarity, prefix_signatures
+from cityreach.llm.similarity.verification import Meeting
 from tests.llm.support import documents, in_order, lower_words, odd_rows, tuples, words
 from tests.support import flood_fill, read_table
 
@@ -86,10 +86,11 @@ def test_a_group_of_near_copies_takes_one_comparison_per_member(monkeypatch):
     for node, tokens in enumerate(sets):
         signed = prefix_signatures(tokens, np.array([counts[token] for token in tokens.tolist()]), rule)
         postings = [{"signature": signature, "reach": reach} for signature, reach in zip(*signed)]
-        rows.append(dict(component=node, size=len(tokens), is_visitor=False, tokens=tokens.tobytes(), postings=postings))
-    compared, overlap = [], verification._overlap
-    monkeypatch.setattr(verification, "_overlap", lambda a, b: compared.append(1) or overlap(a, b))
-    assert len(verification.spanning_links(pa.Table.from_pylist(rows), rule, True)) == len(compared) == 299
+        rows.append((node, len(tokens), False, tokens.tobytes(), postings))
+    sets = pa.table(list(zip(*rows)), ["component", "size", "is_visitor", "tokens", "postings"])
+    compared, verify = [], Meeting._verify
+    monkeypatch.setattr(Meeting, "_verify", lambda *pair: compared.append(pair) or verify(*pair))
+    assert len(list(Meeting(sets, rule, among_residents=True).spanning_links())) == len(compared) == 299
 
 
 @pytest.mark.parametrize(
@@ -108,6 +109,17 @@ def test_groups_match_brute_force(spark, rule, block_bytes):
     assert tuples(found.select("doc.doc_id", "n_shingles", "first.doc_id")) == brute_force(rows, rule)
 
 
+def test_every_link_between_different_texts_is_found_once(spark):
+    rng, rule = random.Random(4), Similarity(pairs_above=3, triples_above=40)
+    texts = sorted({*family(rng, 200, 70, 3), *family(rng, 40, 260, 9), *family(rng, 30, 9, 1)})
+    links, members = similar_pairs(documents(spark, list(enumerate(texts))), rule, block_bytes=20_000)
+    doc_of = {member.node: member.doc.doc_id for member in members.collect()}
+    found = sorted((*sorted((doc_of[a], doc_of[b])), similarity) for a, b, similarity in links.collect())
+    pairs = combinations(enumerate(map(shingles, texts)), 2)
+    assert found == [(i, j, len(a & b) / len(a | b)) for (i, a), (j, b) in pairs if is_link(a, b, 75)]
+    assert len(found) > 500
+
+
 def test_corpus_matches_brute_force(spark, sample_dir):
     rows = list(read_table(sample_dir, "documents").itertuples(index=False, name=None))
     assert tuples(near_duplicate_groups(spark, sample_dir)) == brute_force(rows)
@@ -116,7 +128,7 @@ def test_corpus_matches_brute_force(spark, sample_dir):
 def test_one_row_of_each_group_stays(spark):
     rows = [(3, "a b c"), (1, "A  b c"), (1, "A  b c"), (None, "a b c"), (2, "a b"), (4, None), (5, None), (2, "x")]
     kept = drop_near_duplicates(documents(spark, rows))
-    assert tuples(kept.select("doc_id", "text")) == in_order([(1, "A  b c"), (2, "a b"), (2, "x"), (4, None), (5, None)])
+    assert tuples(kept.select("doc_id", "text")) == [(1, "A  b c"), (2, "a b"), (2, "x"), (4, None), (5, None)]
 
 
 def test_empty_table(spark):
