@@ -1,6 +1,5 @@
 """Connectivity, walks and centrality against all-pairs shortest routes."""
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
