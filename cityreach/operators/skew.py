@@ -8,22 +8,41 @@ from pyspark.sql import functions as F
 
 from cityreach.sources.scratch import materialize_with
 
-BROADCAST_ROWS = 500_000
+# The session setting for the largest number of narrow rows that may be broadcast.
+BROADCAST_ROWS = "spark.cityreach.broadcastRows"
 
 
-def lookup_table(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def can_broadcast(spark: SparkSession, rows: float) -> bool:
+    return rows <= int(spark.conf.get(BROADCAST_ROWS, "500000"))
+
+
+def lookup_table(df: DataFrame) -> DataFrame:
     """Prepare a narrow table with one row per group for a join to the groups' members.
 
     It is counted as it is stored, and broadcast if it is small, so the members stay where they are. A larger
     one is read back for a plain shuffle join, in which adaptive execution splits the hot groups.
     """
     stored, totals = materialize_with(df, rows=F.count("*"))
-    return broadcast_if_small(stored, totals["rows"], max_rows)
+    return broadcast_if_small(stored, totals["rows"])
 
 
-def broadcast_if_small(df: DataFrame, rows: float, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, rows: float) -> DataFrame:
     """Mark a narrow table for a broadcast join if its counted ``rows`` allow it, and else for a shuffle join."""
-    return df.hint("broadcast" if rows <= max_rows else "merge")
+    return df.hint("broadcast" if can_broadcast(df.sparkSession, rows) else "merge")
+
+
+def join_figures(
+    members: DataFrame, figures: DataFrame, keys: Sequence[str], size: str, rows_per_task: int = 1_000_000
+) -> DataFrame:
+    """Join members to a narrow table with one row per group, whose column ``size`` counts the group's members.
+
+    The table is broadcast if it is small. Otherwise its large groups are salted, so no task gets all of one.
+    """
+    figures, totals = materialize_with(figures, rows=F.count("*"))
+    if can_broadcast(figures.sparkSession, totals["rows"]):
+        return members.join(F.broadcast(figures), list(keys))
+    members, figures = salt(members, figures, hot_keys(figures, keys, size, rows_per_task), "salt")
+    return members.join(figures.hint("merge"), [*keys, "salt"]).drop("salt")
 
 
 def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:

@@ -11,7 +11,7 @@ from cityreach.functions.numbers import finite, plain_number
 from cityreach.functions.years import AS_OF_YEAR, EARLIEST_YEAR, known_year
 from cityreach.operators.backoff import shrunk_mean, with_held_out_means
 from cityreach.operators.shapes import measure_shapes
-from cityreach.operators.skew import lookup_table
+from cityreach.operators.skew import join_figures, lookup_table
 from cityreach.sources.inputs import read_input
 from cityreach.sources.scratch import materialize, output_folder
 from cityreach.sources.tables import store
@@ -43,14 +43,15 @@ def predict_building_year(spark: SparkSession, data_dir: str, output_dir: str |
         cell_of("bldg_x", smallest).alias("cell_x"),
         cell_of("bldg_y", smallest).alias("cell_y"),
     )
-    years = materialize(buildings.groupBy(*_CELL, "known_year").agg(F.count("known_year").alias("count")))
+    counts = (F.count("known_year").alias("count"), F.count("*").alias("buildings"))
+    years = materialize(buildings.groupBy(*_CELL, "known_year").agg(*counts))
     cities = years.groupBy("city_id", "known_year").agg(F.sum("count").alias("count"))
     cities = _with_middle_years(cities, Window.partitionBy("city_id"), "in_city")
     others = (_median_without(F.col(f"in_{level}"), F.col("known_year")) for level in ("city", *_YEAR_CELLS))
     estimate = shrunk_mean(((F.coalesce(median * count, F.lit(0)), count) for median, count in others), _FALLBACK_YEAR)
     predicted = materialize(
-        buildings.join(lookup_table(cities.select("city_id", "in_city").distinct()), "city_id")
-        .join(lookup_table(_middle_years_of_nested_cells(years)), _CELL)
+        join_figures(buildings, _middle_years_of_nested_cells(years), _CELL, "buildings")
+        .join(lookup_table(cities.select("city_id", "in_city").distinct()), "city_id")
         .withColumn("predicted_year", F.least(F.greatest(estimate, F.lit(EARLIEST_YEAR)), F.lit(AS_OF_YEAR)))
         .withColumn("city_median", _median_without(F.col("in_city"), F.lit(None))[0])
         .select("building_id", "city_id", "known_year", "predicted_year", "city_median")
@@ -153,7 +154,7 @@ def _median_without(middle: Column, own: Column) -> tuple[Column, Column]:
 
 
 def _middle_years_of_nested_cells(years: DataFrame) -> DataFrame:
-    """Each smallest cell with, as ``in_<size>``, the middle years of each of the cells around it."""
+    """Each smallest cell with its ``buildings`` and, as ``in_<size>``, the middle years of each cell around it."""
     enclosing, middles = [], []
     for size in _YEAR_CELLS:
         across = size // _YEAR_CELLS[-1]
@@ -162,7 +163,7 @@ def _middle_years_of_nested_cells(years: DataFrame) -> DataFrame:
         enclosing += [f"x_{size}", f"y_{size}"]
         years = _with_middle_years(years, Window.partitionBy(*enclosing, "city_id"), f"in_{size}")
         middles.append(f"in_{size}")
-    return years.select(*_CELL, *middles).distinct()
+    return years.groupBy(*_CELL, *middles).agg(F.sum("buildings").alias("buildings"))
 
 
 def _report(figures: DataFrame, output_dir: str | None, table: str) -> None:

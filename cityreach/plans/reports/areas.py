@@ -13,7 +13,7 @@ from cityreach.functions.projection import unproject_point, web_pixel
 from cityreach.functions.years import known_year
 from cityreach.operators.clustering import density_clusters
 from cityreach.operators.containment import points_in_polygons
-from cityreach.operators.skew import lookup_table
+from cityreach.operators.skew import join_figures
 from cityreach.sources.inputs import read_input
 from cityreach.sources.scratch import materialize, output_folder
 from cityreach.sources.tables import store
@@ -110,5 +110,5 @@ def built_up_clusters(spark: SparkSession, data_dir: str, gap: float = 100.0, mi
         F.min(F.when(F.col("role") == "core", F.col("building_id"))).alias("cluster_id"),
         F.count("*").alias("cluster_size"),
     )
-    named = members.join(lookup_table(clusters), "component")
+    named = join_figures(members, clusters, ["component"], "cluster_size")
     return named.unionByName(scattered, allowMissingColumns=True).drop("component")

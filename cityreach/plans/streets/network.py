@@ -11,9 +11,9 @@ from cityreach.operators.components import with_components
 from cityreach.operators.proximity import with_nearest_site
 from cityreach.operators.ranking import first_row
 from cityreach.operators.search import segment_sites
-from cityreach.operators.skew import broadcast_if_small, lookup_table
+from cityreach.operators.skew import join_figures, lookup_table
 from cityreach.sources.inputs import read_input, read_inputs
-from cityreach.sources.scratch import materialize_with
+from cityreach.sources.scratch import materialize
 
 # Edges whose distances differ by no more than this many metres are equally near.
 _EQUALLY_NEAR = 0.001
@@ -56,15 +56,14 @@ def street_components(spark: SparkSession, data_dir: str) -> DataFrame:
     network = StreetNetwork.read(spark, data_dir)
     links = with_strips(network.arcs.where("tail < head")).withColumnsRenamed({"tail": "a", "head": "b"})
     members = with_components(network.nodes.select("node_id", "city_id"), "node_id", links, STRIP_ORDER)
-    pieces, totals = materialize_with(
+    pieces = materialize(
         members.groupBy("component", "city_id").agg(
             F.min("node_id").alias("component_id"), F.count("*").alias("component_size")
-        ),
-        rows=F.count("*"),
+        )
     )
     largest = first_row(pieces, ["city_id"], [F.desc("component_size"), "component_id"])
     return (
-        members.join(broadcast_if_small(pieces, totals["rows"]), ["component", "city_id"])
+        join_figures(members, pieces, ["component", "city_id"], "component_size")
         .join(lookup_table(largest.selectExpr("city_id", "component AS largest")), "city_id")
         .selectExpr("node_id", "city_id", "component_id", "component_size", "component = largest AS in_largest")
     )

@@ -23,6 +23,7 @@ from cityreach.operators.proximity import (
     with_nearest_site_anywhere,
 )
 from cityreach.operators.ranking import running_totals
+from cityreach.operators.skew import join_figures
 from cityreach.sources.inputs import read_inputs
 from cityreach.sources.scratch import materialize
 
@@ -103,7 +104,7 @@ def building_access_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("building_id", "city_id", "nearest_distance")
     )
     ranks = running_totals(distances, "nearest_distance", {"buildings": F.lit(1)}, {"city": ["city_id"], "all": []})
-    return distances.join(ranks, ["nearest_distance", "city_id"]).selectExpr(
+    return join_figures(distances, ranks, ["nearest_distance", "city_id"], "buildings").selectExpr(
         *distances.columns,
         "city_buildings_below + 1 AS city_rank",
         "all_buildings_below + 1 AS overall_rank",

@@ -11,7 +11,7 @@ from cityreach.domain.metrics import mode_counts
 from cityreach.operators.clustering import chain_clusters
 from cityreach.operators.grid import Grid
 from cityreach.operators.proximity import Layer, nearest_sites, summarize_nearby
-from cityreach.operators.skew import lookup_table
+from cityreach.operators.skew import join_figures
 from cityreach.session import side_by_side
 from cityreach.sources.inputs import read_input, read_inputs
 from cityreach.sources.scratch import materialize
@@ -87,7 +87,8 @@ def transit_hubs(spark: SparkSession, data_dir: str, gap: float = HUB_GAP) -> Da
         F.avg("x").alias("hub_x"),
         F.avg("y").alias("hub_y"),
     )
-    return members.select("stop_id", "city_id", "component").join(lookup_table(hubs), "component").drop("component")
+    members = members.select("stop_id", "city_id", "component")
+    return join_figures(members, hubs, ["component"], "hub_stops").drop("component")
 
 
 def stop_source_agreement(spark: SparkSession, data_dir: str, tolerance: float = STOP_NEARBY) -> DataFrame:

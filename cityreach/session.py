@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line of every column operation takes longer than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Sessions need no class loaders of their own, through which generated code is slower to load.
+    "spark.sql.artifact.isolation.enabled": "false",
     # The streams remember every edit they have seen, which must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

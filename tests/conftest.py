@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from cityreach.operators.skew import BROADCAST_ROWS
 from cityreach.session import session_builder
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
@@ -16,6 +17,9 @@ def spark(tmp_path_factory):
         .master("local[4]")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.driver.memory", "4g")
+        # The tests run thousands of tiny plans, which the JVM's optimizing compiler would only slow down.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.buffer.pageSize", "1m")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .getOrCreate()
@@ -25,6 +29,13 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def limit_broadcasts(spark):
+    """Set the number of rows that may be broadcast, for one test. With 0, small tables take the plans of huge ones."""
+    yield lambda rows: spark.conf.set(BROADCAST_ROWS, rows)
+    spark.conf.unset(BROADCAST_ROWS)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """Generated tables that are small enough for brute force."""

@@ -1,5 +1,6 @@
 """Ordering and splitting of groups that may be too large for one task."""
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -7,7 +8,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from cityreach.operators.ranking import running_totals, sample_groups, with_adjacent
-from cityreach.operators.skew import lookup_table, salt, split_groups
+from cityreach.operators.skew import join_figures, lookup_table, salt, split_groups
 from tests.support import assert_same_rows, frame
 
 
@@ -58,7 +59,17 @@ def test_salted_pairs_meet_exactly_once(spark):
     assert_same_rows(dealt.join(repeated, ["key", "part"]).drop("part"), left.join(right, "key"))
 
 
-def test_lookup_tables_are_broadcast_only_up_to_their_limit(spark, capsys):
+def test_lookup_tables_are_broadcast_only_up_to_their_limit(spark, capsys, limit_broadcasts):
     for max_rows, strategy in ((10, "BroadcastHashJoin"), (9, "SortMergeJoin")):
-        spark.range(100).join(lookup_table(spark.range(10), max_rows), "id").explain()
+        limit_broadcasts(max_rows)
+        spark.range(100).join(lookup_table(spark.range(10)), "id").explain()
         assert strategy in capsys.readouterr().out
+
+
+def test_figures_reach_every_member_of_a_salted_group_once(spark, capsys, limit_broadcasts):
+    limit_broadcasts(1)
+    members = spark.range(900).withColumn("key", F.expr("IF(id < 300, -1, id DIV 2)"))
+    joined = join_figures(members, members.groupBy("key").count(), ["key"], "count", rows_per_task=10)
+    assert_same_rows(joined.select("id", "count"), [(number, 300 if number < 300 else 2) for number in range(900)])
+    joined.explain()
+    assert re.search(r"SortMergeJoin \[key#\d+L, salt#", capsys.readouterr().out)
