@@ -10,33 +10,30 @@ from pyspark.sql import functions as F
 
 from cityreach.llm.corpus import document_key, list_lookup
 from cityreach.llm.expressions import given
-from cityreach.operators.skew import broadcast_if_small, lookup_table
-from cityreach.sources.scratch import materialize_with
+from cityreach.operators.skew import join_figures
+from cityreach.sources.scratch import materialize
 
 # An estimate decides alone if it is this many standard errors away from the threshold.
 _SURE_ERRORS = 6
 
 
 def boilerplate_lines(docs: DataFrame, site: str = "source", min_sites: int = 5, sketch_bits: int = 12) -> DataFrame:
-    """The ``line_hash`` of every line on ``min_sites`` or more sites, with its ``sites`` and whether that ``is_exact``.
+    """Every line on ``min_sites`` or more sites: its ``line_hash``, ``copies``, ``sites`` and if that ``is_exact``.
 
     Each task keeps one HyperLogLog sketch of sites per line, and the aggregation merges them, so a line on every
     page costs one sketch per task. Lines whose estimate is near the threshold are then counted exactly; they have
     few sites by construction. A null site is no site.
     """
-    lines = _lines(docs, docs[site].cast("string").alias("site")).where("site IS NOT NULL")
+    lines = _lines(docs, "doc_id", docs[site].cast("string").alias("site")).where("site IS NOT NULL")
     margin = max(1.0, min_sites * _SURE_ERRORS * 1.04 / math.sqrt(2**sketch_bits))
     # The sketches skip empty strings, so they are given the sites' hashes.
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("site"), sketch_bits))
     is_near = F.col("sites") <= min_sites + margin
-    spread, totals = materialize_with(
-        lines.groupBy("line_hash").agg(estimate.alias("sites")).where(F.col("sites") >= min_sites - margin),
-        near=F.count_if(is_near),
-    )
-    near = broadcast_if_small(spread.where(is_near).select("line_hash"), totals["near"])
+    spread = lines.groupBy("line_hash").agg(F.count("*").alias("copies"), estimate.alias("sites"))
+    spread = materialize(spread.where(F.col("sites") >= min_sites - margin))
     counted = (
-        lines.join(near, "line_hash", "left_semi")
-        .groupBy("line_hash")
+        _copies_of(spread.where(is_near), lines)
+        .groupBy("line_hash", "copies")
         .agg(F.count_distinct("site").alias("sites"), F.lit(True).alias("is_exact"))
         .where(F.col("sites") >= min_sites)
     )
@@ -44,14 +41,13 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", min_sites: int = 5,
 
 
 def remove_lines(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """``doc_id``, the ``text`` without every line whose ``line_hash`` is unwanted, ``n_lines`` and ``n_removed``.
+    """``doc_id``, the ``text`` without the unwanted ``boilerplate_lines``, ``n_lines`` and ``n_removed``.
 
     Lines end at a line feed and are compared without blanks at their ends. Blank lines stay, and so does every
     other line, byte for byte. A null text stays null and has no lines.
     """
     removals = (
-        _lines(docs, document_key(docs))
-        .join(lookup_table(unwanted.select("line_hash")), "line_hash", "left_semi")
+        _copies_of(unwanted, _lines(docs, document_key(docs)))
         .groupBy("doc")
         .agg(F.collect_set("line_number").alias("removed"))
     )
@@ -73,9 +69,12 @@ def remove_lines(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     )
 
 
-def _lines(docs: DataFrame, owner: Column) -> DataFrame:
-    """The ``owner``, ``line_number`` and ``line_hash`` of all lines that are not blank."""
-    owned = docs.select(owner, "text")
-    lines = owned.select(owned.columns[0], F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
+def _copies_of(chosen: DataFrame, lines: DataFrame) -> DataFrame:
+    return join_figures(lines, chosen.select("line_hash", "copies"), ["line_hash"], "copies")
+
+
+def _lines(docs: DataFrame, *owner: Column | str) -> DataFrame:
+    """The ``owner`` columns, ``line_number`` and ``line_hash`` of all lines that are not blank."""
+    lines = docs.select(*owner, F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
     content = F.btrim("line", F.lit(" \t\r"))
     return lines.where(content != "").withColumn("line_hash", F.xxhash64(content)).drop("line")

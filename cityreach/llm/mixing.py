@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityreach.llm.corpus import store_table
-from cityreach.operators.skew import broadcast_if_small
+from cityreach.operators.skew import broadcast_if_small, join_figures
 from cityreach.sources.scratch import materialize, materialize_with
 
 log = logging.getLogger(__name__)
@@ -55,9 +55,8 @@ def mix_to_targets(
     whole = F.struct(*rows.drop("probability", "selected").columns)
     stored = materialize(rows.select(whole.alias("row"), cell.alias("cell")))
     tokens = F.sum(F.greatest("row.n_tokens", F.lit(0))).cast("double")
-    cells, totals = materialize_with(
-        stored.groupBy("cell").agg(tokens.alias("tokens")), cells=F.count("*"), tokens=F.sum("tokens")
-    )
+    cells = stored.groupBy("cell").agg(F.count("*").alias("members"), tokens.alias("tokens"))
+    cells, totals = materialize_with(cells, cells=F.count("*"), tokens=F.sum("tokens"))
     budget = token_fraction * (totals["tokens"] or 0)
     table = cells.withColumn("rate", F.lit(float(token_fraction)))
     for number, (name, target) in enumerate(targets.items()):
@@ -69,9 +68,9 @@ def mix_to_targets(
     raked, fit = materialize_with(rake(table, len(targets), tolerance, max_sweeps), miss=F.max("miss"))
     if (fit["miss"] or 0) > 0.01:
         log.warning("The targets cannot all be met; one is missed by %.0f%%", 100 * fit["miss"])
-    chances = raked.select("cell", F.least("rate", F.lit(1.0)).alias("probability"))
+    chances = raked.select("cell", "members", F.least("rate", F.lit(1.0)).alias("probability"))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("row")[identity]), 11) / 2.0**53
-    mixed = stored.join(broadcast_if_small(chances, totals["cells"]), "cell")
+    mixed = join_figures(stored, chances, ["cell"], "members")
     return mixed.select("row.*", "probability", (draw < F.col("probability")).alias("selected"))
 
 
@@ -107,9 +106,9 @@ def _rake_in_task(table: DataFrame, dimensions: int, tolerance: float, max_sweep
                 miss = np.maximum(miss, np.abs(taken - goal) / np.maximum(goal, 1))
             if np.abs(np.minimum(rate, 1) - before).max() <= tolerance:
                 break
-        return cells[["cell"]].assign(rate=rate, miss=miss)
+        return cells[["cell", "members"]].assign(rate=rate, miss=miss)
 
-    return table.groupBy().applyInPandas(rake, table.select("cell", "rate", F.col("rate").alias("miss")).schema)
+    return table.groupBy().applyInPandas(rake, table.selectExpr("cell", "members", "rate", "rate AS miss").schema)
 
 
 def _rake_by_joins(table: DataFrame, dimensions: int, tolerance: float, max_sweeps: int) -> DataFrame:
@@ -133,4 +132,4 @@ def _rake_by_joins(table: DataFrame, dimensions: int, tolerance: float, max_swee
         table = store_table(table)
         if table.where(F.abs(chance("rate") - chance("before")) > tolerance).isEmpty():
             break
-    return table.select("cell", "rate", "miss")
+    return table.select("cell", "members", "rate", "miss")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cityreach.llm.corpus import document_key, store_table
 from cityreach.llm.expressions import or_empty
-from cityreach.operators.skew import BROADCAST_ROWS, broadcast_if_small, lookup_table
+from cityreach.operators.skew import broadcast_if_small, can_broadcast, lookup_table
 from cityreach.sources.scratch import materialize, materialize_with
 
 # This term follows every document's last word, so its postings give the documents' lengths.
@@ -34,7 +34,7 @@ def build_index(docs: DataFrame, path: str | None = None, vocabulary: DataFrame
     if vocabulary is not None:
         wanted = vocabulary.select("term").union(spark.range(1).select(F.lit(_END))).distinct()
         wanted, totals = materialize_with(wanted, terms=F.count("*"))
-        if totals["terms"] <= BROADCAST_ROWS:
+        if can_broadcast(spark, totals["terms"]):
             postings = postings.join(F.broadcast(wanted), "term", "left_semi")
     return store_table(postings, path)
 

@@ -25,7 +25,7 @@ from cityreach.llm.similarity.shingles import shingle_sets
 from cityreach.llm.similarity.signatures import Similarity, prefix_signatures
 from cityreach.llm.similarity.verification import Link, Meeting
 from cityreach.operators.components import with_components
-from cityreach.operators.skew import broadcast_if_small, hot_keys, lookup_table, salt
+from cityreach.operators.skew import broadcast_if_small, hot_keys, join_figures, lookup_table, salt
 from cityreach.sources.scratch import materialize, materialize_with
 
 _SETS = (
@@ -47,20 +47,24 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity(), block_byte
     cells = _cells_of_shared_signatures(postings)
     leaders = cells.where("block != leader_block").selectExpr("leader AS node", "block", "leader_bytes AS bytes")
     links = _meet(residents, leaders, Meeting.spanning_links, rule, block_bytes, among_residents=True)
-    pieces = lookup_table(with_components(residents.select("node"), "node", links, ["block"]))
+    pieces = lookup_table(with_components(residents.select("node", _own_first()), "node", links, ["block"]))
 
+    led = cells.join(pieces.selectExpr("node AS leader", "component AS leading"), "leader")
     members = materialize(
-        postings.join(cells.select("signature", "block", "leader"), ["signature", "block"])
-        .join(pieces, "node")
-        .join(pieces.toDF("leader", "leading"), "leader")
+        postings.join(led.select("signature", "block", "leading"), ["signature", "block"])
+        .join(pieces.select("node", "component"), "node")
         .withColumn("is_stray", F.col("component") != F.col("leading"))
-        .drop("leader", "leading")
+        .drop("leading")
     )
     involved = residents.drop("component").join(lookup_table(members.select("node", "component").distinct()), "node")
     strays = _visits(members, F.expr("is_stray AND target != block"))
     links = _meet(involved, strays, Meeting.spanning_links, rule, block_bytes, among_residents=False)
-    groups = with_components(pieces.toDF("node", "piece"), "piece", links, ["block"])
-    return _with_first_document(sets, groups.select("node", "component"))
+    return (
+        sets.join(lookup_table(_first_of_group(pieces, links)), "node", "left")
+        .select("*", _own_first(), F.explode("doc_ids").alias("doc_id"))
+        .withColumn("doc", F.struct("doc_id", "text_hash"))
+        .selectExpr("doc", "size AS n_shingles", "IF(size > 0, coalesce(first, own_first), doc) AS first")
+    )
 
 
 def similar_pairs(
@@ -225,18 +229,17 @@ def _meet(
     )
 
 
-def _with_first_document(sets: DataFrame, groups: DataFrame) -> DataFrame:
-    def key(doc_id: Column) -> Column:
-        return F.struct(doc_id.alias("doc_id"), "text_hash")
+def _own_first() -> Column:
+    """The ``doc`` with the smallest id among a node's equal texts."""
+    return F.struct(F.array_min("doc_ids").alias("doc_id"), "text_hash").alias("own_first")
 
-    own = key(F.array_min("doc_ids"))
-    ranked = F.struct(F.isnull(own.doc_id), own.alias("doc"))
-    nodes = sets.select("node", "size", "doc_ids", "text_hash").join(lookup_table(groups), "node", "left")
-    firsts = nodes.where("component IS NOT NULL").groupBy("component").agg(F.min(ranked).doc.alias("first"))
-    return (
-        nodes.withColumn("component", F.coalesce("component", "node"))
-        .join(lookup_table(firsts), "component", "left")
-        .select("size", "text_hash", F.coalesce("first", own).alias("first"), F.explode("doc_ids").alias("doc_id"))
-        .withColumn("doc", key(F.col("doc_id")))
-        .selectExpr("doc", "size AS n_shingles", "IF(size > 0, first, doc) AS first")
-    )
+
+def _first_of_group(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """For each ``node``, the ``first`` document of all that the links between components connect it with."""
+    nodes = nodes.withColumnRenamed("component", "piece")
+    earliest = F.min(F.struct(F.isnull("own_first.doc_id"), "own_first")).own_first
+    pieces = nodes.groupBy("piece").agg(earliest.alias("own_first"), F.count("*").alias("nodes"))
+    pieces = with_components(pieces, "piece", links, ["block"])
+    groups = pieces.groupBy("component").agg(earliest.alias("first"), F.count("*").alias("pieces"))
+    pieces = join_figures(pieces, groups, ["component"], "pieces").select("piece", "nodes", "first")
+    return join_figures(nodes, pieces, ["piece"], "nodes").select("node", "first")

@@ -19,7 +19,8 @@ def brute_force(rows, min_sites):
         yield doc_id, text and "\n".join(kept), len(lines), len(lines) - len(kept)
 
 
-def test_spread_over_sites_decides_not_frequency(spark):
+def test_spread_over_sites_decides_not_frequency(spark, limit_broadcasts):
+    limit_broadcasts(0)
     rng = random.Random(1)
     rows = odd_rows() + [(number, f"own footer\n{prose(rng, 5)}", None, "hot") for number in range(200)]
     rows += [(200 + n, f"shared\r\n\n{prose(rng, 5)}\n  shared", None, site) for n, site in enumerate(["a", "b", ""])]

@@ -28,7 +28,8 @@ def brute_force(rows, items):
         yield doc_id, len(words), len(hit), sorted(found - {None}), bool(hit) and 20 * len(hit) >= len(words)
 
 
-def test_overlap_matches_brute_force(spark):
+def test_overlap_matches_brute_force(spark, limit_broadcasts):
+    limit_broadcasts(0)
     rng = random.Random(1)
     long, short = prose(rng, 30, "bb").split(), "Élan vital 42"
     items = [(10, " ".join(long)), (9, " ".join(long[:14])), (9, " ".join(long[:14])), (2, short), (3, "lonely")]

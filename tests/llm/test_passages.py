@@ -68,7 +68,8 @@ def test_every_passage_of_over_fifty_words_is_found_and_clean_texts_stay(spark):
     assert all(len(row.text) + row.removed_bytes == len(texts[row.doc_id]) for row in found)
 
 
-def test_odd_rows_hot_passages_and_repeats_within_a_text(spark):
+def test_odd_rows_hot_passages_and_repeats_within_a_text(spark, limit_broadcasts):
+    limit_broadcasts(0)
     rng = random.Random(3)
     hot, twice = prose(rng, 80, "cc"), prose(rng, 90)
     rows = odd_rows() + [(n, f"{prose(rng, n % 7)} {hot}") for n in range(60)] + [(60, f"{twice} {twice}")]

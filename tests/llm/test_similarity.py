@@ -94,10 +94,11 @@ def test_a_group_of_near_copies_takes_one_comparison_per_member(monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("rule", "block_bytes"),
-    [(Similarity(pairs_above=3, triples_above=40), 8000), (Similarity(2, 60), 4000), (Similarity(), 4 << 20)],
+    ("rule", "block_bytes", "broadcast_rows"),
+    [(Similarity(5, 75, 3, 40), 8000, 10**5), (Similarity(2, 60), 4000, 0), (Similarity(), 4 << 20, 10**5)],
 )
-def test_groups_match_brute_force(spark, rule, block_bytes):
+def test_groups_match_brute_force(spark, limit_broadcasts, rule, block_bytes, broadcast_rows):
+    limit_broadcasts(broadcast_rows)
     rng = random.Random(rule.percent)
     texts = family(rng, 150, 60, 4) + [text for n in (1, 4, 6, 12, 25, 300) for text in family(rng, 20, n, 2 + n // 25)]
     line = words(rng, 44)
