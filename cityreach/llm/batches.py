@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 PORTION_BYTES = 2 << 20
 
 
-def portions(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive rows with about ``PORTION_BYTES`` of text. No text is cut."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
+def byte_lengths(texts: pa.Array) -> np.ndarray:
+    return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
+
+
+def portions(sizes: np.ndarray) -> Iterator[slice]:
+    """Consecutive rows whose sizes add up to about ``PORTION_BYTES``. No row is cut."""
     number = (np.cumsum(sizes) - sizes) // PORTION_BYTES
-    for start, end in pairwise([0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(texts)]):
+    for start, end in pairwise([0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(sizes)]):
         yield slice(start, end)
 
 
@@ -24,7 +27,7 @@ def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) ->
     """A column function that applies ``compute`` to texts, portion by portion."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in portions(texts)])
+        return pa.concat_arrays([compute(texts[rows]) for rows in portions(byte_lengths(texts))])
 
     return F.arrow_udf(apply, result_type)
 

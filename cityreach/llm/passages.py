@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cityreach.llm.batches import portions
-from cityreach.llm.chunking import Chunks, cut_into_chunks
+from cityreach.llm.batches import byte_lengths, portions, run_starts
+from cityreach.llm.chunking import cut_into_chunks
 from cityreach.llm.corpus import document_key, list_lookup
 from cityreach.llm.expressions import text_outside
 from cityreach.operators.skew import use_all_cores
@@ -72,19 +72,27 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
 def _chunk(chunk_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        documents = pa.table(batch).group_by(["doc_id", "text_hash"], use_threads=False).aggregate([("text", "one")])
-        order = [("doc_id", "ascending"), ("text_hash", "ascending")]
-        documents = documents.sort_by(order, null_placement="at_start")
-        texts = documents["text_one"].combine_chunks()
-        parts = []
-        for rows in portions(texts):
-            part = cut_into_chunks(texts[rows], chunk_words)
-            parts.append(part._replace(row=part.row + rows.start))
-        chunks = Chunks(*map(np.concatenate, zip(*parts)))
-
-        # Codes are handed out in order of first occurrence, so a repeat's code is no new record.
-        codes = pa.array(chunks.digest).dictionary_encode().indices.to_numpy()
-        is_repeat = np.diff(np.maximum.accumulate(codes), prepend=-1) == 0
-        owners = {name: documents[name].combine_chunks().take(chunks.row) for name, _ in order}
-        extent = {name: getattr(chunks, name).astype(np.int32) for name in ("start", "end", "words")}
-        yield pa.record_batch(owners | extent | {"digest": chunks.digest, "is_repeat": is_repeat})
+        order = _documents_in_order(batch)
+        sizes = byte_lengths(batch["text"])[order]
+        parts = [_chunk_rows(batch.take(order[rows]), chunk_words) for rows in portions(sizes)]
+        digests = np.concatenate([part["digest"] for part in parts])
+        by_digest = np.argsort(digests, kind="stable")
+        is_repeat = np.empty(len(digests), bool)
+        is_repeat[by_digest] = ~run_starts(digests[by_digest])
+        for part, flags in zip(parts, np.split(is_repeat, np.cumsum([len(part) for part in parts]))):
+            yield part.append_column("is_repeat", pa.array(flags))
+
+
+def _documents_in_order(batch: pa.RecordBatch) -> np.ndarray:
+    """One row number for each document, in the order in which Spark sorts their keys."""
+    keys = pa.table({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "row": np.arange(len(batch))})
+    documents = keys.group_by(["doc_id", "text_hash"], use_threads=False).aggregate([("row", "min")])
+    ascending = [("doc_id", "ascending"), ("text_hash", "ascending")]
+    return documents.sort_by(ascending, null_placement="at_start")["row_min"].to_numpy()
+
+
+def _chunk_rows(documents: pa.RecordBatch, chunk_words: int) -> pa.RecordBatch:
+    chunks = cut_into_chunks(documents["text"], chunk_words)
+    owners = {name: documents[name].take(chunks.row) for name in ("doc_id", "text_hash")}
+    extents = {name: getattr(chunks, name).astype(np.int32) for name in ("start", "end", "words")}
+    return pa.record_batch(owners | extents | {"digest": chunks.digest})
