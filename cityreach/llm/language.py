@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from cityreach.llm.batches import expand, text_function, utf8_bytes
 from cityreach.llm.corpus import document_key, keep_documents
 from cityreach.llm.suffix_automaton import MAX_TEXT_BYTES, build_automaton, count_phrases
-from cityreach.operators.ranking import first_rows
+from cityreach.operators.ranking import sample_groups
 from cityreach.operators.skew import task_count
-from cityreach.sources.scratch import materialize_with
+from cityreach.sources.scratch import materialize
 
 UNDETERMINED = "und"
 # Texts are parsed in segments side by side, so a long text takes no more steps than a short one.
@@ -52,11 +52,10 @@ def train_languages(
     spark = labelled.sparkSession
     usable = labelled.select("doc_id", "lang", "text").where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
     texts = usable.select("lang", document_key(usable)).groupBy("lang", "doc.text_hash").agg(F.min("doc").alias("doc"))
-    chosen, totals = materialize_with(
-        first_rows(texts, ["lang"], ["text_hash"], sample_documents), languages=F.count_if(F.col("rank") == 1)
-    )
-    if totals["languages"] > max_languages:
-        raise ValueError(f"the labels name {totals['languages']} languages; max_languages is {max_languages}")
+    chosen = materialize(sample_groups(materialize(texts), ["lang"], "text_hash", sample_documents))
+    languages = chosen.select("lang").distinct().count()
+    if languages > max_languages:
+        raise ValueError(f"the labels name {languages} languages; max_languages is {max_languages}")
 
     def learn(sample: pa.Table) -> pa.Table:
         reference = _reference_text(sample["text"].combine_chunks().sort(), reference_bytes)
@@ -66,7 +65,7 @@ def train_languages(
     learned = sorted(
         keep_documents(usable, chosen)
         .select("lang", "text")
-        .repartition(task_count(spark, totals["languages"], 1), "lang")
+        .repartition(task_count(spark, languages, 1), "lang")
         .distinct()
         .groupBy("lang")
         .applyInArrow(learn, "lang string, length long, automaton binary")
