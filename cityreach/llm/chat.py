@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityreach.llm.expressions import excerpts, given, or_empty
+from cityreach.operators.ranking import running_totals
+from cityreach.operators.skew import broadcast_if_small
+from cityreach.sources.scratch import materialize_with
 
 
 @dataclass(frozen=True)
@@ -45,7 +48,7 @@ def format_chats(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     trained_roles: Sequence[str] = ("assistant",),
-    turns_per_part: int | None = None,
+    max_turns: int = 1000,
 ) -> DataFrame:
     """One row per ``conv_id`` and ``part``: the ``formatted`` text, its ``n_blocks`` and its ``loss_spans``.
 
@@ -53,24 +56,35 @@ def format_chats(
     The loss spans cover the escaped texts of the ``trained_roles`` and no control string. A null role or text is
     empty, repeated rows are turns of their own, and rows without a ``conv_id`` form one conversation.
 
-    A formatted text has to fit into one value. Where conversations can be endless, ``turns_per_part`` starts a new
-    part at every multiple of that turn number, and the parts are built in different tasks. Without it ``part`` is 0.
+    No task gathers more than ``max_turns`` turns. A longer conversation goes on in further parts, counted from 0,
+    and none of these ``is_whole``.
     """
-    part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
-    turn = F.struct(F.isnull("turn"), "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    return (
-        turns.select("conv_id", part.alias("part"), turn.alias("turn"))
-        .groupBy("conv_id", "part")
-        .agg(_merge_adjacent(F.sort_array(F.collect_list("turn"))).alias("blocks"))
-        .withColumn("pieces", F.flatten(F.transform("blocks", lambda block: _pieces(block, template, trained_roles))))
-        .select(
-            "conv_id",
-            "part",
-            F.array_join("pieces.text", "").alias("formatted"),
-            F.size("blocks").cast("long").alias("n_blocks"),
-            _trained_spans(F.col("pieces")).alias("loss_spans"),
+
+    def render(rows: DataFrame, part: Column, is_whole: bool) -> DataFrame:
+        pieces = F.flatten(F.transform("blocks", lambda block: _pieces(block, template, trained_roles)))
+        return (
+            rows.groupBy("chat", part.cast("long").alias("part"))
+            .agg(_merge_adjacent(F.sort_array(F.collect_list("turn"))).alias("blocks"))
+            .withColumn("pieces", pieces)
+            .select(
+                "chat.conv_id",
+                "part",
+                F.lit(is_whole).alias("is_whole"),
+                F.array_join("pieces.text", "").alias("formatted"),
+                F.size("blocks").cast("long").alias("n_blocks"),
+                _trained_spans(F.col("pieces")).alias("loss_spans"),
+            )
         )
-    )
+
+    turn = F.struct(F.isnull("turn"), "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
+    # Inside a struct, a null id can be joined on.
+    rows = turns.select(F.struct("conv_id").alias("chat"), turn.alias("turn"))
+    long, totals = materialize_with(rows.groupBy("chat").count().where(F.col("count") > max_turns), rows=F.count("*"))
+    whole = render(rows.join(broadcast_if_small(long, totals["rows"]), "chat", "left_anti"), F.lit(0), True)
+    if not totals["rows"]:
+        return whole
+    numbered = _numbered(rows.join(broadcast_if_small(long, totals["rows"]), "chat", "left_semi"))
+    return whole.union(render(numbered, F.floor(F.col("number") / max_turns), False))
 
 
 def parse_chat(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:
@@ -90,6 +104,13 @@ def trained_text(formatted: Column, loss_spans: Column, template: ChatTemplate =
     return F.array_join(F.transform(excerpts(formatted, loss_spans), template.unescape), "")
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Each turn with its ``number`` in its conversation, from 0, although no task sorts a whole conversation."""
+    distinct = running_totals(rows, "turn", {"copies": F.lit(1)}, {"chat": ["chat"]})
+    numbers = F.sequence("chat_copies_below", F.col("chat_copies_below") + F.col("copies") - 1)
+    return distinct.select("chat", "turn", F.explode(numbers).alias("number"))
+
+
 def _merge_adjacent(turns: Column) -> Column:
     """Fold sorted turns into blocks of (``role``, ``texts``)."""
 

@@ -25,7 +25,7 @@ WINDOW copies AS (PARTITION BY coalesce(text, ''))
 CHAT_DIGESTS = r"""
 WITH filled AS (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations),
 turns AS (
-    SELECT *, row_number() OVER chat AS number, role IS DISTINCT FROM lag(role) OVER chat AS opens,
+    SELECT *, row_number() OVER chat AS number, role IS DISTINCT FROM lag(role) OVER chat OR number % 1000 = 1 AS opens,
            CASE WHEN role = 'assistant' THEN text ELSE '' END AS loss,
            length(text) + len(regexp_extract_all(text, '<\\*(turn|text|more|/turn)>')) AS escaped
     FROM filled

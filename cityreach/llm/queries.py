@@ -73,20 +73,27 @@ def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, and audit the output by digests of the turns and the masked text read back from it."""
+    """Format conversations, and audit the output by digests of the turns and the masked text read back from it.
+
+    A digest takes its text in one piece, so the parts of a long conversation are joined for it.
+    """
     formatted = F.col("formatted")
-    read_back = {"turns": parse_chat(formatted), "loss": trained_text(formatted, F.col("loss_spans"))}
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    texts = {"lines": F.array_join(lines, ""), "loss": trained_text(formatted, F.col("loss_spans"))}
+    counts = {"n_turns": F.size("turns"), "formatted_chars": F.length(formatted), "n_blocks": F.col("n_blocks")}
+    parts = format_chats(turns).withColumn("turns", parse_chat(formatted)).withColumns(texts | counts)
+    in_order = (F.expr(f"listagg({name}) WITHIN GROUP (ORDER BY part)") for name in texts)
     return (
-        format_chats(turns)
-        .withColumns(read_back)
+        parts.where("is_whole")
+        .select("conv_id", *texts, *counts)
+        .union(parts.where("NOT is_whole").groupBy("conv_id").agg(*in_order, *map(F.sum, counts)))
         .select(
             "conv_id",
-            F.size("turns").cast("long").alias("n_turns"),
-            sha256(F.array_join(lines, "")).alias("turns_sha256"),
+            "n_turns",
+            sha256(F.col("lines")).alias("turns_sha256"),
             F.length("loss").cast("long").alias("loss_chars"),
             sha256(F.col("loss")).alias("loss_sha256"),
-            F.length(formatted).cast("long").alias("formatted_chars"),
+            "formatted_chars",
             "n_blocks",
         )
     )

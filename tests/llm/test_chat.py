@@ -2,11 +2,13 @@
 
 import random
 from dataclasses import astuple
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
 from cityreach.llm.chat import ChatTemplate, format_chats, parse_chat, trained_text
+from cityreach.llm.queries import chat_digests
 from tests.llm.support import table, tuples, with_clashing_columns
 
 
@@ -50,10 +52,18 @@ def test_nulls_ties_repeats_and_long_texts(spark):
     assert found == [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("assistant", long), ("user", "last")]
 
 
-def test_endless_conversations_come_in_parts(spark):
-    rows = [(1, turn, ("user", "assistant")[turn % 2], str(turn)) for turn in range(2500)]
-    parts = format_chats(turns(spark, rows), turns_per_part=1000)
-    assert tuples(parts.select("part", "n_blocks")) == [(0, 1000), (1, 1000), (2, 500)]
+def test_a_long_conversation_comes_in_parts_that_read_back_as_one(spark):
+    # Turn numbers are far apart and tied, and most rows have no number and are repeats.
+    said = [(10**6 * (n // 3), ("assistant", "user")[n % 2], f"é{n}") for n in range(1200)]
+    said = [*sorted(said), *[(None, "assistant", "again")] * 1300]
+    rows = turns(spark, [(None, *turn) for turn in said] + [(7, 0, "user", "short")])
+    parts = format_chats(rows).select("conv_id", "part", "is_whole", F.size(parse_chat(F.col("formatted"))))
+    assert tuples(parts) == [(7, 0, True, 1), (None, 0, False, 1000), (None, 1, False, 1000), (None, 2, False, 500)]
+
+    lines = "".join(f"{role}\n{text}\n" for _, role, text in said)
+    loss = "".join(text for _, role, text in said if role == "assistant")
+    _, found = tuples(chat_digests(rows))
+    assert found[1:5] == (2500, sha256(lines.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest())
 
 
 @pytest.mark.parametrize("controls", [("<",), ("<a<",), ("<a\\",), ("<te",), ("<more>",)])
