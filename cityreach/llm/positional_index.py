@@ -65,7 +65,7 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
     def postings_of(terms: DataFrame) -> DataFrame:
         return index.join(small(terms.toDF("term")), "term", "left_semi")
 
-    probes = materialize(_rarest_two(slots, postings_of(slots.select("term")).groupBy("term").count()))
+    probes = materialize(_rarest_two(slots, small(postings_of(slots.select("term")).groupBy("term").count())))
     # Overlapping phrases mostly have the same two rarest terms, and share their intersection.
     pair = ["anchor", "partner", "gap"]
     shifts = F.explode(F.lit(list(range(-slop, slop + 1)))).alias("shift")
