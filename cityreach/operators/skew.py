@@ -26,9 +26,13 @@ def lookup_table(df: DataFrame) -> DataFrame:
     return broadcast_if_small(stored, totals["rows"])
 
 
-def broadcast_if_small(df: DataFrame, rows: float) -> DataFrame:
-    """Mark a narrow table for a broadcast join if its counted ``rows`` allow it, and else for a shuffle join."""
-    return df.hint("broadcast" if can_broadcast(df.sparkSession, rows) else "merge")
+def broadcast_if_small(df: DataFrame, rows: float, max_rows: int | None = None) -> DataFrame:
+    """Mark a narrow table for a broadcast join if its counted ``rows`` allow it, and else for a shuffle join.
+
+    ``max_rows`` takes the place of the session's limit.
+    """
+    is_small = can_broadcast(df.sparkSession, rows) if max_rows is None else rows <= max_rows
+    return df.hint("broadcast" if is_small else "merge")
 
 
 def join_figures(
