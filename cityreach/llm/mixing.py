@@ -52,7 +52,7 @@ def mix_to_targets(
     if not targets or not 0 < token_fraction <= 1:
         raise ValueError("name at least one target, and a token_fraction above 0 and at most 1")
     cell = F.struct(*(rows[name].cast("string").alias(name) for name in targets))
-    whole = F.struct(*rows.drop("probability", "selected").columns)
+    whole = F.struct("*").dropFields("probability", "selected")
     stored = materialize(rows.select(whole.alias("row"), cell.alias("cell")))
     tokens = F.sum(F.greatest("row.n_tokens", F.lit(0))).cast("double")
     cells = stored.groupBy("cell").agg(F.count("*").alias("members"), tokens.alias("tokens"))

@@ -27,14 +27,16 @@ def repeated_spans(docs: DataFrame, chunk_words: int = 10, min_words: int = 24)
     Repeats within an Arrow batch are settled there and salted, so a digest that is everywhere brings only one row
     per batch to the task that finds its first occurrence.
     """
+    document = ["doc_id", "text_hash"]
     texts = use_all_cores(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id")
-    chunks = texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(partial(_chunk, chunk_words), _CHUNKS)
+    # The order makes a batch's first chunk with a digest the earliest, and a retried task form the same batches.
+    texts = texts.withColumn("text_hash", F.xxhash64("text")).sortWithinPartitions(*document)
+    chunks = texts.mapInArrow(partial(_chunk, chunk_words), _CHUNKS)
     salt = F.when(F.col("is_repeat"), F.col("text_hash").bitwiseXOR(F.xxhash64("doc_id")))
-    occurrence = F.rank().over(Window.partitionBy("digest", salt).orderBy("doc_id", "text_hash", "start"))
+    occurrence = F.rank().over(Window.partitionBy("digest", salt).orderBy(*document, "start"))
     repeats = chunks.withColumn("occurrence", occurrence).where("is_repeat OR occurrence > 1")
 
     # Along a run, the bytes before a chunk that are no repeats stay the same.
-    document = ["doc_id", "text_hash"]
     run = F.col("end") - F.sum(F.col("end") - F.col("start")).over(Window.partitionBy(*document).orderBy("start"))
     return (
         repeats.select(*document, "start", "end", "words")
@@ -72,7 +74,7 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
 def _chunk(chunk_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        order = _documents_in_order(batch)
+        order = _distinct_rows(batch)
         sizes = byte_lengths(batch["text"])[order]
         parts = [_chunk_rows(batch.take(order[rows]), chunk_words) for rows in portions(sizes)]
         digests = np.concatenate([part["digest"] for part in parts])
@@ -83,12 +85,10 @@ def _chunk(chunk_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             yield part.append_column("is_repeat", pa.array(flags))
 
 
-def _documents_in_order(batch: pa.RecordBatch) -> np.ndarray:
-    """One row number for each document, in the order in which Spark sorts their keys."""
+def _distinct_rows(batch: pa.RecordBatch) -> np.ndarray:
+    """The number of each document's first row."""
     keys = pa.table({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "row": np.arange(len(batch))})
-    documents = keys.group_by(["doc_id", "text_hash"], use_threads=False).aggregate([("row", "min")])
-    ascending = [("doc_id", "ascending"), ("text_hash", "ascending")]
-    return documents.sort_by(ascending, null_placement="at_start")["row_min"].to_numpy()
+    return np.sort(keys.group_by(["doc_id", "text_hash"], use_threads=False).aggregate([("row", "min")])["row_min"])
 
 
 def _chunk_rows(documents: pa.RecordBatch, chunk_words: int) -> pa.RecordBatch:

@@ -42,10 +42,9 @@ def assign_shards(
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("shards and virtual_nodes must be positive, and slack must not be negative")
-    columns = [name for name in rows.columns if name.lower() not in ("shard", "slot")]
     weight = F.lit(1) if weight is None else F.greatest(weight, F.lit(1))
     placed, totals = materialize_with(
-        rows.select(F.struct(*columns).alias("row"), _on_ring(key).alias("place"), weight.cast("long").alias("weight")),
+        rows.select(_unplaced_row(), _on_ring(key).alias("place"), weight.cast("long").alias("weight")),
         weight=F.sum("weight"),
     )
     total = totals["weight"] or 0
@@ -78,7 +77,7 @@ def shard_documents(docs: DataFrame, shards: int, by_bytes: bool = False, slack:
     repeat = F.row_number().over(Window.partitionBy("doc").orderBy("doc"))
     places = places.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("shard", "slot"))).alias("places"))
     return (
-        docs.select(document_key(docs), F.struct(*docs.drop("shard", "slot").columns).alias("row"))
+        docs.select(document_key(docs), _unplaced_row())
         .withColumn("repeat", repeat)
         .join(places, "doc")
         .select("row", F.element_at("places", F.col("repeat")).alias("place"))
@@ -92,6 +91,10 @@ def ring_points(spark: SparkSession, shards: list[int], virtual_nodes: int) -> D
     return nodes.select(_on_ring(F.col("shard"), F.col("id")).alias("point"), F.col("shard").cast("int"))
 
 
+def _unplaced_row() -> Column:
+    return F.struct("*").dropFields("shard", "slot").alias("row")
+
+
 def _on_ring(*values: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*values), 64 - _RING_BITS)
 

@@ -20,7 +20,8 @@ SYLLABLES = {
 # Names that the operators use for their own columns.
 CLASHING = (
     "doc row count weight place shard slot salt part parts block size digest group line site words term position first "
-    "probability selected topic n_tokens cell found spans removed repeat content score rank load ids text_hash"
+    "probability selected topic n_tokens cell found spans removed repeat content score rank load ids text_hash "
+    "doc.doc_id"
 ).split()
 _LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
