@@ -46,63 +46,77 @@ def disc_cover(discs: DataFrame, keys: Sequence[str]) -> DataFrame:
 def polygon_cover(polygons: DataFrame, keys: Sequence[str], polygon_id: str, share: float, area: float) -> DataFrame:
     """For the keys, the ``covered_area`` of the polygons' ``shapes``: inside a first ring and outside its holes.
 
-    The error is at most this ``share`` of the true area or this ``area``, whichever is larger. A line stands for the
-    strip around it, and is wrong only between an edge and the strip's border. So the length of all outlines times half
-    the spacing bounds the error, however the edges run, and the spacing is chosen from that. It first assumes that
-    the polygons overlap little. A group whose area then turns out too small for its bound is measured again, finer.
+    The error is at most this ``share`` of the true area or this ``area``, whichever is larger. Each line stands for
+    the band around it. What a polygon covers from side to side of a band gives a lower bound, and what it touches
+    an upper one, however its edges run. The result lies midway, and a group whose bounds are too far apart is measured
+    again with closer lines. Edges that other polygons hide widen no bound, so a deep pile needs no more lines.
     """
 
     def allowed_error(true_area: Column) -> Column:
         return F.greatest(share * true_area, F.lit(area))
 
-    sizes = measure_shapes(polygons.select(*keys, polygon_id, "geom_type", "shapes")).groupBy(*keys)
-    groups = sizes.agg(F.sum("length").alias("outlines"), allowed_error(F.sum("area") / 2).alias("error"))
-    spacing = F.col("error") / (F.col("outlines") * (1 + 1 / _TICKS) / 2)
-    allowed = allowed_error(F.col("covered_area") - F.col("error"))
-    is_settled = F.col("error") <= allowed
+    # An edge is uncertain by about a third of the spacing, so this leaves some room for overlaps.
+    first_spacing = F.try_divide(2 * allowed_error(F.sum("area")), F.sum("length")).alias("spacing")
+    groups = measure_shapes(polygons.select(*keys, polygon_id, "geom_type", "shapes")).groupBy(*keys).agg(first_spacing)
+    lower, upper = F.col("lower"), F.col("upper")
+    middle, error = (lower + upper) / 2, (upper - lower) / 2
+    is_settled = error <= allowed_error(lower)
     settled = []
     while True:
-        groups = lookup_table(groups.where("outlines > 0").withColumn("spacing", spacing))
-        covered = _scan_polygons(polygons.join(groups, list(keys)), keys, polygon_id)
-        measured, totals = materialize_with(
-            groups.join(covered, list(keys), "left").fillna(0, ["covered_area"]), open=F.count_if(~is_settled)
+        groups = lookup_table(groups.where("spacing IS NOT NULL"))
+        spans = _bounding_spans(polygons.join(groups, list(keys)), keys, polygon_id)
+        bounds, totals = materialize_with(
+            _united_area(spans, [*keys, "is_inner"])
+            .groupBy(*keys)
+            .agg(F.expr("max(IF(is_inner, covered_area, 0)) AS lower"), F.max("covered_area").alias("upper")),
+            open=F.count_if(~is_settled),
         )
-        settled.append(measured.where(is_settled).select(*keys, "covered_area"))
+        settled.append(bounds.where(is_settled).select(*keys, middle.alias("covered_area")))
         if not totals["open"]:
             return reduce(DataFrame.union, settled)
-        finer = F.least(F.col("error") / 2, allowed_error(0.9 * F.col("covered_area")))
-        groups = measured.where(~is_settled).select(*keys, "outlines", finer.alias("error"))
+        closer = F.col("spacing") * F.least(0.8 * allowed_error(middle) / error, F.lit(0.7))
+        groups = bounds.where(~is_settled).join(groups, list(keys)).select(*keys, closer.alias("spacing"))
 
 
-def _scan_polygons(polygons: DataFrame, keys: Sequence[str], polygon_id: str) -> DataFrame:
-    """The ``covered_area`` that lines ``spacing`` apart find for the keys."""
+def _bounding_spans(polygons: DataFrame, keys: Sequence[str], polygon_id: str) -> DataFrame:
+    """Along each line, the spans whose band a shape touches, and with ``is_inner`` those whose band it fills."""
+
+    def along_at(height: str, otherwise: int) -> Column:
+        share = f"coalesce(try_divide({height} - a_height, b_height - a_height), {otherwise})"
+        return F.expr(f"a_along + (b_along - a_along) * least(greatest({share}, 0), 1)")
+
     line = ["line", polygon_id, *keys, "shape_no"]
-    crossings = (
+    in_band = (along_at("line - 0.5D", 0), along_at("line + 0.5D", 1))
+    # An edge begins and ends once in each band that it enters.
+    events = (
         explode_segments(explode_rings(polygons).withColumn("geom_type", F.lit("Polygon")))
         .select("*", *_in_line_units("ax", "ay", "a"), *_in_line_units("bx", "by", "b"))
-        .selectExpr("*", "ceil(least(a_height, b_height)) AS lowest", "ceil(greatest(a_height, b_height)) AS above")
-        .where("lowest < above")
+        .selectExpr("*", "least(a_height, b_height) AS low", "greatest(a_height, b_height) AS high")
         # In two steps, so that no array grows with the length of an edge.
-        .selectExpr("*", f"explode(sequence(lowest, above - 1, {_STRETCH})) AS band")
-        .selectExpr("*", f"explode(sequence(band, least(band + {_STRETCH}, above) - 1)) AS line")
-        .selectExpr(
-            *line,
-            "spacing",
-            "ring_no",
-            "a_along + (b_along - a_along) * (line - a_height) / (b_height - a_height) AS enter",
-        )
+        .selectExpr("*", f"explode(sequence(floor(low + 0.5D), floor(high + 0.5D), {_STRETCH})) AS first_line")
+        .selectExpr("*", f"explode(sequence(first_line, least(first_line + {_STRETCH - 1}, floor(high + 0.5D)))) line")
+        .withColumns({"begin": F.least(*in_band), "end": F.greatest(*in_band)})
+        .selectExpr("*", "int(low <= line AND line < high) AS crosses_line")
+        .selectExpr(*line, "spacing", "ring_no", "stack(2, begin, 1, crosses_line, end, -1, 0) AS (at, edges, crosses)")
     )
     # Crossings of one ring lead in and out by turns. The depth is 1 only inside the first ring and no other.
-    on_ring = Window.partitionBy(*line, "ring_no").orderBy("enter")
-    on_line = Window.partitionBy(*line).orderBy("enter", "ring_no", "turn")
-    step = F.expr("IF((turn % 2 = 1) = (ring_no = 0), 1, -1)")
-    spans = (
-        crossings.repartition(*line)
-        .withColumn("turn", F.row_number().over(on_ring))
-        .withColumns({"depth": F.sum(step).over(on_line), "leave": F.lead("enter").over(on_line)})
-        .where("depth = 1")
+    order = ["at", "ring_no", F.desc("edges"), "crosses"]
+    on_ring = Window.partitionBy(*line, "ring_no").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    on_line = Window.partitionBy(*line).orderBy(*order)
+    leads_in = (F.sum("crosses").over(on_ring) % 2 == 1) == (F.col("ring_no") == 0)
+    # Half a tick outward and inward, so that rounding cannot narrow the bounds.
+    margin = 0.5 / _TICKS
+    return (
+        events.repartition(*line)
+        .withColumn("step", F.when(leads_in, F.col("crosses")).otherwise(-F.col("crosses")))
+        .withColumns({name: F.sum(change).over(on_line) for name, change in (("depth", "step"), ("open", "edges"))})
+        .withColumn("to", F.lead("at").over(on_line))
+        .where("at < to AND (depth = 1 OR open > 0)")
+        .withColumn("is_inner", F.explode(F.expr("IF(open > 0, array(false), array(false, true))")))
+        .withColumn("inward", F.when(F.col("is_inner"), margin).otherwise(-margin))
+        .selectExpr("line", *keys, "spacing", "is_inner", "at + inward AS enter", "to - inward AS leave")
+        .where("enter < leave")
     )
-    return _united_area(spans, keys)
 
 
 def _in_line_units(x: str, y: str, name: str) -> tuple[Column, Column]:

@@ -170,6 +170,8 @@ def test_cover_keeps_its_bound_on_strips_at_any_angle_gardens_beside_a_forest_an
     cases.append(([rectangle(0, 8 * n, 3000, 3, 0.4) for n in range(40)], 360_000))
     cases.append(([rectangle(-9000, 0, 8000, 8000), *(rectangle(30 * n, 0, 9, 9) for n in range(50))], 64_004_050))
     cases.append(([rectangle(n, 0, 2000, 41, 0.4) for n in range(30)], 2029 * 41))
+    # The pile's large sum of areas suggests lines that are too far apart for the strip beside it.
+    cases.append(([rectangle(0, -50, 9000, 3, 0.4), *(rectangle(n / 9, 0, 200, 200) for n in range(100))], 69_200))
     rows = [(city, n, "Polygon", shapes) for city, case in enumerate(cases) for n, shapes in enumerate(case[0])]
     schema = "city_id int, id int, geom_type string, shapes array<array<array<struct<x: double, y: double>>>>"
     found = dict(polygon_cover(spark.createDataFrame(rows, schema), ["city_id"], "id", 0.01, 500.0).collect())
