@@ -12,9 +12,9 @@ from cityreach.sources.inputs import SourceError
 log = logging.getLogger(__name__)
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> int:
     """Run the job that the arguments name. The exit status is 1 if an input cannot be read."""
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     options = vars(_parser(jobs).parse_args(arguments))
     job, result_dir = jobs[options.pop("job")], options.pop("result_dir")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

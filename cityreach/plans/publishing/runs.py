@@ -154,9 +154,12 @@ def _publish(
         spark, lambda: materialize(city_figures(tables, results)), lambda: building_files(results)
     )
     summary = StoredTable(spark, f"{site.path}/_run_summary", partition_by=())
-    _report(tables.summary(names, figures), summary, keep_other_cities=replacing is not None)
-    files = geojson.union(metrics_files(figures)).join(names, "city_id")
-    site.publish(files, GEOJSON_SUFFIX, DOCUMENT_SUFFIX, replacing=replacing)
+    written, _ = side_by_side(
+        spark,
+        lambda: site.write(geojson.union(metrics_files(figures)).join(names, "city_id")),
+        lambda: _report(tables.summary(names, figures), summary, keep_other_cities=replacing is not None),
+    )
+    site.enter(written, GEOJSON_SUFFIX, DOCUMENT_SUFFIX, replacing=replacing)
     return figures.join(names, "city_id")
 
 

@@ -132,19 +132,27 @@ class Site:
         listed = json.loads(self._folder.read_text(_INDEX))["cities"] if self._folder.has(_INDEX) else []
         return {entry["city_id"]: Entry(**entry) for entry in listed}
 
-    def publish(self, files: DataFrame, *suffixes: str, replacing: Collection[int] | None = None) -> None:
-        """Write ``geojson_files`` or ``document_files`` and list them in place of earlier files with these suffixes.
+    def publish(self, files: DataFrame, *suffixes: str) -> None:
+        """``write`` files and ``enter`` them in place of all earlier files with these suffixes."""
+        self.enter(self.write(files), *suffixes)
+
+    def write(self, files: DataFrame) -> list[Entry]:
+        """Write ``geojson_files`` or ``document_files``, and return their entries, which are not in the index yet.
 
         Files are named by their rows' ``place_name``, ``output_prefix`` and ``edition`` if they have these columns,
-        else as the city's files are named already, else by its id. Cities that get no file lose their earlier ones:
-        all such cities, or only those in ``replacing``.
+        else as the city's files are named already, else by its id.
+        """
+        return _entries_of(self._sink(self._with_paths(files), self.path))
+
+    def enter(self, written: list[Entry], *suffixes: str, replacing: Collection[int] | None = None) -> None:
+        """List written files in the index, in place of their cities' earlier files with these suffixes.
+
+        Cities that got no file lose their earlier ones too: all such cities, or only those in ``replacing``.
         """
-        earlier = self.entries()
-        written = _entries_of(self._sink(self._with_paths(files, len(earlier)), self.path))
         blank = {name: value for suffix in suffixes for name, value in _WITHOUT[suffix].items()}
         entries = {
             city: replace(entry, **blank) if replacing is None or city in replacing else entry
-            for city, entry in earlier.items()
+            for city, entry in self.entries().items()
         }
         for entry in written:
             if kept := entries.get(entry.city_id):
@@ -155,7 +163,7 @@ class Site:
 
     def publish_and_mark(self, files: DataFrame, run: int) -> None:
         """Write both kinds of files, and mark each city as finished in this ``run`` the moment its last is complete."""
-        files = self._with_paths(files, len(self.entries()))
+        files = self._with_paths(files)
         self._sink(files, self.path, self._mark_when_complete(_entries_of(files), run))
 
     def finished_cities(self) -> DataFrame:
@@ -163,9 +171,13 @@ class Site:
         return self._read_all(f"finished_in_run int, entry struct<{_ENTRY_SCHEMA}>", _FINISHED)
 
     def list_finished_cities(self) -> None:
-        """Enter the cities that are marked as finished into the index."""
-        marked = {city.city_id: Entry(**city.entry.asDict()) for city in self.finished_cities().collect()}
-        self._replace_index((self.entries() | marked).values())
+        """Enter the cities that are marked as finished into the index, unless they have since moved to a new folder."""
+        entries = self.entries()
+        for city in self.finished_cities().collect():
+            marked = Entry(**city.entry.asDict())
+            if entries.get(marked.city_id, marked).folder == marked.folder:
+                entries[marked.city_id] = marked
+        self._replace_index(entries.values())
 
     def publish_tiles(self, tiles: DataFrame) -> DataFrame:
         """``write_files`` for tiles. Earlier ones without a successor are emptied."""
@@ -200,9 +212,9 @@ class Site:
         paths = [entry.document for entry in self.entries().values() if entry.document]
         return with_finite_metrics(self._read(DOCUMENT_SCHEMA, paths))
 
-    def _with_paths(self, files: DataFrame, listed_cities: int) -> DataFrame:
+    def _with_paths(self, files: DataFrame) -> DataFrame:
         names = ("place_name", "output_prefix", "edition")
-        if listed_cities:
+        if listed_cities := len(self.entries()):
             earlier = self.read_index().select("city_id", F.struct("folder", *names).alias("earlier"))
             files = files.join(broadcast_if_small(earlier, listed_cities), "city_id", "left")
         else:
