@@ -1,6 +1,6 @@
 """What single edits mean: the access of edited buildings, and stops that open, close or move."""
 
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from cityreach.operators.skew import lookup_table
 from cityreach.session import side_by_side
 from cityreach.sources.inputs import empty_table, read_input, read_inputs
 from cityreach.sources.scratch import materialize, materialize_with, output_folder
-from cityreach.sources.tables import StoredTable
+from cityreach.sources.tables import StoredTable, store
 from cityreach.streaming.feeds import BATCHES, catch_up, open_feed
 
 # A stop that shifts by more metres than this has moved, rather than been mapped more exactly.
@@ -26,20 +26,22 @@ def stream_building_access(
 ) -> DataFrame:
     """The transit and green access of every edit that creates or changes a building, appended once as it arrives.
 
-    A run files the stops and green spaces by city once, and a batch reads only those of its own cities.
+    A run's first batch files the stops and green spaces by city, and each batch reads only those of its own cities.
     """
     work_dir = f"{output_folder(spark, output_dir)}/building_access"
     sources = read_inputs(spark, data_dir, "transport_stops", "green_spaces")
     table = StoredTable(spark, f"{work_dir}/table", partition_by=())
-    filed = [StoredTable(spark, output_folder(spark, None)) for _ in sources]
-    side_by_side(spark, *(partial(sites.replace, rows) for sites, rows in zip(filed, sources)))
+
+    @cache
+    def filed_sites() -> list[DataFrame]:
+        return side_by_side(spark, *(partial(store, sites, output_folder(spark, None)) for sites in sources))
 
     def score(edits: DataFrame) -> DataFrame:
         buildings = buildings_of(place_versions(edit_versions(edits), "building"))
         located, seen = materialize_with(
             buildings.select("edit_id", *FEATURE_KEY, "bldg_x", "bldg_y"), cities=F.collect_set("city_id")
         )
-        stops, green = (sites.read().where(F.col("city_id").isin(*seen["cities"])) for sites in filed)
+        stops, green = (sites.where(F.col("city_id").isin(*seen["cities"])) for sites in filed_sites())
         return measure_access(located, stops, green).select("edit_id", *FEATURE_KEY, *ACCESS_COLUMNS)
 
     feed = open_feed(spark, "feature_edits", data_dir, work_dir, batches)

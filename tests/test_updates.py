@@ -88,7 +88,8 @@ def test_the_first_and_last_stop_of_a_city_concern_buildings_at_any_distance(spa
     [
         (stream_age_distribution, "buildings", 1),
         (stream_edit_activity, "feature_edits", 1),
-        (stream_building_access, "feature_edits", 1),
+        # The first two commits file the stops and green spaces; the third is the batch's output.
+        (stream_building_access, "feature_edits", 3),
         (stream_layer_counts, "feature_edits", 2),
         (stream_stop_changes, "feature_edits", 2),
     ],
