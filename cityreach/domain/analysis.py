@@ -12,8 +12,7 @@ from cityreach.domain.metrics import summarize_cities, summarize_run, totals_by_
 from cityreach.session import side_by_side
 from cityreach.sources.inputs import read_input, read_inputs, read_optional_input
 
-OPTIONAL_TABLES = ("transport_stops", "green_spaces", "streets")
-FLAT_TABLES = ("buildings", *OPTIONAL_TABLES)
+FLAT_TABLES = ("buildings", "transport_stops", "green_spaces", "streets")
 
 
 def read_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +40,14 @@ class FlatTables:
         if not allow_missing:
             return cls(*read_inputs(spark, data_dir, *FLAT_TABLES))
         buildings = read_input(spark, data_dir, "buildings")
-        narrow = (lambda stops: stops.drop("stop_id"), lambda green: green.drop("green_id"), streets_by_width)
-        optional = (partial(read_optional_input, spark, data_dir, *table) for table in zip(OPTIONAL_TABLES, narrow))
-        return cls(buildings, *side_by_side(spark, *optional))
+        read = partial(read_optional_input, spark, data_dir)
+        optional = side_by_side(
+            spark,
+            lambda: read("transport_stops"),
+            lambda: read("green_spaces"),
+            lambda: read("streets", streets_by_width),
+        )
+        return cls(buildings, *optional)
 
     @classmethod
     def from_map(cls, placed: DataFrame, streets: DataFrame) -> "FlatTables":
