@@ -71,6 +71,25 @@ ON_THE_ROAD = {
         ("green_spaces", 1, 2, 75, 100, 0, 0, 0, 0.5),
         ("streets", 1, 2, 75, 100, 20_400, 0, 100, 0),
     ],
+    "transit_coverage_curve": [(1, radius, 3, 2, 400, 200 / 3) for radius in (*range(100, 700, 100), 1000, 5000)],
+    "access_by_age_period": [(1, "1850-1899", 1, 100, 100, 100, 100, 100), (1, "Unknown", 1, 300, 50, 500, 100, 100)],
+    "access_inequality": [
+        (1, "nearest_distance", 2, 75, 50, 50, 100, 1 / 6),
+        (1, "nearby_green_area", 2, 400, 400, 400, 400, 0),
+    ],
+    "access_grid_pyramid": [
+        (1, 250, 0, 0, 1, 100, 100, 1899, 1, 1),
+        (1, 250, 2, 0, 1, 300, 50, None, 1, 1),
+        *((1, size, 0, 0, 2, 400, 75, 1899, 2, 2) for size in (1000, 4000, 16_000)),
+    ],
+    "city_comparison": [
+        (1, "avg_transport_distance", "Road", 75, 1, 1),
+        (1, "transit_accessibility_pct", "Road", 100, 1, 1),
+        (1, "green_accessibility_pct", "Road", 100, 1, 1),
+        (1, "green_space_ratio", "Road", 0, 1, 1),
+        (1, "building_to_street_ratio", "Road", 0.5, 1, 1),
+        (1, "median_building_year", "Road", 1899, 1, 1),
+    ],
 }
 
 
