@@ -5,6 +5,7 @@ logarithm of the reference's length, so the phrases per byte, weighted by that c
 language with the lowest estimate wins.
 """
 
+import logging
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,8 @@ from cityreach.operators.ranking import sample_groups
 from cityreach.operators.skew import task_count
 from cityreach.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 # Texts are parsed in segments side by side, so a long text takes no more steps than a short one.
 SEGMENT_BYTES = 256
@@ -102,7 +105,13 @@ def language_of(text: Column, model: LanguageModel) -> Column:
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.2) -> DataFrame:
-    """The rows, unchanged, whose ``text`` is in one of the learned languages with a score above ``min_score``."""
+    """The rows, unchanged, whose ``text`` is in one of the learned languages with a score above ``min_score``.
+
+    A model that learned nothing cannot tell, so it rejects only texts that are null or have no letter.
+    """
+    if not model.languages:
+        log.warning("No language was learned, so no document is rejected for its language")
+        return docs.where(_has_letter(docs["text"]))
     return docs.where(language_of(docs["text"], model).score > min_score)
 
 

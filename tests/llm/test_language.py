@@ -86,6 +86,11 @@ def test_nothing_is_learned_from_an_empty_table(spark):
     assert verdicts(spark, train_languages(documents(spark, [])), ["kaki"])[0].lang_pred == "und"
 
 
+def test_a_corpus_without_labels_keeps_its_prose(spark):
+    docs = documents(spark, [(1, "kaki kuta"), (2, "12 + 3"), (3, None)])
+    assert tuples(drop_unidentified(docs, train_languages(docs)).select("doc_id")) == [(1,)]
+
+
 def test_the_model_has_a_bounded_size(spark, model):
     assert model.phrase_bits.max() <= np.log2(8000)
     assert max(automaton.nbytes for automaton in model.automata.value) < 40 * 8000
