@@ -10,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PORTION_BYTES = 2 << 20
+# The odd number nearest to 2^64 divided by the golden ratio, which spreads bits well.
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def byte_lengths(texts: pa.Array) -> np.ndarray:
@@ -58,6 +60,14 @@ def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return index, np.arange(len(index)) - (np.cumsum(counts) - counts)[index]
 
 
+def mix_in(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Extend the 64-bit hashes of sequences by one value each, in place."""
+    hashes += values
+    hashes *= _MIXER
+    hashes ^= hashes >> 29
+    return hashes
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it."""
     starts = np.ones(len(values), bool)

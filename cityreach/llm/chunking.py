@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from cityreach.llm.batches import utf8_bytes
+from cityreach.llm.batches import mix_in, utf8_bytes
 
 # Each step shifts the 16-bit hash by one, so it depends on the last 16 bytes.
 WINDOW_BYTES = 16
@@ -62,6 +62,30 @@ def cut_into_chunks(texts: pa.Array, max_words: int) -> Chunks:
     return Chunks(row, starts - offsets[row], ends - offsets[row], words, np.array(digests, np.uint64).view(np.int64))
 
 
+def chain_chunks(chunks: Chunks, min_words: int) -> Chunks:
+    """The shortest runs of ``min_words`` words or more that start or end at each chunk, in order of position.
+
+    A run's digest is chained from those of its chunks. Any longer run is covered by such runs inside it.
+    """
+    count = len(chunks.row)
+    number, words_before = np.arange(count), np.concatenate([[0], np.cumsum(chunks.words)])
+    ahead = np.searchsorted(words_before, words_before[:-1] + min_words) - 1
+    behind = np.searchsorted(words_before, words_before[1:] - min_words, side="right") - 1
+    starts_run, ends_other_run = ahead < count, (behind >= 0) & (ahead[behind] != number)
+    first = np.concatenate([number[starts_run], behind[ends_other_run]])
+    last = np.concatenate([ahead[starts_run], number[ends_other_run]])
+    runs = np.argsort(first, kind="stable")
+    runs = runs[chunks.row[first[runs]] == chunks.row[last[runs]]]
+    first, last = first[runs], last[runs]
+
+    digests, growing = np.zeros(len(first), np.uint64), np.arange(len(first))
+    for step in range(min_words):
+        growing = growing[first[growing] + step <= last[growing]]
+        digests[growing] = mix_in(digests[growing], chunks.digest.view(np.uint64)[first[growing] + step])
+    words = words_before[last + 1] - words_before[first]
+    return Chunks(chunks.row[first], chunks.start[first], chunks.end[last], words, digests.view(np.int64))
+
+
 def _lowest_of_some_window(values: np.ndarray, row: np.ndarray, width: int) -> np.ndarray:
     """Whether each value is the minimum of ``width`` consecutive values of its row."""
     count = max(len(values) - width + 1, 0)

@@ -9,44 +9,45 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityreach.llm.batches import byte_lengths, portions, run_starts
-from cityreach.llm.chunking import cut_into_chunks
+from cityreach.llm.chunking import chain_chunks, cut_into_chunks
 from cityreach.llm.corpus import document_key, list_lookup
 from cityreach.llm.expressions import text_outside
 from cityreach.operators.skew import use_all_cores
 
-_CHUNKS = "doc_id long, text_hash long, start int, end int, words int, digest long, is_repeat boolean"
+_RUNS = "doc_id long, text_hash long, start int, end int, digest long, is_repeat boolean"
 
 
 def repeated_spans(docs: DataFrame, chunk_words: int = 10, min_words: int = 24) -> DataFrame:
-    """Each run of repeated chunks with ``min_words`` words or more: its ``doc``, ``start``, ``end`` and ``words``.
+    """The byte spans (``doc``, ``start``, ``end``) of all repeated chunks, joined where they touch.
 
-    A chunk is a repeat if its digest occurs earlier, by ``doc_id`` (null first) and then by position. Shorter runs
-    are common phrases. Copies of a passage can be cut differently in ``2 * chunk_words + 7`` words at its ends, so
-    the defaults find every repeated passage of more than 50 words. Rows with the same id and text are one document.
+    A chunk is a repeat if it lies in a run of ``min_words`` words or more whose digests occur earlier in the same
+    order, by ``doc_id`` (null first) and then by position. One digest alone is no evidence, since a large corpus has
+    most short phrases somewhere. Copies of a passage can be cut differently in ``2 * chunk_words + 7`` words at its
+    ends, so the defaults find every repeated passage of more than 50 words. Rows with the same id and text are one
+    document, and a null or empty text has no spans.
 
-    Repeats within an Arrow batch are settled there and salted, so a digest that is everywhere brings only one row
-    per batch to the task that finds its first occurrence.
+    Repeats within an Arrow batch are settled there and salted, so a run that is everywhere brings only one row per
+    batch to the task that finds its first occurrence.
     """
+    if chunk_words < 1 or min_words < 1:
+        raise ValueError("chunk_words and min_words must be positive")
     document = ["doc_id", "text_hash"]
     texts = use_all_cores(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id")
-    # The order makes a batch's first chunk with a digest the earliest, and a retried task form the same batches.
+    # The order makes a batch's first run with a digest the earliest, and a retried task form the same batches.
     texts = texts.withColumn("text_hash", F.xxhash64("text")).sortWithinPartitions(*document)
-    chunks = texts.mapInArrow(partial(_chunk, chunk_words), _CHUNKS)
+    runs = texts.mapInArrow(partial(_chunk, chunk_words, min_words), _RUNS)
     salt = F.when(F.col("is_repeat"), F.col("text_hash").bitwiseXOR(F.xxhash64("doc_id")))
     occurrence = F.rank().over(Window.partitionBy("digest", salt).orderBy(*document, "start"))
-    repeats = chunks.withColumn("occurrence", occurrence).where("is_repeat OR occurrence > 1")
+    repeats = runs.withColumn("occurrence", occurrence).where("is_repeat OR occurrence > 1")
 
-    # Along a run, the bytes before a chunk that are no repeats stay the same.
-    run = F.col("end") - F.sum(F.col("end") - F.col("start")).over(Window.partitionBy(*document).orderBy("start"))
+    along = Window.partitionBy(*document).orderBy("start", "end")
+    covered_to = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        repeats.select(*document, "start", "end", "words")
-        .repartition(*document)
-        .distinct()
-        .withColumn("run", run)
-        .groupBy(*document, "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"))
-        .where(F.col("words") >= min_words)
-        .select(F.struct(*document).alias("doc"), "start", "end", "words")
+        repeats.select(*document, "start", "end", (F.col("start") > covered_to).alias("follows_gap"))
+        .withColumn("span", F.count_if("follows_gap").over(along))
+        .groupBy(*document, "span")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .select(F.struct(*document).alias("doc"), "start", "end")
     )
 
 
@@ -72,11 +73,11 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     )
 
 
-def _chunk(chunk_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chunk(chunk_words: int, min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         order = _distinct_rows(batch)
         sizes = byte_lengths(batch["text"])[order]
-        parts = [_chunk_rows(batch.take(order[rows]), chunk_words) for rows in portions(sizes)]
+        parts = [_chunk_rows(batch.take(order[rows]), chunk_words, min_words) for rows in portions(sizes)]
         digests = np.concatenate([part["digest"] for part in parts])
         by_digest = np.argsort(digests, kind="stable")
         is_repeat = np.empty(len(digests), bool)
@@ -91,8 +92,8 @@ def _distinct_rows(batch: pa.RecordBatch) -> np.ndarray:
     return np.sort(keys.group_by(["doc_id", "text_hash"], use_threads=False).aggregate([("row", "min")])["row_min"])
 
 
-def _chunk_rows(documents: pa.RecordBatch, chunk_words: int) -> pa.RecordBatch:
-    chunks = cut_into_chunks(documents["text"], chunk_words)
-    owners = {name: documents[name].take(chunks.row) for name in ("doc_id", "text_hash")}
-    extents = {name: getattr(chunks, name).astype(np.int32) for name in ("start", "end", "words")}
-    return pa.record_batch(owners | extents | {"digest": chunks.digest})
+def _chunk_rows(documents: pa.RecordBatch, chunk_words: int, min_words: int) -> pa.RecordBatch:
+    runs = chain_chunks(cut_into_chunks(documents["text"], chunk_words), min_words)
+    owners = {name: documents[name].take(runs.row) for name in ("doc_id", "text_hash")}
+    extents = {"start": runs.start.astype(np.int32), "end": runs.end.astype(np.int32)}
+    return pa.record_batch(owners | extents | {"digest": runs.digest})

@@ -7,10 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from cityreach.llm.batches import run_starts, utf8_bytes
-
-# The odd number nearest to 2^64 divided by the golden ratio, which spreads bits well.
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
+from cityreach.llm.batches import mix_in, run_starts, utf8_bytes
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -47,7 +44,5 @@ def _combine(words: np.ndarray, width: int) -> np.ndarray:
     """A hash of every ``width`` consecutive words."""
     hashes = np.zeros(max(len(words) - width + 1, 0), np.uint64)
     for step in range(width):
-        hashes += words[step : step + len(hashes)]
-        hashes *= _MIXER
-        hashes ^= hashes >> 29
+        mix_in(hashes, words[step : step + len(hashes)])
     return hashes

@@ -1,7 +1,7 @@
 """Content-defined chunks against a byte-by-byte version, and planted passages."""
 
 import random
-from itertools import groupby, pairwise
+from itertools import pairwise
 
 import pyarrow as pa
 from hypothesis import given, settings
@@ -33,13 +33,16 @@ def plain_chunks(text: str | None, max_words: int = 10) -> list[tuple[bytes, int
 def brute_force(rows):
     seen, cleaned = set(), {}
     for doc_id, text in sorted({row[:2] for row in rows}, key=lambda row: (row[0] is not None, row[0] or 0)):
-        chunks = []
-        for content, count in plain_chunks(text):
-            chunks.append((content in seen, content, count))
-            seen.add(content)
-        runs = [list(run) for _, run in groupby(chunks, key=lambda chunk: chunk[0])]
-        kept = (run for run in runs if not run[0][0] or sum(chunk[2] for chunk in run) < 24)
-        cleaned[doc_id, text] = text and b"".join(chunk[1] for run in kept for chunk in run).decode()
+        chunks, repeated = plain_chunks(text), set()
+        for first in range(len(chunks)):
+            run, length = (), 0
+            for content, count in chunks[first : first + 24]:
+                run, length = (*run, content), length + count
+                if length >= 24 and run in seen:
+                    repeated.update(range(first, first + len(run)))
+                seen.add(run)
+        kept = (content for number, (content, _) in enumerate(chunks) if number not in repeated)
+        cleaned[doc_id, text] = text and b"".join(kept).decode()
     return in_order((row[0], cleaned[row[:2]]) for row in rows)
 
 
@@ -68,6 +71,12 @@ def test_every_passage_of_over_fifty_words_is_found_and_clean_texts_stay(spark):
     assert all(len(row.text) + row.removed_bytes == len(texts[row.doc_id]) for row in found)
 
 
+def test_a_text_stays_if_only_its_short_phrases_occur_elsewhere(spark):
+    text = words(random.Random(4), 120)
+    phrases = [" ".join(text[start : start + 23]) for start in range(len(text))]
+    assert repeated_spans(documents(spark, list(enumerate([*phrases, " ".join(text)])))).collect() == []
+
+
 def test_odd_rows_hot_passages_and_repeats_within_a_text(spark, limit_broadcasts):
     limit_broadcasts(0)
     rng = random.Random(3)
