@@ -11,6 +11,9 @@ from cityreach.sources.scratch import materialize_with
 
 TextFunction = Callable[[Column], Column]
 
+# A task deals its copies of a text to at most this many salts, so that it still combines them before the shuffle.
+_SALTS_PER_TASK = 16
+
 
 def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
@@ -25,14 +28,17 @@ def exact_duplicates(
     stays, and a null id is the smallest. Repeated rows all count, and only one of them is kept.
 
     Copies are combined in three steps, and each has the whole text in its grouping key: within a task, then within
-    a salt of their digest, then across the salts. A digest has one salt for every ``rows_per_salt`` rows, which
-    bounds the lists of ids. Most have only one, so their texts are shuffled once and skip the last step.
+    a salt of their digest, then across the salts. A digest has one salt for every ``rows_per_salt`` rows, so a list
+    of ids has about that length or is a part of one task's input, even if one row is repeated throughout. Most
+    digests have only one salt, so their texts are shuffled once and skip the last step.
     """
     text = or_empty(docs["text"])
     rows = docs.select("doc_id", (normalise(text) if normalise else text).alias("text"))
     rows = rows.withColumn("digest", digest(F.col("text")))
     salts = hot_keys(rows.groupBy("digest").count(), ["digest"], "count", rows_per_salt)
-    salted = rows.join(salts, "digest", "left").withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
+    origin = F.xxhash64(F.spark_partition_id(), F.pmod(F.xxhash64("doc_id"), F.lit(_SALTS_PER_TASK)))
+    salted = rows.withColumn("origin", origin).join(salts, "digest", "left")
+    salted = salted.withColumn("salt", F.pmod("origin", "parts"))
 
     # Spark's partial aggregation is the step within a task. The struct keeps null ids in the list.
     is_salted = F.col("salt").isNotNull()
@@ -42,16 +48,18 @@ def exact_duplicates(
         .withColumns({"text": F.when(is_salted, F.col("text")), "group": F.monotonically_increasing_id()}),
         salted=F.count_if(is_salted),
     )
-    winner, size = F.col("members")[0], F.size("members").cast("long")
+    # A repeated row can win several salts, so a winner is named with its group.
+    winner, size = F.struct(F.col("members")[0].alias("id"), "group"), F.size("members").cast("long")
     combined = (
         groups.where(is_salted)
         .groupBy("digest", "text")
         .agg(F.max(winner).alias("winner"), F.sum(size).alias("size"), F.collect_list("group").alias("groups"))
         .select(F.explode("groups").alias("group"), "winner", "size")
     )
+    is_kept = (F.col("place") == 0) & (F.col("group") == F.col("winner.group"))
     return (
         groups.join(broadcast_if_small(combined, totals["salted"]), "group", "left")
-        .withColumns({"keep_id": F.coalesce("winner", winner), "group_size": F.coalesce("size", size)})
-        .select("keep_id", "group_size", "digest", F.posexplode("members").alias("place", "doc_id"))
-        .select("doc_id", "keep_id", "group_size", F.expr("place = 0 AND doc_id <=> keep_id").alias("kept"), "digest")
+        .withColumns({"winner": F.coalesce("winner", winner), "group_size": F.coalesce("size", size)})
+        .select("winner", "group", "group_size", "digest", F.posexplode("members").alias("place", "doc_id"))
+        .select("doc_id", F.col("winner.id").alias("keep_id"), "group_size", is_kept.alias("kept"), "digest")
     )

@@ -28,6 +28,17 @@ def test_only_identical_texts_are_combined(spark, digest, rows_per_salt):
     assert tuples(found.drop("digest")) == in_order(brute_force(rows))
 
 
+@pytest.mark.parametrize("doc_id", ["id", "7L"], ids=["distinct ids", "one row repeated"])
+def test_a_hot_text_leaves_each_task_in_few_rows_and_is_gathered_nowhere(spark, monkeypatch, doc_id):
+    docs = spark.range(8000, numPartitions=4).selectExpr(f"{doc_id} AS doc_id", "'hot' AS text")
+    stored, checkpoint = [], type(docs).checkpoint
+    monkeypatch.setattr(type(docs), "checkpoint", lambda df: stored.append(checkpoint(df)) or stored[-1])
+    found = exact_duplicates(docs, rows_per_salt=10)
+    assert tuples(found.groupBy("group_size", "kept").count()) == [(8000, False, 7999), (8000, True, 1)]
+    lengths = [len(group.members) for group in stored[-1].collect()]
+    assert len(lengths) <= 64 and max(lengths) <= 2000
+
+
 def test_texts_can_be_normalised_first(spark):
     found = exact_duplicates(documents(spark, [(1, "A"), (2, "a"), (3, "b")]), F.lower)
     assert tuples(found.drop("digest")) == [(1, 2, 2, False), (2, 2, 2, True), (3, 3, 1, True)]
