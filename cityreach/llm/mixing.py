@@ -14,7 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cityreach.llm.corpus import store_table
+from cityreach.llm.corpus import document_key, store_table
+from cityreach.llm.topics import profile_of
 from cityreach.operators.skew import broadcast_if_small, join_figures
 from cityreach.sources.scratch import materialize, materialize_with
 
@@ -35,27 +36,58 @@ def mix_to_targets(
     targets: Mapping[str, Target] = BALANCED,
     token_fraction: float = 0.5,
     seed: int = 0,
+    **raking: float,
+) -> DataFrame:
+    """Add each row's ``probability`` by ``calibrate``, and if it is ``selected``, to narrow rows with ``n_tokens``.
+
+    The draw depends on ``seed`` and the ``identity`` column alone, so repeated rows share it. Existing columns with
+    the two new names are replaced.
+    """
+    whole = F.struct("*").dropFields("probability", "selected")
+    stored = materialize(rows.select(whole.alias("row"), _cell(rows, targets)))
+    chances = calibrate(stored.select("row.*"), targets, token_fraction, **raking)
+    mixed = join_figures(stored, chances, ["cell"], "members")
+    return mixed.select("row.*", "probability", _is_drawn(F.col("row")[identity], seed).alias("selected"))
+
+
+def sample_documents(
+    docs: DataFrame, targets: Mapping[str, Target] = BALANCED, token_fraction: float = 0.5, seed: int = 0
+) -> DataFrame:
+    """The rows, unchanged, that ``mix_to_targets`` selects by their ``source``, ``lang`` and ``topic``.
+
+    The texts are read twice, to weigh the cells and to draw. Only the cells' probabilities come back to them, so
+    however many documents there are, none is shuffled while the cells can be broadcast.
+    """
+    found = profile_of(docs["text"]).alias("found")
+    rows = docs.select(F.struct("*").alias("row"), document_key(docs), "source", "lang", found)
+    rows = rows.select("row", "doc", "source", "lang", "found.*")
+    chances = calibrate(rows, targets, token_fraction)
+    mixed = join_figures(rows.select("row", "doc", _cell(rows, targets)), chances, ["cell"], "members")
+    return mixed.where(_is_drawn(F.col("doc"), seed)).select("row.*")
+
+
+def calibrate(
+    rows: DataFrame,
+    targets: Mapping[str, Target] = BALANCED,
+    token_fraction: float = 0.5,
     tolerance: float = 1e-6,
     max_sweeps: int = 200,
     cells_per_task: int = 500_000,
 ) -> DataFrame:
-    """Add each row's calibrated ``probability``, and whether it is ``selected``, to narrow rows with ``n_tokens``.
+    """Each ``cell`` of rows with ``n_tokens``: its number of ``members``, and the ``probability`` to take one.
 
     The sample is expected to hold ``token_fraction`` of all tokens, shared out by the ``targets`` of each named
     column. Weights are scaled over the values that occur, and a value without one is left out. Null is a value that
     only an exponent gives a share. A value with too few tokens is taken whole, and a missed target is logged. Rows
-    without tokens weigh nothing and follow their cell. The draw depends on ``seed`` and the ``identity`` column
-    alone, so repeated rows share it. Existing columns with the two new names are replaced.
+    without tokens weigh nothing and follow their cell.
 
     Up to ``cells_per_task`` cells are raked in one task, and more by joins, with the same result.
     """
     if not targets or not 0 < token_fraction <= 1:
         raise ValueError("name at least one target, and a token_fraction above 0 and at most 1")
-    cell = F.struct(*(rows[name].cast("string").alias(name) for name in targets))
-    whole = F.struct("*").dropFields("probability", "selected")
-    stored = materialize(rows.select(whole.alias("row"), cell.alias("cell")))
-    tokens = F.sum(F.greatest("row.n_tokens", F.lit(0))).cast("double")
-    cells = stored.groupBy("cell").agg(F.count("*").alias("members"), tokens.alias("tokens"))
+    tokens = F.sum(F.greatest("n_tokens", F.lit(0))).cast("double")
+    weighed = rows.select(_cell(rows, targets), "n_tokens")
+    cells = weighed.groupBy("cell").agg(F.count("*").alias("members"), tokens.alias("tokens"))
     cells, totals = materialize_with(cells, cells=F.count("*"), tokens=F.sum("tokens"))
     budget = token_fraction * (totals["tokens"] or 0)
     table = cells.withColumn("rate", F.lit(float(token_fraction)))
@@ -68,10 +100,15 @@ def mix_to_targets(
     raked, fit = materialize_with(rake(table, len(targets), tolerance, max_sweeps), miss=F.max("miss"))
     if (fit["miss"] or 0) > 0.01:
         log.warning("The targets cannot all be met; one is missed by %.0f%%", 100 * fit["miss"])
-    chances = raked.select("cell", "members", F.least("rate", F.lit(1.0)).alias("probability"))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("row")[identity]), 11) / 2.0**53
-    mixed = join_figures(stored, chances, ["cell"], "members")
-    return mixed.select("row.*", "probability", (draw < F.col("probability")).alias("selected"))
+    return raked.select("cell", "members", F.least("rate", F.lit(1.0)).alias("probability"))
+
+
+def _cell(rows: DataFrame, targets: Mapping[str, Target]) -> Column:
+    return F.struct(*(rows[name].cast("string").alias(name) for name in targets)).alias("cell")
+
+
+def _is_drawn(identity: Column, seed: int) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), identity), 11) / 2.0**53 < F.col("probability")
 
 
 def _margins(cells: DataFrame, name: str, target: Target, budget: float) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from cityreach.llm.batches import text_function, utf8_bytes
 from cityreach.llm.corpus import document_key
@@ -20,7 +20,13 @@ TOPIC_CUES = {
 
 
 def profile_documents(docs: DataFrame, cues: Mapping[str, str] = TOPIC_CUES) -> DataFrame:
-    """For each row its ``doc``, ``source``, ``lang``, ``topic`` and ``n_tokens``, the words between ASCII blanks.
+    """For each row its ``doc``, ``source`` and ``lang``, with the ``profile_of`` its text."""
+    profiled = docs.select(document_key(docs), "source", "lang", profile_of(docs["text"], cues).alias("found"))
+    return profiled.select("doc", "source", "lang", "found.*")
+
+
+def profile_of(text: Column, cues: Mapping[str, str] = TOPIC_CUES) -> Column:
+    """A struct of the ``topic`` and ``n_tokens``, the number of words between ASCII blanks.
 
     The topic is the one with the most cues in the text, the first of them in a tie, and ``general`` without any.
     A null text is empty.
@@ -33,9 +39,7 @@ def profile_documents(docs: DataFrame, cues: Mapping[str, str] = TOPIC_CUES) ->
         topic = pa.array(topics).take(np.argmax([np.zeros(len(texts)), *hints], axis=0))
         return pa.StructArray.from_arrays([topic, _count_words(texts)], ["topic", "n_tokens"])
 
-    found = text_function(profile, "struct<topic: string, n_tokens: long>")(docs["text"])
-    profiled = docs.select(document_key(docs), "source", "lang", found.alias("found"))
-    return profiled.select("doc", "source", "lang", "found.*")
+    return text_function(profile, "struct<topic: string, n_tokens: long>")(text)
 
 
 def _count_words(texts: pa.Array) -> np.ndarray:

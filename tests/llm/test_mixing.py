@@ -3,8 +3,10 @@
 import random
 
 import numpy as np
+import pytest
 
-from cityreach.llm.mixing import BALANCED, mix_to_targets
+from cityreach.llm.corpus import keep_documents
+from cityreach.llm.mixing import BALANCED, mix_to_targets, sample_documents
 from cityreach.llm.queries import balanced_mix
 from cityreach.llm.topics import profile_documents
 from tests.llm.support import documents, odd_rows, table, tuples
@@ -71,3 +73,18 @@ def test_odd_rows_and_empty_tables(spark):
     assert len(mixed) == len(odd_rows()) and all(0 <= row.probability <= 1 for row in mixed)
     assert len({row.selected for row in mixed if row.doc.doc_id == -5}) == 1
     assert mix_to_targets(profile_documents(documents(spark, [])), "doc").collect() == []
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_whole_documents_are_drawn_like_their_profiles(spark, limit_broadcasts, broadcast_rows):
+    docs = documents(spark, odd_rows() + [(n, "word " * n, "aa", "hhhab"[n % 5]) for n in range(60)])
+    selected = tuples(keep_documents(docs, mix_to_targets(profile_documents(docs), "doc").where("selected")))
+    limit_broadcasts(broadcast_rows)
+    assert tuples(sample_documents(docs)) == selected and 0 < len(selected) < docs.count()
+
+
+def test_texts_are_not_shuffled_when_there_are_too_many_documents_to_broadcast(spark, limit_broadcasts, capsys):
+    limit_broadcasts(10)
+    docs = spark.range(500).selectExpr("id AS doc_id", "'text ' || id AS text", "'aa' AS lang", "hex(id % 3) AS source")
+    sample_documents(docs).explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
