@@ -21,7 +21,10 @@ from cityreach.sources.scratch import output_folder
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages of the labelled rows, and drop texts that are null, have no letter or fit none of them."""
+    """Learn the languages of the labelled rows, and drop texts that are null, have no letter or fit none of them.
+
+    Without any label there is no language to fit, and every text with a letter stays.
+    """
     return drop_unidentified(docs, train_languages(docs))
 
 
