@@ -36,17 +36,25 @@ def broadcast_if_small(df: DataFrame, rows: float, max_rows: int | None = None)
 
 
 def join_figures(
-    members: DataFrame, figures: DataFrame, keys: Sequence[str], size: str, rows_per_task: int = 1_000_000
+    members: DataFrame,
+    figures: DataFrame,
+    keys: Sequence[str],
+    size: str,
+    rows_per_task: int = 1_000_000,
+    how: str = "inner",
 ) -> DataFrame:
     """Join members to a narrow table with one row per group, whose column ``size`` counts the group's members.
 
     The table is broadcast if it is small. Otherwise its large groups are salted, so no task gets all of one.
+    The salt is the task that a member comes from, which parts even identical rows and is the same on a retry.
+    ``how`` is "inner" or one of the left joins.
     """
     figures, totals = materialize_with(figures, rows=F.count("*"))
     if can_broadcast(figures.sparkSession, totals["rows"]):
-        return members.join(F.broadcast(figures), list(keys))
-    members, figures = salt(members, figures, hot_keys(figures, keys, size, rows_per_task), "salt")
-    return members.join(figures.hint("merge"), [*keys, "salt"]).drop("salt")
+        return members.join(F.broadcast(figures), list(keys), how)
+    hot = hot_keys(figures, keys, size, rows_per_task)
+    members, figures = salt(members, figures, hot, "salt", by=F.spark_partition_id())
+    return members.join(figures.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
 def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
@@ -69,22 +77,25 @@ def hot_keys(counts: DataFrame, keys: Sequence[str], rows: str, size: int) -> Da
 def split_groups(df: DataFrame, keys: Sequence[str], row_id: str, size: int) -> DataFrame:
     """Add ``part``, which deals each group into parts of about ``size`` rows or fewer by a hash of ``row_id``."""
     hot = hot_keys(df.groupBy(*keys).count(), keys, "count", size)
-    return df.join(hot, list(keys), "left").select(*df.columns, _one_part(row_id).alias("part"))
+    return df.join(hot, list(keys), "left").select(*df.columns, _one_part(F.xxhash64(row_id)).alias("part"))
 
 
-def salt(dealt: DataFrame, repeated: DataFrame, hot: DataFrame, name: str = "part") -> tuple[DataFrame, DataFrame]:
+def salt(
+    dealt: DataFrame, repeated: DataFrame, hot: DataFrame, name: str = "part", by: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Add the further join column ``name`` to both sides of a join, which spreads its ``hot_keys`` over many tasks.
 
     A ``dealt`` row goes to one part of its key and a ``repeated`` row to all of them, so every pair still meets
-    exactly once.
+    exactly once. The whole number ``by``, or else a hash of the row, chooses that part.
     """
     keys = hot.drop("parts").columns
+    by = F.xxhash64(*dealt.columns) if by is None else by
     every_part = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))
     return (
-        dealt.join(hot, keys, "left").select(*dealt.columns, _one_part(*dealt.columns).alias(name)),
+        dealt.join(hot, keys, "left").select(*dealt.columns, _one_part(by).alias(name)),
         repeated.join(hot, keys, "left").select(*repeated.columns, every_part.alias(name)),
     )
 
 
-def _one_part(*identity: str) -> Column:
-    return F.pmod(F.xxhash64(*identity), F.coalesce("parts", F.lit(1)))
+def _one_part(number: Column) -> Column:
+    return F.pmod(number, F.coalesce("parts", F.lit(1)))

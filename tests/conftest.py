@@ -35,6 +35,15 @@ def limit_broadcasts(spark):
     spark.conf.unset(BROADCAST_ROWS)
 
 
+@pytest.fixture
+def uncoalesced(spark):
+    """Keep small shuffle partitions apart for one test, so that it can see how rows are dealt to tasks."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, False)
+    yield
+    spark.conf.unset(setting)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """Generated tables that are small enough for brute force."""
