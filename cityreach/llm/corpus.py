@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityreach.operators.skew import broadcast_if_small, lookup_table
+from cityreach.operators.skew import broadcast_if_small, join_figures, lookup_table
 from cityreach.sources.inputs import input_path
-from cityreach.sources.scratch import materialize_with, output_folder
+from cityreach.sources.scratch import materialize, materialize_with, output_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,6 +25,24 @@ def document_key(docs: DataFrame) -> Column:
     return F.struct(docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash")).alias("doc")
 
 
+def with_row_key(rows: DataFrame) -> DataFrame:
+    """Add ``row_key``, which no two rows share: the ``doc_id``, and a number that tells the rows of one id apart.
+
+    Null is an id like any other. Only rows that share their id are stored, so that they keep their numbers when a
+    task is run again. If there are none, all this costs is a scan of the ids.
+    """
+
+    def numbered(part: DataFrame, number: Column) -> DataFrame:
+        return part.select(*rows.columns, F.struct("doc_id", number.cast("long").alias("number")).alias("row_key"))
+
+    named = rows.withColumn("id", F.struct("doc_id"))
+    shared, totals = materialize_with(named.groupBy("id").count().where("count > 1"), ids=F.count("*"))
+    if not totals["ids"]:
+        return numbered(rows, F.lit(0))
+    single, repeated = (join_figures(named, shared, ["id"], "count", how=how) for how in ("left_anti", "left_semi"))
+    return numbered(single, F.lit(0)).union(materialize(numbered(repeated, F.monotonically_increasing_id())))
+
+
 def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, whose key is a ``doc`` of ``chosen``."""
     return _filter_by_key(docs, chosen, "left_semi")

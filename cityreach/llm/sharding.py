@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cityreach.llm.corpus import document_key
+from cityreach.llm.corpus import with_row_key
 from cityreach.llm.expressions import or_empty
 from cityreach.operators.skew import broadcast_if_small, lookup_table
 from cityreach.sources.scratch import materialize, materialize_with
@@ -43,8 +43,10 @@ def assign_shards(
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("shards and virtual_nodes must be positive, and slack must not be negative")
     weight = F.lit(1) if weight is None else F.greatest(weight, F.lit(1))
+    # The serial number decides only between identical rows, which could otherwise not be dealt to several tasks.
+    serial = F.monotonically_increasing_id().alias("serial")
     placed, totals = materialize_with(
-        rows.select(_unplaced_row(), _on_ring(key).alias("place"), weight.cast("long").alias("weight")),
+        rows.select(_unplaced_row(), serial, _on_ring(key).alias("place"), weight.cast("long").alias("weight")),
         weight=F.sum("weight"),
     )
     total = totals["weight"] or 0
@@ -70,19 +72,16 @@ def assign_shards(
 
 
 def shard_documents(docs: DataFrame, shards: int, by_bytes: bool = False, slack: float = 0.0) -> DataFrame:
-    """``assign_shards`` for whole documents, keyed by their texts, which are shuffled once. Null counts as empty."""
-    text = or_empty(docs["text"])
-    keys = docs.select(document_key(docs), F.xxhash64(text).alias("content"), (F.octet_length(text) + 1).alias("size"))
+    """``assign_shards`` for whole documents, keyed by their texts. Null counts as empty.
+
+    Only keys go round the ring. The texts are shuffled once, or not at all if the places can be broadcast.
+    """
+    rows = with_row_key(docs.select("doc_id", _unplaced_row()))
+    text = or_empty("row.text")
+    keys = rows.select("row_key", F.xxhash64(text).alias("content"), (F.octet_length(text) + 1).alias("size"))
     places = assign_shards(keys, F.col("content"), shards, F.col("size") if by_bytes else None, slack)
-    repeat = F.row_number().over(Window.partitionBy("doc").orderBy("doc"))
-    places = places.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("shard", "slot"))).alias("places"))
-    return (
-        docs.select(document_key(docs), _unplaced_row())
-        .withColumn("repeat", repeat)
-        .join(places, "doc")
-        .select("row", F.element_at("places", F.col("repeat")).alias("place"))
-        .select("row.*", "place.*")
-    )
+    places = lookup_table(places.select("row_key", "shard", "slot"))
+    return rows.join(places, "row_key").select("row.*", "shard", "slot")
 
 
 def ring_points(spark: SparkSession, shards: list[int], virtual_nodes: int) -> DataFrame:
@@ -105,7 +104,7 @@ def _numbers(values: list[int]) -> Column:
 
 def _mark_single_rows(placed: DataFrame) -> DataFrame:
     """Add ``is_single``: no other row has this place."""
-    salted = placed.withColumn("salt", F.pmod(F.xxhash64("row"), F.lit(_KEY_SALTS)))
+    salted = placed.withColumn("salt", F.pmod(F.xxhash64("serial"), F.lit(_KEY_SALTS)))
     shared = (
         salted.groupBy("place")
         .agg(F.count("*").alias("rows"), F.collect_set("salt").alias("salts"))
@@ -136,7 +135,7 @@ def _with_next_shard(rows: DataFrame, open_shards: list[int], virtual_nodes: int
 
 def _line_up(rows: DataFrame) -> DataFrame:
     """Add ``rows_ahead`` and ``weight_ahead`` in each shard's queue, which is summed in slices of even size."""
-    order = ["is_single", "ticket", "row"]
+    order = ["is_single", "ticket", "row", "serial"]
     sliced = materialize(
         rows.withColumn("ticket", F.xxhash64("place"))
         .repartitionByRange("shard", *order)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityreach.llm.batches import pack
-from cityreach.llm.corpus import drop_documents, keep_documents, store_table
+from cityreach.llm.corpus import drop_documents, keep_documents, store_table, with_row_key
 from cityreach.llm.similarity.frequencies import PARCELS, count_in_block, count_in_bucket, look_up
 from cityreach.llm.similarity.shingles import shingle_sets
 from cityreach.llm.similarity.signatures import Similarity, prefix_signatures
@@ -123,7 +123,8 @@ def _signed_sets(docs: DataFrame, rule: Similarity, block_bytes: int) -> DataFra
     The texts are shuffled once and read twice: to count their tokens, and to sign them by the counts.
     """
     keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
-    texts, blocks = _into_blocks(keyed, "text_hash", "doc_id", F.octet_length("text"), block_bytes)
+    texts, blocks = _into_blocks(with_row_key(keyed), "text_hash", "row_key", F.octet_length("text"), block_bytes)
+    texts = texts.drop("row_key")
     bucket_bits = max(blocks.bit_length() - 1, 0)
 
     def count(block: pa.Table) -> pa.Table:
