@@ -9,13 +9,12 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from cityreach.llm.contamination import drop_contaminated
-from cityreach.llm.corpus import keep_documents, read_table, store_table
+from cityreach.llm.corpus import read_table, store_table
 from cityreach.llm.language import drop_unidentified, train_languages
-from cityreach.llm.mixing import mix_to_targets
+from cityreach.llm.mixing import sample_documents
 from cityreach.llm.queries import SHARDS
 from cityreach.llm.sharding import shard_documents
 from cityreach.llm.similarity.join import drop_near_duplicates
-from cityreach.llm.topics import profile_documents
 from cityreach.session import session_builder
 from cityreach.sources.scratch import output_folder
 
@@ -40,7 +39,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample half of the tokens so that no source, language or topic dominates. Null is a value like any other."""
-    return keep_documents(docs, mix_to_targets(profile_documents(docs), "doc").where("selected"))
+    return sample_documents(docs)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
