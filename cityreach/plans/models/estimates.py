@@ -11,9 +11,9 @@ from cityreach.functions.numbers import finite, plain_number
 from cityreach.functions.years import AS_OF_YEAR, EARLIEST_YEAR, known_year
 from cityreach.operators.backoff import shrunk_mean, with_held_out_means
 from cityreach.operators.shapes import measure_shapes
-from cityreach.operators.skew import join_figures, lookup_table
+from cityreach.operators.skew import join_figures, lookup_table, task_count
 from cityreach.sources.inputs import read_input
-from cityreach.sources.scratch import materialize, output_folder
+from cityreach.sources.scratch import materialize, materialize_with, output_folder
 from cityreach.sources.tables import store
 
 log = logging.getLogger(__name__)
@@ -24,6 +24,8 @@ _CELL = ["cell_x", "cell_y", "city_id"]
 # Nested cells around a building, in metres, widest first.
 _YEAR_CELLS = (2000, 1000, 500, 250, 125)
 _FALLBACK_YEAR = 1950
+# A task sorts its counts of years once for each of the nested cells, so it takes only about this many.
+_YEAR_ROWS_PER_TASK = 100_000
 # Widths are learned as logarithms, which damps absurd ones, in these many steps per unit.
 _LOG_STEPS = 1_000_000
 
@@ -44,13 +46,14 @@ def predict_building_year(spark: SparkSession, data_dir: str, output_dir: str |
         cell_of("bldg_y", smallest).alias("cell_y"),
     )
     counts = (F.count("known_year").alias("count"), F.count("*").alias("buildings"))
-    years = materialize(buildings.groupBy(*_CELL, "known_year").agg(*counts))
+    years, totals = materialize_with(buildings.groupBy(*_CELL, "known_year").agg(*counts), rows=F.count("*"))
+    cells = _middle_years_of_nested_cells(years, task_count(spark, totals["rows"], _YEAR_ROWS_PER_TASK))
     cities = years.groupBy("city_id", "known_year").agg(F.sum("count").alias("count"))
     cities = _with_middle_years(cities, Window.partitionBy("city_id"), "in_city")
     others = (_median_without(F.col(f"in_{level}"), F.col("known_year")) for level in ("city", *_YEAR_CELLS))
     estimate = shrunk_mean(((F.coalesce(median * count, F.lit(0)), count) for median, count in others), _FALLBACK_YEAR)
     predicted = materialize(
-        join_figures(buildings, _middle_years_of_nested_cells(years), _CELL, "buildings")
+        join_figures(buildings, cells, _CELL, "buildings")
         .join(lookup_table(cities.select("city_id", "in_city").distinct()), "city_id")
         .withColumn("predicted_year", F.least(F.greatest(estimate, F.lit(EARLIEST_YEAR)), F.lit(AS_OF_YEAR)))
         .withColumn("city_median", _median_without(F.col("in_city"), F.lit(None))[0])
@@ -136,7 +139,10 @@ def classify_building_use(spark: SparkSession, data_dir: str, output_dir: str |
 
 def _with_middle_years(histogram: DataFrame, group: WindowSpec, name: str) -> DataFrame:
     """Add a struct of the number ``n`` of the group's known years and the three ``years`` from rank ``n // 2`` on."""
-    counts = {"n": F.sum("count").over(group), "up_to_year": F.sum("count").over(group.orderBy("known_year"))}
+    # In the same order, both sums share one sort.
+    by_year = group.orderBy("known_year")
+    all_years = by_year.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counts = {"n": F.sum("count").over(all_years), "up_to_year": F.sum("count").over(by_year)}
     years = (F.min(F.expr(f"IF(up_to_year >= n DIV 2 + {step}, known_year, NULL)")).over(group) for step in range(3))
     return histogram.withColumns(counts).withColumn(name, F.struct("n", F.array(*years).alias("years")))
 
@@ -153,17 +159,23 @@ def _median_without(middle: Column, own: Column) -> tuple[Column, Column]:
     return (year_at(F.ceil(count / 2)) + year_at(F.floor(count / 2) + 1)) / 2, count
 
 
-def _middle_years_of_nested_cells(years: DataFrame) -> DataFrame:
-    """Each smallest cell with its ``buildings`` and, as ``in_<size>``, the middle years of each cell around it."""
+def _middle_years_of_nested_cells(years: DataFrame, tasks: int) -> DataFrame:
+    """Each smallest cell with its ``buildings`` and, as ``in_<size>``, the middle years of each cell around it.
+
+    The widest cells are dealt to ``tasks``. Adaptive execution would go by the shuffled bytes, which are far fewer
+    than those that get sorted. However crowded, a cell has at most one row for each smallest cell and year.
+    """
     enclosing, middles = [], []
     for size in _YEAR_CELLS:
         across = size // _YEAR_CELLS[-1]
         years = years.withColumns({f"x_{size}": cell_of("cell_x", across), f"y_{size}": cell_of("cell_y", across)})
         # With the wider cells among its keys, a window reuses their shuffle.
         enclosing += [f"x_{size}", f"y_{size}"]
+        if size == _YEAR_CELLS[0]:
+            years = years.repartition(tasks, *enclosing, "city_id")
         years = _with_middle_years(years, Window.partitionBy(*enclosing, "city_id"), f"in_{size}")
         middles.append(f"in_{size}")
-    return years.groupBy(*_CELL, *middles).agg(F.sum("buildings").alias("buildings"))
+    return years.groupBy(*_CELL, *enclosing, *middles).agg(F.sum("buildings").alias("buildings")).drop(*enclosing)
 
 
 def _report(figures: DataFrame, output_dir: str | None, table: str) -> None:

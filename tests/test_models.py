@@ -1,8 +1,12 @@
 """The learned estimates beat their baselines on held-out labels, and never see a row's own label."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from cityreach.plans.models import estimates
 from cityreach.plans.models.estimates import (
     BUILDING_USES,
     classify_building_use,
@@ -55,6 +59,21 @@ def test_a_building_does_not_see_its_own_year(spark, make_tables):
     assert len(runs[0]) == len(others) + 1 and runs[0].between(1000, 2025).all()
 
 
+def test_years_are_sorted_in_tasks_of_bounded_size(spark, make_tables, monkeypatch, capsys):
+    data_dir = make_tables(buildings=[(f"b{n}", 1, n * 1000.0, 0.0, 80.0, 1900.0 + n % 97) for n in range(2000)])
+    expected = frame(predict_building_year(spark, data_dir))
+
+    join = Mock(wraps=estimates.join_figures)
+    monkeypatch.setattr(estimates, "join_figures", join)
+    monkeypatch.setitem(vars(estimates), "_YEAR_ROWS_PER_TASK", 100)
+    assert_same_rows(predict_building_year(spark, data_dir), expected)
+
+    cells = join.call_args.args[1]
+    assert frame(cells.withColumn("task", F.spark_partition_id())).task.value_counts().max() <= 200
+    cells.explain()
+    assert capsys.readouterr().out.split("== Initial Plan ==")[0].count(" Sort [") == 5
+
+
 def test_widths_beat_the_default(spark, large_dir, tmp_path):
     found = frame(predict_street_width(spark, large_dir, str(tmp_path)))
     error, baseline = ((estimate - found.stated_width).abs().mean() for estimate in (found.predicted_width, 5))
