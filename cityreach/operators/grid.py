@@ -5,19 +5,22 @@ squares of about its own size that it touches. A cell looks at the boxes of the
 discards those that cannot matter to any of its points. Only the short lists that remain meet the points, so the
 points are shuffled once and never copied.
 
+Boxes that outnumber the cells are not copied either. They are shuffled only to the square of their centre, and the
+cells look into the neighbouring squares too.
+
 Crowds are handled in three ways. A cell whose points and list would make too many pairs is cut into smaller cells,
 which inherit and shorten that list. A cell with very many points is salted. So is a square with very many boxes,
 and the points then meet their lists in a plain shuffle join, which adaptive execution can split on both sides.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cityreach.operators.skew import broadcast_if_small, hot_keys, salt, task_count
+from cityreach.operators.skew import broadcast_if_small, can_broadcast, hot_keys, salt, task_count
 from cityreach.session import side_by_side
 from cityreach.sources.scratch import materialize_with
 
@@ -30,6 +33,10 @@ _FINEST_LEVEL, _COARSEST_LEVEL = -16, 62
 # A cut gives up to about this many pieces along each side.
 _PIECES_ACROSS = 32
 _ROWS_PER_TASK = 250_000
+# On one level, a cell looks into at most four by four squares.
+_SQUARES_IN_SIGHT = 16
+# It looks this many times as far as it has to, which allows for floating-point error.
+_SIGHT_MARGIN = 1.001
 
 
 @dataclass(frozen=True)
@@ -89,20 +96,43 @@ class Listing:
     levels: list[int]
     # True for the lists that cut cells hand down to their pieces.
     is_inherited: bool = False
-
-    def around(self, cells: DataFrame, *also_on: str) -> DataFrame:
-        """Each cell, with its centre and width, joined to the boxes of the squares that it lies in."""
+    # The levels whose boxes are looked up by their centres, each with half the width of its widest box.
+    centred: dict[int, float] = field(default_factory=dict)
+    # True if the cells are broadcast, so that the boxes stay where they are.
+    has_few_cells: bool = False
+
+    def centred_where_many(self, cells: int) -> "Listing":
+        """Look boxes up by their centres on the levels where more boxes than ``cells`` have to be shuffled."""
+        if self.is_broadcast or self.boxes <= cells:
+            return self
+        widest = F.max(F.least(_half_width(), self.grid.width))
+        levels = self.filed.where(self._holds_centre()).groupBy("level").agg(F.count("*"), widest).collect()
+        return replace(self, centred={level: half_width for level, boxes, half_width in levels if boxes > cells})
+
+    def in_place_if_few(self, cells: DataFrame) -> "Listing":
+        """Do not shuffle the boxes if ``cells`` are few enough to be broadcast, and no long list has to be split."""
+        if self.is_broadcast or self.is_dense:
+            return self
+        squares = cells.count() * len(self.levels) * _SQUARES_IN_SIGHT
+        return replace(self, has_few_cells=True) if can_broadcast(cells.sparkSession, squares) else self
+
+    def around(self, cells: DataFrame, *also_on: str, sight: Column | None = None) -> DataFrame:
+        """Each cell, with its centre and width, joined once to every box that touches it, and to some others nearby.
+
+        Boxes whose centres are farther than ``sight`` from the cell's centre may be left out.
+        """
         squares = (
             self.grid.with_centres(cells)
             .withColumn("square_level", F.explode(F.lit(sorted(self.levels) or [0])))
             .where("square_level >= level")
-            .selectExpr(
-                "*",
-                "shiftright(cell_x, square_level - level) AS square_x",
-                "shiftright(cell_y, square_level - level) AS square_y",
-            )
+            .withColumns({f"square_{axis}": self._squares_along(axis, sight) for axis in "xy"})
         )
-        filed, on = self.filed.withColumnsRenamed(_AS_SQUARE), [*_AS_SQUARE.values(), *self.grid.keys, *also_on]
+        filed = self.filed
+        if self.centred:
+            filed = filed.where(~F.col("level").isin(*self.centred) | self._holds_centre())
+        filed, on = filed.withColumnsRenamed(_AS_SQUARE), [*_AS_SQUARE.values(), *self.grid.keys, *also_on]
+        if self.has_few_cells:
+            return F.broadcast(squares).join(filed, on)
         if self.is_broadcast or not self.is_dense:
             return squares.join(broadcast_if_small(filed, self.boxes, self.grid.broadcast_boxes), on)
         tasks = task_count(cells.sparkSession, self.boxes, _ROWS_PER_TASK)
@@ -136,6 +166,23 @@ class Listing:
     def _lengths(self) -> DataFrame:
         return self.filed.groupBy(*self.grid.cell_key).count()
 
+    def _holds_centre(self) -> Column:
+        """True for the one square of a box in which its centre lies."""
+        x, y = (F.floor(F.expr(f"(min_{axis} + max_{axis}) / 2") / self.grid.width) for axis in "xy")
+        return (F.col("cell_x") == x) & (F.col("cell_y") == y)
+
+    def _squares_along(self, axis: str, sight: Column | None) -> Column:
+        """The column or row of a cell's square. On a ``centred`` level, a generator of all that it has to look into."""
+        own = F.expr(f"shiftright(cell_{axis}, square_level - level)")
+        if not self.centred:
+            return own
+        level, centre = F.col("square_level"), F.col(f"centre_{axis}")
+        half_width = F.coalesce(*(F.when(level == number, half) for number, half in self.centred.items()))
+        margin = _SIGHT_MARGIN * F.least(half_width + F.col("cell_width") / 2, F.lit(sight))
+        width = self.grid.cell_size * F.pow(2, level)
+        in_sight = F.sequence(F.floor((centre - margin) / width), F.floor((centre + margin) / width))
+        return F.explode(F.when(half_width.isNull(), F.array(own)).otherwise(in_sight))
+
 
 # narrow(cells, listing) returns those rows of listing.around(cells) whose box a point of the cell may need. It
 # keeps the CELL and all columns of the boxes, and may add columns of its own.
@@ -182,6 +229,7 @@ class _Census:
     """Every occupied cell with its number of ``points`` and their ``extent``, and totals over all cells."""
 
     cells: DataFrame
+    occupied: int
     points: int
     most_points: int
 
@@ -195,6 +243,7 @@ def grid_join(points: DataFrame, boxes: DataFrame, narrow: Narrow, grid: Grid) -
     spark = points.sparkSession
     placed = grid.place(points, F.lit(0))
     census, listing = side_by_side(spark, lambda: _take_census(placed, grid), lambda: _file_boxes(boxes, grid))
+    listing = listing.centred_where_many(census.occupied)
     tasks = None if listing.is_dense else task_count(spark, census.points + listing.boxes, _ROWS_PER_TASK)
 
     placed, generations = _cut_busy_cells(placed, census, listing, narrow)
@@ -222,6 +271,7 @@ def _take_census(points: DataFrame, grid: Grid) -> _Census:
         points.groupBy(*grid.cell_key).agg(
             F.expr("count(*) AS points"), F.expr("greatest(max(x) - min(x), max(y) - min(y)) AS extent")
         ),
+        occupied=F.count("*"),
         points=F.expr("coalesce(sum(points), 0)"),
         most_points=F.expr("coalesce(max(points), 0)"),
     )
@@ -230,7 +280,7 @@ def _take_census(points: DataFrame, grid: Grid) -> _Census:
 
 def _file_boxes(boxes: DataFrame, grid: Grid) -> Listing:
     """File each box under the squares that it touches, on the level where those are at least half its width."""
-    level = grid.level_spanning(F.expr("greatest(max_x - min_x, max_y - min_y) / 2"), at_least=0)
+    level = grid.level_spanning(_half_width(), at_least=0)
     boxes, totals = _count_boxes(boxes.withColumn("level", level))
     squares = {
         "cell_x": F.explode(F.sequence(grid.index("min_x"), grid.index("max_x"))),
@@ -239,6 +289,10 @@ def _file_boxes(boxes: DataFrame, grid: Grid) -> Listing:
     return Listing(grid, boxes.withColumns(squares), **totals)
 
 
+def _half_width() -> Column:
+    return F.expr("greatest(max_x - min_x, max_y - min_y) / 2")
+
+
 def _count_boxes(boxes: DataFrame) -> tuple[DataFrame, dict]:
     return materialize_with(boxes, boxes=F.count("*"), levels=F.collect_set("level"))
 
@@ -255,7 +309,8 @@ def _cut_busy_cells(
     while census.points and listing.longer_than(grid.max_cell_pairs / census.most_points):
         may_be_busy = F.col("points") > grid.max_cell_pairs / listing.longest
         suspects = census.cells.where(may_be_busy & (F.col("level") > _FINEST_LEVEL))
-        lists, listed = _count_boxes(narrow(suspects.select(*cell), listing).select(*listing.filed.columns))
+        lists = narrow(suspects.select(*cell), listing.in_place_if_few(suspects))
+        lists, listed = _count_boxes(lists.select(*listing.filed.columns))
 
         is_busy = F.col("count") > F.greatest(grid.max_cell_pairs / F.col("points"), F.lit(grid.short_list))
         piece_level = grid.level_spanning(F.col("extent") / _PIECES_ACROSS, at_least=_FINEST_LEVEL)

@@ -101,7 +101,14 @@ class Search:
 
     def _narrow(self, cells: DataFrame, listing: Listing) -> DataFrame:
         gap, spread = self._distance_from("centre_x", "centre_y"), cell_spread()
-        anchored = listing.around(cells).withColumn("gap", gap).groupBy(*cells.columns, *self.per).agg(*self._anchors())
+        overhang = F.max("half_length") if self._has_segments else F.lit(0.0)
+        extremes = {"max_radius": F.max("radius"), "overhang": overhang}
+        anchored = (
+            listing.around(cells)
+            .withColumn("gap", gap)
+            .groupBy(*cells.columns, *self.per)
+            .agg(*self._anchors(), *(extreme.alias(name) for name, extreme in extremes.items()))
+        )
         framed = self.grid.with_centres(anchored).selectExpr(
             "*",
             "centre_x - cell_width / 2 AS west",
@@ -114,8 +121,10 @@ class Search:
         wins_a_corner = reduce(operator.or_, (self._beats_anchors(x, y) for x, y in _CORNERS))
         contends = (gap <= F.col("horizon")) & (gap <= F.col("reach") + spread) & wins_a_corner
 
-        needed = listing.around(framed, *self.per).where((gap <= F.col("radius") + spread) | contends)
-        columns = list(dict.fromkeys([*listing.filed.columns, *anchored.columns]))
+        # A needed segment may come near with just one end, while its centre is farther by the overhang.
+        sight = F.greatest("horizon", F.col("max_radius") + spread) + F.col("overhang")
+        needed = listing.around(framed, *self.per, sight=sight).where((gap <= F.col("radius") + spread) | contends)
+        columns = list(dict.fromkeys([*listing.filed.columns, *anchored.drop(*extremes).columns]))
         if self.combine and (listing.is_dense or listing.is_inherited):
             return self._pool(needed, (gap + spread <= F.col("radius")) & (gap > F.col("horizon")), columns)
         return needed.select(*columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cityreach.operators.containment import points_in_polygons
 from cityreach.operators.distance_sums import distance_sums
-from cityreach.operators.grid import Grid
+from cityreach.operators.grid import Grid, grid_join
 from cityreach.operators.proximity import (
     Layer,
     close_pairs,
@@ -18,7 +18,7 @@ from cityreach.operators.proximity import (
     with_nearest_site_anywhere,
     with_points_around,
 )
-from cityreach.operators.search import Search, segment_sites
+from cityreach.operators.search import Search, segment_sites, with_boxes
 from tests.support import assert_same_rows, distances
 
 GRIDS = {
@@ -171,3 +171,67 @@ def test_a_crowd_of_points_among_a_crowd_of_sites_does_not_multiply(spark):
     listed, counted = pairs.agg(F.count("*"), F.sum("weight")).first()
     assert counted > 5000 * 2000 * 0.8
     assert listed < counted / 20
+
+
+def rows_shuffled_with(df, column):
+    """Run a query, and add up the rows of those shuffles that carry the column."""
+
+    def count(step):
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return count(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return count(step.plan())
+        carries_it = step.nodeName() == "Exchange" and column in step.schema().fieldNames()
+        own = step.metrics().apply("shuffleRecordsWritten").value() if carries_it else 0
+        return own + sum(count(step.children().apply(number)) for number in range(step.children().size()))
+
+    df.collect()
+    return count(df._jdf.queryExecution().executedPlan())
+
+
+def test_boxes_that_outnumber_the_cells_are_not_copied_nor_moved_for_a_busy_cell(spark):
+    crowd = spark.range(200).selectExpr("id", "1L AS city_id", "id / 2 AS x", "5D AS y").checkpoint()
+    sites = spark.range(900).selectExpr("1L AS city_id", "id % 30 * 200D AS site_x", "id DIV 30 * 200D AS site_y")
+    shuffled = []
+
+    def narrow(cells, listing):
+        lists = listing.around(cells).select(*listing.filed.columns)
+        shuffled.append(rows_shuffled_with(lists, "site_x"))
+        return lists
+
+    grid = Grid(cell_size=160.0, max_cell_pairs=1000, short_list=900, broadcast_boxes=0)
+    grid_join(crowd, with_boxes(sites, F.lit(1000.0)), narrow, grid)
+    assert shuffled == [0, 900]
+
+
+@pytest.fixture(scope="module")
+def outnumbered(spark):
+    """A few points on either side of zero, ten times as many sites in a part of their land, and all their pairs."""
+    chance = np.random.default_rng(4)
+    points = pd.DataFrame(chance.uniform(-3500, 3500, (150, 2)), columns=["x", "y"]).assign(id=range(150), city_id=1)
+    sites = pd.DataFrame(chance.uniform(-2400, 2400, (1500, 2)), columns=["site_x", "site_y"])
+    sites = sites.assign(site=range(1500), city_id=1, run=chance.choice([0.0, 30.0, -500.0, 2500.0], 1500))
+    sites.loc[:2, "run"] = 7000.0
+    pairs = points.merge(sites, on="city_id").eval("dx = x - site_x").eval("dy = y - site_y")
+    return spark.createDataFrame(points).checkpoint(), spark.createDataFrame(sites).checkpoint(), pairs
+
+
+def test_the_nearest_of_many_segments_is_found_however_far_its_centre_is(outnumbered):
+    points, sites, pairs = outnumbered
+    share = (pairs.dx / pairs.run).clip(0, 1)
+    pairs = pairs.assign(distance=np.hypot(pairs.dx - share * pairs.run, pairs.dy))
+    expected = pairs.query("distance <= 1000").sort_values("distance").groupby("id").head(1)
+
+    segments = sites.selectExpr("site", "city_id", "site_x AS ax", "site_y AS ay", "site_x + run AS bx", "site_y AS by")
+    grid = Grid(cell_size=160.0, broadcast_boxes=0)
+    found = with_nearest_site(points, segment_sites(segments, "site", "city_id"), "site", 1000, grid=grid)
+    assert_same_rows(found.where("site IS NOT NULL").select(*PAIR), expected[PAIR])
+
+
+def test_many_sites_are_summed_far_beyond_the_nearest(outnumbered):
+    points, sites, pairs = outnumbered
+    near = pairs.assign(distance=np.hypot(pairs.dx, pairs.dy)).query("distance <= 1000").groupby("id")
+    expected = near.agg(all_distance=("distance", "min"), total=("site", "sum")).reset_index()
+    layers = {"all": Layer(sites, reach=1000, radius=1000, weights={"total": F.col("site")})}
+    found = summarize_nearby(points, layers, Grid(cell_size=160.0, broadcast_boxes=0))
+    assert_same_rows(found.where("total IS NOT NULL").select(*expected.columns), expected)
